@@ -1,0 +1,44 @@
+"""Names and literals, written safely into Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+
+NO_TEXT = "CAST(NULL AS STRING)"
+NO_TIME = "CAST(NULL AS TIMESTAMP_NTZ)"
+
+
+def quoted(name: str) -> str:
+    """A column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
+def text(value: str | None) -> str:
+    """A string literal. A dollar sign is escaped too, so that Spark substitutes no variable."""
+    if value is None:
+        return NO_TEXT
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def texts(values: Iterable[str]) -> str:
+    """String literals separated by commas."""
+    return ", ".join(map(text, values))
+
+
+def moment(value: datetime | None) -> str:
+    """A timestamp literal without a zone, which no session or machine time zone can shift."""
+    return NO_TIME if value is None else f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+
+
+def by_value(subject: str, choices: Mapping[str, str], otherwise: str = NO_TEXT) -> str:
+    """The expression that ``choices`` holds for the text in ``subject``."""
+    if not choices:
+        return otherwise
+    branches = " ".join(f"WHEN {text(value)} THEN {result}" for value, result in choices.items())
+    return f"CASE {subject} {branches} ELSE {otherwise} END"
