@@ -1,0 +1,77 @@
+"""The change log as a feed of insert, update and delete messages for other systems."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheettrail.entities import KEY
+from sheettrail.functions.changes import IS_DELETION, IS_NEW, MONTH
+from sheettrail.operators.skew import lookup
+from sheettrail.sources.store import Store
+
+FEED = "change_feed"
+CHANGES_PER_LINE = 1_000
+
+HEAD = ("entity", KEY, "sequence_no", "changed_at", "operation", "fields", "change_count")
+LINE_SCHEMA = (
+    "uuid string, sequence_no int, changed_at timestamp_ntz, operation string, fields array<string>, "
+    "change_count bigint, line_no bigint, changes array<struct<field_name string, old_value string, new_value string>>, "
+    "entity string, month date"
+)
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def feed_lines(log: DataFrame, changes_per_line: int = CHANGES_PER_LINE) -> DataFrame:
+    """One message per row, run and operation, numbered per uuid, with its old and new values.
+
+    A repeated uuid can give one message any number of changes. These are then spread over several
+    lines that share the message's head, so that no task has to hold them all. Line 0 always exists.
+    """
+    message = ["entity", KEY, "changed_at", "operation"]
+    operation = f"CASE WHEN {IS_NEW} THEN 'insert' WHEN {IS_DELETION} THEN 'delete' ELSE 'update' END"
+    changes = (
+        log.selectExpr("entity", KEY, "changed_at", f"{operation} AS operation", "field_name", "old_value", "new_value")
+        .distinct()
+        .selectExpr(*message, "struct(field_name, old_value, new_value) AS change")
+    )
+    order = "changed_at, array_position(array('insert', 'update', 'delete'), operation)"
+    heads = (
+        changes.groupBy(*message)
+        .agg(
+            F.expr("sort_array(collect_set(IF(operation = 'update', change.field_name, NULL))) AS fields"),
+            F.expr("count(*) AS change_count"),
+            F.expr("min(bigint(hash(change))) AS least_hash"),
+        )
+        .selectExpr("*", f"row_number() OVER (PARTITION BY entity, uuid ORDER BY {order}) AS sequence_no")
+    )
+    line_no = f"(hash(change) - least_hash) % ceil(change_count / {changes_per_line}) AS line_no"
+    return (
+        lookup(changes, heads, message, "inner", nulls_match=True)
+        .groupBy(*HEAD, F.expr(line_no))
+        .agg(F.expr("sort_array(collect_list(change)) AS changes"), F.expr(f"{MONTH} AS month"))
+    )
+
+
+def export_feed(store: Store, log: DataFrame) -> str:
+    """Write the feed as JSON lines by entity and month, and return its folder.
+
+    The store's note ``change_feed`` names the one current export, and only once it is complete.
+    """
+    folder = store.new_folder(FEED)
+    lines = feed_lines(log).hint("rebalance", "entity", "month")
+    lines.write.options(**_JSON, ignoreNullFields=False).partitionBy("entity", "month").json(folder)
+    draft = store.begin()
+    draft.set_note(FEED, folder)
+    draft.publish()
+    return folder
+
+
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of an export. A line that doesn't fit the schema is an error."""
+    return spark.read.schema(LINE_SCHEMA).options(**_JSON, mode="FAILFAST", maxStringLen=2**31 - 1).json(folder)
+
+
+def message_heads(lines: DataFrame) -> DataFrame:
+    """One row per message, without the values."""
+    return lines.where("line_no = 0").select(*HEAD)
