@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ from sheettrail.entities import ENTITIES, KEY, Entity
 from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import detect_changes, snapshot_state, table_state
 from sheettrail.operators.intake import refusal_reason
-from sheettrail.operators.snapshots import Timeline
 from sheettrail.session import concurrently
 from sheettrail.sources.files import metadata_frame
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
@@ -29,11 +28,16 @@ COUNTS = ("archived_rows", "loaded_rows", "changed_cells", "new_rows", "deleted_
 
 @dataclass(frozen=True)
 class SyncOptions:
-    """``blank`` is what blank cells are stored as. With ``log_returning_keys`` a row is new whenever
-    the previous state lacks its uuid; otherwise only if that uuid was never archived."""
+    """How a sync may depart from its defaults.
+
+    ``blank`` is what blank cells are stored as. With ``log_returning_keys`` a row is new whenever
+    the previous state lacks its uuid; otherwise only if that uuid was never archived. A pull that
+    would delete more than ``max_deleted_share`` of the main table's rows is refused.
+    """
 
     blank: str | None = BLANK
     log_returning_keys: bool = False
+    max_deleted_share: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class Run:
 
     pull_id: int
     worksheet: str
-    pulled_at: str
+    pulled_at: datetime
     refusal: str | None = None
     archived_rows: int = 0
     loaded_rows: int = 0
@@ -72,57 +76,31 @@ def sync_pull(
 
     The snapshot, the new main table and the log rows are written one after the other and then
     published together. Each finished write is noted in the store, so a run that stops, by accident
-    or through ``stop_after`` (which returns None), goes on from there. A refused pull changes no
-    table, and a pull that was dealt with before only gives its report again.
+    or through ``stop_after`` (which returns None), goes on from there.
+
+    A pull that was applied before only gives its report again. A refused pull changes no table,
+    and may be submitted again until a later one is applied.
     """
     ledger = Ledger(store.begin(), entity)
     runs = _runs(ledger)
-    earlier = next((run for run in runs if run.pull_id == pull.pull_id), None)
-    if earlier:
-        return earlier
-
-    progress = _Progress(ledger, pull, options)
-    old = ledger.read(MAIN)
-    if not progress.parts:
-        refusal = _superseded(pull, runs) or refusal_reason(pull, entity, old.columns, options.blank)
-        if refusal:
-            logger.warning("Refused pull %s of %s: %s", pull.pull_id, entity.name, refusal)
-            return _publish(ledger, Run(pull.pull_id, entity.name, pull.pulled_at.isoformat(), refusal))
-
-    schema = ledger.table(MAIN).schema
+    run = Run(pull.pull_id, entity.name, pull.pulled_at)
+    applied_until = max((each.pulled_at for each in runs.values() if each.accepted), default=None)
+    if applied_until and applied_until >= pull.pulled_at:
+        return runs.get(pull.pull_id) or _refuse(ledger, run, f"the pull of {applied_until} is already applied")
+
+    attempt = _Attempt(ledger, pull, options)
+    if not attempt.parts and (reason := refusal_reason(pull, entity, attempt.main.columns, options.blank)):
+        return _refuse(ledger, run, reason)
     for step in STEPS:
-        if step not in progress.parts:
-            if step == ARCHIVE:
-                part = ledger.write_snapshot(pull.pulled_at)
-            elif step == MAIN:
-                part = store.write(ledger.name(MAIN), pull.as_table(old.columns, options.blank))
-            else:
-                new = Table(schema).plus(progress.parts[MAIN]).read(store.spark)
-                baseline = old if progress.parts[ARCHIVE].rows else None
-                part = ledger.write_log(_changes(ledger, baseline, new, pull.pulled_at, options))
-            progress.record(step, part)
+        attempt.write(step)
         if step == stop_after:
             return None
 
-    snapshot, loaded, logged = (progress.parts[step] for step in STEPS)
-    final = progress.finish()
-    final.add(ARCHIVE, snapshot)
-    final.set_table(MAIN, Table(schema).plus(loaded))
-    final.add(LOG, logged)
-    new_rows, deleted_rows = logged.counts["new_rows"], logged.counts["deleted_rows"]
-    run = Run(
-        pull_id=pull.pull_id,
-        worksheet=entity.name,
-        pulled_at=pull.pulled_at.isoformat(),
-        archived_rows=snapshot.rows,
-        loaded_rows=loaded.rows,
-        changed_cells=logged.rows - new_rows - deleted_rows,
-        new_rows=new_rows,
-        deleted_rows=deleted_rows,
-        log_path=logged.path if logged.rows else None,
-    )
-    logger.info("Applied %s", run)
-    return _publish(final, run)
+    done = attempt.report(run)
+    if done.archived_rows and done.deleted_rows / done.archived_rows > options.max_deleted_share:
+        return _refuse(ledger, run, f"it would delete {done.deleted_rows} of {done.archived_rows} rows")
+    logger.info("Applying %s", done)
+    return _publish(attempt.finish(), done)
 
 
 def sync_entities(
@@ -147,7 +125,7 @@ def sync_entities(
 
 
 def finished_runs(outcomes: Sequence[Outcome]) -> list[Run]:
-    """All runs of the outcomes, or the errors of the entities that failed."""
+    """All runs of the outcomes. If entities failed, their errors are raised together instead."""
     failed = [outcome for outcome in outcomes if outcome.error]
     if failed:
         names = ", ".join(outcome.entity.name for outcome in failed)
@@ -163,73 +141,102 @@ def logged_rows(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
 def run_report(store: Store, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """One row per pull that the store has dealt with."""
     draft = store.begin()
-    rows = [
-        (run.pull_id, run.worksheet, datetime.fromisoformat(run.pulled_at), run.accepted, run.refusal)
-        + tuple(getattr(run, count) for count in COUNTS)
-        for entity in entities
-        for run in _runs(Ledger(draft, entity))
-    ]
+    columns = ("pull_id", "worksheet", "pulled_at", "accepted", "refusal", *COUNTS)
+    runs = (run for entity in entities for run in _runs(Ledger(draft, entity)).values())
     counts = ", ".join(f"{count} bigint" for count in COUNTS)
     schema = f"pull_id bigint, worksheet string, pulled_at timestamp_ntz, accepted boolean, refusal string, {counts}"
-    return metadata_frame(store.spark, rows, schema)
+    return metadata_frame(store.spark, [tuple(getattr(run, column) for column in columns) for run in runs], schema)
 
 
-class _Progress:
-    """The writes of a run that are finished but not yet published.
+class _Attempt:
+    """The writes of one run, which no reader sees until they are all published.
 
-    They are picked up again only by the same pull with the same options, on unchanged tables.
+    Those of an earlier attempt are taken over if the pull, the options and the tables are the same.
     """
 
     def __init__(self, ledger: Ledger, pull: Pull, options: SyncOptions):
-        self._store, self._entity, self._note = ledger.draft.store, ledger.entity, ledger.name("progress")
-        self._run = {"pull_id": pull.pull_id, "options": asdict(options), "inputs": self._inputs(ledger)}
+        self._ledger, self._pull, self._options = ledger, pull, options
+        self._store, self._entity = ledger.draft.store, ledger.entity
+        self._note = ledger.name("unfinished_run")
+        self._identity = [pull.pull_id, options.blank, options.log_returning_keys, self._inputs(ledger)]
         noted = ledger.draft.note(self._note)
-        resumed = noted["parts"] if noted and noted["run"] == self._run else {}
-        self.parts = {step: Part(**part) for step, part in resumed.items()}
-
-    def record(self, step: str, part: Part) -> None:
-        self.parts[step] = part
+        earlier = noted["parts"] if noted and noted["identity"] == self._identity else {}
+        self.parts = {step: Part(**part) for step, part in earlier.items()}
+        self.main = ledger.read(MAIN)
+
+    def write(self, step: str) -> None:
+        if step in self.parts:
+            return
+        if step == ARCHIVE:
+            self.parts[step] = self._ledger.write_snapshot(self._pull.pulled_at)
+        elif step == MAIN:
+            rows = self._pull.as_table(self.main.columns, self._options.blank)
+            self.parts[step] = self._store.write(self._ledger.name(MAIN), rows)
+        else:
+            self.parts[step] = self._ledger.write_log(self._changes())
         draft = self._store.begin()
-        draft.set_note(self._note, {"run": self._run, "parts": {s: asdict(p) for s, p in self.parts.items()}})
+        parts = {name: asdict(part) for name, part in self.parts.items()}
+        draft.set_note(self._note, {"identity": self._identity, "parts": parts})
         draft.publish()
 
+    def report(self, run: Run) -> Run:
+        logged = self.parts[LOG]
+        new_rows, deleted_rows = logged.counts["new_rows"], logged.counts["deleted_rows"]
+        return replace(
+            run,
+            archived_rows=self.parts[ARCHIVE].rows,
+            loaded_rows=self.parts[MAIN].rows,
+            changed_cells=logged.rows - new_rows - deleted_rows,
+            new_rows=new_rows,
+            deleted_rows=deleted_rows,
+            log_path=logged.path if logged.rows else None,
+        )
+
     def finish(self) -> Ledger:
-        """A ledger on which to publish the run, provided that its inputs are still current."""
+        """A draft with all three writes in place, provided that nothing they were made from has changed."""
         ledger = Ledger(self._store.begin(), self._entity)
-        if self._inputs(ledger) != self._run["inputs"]:
+        if self._inputs(ledger) != self._inputs(self._ledger):
             raise ConcurrentChange(ledger.name(MAIN))
+        ledger.add(ARCHIVE, self.parts[ARCHIVE])
+        ledger.set_table(MAIN, self._new_main())
+        ledger.add(LOG, self.parts[LOG])
         ledger.draft.set_note(self._note, None)
         return ledger
 
+    def _new_main(self) -> Table:
+        return Table(self._ledger.table(MAIN).schema).plus(self.parts[MAIN])
+
+    def _changes(self) -> DataFrame:
+        """The run's log rows. The main table's columns are compared as they are, without parsing the
+        snapshot just made of them; only if it is empty does the newest snapshot stand in."""
+        if self.parts[ARCHIVE].rows:
+            old, unique = table_state(self.main), self._entity.primary_key == KEY
+        else:
+            old, unique = snapshot_state(self._ledger.newest_snapshot()), False
+        new = table_state(self._new_main().read(self._store.spark))
+        known = None if self._options.log_returning_keys else self._ledger.archived_keys()
+        return detect_changes(old, new, [self._entity], self._pull.pulled_at, known_keys=known, unique=unique)
+
     @staticmethod
     def _inputs(ledger: Ledger) -> list[str]:
         return [part.path for role in (MAIN, ARCHIVE) for part in ledger.table(role).parts]
 
 
-def _changes(
-    ledger: Ledger, old: DataFrame | None, new: DataFrame, changed_at: datetime, options: SyncOptions
-) -> DataFrame:
-    """The log rows of a run. With no ``old`` rows in the main table, the newest snapshot stands in."""
-    entity, has_archive = ledger.entity, bool(ledger.table(ARCHIVE).parts)
-    if old is not None:
-        before, unique = table_state(old), entity.primary_key == KEY
-    else:
-        newest = Timeline(ledger.read(ARCHIVE)).newest(entity.name) if has_archive else None
-        before, unique = snapshot_state(ledger.snapshot(newest)), False
-    known = None if options.log_returning_keys else ledger.archived_keys()
-    return detect_changes(before, table_state(new), [entity], changed_at, known_keys=known, unique=unique)
-
-
-def _superseded(pull: Pull, runs: Sequence[Run]) -> str | None:
-    newest = max((datetime.fromisoformat(run.pulled_at) for run in runs if run.accepted), default=None)
-    return f"the pull of {newest} has already been applied" if newest and newest >= pull.pulled_at else None
+def _runs(ledger: Ledger) -> dict[int, Run]:
+    noted = ledger.draft.note(ledger.name("runs")) or []
+    return {run["pull_id"]: Run(**run | {"pulled_at": datetime.fromisoformat(run["pulled_at"])}) for run in noted}
 
 
-def _runs(ledger: Ledger) -> list[Run]:
-    return [Run(**run) for run in ledger.draft.note(ledger.name("runs")) or []]
+def _refuse(ledger: Ledger, run: Run, reason: str) -> Run:
+    logger.warning("Refused pull %s of %s: %s", run.pull_id, run.worksheet, reason)
+    return _publish(ledger, replace(run, refusal=reason))
 
 
 def _publish(ledger: Ledger, run: Run) -> Run:
-    ledger.draft.set_note(ledger.name("runs"), [asdict(each) for each in (*_runs(ledger), run)])
-    ledger.draft.publish()
+    earlier = _runs(ledger)
+    if earlier.get(run.pull_id) != run:
+        runs = (earlier | {run.pull_id: run}).values()
+        noted = [asdict(each) | {"pulled_at": each.pulled_at.isoformat()} for each in runs]
+        ledger.draft.set_note(ledger.name("runs"), noted)
+        ledger.draft.publish()
     return run

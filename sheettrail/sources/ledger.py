@@ -14,7 +14,7 @@ from sheettrail import schemas
 from sheettrail.entities import KEY, Entity
 from sheettrail.functions.changes import IS_DELETION, IS_NEW
 from sheettrail.functions.sql import moment, text, texts
-from sheettrail.operators.snapshots import take_snapshot
+from sheettrail.operators.snapshots import Timeline, take_snapshot
 from sheettrail.sources.store import Draft, Part, Table
 
 MAIN, ARCHIVE, LOG, EXPIRED_KEYS = "main", "archive", "log", "expired_keys"
@@ -66,6 +66,13 @@ class Ledger:
         rows = Table(schemas.ARCHIVE, parts).read(self.draft.spark)
         return rows.where(f"entity = {text(self.entity.name)} AND snapshot_at = {moment(snapshot_at)}")
 
+    def newest_snapshot(self) -> DataFrame:
+        """The newest snapshot, or no rows. The archive is only searched if a part's time isn't known."""
+        times = [part.snapshot_at for part in self.table(ARCHIVE).parts]
+        if all(times):
+            return self.snapshot(max(map(datetime.fromisoformat, times), default=None))
+        return self.snapshot(Timeline(self.read(ARCHIVE)).newest(self.entity.name))
+
     def write_snapshot(self, snapshot_at: datetime) -> Part:
         """Write the main table as a snapshot, ready to be added to the archive."""
         if not self.table(MAIN).parts:
