@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 KEY = "uuid"
+ACCOUNT = "account_global_legal_name"
+CENTER_CODE = "cn_unique_key"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,15 @@ class Entity:
     primary_key: str | None = None
 
 
+@dataclass(frozen=True)
+class Link:
+    """A column by which rows of the ``holders`` name a row of the ``target``. No load enforces it."""
+
+    column: str
+    target: Entity
+    holders: tuple[Entity, ...]
+
+
 def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split())
 
@@ -124,6 +135,11 @@ TECH = Entity(
 ENTITIES = (ACCOUNTS, CENTERS, FUNCTIONS, PROSPECTS, SERVICES, TECH)
 BY_NAME = {entity.name: entity for entity in ENTITIES}
 
+LINKS = (
+    Link(ACCOUNT, ACCOUNTS, holders=(CENTERS, PROSPECTS, SERVICES, TECH)),
+    Link(CENTER_CODE, CENTERS, holders=(FUNCTIONS, SERVICES, TECH)),
+)
+
 # The label columns of the unified log. An entity fills its own and leaves the others null.
 LABELS = (
     "account_global_legal_name",

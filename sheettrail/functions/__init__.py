@@ -1 +1 @@
-"""Spark SQL expressions that the operators share. Each is text, ready for ``selectExpr`` or ``where``."""
+"""Column expressions that the operators share. All are made of Spark's built-in functions."""

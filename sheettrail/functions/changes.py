@@ -1,22 +1,58 @@
 """The vocabulary of the change log."""
 
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sheettrail.entities import KEY
+from sheettrail.functions.columns import ColumnOrName
 from sheettrail.functions.text import is_filled
 
-CELL = ("entity", "uuid", "field_name")
+ROW = ("entity", KEY)
+CELL = (*ROW, "field_name")
+
+# The same keys for groupings, windows and joins. Spark sorts on a prefix of the first column and
+# only looks at the rows themselves on a tie, so the column that varies most goes first.
+BY_ROW = (KEY, "entity")
+BY_CELL = (*BY_ROW, "field_name")
+
+
+def is_new(field_name: ColumnOrName = "field_name") -> Column:
+    """Whether a log row tells of a row that appeared."""
+    return F.startswith(field_name, F.lit("NEW_"))
+
+
+def is_deletion(field_name: ColumnOrName = "field_name") -> Column:
+    """Whether a log row tells of a row that disappeared."""
+    return F.startswith(field_name, F.lit("DELETED_"))
+
+
+def is_edit() -> Column:
+    """Whether a log row tells of a changed cell."""
+    return ~(is_new() | is_deletion())
+
+
+def kind(field_name: ColumnOrName = "field_name") -> Column:
+    """``new``, ``deleted`` or ``changed``."""
+    return F.when(is_new(field_name), "new").when(is_deletion(field_name), "deleted").otherwise("changed")
+
+
+def has_uuid() -> Column:
+    """Whether a row has a uuid that can match another, as even a blank one does."""
+    return F.isnotnull(KEY)
+
 
-IS_NEW = "startswith(field_name, 'NEW_')"
-IS_DELETION = "startswith(field_name, 'DELETED_')"
-IS_EDIT = f"(NOT {IS_NEW} AND NOT {IS_DELETION})"
-KIND = f"CASE WHEN {IS_NEW} THEN 'new' WHEN {IS_DELETION} THEN 'deleted' ELSE 'changed' END"
+def has_identity() -> Column:
+    """Whether a row has a real uuid. A blank one lumps unrelated rows together, so its history is nobody's."""
+    return is_filled(KEY)
 
-# A blank uuid lumps unrelated rows together, so the history under it is nobody's.
-HAS_IDENTITY = is_filled("uuid")
 
-DAY = "CAST(changed_at AS DATE)"
-MONTH = f"trunc({DAY}, 'MONTH')"
-QUARTER = f"trunc({DAY}, 'QUARTER')"
+def day() -> Column:
+    """The date of a log row."""
+    return F.col("changed_at").cast("date")
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The exact seconds between two zoneless timestamps; daylight saving plays no part."""
-    return f"CAST({end} - {start} AS DECIMAL(20, 6))"
+def month() -> Column:
+    """The first day of a log row's month."""
+    return F.trunc(day(), "month")

@@ -4,39 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from sheettrail.functions.sql import listed, quoted, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sheettrail.functions.columns import ColumnOrName
+from sheettrail.schemas import text_schema
 
 # The JSON parser would otherwise treat a document with a very long cell as corrupt.
-_ANY_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
-def to_document(columns: Iterable[str]) -> str:
-    """The columns as one JSON object. Nulls are kept: a field that is left out is never compared."""
-    return f"to_json(struct({listed(columns)}), map('ignoreNullFields', 'false'))"
+def to_document() -> Column:
+    """The whole row as one JSON object. Nulls are kept: a field that is left out is never compared."""
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
 
 
-def document_cells(document: str = "data") -> str:
+def document_cells(document: ColumnOrName = "data") -> Column:
     """A document as a map from field to text. Looking up a field that it lacks gives null."""
-    return f"from_json({document}, 'map<string, string>', {_ANY_LENGTH})"
+    return F.from_json(document, "map<string, string>", ANY_LENGTH)
 
 
-def document_row(columns: Iterable[str], document: str = "data") -> str:
+def document_row(columns: Iterable[str], document: ColumnOrName = "data") -> Column:
     """A document as a struct of the given columns; other fields are skipped, missing ones null."""
-    schema = ", ".join(f"{quoted(column)} string" for column in columns)
-    return f"from_json({document}, {text(schema)}, {_ANY_LENGTH})"
+    return F.from_json(document, text_schema(columns), ANY_LENGTH)
 
 
-def document_fields(document: str = "data") -> str:
-    """The names of a document's fields."""
-    return f"map_keys({document_cells(document)})"
+def document_fields(document: ColumnOrName = "data") -> Column:
+    """The names of a document's fields. The values are not decoded."""
+    return F.json_object_keys(document)
 
 
-def document_digest(document: str = "data") -> str:
+def document_digest(document: ColumnOrName = "data") -> Column:
     """A SHA-256 digest that ignores member order, spacing and escaping, but tells null from missing."""
-    return f"sha2(to_json(sort_array(map_entries({document_cells(document)}))), 256)"
-
-
-def row_cells(columns: Iterable[str], struct: str | None = None) -> str:
-    """Table columns, or the members of ``struct``, as a map from field to text."""
-    prefix = f"{struct}." if struct else ""
-    return "map(" + ", ".join(f"{text(column)}, {prefix}{quoted(column)}" for column in columns) + ")"
+    return F.sha2(F.to_json(F.sort_array(F.map_entries(document_cells(document)))), 256)

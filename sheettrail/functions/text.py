@@ -4,54 +4,54 @@ from __future__ import annotations
 
 import re
 
-from sheettrail.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sheettrail.functions.columns import ColumnOrName, as_column
 
 # What a blank worksheet cell is stored as. Null is kept for a column that the worksheet lacks.
 BLANK = "nan"
 
+# The characters that ``str.strip`` removes, as a Java pattern.
+_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+
 
 def clean_header(header: str | None) -> str:
     """The column name that a header entry stands for, such as ``service_erd`` for `` Service ER&D``."""
     return re.sub(r"\W", "", re.sub(r"[ \n]", "_", (header or "").strip().lower()))
 
 
-def cleaned_header(column: str) -> str:
+def cleaned_header(header: Column) -> Column:
     """``clean_header`` for a column of header entries."""
-    space = r"[\p{IsWhite_Space}\x1c-\x1f]+"
-    trimmed = rf"regexp_replace(coalesce({column}, ''), r'\A{space}|{space}\z', '')"
-    return rf"regexp_replace(translate(lower({trimmed}), ' \n', '__'), r'[^\p{{L}}\p{{N}}_]', '')"
-
-
-def cell_text(cell: str, blank: str | None = BLANK) -> str:
-    """A worksheet cell as it is stored: its exact text, or ``blank`` if it is null or empty."""
-    return f"coalesce(nullif({cell}, ''), {text(blank)})"
+    trimmed = F.regexp_replace(F.coalesce(header, F.lit("")), rf"\A{_WHITE_SPACE}|{_WHITE_SPACE}\z", "")
+    return F.regexp_replace(F.translate(F.lower(trimmed), " \n", "__"), r"[^\p{L}\p{N}_]", "")
 
 
-def cell_at(position: int | str, blank: str | None = BLANK) -> str:
-    """The stored text of the row's cell at a position counted from 0, which a short row may lack."""
-    return cell_text(f"get(cells, {position})", blank)
+def cell_at(position: ColumnOrName) -> Column:
+    """The stored text of a worksheet row's cell at a position counted from 0, which a short row may lack."""
+    return F.coalesce(F.nullif(F.get("cells", position), F.lit("")), F.lit(BLANK))
 
 
-def has_data(width: int | str) -> str:
-    """Whether any of the row's first ``width`` cells is not blank."""
-    return f"coalesce(array_max(slice(cells, 1, {width})) > '', false)"
+def has_data(width: ColumnOrName | int) -> Column:
+    """Whether any of a worksheet row's first ``width`` cells is not blank."""
+    return F.coalesce(F.array_max(F.slice("cells", 1, width)) > "", F.lit(False))
 
 
-def is_filled(column: str) -> str:
-    """A filter that keeps values that are neither null nor blank. Parquet scans can apply it."""
-    return f"({column} IS NOT NULL AND {column} <> '{BLANK}')"
+def is_filled(value: ColumnOrName) -> Column:
+    """Whether a stored value is neither null nor blank. Parquet scans can apply this filter."""
+    return F.isnotnull(value) & (as_column(value) != BLANK)
 
 
-def is_blank(column: str) -> str:
+def is_blank(value: ColumnOrName) -> Column:
     """Whether a stored value is null or blank."""
-    return f"({column} IS NULL OR {column} = '{BLANK}')"
+    return ~is_filled(value)
 
 
-def without_case_and_spaces(column: str) -> str:
+def without_case_and_spaces(value: ColumnOrName) -> Column:
     """The text in lower case and without plain spaces."""
-    return f"replace(lower({column}), ' ', '')"
+    return F.replace(F.lower(value), F.lit(" "))
 
 
-def letters_and_numbers(column: str) -> str:
+def letters_and_numbers(value: ColumnOrName) -> Column:
     """The text in lower case, reduced to its Unicode letters and numbers."""
-    return rf"regexp_replace(lower({column}), r'[^\p{{L}}\p{{N}}]', '')"
+    return F.regexp_replace(F.lower(value), r"[^\p{L}\p{N}]", "")

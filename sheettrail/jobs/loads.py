@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheettrail.entities import Entity
-from sheettrail.functions.sql import listed, quoted
 from sheettrail.operators.intake import primary_key_problem, primary_key_violations, refusal_reason
+from sheettrail.operators.keys import merge_actions
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull
 from sheettrail.sources.store import Store
@@ -16,16 +17,17 @@ from sheettrail.sources.store import Store
 logger = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+LAST_MERGE = "last_merge"
 
 
 def refresh_main(store: Store, entity: Entity, pull: Pull) -> bool:
     """Replace the main table with a pull, without archiving or logging; False if the pull is refused."""
-    ledger = Ledger(store.begin(), entity)
-    columns = ledger.read(MAIN).columns
-    if _refused(pull, refusal_reason(pull, entity, columns)):
-        return False
-    ledger.replace(MAIN, pull.as_table(columns))
-    ledger.draft.publish()
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        columns = ledger.read(MAIN).columns
+        if _refused(pull, refusal_reason(pull, entity, columns)):
+            return False
+        ledger.replace(MAIN, pull.as_table(columns))
     return True
 
 
@@ -38,10 +40,10 @@ def load_widening(store: Store, entity: Entity, pull: Pull) -> bool:
     reason = f"several headers name the same column: {colliding}" if colliding else primary_key_problem(pull, entity)
     if _refused(pull, reason):
         return False
-    ledger = Ledger(store.begin(), entity)
-    columns = ledger.read(MAIN).columns
-    ledger.replace(MAIN, pull.as_table([*columns, *filter(None, pull.unknown_names(columns))]))
-    ledger.draft.publish()
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        columns = ledger.read(MAIN).columns
+        ledger.replace(MAIN, pull.as_table([*columns, *filter(None, pull.unknown_names(columns))]))
     return True
 
 
@@ -49,49 +51,28 @@ def merge_into_main(store: Store, entity: Entity, pull: Pull) -> DataFrame | Non
     """Insert, update and delete the rows in which a pull differs from a main table with a primary key.
 
     Returns each key's ``action`` and number of ``changed_fields`` with its display value, or None
-    if the pull is refused. Only inserts and updates carry content, and a pull without any
-    difference leaves the table's files as they are.
+    if the pull is refused. A pull without any difference leaves the table's files as they are.
     """
-    key = entity.primary_key
-    if key is None:
-        raise ValueError(f"{entity.name} has no primary key to merge on")
-    ledger = Ledger(store.begin(), entity)
-    main = ledger.read(MAIN)
-    if _refused(pull, refusal_reason(pull, entity, main.columns)):
-        return None
-
-    row = f"struct({listed(main.columns)})"
-    differing = " + ".join(f"int(NOT old.{quoted(c)} <=> new.{quoted(c)})" for c in main.columns)
-    actions = (
-        main.selectExpr(key, f"{row} AS old")
-        .join(pull.as_table(main.columns).selectExpr(key, f"{row} AS new"), key, "full")
-        .selectExpr(
-            key,
-            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' "
-            "WHEN old = new THEN 'keep' ELSE 'update' END AS action",
-            f"IF(old IS NULL OR new IS NULL, NULL, {differing}) AS changed_fields",
-            f"coalesce(new, old).{entity.display} AS {entity.display}",
-            "IF(old = new, NULL, new) AS content",
-        )
-    )
-    actions = ledger.replace("last_merge", actions)
-    touched = actions.where("action <> 'keep'")
-    if not touched.isEmpty():
-        kept = main.join(touched.select(key), key, "left_anti")
-        ledger.replace(MAIN, touched.where("action <> 'delete'").select("content.*").unionByName(kept))
-    ledger.draft.publish()
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        main = ledger.read(MAIN)
+        if _refused(pull, refusal_reason(pull, entity, main.columns)):
+            return None
+        actions = ledger.replace(LAST_MERGE, merge_actions(main, pull.as_table(main.columns), entity))
+        touched = actions.where(F.col("action") != "keep")
+        if not touched.isEmpty():
+            kept = main.join(touched, entity.primary_key, "left_anti")
+            ledger.replace(MAIN, touched.where(F.col("action") != "delete").select("content.*").unionByName(kept))
     return actions.drop("content")
 
 
 def quarantine_key_violations(store: Store, headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Store the rows that break a primary key, with their raw cells, for the worksheet's editors to fix."""
-    draft = store.begin()
-    quarantined = draft.replace(QUARANTINE, primary_key_violations(headers, rows))
-    draft.publish()
-    return quarantined
+    with store.begin() as draft:
+        return draft.replace(QUARANTINE, primary_key_violations(headers, rows))
 
 
 def _refused(pull: Pull, reason: str | None) -> bool:
     if reason:
-        logger.warning("Refused pull %s of %s: %s", pull.pull_id, pull.worksheet, reason)
+        logger.warning("%s at %s: refused, as %s", pull.worksheet, pull.pulled_at, reason)
     return reason is not None

@@ -9,17 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ENTITIES, KEY, Entity
-from sheettrail.functions.changes import IS_NEW
-from sheettrail.functions.sql import moment, quoted, text
-from sheettrail.jobs.setup import append_by_entity
+from sheettrail.functions.changes import BY_ROW, is_new
+from sheettrail.functions.columns import moment
 from sheettrail.operators.archive import deleted_rows_content, lost_changes, rollback_effects
-from sheettrail.operators.cells import undo_outcomes
+from sheettrail.operators.cells import require_unique_uuids, set_cells, undo_outcomes
 from sheettrail.operators.diff import as_log_rows, detect_changes, logged_fields, snapshot_state, tables_state
-from sheettrail.operators.keys import ROW_KEY
 from sheettrail.operators.snapshots import Timeline, as_table
-from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger, read_together
+from sheettrail.sources.ledger import (
+    ARCHIVE,
+    EXPIRED_KEYS,
+    LOG,
+    MAIN,
+    Ledger,
+    append_by_entity,
+    open_ledgers,
+    read_together,
+)
 from sheettrail.sources.store import Store
 
+RESTORED, LAST_ROLLBACK, LAST_UNDO = "restored", "last_rollback", "last_undo"
+
 
 def log_pending_changes(store: Store, changed_at: datetime, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Log how the main tables differ from their newest snapshots, and return those rows.
@@ -27,40 +36,35 @@ def log_pending_changes(store: Store, changed_at: datetime, entities: Sequence[E
     This finishes runs of another loader that stopped between reloading and logging. It should be
     run once, after adopting such tables; the sync itself never leaves a run half done.
     """
-    draft = store.begin()
-    ledgers = [Ledger(draft, entity) for entity in entities]
-    archive = read_together(ledgers, ARCHIVE)
-    changes = detect_changes(
-        snapshot_state(Timeline(archive).newest_rows(), ROW_KEY),
-        tables_state({ledger.entity: ledger.read(MAIN) for ledger in ledgers}),
-        entities,
-        changed_at,
-        known_keys=archive.select(*ROW_KEY).union(read_together(ledgers, EXPIRED_KEYS).select(*ROW_KEY)),
-    )
-    logged = append_by_entity(ledgers, LOG, changes)
-    draft.publish()
-    return logged
+    with store.begin() as draft:
+        ledgers = open_ledgers(draft, entities)
+        archive, expired = read_together(ledgers, ARCHIVE), read_together(ledgers, EXPIRED_KEYS)
+        changes = detect_changes(
+            snapshot_state(Timeline(archive).newest_rows(), BY_ROW),
+            tables_state({ledger.entity: ledger.read(MAIN) for ledger in ledgers}),
+            entities,
+            changed_at,
+            known_keys=archive.select(*BY_ROW).union(expired.select(*BY_ROW)),
+        )
+        return append_by_entity(ledgers, LOG, changes)
 
 
 def backfill_log(store: Store, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Append the log rows that crashed runs never wrote, and return them. A second call finds none."""
-    draft = store.begin()
-    ledgers = [Ledger(draft, entity) for entity in entities]
-    lost = lost_changes(read_together(ledgers, ARCHIVE), read_together(ledgers, LOG), entities)
-    # A key that returns after its snapshots have expired only looks new.
-    expired = read_together(ledgers, EXPIRED_KEYS).selectExpr(*ROW_KEY, "true AS is_new")
-    lost = lost.withColumn("is_new", F.expr(IS_NEW)).join(expired, [*ROW_KEY, "is_new"], "left_anti").drop("is_new")
-    recovered = append_by_entity(ledgers, LOG, lost)
-    draft.publish()
-    return recovered
+    with store.begin() as draft:
+        ledgers = open_ledgers(draft, entities)
+        lost = lost_changes(read_together(ledgers, ARCHIVE), read_together(ledgers, LOG), entities)
+        # A key that returns after its snapshots have expired only looks new.
+        expired = read_together(ledgers, EXPIRED_KEYS).withColumn("is_new", F.lit(True))
+        truly_lost = lost.withColumn("is_new", is_new()).join(expired, [*BY_ROW, "is_new"], "left_anti")
+        return append_by_entity(ledgers, LOG, truly_lost.select(lost.columns))
 
 
 def restore_deleted(store: Store, entity: Entity) -> DataFrame:
     """Write the last archived content of deleted rows to ``<entity>/restored``, from where they can be put back."""
-    ledger = Ledger(store.begin(), entity)
-    restored = ledger.replace("restored", deleted_rows_content(ledger.read(ARCHIVE), ledger.read(MAIN)))
-    ledger.draft.publish()
-    return restored
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        return ledger.replace(RESTORED, deleted_rows_content(ledger.read(ARCHIVE), ledger.read(MAIN)))
 
 
 def roll_back(store: Store, entity: Entity, to: datetime, now: datetime) -> DataFrame:
@@ -68,18 +72,18 @@ def roll_back(store: Store, entity: Entity, to: datetime, now: datetime) -> Data
 
     Nothing changes if the table has that content already, or if no snapshot is that recent.
     """
-    ledger = Ledger(store.begin(), entity)
-    current = ledger.read(MAIN)
-    target_at = Timeline(ledger.read(ARCHIVE)).live_at(entity.name, to)
-    if target_at is None:
-        return rollback_effects(current, current).limit(0)
-    target = as_table(ledger.snapshot(target_at), current.columns)
-    effects = ledger.replace("last_rollback", rollback_effects(current, target))
-    if ledger.table("last_rollback").parts:
-        ledger.archive_main(now)
-        ledger.replace(MAIN, target)
-    ledger.draft.publish()
-    return effects
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        current = ledger.read(MAIN)
+        target_at = min((time for time in ledger.snapshot_times() if time >= to), default=None)
+        if target_at is None:
+            return rollback_effects(current, current).limit(0)
+        target = as_table(ledger.snapshot(target_at), current.columns)
+        effects = ledger.replace(LAST_ROLLBACK, rollback_effects(current, target))
+        if ledger.has_rows(LAST_ROLLBACK):
+            ledger.archive_main(now)
+            ledger.replace(MAIN, target)
+        return effects
 
 
 def undo_run(store: Store, entity: Entity, now: datetime, run_at: datetime | None = None) -> DataFrame:
@@ -88,23 +92,20 @@ def undo_run(store: Store, entity: Entity, now: datetime, run_at: datetime | Non
     A cell that has changed again is left alone. The table is archived first, and every cell put
     back is logged at ``now``. Rows are found by uuid, which must be the entity's primary key.
     """
-    if entity.primary_key != KEY:
-        raise ValueError(f"The uuids of {entity.name} need not be unique, so its edits can't be traced to one row")
-    ledger = Ledger(store.begin(), entity)
-    main, log = ledger.read(MAIN), ledger.read(LOG)
-    run_at = run_at or log.agg(F.max("changed_at")).first()[0]
-    outcomes = ledger.replace("last_undo", undo_outcomes(log.where(f"changed_at = {moment(run_at)}"), main))
-    undone = outcomes.where("outcome = 'undone'")
-    if not undone.isEmpty():
-        ledger.archive_main(now)
-        patches = undone.groupBy(KEY).agg(F.expr("map_from_entries(collect_list(struct(field_name, value_after))) AS _patch"))
-        patched = (
-            f"IF(map_contains_key(_patch, {text(name)}), _patch[{text(name)}], {quoted(name)}) AS {quoted(name)}"
-            for name in main.columns
+    require_unique_uuids(entity)
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        main, log = ledger.read(MAIN), ledger.read(LOG)
+        run_at = run_at or log.agg(F.max("changed_at")).first()[0]
+        outcomes = ledger.replace(LAST_UNDO, undo_outcomes(log.where(F.col("changed_at") == moment(run_at)), main))
+        edits = (
+            outcomes.where(F.col("outcome") == "undone")
+            .withColumnsRenamed({"value_before": "old_value", "value_after": "new_value"})
+            .withColumn("kind", F.lit("changed"))
         )
-        updated = ledger.replace(MAIN, main.join(patches, KEY, "left").selectExpr(*patched))
-        edits = undone.selectExpr(KEY, "'changed' AS kind", "field_name", "value_before AS old_value", "value_after AS new_value")
-        labelled = edits.join(updated.select(KEY, *logged_fields([entity])), KEY)
-        ledger.add(LOG, ledger.write_log(as_log_rows(labelled, [entity], moment(now))))
-    ledger.draft.publish()
-    return outcomes
+        if not edits.isEmpty():
+            ledger.archive_main(now)
+            updated = ledger.replace(MAIN, set_cells(main, edits))
+            labelled = edits.join(updated.select(KEY, *logged_fields([entity])), KEY)
+            ledger.add(LOG, ledger.write_log(as_log_rows(labelled, [entity], moment(now))))
+        return outcomes

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,31 +10,39 @@ from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, KEY, Entity
-from sheettrail.functions.changes import HAS_IDENTITY, MONTH
-from sheettrail.functions.sql import NO_TIME, by_value, moment, text
-from sheettrail.jobs.setup import append_by_entity, append_snapshots
-from sheettrail.operators.archive import SNAPSHOT, key_movements
-from sheettrail.operators.keys import ROW_KEY
+from sheettrail.functions.changes import BY_ROW, ROW, month
+from sheettrail.functions.columns import moment
+from sheettrail.jobs.repair import RESTORED
+from sheettrail.operators.archive import departed_keys, key_movements, keys_only_before
 from sheettrail.operators.skew import lookup
-from sheettrail.operators.snapshots import Timeline
+from sheettrail.operators.snapshots import SNAPSHOT, Timeline, of_entity
 from sheettrail.operators.versions import merge_current_state, row_versions
 from sheettrail.session import concurrently
-from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger, read_together
-from sheettrail.sources.store import Part, Store, Table
-
-logger = logging.getLogger(__name__)
-
-VERSIONS = "versions"
+from sheettrail.sources.ledger import (
+    ARCHIVE,
+    EXPIRED_KEYS,
+    LOG,
+    MAIN,
+    Ledger,
+    append_by_entity,
+    append_snapshots,
+    open_ledgers,
+    read_together,
+)
+from sheettrail.sources.store import Store, Table
+
+VERSIONS, LAST_PURGE = "versions", "last_purge"
 COMPACT_LOG = "compact_log"
-COMPACT_ENTRIES, COMPACT_DOCUMENTS, COMPACT_TIMES = (f"compact_archive/{t}" for t in ("entries", "documents", "times"))
+COMPACT_ENTRIES = "compact_archive/entries"
+COMPACT_DOCUMENTS = "compact_archive/documents"
+COMPACT_TIMES = "compact_archive/times"
 
 
 def archive_mains(store: Store, snapshot_at: datetime, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Add a snapshot of each main table to its archive, and return the rows added."""
-    draft = store.begin()
-    parts = concurrently(store.spark, lambda entity: Ledger(draft, entity).archive_main(snapshot_at), entities)
-    draft.publish()
-    return Table(schemas.ARCHIVE, tuple(part for part in parts if part.rows)).read(store.spark)
+    with store.begin() as draft:
+        parts = concurrently(store.spark, lambda entity: Ledger(draft, entity).archive_main(snapshot_at), entities)
+    return Table(schemas.ARCHIVE).plus(*parts).read(store.spark)
 
 
 def update_row_versions(store: Store, entity: Entity) -> DataFrame:
@@ -44,63 +51,60 @@ def update_row_versions(store: Store, entity: Entity) -> DataFrame:
     The table is built from the snapshots whenever the archive has changed; the main table is
     then merged into it.
     """
-    ledger = Ledger(store.begin(), entity)
-    archive, main = ledger.read(ARCHIVE), ledger.read(MAIN)
-    timeline = Timeline(archive)
-    basis = [*main.columns, *(part.path for part in ledger.table(ARCHIVE).parts)]
-    if ledger.draft.note(ledger.name(VERSIONS)) != basis:
-        ledger.replace(VERSIONS, row_versions(archive, main.columns, timeline))
-        ledger.draft.set_note(ledger.name(VERSIONS), basis)
-    versions = ledger.draft.read(ledger.name(VERSIONS))
-    merged = ledger.replace(VERSIONS, merge_current_state(versions, main, timeline.newest(entity.name)))
-    ledger.draft.publish()
-    return merged
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        archive, main = ledger.read(ARCHIVE), ledger.read(MAIN)
+        timeline = Timeline(archive)
+        basis = [*main.columns, *(part.path for part in ledger.table(ARCHIVE).parts)]
+        if draft.note(ledger.name(VERSIONS)) != basis:
+            ledger.replace(VERSIONS, row_versions(archive, main.columns, timeline))
+            draft.set_note(ledger.name(VERSIONS), basis)
+        return ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), main, timeline.newest(entity.name)))
 
 
 def compact_archive(store: Store, archive: DataFrame) -> DataFrame:
     """Store an archive as the changes between its snapshots, and return the entries.
 
     An entry says that a uuid's documents were ``put`` or that it was removed. The documents of the
-    puts and the list of snapshot times lie beside the entries; ``expand_snapshot`` needs all three.
+    puts and the list of snapshot times lie beside the entries; ``expand_snapshot`` reverses this.
     """
-    draft = store.begin()
     timeline = Timeline(archive)
-    entries = draft.replace(
-        COMPACT_ENTRIES,
-        key_movements(archive, timeline)
-        .where("movement <> 'unchanged'")
-        .selectExpr(*ROW_KEY, "snapshot_at", "IF(movement = 'removed', 'remove', 'put') AS action", "documents AS document_count"),
-    )
-    puts = entries.where("action = 'put'").select(*SNAPSHOT, KEY)
-    tables = {
-        COMPACT_DOCUMENTS: lookup(archive, puts, [*SNAPSHOT, KEY], "left_semi", nulls_match=True),
-        COMPACT_TIMES: timeline.states().where("snapshot_at IS NOT NULL").select(*SNAPSHOT).coalesce(1),
-    }
-    concurrently(store.spark, lambda name: draft.replace(name, tables[name]), tables)
-    draft.publish()
+    movement = F.col("movement")
+    action = F.when(movement == "removed", "remove").otherwise("put")
+    changes = key_movements(archive, timeline).where(movement != "unchanged")
+    with store.begin() as draft:
+        entries = changes.select(*ROW, "snapshot_at", action.alias("action"), F.col("documents").alias("document_count"))
+        entries = draft.replace(COMPACT_ENTRIES, entries)
+        entry_key = [*BY_ROW, "snapshot_at"]
+        tables = {
+            COMPACT_DOCUMENTS: lookup(archive, entries.select(entry_key), entry_key, "left_semi", nulls_match=True),
+            COMPACT_TIMES: timeline.states().select(*SNAPSHOT).dropna().coalesce(1),
+        }
+        concurrently(store.spark, lambda name: draft.replace(name, tables[name]), tables)
     return entries
 
 
 def expand_snapshot(store: Store, entity: Entity, snapshot_at: datetime) -> DataFrame:
     """One snapshot, rebuilt from the compact archive: each uuid's documents as of its latest entry."""
     draft = store.begin()
-    until = f"entity = {text(entity.name)} AND snapshot_at <= {moment(snapshot_at)}"
-    latest = draft.read(COMPACT_ENTRIES).where(until).groupBy(KEY).agg(F.expr("max(snapshot_at) AS snapshot_at"))
-    documents = lookup(draft.read(COMPACT_DOCUMENTS).where(until), latest, [KEY, "snapshot_at"], "left_semi", nulls_match=True)
-    return documents.withColumn("snapshot_at", F.expr(moment(snapshot_at)))
+    entries, documents = (
+        of_entity(draft.read(name), entity).where(F.col("snapshot_at") <= moment(snapshot_at))
+        for name in (COMPACT_ENTRIES, COMPACT_DOCUMENTS)
+    )
+    latest = entries.groupBy(KEY).agg(F.max("snapshot_at").alias("snapshot_at"))
+    current = lookup(documents, latest, [KEY, "snapshot_at"], "left_semi", nulls_match=True)
+    return current.withColumn("snapshot_at", moment(snapshot_at))
 
 
 def compact_log(store: Store, log: DataFrame) -> DataFrame:
-    """Store a log by entity and month, with exact repeats folded into a count, and return it as written.
+    """Store a log by entity and month, with exact repeats folded into ``copies``, and return it as written.
 
     The rebalance gives each month files of an even size, splitting those months that are too large.
     """
-    folded = log.groupBy(*schemas.LOG_COLUMNS).agg(F.expr(f"{MONTH} AS month"), F.expr("count(*) AS copies"))
-    tidy = folded.hint("rebalance", "entity", "month").sortWithinPartitions("entity", "month", KEY, "changed_at")
-    draft = store.begin()
-    written = draft.replace(COMPACT_LOG, tidy, partition_by=["entity", "month"])
-    draft.publish()
-    return written.select(*folded.columns)
+    folders = ["entity", "month"]
+    folded = log.groupBy(*schemas.LOG_COLUMNS).agg(month().alias("month"), F.count("*").alias("copies"))
+    with store.begin() as draft:
+        return draft.replace(COMPACT_LOG, folded.hint("rebalance", *folders), folders).select(folded.columns)
 
 
 def expire_snapshots(store: Store, keep: int, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -111,78 +115,53 @@ def expire_snapshots(store: Store, keep: int, entities: Sequence[Entity] = ENTIT
     """
     if keep < 1:
         raise ValueError("The newest snapshot must be kept")
-    draft = store.begin()
-    ledgers = [Ledger(draft, entity) for entity in entities]
-    archive = read_together(ledgers, ARCHIVE)
-    oldest_kept = {name: list(sizes)[-keep] for name, sizes in Timeline(archive).sizes.items() if len(sizes) > keep}
-    threshold = by_value("entity", {name: moment(at) for name, at in oldest_kept.items()}, NO_TIME)
-    forgotten = (
-        archive.where("uuid IS NOT NULL")
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.expr("min(snapshot_at) AS first_archived_at"),
-            F.expr("max(snapshot_at) AS last_archived_at"),
-            F.expr("count(*) AS expired_rows"),
-        )
-        .where(f"last_archived_at < {threshold}")
-    )
-    remembered = append_by_entity(ledgers, EXPIRED_KEYS, forgotten)
-
-    retired: list[Part] = []
-    for ledger in (ledger for ledger in ledgers if ledger.entity.name in oldest_kept):
-        start, table = oldest_kept[ledger.entity.name], ledger.table(ARCHIVE)
-        kept = tuple(p for p in table.parts if p.snapshot_at and datetime.fromisoformat(p.snapshot_at) >= start)
-        mixed = Table(table.schema, tuple(part for part in table.parts if not part.snapshot_at))
-        ledger.set_table(ARCHIVE, Table(table.schema, kept))
-        if mixed.parts:
-            still_wanted = f"entity = {text(ledger.entity.name)} AND snapshot_at >= {moment(start)}"
-            append_snapshots([ledger], mixed.read(store.spark).where(still_wanted))
-        retired.extend(part for part in table.parts if part not in kept)
-    draft.publish()
-    _discard(store, retired)
+    with store.begin() as draft:
+        ledgers = open_ledgers(draft, entities)
+        archive = read_together(ledgers, ARCHIVE)
+        oldest_kept = {name: list(times)[-keep] for name, times in Timeline(archive).sizes.items() if len(times) > keep}
+        remembered = append_by_entity(ledgers, EXPIRED_KEYS, keys_only_before(archive, oldest_kept))
+        affected = [ledger for ledger in ledgers if ledger.entity.name in oldest_kept]
+        retired = concurrently(store.spark, lambda each: _keep_from(each, oldest_kept[each.entity.name]), affected)
+    store.discard(path for paths in retired for path in paths)
     return remembered
 
 
 def purge_departed(store: Store, entity: Entity, seen_before: datetime) -> DataFrame:
-    """Erase from archive and log every uuid that is gone and was last seen before a time; return those uuids."""
-    ledger = Ledger(store.begin(), entity)
-    archive, log = ledger.read(ARCHIVE), ledger.read(LOG)
-    sightings = (
-        archive.selectExpr(KEY, "snapshot_at AS seen_at", "'archive' AS source")
-        .union(log.selectExpr(KEY, "changed_at", "'log'"))
-        .union(ledger.read(MAIN).selectExpr(KEY, NO_TIME, "'main'"))
-    )
-    departed = ledger.replace(
-        "last_purge",
-        sightings.where(HAS_IDENTITY)
-        .groupBy(KEY)
-        .agg(
-            F.expr("max(seen_at) AS last_seen_at"),
-            F.expr("count_if(source = 'archive') AS archive_rows"),
-            F.expr("count_if(source = 'log') AS log_rows"),
-            F.expr("bool_or(source = 'main') AS is_current"),
-        )
-        .where(f"NOT is_current AND last_seen_at < {moment(seen_before)}")
-        .drop("is_current"),
-    )
-    retired: tuple[Part, ...] = ()
-    if ledger.table("last_purge").parts:
-        retired = ledger.table(ARCHIVE).parts + ledger.table(LOG).parts
+    """Erase every uuid that is gone and was last seen before a time; return them with their numbers of rows.
+
+    The archive and the log are rewritten without them, and so are the entity's version table and
+    restored rows. Compacted copies, exports and streamed tables have to be made anew.
+    """
+    with store.begin() as draft:
+        ledger = Ledger(draft, entity)
+        departed = departed_keys(ledger.read(ARCHIVE), ledger.read(LOG), ledger.read(MAIN), seen_before)
+        departed = ledger.replace(LAST_PURGE, departed)
+        if not ledger.has_rows(LAST_PURGE):
+            return departed
 
         def erase(role: str) -> None:
-            rest = lookup(archive if role == ARCHIVE else log, departed.select(KEY), [KEY], "left_anti")
-            ledger.set_table(role, Table(ledger.table(role).schema))
+            rest = lookup(ledger.read(role), departed.select(KEY), [KEY], "left_anti")
             if role == ARCHIVE:
+                ledger.set_parts(ARCHIVE, ())
                 append_snapshots([ledger], rest)
             else:
-                ledger.add(LOG, ledger.write_log(rest))
+                ledger.replace(role, rest)
 
-        concurrently(store.spark, erase, (ARCHIVE, LOG))
-    ledger.draft.publish()
-    _discard(store, retired)
+        roles = [role for role in (ARCHIVE, LOG, VERSIONS, RESTORED) if ledger.has_rows(role)]
+        retired = [part.path for role in roles for part in ledger.table(role).parts]
+        concurrently(store.spark, erase, roles)
+    store.discard(retired)
     return departed
 
 
-def _discard(store: Store, retired: Sequence[Part]) -> None:
-    for path in store.discard(retired):
-        logger.warning("Rows in %s are no longer read, but its files are left for their owner to delete", path)
+def _keep_from(ledger: Ledger, start: datetime) -> list[str]:
+    """Cut an archive down to its snapshots from ``start`` on, and return the paths that it no longer reads.
+
+    Only adopted parts, in which old and recent snapshots lie together, have to be rewritten.
+    """
+    parts = ledger.table(ARCHIVE).parts
+    kept = [part for part in parts if part.snapshot_at and datetime.fromisoformat(part.snapshot_at) >= start]
+    ledger.set_parts(ARCHIVE, kept)
+    if mixed := [part for part in parts if not part.snapshot_at]:
+        append_snapshots([ledger], ledger.read(ARCHIVE, mixed).where(F.col("snapshot_at") >= moment(start)))
+    return [part.path for part in parts if part not in kept]

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
 from sheettrail.entities import ENTITIES, Entity
-from sheettrail.functions.sql import text, texts
-from sheettrail.operators.snapshots import Timeline
+from sheettrail.operators.snapshots import of_entity
 from sheettrail.session import concurrently
-from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger
-from sheettrail.sources.store import Draft, Part, Store, Table
+from sheettrail.sources.ledger import (
+    ARCHIVE,
+    EXPIRED_KEYS,
+    LOG,
+    MAIN,
+    Ledger,
+    append_by_entity,
+    append_snapshots,
+    open_ledgers,
+)
+from sheettrail.sources.store import Draft, Store
 from sheettrail.sources.tables import Tables
 
 ROLES = (MAIN, ARCHIVE, LOG)
@@ -20,13 +26,11 @@ ROLES = (MAIN, ARCHIVE, LOG)
 
 def create_tables(store: Store, entities: Iterable[Entity] = ENTITIES) -> Store:
     """Give each entity an empty main table, archive and log, unless it has them already."""
-    draft = store.begin()
-    for entity in entities:
-        ledger = Ledger(draft, entity)
-        for role in ROLES:
-            if draft.table(ledger.name(role)) is None:
-                ledger.set_table(role, ledger.table(role))
-    draft.publish()
+    with store.begin() as draft:
+        for ledger in open_ledgers(draft, entities):
+            for role in ROLES:
+                if draft.table(ledger.name(role)) is None:
+                    ledger.set_parts(role, ())
     return store
 
 
@@ -38,12 +42,10 @@ def adopt_tables(
     The store reads their files where they lie and never changes them; whatever it adds or replaces
     goes to folders of its own. The files must stay in place for as long as the store lists them.
     """
-    draft = store.begin()
-    for entity in entities:
-        ledger = _unused_ledger(draft, entity, roles)
-        for role in (*roles, EXPIRED_KEYS) if ARCHIVE in roles else roles:
-            ledger.set_table(role, tables.source(entity, role))
-    draft.publish()
+    with store.begin() as draft:
+        for ledger in _unused_ledgers(draft, entities, roles):
+            for role in (*roles, EXPIRED_KEYS) if ARCHIVE in roles else roles:
+                draft.set_table(ledger.name(role), tables.source(ledger.entity, role))
     return store
 
 
@@ -54,54 +56,23 @@ def copy_tables(
 
     Jobs that read one snapshot then open no other, and expiring one rewrites nothing.
     """
-    draft = store.begin()
-    ledgers = [_unused_ledger(draft, entity, roles) for entity in entities]
-    wanted = f"entity IN ({texts(entity.name for entity in entities)})"
-
-    def copy(task: tuple[str, Ledger | None]) -> None:
-        role, ledger = task
-        if role == MAIN:
-            ledger.replace(MAIN, tables.main(ledger.entity))
-        elif role == ARCHIVE:
-            append_snapshots(ledgers, tables.archive.where(wanted))
-            for each in ledgers:
-                each.set_table(EXPIRED_KEYS, tables.source(each.entity, EXPIRED_KEYS))
-        else:
-            append_by_entity(ledgers, LOG, tables.log.where(wanted))
-
-    tasks = [(role, ledger) for role in roles for ledger in (ledgers if role == MAIN else [None])]
-    concurrently(store.spark, copy, tasks)
-    draft.publish()
+    with store.begin() as draft:
+        ledgers, copies = _unused_ledgers(draft, entities, roles), []
+        if MAIN in roles:
+            copies += [partial(ledger.replace, MAIN, tables.main(ledger.entity)) for ledger in ledgers]
+        if ARCHIVE in roles:
+            copies.append(partial(append_snapshots, ledgers, of_entity(tables.archive, *entities)))
+            for ledger in ledgers:
+                if (expired := tables.source(ledger.entity, EXPIRED_KEYS)).parts:
+                    copies.append(partial(ledger.replace, EXPIRED_KEYS, expired.read(store.spark)))
+        if LOG in roles:
+            copies.append(partial(append_by_entity, ledgers, LOG, of_entity(tables.log, *entities)))
+        concurrently(store.spark, lambda copy: copy(), copies)
     return store
 
 
-def append_by_entity(ledgers: Sequence[Ledger], role: str, rows: DataFrame) -> DataFrame:
-    """Add rows of several entities to each one's own table in a single write; return them as written."""
-    store = ledgers[0].draft.store
-    counts = (F.expr(f"count_if(entity = {text(each.entity.name)}) AS `{each.entity.name}`") for each in ledgers)
-    written = store.write(role, rows.selectExpr("*", "entity AS owner"), *counts, partition_by=["owner"])
-    parts = [Part(f"{written.path}/owner={each.entity.name}", {"rows": written.counts[each.entity.name]}) for each in ledgers]
-    for ledger, part in zip(ledgers, parts):
-        ledger.add(role, part)
-    return Table(ledgers[0].table(role).schema, tuple(part for part in parts if part.rows)).read(store.spark)
-
-
-def append_snapshots(ledgers: Sequence[Ledger], archive: DataFrame) -> None:
-    """Add archive rows of any entities and times, each snapshot as a part of its own."""
-    store = ledgers[0].draft.store
-    timeline = Timeline(archive)
-    folders = archive.selectExpr("*", "entity AS owner", "translate(string(snapshot_at), ' :', '_-') AS taken")
-    written = store.write(ARCHIVE, folders, partition_by=["owner", "taken"])
-    for ledger in ledgers:
-        for at, rows in timeline.sizes.get(ledger.entity.name, {}).items():
-            taken = f"{at:%Y-%m-%d_%H-%M-%S}" + f".{at:%f}".rstrip("0").rstrip(".")
-            path = f"{written.path}/owner={ledger.entity.name}/taken={taken}"
-            ledger.add(ARCHIVE, Part(path, {"rows": rows}, at.isoformat()))
-
-
-def _unused_ledger(draft: Draft, entity: Entity, roles: Sequence[str]) -> Ledger:
-    ledger = Ledger(draft, entity)
-    for role in roles:
-        if ledger.table(role).parts:
-            raise ValueError(f"{ledger.name(role)} already holds rows")
-    return ledger
+def _unused_ledgers(draft: Draft, entities: Iterable[Entity], roles: Sequence[str]) -> list[Ledger]:
+    ledgers = open_ledgers(draft, entities)
+    if used := [ledger.name(role) for ledger in ledgers for role in roles if ledger.has_rows(role)]:
+        raise ValueError(f"These tables already hold rows: {', '.join(used)}")
+    return ledgers

@@ -16,7 +16,7 @@ from sheettrail.operators.diff import detect_changes, snapshot_state, table_stat
 from sheettrail.operators.intake import refusal_reason
 from sheettrail.session import concurrently
 from sheettrail.sources.files import metadata_frame
-from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
+from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, open_ledgers
 from sheettrail.sources.pulls import Pull
 from sheettrail.sources.store import ConcurrentChange, Part, Store, Table
 
@@ -25,6 +25,9 @@ logger = logging.getLogger(__name__)
 STEPS = (ARCHIVE, MAIN, LOG)
 COUNTS = ("archived_rows", "loaded_rows", "changed_cells", "new_rows", "deleted_rows")
 
+# A sync reads the uuids of at most this many snapshots, besides the index of all older ones.
+UNINDEXED_SNAPSHOTS = 4
+
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -59,6 +62,13 @@ class Run:
     def accepted(self) -> bool:
         return self.refusal is None
 
+    def __str__(self) -> str:
+        done = (
+            f"archived {self.archived_rows} rows, loaded {self.loaded_rows}, and logged "
+            f"{self.changed_cells} changed cells, {self.new_rows} new and {self.deleted_rows} deleted rows"
+        )
+        return f"{self.worksheet} at {self.pulled_at}: " + (done if self.accepted else f"refused, as {self.refusal}")
+
 
 @dataclass
 class Outcome:
@@ -74,9 +84,9 @@ def sync_pull(
 ) -> Run | None:
     """Apply one pull exactly once. The snapshot and the log rows are stamped with its time.
 
-    The snapshot, the new main table and the log rows are written one after the other and then
-    published together. Each finished write is noted in the store, so a run that stops, by accident
-    or through ``stop_after`` (which returns None), goes on from there.
+    The snapshot, the new main table and the log rows are written out of sight and then published
+    together. Each finished write is noted in the store, so a run that stops, by accident or after
+    the step named in ``stop_after`` (which returns None), goes on from there.
 
     A pull that was applied before only gives its report again. A refused pull changes no table,
     and may be submitted again until a later one is applied.
@@ -89,18 +99,16 @@ def sync_pull(
         return runs.get(pull.pull_id) or _refuse(ledger, run, f"the pull of {applied_until} is already applied")
 
     attempt = _Attempt(ledger, pull, options)
-    if not attempt.parts and (reason := refusal_reason(pull, entity, attempt.main.columns, options.blank)):
+    if not attempt.parts and (reason := refusal_reason(pull, entity, attempt.old_main.columns, options.blank)):
         return _refuse(ledger, run, reason)
-    for step in STEPS:
-        attempt.write(step)
-        if step == stop_after:
-            return None
+    attempt.write(STEPS[: STEPS.index(stop_after or LOG) + 1])
+    if stop_after:
+        return None
 
     done = attempt.report(run)
     if done.archived_rows and done.deleted_rows / done.archived_rows > options.max_deleted_share:
         return _refuse(ledger, run, f"it would delete {done.deleted_rows} of {done.archived_rows} rows")
-    logger.info("Applying %s", done)
-    return _publish(attempt.finish(), done)
+    return _record(attempt.finish(), done)
 
 
 def sync_entities(
@@ -126,8 +134,7 @@ def sync_entities(
 
 def finished_runs(outcomes: Sequence[Outcome]) -> list[Run]:
     """All runs of the outcomes. If entities failed, their errors are raised together instead."""
-    failed = [outcome for outcome in outcomes if outcome.error]
-    if failed:
+    if failed := [outcome for outcome in outcomes if outcome.error]:
         names = ", ".join(outcome.entity.name for outcome in failed)
         raise ExceptionGroup(f"The sync failed for {names}", [outcome.error for outcome in failed])
     return [run for outcome in outcomes for run in outcome.runs]
@@ -135,17 +142,16 @@ def finished_runs(outcomes: Sequence[Outcome]) -> list[Run]:
 
 def logged_rows(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
     """What the runs logged, read back from the store."""
-    return Table(schemas.LOG, tuple(Part(run.log_path) for run in runs if run.log_path)).read(spark)
+    return Table(schemas.LOG).plus(*(Part(run.log_path) for run in runs if run.log_path)).read(spark)
 
 
 def run_report(store: Store, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
-    """One row per pull that the store has dealt with."""
-    draft = store.begin()
-    columns = ("pull_id", "worksheet", "pulled_at", "accepted", "refusal", *COUNTS)
-    runs = (run for entity in entities for run in _runs(Ledger(draft, entity)).values())
-    counts = ", ".join(f"{count} bigint" for count in COUNTS)
-    schema = f"pull_id bigint, worksheet string, pulled_at timestamp_ntz, accepted boolean, refusal string, {counts}"
-    return metadata_frame(store.spark, [tuple(getattr(run, column) for column in columns) for run in runs], schema)
+    """One row per pull that the store has dealt with: whether it was accepted, why not, and its counts."""
+    types = {"pull_id": "bigint", "worksheet": "string", "pulled_at": "timestamp_ntz", "accepted": "boolean"}
+    types |= {"refusal": "string"} | dict.fromkeys(COUNTS, "bigint")
+    runs = (run for ledger in open_ledgers(store.begin(), entities) for run in _runs(ledger).values())
+    rows = [tuple(getattr(run, column) for column in types) for run in runs]
+    return metadata_frame(store.spark, rows, ", ".join(map(" ".join, types.items())))
 
 
 class _Attempt:
@@ -157,27 +163,17 @@ class _Attempt:
     def __init__(self, ledger: Ledger, pull: Pull, options: SyncOptions):
         self._ledger, self._pull, self._options = ledger, pull, options
         self._store, self._entity = ledger.draft.store, ledger.entity
-        self._note = ledger.name("unfinished_run")
-        self._identity = [pull.pull_id, options.blank, options.log_returning_keys, self._inputs(ledger)]
-        noted = ledger.draft.note(self._note)
-        earlier = noted["parts"] if noted and noted["identity"] == self._identity else {}
-        self.parts = {step: Part(**part) for step, part in earlier.items()}
-        self.main = ledger.read(MAIN)
-
-    def write(self, step: str) -> None:
-        if step in self.parts:
-            return
-        if step == ARCHIVE:
-            self.parts[step] = self._ledger.write_snapshot(self._pull.pulled_at)
-        elif step == MAIN:
-            rows = self._pull.as_table(self.main.columns, self._options.blank)
-            self.parts[step] = self._store.write(self._ledger.name(MAIN), rows)
-        else:
-            self.parts[step] = self._ledger.write_log(self._changes())
-        draft = self._store.begin()
-        parts = {name: asdict(part) for name, part in self.parts.items()}
-        draft.set_note(self._note, {"identity": self._identity, "parts": parts})
-        draft.publish()
+        self._identity = [pull.pull_id, options.blank, options.log_returning_keys, _basis(ledger)]
+        notes = {step: ledger.draft.note(self._note(step)) for step in STEPS}
+        self.parts = {step: Part(**n["part"]) for step, n in notes.items() if n and n["identity"] == self._identity}
+        self.old_main = ledger.read(MAIN)
+
+    def write(self, steps: Sequence[str]) -> None:
+        """Do those of the steps that are still open. Only the log has to wait for the other two."""
+        still_open = [step for step in steps if step not in self.parts]
+        concurrently(self._store.spark, self._write, [step for step in still_open if step != LOG])
+        if LOG in still_open:
+            self._write(LOG)
 
     def report(self, run: Run) -> Run:
         logged = self.parts[LOG]
@@ -195,31 +191,56 @@ class _Attempt:
     def finish(self) -> Ledger:
         """A draft with all three writes in place, provided that nothing they were made from has changed."""
         ledger = Ledger(self._store.begin(), self._entity)
-        if self._inputs(ledger) != self._inputs(self._ledger):
+        if _basis(ledger) != _basis(self._ledger):
             raise ConcurrentChange(ledger.name(MAIN))
         ledger.add(ARCHIVE, self.parts[ARCHIVE])
-        ledger.set_table(MAIN, self._new_main())
+        ledger.set_parts(MAIN, [self.parts[MAIN]])
         ledger.add(LOG, self.parts[LOG])
-        ledger.draft.set_note(self._note, None)
+        for step in STEPS:
+            ledger.draft.set_note(self._note(step), None)
         return ledger
 
-    def _new_main(self) -> Table:
-        return Table(self._ledger.table(MAIN).schema).plus(self.parts[MAIN])
+    def _write(self, step: str) -> None:
+        if step == ARCHIVE:
+            part = self._ledger.write_snapshot(self._pull.pulled_at)
+        elif step == MAIN:
+            rows = self._pull.as_table(self.old_main.columns, self._options.blank)
+            part = self._store.write(self._ledger.name(MAIN), rows)
+        else:
+            part = self._ledger.write_log(self._changes())
+        self.parts[step] = part
+        with self._store.begin() as draft:
+            draft.set_note(self._note(step), {"identity": self._identity, "part": asdict(part)})
 
     def _changes(self) -> DataFrame:
-        """The run's log rows. The main table's columns are compared as they are, without parsing the
-        snapshot just made of them; only if it is empty does the newest snapshot stand in."""
+        """The run's log rows.
+
+        The main table's columns are compared as they are, without parsing the snapshot just made
+        of them. Only if the table is empty does the newest snapshot stand in.
+        """
+        ledger = self._ledger
         if self.parts[ARCHIVE].rows:
-            old, unique = table_state(self.main), self._entity.primary_key == KEY
+            old, unique = table_state(self.old_main), self._entity.primary_key == KEY
         else:
-            old, unique = snapshot_state(self._ledger.newest_snapshot()), False
-        new = table_state(self._new_main().read(self._store.spark))
-        known = None if self._options.log_returning_keys else self._ledger.archived_keys()
+            old, unique = snapshot_state(ledger.snapshot(max(ledger.snapshot_times(), default=None))), False
+        new = table_state(ledger.read(MAIN, [self.parts[MAIN]]))
+        known = None if self._options.log_returning_keys else self._archived_keys()
         return detect_changes(old, new, [self._entity], self._pull.pulled_at, known_keys=known, unique=unique)
 
-    @staticmethod
-    def _inputs(ledger: Ledger) -> list[str]:
-        return [part.path for role in (MAIN, ARCHIVE) for part in ledger.table(role).parts]
+    def _archived_keys(self) -> DataFrame:
+        with self._store.begin() as draft:
+            ledger = Ledger(draft, self._entity)
+            if len(ledger.unindexed_parts()) > UNINDEXED_SNAPSHOTS:
+                ledger.index_keys()
+            return ledger.archived_keys()
+
+    def _note(self, step: str) -> str:
+        return self._ledger.name(f"unfinished/{step}")
+
+
+def _basis(ledger: Ledger) -> list[str]:
+    """What a run's writes are made from: the main table, and the archive up to its last part."""
+    return [part.path for part in (*ledger.table(MAIN).parts, *ledger.table(ARCHIVE).parts[-1:])]
 
 
 def _runs(ledger: Ledger) -> dict[int, Run]:
@@ -228,15 +249,16 @@ def _runs(ledger: Ledger) -> dict[int, Run]:
 
 
 def _refuse(ledger: Ledger, run: Run, reason: str) -> Run:
-    logger.warning("Refused pull %s of %s: %s", run.pull_id, run.worksheet, reason)
-    return _publish(ledger, replace(run, refusal=reason))
+    return _record(ledger, replace(run, refusal=reason))
 
 
-def _publish(ledger: Ledger, run: Run) -> Run:
+def _record(ledger: Ledger, run: Run) -> Run:
+    """Publish the ledger's draft with the run's report, unless that only repeats a refusal."""
     earlier = _runs(ledger)
     if earlier.get(run.pull_id) != run:
         runs = (earlier | {run.pull_id: run}).values()
         noted = [asdict(each) | {"pulled_at": each.pulled_at.isoformat()} for each in runs]
         ledger.draft.set_note(ledger.name("runs"), noted)
         ledger.draft.publish()
+    logger.log(logging.INFO if run.accepted else logging.WARNING, "%s", run)
     return run

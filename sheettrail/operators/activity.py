@@ -1,20 +1,22 @@
-"""Who changed what, and how much: summaries and rankings over the change log."""
+"""What changed, and how much: summaries, rankings and samples of the change log."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ENTITIES, KEY, Entity
-from sheettrail.functions.changes import HAS_IDENTITY, IS_DELETION, IS_EDIT, KIND, MONTH
-from sheettrail.functions.sql import NO_TIME, moment
+from sheettrail.functions.changes import BY_ROW, ROW, has_identity, has_uuid, is_deletion, is_edit, is_new, kind, month
+from sheettrail.functions.columns import moment, no_text, record
 from sheettrail.functions.text import is_blank
-from sheettrail.operators.keys import ROW_KEY, main_keys
+from sheettrail.operators.keys import main_keys
 from sheettrail.operators.skew import broadcast_if_small
 
+_KINDS = 3
+
 
 def change_summary(log: DataFrame) -> DataFrame:
     """Rows, keys and runs per entity, kind and field, with subtotals (levels 2 and 1) and a total (level 0).
@@ -22,58 +24,63 @@ def change_summary(log: DataFrame) -> DataFrame:
     The log is first reduced to its runs and to its keys, so that only these are copied per level.
     """
     levels = ("entity", "kind", "field_name")
-    level = F.expr("3 - bit_count(grouping_id()) AS level")
-    kinds = log.selectExpr("*", f"{KIND} AS kind")
     runs = (
-        kinds.groupBy(*levels, F.expr("entity AS owner"), "changed_at")
-        .agg(F.expr("count(*) AS changes"))
+        log.groupBy("entity", "field_name", "changed_at")
+        .count()
+        .withColumns({"kind": kind(), "run": F.struct("entity", "changed_at")})
         .rollup(*levels)
         .agg(
-            level,
-            F.expr("sum(changes) AS changes"),
-            F.expr("count(DISTINCT owner, changed_at) AS runs"),
-            F.expr("min(changed_at) AS first_at"),
-            F.expr("max(changed_at) AS last_at"),
+            F.sum("count").alias("change_count"),
+            F.count_distinct("run").alias("run_count"),
+            F.min("changed_at").alias("first_changed_at"),
+            F.max("changed_at").alias("last_changed_at"),
         )
     )
+
+    def group(*values: Column) -> Column:
+        return record(**dict.fromkeys(levels, no_text()) | dict(zip(levels, values)))
+
+    entity = F.col("entity")
+    groups_of_key = F.concat(
+        F.array(group(), group(entity)),
+        F.transform(F.array_distinct(F.transform("fields", lambda name: kind(name))), lambda one: group(entity, one)),
+        F.transform("fields", lambda name: group(entity, kind(name), name)),
+    )
     keys = (
-        kinds.where("uuid IS NOT NULL")
-        .selectExpr(*levels, "entity AS owner", KEY)
-        .distinct()
-        .rollup(*levels)
-        .agg(level, F.expr("count(DISTINCT owner, uuid) AS keys"))
+        log.where(has_uuid())
+        .groupBy(*BY_ROW)
+        .agg(F.collect_set("field_name").alias("fields"))
+        .select(F.inline(groups_of_key), F.lit(1).alias("key_count"))
     )
-    always_a_total = log.sparkSession.sql("SELECT 0 AS level")
+    total_of_empty_log = log.sparkSession.range(0, 1, numPartitions=1).select(no_text().alias("entity"))
+    counts, times = ("change_count", "key_count", "run_count"), ("first_changed_at", "last_changed_at")
     return (
         runs.unionByName(keys, allowMissingColumns=True)
-        .unionByName(always_a_total, allowMissingColumns=True)
-        .groupBy("level", *levels)
-        .agg(
-            F.expr("coalesce(max(changes), 0) AS change_count"),
-            F.expr("coalesce(max(keys), 0) AS key_count"),
-            F.expr("coalesce(max(runs), 0) AS run_count"),
-            F.expr("min(first_at) AS first_changed_at"),
-            F.expr("max(last_at) AS last_changed_at"),
-        )
+        .unionByName(total_of_empty_log, allowMissingColumns=True)
+        .groupBy(*levels)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts), *(F.max(name).alias(name) for name in times))
+        .select(F.size(F.array_compact(F.array(*levels))).alias("level"), "*")
     )
 
 
 def top_changed_fields(log: DataFrame, top: int) -> DataFrame:
     """The ``top`` most edited fields of each entity and month, with their share of that month's edits."""
-    counts = (
-        log.where(IS_EDIT)
-        .groupBy("entity", F.expr(f"{MONTH} AS month"), "field_name")
-        .agg(F.expr("count(*) AS change_count"), F.expr("count(DISTINCT uuid) AS key_count"))
+    of_month = Window.partitionBy("entity", "month")
+    return (
+        log.where(is_edit())
+        .groupBy("entity", month().alias("month"), "field_name")
+        .agg(F.count("*").alias("change_count"), F.count_distinct(KEY).alias("key_count"))
+        .select(
+            "entity",
+            "month",
+            F.row_number().over(of_month.orderBy(F.desc("change_count"), "field_name")).alias("rank"),
+            "field_name",
+            "change_count",
+            "key_count",
+            (F.col("change_count") / F.sum("change_count").over(of_month)).alias("share"),
+        )
+        .where(F.col("rank") <= top)
     )
-    return counts.selectExpr(
-        "entity",
-        "month",
-        "row_number() OVER (PARTITION BY entity, month ORDER BY change_count DESC, field_name) AS rank",
-        "field_name",
-        "change_count",
-        "key_count",
-        "change_count / sum(change_count) OVER (PARTITION BY entity, month) AS share",
-    ).where(f"rank <= {top}")
 
 
 def top_changed_keys(log: DataFrame, top: int) -> DataFrame:
@@ -82,41 +89,42 @@ def top_changed_keys(log: DataFrame, top: int) -> DataFrame:
     Keys are ranked on a bare count, of which every task passes on only its own leaders. The
     details are then gathered for the winners alone.
     """
-    edits = log.where(f"uuid IS NOT NULL AND {IS_EDIT}")
+    edits = log.where(has_uuid() & is_edit())
     leaders = (
-        edits.groupBy(*ROW_KEY)
-        .agg(F.expr("count(*) AS change_count"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY entity ORDER BY change_count DESC, uuid) AS rank")
-        .where(f"rank <= {top}")
+        edits.groupBy(*BY_ROW)
+        .agg(F.count("*").alias("change_count"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("change_count"), KEY)))
+        .where(F.col("rank") <= top)
     )
     leader = ("entity", "rank", KEY, "change_count")
     return (
-        edits.join(broadcast_if_small(leaders, top * len(ENTITIES)), list(ROW_KEY))
+        edits.join(broadcast_if_small(leaders, top * len(ENTITIES)), list(BY_ROW))
         .groupBy(*leader, "field_name")
-        .agg(F.expr("count(*) AS changes"), F.expr("collect_set(changed_at) AS runs"))
+        .agg(F.count("*").alias("changes"), F.collect_set("changed_at").alias("runs"))
         .groupBy(*leader)
         .agg(
-            F.expr("CAST(size(array_distinct(flatten(collect_list(runs)))) AS BIGINT) AS run_count"),
-            F.expr("count(*) AS field_count"),
-            F.expr("min(struct(-changes, field_name)).field_name AS top_field"),
-            F.expr("max(array_max(runs)) AS last_changed_at"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).cast("bigint").alias("run_count"),
+            F.count("*").alias("field_count"),
+            F.min(F.struct(-F.col("changes"), "field_name"))["field_name"].alias("top_field"),
+            F.max(F.array_max("runs")).alias("last_changed_at"),
         )
     )
 
 
 def key_lifecycles(log: DataFrame) -> DataFrame:
     """Each uuid's creation, edits and deletions, and whether it was active again after being deleted."""
+    changed_at = F.col("changed_at")
+    deleted_at, active_at = F.when(is_deletion(), changed_at), F.when(~is_deletion(), changed_at)
     return (
-        log.where("uuid IS NOT NULL")
-        .selectExpr(*ROW_KEY, "changed_at", f"{KIND} AS kind", f"IF({IS_DELETION}, changed_at, NULL) AS deleted_at")
-        .groupBy(*ROW_KEY)
+        log.where(has_uuid())
+        .groupBy(*ROW)
         .agg(
-            F.expr("min(IF(kind = 'new', changed_at, NULL)) AS created_at"),
-            F.expr("max(deleted_at) AS last_deleted_at"),
-            F.expr("count(DISTINCT deleted_at) AS deletion_runs"),
-            F.expr("count_if(kind = 'changed') AS changed_cells"),
-            F.expr("max(changed_at) AS last_logged_at"),
-            F.expr("coalesce(max(IF(kind = 'deleted', NULL, changed_at)) > min(deleted_at), false) AS came_back"),
+            F.min(F.when(is_new(), changed_at)).alias("created_at"),
+            F.max(deleted_at).alias("last_deleted_at"),
+            F.count_distinct(deleted_at).alias("deletion_runs"),
+            F.count_if(is_edit()).alias("changed_cells"),
+            F.max(changed_at).alias("last_logged_at"),
+            F.coalesce(F.max(active_at) > F.min(deleted_at), F.lit(False)).alias("came_back"),
         )
     )
 
@@ -124,92 +132,107 @@ def key_lifecycles(log: DataFrame) -> DataFrame:
 def bulk_edits(log: DataFrame, min_keys: int, factor: float) -> DataFrame:
     """Runs that touched one field of at least ``min_keys`` uuids and ``factor`` times the field's median."""
     run_field = ("entity", "changed_at", "field_name")
+    usual_count = F.percentile("key_count", 0.5).over(Window.partitionBy("entity", "field_name"))
     return (
         log.groupBy(*run_field, KEY)
-        .agg(F.expr(f"bool_or({is_blank('new_value')}) AS is_cleared"))
+        .agg(F.bool_or(is_blank("new_value")).alias("is_cleared"))
         .groupBy(*run_field)
-        .agg(F.expr("count(uuid) AS key_count"), F.expr("count(IF(is_cleared, uuid, NULL)) AS cleared_keys"))
-        .selectExpr(
-            *run_field,
-            "key_count",
-            "percentile(key_count, 0.5) OVER (PARTITION BY entity, field_name) AS usual_count",
-            "cleared_keys",
-        )
-        .where(f"key_count >= {min_keys} AND key_count >= {factor} * usual_count")
+        .agg(F.count(KEY).alias("key_count"), F.count_if(F.col("is_cleared") & has_uuid()).alias("cleared_keys"))
+        .select(*run_field, "key_count", usual_count.alias("usual_count"), "cleared_keys")
+        .where(F.col("key_count") >= F.greatest(F.lit(min_keys), factor * F.col("usual_count")))
     )
 
 
 def co_changed_fields(log: DataFrame) -> DataFrame:
-    """How often two fields of a row change in the same run, and how far that exceeds chance.
+    """How often two fields of a row change in the same run, and the ``lift`` of that over chance.
 
     Edits with the same set of fields are counted first. A set is no larger than the table is
     wide, and the totals travel with the pairs: as a field with itself, and as a pair of nulls.
     """
     field_sets = (
-        log.where(f"{HAS_IDENTITY} AND {IS_EDIT}")
-        .groupBy(*ROW_KEY, "changed_at")
-        .agg(F.expr("sort_array(collect_set(field_name)) AS fields"))
+        log.where(has_identity() & is_edit())
+        .groupBy(*BY_ROW, "changed_at")
+        .agg(F.sort_array(F.collect_set("field_name")).alias("fields"))
         .groupBy("entity", "fields")
-        .agg(F.expr("count(*) AS edits"))
+        .count()
     )
-    pairs = "flatten(transform(fields, (a, i) -> transform(slice(fields, i + 1, size(fields)), b -> struct(a, b))))"
-    counts = (
-        field_sets.selectExpr("entity", "edits", f"inline(array_append({pairs}, NULL)) AS (field_a, field_b)")
-        .groupBy("entity", "field_a", "field_b")
-        .agg(F.expr("sum(edits) AS together"))
-    )
-    alone = "max(IF(field_a = field_b, together, NULL))"
+
+    def pairs_from(one: Column, offset: Column) -> Column:
+        others = F.slice("fields", offset + 1, F.size("fields"))
+        return F.transform(others, lambda other: record(field_a=one, field_b=other))
+
+    pairs = F.array_append(F.flatten(F.transform("fields", pairs_from)), record(field_a=no_text(), field_b=no_text()))
+    together = F.col("together")
+    alone = F.max(F.when(F.col("field_a") == F.col("field_b"), together))
+    by_chance = F.col("edits_a").cast("double") * F.col("edits_b")
     return (
-        counts.selectExpr(
-            "*",
-            "max(together) OVER (PARTITION BY entity) AS all_edits",
-            f"{alone} OVER (PARTITION BY entity, field_a) AS edits_a",
-            f"{alone} OVER (PARTITION BY entity, field_b) AS edits_b",
-        )
-        .where("field_a < field_b")
-        .selectExpr(
-            *counts.columns, "edits_a", "edits_b", "double(together) * all_edits / (double(edits_a) * edits_b) AS lift"
-        )
+        field_sets.select("entity", "count", F.inline(pairs))
+        .groupBy("entity", "field_a", "field_b")
+        .agg(F.sum("count").alias("together"))
+        .withColumn("all_edits", F.max(together).over(Window.partitionBy("entity")))
+        .withColumns({f"edits_{side}": alone.over(Window.partitionBy("entity", f"field_{side}")) for side in "ab"})
+        .where(F.col("field_a") < F.col("field_b"))
+        .withColumn("lift", together.cast("double") * F.col("all_edits") / by_chance)
+        .drop("all_edits")
     )
 
 
 def stale_rows(log: DataFrame, mains: Mapping[Entity, DataFrame], since: datetime, today: datetime) -> DataFrame:
     """Current uuids that have no log row from ``since`` on, with the days that they have been idle."""
+    last_logged_at = F.col("last_logged_at")
+    idle_days = F.datediff(moment(today).cast("date"), last_logged_at.cast("date"))
     return (
-        log.selectExpr(*ROW_KEY, "changed_at", "0 AS is_current")
-        .union(main_keys(mains).selectExpr("*", NO_TIME, "1"))
-        .where(HAS_IDENTITY)
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.expr("max(changed_at) AS last_logged_at"),
-            F.expr(f"datediff(CAST({moment(today)} AS DATE), CAST(max(changed_at) AS DATE)) AS idle_days"),
-            F.expr("sum(is_current) AS row_count"),
-        )
-        .where(f"row_count > 0 AND (last_logged_at IS NULL OR last_logged_at < {moment(since)})")
+        log.select(*ROW, "changed_at")
+        .unionByName(main_keys(mains).withColumn("is_current", F.lit(True)), allowMissingColumns=True)
+        .where(has_identity())
+        .groupBy(*ROW)
+        .agg(F.max("changed_at").alias("last_logged_at"), F.count("is_current").alias("row_count"))
+        .where((F.col("row_count") > 0) & (last_logged_at.isNull() | (last_logged_at < moment(since))))
+        .select(*ROW, last_logged_at, idle_days.alias("idle_days"), "row_count")
     )
 
 
 def audit_sample(log: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """``size`` log rows per entity and kind, drawn evenly without replacement and independent of row order.
 
-    Every row gets an exponentially distributed ticket from a hash of its content, and the lowest
-    tickets win. Of a row's ``n`` exact copies only the ``size`` lowest tickets can win; these are
-    made directly, as the gap before the i-th lowest is a ticket divided by ``n - i + 1``.
+    Every row gets a ticket from a hash of its content, and the lowest tickets win. Only the hashes
+    are shuffled; the winners' values are fetched in a second pass.
     """
-    stratum = ("entity", "kind")
+    stratum = ["entity", "kind"]
     values = (KEY, "field_name", "old_value", "new_value", "changed_at")
-    rows = log.selectExpr("entity", f"{KIND} AS kind", *values)
     # Hashing skips nulls, so which of the values are null is hashed too.
-    content = f"xxhash64({seed}L, entity, {', '.join(values)}, uuid IS NULL, old_value IS NULL)"
-    gap = "-ln((shiftrightunsigned(xxhash64(content, i), 11) + 1) / pow(2, 53)) / (copies - i + 1)"
-    tickets = (
-        rows.groupBy(*stratum, *values)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"{content} AS content", f"explode(sequence(1L, least(copies, {size}))) AS copy")
-        .selectExpr(*rows.columns, f"aggregate(sequence(1L, copy), 0D, (total, i) -> total + {gap}) AS ticket")
+    content = F.xxhash64(F.lit(seed), "entity", *values, F.isnull(KEY), F.isnull("old_value"))
+    rows = log.select("entity", kind().alias("kind"), content.alias("content"), F.struct(*values).alias("values"))
+    contents = rows.groupBy("content", *stratum).agg(F.count("*").alias("copies"))
+    by_ticket = Window.partitionBy(*stratum).orderBy("ticket", "content")
+    winners = (
+        contents.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+        .select(*stratum, "content", _ticket().alias("ticket"))
+        .withColumn("draw", F.row_number().over(by_ticket))
+        .where(F.col("draw") <= size)
+        .groupBy(*stratum, "content")
+        .agg(F.count("*").cast("int").alias("draws"))
+        .join(contents.groupBy(*stratum).agg(F.sum("copies").alias("stratum_rows")), stratum)
+    )
+    return (
+        rows.join(broadcast_if_small(winners, size * len(ENTITIES) * _KINDS), ["content", *stratum])
+        .groupBy("content", *stratum, "stratum_rows", "draws")
+        .agg(F.min("values").alias("values"))
+        .select(*stratum, "stratum_rows", F.inline(F.array_repeat("values", "draws")))
     )
-    drawn = tickets.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY entity, kind ORDER BY ticket, {', '.join(values)}) AS draw"
-    ).where(f"draw <= {size}")
-    sizes = rows.groupBy(*stratum).agg(F.expr("count(*) AS stratum_rows"))
-    return drawn.join(sizes, list(stratum)).select(*stratum, "stratum_rows", *values)
+
+
+def _ticket() -> Column:
+    """The ``copy``-th lowest of the exponentially distributed tickets that a ``content`` holds for its ``copies``.
+
+    The gap before the i-th lowest of n such tickets is itself a ticket divided by n - i + 1. So the
+    few that can win are made directly, however many copies there are.
+    """
+
+    def gap(place: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", place), 11) + 1) / 2.0**53
+        return -F.ln(uniform) / (F.col("copies") - place + 1)
+
+    copy = F.col("copy")
+    summed = F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda total, place: total + gap(place))
+    return F.when(copy == 1, gap(copy)).otherwise(summed)

@@ -7,111 +7,123 @@ field of seven statuses, without anyone having to say which is which.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheettrail.functions.changes import CELL, HAS_IDENTITY
+from sheettrail.entities import KEY
+from sheettrail.functions.changes import CELL, has_identity
 from sheettrail.functions.text import is_filled
 from sheettrail.operators.archive import snapshot_cells
 from sheettrail.operators.cells import identified_edits
 from sheettrail.operators.skew import lookup
 from sheettrail.sources.files import materialize
 
-FIELD = ("entity", "field_name")
 # A value at most this many edits from the one it replaced may be a slip of the hand.
 SLIP_EDITS = 2
 # Evidence of this many bits is enough to name it as the reason.
 TELLING_BITS = 2
+# Each kind of evidence and the reason that it stands for, the most telling first.
+REASONS = {
+    "shift_bits": "shifted_column",
+    "slip_bits": "typing_error",
+    "shape_bits": "unusual_format",
+    "value_bits": "unusual_value",
+}
+
+_FIELD = ("entity", "field_name")
+# Runs of capitals, of other letters, of digits and of spaces, and the symbol for each in a shape.
+_CHARACTER_KINDS = ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"\p{N}+", "9"), ("  +", "_"))
 
 
 def score_changes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every distinct edit that wrote a value, with a ``score`` and the likeliest ``reason``.
+    """Every edit that wrote a value, with a ``score`` and the likeliest ``reason``, which may be ``ordinary``.
 
     What is usual is learned from the cells of ``snapshots`` and from the edits themselves. The
     score adds up a rare value, a rare make-up of characters, a value that is at home in another
     field (``likely_field``), and a small respelling in a field where those are rare.
     """
-    is_slip = f"{is_filled('old_value')} AND levenshtein(old_value, new_value, {SLIP_EDITS}) >= 0"
-    edits, _ = materialize(
-        identified_edits(log).where(is_filled("new_value")).distinct().selectExpr("*", f"{is_slip} AS is_slip")
-    )
+    is_slip = is_filled("old_value") & (F.levenshtein("old_value", "new_value", SLIP_EDITS) >= 0)
+    edits = materialize(identified_edits(log).where(is_filled("new_value")).withColumn("is_slip", is_slip))
     sightings = (
-        snapshot_cells(snapshots.where(HAS_IDENTITY))
+        snapshot_cells(snapshots.where(has_identity()))
         .select(*CELL, "value")
-        .union(edits.selectExpr(*CELL, "explode(array(old_value, new_value))"))
+        .union(edits.select(*CELL, F.explode(F.array("old_value", "new_value"))))
     )
     values = _value_evidence(sightings.where(is_filled("value")))
-    slips = edits.groupBy(*FIELD).agg(F.expr("log2((count(*) + 1) / (count_if(is_slip) + 1)) AS slip_rarity"))
-    judged = lookup(edits, values.withColumnRenamed("value", "new_value"), [*FIELD, "new_value"], "inner")
-    judged = lookup(judged, values.selectExpr(*FIELD, "value AS old_value", "holders AS old_holders", "shape_bits AS old_shape_bits"), [*FIELD, "old_value"])
+    edits = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
+    judged = lookup(edits, values.withColumnRenamed("value", "new_value"), [*_FIELD, "new_value"], "inner")
+
     # A respelling towards the commoner form is a correction.
-    worsens = "holders <= old_holders AND shape_bits >= old_shape_bits"
-    return (
-        lookup(judged, slips, FIELD, "inner")
-        .selectExpr("*", f"IF(is_slip AND {worsens}, slip_rarity, 0D) AS slip_bits")
-        .selectExpr(
-            *CELL,
-            "changed_at",
-            "old_value",
-            "new_value",
-            "bround(value_bits + shape_bits + shift_bits + slip_bits, 3) AS score",
-            f"""CASE WHEN shift_bits >= {TELLING_BITS} THEN 'shifted_column'
-                     WHEN slip_bits >= {TELLING_BITS} THEN 'typing_error'
-                     WHEN shape_bits >= {TELLING_BITS} THEN 'unusual_format'
-                     WHEN value_bits >= {TELLING_BITS} THEN 'unusual_value'
-                     ELSE 'ordinary' END AS reason""",
-            f"IF(shift_bits >= {TELLING_BITS}, home_field, NULL) AS likely_field",
-        )
+    worsens = (F.col("holders") <= F.col("old.holders")) & (F.col("shape_bits") >= F.col("old.shape_bits"))
+    reasons = (F.when(F.col(bits) >= TELLING_BITS, reason) for bits, reason in REASONS.items())
+    return judged.withColumn("slip_bits", F.when(worsens, F.col("slip_rarity")).otherwise(0.0)).select(
+        *CELL,
+        "changed_at",
+        "old_value",
+        "new_value",
+        F.bround(sum(map(F.col, REASONS)), 3).alias("score"),
+        F.coalesce(*reasons, F.lit("ordinary")).alias("reason"),
+        F.when(F.col("shift_bits") >= TELLING_BITS, F.col("home_field")).alias("likely_field"),
     )
 
 
 def most_suspicious(scored: DataFrame, top: int) -> DataFrame:
-    """The review list: each entity's ``top`` highest scoring edits that have a reason."""
-    order = "score DESC, changed_at DESC, uuid, field_name, old_value, new_value"
+    """The review list: each entity's ``top`` highest scoring distinct edits that have a reason."""
+    order = (F.desc("score"), F.desc("changed_at"), KEY, "field_name", "old_value", "new_value")
+    rank = F.row_number().over(Window.partitionBy("entity").orderBy(*order))
     return (
-        scored.where("reason <> 'ordinary'")
-        .selectExpr("entity", f"row_number() OVER (PARTITION BY entity ORDER BY {order}) AS rank", *scored.columns[1:])
-        .where(f"rank <= {top}")
+        scored.where(F.col("reason") != "ordinary")
+        .distinct()
+        .select("entity", rank.alias("rank"), *scored.drop("entity").columns)
+        .where(F.col("rank") <= top)
     )
 
 
-def _shape(value: str) -> str:
-    """The kinds of characters in a text, then its first and last kind: ``2024-05-01`` gives ``-9:99``."""
-    kinds = value
-    for pattern, symbol in ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"\p{N}+", "9"), ("  +", "_")):
-        kinds = f"regexp_replace({kinds}, r'{pattern}', '{symbol}')"
-    inner = "array_join(sort_array(array_distinct(split(kinds, ''))), '')"
-    return f"transform(array({kinds}), kinds -> concat({inner}, ':', left(kinds, 1), right(kinds, 1)))[0]"
+def _slips(edits: DataFrame, values: DataFrame) -> DataFrame:
+    """The small respellings, with how rare such are in their field and the evidence against the ``old`` value."""
+    rarity = F.log2((F.count("*") + 1) / (F.count_if("is_slip") + 1))
+    rarities = edits.groupBy(*_FIELD).agg(rarity.alias("slip_rarity"))
+    replaced = values.select(*_FIELD, "value", F.struct("holders", "shape_bits")).toDF(*_FIELD, "old_value", "old")
+    return lookup(lookup(edits.where("is_slip"), rarities, _FIELD), replaced, [*_FIELD, "old_value"])
+
+
+def _with_shape(values: DataFrame) -> DataFrame:
+    """Add the kinds of characters in each ``value``, then its first and last kind: ``2024-05-01`` gives ``-9:99``."""
+    kinds = F.col("value")
+    for pattern, symbol in _CHARACTER_KINDS:
+        kinds = F.regexp_replace(kinds, pattern, symbol)
+    occurring = F.array_join(F.sort_array(F.array_distinct(F.split("kinds", ""))), "")
+    shape = F.concat(occurring, F.lit(":"), F.substring("kinds", 1, 1), F.substring("kinds", -1, 1))
+    return values.withColumn("kinds", kinds).withColumn("shape", shape).drop("kinds")
 
 
 def _value_evidence(sightings: DataFrame) -> DataFrame:
-    """Per field and value: the uuids that ever held it, and the bits that speak against it there."""
-    values, _ = materialize(
-        sightings.distinct()
-        .groupBy(*FIELD, "value")
-        .agg(F.expr("count(*) AS holders"))
-        .selectExpr("*", f"{_shape('value')} AS shape")
-    )
-    shapes = values.groupBy(*FIELD, "shape").agg(
-        F.expr("sum(holders) AS shape_holders"), F.expr("sum(holders * log2(holders)) AS value_mass")
+    """Per field and value: the number of uuids that ever held it, and the bits that speak against it there."""
+    values = materialize(_with_shape(sightings.groupBy("value", *_FIELD).agg(F.count_distinct(KEY).alias("holders"))))
+
+    def mass(holders: str) -> Column:
+        return F.sum(F.col(holders) * F.log2(holders))
+
+    def bits_below(usual: str, holders: str) -> Column:
+        return F.greatest(F.col(usual) - F.log2(holders), F.lit(0.0))
+
+    shapes = values.groupBy(*_FIELD, "shape").agg(
+        F.sum("holders").alias("shape_holders"), mass("holders").alias("value_mass")
     )
-    usual = shapes.groupBy(*FIELD).agg(
-        F.expr("sum(value_mass) / sum(shape_holders) AS usual_value_bits"),
-        F.expr("sum(shape_holders * log2(shape_holders)) / sum(shape_holders) AS usual_shape_bits"),
+    usual = shapes.groupBy(*_FIELD).agg(
+        (F.sum("value_mass") / F.sum("shape_holders")).alias("usual_value_bits"),
+        (mass("shape_holders") / F.sum("shape_holders")).alias("usual_shape_bits"),
     )
     # A value occurs in at most as many fields as its table has, which bounds this window.
-    homes = values.selectExpr("*", "max(struct(holders, field_name)) OVER (PARTITION BY entity, value) AS home")
-    rarity = lookup(homes, lookup(shapes, usual, FIELD, "inner"), [*FIELD, "shape"], "inner").selectExpr(
-        *FIELD,
+    home = F.max(F.struct("holders", "field_name")).over(Window.partitionBy("value", "entity"))
+    value_bits, shape_bits = bits_below("usual_value_bits", "holders"), bits_below("usual_shape_bits", "shape_holders")
+    evidence = lookup(values.withColumn("home", home), lookup(shapes, usual, _FIELD), [*_FIELD, "shape"]).select(
+        *_FIELD,
         "value",
         "holders",
-        "home",
-        "greatest(usual_value_bits - log2(holders), 0D) AS value_bits",
-        "greatest(usual_shape_bits - log2(shape_holders), 0D) AS shape_bits",
-    )
-    evidence, _ = materialize(
-        rarity.selectExpr(
-            "*", "home.field_name AS home_field", "least(log2(home.holders / holders), value_bits + shape_bits) AS shift_bits"
-        ).drop("home")
+        value_bits.alias("value_bits"),
+        shape_bits.alias("shape_bits"),
+        F.least(F.log2(F.col("home.holders") / F.col("holders")), value_bits + shape_bits).alias("shift_bits"),
+        F.col("home.field_name").alias("home_field"),
     )
-    return evidence
+    return materialize(evidence)

@@ -2,51 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
-from sheettrail.functions.changes import HAS_IDENTITY
+from sheettrail.functions.changes import BY_ROW, ROW, has_identity, has_uuid
+from sheettrail.functions.columns import all_of, by_value, differ, moment, record
 from sheettrail.functions.documents import document_cells, document_digest, document_fields
-from sheettrail.functions.sql import NO_TIME, moment, quoted, text, texts
 from sheettrail.functions.text import BLANK
-from sheettrail.operators.diff import (
-    NO_CELL,
-    as_log_rows,
-    compare_states,
-    differing_cells,
-    logged_fields,
-    snapshot_state,
-)
-from sheettrail.operators.keys import ROW_KEY, count_whole_rows
-from sheettrail.operators.skew import lookup
-from sheettrail.operators.snapshots import Timeline, as_table, of_entity, pick_snapshots
+from sheettrail.operators import diff
+from sheettrail.operators.keys import count_whole_rows
+from sheettrail.operators.skew import lookup, per_key
+from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity, pick_snapshots
 
-SNAPSHOT = ("entity", "snapshot_at")
+MOVEMENTS = ("added", "removed", "changed", "unchanged")
 
 
 def snapshot_catalog(archive: DataFrame) -> DataFrame:
     """Every snapshot with its size, its growth, and whether it is its entity's newest."""
-    sizes = archive.groupBy(*SNAPSHOT).agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT uuid) AS key_count"))
-    in_order = "OVER (PARTITION BY entity ORDER BY snapshot_at)"
-    return sizes.selectExpr(
+    sizes = archive.groupBy(*SNAPSHOT).agg(F.count("*").alias("row_count"), F.count_distinct(KEY).alias("key_count"))
+    in_order = Window.partitionBy("entity").orderBy("snapshot_at")
+    return sizes.select(
         *SNAPSHOT,
-        f"row_number() {in_order} AS snapshot_no",
+        F.row_number().over(in_order).alias("snapshot_no"),
         "row_count",
         "key_count",
-        f"lag(snapshot_at) {in_order} AS previous_at",
-        f"row_count - lag(row_count) {in_order} AS row_delta",
-        f"lead(snapshot_at) {in_order} IS NULL AS is_latest",
+        F.lag("snapshot_at").over(in_order).alias("previous_at"),
+        (F.col("row_count") - F.lag("row_count").over(in_order)).alias("row_delta"),
+        F.lead("snapshot_at").over(in_order).isNull().alias("is_latest"),
     )
 
 
 def snapshot_cells(archive: DataFrame) -> DataFrame:
     """One row per document and field, whatever fields the documents have."""
-    return archive.selectExpr(*SNAPSHOT, KEY, f"explode({document_cells()}) AS (field_name, value)")
+    return archive.select(*SNAPSHOT, KEY, F.explode(document_cells()).alias("field_name", "value"))
 
 
 def state_as_of(archive: DataFrame, main: DataFrame, entity: Entity, at: datetime) -> DataFrame:
@@ -60,181 +53,217 @@ def state_as_of(archive: DataFrame, main: DataFrame, entity: Entity, at: datetim
 def diff_snapshots(archive: DataFrame, old_at: datetime, new_at: datetime) -> DataFrame:
     """Changed cells, new rows and deleted rows between the snapshots that were live at two times."""
     timeline = Timeline(archive)
-    pairs = {name: (timeline.live_at(name, old_at), timeline.live_at(name, new_at)) for name in timeline.sizes}
-    pairs = {name: pair for name, pair in pairs.items() if all(pair) and pair[0] != pair[1]}
-    old, new = (
-        snapshot_state(pick_snapshots(archive, {name: pair[side] for name, pair in pairs.items()}), ROW_KEY)
-        for side in (0, 1)
-    )
-    return compare_states(old, new, ROW_KEY)
+    old_times, new_times = {}, {}
+    for name in timeline.sizes:
+        old_time, new_time = timeline.live_at(name, old_at), timeline.live_at(name, new_at)
+        if old_time and new_time and old_time != new_time:
+            old_times[name], new_times[name] = old_time, new_time
+    old, new = (diff.snapshot_state(pick_snapshots(archive, times), BY_ROW) for times in (old_times, new_times))
+    return diff.compare_states(old, new).select(*ROW, "kind", *diff.DIFFERENCE)
 
 
 def schema_drift(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -> DataFrame:
     """The fields that appear or vanish from one state to the next, the main table being the last."""
-    layouts = archive.groupBy(*SNAPSHOT, F.expr(f"{document_fields()} AS fields")).agg(F.expr("count(*) AS documents"))
-    current = (
-        rows.selectExpr(text(entity.name), NO_TIME, f"array({texts(rows.columns)})", "count(*)")
-        for entity, rows in mains.items()
-    )
-    held = reduce(DataFrame.union, current, layouts).selectExpr(*SNAPSHOT, "documents", "explode(fields) AS field_name")
-    # A state takes part in two steps: as the later side of one and the earlier side of the next.
-    steps = lookup(held, Timeline(archive).states(mains), SNAPSHOT, "inner", nulls_match=True).selectExpr(
-        "entity",
-        "field_name",
-        "documents",
-        "inline(array(named_struct('from_at', previous_at, 'to_at', snapshot_at, 'change', 'added'), "
-        "named_struct('from_at', snapshot_at, 'to_at', next_at, 'change', 'dropped')))",
+    layouts = archive.groupBy(*SNAPSHOT, document_fields().alias("fields")).count()
+    for entity, table in mains.items():
+        layouts = layouts.union(table.select(F.lit(entity.name), moment(None), F.lit(table.columns), F.count("*")))
+    # A state takes part in two steps. A field that a step's other state has too is seen from both ends.
+    steps = F.array(
+        record(from_at="previous_at", to_at="snapshot_at", change=F.lit("added")),
+        record(from_at="snapshot_at", to_at="next_at", change=F.lit("dropped")),
     )
     return (
-        steps.where("from_at IS NOT NULL")
+        Timeline(archive)
+        .place(layouts, mains)
+        .select("entity", "fields", "count", F.inline(steps))
+        .where(F.isnotnull("from_at"))
+        .withColumn("field_name", F.explode("fields"))
         .groupBy("entity", "from_at", "field_name", "to_at")
-        .agg(F.expr("min(change) AS change"), F.expr("max(change) AS other"), F.expr("sum(documents) AS document_count"))
-        .where("change = other")
-        .drop("other")
+        .agg(F.collect_set("change").alias("change"), F.sum("count").alias("document_count"))
+        .where(F.size("change") == 1)
+        .withColumn("change", F.get("change", 0))
     )
 
 
 def field_completeness(archive: DataFrame) -> DataFrame:
     """Per snapshot and field: documents that lack it, or hold null, a blank or a value in it."""
-    counts = (
+    value = F.col("value")
+    tests = {"null_count": value.isNull(), "nan_count": value == BLANK, "filled_count": value != BLANK}
+    fields = (
         snapshot_cells(archive)
         .groupBy(*SNAPSHOT, "field_name")
-        .agg(F.expr(f"struct(count(*) AS held, count(value) AS texts, count_if(value = '{BLANK}') AS blanks) AS counts"))
+        .agg(record(**{name: F.count_if(test) for name, test in tests.items()}).alias("counts"))
         .groupBy("entity", "field_name")
-        .agg(F.expr("map_from_entries(collect_list(struct(snapshot_at, counts))) AS by_snapshot"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_at", "counts"))).alias("by_snapshot"))
     )
-    snapshots = Timeline(archive).states()
-    here, before = "by_snapshot[snapshot_at]", "by_snapshot[previous_at]"
-    filled = f"coalesce({here}.texts - {here}.blanks, 0)"
-    return (
-        counts.join(snapshots, "entity")
-        .where("snapshot_at IS NOT NULL")
-        .selectExpr(
-            *SNAPSHOT,
-            "field_name",
-            f"state_rows - coalesce({here}.held, 0) AS absent_count",
-            f"coalesce({here}.held - {here}.texts, 0) AS null_count",
-            f"coalesce({here}.blanks, 0) AS nan_count",
-            f"{filled} AS filled_count",
-            f"{filled} / state_rows AS filled_share",
-            f"IF(state_no = 1, NULL, {filled} - coalesce({before}.texts - {before}.blanks, 0)) AS filled_delta",
-        )
+
+    def count(name: str, at: str = "snapshot_at") -> Column:
+        return F.zeroifnull(F.col("by_snapshot")[F.col(at)][name])
+
+    filled = count("filled_count")
+    snapshots = Timeline(archive).states().where(F.isnotnull("snapshot_at"))
+    return fields.join(snapshots, "entity").select(
+        *SNAPSHOT,
+        "field_name",
+        (F.col("state_rows") - sum(map(count, tests))).alias("absent_count"),
+        *(count(name).alias(name) for name in tests),
+        (filled / F.col("state_rows")).alias("filled_share"),
+        F.when(F.isnotnull("previous_at"), filled - count("filled_count", "previous_at")).alias("filled_delta"),
     )
 
 
 def key_movements(archive: DataFrame, timeline: Timeline) -> DataFrame:
-    """Per snapshot and uuid, whether its documents were ``added``, ``changed``, ``unchanged`` or ``removed``.
+    """Per snapshot and uuid, its number of ``documents`` and its ``movement`` since the snapshot before.
 
     A uuid's documents are compared as a multiset, through their count and the sum of 120 bits of
     their digests. Sums combine before the shuffle, so no document is moved and no key is collected.
     """
-    halves = (f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS DECIMAL(28)))" for start in (1, 16))
+    halves = (F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(28)")) for start in (1, 16))
     contents = (
-        archive.selectExpr(*SNAPSHOT, KEY, f"{document_digest()} AS digest")
-        .groupBy(*SNAPSHOT, KEY)
-        .agg(F.expr("count(*) AS documents"), F.expr(f"struct(count(*), {', '.join(halves)}) AS content"))
+        archive.withColumn("digest", document_digest())
+        .groupBy(*BY_ROW, "snapshot_at")
+        .agg(F.count("*").alias("documents"), F.struct(F.count("*"), *halves).alias("content"))
+    )
+    in_order, state_no = Window.partitionBy(*BY_ROW).orderBy("state_no"), F.col("state_no")
+    movement = (
+        F.when(differ(F.lag(state_no).over(in_order), state_no - 1), "added")
+        .when(F.lag("content").over(in_order) == F.col("content"), "unchanged")
+        .otherwise("changed")
     )
-    in_order = "OVER (PARTITION BY entity, uuid ORDER BY state_no)"
-    judged = contents.join(timeline.states(), list(SNAPSHOT)).selectExpr(
-        "*",
-        f"CASE WHEN NOT lag(state_no) {in_order} <=> state_no - 1 THEN 'added' "
-        f"WHEN lag(content) {in_order} = content THEN 'unchanged' ELSE 'changed' END AS status",
-        f"next_at IS NOT NULL AND NOT lead(state_no) {in_order} <=> state_no + 1 AS leaves",
+    leaves = F.isnotnull("next_at") & differ(F.lead(state_no).over(in_order), state_no + 1)
+    here = F.struct("snapshot_at", "previous_at", "movement", "documents")
+    gone = record(snapshot_at="next_at", previous_at="snapshot_at", movement=F.lit("removed"), documents=F.lit(0))
+    return (
+        timeline.place(contents)
+        .withColumns({"movement": movement, "leaves": leaves})
+        .select(*ROW, F.inline(F.when(F.col("leaves"), F.array(here, gone)).otherwise(F.array(here))))
     )
-    here = "named_struct('snapshot_at', snapshot_at, 'previous_at', previous_at, 'movement', status, 'documents', documents)"
-    gone = "named_struct('snapshot_at', next_at, 'previous_at', snapshot_at, 'movement', 'removed', 'documents', 0L)"
-    return judged.selectExpr(*ROW_KEY, f"inline(IF(leaves, array({here}, {gone}), array({here})))")
 
 
 def snapshot_churn(archive: DataFrame) -> DataFrame:
     """Keys added, removed, changed and unchanged since the previous snapshot, and snapshots that add nothing."""
-    counts = (F.expr(f"count_if(movement = '{m}') AS {m}_keys") for m in ("added", "removed", "changed", "unchanged"))
+    movement = F.col("movement")
     return (
         key_movements(archive, Timeline(archive))
-        .where("previous_at IS NOT NULL")
+        .where(F.isnotnull("previous_at"))
         .groupBy(*SNAPSHOT, "previous_at")
-        .agg(*counts, F.expr("bool_and(movement = 'unchanged') AS is_redundant"))
+        .agg(
+            *(F.count_if(movement == name).alias(f"{name}_keys") for name in MOVEMENTS),
+            F.bool_and(movement == "unchanged").alias("is_redundant"),
+        )
     )
 
 
 def deleted_rows_content(archive: DataFrame, main: DataFrame) -> DataFrame:
     """The last archived content of the uuids that one entity's main table no longer has."""
-    identified = archive.where(HAS_IDENTITY)
+    identified = archive.where(has_identity())
     gone = (
-        identified.groupBy(KEY)
-        .agg(F.expr("max(snapshot_at) AS snapshot_at"))
-        .join(main.select(KEY).distinct(), KEY, "left_anti")
+        identified.select(KEY, "snapshot_at")
+        .union(main.select(KEY, moment(None)))
+        .groupBy(KEY)
+        .agg(F.max("snapshot_at").alias("snapshot_at"), F.bool_or(F.isnull("snapshot_at")).alias("is_current"))
+        .where(~F.col("is_current"))
     )
     documents = lookup(identified, gone, [KEY, "snapshot_at"], "left_semi")
-    return as_table(documents, main.columns, "snapshot_at AS last_archived_at").distinct()
+    return as_table(documents, main.columns, F.col("snapshot_at").alias("last_archived_at")).distinct()
+
+
+def keys_only_before(archive: DataFrame, starts: Mapping[str, datetime]) -> DataFrame:
+    """The uuids that no snapshot holds from their entity's start on, with when and how often they were archived."""
+    start = by_value("entity", {name: moment(at) for name, at in starts.items()}, moment(None))
+    return (
+        archive.where(has_uuid())
+        .groupBy(*ROW)
+        .agg(
+            F.min("snapshot_at").alias("first_archived_at"),
+            F.max("snapshot_at").alias("last_archived_at"),
+            F.count("*").alias("expired_rows"),
+        )
+        .where(F.col("last_archived_at") < start)
+    )
+
+
+def departed_keys(archive: DataFrame, log: DataFrame, main: DataFrame, seen_before: datetime) -> DataFrame:
+    """One entity's uuids that are gone and were last seen before a time, with their rows in archive and log."""
+    return (
+        archive.select(KEY, "snapshot_at")
+        .unionByName(log.select(KEY, "changed_at"), allowMissingColumns=True)
+        .unionByName(main.select(KEY, F.lit(True).alias("is_current")), allowMissingColumns=True)
+        .where(has_identity())
+        .groupBy(KEY)
+        .agg(
+            F.max(F.coalesce("snapshot_at", "changed_at")).alias("last_seen_at"),
+            F.count("snapshot_at").alias("archive_rows"),
+            F.count("changed_at").alias("log_rows"),
+            F.count("is_current").alias("main_rows"),
+        )
+        .where((F.col("main_rows") == 0) & (F.col("last_seen_at") < moment(seen_before)))
+        .drop("main_rows")
+    )
 
 
 def rollback_effects(current: DataFrame, target: DataFrame) -> DataFrame:
     """Per uuid, what replacing one table with another restores, removes or reverts."""
+    action = F.when(F.col("rows_before") == 0, "restored").when(F.col("rows_after") == 0, "removed")
     return (
         count_whole_rows(current, target)
         .groupBy(KEY)
         .agg(
-            F.expr("sum(old_count) AS rows_before"),
-            F.expr("sum(new_count) AS rows_after"),
-            F.expr("bool_or(old_count <> new_count) AS differs"),
+            F.sum("old_count").alias("rows_before"),
+            F.sum("new_count").alias("rows_after"),
+            F.bool_or(differ("old_count", "new_count")).alias("differs"),
         )
         .where("differs")
-        .selectExpr(
-            KEY,
-            "CASE WHEN rows_before = 0 THEN 'restored' WHEN rows_after = 0 THEN 'removed' ELSE 'reverted' END AS action",
-            "rows_before",
-            "rows_after",
-        )
+        .select(KEY, action.otherwise("reverted").alias("action"), "rows_before", "rows_after")
     )
 
 
-def lost_changes(archive: DataFrame, log: DataFrame, entities: tuple[Entity, ...]) -> DataFrame:
+def lost_changes(archive: DataFrame, log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The log rows that consecutive snapshots call for and the log lacks, stamped with their run's start.
 
     Only uuids that identify one row on both sides are judged. All runs are checked in one pass,
     by lining up each uuid's documents in time order.
     """
     timeline = Timeline(archive)
-    documents = (
-        archive.where(f"{HAS_IDENTITY} AND entity IN ({texts(entity.name for entity in entities)})")
-        .groupBy(*SNAPSHOT, KEY)
-        .agg(F.expr("IF(count(*) = 1, max(data), NULL) AS data"))
-        .join(timeline.states(), list(SNAPSHOT))
-    )
-    in_order = "OVER (PARTITION BY entity, uuid ORDER BY state_no)"
-    neighbours = documents.selectExpr(
-        "*",
-        f"state_no > 1 AND lag(state_no) {in_order} IS NULL AS is_new",
-        f"lead(state_no) {in_order} <=> state_no + 1 AS stays",
-        f"lead(data) {in_order} AS next_data",
-    ).where("data IS NOT NULL")
-
-    def event(condition: str, kind: str, run_at: str, until: str, shown: str) -> str:
-        members = f"'kind', '{kind}', 'run_at', {run_at}, 'until', {until}, 'shown', {shown}"
-        return f"IF({condition}, named_struct({members}), NULL)"
-
-    events = (
-        event("is_new", "new", "previous_at", "snapshot_at", "data"),
-        event("NOT stays AND next_at IS NOT NULL", "deleted", "snapshot_at", "next_at", "data"),
-        event("stays AND data <> next_data", "changed", "snapshot_at", "next_at", "next_data"),
-    )
-    expected = (
-        neighbours.selectExpr(*ROW_KEY, "data", f"inline(array_compact(array({', '.join(events)})))")
-        .selectExpr(*ROW_KEY, "kind", "run_at", "until", f"{document_cells()} AS old", f"{document_cells('shown')} AS new")
-        .selectExpr(
-            *ROW_KEY,
-            "kind",
-            "run_at",
-            "until",
-            *(f"new[{text(name)}] AS {quoted(name)}" for name in logged_fields(entities)),
-            f"inline(IF(kind = 'changed', {differing_cells('old', 'new')}, array({NO_CELL})))",
-        )
+    documents = of_entity(archive, *entities).where(has_identity())
+    steps = per_key(documents, BY_ROW, partial(_steps_between_snapshots, timeline=timeline))
+    differences = diff.list_differences(steps, [*ROW, "run_at", "until"], diff.logged_fields(entities))
+    expected = diff.as_log_rows(differences, entities, F.col("run_at"), "until")
+
+    start = min((times[0] for times in map(timeline.times, timeline.sizes)), default=None)
+    change = [*BY_ROW, *diff.DIFFERENCE]
+    logged = log.where(has_identity() & (F.col("changed_at") >= moment(start))).select(*change, "changed_at").distinct()
+    same = all_of(F.equal_null(f"expected.{column}", f"logged.{column}") for column in change)
+    logged_at = F.col("logged.changed_at")
+    in_run = (logged_at >= F.col("expected.changed_at")) & (logged_at < F.col("until"))
+    return expected.alias("expected").join(logged.alias("logged"), same & in_run, "left_anti").drop("until")
+
+
+def _steps_between_snapshots(documents: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each uuid's first appearance, changes and disappearances, with the ``old`` and ``new`` cells of the run."""
+    only_document = F.when(F.count("*") == 1, F.max("data"))
+    states = timeline.place(documents.groupBy(*BY_ROW, "snapshot_at").agg(only_document.alias("data")))
+    in_order = Window.partitionBy(*BY_ROW).orderBy("snapshot_at")
+    neighbours = states.withColumns(
+        {
+            "appears": F.isnotnull("previous_at") & F.lag("snapshot_at").over(in_order).isNull(),
+            "stays": F.equal_null(F.lead("snapshot_at").over(in_order), "next_at"),
+            "next_data": F.lead("data").over(in_order),
+        }
+    )
+
+    def step(happens: Column, kind: str, run_at: str, until: str, new: str) -> Column:
+        return F.when(happens, record(kind=F.lit(kind), run_at=run_at, until=until, new=new))
+
+    stays = F.col("stays")
+    steps = F.array(
+        step(F.col("appears"), "new", "previous_at", "snapshot_at", "data"),
+        step(~stays, "deleted", "snapshot_at", "next_at", "data"),
+        step(stays & (F.col("data") != F.col("next_data")), "changed", "snapshot_at", "next_at", "next_data"),
+    )
+    return (
+        neighbours.where(F.isnotnull("data"))
+        .select(*ROW, "data", F.inline(steps))
+        .where(F.isnotnull("kind"))
+        .withColumns({"old": document_cells("data"), "new": document_cells("new")})
     )
-    rows = as_log_rows(expected, entities, "run_at", "until")
-    start = min((time for times in timeline.sizes.values() for time in times), default=None)
-    change = [*ROW_KEY, "field_name", "old_value", "new_value"]
-    logged = log.where(f"{HAS_IDENTITY} AND changed_at >= {moment(start)}").select(*change, "changed_at").distinct()
-    same = " AND ".join(f"wanted.{column} <=> logged.{column}" for column in change)
-    in_run = "logged.changed_at >= wanted.changed_at AND logged.changed_at < wanted.until"
-    return rows.alias("wanted").join(logged.alias("logged"), F.expr(f"{same} AND {in_run}"), "left_anti").drop("until")

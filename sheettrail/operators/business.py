@@ -5,140 +5,132 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheettrail.entities import ACCOUNTS, CENTERS, FUNCTIONS, KEY, PROSPECTS, SERVICES, TECH, Entity
-from sheettrail.functions.changes import HAS_IDENTITY, IS_DELETION, IS_EDIT, IS_NEW, MONTH, QUARTER
-from sheettrail.functions.documents import document_row
-from sheettrail.functions.sql import NO_TIME, moment, text, texts
+from sheettrail.entities import ACCOUNT, ACCOUNTS, CENTER_CODE, CENTERS, FUNCTIONS, KEY, LINKS, PROSPECTS, TECH, Entity
+from sheettrail.functions.changes import ROW, day, has_identity, has_uuid, is_deletion, is_edit, is_new, month
+from sheettrail.functions.columns import by_value, differ, moment, no_text, record
 from sheettrail.functions.text import is_blank, is_filled, without_case_and_spaces
 from sheettrail.operators.skew import lookup
-from sheettrail.operators.snapshots import Timeline, of_entity
+from sheettrail.operators.snapshots import Timeline, as_table, of_entity
 
-ACCOUNT = "account_global_legal_name"
-CENTER_CODE = "cn_unique_key"
-
-# Each column that points at another worksheet: the worksheet it points at, and those that hold it.
-LINKS = {
-    ACCOUNT: (ACCOUNTS, (CENTERS, PROSPECTS, SERVICES, TECH)),
-    CENTER_CODE: (CENTERS, (FUNCTIONS, SERVICES, TECH)),
-}
 COPIED_CENTER_FIELDS = (ACCOUNT, "center_name", "center_type", "center_focus", "center_city")
+ACCOUNT_DETAILS = ("account_hq_industry", "account_hq_country")
+
+_HEADCOUNT = r"\A([0-9]{1,9})(\.0)?\z"
 
 
 def account_name_changes(log: DataFrame) -> DataFrame:
     """Log rows of any entity in which one account name gave way to another."""
-    return log.where(f"field_name = '{ACCOUNT}' AND {is_filled('old_value')} AND {is_filled('new_value')}")
+    return log.where((F.col("field_name") == ACCOUNT) & is_filled("old_value") & is_filled("new_value"))
 
 
 def account_activity(log: DataFrame, centers: DataFrame) -> DataFrame:
     """Changes of all entities per account and month. Functions reach their account through their center."""
-    functions = of_entity(log, FUNCTIONS).select("entity", KEY, "field_name", "changed_at", CENTER_CODE)
-    rows = log.where(f"entity <> {text(FUNCTIONS.name)}").select("entity", KEY, "field_name", "changed_at", ACCOUNT)
+    columns = (*ROW, "field_name", "changed_at")
+    labelled = log.where(F.col("entity") != FUNCTIONS.name).select(*columns, ACCOUNT)
+    functions = of_entity(log, FUNCTIONS).select(*columns, CENTER_CODE)
     through_center = lookup(functions, centers.select(CENTER_CODE, ACCOUNT), [CENTER_CODE]).drop(CENTER_CODE)
-    kinds = {"changed_cells": IS_EDIT, "new_rows": IS_NEW, "deleted_rows": IS_DELETION}
+    kinds = {"changed_cells": is_edit(), "new_rows": is_new(), "deleted_rows": is_deletion()}
     return (
-        rows.union(through_center)
-        .groupBy(ACCOUNT, F.expr(f"{MONTH} AS month"), "entity", KEY)
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()))
+        labelled.union(through_center)
+        .groupBy(ACCOUNT, month().alias("month"), *ROW)
+        .agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
         .groupBy(ACCOUNT, "month")
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in kinds),
-            F.expr("CAST(count(DISTINCT entity) AS INT) AS entity_count"),
-            F.expr("count(uuid) AS key_count"),
+            *(F.sum(name).alias(name) for name in kinds),
+            F.count_distinct("entity").cast("int").alias("entity_count"),
+            F.count(KEY).alias("key_count"),
         )
     )
 
 
 def orphan_links(mains: Mapping[Entity, DataFrame]) -> DataFrame:
     """Account names and center codes that lead nowhere, and whether only case or spaces stand in the way."""
-    used = (
-        mains[holder].selectExpr(f"{text(holder.name)} AS entity", f"'{column}' AS field_name", f"{column} AS value")
-        for column, (_, holders) in LINKS.items()
-        for holder in holders
-    )
-    offered = (
-        mains[target].selectExpr(f"'{column}' AS field_name", f"{column} AS value")
-        for column, (target, _) in LINKS.items()
-    )
-    targets = reduce(DataFrame.union, offered).where("value IS NOT NULL").distinct()
-    loose = f"{without_case_and_spaces('value')} AS loose"
+
+    def values(entity: Entity, column: str) -> DataFrame:
+        return mains[entity].select(F.lit(entity.name), F.lit(column), column).toDF("entity", "field_name", "value")
+
+    used = reduce(DataFrame.union, (values(holder, link.column) for link in LINKS for holder in link.holders))
+    offered = reduce(DataFrame.union, (values(link.target, link.column) for link in LINKS))
+    targets = offered.where(F.isnotnull("value")).select("value", "field_name").distinct()
+    loose = without_case_and_spaces("value").alias("loose")
     orphans = (
-        reduce(DataFrame.union, used)
-        .where(is_filled("value"))
-        .groupBy("entity", "field_name", "value")
-        .agg(F.expr("count(*) AS row_count"))
-        .join(targets, ["field_name", "value"], "left_anti")
+        used.where(is_filled("value"))
+        .groupBy("value", "field_name", "entity")
+        .agg(F.count("*").alias("row_count"))
+        .join(targets, ["value", "field_name"], "left_anti")
     )
-    near = targets.selectExpr("field_name", loose, "true AS is_near").distinct()
-    return lookup(orphans.selectExpr("*", loose), near, ["field_name", "loose"]).selectExpr(
-        "entity", "field_name", "value", "row_count", "is_near IS NOT NULL AS near_match"
+    near = targets.select(loose, "field_name", F.lit(True).alias("is_near")).distinct()
+    return lookup(orphans.select("*", loose), near, ["loose", "field_name"]).select(
+        "entity", "field_name", "value", "row_count", F.isnotnull("is_near").alias("near_match")
     )
 
 
 def copied_field_mismatches(services: DataFrame, centers: DataFrame) -> DataFrame:
     """The center details that a service row holds differently from the center itself."""
-    originals = centers.selectExpr(CENTER_CODE, f"struct({', '.join(COPIED_CENTER_FIELDS)}) AS center")
+    originals = centers.select(CENTER_CODE, F.struct(*COPIED_CENTER_FIELDS).alias("center"))
     copies = services.where(is_filled(CENTER_CODE)).select(KEY, CENTER_CODE, *COPIED_CENTER_FIELDS)
-    compared = ", ".join(
-        f"named_struct('field_name', '{name}', 'service_value', {name}, 'center_value', center.{name})"
+    compared = [
+        record(field_name=F.lit(name), service_value=name, center_value=f"center.{name}")
         for name in COPIED_CENTER_FIELDS
-    )
+    ]
     return (
         lookup(copies, originals, [CENTER_CODE], "inner")
-        .selectExpr(KEY, CENTER_CODE, f"inline(array({compared}))")
-        .where("NOT service_value <=> center_value")
-        .selectExpr("*", f"{is_blank('service_value')} AS is_blank")
+        .select(KEY, CENTER_CODE, F.inline(F.array(compared)))
+        .where(differ("service_value", "center_value"))
+        .withColumn("is_blank", is_blank("service_value"))
     )
 
 
 def changes_with_account(log: DataFrame, archive: DataFrame, accounts: DataFrame) -> DataFrame:
     """Log rows of the dependent worksheets, with the industry and country that their account had then.
 
-    The state that was live at a row's time is worked out from the snapshot times alone, which
-    turns the as-of join into a join on state and name.
+    Only rows after the oldest accounts snapshot are covered. The state that was live at a row's
+    time is worked out from the snapshot times alone, which turns the as-of join into a join on
+    state and name. Of several accounts with one name, the one with the smallest uuid is taken.
     """
-    details = ("account_hq_industry", "account_hq_country")
     snapshots = of_entity(archive, ACCOUNTS)
     timeline = Timeline(snapshots)
+    details = F.struct(F.col(KEY).alias("account_uuid"), *ACCOUNT_DETAILS)
     states = (
-        snapshots.selectExpr("snapshot_at", KEY, f"{document_row((ACCOUNT, *details))} AS parsed")
-        .select("snapshot_at", KEY, "parsed.*")
-        .union(accounts.selectExpr(NO_TIME, KEY, ACCOUNT, *details))
-        .where("uuid IS NOT NULL")
-        .groupBy("snapshot_at", ACCOUNT)
-        .agg(F.expr(f"min(struct(uuid AS account_uuid, {', '.join(details)})) FILTER (WHERE {is_filled(ACCOUNT)}) AS found"))
+        as_table(snapshots, (ACCOUNT, *ACCOUNT_DETAILS), KEY, "snapshot_at")
+        .union(accounts.select(ACCOUNT, *ACCOUNT_DETAILS, KEY, moment(None)))
+        .groupBy(ACCOUNT, "snapshot_at")
+        .agg(F.min(F.when(has_uuid() & is_filled(ACCOUNT), details)).alias("account"))
     )
     oldest = min(timeline.times(ACCOUNTS.name), default=None)
-    dependents = texts(entity.name for entity in LINKS[ACCOUNT][1])
-    columns = ("entity", KEY, "field_name", "changed_at", ACCOUNT)
-    rows = log.where(f"entity IN ({dependents}) AND changed_at > {moment(oldest)}").selectExpr(
-        *columns, f"{timeline.live_at_time(ACCOUNTS.name, 'changed_at')} AS snapshot_at"
+    dependents = [holder for link in LINKS if link.target == ACCOUNTS for holder in link.holders]
+    columns, changed_at = (*ROW, "field_name", "changed_at", ACCOUNT), F.col("changed_at")
+    rows = (
+        of_entity(log, *dependents)
+        .where(changed_at > moment(oldest))
+        .select(*columns, timeline.live_at_column(ACCOUNTS.name, changed_at).alias("snapshot_at"))
     )
-    return lookup(rows, states, ["snapshot_at", ACCOUNT], nulls_match=True).select(*columns, "found.*")
+    return lookup(rows, states, [ACCOUNT, "snapshot_at"], nulls_match=True).select(*columns, "account.*")
 
 
 def headcount_changes(log: DataFrame) -> DataFrame:
-    """Net change of center headcounts per account and quarter, read from hand-typed numbers."""
+    """Net change of center headcounts per account and quarter, read from hand-typed numbers such as ``1,200``."""
 
-    def headcount(value: str) -> str:
-        digits = rf"regexp_extract(translate({value}, ', ', ''), r'\A([0-9]{{1,9}})(\.0)?\z', 1)"
-        return f"CAST(nullif({digits}, '') AS BIGINT)"
+    def headcount(value: str) -> Column:
+        return F.regexp_extract(F.translate(value, ", ", ""), _HEADCOUNT, 1).try_cast("bigint")
 
+    growth = F.col("growth")
     return (
         of_entity(log, CENTERS)
-        .where(f"field_name = 'center_employees' AND {HAS_IDENTITY}")
+        .where((F.col("field_name") == "center_employees") & has_identity())
         .select(ACCOUNT, KEY, "changed_at", "old_value", "new_value")
         .distinct()
-        .selectExpr(ACCOUNT, f"{QUARTER} AS quarter", f"{headcount('new_value')} - {headcount('old_value')} AS growth")
-        .groupBy(ACCOUNT, "quarter")
+        .withColumn("growth", headcount("new_value") - headcount("old_value"))
+        .groupBy(ACCOUNT, F.trunc(day(), "quarter").alias("quarter"))
         .agg(
-            F.expr("count(*) AS change_count"),
-            F.expr("count_if(growth IS NULL) AS unreadable"),
-            F.expr("count_if(growth > 0) AS increases"),
-            F.expr("count_if(growth < 0) AS decreases"),
-            F.expr("coalesce(sum(growth), 0) AS net_change"),
+            F.count("*").alias("change_count"),
+            F.count_if(growth.isNull()).alias("unreadable"),
+            F.count_if(growth > 0).alias("increases"),
+            F.count_if(growth < 0).alias("decreases"),
+            F.zeroifnull(F.sum(growth)).alias("net_change"),
         )
     )
 
@@ -149,15 +141,15 @@ def prospect_job_moves(log: DataFrame) -> DataFrame:
     step = ["from_account", "to_account"]
     moves = (
         of_entity(changes, PROSPECTS)
-        .where(f"{HAS_IDENTITY} AND {without_case_and_spaces('from_account')} <> {without_case_and_spaces('to_account')}")
+        .where(has_identity() & differ(*map(without_case_and_spaces, step)))
         .groupBy(KEY, "changed_at", *step)
-        .agg(F.expr("max(prospect_full_name) AS prospect_full_name"))
+        .agg(F.max("prospect_full_name").alias("prospect_full_name"))
     )
     titles = (
         of_entity(log, PROSPECTS)
-        .where(f"field_name = 'prospect_title' AND {HAS_IDENTITY}")
+        .where((F.col("field_name") == "prospect_title") & has_identity())
         .groupBy(KEY, "changed_at")
-        .agg(F.expr("max(new_value) AS new_title"))
+        .agg(F.max("new_value").alias("new_title"))
     )
     renames = of_entity(changes, ACCOUNTS).select(*step).distinct()
     return lookup(lookup(moves, renames, step, "left_anti"), titles, [KEY, "changed_at"])
@@ -165,20 +157,22 @@ def prospect_job_moves(log: DataFrame) -> DataFrame:
 
 def software_adoption(log: DataFrame) -> DataFrame:
     """Installations added, removed and switched per product and month, with a running balance."""
-    field = TECH.display
-    gain = f"CASE field_name WHEN '{TECH.new_marker}' THEN 'added' WHEN '{field}' THEN 'switched_in' END"
-    loss = f"CASE field_name WHEN '{TECH.deleted_marker}' THEN 'removed' WHEN '{field}' THEN 'switched_out' END"
+    gains = {TECH.new_marker: "added", TECH.display: "switched_in"}
+    losses = {TECH.deleted_marker: "removed", TECH.display: "switched_out"}
+    sides = F.array(
+        record(software="new_value", event=by_value("field_name", gains, no_text())),
+        record(software="old_value", event=by_value("field_name", losses, no_text())),
+    )
+    events = ("added", "removed", "switched_in", "switched_out")
+    net = sum(map(F.col, gains.values())) - sum(map(F.col, losses.values()))
     return (
         of_entity(log, TECH)
-        .where(f"{HAS_IDENTITY} AND field_name IN ({texts((TECH.new_marker, TECH.deleted_marker, field))})")
+        .where(has_identity() & F.col("field_name").isin(*gains, *losses))
         .select(KEY, "changed_at", "field_name", "old_value", "new_value")
         .distinct()
-        .selectExpr(f"{MONTH} AS month", f"stack(2, new_value, {gain}, old_value, {loss}) AS (software, event)")
-        .where(f"event IS NOT NULL AND {is_filled('software')}")
+        .select(month().alias("month"), F.inline(sides))
+        .where(F.isnotnull("event") & is_filled("software"))
         .groupBy("software", "month")
-        .agg(*(F.expr(f"count_if(event = '{e}') AS {e}") for e in ("added", "removed", "switched_in", "switched_out")))
-        .selectExpr(
-            "*",
-            "sum(added + switched_in - removed - switched_out) OVER (PARTITION BY software ORDER BY month) AS running_net",
-        )
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
+        .withColumn("running_net", F.sum(net).over(Window.partitionBy("software").orderBy("month")))
     )

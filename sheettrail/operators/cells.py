@@ -2,115 +2,104 @@
 
 Rows that share a uuid leave any number of log rows for one cell and run. The log is therefore
 reduced to one row per cell and run, with partial aggregation, before a window puts it in order:
-a window then holds at most one row per run, however hot the key.
+a window then holds at most one row per run, however hot the key. Changes of one cell in one run
+are ordered by their old and new value, nulls first.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
-from sheettrail.functions.changes import CELL, HAS_IDENTITY, IS_EDIT, IS_NEW, seconds_between
-from sheettrail.functions.documents import row_cells
-from sheettrail.functions.sql import NO_TEXT, moment, text, texts
+from sheettrail.functions.changes import BY_CELL, BY_ROW, CELL, has_identity, has_uuid, is_edit, is_new
+from sheettrail.functions.columns import differ, moment, no_text, record, seconds_between
 from sheettrail.functions.text import is_blank
-from sheettrail.operators.skew import lookup
+from sheettrail.operators.diff import table_state
+from sheettrail.operators.skew import lookup, per_key
 from sheettrail.operators.snapshots import of_entity
 
-IN_TIME_ORDER = "OVER (PARTITION BY entity, uuid, field_name ORDER BY changed_at)"
-_CHANGE = "struct(changed_at, old_value, new_value)"
+_SPACING = r"[ \t\n\r\xa0]"
+_NUMBER = r"\A[0-9]{1,18}(\.[0-9]{1,18})?\z"
+
+
+def in_time_order() -> WindowSpec:
+    """The window over a cell's rows, oldest first."""
+    return Window.partitionBy(*BY_CELL).orderBy("changed_at")
 
 
 def identified_edits(log: DataFrame) -> DataFrame:
     """The changed cells of rows that have a real uuid."""
-    return log.where(f"{HAS_IDENTITY} AND {IS_EDIT}").select(*CELL, "changed_at", "old_value", "new_value")
+    return log.where(has_identity() & is_edit()).select(*CELL, "changed_at", "old_value", "new_value")
 
 
-def cell_runs(log: DataFrame) -> DataFrame:
-    """Per cell and run, its ``earliest`` and ``latest`` change in the order of their values."""
-    return (
-        identified_edits(log)
-        .groupBy(*CELL, "changed_at")
-        .agg(F.expr("min(struct(old_value, new_value)) AS earliest"), F.expr("max(struct(old_value, new_value)) AS latest"))
-    )
+def cell_timeline(log: DataFrame) -> DataFrame:
+    """Every logged edit, numbered by run within its cell and with the times of the runs before and after."""
 
+    def through_runs(edits: DataFrame) -> DataFrame:
+        run = [*BY_CELL, "changed_at"]
+        return lookup(edits, _with_neighbours(edits.select(*run).distinct()), run, "inner")
 
-def cell_timeline(log: DataFrame) -> DataFrame:
-    """Every logged edit, numbered within its cell and with the times of the runs before and after."""
-    edits = log.where(f"uuid IS NOT NULL AND {IS_EDIT}").select(*CELL, "old_value", "new_value", "changed_at")
-    runs = (
-        edits.select(*CELL, "changed_at")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"row_number() {IN_TIME_ORDER} AS change_no",
-            f"lag(changed_at) {IN_TIME_ORDER} AS previous_changed_at",
-            f"lead(changed_at) {IN_TIME_ORDER} AS next_changed_at",
-        )
-    )
-    return lookup(edits, runs, [*CELL, "changed_at"], "inner").select(
+    edits = log.where(has_uuid() & is_edit()).select(*CELL, "old_value", "new_value", "changed_at")
+    return per_key(edits, BY_ROW, _with_neighbours, if_crowded=through_runs).select(
         *CELL, "change_no", "old_value", "new_value", "changed_at", "previous_changed_at", "next_changed_at"
     )
 
 
 def net_changes(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each cell's value before its first and after its last change from ``start`` up to ``end``, if they differ."""
-    period = log.where(f"changed_at >= {moment(start)} AND changed_at < {moment(end)}")
+    changed_at = F.col("changed_at")
+    measures = {
+        "old_value": F.min(_change())["old_value"],
+        "new_value": F.max(_change())["new_value"],
+        "change_count": F.count("*"),
+        "first_changed_at": F.min(changed_at),
+        "last_changed_at": F.max(changed_at),
+    }
     return (
-        identified_edits(period)
+        identified_edits(log.where((changed_at >= moment(start)) & (changed_at < moment(end))))
         .distinct()
-        .groupBy(*CELL)
-        .agg(
-            F.expr(f"min({_CHANGE}).old_value AS old_value"),
-            F.expr(f"max({_CHANGE}).new_value AS new_value"),
-            F.expr("count(*) AS change_count"),
-            F.expr("min(changed_at) AS first_changed_at"),
-            F.expr("max(changed_at) AS last_changed_at"),
-        )
-        .where("NOT old_value <=> new_value")
+        .groupBy(*BY_CELL)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .where(differ("old_value", "new_value"))
+        .select(*CELL, *measures)
     )
 
 
 def cell_values_as_of(log: DataFrame, at: datetime) -> DataFrame:
-    """What each edited cell held at a time: the last change's new value, or else the first one's old value."""
-    cells = (
-        identified_edits(log)
-        .groupBy(*CELL)
-        .agg(
-            F.expr(f"max({_CHANGE}) FILTER (WHERE changed_at <= {moment(at)}) AS before"),
-            F.expr(f"min({_CHANGE}) AS earliest"),
-        )
-    )
+    """What each edited cell held at a time: the last change's new value, or else the first one's old value.
+
+    Rows that were created only after that time are left out.
+    """
+    last_before = F.max(F.when(F.col("changed_at") <= moment(at), _change()))
+    cells = identified_edits(log).groupBy(*BY_CELL).agg(F.coalesce(last_before, F.min(_change())).alias("change"))
     created_later = (
-        log.where(f"{HAS_IDENTITY} AND {IS_NEW}")
-        .groupBy("entity", KEY)
-        .agg(F.expr("min(changed_at) AS created_at"))
-        .where(f"created_at > {moment(at)}")
+        log.where(has_identity() & is_new())
+        .groupBy(*BY_ROW)
+        .agg(F.min("changed_at").alias("created_at"))
+        .where(F.col("created_at") > moment(at))
     )
-    return cells.join(created_later, ["entity", KEY], "left_anti").selectExpr(
+    change = F.col("change")
+    is_before = change["changed_at"] <= moment(at)
+    return cells.join(created_later, list(BY_ROW), "left_anti").select(
         *CELL,
-        "IF(before IS NULL, earliest.old_value, before.new_value) AS value",
-        "IF(before IS NULL, 'first_after', 'last_before') AS basis",
-        "coalesce(before, earliest).changed_at AS basis_changed_at",
+        F.when(is_before, change["new_value"]).otherwise(change["old_value"]).alias("value"),
+        F.when(is_before, "last_before").otherwise("first_after").alias("basis"),
+        change["changed_at"].alias("basis_changed_at"),
     )
 
 
 def reverted_changes(log: DataFrame, within: timedelta) -> DataFrame:
     """Edits that the cell's very next change took back, no later than ``within``."""
-    return (
-        cell_runs(log)
-        .selectExpr("*", f"lead(changed_at) {IN_TIME_ORDER} AS reverted_at", f"lead(earliest) {IN_TIME_ORDER} AS next")
-        .where(
-            f"{seconds_between('changed_at', 'reverted_at')} <= {within.total_seconds()} "
-            "AND next.old_value <=> latest.new_value AND next.new_value <=> latest.old_value"
-        )
-        .selectExpr(
-            *CELL, "changed_at", "reverted_at", "latest.old_value AS original_value", "latest.new_value AS interim_value"
-        )
-    )
+    window = in_time_order()
+    following = {"reverted_at": F.lead("changed_at").over(window), "next": F.lead("earliest").over(window)}
+    is_swapped = F.equal_null("next.old_value", "latest.new_value") & F.equal_null("next.new_value", "latest.old_value")
+    is_soon = F.col("reverted_at") - F.col("changed_at") <= F.lit(within)
+    values = F.col("latest.old_value").alias("original_value"), F.col("latest.new_value").alias("interim_value")
+    runs = per_key(identified_edits(log), BY_ROW, lambda edits: _cell_runs(edits).withColumns(following))
+    return runs.where(is_swapped & is_soon).select(*CELL, "changed_at", "reverted_at", *values)
 
 
 def chain_breaks(log: DataFrame) -> DataFrame:
@@ -118,43 +107,42 @@ def chain_breaks(log: DataFrame) -> DataFrame:
 
     A cell with two different changes in one run belongs to a repeated uuid and is left out.
     """
-    whole_cell = IN_TIME_ORDER[:-1] + " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    return (
-        cell_runs(log)
-        .selectExpr(
-            *CELL,
-            "changed_at",
-            f"lag(changed_at) {IN_TIME_ORDER} AS previous_changed_at",
-            f"lag(latest.new_value) {IN_TIME_ORDER} AS expected_value",
-            "earliest.old_value AS found_value",
-            f"bool_and(earliest = latest) {whole_cell} AS is_one_row",
-        )
-        .where("is_one_row AND previous_changed_at IS NOT NULL AND NOT expected_value <=> found_value")
-        .drop("is_one_row")
-    )
+    window = in_time_order()
+    whole_cell = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    links = {
+        "previous_changed_at": F.lag("changed_at").over(window),
+        "expected_value": F.lag("latest.new_value").over(window),
+        "found_value": F.col("earliest.old_value"),
+    }
+    checks = {**links, "is_one_row": F.bool_and(F.col("earliest") == F.col("latest")).over(whole_cell)}
+    runs = per_key(identified_edits(log), BY_ROW, lambda edits: _cell_runs(edits).withColumns(checks))
+    is_break = F.isnotnull("previous_changed_at") & differ("expected_value", "found_value")
+    return runs.where(F.col("is_one_row") & is_break).select(*CELL, "changed_at", *links)
 
 
 def classify_changes(log: DataFrame) -> DataFrame:
     """Per field, how many edits are real and how many only concern blanks, spacing, case or number format."""
-    old, new = (rf"regexp_replace({side}_value, r'[ \t\n\r\xa0]', '')" for side in ("old", "new"))
-
-    def number(value: str) -> str:
-        digits = rf"regexp_extract(replace({value}, ',', ''), r'\A[0-9]{{1,18}}(\.[0-9]{{1,18}})?\z', 0)"
-        return f"CAST(nullif({digits}, '') AS DECIMAL(36, 18))"
-
-    change_class = f"""
-        CASE WHEN {is_blank('old_value')} THEN IF({is_blank('new_value')}, 'blank_only', 'filled')
-             WHEN {is_blank('new_value')} THEN 'cleared'
-             WHEN old_text = new_text THEN 'spacing'
-             WHEN lower(old_text) = lower(new_text) THEN 'letter_case'
-             WHEN {number('old_text')} = {number('new_text')} THEN 'number_format'
-             ELSE 'content' END"""
+
+    def number(text: str) -> Column:
+        digits = F.replace(text, F.lit(","))
+        return F.when(digits.rlike(_NUMBER), digits.cast("decimal(36, 18)"))
+
+    change_class = (
+        F.when(is_blank("old_value") & is_blank("new_value"), "blank_only")
+        .when(is_blank("old_value"), "filled")
+        .when(is_blank("new_value"), "cleared")
+        .when(F.col("old_text") == F.col("new_text"), "spacing")
+        .when(F.lower("old_text") == F.lower("new_text"), "letter_case")
+        .when(number("old_text") == number("new_text"), "number_format")
+        .otherwise("content")
+    )
+    field_total = F.sum("change_count").over(Window.partitionBy("entity", "field_name"))
     return (
-        log.where(IS_EDIT)
-        .selectExpr("*", f"{old} AS old_text", f"{new} AS new_text")
-        .groupBy("entity", "field_name", F.expr(f"{change_class} AS change_class"))
-        .agg(F.expr("count(*) AS change_count"))
-        .selectExpr("*", "change_count / sum(change_count) OVER (PARTITION BY entity, field_name) AS share")
+        log.where(is_edit())
+        .withColumns({f"{side}_text": F.regexp_replace(f"{side}_value", _SPACING, "") for side in ("old", "new")})
+        .groupBy("entity", "field_name", change_class.alias("change_class"))
+        .agg(F.count("*").alias("change_count"))
+        .withColumn("share", F.col("change_count") / field_total)
     )
 
 
@@ -163,80 +151,138 @@ def value_transitions(log: DataFrame, entity: Entity, field_name: str) -> DataFr
 
     A stay is only timed if the cell's previous run left the value that this change starts from.
     """
-    changes = of_entity(log, entity).where(f"field_name = {text(field_name)}")
-    stay = seconds_between(f"lag(changed_at) {IN_TIME_ORDER}", "changed_at")
-    stays = (
-        cell_runs(changes)
-        .selectExpr("earliest.*", f"IF(lag(latest.new_value) {IN_TIME_ORDER} <=> earliest.old_value, {stay}, NULL) AS stay")
-        .where("stay IS NOT NULL")
-    )
-    moves = identified_edits(changes).distinct().select("old_value", "new_value", KEY)
+    edits = identified_edits(of_entity(log, entity).where(F.col("field_name") == field_name))
+    window = in_time_order()
+    is_linked = F.equal_null(F.lag("latest.new_value").over(window), "earliest.old_value")
+    stay = seconds_between(F.lag("changed_at").over(window), "changed_at")
+    stays = _cell_runs(edits).select("earliest.*", F.when(is_linked, stay).alias("stay")).where(F.isnotnull("stay"))
+    mean_seconds = F.try_divide(F.sum("stay").cast("double"), F.count("stay"))
     return (
-        moves.unionByName(stays, allowMissingColumns=True)
-        .groupBy(F.expr("old_value AS from_value"), F.expr("new_value AS to_value"))
+        edits.distinct()
+        .unionByName(stays, allowMissingColumns=True)
+        .groupBy(F.col("old_value").alias("from_value"), F.col("new_value").alias("to_value"))
         .agg(
-            F.expr("count(uuid) AS transitions"),
-            F.expr("count(DISTINCT uuid) AS key_count"),
-            F.expr("count(stay) AS timed_count"),
-            F.expr("try_divide(double(sum(stay)), count(stay)) / 86400 AS mean_days"),
+            F.count(KEY).alias("transitions"),
+            F.count_distinct(KEY).alias("key_count"),
+            F.count("stay").alias("timed_count"),
+            (mean_seconds / timedelta(days=1).total_seconds()).alias("mean_days"),
         )
     )
 
 
 def reconcile_with_main(log: DataFrame, main: DataFrame, entity: Entity) -> DataFrame:
-    """Cells and uuids in which the log and a main table with unique uuids disagree."""
-    deleted = f"field_name = {text(entity.deleted_marker)}"
+    """Cells and uuids in which the log and a main table with unique uuids disagree.
+
+    A cell's ``problem`` is ``value_differs``; a uuid's is ``never_logged``, ``deleted_but_present``
+    or ``gone_unlogged``.
+    """
+    require_unique_uuids(entity)
+    logged_at = F.col("latest.changed_at")
+    deleted_at = F.max(F.when(F.col("field_name") == entity.deleted_marker, logged_at))
     logged = (
         of_entity(log, entity)
-        .where("uuid IS NOT NULL")
+        .where(has_uuid())
         .groupBy(KEY, "field_name")
-        .agg(F.expr("max(struct(changed_at, new_value)) AS latest"))
+        .agg(F.max(F.struct("changed_at", "new_value")).alias("latest"))
         .groupBy(KEY)
         .agg(
-            F.expr("max(latest.changed_at) AS last_at"),
-            F.expr(f"max(latest.changed_at) <=> max(latest.changed_at) FILTER (WHERE {deleted}) AS is_deleted"),
-            F.expr(f"collect_list(struct(field_name, latest.*)) FILTER (WHERE field_name IN ({texts(main.columns)})) AS edits"),
+            F.max(logged_at).alias("last_at"),
+            F.equal_null(F.max(logged_at), deleted_at).alias("is_deleted"),
+            F.collect_list(F.struct("field_name", "latest.*")).alias("edits"),
         )
     )
+    cells, is_deleted = F.col("cells"), F.col("is_deleted")
 
-    def problem(name: str, field: str, logged_value: str, current_value: str, logged_at: str) -> str:
-        return (
-            f"named_struct('problem', {name}, 'field_name', {field}, 'logged_value', {logged_value}, "
-            f"'current_value', {current_value}, 'logged_at', {logged_at})"
+    def cell_problem(edit: Column) -> Column:
+        name, value = edit["field_name"], edit["new_value"]
+        problem = F.when(F.map_contains_key(cells, name) & differ(value, cells[name]), "value_differs")
+        return record(
+            problem=problem, field_name=name, logged_value=value, current_value=cells[name], logged_at=edit["changed_at"]
         )
 
-    key_problem = """
-        CASE WHEN last_at IS NULL THEN 'never_logged'
-             WHEN cells IS NOT NULL AND is_deleted THEN 'deleted_but_present'
-             WHEN cells IS NULL AND NOT is_deleted THEN 'gone_unlogged' END"""
-    differing = "filter(coalesce(edits, array()), e -> cells IS NOT NULL AND NOT e.new_value <=> cells[e.field_name])"
-    of_cell = problem("'value_differs'", "e.field_name", "e.new_value", "cells[e.field_name]", "e.changed_at")
-    of_key = problem(key_problem, NO_TEXT, NO_TEXT, NO_TEXT, "last_at")
-    return (
-        main.selectExpr(KEY, f"{row_cells(main.columns)} AS cells")
-        .join(logged, KEY, "full")
-        .selectExpr(KEY, f"inline(array_append(transform({differing}, e -> {of_cell}), {of_key}))")
-        .where("problem IS NOT NULL")
+    key_problem = record(
+        problem=F.when(F.isnull("last_at"), "never_logged")
+        .when(cells.isNotNull() & is_deleted, "deleted_but_present")
+        .when(cells.isNull() & ~is_deleted, "gone_unlogged"),
+        field_name=no_text(),
+        logged_value=no_text(),
+        current_value=no_text(),
+        logged_at="last_at",
     )
+    problems = F.array_append(F.coalesce(F.transform("edits", cell_problem), F.array()), key_problem)
+    return _with_cells(logged, main, "full").select(KEY, F.inline(problems)).where(F.isnotnull("problem"))
 
 
 def undo_outcomes(run: DataFrame, main: DataFrame) -> DataFrame:
-    """For each cell that one run edited, whether it can be put back, and its value before and after doing so."""
+    """For each cell that one run edited, whether it can be put back, and its value before and after doing so.
+
+    The ``outcome`` is ``undone``, or else says why not: ``gone``, ``ambiguous`` or ``conflict``.
+    """
     fields = [column for column in main.columns if column != KEY]
-    cells = (
-        run.where(f"uuid IS NOT NULL AND field_name IN ({texts(fields)})")
-        .groupBy(KEY, "field_name")
-        .agg(F.expr("min(struct(old_value, new_value)) AS edit"), F.expr("max(struct(old_value, new_value)) AS other"))
+    edited = _cell_runs(run.where(has_uuid() & F.col("field_name").isin(fields)))
+    current = F.col("cells")[F.col("field_name")]
+    outcome = (
+        F.when(F.isnull("cells"), "gone")
+        .when(differ("earliest", "latest"), "ambiguous")
+        .when(differ(current, "latest.new_value"), "conflict")
+        .otherwise("undone")
     )
-    outcome = """
-        CASE WHEN cells IS NULL THEN 'gone'
-             WHEN edit <> other THEN 'ambiguous'
-             WHEN NOT cells[field_name] <=> edit.new_value THEN 'conflict'
-             ELSE 'undone' END"""
-    return cells.join(main.selectExpr(KEY, f"{row_cells(fields)} AS cells"), KEY, "left").selectExpr(
+    return _with_cells(edited, main, "left").select(
         KEY,
         "field_name",
-        f"{outcome} AS outcome",
-        "cells[field_name] AS value_before",
-        f"IF({outcome} = 'undone', edit.old_value, cells[field_name]) AS value_after",
+        outcome.alias("outcome"),
+        current.alias("value_before"),
+        F.when(outcome == "undone", F.col("latest.old_value")).otherwise(current).alias("value_after"),
+    )
+
+
+def set_cells(main: DataFrame, edits: DataFrame) -> DataFrame:
+    """A main table with the ``new_value`` of each edit in the cell that its uuid and ``field_name`` name."""
+    entries = F.collect_list(F.struct("field_name", "new_value"))
+    patches = edits.groupBy(KEY).agg(F.map_from_entries(entries).alias("patch"))
+    patch = F.col("patch")
+
+    def patched(name: Column, value: Column) -> Column:
+        return F.when(F.map_contains_key(patch, name), patch[name]).otherwise(value)
+
+    content = F.col("content")
+    return (
+        table_state(main)
+        .rows.join(patches, KEY, "left")
+        .withColumn("content", F.zip_with(F.lit(main.columns), content, patched))
+        .select(*(content[position].alias(name) for position, name in enumerate(main.columns)))
+    )
+
+
+def require_unique_uuids(entity: Entity) -> None:
+    """Refuse an entity whose log rows can't be traced to one row of its table."""
+    if entity.primary_key != KEY:
+        raise ValueError(f"The uuids of {entity.name} need not be unique, so its edits can't be traced to one row")
+
+
+def _change() -> Column:
+    return F.struct("changed_at", "old_value", "new_value")
+
+
+def _cell_runs(edits: DataFrame) -> DataFrame:
+    """Per cell and run, the values of its ``earliest`` and ``latest`` change."""
+    values = F.struct("old_value", "new_value")
+    return edits.groupBy(*BY_CELL, "changed_at").agg(F.min(values).alias("earliest"), F.max(values).alias("latest"))
+
+
+def _with_neighbours(edits: DataFrame) -> DataFrame:
+    """Number each row's run and find the runs around it. Frames go by value, so rows of one run get the same."""
+    ticks = F.timestamp_diff("microsecond", moment(datetime(1970, 1, 1)), "changed_at")
+    forwards, backwards = (Window.partitionBy(*BY_CELL).orderBy(order("ticks")) for order in (F.asc, F.desc))
+    return edits.withColumn("ticks", ticks).select(
+        *edits.columns,
+        F.dense_rank().over(forwards).alias("change_no"),
+        F.last("changed_at").over(forwards.rangeBetween(Window.unboundedPreceding, -1)).alias("previous_changed_at"),
+        F.last("changed_at").over(backwards.rangeBetween(Window.unboundedPreceding, -1)).alias("next_changed_at"),
     )
+
+
+def _with_cells(rows: DataFrame, main: DataFrame, how: str) -> DataFrame:
+    """Rows with the ``cells`` of their uuid in a main table, which are null if it has none."""
+    state = table_state(main)
+    return rows.join(state.rows, KEY, how).withColumn("cells", state.cells("content"))

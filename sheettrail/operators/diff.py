@@ -1,7 +1,6 @@
 """The comparison of two states of a table: changed cells, new rows and deleted rows.
 
-A state is a DataFrame of key columns and ``content``: a struct of a table's columns, a map from
-field to text, or a JSON document. The rules are the same for all three:
+The rules are the same whether a state comes from a table or from archived documents:
 
 * Values compare as exact text, and null equals only null.
 * The fields compared are those of the old row. One that the new row lacks counts as null.
@@ -10,62 +9,71 @@ field to text, or a JSON document. The rules are the same for all three:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
 
 from sheettrail.entities import KEY, LABELS, Entity
-from sheettrail.functions.documents import document_cells, row_cells
-from sheettrail.functions.sql import NO_TEXT, by_value, listed, moment, quoted, text
-from sheettrail.operators.skew import broadcast_if_small, lookup, repeat_rows, spread_join
+from sheettrail.functions.changes import BY_ROW
+from sheettrail.functions.columns import all_of, by_value, differ, moment, no_text, record
+from sheettrail.functions.documents import document_cells
+from sheettrail.operators import skew
 from sheettrail.sources.files import materialize
 
-# A key with more row pairs or rows than this is crowded, and is kept out of the row-to-row join.
+# A key whose old and new rows make more pairs than this is kept out of the row-to-row join.
 CROWDED_PAIRS = 1_024
-CROWDED_ROWS = 10_000
 
-NO_CELL = f"named_struct('field_name', {NO_TEXT}, 'old_value', {NO_TEXT}, 'new_value', {NO_TEXT})"
+DIFFERENCE = ("field_name", "old_value", "new_value")
 
 
-def table_state(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """A table as a state."""
-    return rows.selectExpr(*keys, f"struct({listed(rows.columns)}) AS content")
+@dataclass(frozen=True)
+class State:
+    """A table's rows as key columns and ``content``, which ``cells`` turns into a map from field to text.
 
+    Where two states have the same ``layout``, equal content means equal cells.
+    """
 
-def snapshot_state(archive: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Archive rows as a state."""
-    return archive.selectExpr(*keys, "data AS content")
+    rows: DataFrame
+    keys: Sequence[str]
+    cells: Callable[[str], Column]
+    layout: Hashable
 
+    def where(self, condition: Column) -> State:
+        return replace(self, rows=self.rows.where(condition))
+
+
+def table_state(table: DataFrame, keys: Sequence[str] = (KEY,)) -> State:
+    """A table as a state. Only the values travel through a shuffle, not the field names."""
+    rows = table.select(*keys, F.array("*").alias("content"))
+    return State(rows, keys, partial(F.map_from_arrays, F.lit(table.columns)), tuple(table.columns))
 
-def tables_state(mains: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Several entities' tables as one state keyed by entity and uuid, so that one join serves all."""
-    states = (
-        rows.selectExpr(f"{text(entity.name)} AS entity", KEY, f"{row_cells(rows.columns)} AS content")
-        for entity, rows in mains.items()
-    )
-    return reduce(DataFrame.union, states)
 
+def snapshot_state(archive: DataFrame, keys: Sequence[str] = (KEY,)) -> State:
+    """Archive rows as a state. A document is parsed only when it has to be looked into."""
+    return State(archive.select(*keys, F.col("data").alias("content")), keys, document_cells, "documents")
 
-def differing_cells(old: str, new: str) -> str:
-    """The ``field_name``, ``old_value`` and ``new_value`` in which one map of cells differs from another."""
-    return (
-        f"transform(filter(map_entries({old}), cell -> NOT cell.value <=> {new}[cell.key]), cell -> "
-        f"named_struct('field_name', cell.key, 'old_value', cell.value, 'new_value', {new}[cell.key]))"
+
+def tables_state(mains: Mapping[Entity, DataFrame]) -> State:
+    """Several entities' tables as one state keyed by uuid and entity, so that one join serves all."""
+    rows = (
+        table.select(KEY, F.lit(entity.name).alias("entity"), F.array("*").alias("content"))
+        for entity, table in mains.items()
     )
+    layout = tuple((entity.name, *table.columns) for entity, table in mains.items())
+    return State(reduce(DataFrame.union, rows), BY_ROW, partial(F.map_from_arrays, table_columns(mains)), layout)
+
+
+def table_columns(mains: Mapping[Entity, DataFrame]) -> Column:
+    """The column names of the table of a row's ``entity``."""
+    return by_value("entity", {entity.name: F.lit(table.columns) for entity, table in mains.items()}, F.array())
 
 
 def compare_states(
-    old: DataFrame,
-    new: DataFrame,
-    keys: Sequence[str] = (KEY,),
-    *,
-    carry: Sequence[str] = (),
-    known_keys: DataFrame | None = None,
-    unique: bool = False,
+    old: State, new: State, *, carry: Sequence[str] = (), known_keys: DataFrame | None = None, unique: bool = False
 ) -> DataFrame:
     """One row per changed cell, new row and deleted row.
 
@@ -77,19 +85,34 @@ def compare_states(
     Ordinary keys meet in one full outer join, so that each side is shuffled once. Crowded keys
     never enter it: they are compared value by value, at a cost that follows the size of the result.
     """
-    known = known_keys.select(*keys).distinct() if known_keys is not None else None
-    crowded = None if unique else _crowded_keys(old, new, keys)
+    keys = new.keys
+    known = None if known_keys is None else known_keys.select(*keys).distinct()
+    crowded = None if unique else _crowded_keys(old, new)
     if crowded is None:
-        return _compare_by_row(old, new, keys, carry, known)
-
-    old, new = (lookup(state, crowded, keys, nulls_match=True) for state in (old, new))
-    ordinary = _compare_by_row(*(s.where("is_shared IS NULL") for s in (old, new)), keys, carry, known)
-    changed = _compare_by_value(old.where("is_shared"), new.where("is_shared"), keys, carry)
-    arrived = new.where("NOT is_shared")
-    if known is not None:
-        arrived = lookup(arrived, known, keys, "left_anti")
-    unmatched = _whole_rows(arrived, "new", keys, carry), _whole_rows(old.where("NOT is_shared"), "deleted", keys, carry)
-    return reduce(DataFrame.unionByName, (ordinary, changed, *unmatched))
+        return _without_known(_compare_by_row(old, new, carry), known)
+
+    old, new = (replace(s, rows=skew.lookup(s.rows, crowded, keys, nulls_match=True)) for s in (old, new))
+    is_shared = F.col("is_shared")
+    ordinary = _compare_by_row(old.where(is_shared.isNull()), new.where(is_shared.isNull()), carry)
+    arrived = _unmatched(new.where(~is_shared), "new", carry)
+    gone = _unmatched(old.where(~is_shared), "deleted", carry)
+    changed = _compare_by_value(old.where(is_shared), new.where(is_shared), carry)
+    return _without_known(ordinary.unionByName(arrived), known).unionByName(gone).unionByName(changed)
+
+
+def list_differences(pairs: DataFrame, keep: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Spell out rows of a ``kind`` and two maps of cells, ``old`` and ``new``, as ``compare_states`` does."""
+    old, new, kind = F.col("old"), F.col("new"), F.col("kind")
+    names = F.map_keys(old)
+    # Looking a field up means searching the map, which fields in the same order make needless.
+    looked_up = F.transform(names, lambda name: new[name])
+    new_values = F.when(names == F.map_keys(new), F.map_values(new)).otherwise(looked_up)
+    cells = F.arrays_zip(names.alias("field_name"), F.map_values(old).alias("old_value"), new_values.alias("new_value"))
+    changed = F.filter(cells, lambda cell: differ(cell["old_value"], cell["new_value"]))
+    # A new or deleted row is one difference, with neither field nor values.
+    differences = F.when(kind == "changed", changed).otherwise(F.array(F.lit(None)))
+    shown = F.when(kind == "deleted", old).otherwise(new)
+    return pairs.select(*keep, "kind", *_carried(shown, carry), F.inline(differences))
 
 
 def logged_fields(entities: Sequence[Entity]) -> list[str]:
@@ -97,31 +120,42 @@ def logged_fields(entities: Sequence[Entity]) -> list[str]:
     return list(dict.fromkeys(name for entity in entities for name in (*entity.labels, entity.display)))
 
 
-def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at: str, *keep: str) -> DataFrame:
-    """Differences as rows of the unified log, stamped with the expression ``changed_at``, followed by ``keep``."""
-    name = "entity" if "entity" in differences.columns else text(entities[0].name)
-    display = by_value(name, {entity.name: quoted(entity.display) for entity in entities})
-    new_marker = by_value(name, {entity.name: text(entity.new_marker) for entity in entities})
-    deleted_marker = by_value(name, {entity.name: text(entity.deleted_marker) for entity in entities})
-    labels = (
-        f"{by_value(name, {entity.name: label for entity in entities if label in entity.labels})} AS {label}"
-        for label in LABELS
+def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at: Column, *keep: str) -> DataFrame:
+    """Differences as rows of the unified log, followed by the columns in ``keep``.
+
+    A new or deleted row gets its entity's marker as field name and its display value as value.
+    Differences without an ``entity`` column belong to the only entity given.
+    """
+    name = F.col("entity") if "entity" in differences.columns else F.lit(entities[0].name)
+
+    def by_entity(choice: Callable[[Entity], Column | str], among: Sequence[Entity] = entities) -> Column:
+        return by_value(name, {entity.name: choice(entity) for entity in among}, no_text())
+
+    def label(column: str) -> Column:
+        return by_entity(lambda _: F.col(column), [entity for entity in entities if column in entity.labels])
+
+    is_new, is_deleted = F.col("kind") == "new", F.col("kind") == "deleted"
+    display = by_entity(lambda entity: F.col(entity.display))
+    field_name = (
+        F.when(is_new, by_entity(lambda entity: entity.new_marker))
+        .when(is_deleted, by_entity(lambda entity: entity.deleted_marker))
+        .otherwise(F.col("field_name"))
     )
-    return differences.selectExpr(
-        f"{name} AS entity",
+    return differences.select(
+        name.alias("entity"),
         KEY,
-        *labels,
-        f"CASE kind WHEN 'new' THEN {new_marker} WHEN 'deleted' THEN {deleted_marker} ELSE field_name END AS field_name",
-        f"IF(kind = 'deleted', {display}, old_value) AS old_value",
-        f"IF(kind = 'new', {display}, new_value) AS new_value",
-        f"{changed_at} AS changed_at",
+        *(label(column).alias(column) for column in LABELS),
+        field_name.alias("field_name"),
+        F.coalesce("old_value", F.when(is_deleted, display)).alias("old_value"),
+        F.coalesce("new_value", F.when(is_new, display)).alias("new_value"),
+        changed_at.alias("changed_at"),
         *keep,
     )
 
 
 def detect_changes(
-    old: DataFrame,
-    new: DataFrame,
+    old: State,
+    new: State,
     entities: Sequence[Entity],
     changed_at: datetime,
     *,
@@ -129,100 +163,80 @@ def detect_changes(
     unique: bool = False,
 ) -> DataFrame:
     """The log rows that take the old state of one entity, or of several, to the new one."""
-    keys = [column for column in new.columns if column != "content"]
-    differences = compare_states(old, new, keys, carry=logged_fields(entities), known_keys=known_keys, unique=unique)
+    differences = compare_states(old, new, carry=logged_fields(entities), known_keys=known_keys, unique=unique)
     return as_log_rows(differences, entities, moment(changed_at))
 
 
-def _cells(state: DataFrame, column: str = "content") -> str:
-    """The expression that turns a state's content, held in ``column``, into a map."""
-    kind = state.schema["content"].dataType
-    if isinstance(kind, StructType):
-        return row_cells(kind.names, column)
-    return column if isinstance(kind, MapType) else document_cells(column)
-
-
-def _carried(carry: Sequence[str], cells: str) -> list[str]:
-    return [f"{cells}[{text(name)}] AS {quoted(name)}" for name in carry]
+def _carried(cells: Column, carry: Sequence[str]) -> list[Column]:
+    return [cells[name].alias(name) for name in carry]
 
 
-def _crowded_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _crowded_keys(old: State, new: State) -> DataFrame | None:
     """The crowded keys, each with whether it ``is_shared`` by both states; None if there are none."""
-    matchable = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    crowded = (
-        old.selectExpr(*keys, "true AS is_old")
-        .union(new.selectExpr(*keys, "false"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"IF({matchable}, double(count_if(is_old)) * count_if(NOT is_old), 0) AS pairs"),
-        )
-        .where(f"pairs > {CROWDED_PAIRS} OR row_count > {CROWDED_ROWS}")
-        .selectExpr(*keys, "pairs > 0 AS is_shared")
+    keys = new.keys
+    sides = old.rows.select(*keys, F.lit(True).alias("is_old")).union(new.rows.select(*keys, F.lit(False)))
+    product = F.count_if("is_old").cast("double") * F.count_if(~F.col("is_old"))
+    pairs = F.when(all_of(map(F.isnotnull, keys)), product).otherwise(0)
+    return skew.side_table(
+        sides.groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), pairs.alias("pairs"))
+        .where((F.col("pairs") > CROWDED_PAIRS) | (F.col("row_count") > skew.CROWDED_ROWS))
+        .select(*keys, (F.col("pairs") > 0).alias("is_shared"))
     )
-    if crowded.isEmpty():
-        return None
-    crowded, counts = materialize(crowded)
-    return broadcast_if_small(crowded, counts["rows"])
 
 
-def _compare_by_row(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], carry: Sequence[str], known: DataFrame | None
-) -> DataFrame:
-    pairs = old.selectExpr(*keys, "content AS old").join(new.selectExpr(*keys, "content AS new"), list(keys), "full")
-    old_type, new_type = (state.schema["content"].dataType for state in (old, new))
-    if old_type.simpleString() == new_type.simpleString() and not isinstance(old_type, MapType):
+def _compare_by_row(old: State, new: State, carry: Sequence[str]) -> DataFrame:
+    old_rows, new_rows = old.rows.withColumnRenamed("content", "old"), new.rows.withColumnRenamed("content", "new")
+    pairs = old_rows.join(new_rows, list(new.keys), "full")
+    if old.layout == new.layout:
         # Most rows are untouched; these are dropped before any of their cells is looked at.
-        pairs = pairs.where("NOT old <=> new")
-    differences = pairs.selectExpr(
-        *keys,
-        "CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'deleted' ELSE 'changed' END AS kind",
-        f"{_cells(old, 'old')} AS old",
-        f"{_cells(new, 'new')} AS new",
-    ).selectExpr(
-        *keys,
-        "kind",
-        *_carried(carry, "IF(kind = 'deleted', old, new)"),
-        f"inline(IF(kind = 'changed', {differing_cells('old', 'new')}, array({NO_CELL})))",
-    )
-    if known is None:
-        return differences
-    same_key = " AND ".join(f"found.{key} = known.{key}" for key in keys)
-    return differences.alias("found").join(known.alias("known"), F.expr(f"{same_key} AND kind = 'new'"), "left_anti")
+        pairs = pairs.where(differ("old", "new"))
+    kind = F.when(F.isnull("old"), "new").when(F.isnull("new"), "deleted").otherwise("changed")
+    opened = pairs.select(*new.keys, kind.alias("kind"), old.cells("old").alias("old"), new.cells("new").alias("new"))
+    return list_differences(opened, new.keys, carry)
 
 
-def _compare_by_value(old: DataFrame, new: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def _compare_by_value(old: State, new: State, carry: Sequence[str]) -> DataFrame:
     """Count each side's values per key and field, then match the counts of values that differ.
 
     Copies fold into one count before anything is joined, and cells that agree are never paired.
     """
-    old_values, _ = materialize(
-        old.selectExpr(*keys, f"explode({_cells(old)}) AS (field_name, old_value)")
+    keys, cells = new.keys, F.col("cells")
+    old_values = materialize(
+        old.rows.select(*keys, F.explode(old.cells("content")).alias("field_name", "old_value"))
         .groupBy(*keys, "field_name", "old_value")
-        .agg(F.expr("count(*) AS old_rows"))
+        .agg(F.count("*").alias("old_rows"))
     )
-    fields = old_values.groupBy(*keys).agg(F.expr("collect_set(field_name) AS fields"))
-    new_values, _ = materialize(
-        lookup(new, fields, keys, "inner")
-        .selectExpr(*keys, "fields", f"{_cells(new)} AS cells")
-        .selectExpr(
-            *keys,
-            *_carried(carry, "cells"),
-            "inline(transform(fields, name -> named_struct('field_name', name, 'new_value', cells[name])))",
-        )
+    old_fields = old_values.groupBy(*keys).agg(F.collect_set("field_name").alias("fields"))
+    distinct_rows = new.rows.groupBy(*keys, "content").count()
+    compared = F.transform("fields", lambda name: record(field_name=name, new_value=cells[name]))
+    new_values = materialize(
+        skew.lookup(distinct_rows, old_fields, keys, "inner")
+        .withColumn("cells", new.cells("content"))
+        .select(*keys, *_carried(cells, carry), "count", F.inline(compared))
         .groupBy(*keys, *carry, "field_name", "new_value")
-        .agg(F.expr("count(*) AS new_rows"))
+        .agg(F.sum("count").alias("new_rows"))
     )
+    copies = F.col("old_rows") * F.col("new_rows")
     changed = (
-        spread_join(old_values, new_values, [*keys, "field_name"])
-        .where("NOT old_value <=> new_value")
-        .selectExpr(
-            *keys, "'changed' AS kind", *carry, "field_name", "old_value", "new_value", "old_rows * new_rows AS copies"
-        )
+        skew.spread_join(old_values, new_values, [*keys, "field_name"])
+        .where(differ("old_value", "new_value"))
+        .select(*keys, F.lit("changed").alias("kind"), *carry, *DIFFERENCE, copies.alias("copies"))
+    )
+    return skew.repeat_rows(changed, "copies")
+
+
+def _unmatched(state: State, kind: str, carry: Sequence[str]) -> DataFrame:
+    """Rows that are known to have no partner, and so need no join."""
+    return state.rows.withColumn("cells", state.cells("content")).select(
+        *state.keys,
+        F.lit(kind).alias("kind"),
+        *_carried(F.col("cells"), carry),
+        *(no_text().alias(column) for column in DIFFERENCE),
     )
-    return repeat_rows(changed, "copies")
 
 
-def _whole_rows(state: DataFrame, kind: str, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    rows = state.selectExpr(*keys, f"{_cells(state)} AS cells")
-    return rows.selectExpr(*keys, f"'{kind}' AS kind", *_carried(carry, "cells"), f"inline(array({NO_CELL}))")
+def _without_known(differences: DataFrame, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return differences
+    return skew.lookup(differences, known.withColumn("kind", F.lit("new")), [*known.columns, "kind"], "left_anti")

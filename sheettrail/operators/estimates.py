@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheettrail.functions.changes import CELL, IS_EDIT, MONTH, seconds_between
+from sheettrail.entities import KEY
+from sheettrail.functions.changes import BY_CELL, has_uuid, is_edit, month
+from sheettrail.functions.columns import seconds_between
 from sheettrail.functions.documents import document_digest
-from sheettrail.operators.cells import IN_TIME_ORDER, identified_edits
+from sheettrail.operators.cells import identified_edits
+from sheettrail.operators.snapshots import SNAPSHOT
 
 # Sketches with 2^14 slots err by about 0.8% (one standard deviation) and are nearly exact on small sets.
 SKETCH_BITS = 14
@@ -18,77 +21,78 @@ QUANTILE_ACCURACY = 2_000
 # With this many counters a value's count is off by less than 0.2% of all rows, in any order of rows.
 VALUE_COUNTERS = 1_000
 
+GAP_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
+
 
 def monthly_key_sketches(log: DataFrame) -> DataFrame:
     """Per entity and month, the number of edits and a HyperLogLog sketch of the uuids edited."""
     return (
-        log.where(f"uuid IS NOT NULL AND {IS_EDIT}")
-        .groupBy("entity", F.expr(f"{MONTH} AS month"))
-        # The sketch would ignore an empty text, but not its hash.
-        .agg(F.expr("count(*) AS change_count"), F.expr(f"hll_sketch_agg(xxhash64(uuid), {SKETCH_BITS}) AS sketch"))
+        log.where(has_uuid() & is_edit())
+        .groupBy("entity", month().alias("month"))
+        .agg(F.count("*").alias("change_count"), F.hll_sketch_agg(_hashed_uuid(), SKETCH_BITS).alias("sketch"))
     )
 
 
 def changed_keys_by_month(sketches: DataFrame) -> DataFrame:
     """Distinct uuids edited in each month and up to it, from the sketches alone."""
-    return sketches.selectExpr(
+    so_far = Window.partitionBy("entity").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sketches.select(
         "entity",
         "month",
         "change_count",
-        "hll_sketch_estimate(sketch) AS month_keys",
-        "hll_sketch_estimate(hll_union_agg(sketch) OVER (PARTITION BY entity ORDER BY month "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS keys_to_date",
+        F.hll_sketch_estimate("sketch").alias("month_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("keys_to_date"),
     )
 
 
 def changed_keys_between(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Edits and distinct uuids edited per entity in any range of months, from the sketches alone."""
+    keys = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        sketches.where(f"month BETWEEN DATE '{first_month}' AND DATE '{last_month}'")
+        sketches.where(F.col("month").between(first_month.isoformat(), last_month.isoformat()))
         .groupBy("entity")
-        .agg(F.expr("sum(change_count) AS change_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS keys"))
+        .agg(F.sum("change_count").alias("change_count"), keys.alias("keys"))
     )
 
 
 def change_gap_quantiles(log: DataFrame) -> DataFrame:
-    """Per field, the median, 90th and 99th percentile of the hours between two changes of one cell."""
-    gap = seconds_between(f"lag(changed_at) {IN_TIME_ORDER}", "changed_at")
+    """Per field, the median, 90th and 99th percentile of the hours between two changes of one cell.
+
+    A cell's set of times has one entry per run at most, however many rows repeat it.
+    """
+    gap = seconds_between(F.get("times", F.col("offset") - 1), "changed_at")
+    quantiles = F.percentile_approx("hours", list(GAP_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         identified_edits(log)
-        .select(*CELL, "changed_at")
-        .distinct()
-        .selectExpr("entity", "field_name", f"double({gap}) / 3600 AS hours")
-        .where("hours IS NOT NULL")
+        .groupBy(*BY_CELL)
+        .agg(F.sort_array(F.collect_set("changed_at")).alias("times"))
+        .select("entity", "field_name", "times", F.posexplode("times").alias("offset", "changed_at"))
+        .where(F.col("offset") > 0)
+        .select("entity", "field_name", (gap.cast("double") / 3600).alias("hours"))
         .groupBy("entity", "field_name")
-        .agg(
-            F.expr("count(*) AS gap_count"),
-            F.expr(f"percentile_approx(hours, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS q"),
-        )
-        .selectExpr("entity", "field_name", "gap_count", "q[0] AS p50_hours", "q[1] AS p90_hours", "q[2] AS p99_hours")
+        .agg(F.count("*").alias("gap_count"), *(quantiles[i].alias(name) for i, name in enumerate(GAP_QUANTILES)))
     )
 
 
 def frequent_values(log: DataFrame, min_share: float) -> DataFrame:
     """The values that make up about ``min_share`` or more of what was written into a field."""
     top = int(1 / min_share) + 2
+    leaders = F.call_function("approx_top_k", "new_value", F.lit(top), F.lit(max(top, VALUE_COUNTERS)))
     return (
-        log.where(f"new_value IS NOT NULL AND {IS_EDIT}")
+        log.where(F.isnotnull("new_value") & is_edit())
         .groupBy("entity", "field_name")
-        .agg(
-            F.expr("count(*) AS field_rows"),
-            F.expr(f"approx_top_k(new_value, {top}, {max(top, VALUE_COUNTERS)}) AS leaders"),
-        )
-        .selectExpr("entity", "field_name", "field_rows", "inline(leaders) AS (new_value, estimated_count)")
-        .where(f"estimated_count >= {min_share} * field_rows")
+        .agg(F.count("*").alias("field_rows"), leaders.alias("leaders"))
+        .select("*", F.inline("leaders").alias("new_value", "estimated_count"))
+        .where(F.col("estimated_count") >= min_share * F.col("field_rows"))
         .select("entity", "field_name", "new_value", "field_rows", "estimated_count")
     )
 
 
 def snapshot_sketches(archive: DataFrame) -> DataFrame:
     """Per snapshot, theta sketches of its set of uuids and of its set of documents."""
-    return archive.groupBy("entity", "snapshot_at").agg(
-        F.expr(f"theta_sketch_agg(IF(uuid IS NULL, NULL, xxhash64(uuid)), {SKETCH_BITS}) AS keys"),
-        F.expr(f"theta_sketch_agg({document_digest()}, {SKETCH_BITS}) AS contents"),
+    return archive.groupBy(*SNAPSHOT).agg(
+        F.theta_sketch_agg(_hashed_uuid(), SKETCH_BITS).alias("keys"),
+        F.theta_sketch_agg(document_digest(), SKETCH_BITS).alias("contents"),
     )
 
 
@@ -99,21 +103,27 @@ def snapshot_overlap(sketches: DataFrame) -> DataFrame:
     between 0 and 1 and is exactly 1 for equal sets. Only sketches are paired, one per snapshot.
     """
 
-    def overlap(sketch: str) -> str:
+    def overlap(sketch: str) -> Column:
         one, other = f"earlier.{sketch}", f"later.{sketch}"
-        common = f"theta_sketch_estimate(theta_intersection({one}, {other}))"
-        apart = " + ".join(f"theta_sketch_estimate(theta_difference({a}, {b}))" for a, b in ((one, other), (other, one)))
-        return f"coalesce(try_divide({common}, {common} + {apart}), 1D)"
+        parts = F.theta_intersection(one, other), F.theta_difference(one, other), F.theta_difference(other, one)
+        sizes = [F.theta_sketch_estimate(part) for part in parts]
+        return F.coalesce(F.try_divide(sizes[0], sum(sizes)), F.lit(1.0))
 
-    in_order = F.expr("earlier.entity = later.entity AND earlier.snapshot_at < later.snapshot_at")
+    earlier_at, later_at = F.col("earlier.snapshot_at"), F.col("later.snapshot_at")
     return (
         sketches.alias("earlier")
-        .join(sketches.alias("later"), in_order)
-        .selectExpr(
-            "earlier.entity",
-            "earlier.snapshot_at AS earlier_at",
-            "later.snapshot_at AS later_at",
-            f"{overlap('keys')} AS key_overlap",
-            f"{overlap('contents')} AS content_overlap",
+        .join(sketches.alias("later"), "entity")
+        .where(earlier_at < later_at)
+        .select(
+            "entity",
+            earlier_at.alias("earlier_at"),
+            later_at.alias("later_at"),
+            overlap("keys").alias("key_overlap"),
+            overlap("contents").alias("content_overlap"),
         )
     )
+
+
+def _hashed_uuid() -> Column:
+    """A sketch would ignore an empty text, but not its hash."""
+    return F.when(has_uuid(), F.xxhash64(KEY))

@@ -6,16 +6,19 @@ logarithm of the longest chain, and each pass is written to shared storage to cu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.entities import ACCOUNTS, CENTERS, KEY
-from sheettrail.functions.changes import HAS_IDENTITY
+from sheettrail.entities import ACCOUNT, ACCOUNTS, CENTER_CODE, CENTERS, KEY
+from sheettrail.functions.changes import has_identity
+from sheettrail.functions.columns import differ, moment
 from sheettrail.functions.text import is_filled
-from sheettrail.operators.business import ACCOUNT, CENTER_CODE, account_name_changes
+from sheettrail.operators.business import account_name_changes
 from sheettrail.operators.skew import lookup
 from sheettrail.operators.snapshots import of_entity
-from sheettrail.sources.files import materialize
+from sheettrail.sources.files import materialize, materialize_counting
 
 
 def resolve_renames(log: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -24,85 +27,98 @@ def resolve_renames(log: DataFrame, accounts: DataFrame) -> DataFrame:
     A name is left through its latest rename, and a chain only goes on through a strictly later
     one, so it cannot loop. Each pass appends the whole known rest of the chain, doubling its reach.
     """
-    latest_first = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - changed_at"
+    latest_first = moment(datetime(1970, 1, 1)) - F.col("changed_at")
     chains = (
         of_entity(account_name_changes(log), ACCOUNTS)
-        .where("old_value <> new_value")
-        .groupBy(F.expr("old_value AS former_name"))
-        .agg(F.expr(f"min(struct({latest_first}, new_value)).new_value AS final_name"), F.expr("max(changed_at) AS left_at"))
-        .selectExpr("*", "1 AS hops", "left_at AS last_renamed_at", "true AS is_open")
-    )
-    goes_on = "is_open AND rest.left_at > last_renamed_at"
-    while True:
-        rests = chains.selectExpr(
-            "former_name AS final_name", "struct(final_name, left_at, hops, last_renamed_at, is_open) AS rest"
+        .where(differ("old_value", "new_value"))
+        .groupBy(F.col("old_value").alias("former_name"))
+        .agg(
+            F.min(F.struct(latest_first, "new_value"))["new_value"].alias("final_name"),
+            F.max("changed_at").alias("left_at"),
         )
-        longer = lookup(chains, rests, ["final_name"]).selectExpr(
-            "former_name",
-            f"IF({goes_on}, rest.final_name, final_name) AS final_name",
-            "left_at",
-            f"IF({goes_on}, hops + rest.hops, hops) AS hops",
-            f"IF({goes_on}, rest.last_renamed_at, last_renamed_at) AS last_renamed_at",
-            f"IF({goes_on}, rest.is_open, false) AS is_open",
-        )
-        chains, counts = materialize(longer, F.expr("count_if(is_open) AS open"))
-        if not counts["open"]:
-            break
-    current = accounts.selectExpr(f"{ACCOUNT} AS final_name", "true AS is_listed").distinct()
-    return lookup(chains, current, ["final_name"]).selectExpr(
-        "former_name", "final_name", "hops", "last_renamed_at", "is_listed IS NOT NULL AS is_current"
+        .withColumns({"hops": F.lit(1), "last_renamed_at": F.col("left_at"), "is_open": F.lit(True)})
+    )
+    open_chains = None
+    while open_chains != 0:
+        chains, open_chains = materialize_counting(_lengthened(chains), F.col("is_open"))
+    current = accounts.select(F.col(ACCOUNT).alias("final_name"), F.lit(True).alias("is_listed")).distinct()
+    return lookup(chains, current, ["final_name"]).select(
+        "former_name", "final_name", "hops", "last_renamed_at", F.isnotnull("is_listed").alias("is_current")
     )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` that an edge between ``a`` and ``b`` links to a smaller one, with its group's smallest as ``root``.
+    """For edges between ``a`` and ``b``, every ``node`` but its group's smallest, with that smallest as ``root``.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014): a node hands its larger neighbours, then its smaller ones, to its smallest
     neighbour, until only stars remain. Neighbours are never gathered, so a hub does no harm.
     """
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    while True:
-        links, _ = materialize(links)
-        ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)")
-        degrees = ends.groupBy("node").agg(F.expr("sum(is_child) AS roots"), F.expr("count(*) AS degree"))
-        if degrees.where("roots > 0 AND degree > 1").isEmpty():
-            return links
-        smallest = links.groupBy(F.expr("node AS root")).agg(F.expr("min(root) AS smallest"))
-        raised = lookup(links, smallest, ["root"]).selectExpr("node", "coalesce(smallest, root) AS root")
-        smallest = raised.groupBy("node").agg(F.expr("min(root) AS smallest"))
-        links = (
-            lookup(raised, smallest, ["node"], "inner")
-            .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
-            .distinct()
-        )
+    downwards = edges.where(differ("a", "b")).select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root")
+    links = materialize(downwards.distinct())
+    while not _are_stars(links):
+        smallest = _smallest_neighbours(links).withColumnRenamed("node", "root")
+        raised = lookup(links, smallest, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
+        handed_over = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+        lowered = lookup(raised, _smallest_neighbours(raised), ["node"], "inner").select(handed_over, "smallest")
+        links = materialize(lowered.toDF("node", "root").distinct())
+    return links
 
 
 def center_identity_groups(log: DataFrame, centers: DataFrame) -> DataFrame:
-    """Every center code with the smallest code of all that shared uuids connect it to.
+    """Every center code with the smallest code of all that shared uuids connect it to, and that group's size.
 
     Each uuid is replaced by its smallest code first, so the search runs on codes alone, and only
     on those few that share a uuid with another.
     """
-    codes = f"explode(array({CENTER_CODE}, IF(field_name = '{CENTER_CODE}', old_value, NULL))) AS code"
-    links, _ = materialize(
+    codes = F.array(CENTER_CODE, F.when(F.col("field_name") == CENTER_CODE, F.col("old_value")))
+    links = materialize(
         of_entity(log, CENTERS)
-        .selectExpr(KEY, codes)
+        .select(KEY, F.explode(codes).alias(CENTER_CODE))
         .union(centers.select(KEY, CENTER_CODE))
-        .where(f"{HAS_IDENTITY} AND {is_filled('code')}")
+        .where(has_identity() & is_filled(CENTER_CODE))
         .distinct()
     )
-    anchors = links.groupBy(KEY).agg(F.expr("min(code) AS anchor"))
-    anchored = lookup(links, anchors, [KEY], "inner")
-    roots = connected_components(anchored.selectExpr("code AS a", "anchor AS b"))
+    anchored = lookup(links, links.groupBy(KEY).agg(F.min(CENTER_CODE).alias("anchor")), [KEY], "inner")
+    roots = connected_components(anchored.select(CENTER_CODE, "anchor").toDF("a", "b"))
     members = (
-        anchored.groupBy("code")
-        .agg(F.expr("count_if(code = anchor) AS uuids"))
-        .join(roots.withColumnRenamed("node", "code"), "code", "left")
-        .selectExpr(f"code AS {CENTER_CODE}", "coalesce(root, code) AS group_key", "uuids")
+        anchored.groupBy(CENTER_CODE)
+        .agg(F.count_if(F.col(CENTER_CODE) == F.col("anchor")).alias("uuids"))
+        .join(roots.withColumnRenamed("node", CENTER_CODE), CENTER_CODE, "left")
+        .withColumn("group_key", F.coalesce("root", CENTER_CODE))
     )
-    sizes = members.groupBy("group_key").agg(F.expr("count(*) AS code_count"), F.expr("sum(uuids) AS uuid_count"))
-    listed = members.join(centers.selectExpr(CENTER_CODE, "true AS is_listed"), CENTER_CODE, "left")
-    return lookup(listed, sizes, ["group_key"], "inner").selectExpr(
-        CENTER_CODE, "group_key", "code_count", "uuid_count", "is_listed IS NOT NULL AS is_current"
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("code_count"), F.sum("uuids").alias("uuid_count"))
+    listed = members.join(centers.select(CENTER_CODE, F.lit(True).alias("is_listed")), CENTER_CODE, "left")
+    return lookup(listed, sizes, ["group_key"], "inner").select(
+        CENTER_CODE, "group_key", "code_count", "uuid_count", F.isnotnull("is_listed").alias("is_current")
     )
+
+
+def _lengthened(chains: DataFrame) -> DataFrame:
+    """Each open chain joined to the chain that starts at its end; one that has no such rest is closed."""
+    whole_chain = F.struct("final_name", "left_at", "hops", "last_renamed_at", "is_open")
+    rests = chains.select("former_name", whole_chain).toDF("final_name", "rest")
+    rest = F.col("rest")
+    goes_on = F.col("is_open") & (rest["left_at"] > F.col("last_renamed_at"))
+
+    def extended(value: Column, otherwise: Column) -> Column:
+        return F.when(goes_on, value).otherwise(otherwise)
+
+    ends = {
+        "final_name": extended(rest["final_name"], F.col("final_name")),
+        "hops": F.col("hops") + extended(rest["hops"], F.lit(0)),
+        "last_renamed_at": extended(rest["last_renamed_at"], F.col("last_renamed_at")),
+        "is_open": extended(rest["is_open"], F.lit(False)),
+    }
+    return lookup(chains, rests, ["final_name"]).withColumns(ends).drop("rest")
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a root has no other link."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    return degrees.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).isEmpty()

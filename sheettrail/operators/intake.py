@@ -1,27 +1,24 @@
 """Checks on pulls before they are loaded: headers, primary keys, deletions and cell quality.
 
-The checks over many pulls take the table of headers and the table of rows, and read the rows once.
+The checks over many pulls take the table of headers and the table of rows. What a header means is
+worked out once per pull and joined to the rows, so all pulls are checked in the same pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ENTITIES, KEY, Entity
-from sheettrail.functions.sql import by_value, text, texts
+from sheettrail.functions.changes import has_uuid
+from sheettrail.functions.columns import by_value, no_text, record, sum_if
 from sheettrail.functions.text import BLANK, cell_at, cleaned_header, has_data
 from sheettrail.operators.keys import main_keys
 from sheettrail.operators.skew import broadcast_if_small, lookup
 from sheettrail.sources.pulls import Pull
 
-_NAMES = f"transform(header, entry -> {cleaned_header('entry')}) AS names"
-_COLLIDES = "size(filter(names, other -> other = {name})) > 1"
-_PRIMARY_KEY = by_value("worksheet", {e.name: text(e.primary_key) for e in ENTITIES if e.primary_key})
-_KEY_VALUE = f"IF(key_position >= 0, {cell_at('key_position')}, NULL) AS key_value"
-
 
 def refusal_reason(pull: Pull, entity: Entity, columns: Sequence[str], blank: str | None = BLANK) -> str | None:
     """Why a pull can't be loaded into a table with these columns, or None if it can."""
@@ -33,80 +30,79 @@ def refusal_reason(pull: Pull, entity: Entity, columns: Sequence[str], blank: st
 
 
 def primary_key_problem(pull: Pull, entity: Entity, blank: str | None = BLANK) -> str | None:
-    """One way in which a pull would break the entity's primary key, or None."""
-    if entity.primary_key is None:
-        return None
-    holders = pull.data_rows.selectExpr(f"{pull.value(entity.primary_key, blank)} AS value").groupBy("value").count()
-    broken = holders.where("value IS NULL OR `count` > 1").head()
-    if broken is None:
+    """The worst way in which a pull would break the entity's primary key, or None."""
+    key = entity.primary_key
+    if key is None:
         return None
-    return f"the primary key {entity.primary_key} is {broken.value!r} in {broken['count']} rows"
+    holders = pull.as_table([key], blank).groupBy(key).count()
+    worst = holders.where(F.isnull(key) | (F.col("count") > 1)).orderBy(F.desc("count"), key).head()
+    return worst and f"the primary key {key} is {worst[key]!r} in {worst['count']} rows"
 
 
 def normalize_headers(headers: DataFrame) -> DataFrame:
     """One row per header entry, with its column name and whether another entry gives the same."""
-    entries = headers.selectExpr("pull_id", "worksheet", "header", _NAMES).selectExpr(
-        "*", "posexplode(header) AS (offset, raw_header)"
-    )
-    return entries.selectExpr(
-        "pull_id",
-        "offset + 1 AS position",
-        "worksheet",
-        "raw_header",
-        "names[offset] AS column_name",
-        f"{_COLLIDES.format(name='names[offset]')} AS collides",
+    name = F.get("names", "offset")
+    return (
+        _with_names(headers)
+        .select("*", F.posexplode("header").alias("offset", "raw_header"))
+        .select(
+            "pull_id",
+            (F.col("offset") + 1).alias("position"),
+            "worksheet",
+            "raw_header",
+            name.alias("column_name"),
+            _collides(name).alias("collides"),
+        )
     )
 
 
-def validate_pulls(headers: DataFrame, rows: DataFrame) -> DataFrame:
-    """For every pull, its row counts, header problems and key violations, and whether it would load."""
+def validate_pulls(headers: DataFrame, rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """For every pull, its row counts, header problems and key violations, and whether it would load.
+
+    Key violations are null where the header is at fault, since the key's column is then in doubt.
+    """
+    is_data = F.col("is_data")
     counts = (
-        _with_layout(rows, headers, _PRIMARY_KEY)
-        .selectExpr("pull_id", "has_key", f"{has_data('width')} AS is_data", _KEY_VALUE)
-        .groupBy("pull_id", "has_key", "is_data", "key_value")
-        .agg(F.expr("count(*) AS holders"))
+        _with_key(rows, headers, _primary_key(entities))
+        .groupBy("pull_id", "needs_key", "is_data", "key_value")
+        .agg(F.count("*").alias("rows_with_key"))
         .groupBy("pull_id")
         .agg(
-            F.expr("sum(IF(is_data, holders, 0)) AS data_rows"),
-            F.expr("sum(IF(is_data, 0, holders)) AS blank_rows"),
-            F.expr("sum(IF(is_data AND has_key AND (holders > 1 OR key_value IS NULL), holders, 0)) AS violations"),
+            sum_if(is_data, "rows_with_key").alias("data_rows"),
+            sum_if(~is_data, "rows_with_key").alias("blank_rows"),
+            sum_if(is_data & F.col("needs_key") & _breaks_key(), "rows_with_key").alias("key_violations"),
         )
     )
-    columns = by_value("worksheet", {e.name: f"array({texts(e.columns)})" for e in ENTITIES}, "array()")
-    checked = headers.selectExpr("pull_id", "worksheet", _NAMES, f"{columns} AS columns").selectExpr(
-        "pull_id",
-        "worksheet",
-        "size(filter(names, name -> NOT array_contains(columns, name))) AS unknown_headers",
-        f"size(filter(names, name -> {_COLLIDES.format(name='name')})) AS colliding_headers",
-        "size(array_except(columns, names)) AS missing_columns",
-    )
-    headers_fit = "unknown_headers = 0 AND colliding_headers = 0"
-    return checked.join(counts, "pull_id", "left").selectExpr(
-        "pull_id",
-        "worksheet",
-        "coalesce(data_rows, 0) AS data_rows",
-        "coalesce(blank_rows, 0) AS blank_rows",
-        "unknown_headers",
-        "colliding_headers",
-        "missing_columns",
-        f"IF({headers_fit}, coalesce(violations, 0), NULL) AS key_violations",
-        f"{headers_fit} AND coalesce(violations, 0) = 0 AS accepted",
+    columns = by_value("worksheet", {entity.name: F.lit(list(entity.columns)) for entity in entities}, F.array())
+    problems = {
+        "unknown_headers": F.size(F.filter("names", lambda name: ~F.array_contains(columns, name))),
+        "colliding_headers": F.size(F.filter("names", _collides)),
+        "missing_columns": F.size(F.array_except(columns, "names")),
+    }
+    header_fits = F.col("unknown_headers") + F.col("colliding_headers") == 0
+    return (
+        _with_names(headers)
+        .withColumns(problems)
+        .join(counts, "pull_id", "left")
+        .fillna(0)
+        .select(
+            "pull_id",
+            "worksheet",
+            "data_rows",
+            "blank_rows",
+            *problems,
+            F.when(header_fits, F.col("key_violations")).alias("key_violations"),
+            (header_fits & (F.col("key_violations") == 0)).alias("accepted"),
+        )
     )
 
 
-def primary_key_violations(headers: DataFrame, rows: DataFrame) -> DataFrame:
+def primary_key_violations(headers: DataFrame, rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The rows, with their raw cells, whose primary key is missing or shared within their pull."""
-    keyed = (
-        _with_layout(rows, headers.where(f"{_PRIMARY_KEY} IS NOT NULL"), _PRIMARY_KEY)
-        .where(has_data("width"))
-        .selectExpr("pull_id", "row_no", "worksheet", "cells", _KEY_VALUE)
-    )
-    broken = (
-        keyed.groupBy("pull_id", "key_value")
-        .agg(F.expr("count(*) AS rows_with_key"))
-        .where("rows_with_key > 1 OR key_value IS NULL")
-    )
-    violations = lookup(keyed, broken, ["pull_id", "key_value"], "inner", nulls_match=True)
+    key, holder = _primary_key(entities), ["pull_id", "key_value"]
+    keyed = _with_key(rows, headers.where(key.isNotNull()), key).where("is_data")
+    broken = keyed.groupBy(*holder).agg(F.count("*").alias("rows_with_key")).where(_breaks_key())
+    violations = lookup(keyed, broken, holder, "inner", nulls_match=True)
     return violations.select("pull_id", "row_no", "worksheet", "key_value", "rows_with_key", "cells")
 
 
@@ -114,87 +110,115 @@ def mass_deletion_check(
     headers: DataFrame, rows: DataFrame, mains: Mapping[Entity, DataFrame], max_lost_share: float
 ) -> DataFrame:
     """For every pull, how many of its main table's uuids it would lose, and whether to hold it back."""
-    current = main_keys(mains).where("uuid IS NOT NULL").distinct().selectExpr("entity AS worksheet", KEY)
+    current = main_keys(mains).where(has_uuid()).distinct().withColumnRenamed("entity", "worksheet")
     pulled = (
-        _with_layout(rows, headers, text(KEY))
-        .where(f"key_position >= 0 AND {has_data('width')}")
-        .selectExpr("pull_id", "worksheet", f"{cell_at('key_position')} AS uuid")
+        _with_key(rows, headers, F.lit(KEY))
+        .where("is_data")
+        .select("pull_id", "worksheet", F.col("key_value").alias(KEY))
         .distinct()
     )
     matches = (
-        pulled.join(current.selectExpr("*", "true AS is_current"), ["worksheet", KEY], "left")
+        pulled.join(current.withColumn("is_current", F.lit(True)), [KEY, "worksheet"], "left")
         .groupBy("pull_id")
-        .agg(F.expr("count(is_current) AS kept"), F.expr("count_if(is_current IS NULL) AS added"))
+        .agg(F.count("is_current").alias("kept_keys"), (F.count(KEY) - F.count("is_current")).alias("added_keys"))
     )
-    sizes = current.groupBy("worksheet").agg(F.expr("count(*) AS size"))
-    counts = headers.join(sizes, "worksheet", "left").join(matches, "pull_id", "left").selectExpr(
-        "pull_id",
-        "worksheet",
-        "coalesce(size, 0) AS main_keys",
-        "coalesce(size, 0) - coalesce(kept, 0) AS lost_keys",
-        "coalesce(added, 0) AS added_keys",
+    sizes = current.groupBy("worksheet").agg(F.count("*").alias("main_keys"))
+    lost_keys = F.col("main_keys") - F.col("kept_keys")
+    lost_share = F.coalesce(F.try_divide(lost_keys, "main_keys"), F.lit(0.0))
+    return (
+        headers.join(sizes, "worksheet", "left")
+        .join(matches, "pull_id", "left")
+        .fillna(0)
+        .select(
+            "pull_id",
+            "worksheet",
+            "main_keys",
+            lost_keys.alias("lost_keys"),
+            "added_keys",
+            lost_share.alias("lost_share"),
+            (lost_share > max_lost_share).alias("hold"),
+        )
     )
-    share = "IF(main_keys = 0, 0D, lost_keys / main_keys)"
-    return counts.selectExpr("*", f"{share} AS lost_share", f"{share} > {float(max_lost_share)}D AS hold")
 
 
 def profile_columns(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Blank, error and padded cells, distinct values and the longest cell under every header entry."""
-    widths = broadcast_if_small(headers.selectExpr("pull_id", "size(header) AS width"))
-    padded_row = "concat(slice(cells, 1, width), array_repeat('', width - size(cells)))"
+    widths = broadcast_if_small(headers.select("pull_id", F.size("header").alias("width")))
+    full_row = F.concat(F.slice("cells", 1, "width"), F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
+    value = F.col("value")
     profiles = (
         rows.join(widths, "pull_id")
         .where(has_data("width"))
-        .selectExpr("pull_id", f"posexplode({padded_row}) AS (offset, value)")
-        .groupBy("pull_id", "offset", F.expr("nullif(value, '') AS value"))
-        .agg(F.expr("count(*) AS cells"))
+        .select("pull_id", F.posexplode(full_row).alias("offset", "value"))
+        .groupBy("pull_id", "offset", F.nullif(value, F.lit("")).alias("value"))
+        .count()
         .groupBy("pull_id", "offset")
         .agg(
-            F.expr("sum(IF(value IS NULL, cells, 0)) AS blank_cells"),
-            F.expr("sum(IF(value IS NULL, 0, cells)) AS filled_cells"),
-            F.expr("sum(IF(startswith(value, '#'), cells, 0)) AS error_cells"),
-            F.expr("sum(IF(startswith(value, ' ') OR endswith(value, ' '), cells, 0)) AS padded_cells"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("max(length(value)) AS max_length"),
+            sum_if(value.isNull(), "count").alias("blank_cells"),
+            sum_if(value.isNotNull(), "count").alias("filled_cells"),
+            sum_if(value.startswith("#"), "count").alias("error_cells"),
+            sum_if(value.startswith(" ") | value.endswith(" "), "count").alias("padded_cells"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
         )
     )
-    entries = headers.selectExpr("pull_id", "posexplode(header) AS (offset, raw_header)")
-    measures = (f"coalesce({name}, 0) AS {name}" for name in profiles.columns[2:])
-    return entries.join(profiles, ["pull_id", "offset"], "left").selectExpr(
-        "pull_id", "offset + 1 AS position", "raw_header", *measures
+    return (
+        headers.select("pull_id", F.posexplode("header").alias("offset", "raw_header"))
+        .join(profiles, ["pull_id", "offset"], "left")
+        .fillna(0)
+        .withColumn("offset", F.col("offset") + 1)
+        .withColumnRenamed("offset", "position")
     )
 
 
 def added_cells(headers: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per data row and column outside ``columns``. Pulls with colliding headers are skipped."""
-    added = f"filter(names, name -> name <> '' AND name NOT IN ({texts(columns)}))"
+    added = F.array_except("names", F.lit(["", *columns]))
     layouts = (
-        headers.selectExpr("pull_id", _NAMES)
-        .where(f"NOT exists(names, name -> name <> '' AND {_COLLIDES.format(name='name')})")
-        .selectExpr(
-            "pull_id",
-            "size(names) AS width",
-            f"{_position(text(KEY))} AS key_position",
-            f"transform({added}, name -> named_struct('column_name', name, 'offset', {_position('name')})) AS added",
-        )
-        .where("size(added) > 0")
+        _with_names(headers)
+        .where((F.size(added) > 0) & ~F.exists("names", lambda name: (name != "") & _collides(name)))
+        .withColumn("added", F.transform(added, lambda name: record(column_name=name, offset=_position(name))))
     )
     return (
-        rows.join(broadcast_if_small(layouts), "pull_id")
-        .where(has_data("width"))
-        .selectExpr("pull_id", "row_no", "cells", _KEY_VALUE, "inline(added)")
-        .selectExpr("pull_id", "row_no", "column_name", "key_value AS uuid", f"{cell_at('offset')} AS value")
+        _with_key(rows, layouts, F.lit(KEY), "added")
+        .where("is_data")
+        .select("pull_id", "row_no", "cells", F.col("key_value").alias(KEY), F.inline("added"))
+        .select("pull_id", "row_no", "column_name", KEY, cell_at("offset").alias("value"))
     )
 
 
-def _position(name: str) -> str:
+def _with_names(headers: DataFrame) -> DataFrame:
+    return headers.withColumn("names", F.transform("header", cleaned_header))
+
+
+def _collides(name: Column) -> Column:
+    return F.size("names") - F.size(F.array_remove("names", name)) > 1
+
+
+def _position(name: Column) -> Column:
     """Where the first header entry with a name stands, counted from 0; -1 if there is none."""
-    return f"CAST(coalesce(array_position(names, {name}), 0) - 1 AS INT)"
+    return F.array_position("names", name).cast("int") - 1
+
+
+def _primary_key(entities: Sequence[Entity]) -> Column:
+    keys = {entity.name: entity.primary_key for entity in entities if entity.primary_key}
+    return by_value("worksheet", keys, no_text())
 
 
-def _with_layout(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
-    """Rows with their pull's ``worksheet`` and ``width``, and the ``key_position`` of the column ``key``."""
-    layouts = headers.selectExpr("pull_id", "worksheet", _NAMES).selectExpr(
-        "pull_id", "worksheet", "size(names) AS width", f"{key} IS NOT NULL AS has_key", f"{_position(key)} AS key_position"
+def _breaks_key() -> Column:
+    return (F.col("rows_with_key") > 1) | F.isnull("key_value")
+
+
+def _with_key(rows: DataFrame, headers: DataFrame, key: Column, *keep: str) -> DataFrame:
+    """Rows with whether they are data, and their ``key_value`` in the column that ``key`` names, if there is one."""
+    layouts = _with_names(headers).select(
+        "pull_id",
+        "worksheet",
+        F.size("names").alias("width"),
+        key.isNotNull().alias("needs_key"),
+        _position(key).alias("key_position"),
+        *keep,
+    )
+    return rows.join(broadcast_if_small(layouts), "pull_id").withColumns(
+        {"is_data": has_data("width"), "key_value": F.when(F.col("key_position") >= 0, cell_at("key_position"))}
     )
-    return rows.join(broadcast_if_small(layouts), "pull_id")

@@ -9,48 +9,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, LABELS, Entity
-from sheettrail.functions.changes import HAS_IDENTITY, IS_DELETION, IS_EDIT, IS_NEW
-from sheettrail.functions.documents import document_cells, document_fields, row_cells
-from sheettrail.functions.sql import by_value, quoted, text, texts
+from sheettrail.functions.changes import BY_CELL, BY_ROW, CELL, ROW, has_identity, has_uuid, is_edit, is_new
+from sheettrail.functions.columns import differ, no_text, quoted, sum_if
+from sheettrail.functions.documents import document_fields, document_row
 from sheettrail.functions.text import BLANK
-from sheettrail.operators.diff import compare_states, tables_state
+from sheettrail.operators.diff import compare_states, snapshot_state, table_columns, table_state, tables_state
 from sheettrail.operators.skew import lookup
-from sheettrail.operators.snapshots import Timeline
+from sheettrail.operators.snapshots import Timeline, of_entity
 
-ROW_KEY = ("entity", KEY)
 
-
-def main_keys(mains: Mapping[Entity, DataFrame], display: bool = False) -> DataFrame:
-    """The entity and uuid of every main-table row, and its ``display_value`` if asked for."""
-    frames = (
-        rows.selectExpr(f"{text(e.name)} AS entity", KEY, *([f"{e.display} AS display_value"] if display else []))
-        for e, rows in mains.items()
-    )
-    return reduce(DataFrame.union, frames)
+def main_keys(mains: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The entity and uuid of every main-table row."""
+    keys = (table.select(F.lit(entity.name).alias("entity"), KEY) for entity, table in mains.items())
+    return reduce(DataFrame.union, keys)
 
 
 def join_key_quality(mains: Mapping[Entity, DataFrame], baseline: DataFrame) -> DataFrame:
-    """Per entity: null, blank and repeated uuids, and the row pairs that a comparison would meet."""
-    names = texts(entity.name for entity in mains)
+    """Per entity: null, blank and repeated uuids, and the row pairs that a comparison with ``baseline`` meets."""
     # A row that counts on neither side makes an entity appear even if its tables are empty.
-    placeholders = baseline.sparkSession.sql(f"SELECT explode(array({names})), CAST(NULL AS STRING), 0, 0")
-    per_key = (
-        main_keys(mains)
-        .selectExpr("*", "1 AS in_main", "0 AS in_snapshot")
-        .union(baseline.where(f"entity IN ({names})").selectExpr(*ROW_KEY, "0", "1"))
-        .union(placeholders)
-        .groupBy(*ROW_KEY)
-        .agg(F.expr("sum(in_main) AS m"), F.expr("sum(in_snapshot) AS n"))
+    names = F.explode(F.lit([entity.name for entity in mains]))
+    sides = (
+        main_keys(mains).withColumn("side", F.lit("main")),
+        of_entity(baseline, *mains).select(*ROW, F.lit("snapshot")),
+        baseline.sparkSession.range(0, 1, numPartitions=1).select(names, no_text(), F.lit("neither")),
     )
-    return per_key.groupBy("entity").agg(
-        F.expr("sum(m) AS row_count"),
-        F.expr("sum(IF(uuid IS NULL, m, 0)) AS null_keys"),
-        F.expr(f"sum(IF(uuid = '{BLANK}', m, 0)) AS nan_keys"),
-        F.expr("count_if(uuid IS NOT NULL AND m > 0) AS distinct_keys"),
-        F.expr("count_if(uuid IS NOT NULL AND m > 1) AS repeated_keys"),
-        F.expr("max(IF(uuid IS NULL, 0, m)) AS max_rows_per_key"),
-        F.expr("count_if(uuid IS NOT NULL AND m > 0 AND n > 0) AS matched_keys"),
-        F.expr("sum(IF(uuid IS NULL, 0, m * n)) AS matched_pairs"),
+    keys = (
+        reduce(DataFrame.union, sides)
+        .groupBy(*BY_ROW)
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("main", "snapshot")))
+    )
+    main, pairs = F.col("main"), F.col("main") * F.col("snapshot")
+    return keys.groupBy("entity").agg(
+        F.sum(main).alias("row_count"),
+        sum_if(~has_uuid(), main).alias("null_keys"),
+        sum_if(F.col(KEY) == BLANK, main).alias("nan_keys"),
+        F.count_if(has_uuid() & (main > 0)).alias("distinct_keys"),
+        F.count_if(has_uuid() & (main > 1)).alias("repeated_keys"),
+        F.max(F.when(has_uuid(), main).otherwise(0)).alias("max_rows_per_key"),
+        F.count_if(has_uuid() & (pairs > 0)).alias("matched_keys"),
+        sum_if(has_uuid(), pairs).alias("matched_pairs"),
     )
 
 
@@ -59,96 +56,126 @@ def phantom_changes(mains: Mapping[Entity, DataFrame]) -> DataFrame:
 
     Of a uuid's n * n ordered row pairs, those within one value agree, so counting values is enough.
     """
-    repeated = main_keys(mains).where("uuid IS NOT NULL").groupBy(*ROW_KEY).count().where("`count` > 1")
+    state = tables_state(mains)
+    repeated = main_keys(mains).where(has_uuid()).groupBy(*BY_ROW).count().where(F.col("count") > 1)
+    # The squares may be too large for a bigint even when their difference is not.
+    holders = F.col("count").cast("decimal(18)")
+    phantom_rows = F.sum(holders) * F.sum(holders) - F.sum(holders * holders)
     return (
-        lookup(tables_state(mains), repeated, ROW_KEY, "left_semi")
-        .selectExpr(*ROW_KEY, "explode(content) AS (field_name, value)")
-        .groupBy(*ROW_KEY, "field_name", "value")
-        .agg(F.expr("count(*) AS holders"))
-        .groupBy(*ROW_KEY, "field_name")
+        lookup(state.rows, repeated, BY_ROW, "left_semi")
+        .select(*ROW, F.explode(state.cells("content")).alias("field_name", "value"))
+        .groupBy(*BY_CELL, "value")
+        .count()
+        .groupBy(*CELL)
         .agg(
-            F.expr("sum(holders) AS row_count"),
-            F.expr("count(*) AS distinct_values"),
-            F.expr(
-                "CAST(sum(CAST(holders AS DECIMAL(18))) * sum(holders) - sum(CAST(holders AS DECIMAL(18)) * holders) "
-                "AS BIGINT) AS phantom_rows"
-            ),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_values"),
+            phantom_rows.cast("bigint").alias("phantom_rows"),
         )
-        .where("distinct_values > 1")
+        .where(F.col("distinct_values") > 1)
     )
 
 
 def new_and_returning_rows(mains: Mapping[Entity, DataFrame], archive: DataFrame) -> DataFrame:
     """Main-table rows whose uuid the newest snapshot lacks, with when it was last archived, if ever."""
-    last_seen = archive.groupBy(*ROW_KEY).agg(F.expr("max(snapshot_at) AS last_archived_at"))
+    rows = (
+        table.select(F.lit(entity.name).alias("entity"), KEY, F.col(entity.display).alias("display_value"))
+        for entity, table in mains.items()
+    )
+    last_seen = archive.groupBy(*BY_ROW).agg(F.max("snapshot_at").alias("last_archived_at"))
+    is_returning = F.isnotnull("last_archived_at")
     return (
-        lookup(main_keys(mains, display=True), last_seen, ROW_KEY)
-        .where(f"last_archived_at IS NULL OR last_archived_at < {Timeline(archive).newest_time()}")
-        .selectExpr(*ROW_KEY, "display_value", "last_archived_at IS NOT NULL AS is_returning", "last_archived_at")
+        lookup(reduce(DataFrame.union, rows), last_seen, BY_ROW)
+        .where(~is_returning | (F.col("last_archived_at") < Timeline(archive).newest_column()))
+        .select(*ROW, "display_value", is_returning.alias("is_returning"), "last_archived_at")
     )
 
 
 def unlogged_added_fields(mains: Mapping[Entity, DataFrame], baseline: DataFrame) -> DataFrame:
     """Values in columns that none of the uuid's documents has, which a comparison therefore skips."""
-    columns = by_value("entity", {e.name: f"array({texts(rows.columns)})" for e, rows in mains.items()}, "array()")
     # The null entry counts the uuid's documents: a field is unlogged if that many lack it.
-    lacking = f"array_append(array_except({columns}, {document_fields()}), NULL)"
+    lacking = F.array_append(F.array_except(table_columns(mains), document_fields()), no_text())
     unlogged = (
-        baseline.where("uuid IS NOT NULL")
-        .selectExpr(*ROW_KEY, f"explode({lacking}) AS field_name")
-        .groupBy(*ROW_KEY, "field_name")
-        .agg(F.expr("count(*) AS documents"))
-        .withColumn("all_documents", F.max("documents").over(Window.partitionBy(*ROW_KEY)))
-        .where("field_name IS NOT NULL AND documents = all_documents")
-        .groupBy(*ROW_KEY)
-        .agg(F.expr("collect_list(field_name) AS fields"))
+        baseline.where(has_uuid())
+        .select(*ROW, F.explode(lacking).alias("field_name"))
+        .groupBy(*BY_CELL)
+        .count()
+        .withColumn("documents", F.max("count").over(Window.partitionBy(*BY_ROW)))
+        .where(F.isnotnull("field_name") & (F.col("count") == F.col("documents")))
+        .groupBy(*BY_ROW)
+        .agg(F.collect_list("field_name").alias("fields"))
     )
-    return (
-        lookup(tables_state(mains), unlogged, ROW_KEY, "inner")
-        .selectExpr(
-            *ROW_KEY,
-            "explode(map_filter(content, (name, value) -> value IS NOT NULL AND array_contains(fields, name))) "
-            "AS (field_name, new_value)",
-        )
+    state = tables_state(mains)
+    missed = F.map_filter(
+        state.cells("content"), lambda name, value: value.isNotNull() & F.array_contains("fields", name)
     )
+    rows = lookup(state.rows, unlogged, BY_ROW, "inner")
+    return rows.select(*ROW, F.explode(missed).alias("field_name", "new_value"))
 
 
 def count_whole_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows of two tables with the same columns, with their ``old_count`` and ``new_count``."""
-    sides = old.selectExpr("*", "true AS _is_old").unionByName(new.selectExpr("*", "false AS _is_old"))
+    sides = old.withColumn("_is_old", F.lit(True)).unionByName(new.withColumn("_is_old", F.lit(False)))
     return sides.groupBy(*map(quoted, new.columns)).agg(
-        F.expr("count_if(_is_old) AS old_count"), F.expr("count_if(NOT _is_old) AS new_count")
+        F.count_if("_is_old").alias("old_count"), F.count_if(~F.col("_is_old")).alias("new_count")
     )
 
 
 def diff_whole_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that two tables hold a different number of times. No key is needed."""
-    return count_whole_rows(old, new).where("old_count <> new_count")
+    return count_whole_rows(old, new).where(F.col("old_count") != F.col("new_count"))
 
 
 def diff_by_column(snapshot: DataFrame, main: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
-    """Compare a snapshot with a table on a column other than uuid, leaving out the fields in ``ignore``."""
-    compared = f"map_filter(cells, (name, value) -> name NOT IN ({texts(ignore)}))" if ignore else "cells"
-    old = (
-        snapshot.selectExpr(f"explode(array({document_cells()})) AS cells")
-        .selectExpr(f"cells[{text(key)}] AS {key}", f"{compared} AS content")
-        .where(f"{key} IS NOT NULL")
+    """Compare a snapshot with a table on a column other than uuid.
+
+    Documents without that key and the fields in ``ignore`` are left out.
+    """
+    old = snapshot_state(snapshot.withColumn(key, document_row([key])[key]), [key])
+    kind = F.col("kind")
+    is_wanted = (
+        F.when(kind == "changed", ~F.col("field_name").isin(*ignore))
+        .when(kind == "deleted", F.isnotnull(key))
+        .otherwise(True)
+    )
+    return compare_states(old, table_state(main, [key])).where(is_wanted)
+
+
+def merge_actions(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
+    """Per primary key, the ``action`` that takes the old table to the new: insert, update, delete or keep.
+
+    Each comes with its number of ``changed_fields`` and its display value. Only inserts and updates
+    carry the new row as ``content``.
+    """
+    key = entity.primary_key
+    if key is None:
+        raise ValueError(f"{entity.name} has no primary key to merge on")
+    pairs = old.select(key, F.struct("*").alias("old")).join(new.select(key, F.struct("*").alias("new")), key, "full")
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(differ("old", "new"), "update")
+        .otherwise("keep")
+    )
+    differing = F.array_remove(F.zip_with(F.array("old.*"), F.array("new.*"), differ), False)
+    return pairs.select(
+        key,
+        action.alias("action"),
+        F.when(action == "keep", 0).when(action == "update", F.size(differing)).alias("changed_fields"),
+        F.coalesce("new", "old")[entity.display].alias(entity.display),
+        F.when(differ("old", "new"), F.col("new")).alias("content"),
     )
-    return compare_states(old, main.selectExpr(key, f"{row_cells(main.columns)} AS content"), [key])
 
 
 def rekeyed_rows(log: DataFrame) -> DataFrame:
     """Deletions and new rows of one run that look alike and have exactly one uuid on each side."""
-    deleted, new = f"IF({IS_DELETION}, uuid, NULL)", f"IF({IS_NEW}, uuid, NULL)"
+    old_uuid, new_uuid = F.when(~is_new(), F.col(KEY)), F.when(is_new(), F.col(KEY))
+    is_certain = (F.min(old_uuid) == F.max(old_uuid)) & (F.min(new_uuid) == F.max(new_uuid))
     return (
-        log.where(f"NOT {IS_EDIT} AND {HAS_IDENTITY}")
-        .withColumn("display_value", F.expr(f"IF({IS_NEW}, new_value, old_value)"))
-        .groupBy("entity", "changed_at", "display_value", *LABELS)
-        .agg(
-            F.expr(f"min({deleted}) AS old_uuid"),
-            F.expr(f"min({new}) AS new_uuid"),
-            F.expr(f"min({deleted}) = max({deleted}) AND min({new}) = max({new}) AS is_certain"),
-        )
-        .where("is_certain AND old_uuid <> new_uuid")
+        log.where(~is_edit() & has_identity())
+        .withColumn("display_value", F.when(is_new(), F.col("new_value")).otherwise(F.col("old_value")))
+        .groupBy("display_value", "entity", "changed_at", *LABELS)
+        .agg(F.min(old_uuid).alias("old_uuid"), F.min(new_uuid).alias("new_uuid"), is_certain.alias("is_certain"))
+        .where(F.col("is_certain") & (F.col("old_uuid") != F.col("new_uuid")))
         .select("entity", "changed_at", "old_uuid", "new_uuid", "display_value")
     )

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
-from sheettrail.functions.changes import HAS_IDENTITY, IS_DELETION, IS_NEW, seconds_between
-from sheettrail.functions.documents import document_row
-from sheettrail.functions.sql import texts
+from sheettrail.functions.changes import has_identity, is_deletion, is_new
+from sheettrail.functions.columns import moment, no_text, record
 from sheettrail.functions.text import BLANK, letters_and_numbers
 from sheettrail.operators.skew import lookup
+from sheettrail.operators.snapshots import as_table
 from sheettrail.sources.files import materialize
 
-# The details that are compared: the column of each, and the points for agreeing in it.
+
+class Detail(NamedTuple):
+    """A column that two rows are compared in, and the points for agreeing in it."""
+
+    column: str
+    points: float
+
+
 DETAILS = {
-    "profile": ("prospect_linkedin_url", 8.0),
-    "email": ("prospect_email", 7.0),
-    "name": ("prospect_full_name", 5.0),
-    "first_name": ("prospect_first_name", 2.0),
-    "last_name": ("prospect_last_name", 2.0),
-    "account": ("account_global_legal_name", 1.0),
-    "center": ("center_name", 1.0),
-    "title": ("prospect_title", 1.0),
-    "city": ("prospect_city", 0.5),
+    "profile": Detail("prospect_linkedin_url", 8.0),
+    "email": Detail("prospect_email", 7.0),
+    "name": Detail("prospect_full_name", 5.0),
+    "first_name": Detail("prospect_first_name", 2.0),
+    "last_name": Detail("prospect_last_name", 2.0),
+    "account": Detail("account_global_legal_name", 1.0),
+    "center": Detail("center_name", 1.0),
+    "title": Detail("prospect_title", 1.0),
+    "city": Detail("prospect_city", 0.5),
 }
 # The combinations of details by which a successor is looked for.
 TRAITS = (
@@ -40,11 +49,11 @@ TRAITS = (
 PROMPT_POINTS = 2.0
 OTHER_PROFILE_POINTS = -6.0
 MATCH_POINTS = 7.0
-# Cells that hold no information, as they read once reduced to letters and numbers.
-PLACEHOLDERS = ("", BLANK, "na", "ref", "none", "unknown")
+# Cells that hold no information.
+PLACEHOLDERS = ("", BLANK, "-", "N/A", "n/a", "NA", "#N/A", "#REF!", "None", "none", "Unknown", "unknown")
 
-_STILL_THERE = "TIMESTAMP_NTZ '9999-01-01 00:00:00'"
-_TICK = "INTERVAL 1 MICROSECOND"
+_STILL_THERE = datetime(9999, 1, 1)
+_TICK = timedelta(microseconds=1)
 
 
 def reentered_prospects(
@@ -58,117 +67,111 @@ def reentered_prospects(
     on all details: agreement and a prompt return add points, while a different profile address
     and rivals that appeared at the same time take points away.
     """
-    people, _ = materialize(_people(archive, log, main))
-    departed = people.where(f"last_seen < {_STILL_THERE}")
-    candidates = _successors(departed, people)
-    pairs = lookup(
-        candidates.join(departed.selectExpr("uuid AS old_uuid", "latest AS old", "last_seen"), "old_uuid"),
-        people.selectExpr("uuid AS new_uuid", "earliest AS new", "first_seen"),
-        ["new_uuid"],
-        "inner",
-    )
-    agrees = {detail: f"coalesce(old.{detail} = new.{detail}, false)" for detail in DETAILS}
-    for part in ("first_name", "last_name"):
-        agrees[part] += f" AND NOT {agrees['name']}"
-    # A row that is only in the main table came with the newest run.
-    appeared = f"IF(first_seen < {_STILL_THERE}, first_seen, newest_run)"
-    points = [
-        *(f"IF({agrees[detail]}, {weight}D, 0D)" for detail, (_, weight) in DETAILS.items()),
-        f"IF({seconds_between('last_seen', appeared)} <= {promptly.total_seconds()}, {PROMPT_POINTS}D, 0D)",
-        f"IF(old.profile <> new.profile, {OTHER_PROFILE_POINTS}D, 0D)",
-        "-log2(rivals)",
-    ]
-    newest_run = departed.agg(F.expr("string(max(last_seen))")).first()[0]
-    scored = (
-        pairs.withColumn("newest_run", F.lit(newest_run).cast("timestamp_ntz"))
-        .selectExpr(
-            "old_uuid",
-            "new_uuid",
-            "last_seen AS last_seen_at",
-            f"nullif(first_seen, {_STILL_THERE}) AS reentered_at",
-            "old.shown AS old_name",
-            "new.shown AS new_name",
-            f"concat_ws(',', {', '.join(f'IF({test}, {detail!r}, NULL)' for detail, test in agrees.items())}) AS agreeing",
-            f"bround({' + '.join(points)}, 2) AS score",
-        )
-        .where(f"score >= {MATCH_POINTS}")
-    )
-    successors = _best_per(scored, "old_uuid", "reentered_at NULLS LAST, new_uuid")
-    return _best_per(successors, "new_uuid", "last_seen_at DESC, old_uuid")
-
+    people = materialize(_people(_sightings(archive, log, main)))
+    departed = people.where(F.col("last_seen") < moment(_STILL_THERE))
+    before = departed.select(KEY, "latest", "last_seen").toDF("old_uuid", "old", "last_seen")
+    after = people.select(KEY, "earliest", "first_seen").toDF("new_uuid", "new", "first_seen")
+    pairs = lookup(_successors(before, after).join(before, "old_uuid"), after, ["new_uuid"], "inner")
+    newest_run = departed.agg(F.max("last_seen")).first()[0]
+    matches = _scored(pairs, newest_run, promptly).where(F.col("score") >= MATCH_POINTS)
+    successors = _best_per(matches, "old_uuid", F.asc_nulls_last("reentered_at"), F.asc("new_uuid"))
+    return _best_per(successors, "new_uuid", F.desc("last_seen_at"), F.asc("old_uuid"))
 
-def _best_per(pairs: DataFrame, key: str, ties: str) -> DataFrame:
-    """Each key's best pair. Spark keeps only a task's best before it shuffles."""
-    ranked = pairs.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY score DESC, {ties}) AS place")
-    return ranked.where("place = 1").drop("place")
 
-
-def _people(archive: DataFrame, log: DataFrame, main: DataFrame) -> DataFrame:
-    """Per uuid: when it was first and last seen, and its ``earliest`` and ``latest`` known details.
+def _sightings(archive: DataFrame, log: DataFrame, main: DataFrame) -> DataFrame:
+    """Every moment ``seen_at`` at which a uuid is known to have existed, with the details known then.
 
     Snapshots, deletions and old values tell of the moment just before their time; new rows and
-    new values of the moment itself and after.
+    new values of the moment itself.
     """
-    columns = [column for column, _ in DETAILS.values()]
-    archived = archive.selectExpr(KEY, "snapshot_at", f"{document_row(columns)} AS parsed").selectExpr(
-        KEY, f"snapshot_at - {_TICK} AS seen_from", "snapshot_at AS seen_until", "parsed.*"
-    )
-    current = main.selectExpr(KEY, _STILL_THERE, _STILL_THERE, *columns)
-    sides = f"CASE WHEN {IS_NEW} THEN array(true) WHEN {IS_DELETION} THEN array(false) ELSE array(false, true) END"
-    logged = log.selectExpr("*", f"explode({sides}) AS is_after").selectExpr(
-        KEY,
-        f"IF(is_after, changed_at, changed_at - {_TICK})",
-        f"IF(is_after, changed_at + {_TICK}, changed_at)",
-        *(
-            f"IF(field_name = '{column}', IF(is_after, new_value, old_value), {column if column in log.columns else 'NULL'})"
-            for column in columns
-        ),
-    )
-    plain = (
-        archived.union(current)
-        .union(logged)
-        .where(HAS_IDENTITY)
-        .selectExpr("*", *(f"{letters_and_numbers(column)} AS {detail}" for detail, (column, _) in DETAILS.items()))
+    columns = [detail.column for detail in DETAILS.values()]
+    archived = as_table(archive, columns, KEY, (F.col("snapshot_at") - _TICK).alias("seen_at"))
+    current = main.select(*columns, KEY, moment(_STILL_THERE))
+    sides = F.array(
+        F.when(~is_new(), record(seen_at=F.col("changed_at") - _TICK, value="old_value")),
+        F.when(~is_deletion(), record(seen_at="changed_at", value="new_value")),
     )
 
-    def known(pick: str) -> str:
-        def one(value: str, detail: str) -> str:
-            return f"{pick}(struct(seen_from, {value} AS value)) FILTER (WHERE {detail} NOT IN ({texts(PLACEHOLDERS)})).value"
+    def logged_value(column: str) -> Column:
+        label = F.col(column) if column in log.columns else no_text()
+        return F.when(F.col("field_name") == column, F.col("value")).otherwise(label)
 
-        members = {detail: one(detail, detail) for detail in DETAILS} | {"shown": one(DETAILS["name"][0], "name")}
-        members["name"] = f"coalesce({members['name']}, concat({members['first_name']}, {members['last_name']}))"
-        return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in members.items()) + ")"
+    logged = log.select("*", F.inline(sides)).where(F.isnotnull("seen_at"))
+    return archived.union(current).union(logged.select(*map(logged_value, columns), KEY, "seen_at")).where(has_identity())
 
-    return plain.groupBy(KEY).agg(
-        F.expr("min(seen_from) AS first_seen"),
-        F.expr("max(seen_until) AS last_seen"),
-        F.expr(f"{known('min')} AS earliest"),
-        F.expr(f"{known('max')} AS latest"),
+
+def _people(sightings: DataFrame) -> DataFrame:
+    """Per uuid: when it was first and last seen, and its ``earliest`` and ``latest`` known details.
+
+    Details are reduced to lower-case letters and numbers; ``shown`` is the name as it was typed.
+    """
+    seen_at, placeholders = F.col("seen_at"), F.lit(list(PLACEHOLDERS))
+    known_at = {
+        name: F.when(~F.array_contains(placeholders, F.trim(detail.column)), seen_at) for name, detail in DETAILS.items()
+    }
+
+    def details(pick: Callable[[str, Column], Column]) -> Column:
+        typed = {name: pick(detail.column, known_at[name]) for name, detail in DETAILS.items()}
+        plain = {name: F.nullif(letters_and_numbers(value), F.lit("")) for name, value in typed.items()}
+        plain["name"] = F.coalesce(plain["name"], F.concat(plain["first_name"], plain["last_name"]))
+        return record(**plain, shown=typed["name"])
+
+    return sightings.groupBy(KEY).agg(
+        F.min(seen_at).alias("first_seen"),
+        (F.max(seen_at) + _TICK).alias("last_seen"),
+        details(F.min_by).alias("earliest"),
+        details(F.max_by).alias("latest"),
     )
 
 
-def _successors(departed: DataFrame, people: DataFrame) -> DataFrame:
+def _successors(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each departed uuid with the next uuid to appear under each of its traits, and that one's ``rivals``."""
 
-    def traits(details: str) -> str:
-        keys = (f"concat('{number}', " + ", ".join(f"':', {details}.{part}" for part in trait) + ")" for number, trait in enumerate(TRAITS))
-        return f"explode(array_compact(array({', '.join(keys)}))) AS trait"
+    def traits(side: str) -> Column:
+        parts = {name: F.concat(F.lit(f" {name}="), F.col(f"{side}.{name}")) for name in DETAILS}
+        return F.explode(F.array_compact(F.array([F.concat(*map(parts.get, trait)) for trait in TRAITS]))).alias("trait")
 
-    departures = departed.selectExpr("uuid AS old_uuid", "last_seen AS at", traits("latest"))
-    events = people.selectExpr("uuid AS new_uuid", "first_seen AS at", traits("earliest")).unionByName(
-        departures, allowMissingColumns=True
-    )
+    departures = before.select("old_uuid", F.col("last_seen").alias("at"), traits("old"))
+    arrivals = after.select("new_uuid", F.col("first_seen").alias("at"), traits("new"))
+    arrival = F.when(F.count("new_uuid") > 0, record(new_uuid=F.min("new_uuid"), rivals=F.count("new_uuid")))
     # One row per trait and moment, so the window is as long as the list of runs at most.
-    from_now_on = "PARTITION BY trait ORDER BY at DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    from_now_on = Window.partitionBy("trait").orderBy(F.desc("at"))
     following = (
-        events.groupBy("trait", "at")
-        .agg(
-            F.expr("IF(count(new_uuid) > 0, struct(min(new_uuid) AS new_uuid, count(new_uuid) AS rivals), NULL) AS arrival"),
-            F.expr("count(old_uuid) > 0 AS has_departure"),
-        )
-        .selectExpr("*", f"last(arrival, true) OVER ({from_now_on}) AS next")
-        .where("has_departure AND next IS NOT NULL")
+        arrivals.unionByName(departures, allowMissingColumns=True)
+        .groupBy("trait", "at")
+        .agg(arrival.alias("arrival"), F.count("old_uuid").alias("departures"))
+        .withColumn("next", F.last("arrival", ignorenulls=True).over(from_now_on))
+        .where((F.col("departures") > 0) & F.isnotnull("next"))
         .select("trait", "at", "next.*")
     )
     found = lookup(departures, following, ["trait", "at"], "inner")
-    return found.groupBy("old_uuid", "new_uuid").agg(F.expr("min(rivals) AS rivals"))
+    return found.groupBy("old_uuid", "new_uuid").agg(F.min("rivals").alias("rivals"))
+
+
+def _scored(pairs: DataFrame, newest_run: datetime | None, promptly: timedelta) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    agrees = {name: F.coalesce(old[name] == new[name], F.lit(False)) for name in DETAILS}
+    for part in ("first_name", "last_name"):
+        agrees[part] &= ~agrees["name"]
+    reentered_at = F.nullif("first_seen", moment(_STILL_THERE))
+    # A row that is only in the main table came with the newest run.
+    is_prompt = F.coalesce(reentered_at, moment(newest_run)) - F.col("last_seen") <= F.lit(promptly)
+    points = [(agrees[name], detail.points) for name, detail in DETAILS.items()]
+    points += [(is_prompt, PROMPT_POINTS), (old["profile"] != new["profile"], OTHER_PROFILE_POINTS)]
+    score = sum(F.when(applies, amount).otherwise(0.0) for applies, amount in points) - F.log2("rivals")
+    return pairs.select(
+        "old_uuid",
+        "new_uuid",
+        F.col("last_seen").alias("last_seen_at"),
+        reentered_at.alias("reentered_at"),
+        old["shown"].alias("old_name"),
+        new["shown"].alias("new_name"),
+        F.concat_ws(",", *(F.when(test, name) for name, test in agrees.items())).alias("agreeing"),
+        F.bround(score, 2).alias("score"),
+    )
+
+
+def _best_per(pairs: DataFrame, key: str, *ties: Column) -> DataFrame:
+    """Each key's best pair. Spark keeps only a task's best before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), *ties))
+    return pairs.withColumn("place", place).where(F.col("place") == 1).drop("place")

@@ -7,16 +7,16 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.functions.changes import HAS_IDENTITY, IS_DELETION, IS_EDIT, seconds_between
-from sheettrail.functions.sql import moment
-from sheettrail.operators.keys import ROW_KEY
-from sheettrail.sources.files import materialize
+from sheettrail.functions.changes import BY_ROW, ROW, has_identity, is_deletion, is_edit
+from sheettrail.functions.columns import moment, record, seconds_between
+from sheettrail.sources.files import materialize, materialize_counting
 
-# A row's own rate of editing is what predicts: many edits count for more in a young row.
-FEATURES = ("ln(1 + edit_runs)", "ln(1 + age_days / 30)")
+_DAY = timedelta(days=1)
+# Every row is taken to be this many days older, so that one edit doesn't make a brand-new row look restless.
+_HEAD_START_DAYS = 30
 
 
 def predict_edits(log: DataFrame, cutoff: datetime, horizon: timedelta, training_periods: int = 3) -> DataFrame:
@@ -24,47 +24,58 @@ def predict_edits(log: DataFrame, cutoff: datetime, horizon: timedelta, training
 
     The log is cut off first, so nothing later can reach the model. It is then replayed from each
     of the ``training_periods`` horizons before the cutoff, and a logistic regression learns which
-    rows were edited next. Examples with equal features are counted instead of listed, which keeps
-    the training set small and the scores independent of row order.
+    rows were edited next. What predicts is a row's own rate of editing, so the features are its
+    number of edits and its age.
     """
     cutoffs = [cutoff - horizon * period for period in range(training_periods + 1)]
-    past = log.where(f"{HAS_IDENTITY} AND changed_at < {moment(cutoff)}")
-    views, _ = materialize(_key_views(past, cutoffs, horizon))
-    examples, counts = materialize(
-        views.where("period > 0")
-        .groupBy("edit_runs", "age_days", "label")
-        .agg(F.expr("double(count(*)) AS weight"))
-        .repartition(1)
-        .sortWithinPartitions("edit_runs", "age_days", "label"),
-        F.expr("count_if(label = 1) AS edited"),
-    )
-    if 0 < counts["edited"] < counts["rows"]:
-        vectors = examples.withColumn("features", array_to_vector(F.expr(f"array({', '.join(FEATURES)})")))
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(vectors)
-        terms = (f"{weight:.6f}D * {feature}" for weight, feature in zip(model.coefficients, FEATURES))
-        score = f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"
-    else:
-        # With only one outcome there is nothing to learn; each row's own rate of editing stands in.
-        score = f"1 - exp(-(edit_runs + 0.5) * {horizon / timedelta(days=1)}D / (age_days + 30))"
-    return views.where("period = 0").selectExpr(*ROW_KEY, "edit_runs AS past_edit_runs", f"{score} AS score")
+    past = log.where(has_identity() & (F.col("changed_at") < moment(cutoff)))
+    views = materialize(_key_views(past, cutoffs, horizon))
+    score = _learned_score(views.where(F.col("period") > 0), horizon)
+    current = views.where(F.col("period") == 0)
+    return current.select(*ROW, F.col("edit_runs").alias("past_edit_runs"), score.alias("score"))
 
 
 def _key_views(log: DataFrame, cutoffs: Sequence[datetime], horizon: timedelta) -> DataFrame:
-    """Each row as it looked at each cutoff at which it was alive, and whether an edit followed."""
-    views = ", ".join(
-        f"""named_struct(
-            'edit_runs', count_if(is_edit AND changed_at < {moment(at)}),
-            'age_days', ceil({seconds_between('min(changed_at)', moment(at))} / 86400),
-            'is_alive', min(changed_at) < {moment(at)} AND NOT bool_or(is_deletion AND changed_at < {moment(at)}),
-            'label', int(bool_or(is_edit AND changed_at >= {moment(at)} AND changed_at < {moment(at + horizon)})))"""
-        for at in cutoffs
-    )
-    return (
-        log.groupBy(*ROW_KEY, "changed_at")
-        .agg(F.expr(f"bool_or({IS_EDIT}) AS is_edit"), F.expr(f"bool_or({IS_DELETION}) AS is_deletion"))
-        .groupBy(*ROW_KEY)
-        .agg(F.expr(f"array({views}) AS views"))
-        .selectExpr(*ROW_KEY, "posexplode(views) AS (period, seen)")
-        .where("seen.is_alive")
-        .select(*ROW_KEY, "period", "seen.*")
+    """Each row as it looked at each cutoff at which it was alive, and as ``label`` whether an edit followed."""
+    changed_at = F.col("changed_at")
+    histories = log.groupBy(*BY_ROW).agg(
+        F.min(changed_at).alias("first_at"),
+        F.min(F.when(is_deletion(), changed_at)).alias("deleted_at"),
+        F.collect_set(F.when(is_edit(), changed_at)).alias("edit_times"),
     )
+
+    def edits_before(time: datetime) -> Column:
+        return F.size(F.filter("edit_times", lambda edited_at: edited_at < moment(time))).cast("bigint")
+
+    def view(cutoff: datetime) -> Column:
+        at, edit_runs = moment(cutoff), edits_before(cutoff)
+        return record(
+            is_alive=(F.col("first_at") < at) & F.coalesce(F.col("deleted_at") >= at, F.lit(True)),
+            edit_runs=edit_runs,
+            age_days=F.ceil(seconds_between("first_at", at) / _DAY.total_seconds()),
+            label=(edits_before(cutoff + horizon) > edit_runs).cast("int"),
+        )
+
+    views = histories.select(*ROW, F.posexplode(F.array(*map(view, cutoffs))).alias("period", "view"))
+    return views.where("view.is_alive").select(*ROW, "period", "view.*")
+
+
+def _learned_score(views: DataFrame, horizon: timedelta) -> Column:
+    """Fit the model, and return it as an expression of ``edit_runs`` and ``age_days``.
+
+    Equal examples are counted instead of listed. That leaves at most two per number of runs and
+    day of age, however many rows there are, and in a fixed order they always give the same model.
+    """
+    example = ("edit_runs", "age_days", "label")
+    counted = views.groupBy(*example).agg(F.count("*").cast("double").alias("weight"))
+    examples, edited = materialize_counting(counted.repartition(1).sortWithinPartitions(*example), F.col("label") == 1)
+    days = F.col("age_days") + _HEAD_START_DAYS
+    if edited in (0, examples.count()):
+        # With only one outcome there is nothing to learn; each row's own rate of editing stands in.
+        return 1 - F.exp(-(F.col("edit_runs") + 0.5) * (horizon / _DAY) / days)
+
+    features = [F.log1p("edit_runs"), F.ln(days / _HEAD_START_DAYS)]
+    vectors = examples.withColumn("features", array_to_vector(F.array(features)))
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(vectors)
+    logit = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return 1 / (1 + F.exp(-logit))

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.entities import KEY
+from sheettrail.entities import ACCOUNT, KEY
+from sheettrail.functions.columns import record
 from sheettrail.functions.text import letters_and_numbers
-from sheettrail.operators.business import ACCOUNT
 from sheettrail.operators.skew import lookup, spread_join
-from sheettrail.sources.files import materialize
+from sheettrail.sources.files import materialize, materialize_counting
 
 # A bucket is compared outright only while that takes at most this many comparisons per member.
 COMPARISONS_PER_TEXT = 32
@@ -26,38 +26,26 @@ def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int =
     quadratic, so such a bucket is divided by applying the same rule to the rest of its texts.
     No pair is lost that way, and the work follows the number of texts and of near matches.
     """
-    # A text takes part once as the shorter one, and once for each length that a partner may have.
-    members = (
-        texts.selectExpr("text", f"explode(sequence(-1, least({max_edits}, length(text)))) AS role")
-        .selectExpr("text", "greatest(role, 0) AS surplus", "role < 0 AS is_shorter", "text AS rest")
-        .selectExpr("*", "xxhash64(length(text) - surplus) AS bucket")
-    )
-    settled = []
-    while True:
-        pieces = _into_pieces(members, max_edits)
-        sizes = pieces.groupBy("bucket").agg(
-            F.expr("count_if(is_shorter) AS shorter"),
-            F.expr("count_if(NOT is_shorter) AS longer"),
-            F.expr(f"min(length(rest)) > {max_edits} AS is_divisible"),
-        )
-        crowded = f"is_divisible AND double(shorter) * longer > {comparisons_per_text} * (shorter + longer)"
-        buckets = sizes.where("shorter > 0 AND longer > 0").selectExpr("bucket", f"{crowded} AS is_crowded")
-        placed, counts = materialize(lookup(pieces, buckets, ["bucket"], "inner"), F.expr("count_if(is_crowded) AS crowded"))
-        settled.append(placed.where("NOT is_crowded"))
-        if not counts["crowded"]:
-            break
-        members = placed.where("is_crowded")
+    members, settled, crowded = _members(texts, max_edits), [], None
+    is_crowded = F.col("is_crowded")
+    while crowded != 0:
+        placed = _in_shared_buckets(_into_pieces(members, max_edits), max_edits, comparisons_per_text)
+        placed, crowded = materialize_counting(placed, is_crowded)
+        settled.append(placed.where(~is_crowded))
+        members = placed.where(is_crowded)
 
     everyone = reduce(DataFrame.union, settled)
-    shorter = everyone.where("is_shorter").selectExpr("bucket", "text AS one")
-    longer = everyone.where("NOT is_shorter").selectExpr("bucket", "text AS other")
+    shorter = everyone.where("is_shorter").select("bucket", F.col("text").alias("one"))
+    longer = everyone.where(~F.col("is_shorter")).select("bucket", F.col("text").alias("other"))
     return (
         spread_join(shorter, longer, ["bucket"])
-        .where("length(one) < length(other) OR one < other")
-        .selectExpr(
-            "least(one, other) AS text_a", "greatest(one, other) AS text_b", f"levenshtein(one, other, {max_edits}) AS distance"
+        .where((F.length("one") < F.length("other")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("text_a"),
+            F.greatest("one", "other").alias("text_b"),
+            F.levenshtein("one", "other", max_edits).alias("distance"),
         )
-        .where("distance >= 0")
+        .where(F.col("distance") >= 0)
         .distinct()
     )
 
@@ -67,53 +55,64 @@ def near_duplicate_accounts(accounts: DataFrame, max_edits: int, min_length: int
 
     The search runs on distinct names, so a name that many accounts share is handled once.
     """
-    named, _ = materialize(
-        accounts.selectExpr(KEY, f"{ACCOUNT} AS name", f"{letters_and_numbers(ACCOUNT)} AS text").where(
-            f"length(text) >= {min_length}"
-        )
-    )
+    named = accounts.select(letters_and_numbers(ACCOUNT), record(uuid=KEY, name=ACCOUNT)).toDF("text", "account")
+    named = materialize(named.where(F.length("text") >= min_length))
     holders = named.groupBy("text").count()
-    shared = holders.where("`count` > 1").selectExpr("text AS text_a", "text AS text_b", "0 AS distance")
-    matches, _ = materialize(similar_texts(holders.select("text"), max_edits).union(shared))
-    sides = [named.selectExpr(f"text AS text_{side}", f"struct(uuid, name) AS {side}") for side in "ab"]
-    halves, _ = materialize(spread_join(matches, sides[0], ["text_a"]))
+    shared = holders.where(F.col("count") > 1).select("text", "text", F.lit(0))
+    matches = materialize(similar_texts(holders.select("text"), max_edits).union(shared))
+    halves = materialize(spread_join(matches, named.toDF("text_a", "a"), ["text_a"]))
+    first, second = F.least("a", "b"), F.greatest("a", "b")
     return (
-        spread_join(halves, sides[1], ["text_b"])
-        .where("distance > 0 OR a.uuid < b.uuid")
-        .selectExpr(
-            "least(a, b).uuid AS uuid_a",
-            "greatest(a, b).uuid AS uuid_b",
-            "least(a, b).name AS name_a",
-            "greatest(a, b).name AS name_b",
-            "distance",
-        )
+        spread_join(halves, named.toDF("text_b", "b"), ["text_b"])
+        .where((F.col("distance") > 0) | (F.col("a.uuid") < F.col("b.uuid")))
+        .select(first[KEY], second[KEY], first["name"], second["name"], "distance")
+        .toDF("uuid_a", "uuid_b", "name_a", "name_b", "distance")
+    )
+
+
+def _members(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each text once as the shorter of a pair, and once per ``surplus`` of length that it may have over a partner.
+
+    The first bucket is the shorter text's length, and ``rest`` what is still to be cut into pieces.
+    """
+    roles = [record(is_shorter=F.lit(False), surplus=F.lit(surplus)) for surplus in range(max_edits + 1)]
+    shorter_length = F.length("text") - F.col("surplus")
+    return (
+        texts.select("text", F.inline(F.array(record(is_shorter=F.lit(True), surplus=F.lit(0)), *roles)))
+        .where(shorter_length >= 0)
+        .withColumns({"rest": F.col("text"), "bucket": F.xxhash64(shorter_length)})
     )
 
 
 def _into_pieces(members: DataFrame, max_edits: int) -> DataFrame:
     """Move every member to a sub-bucket per piece of its ``rest``, and take that piece out of the rest.
 
-    A longer text is ``surplus`` characters longer than its partners. Piece ``i`` can have moved by
-    no more than the ``i`` edits before it, and the edits after it must make up the surplus.
+    In the longer text, piece number i can have moved by no more than the i edits before it, and
+    the edits after it must make up the surplus.
     """
-    count = max_edits + 1
-    size = "length(rest) - surplus"
-    reach = f"IF(is_shorter, array(0), sequence(-{max_edits}, {max_edits}))"
+    rest, piece, shift, surplus, start, width = map(F.col, ("rest", "piece", "shift", "surplus", "start", "width"))
+    reach = F.when(F.col("is_shorter"), 0).otherwise(piece)
+    begin, end = (F.floor((F.length(rest) - surplus) * n / (max_edits + 1)).cast("int") for n in (piece, piece + 1))
     return (
-        members.selectExpr("*", f"explode(sequence(0, {max_edits})) AS i")
-        .selectExpr("*", f"explode({reach}) AS shift")
-        .where(f"abs(shift) <= i AND abs(surplus - shift) <= {max_edits} - i")
-        .selectExpr(
-            "*",
-            f"CAST(({size}) * i DIV {count} + shift AS INT) AS start",
-            f"CAST(({size}) * (i + 1) DIV {count} - ({size}) * i DIV {count} AS INT) AS width",
-        )
-        .where("start >= 0 AND start + width <= length(rest)")
-        .selectExpr(
+        members.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("shift", F.explode(F.sequence(-reach, reach)))
+        .where(F.abs(surplus - shift) <= max_edits - piece)
+        .withColumns({"start": begin + shift, "width": end - begin})
+        .where((start >= 0) & (start + width <= F.length(rest)))
+        .select(
             "text",
             "surplus",
             "is_shorter",
-            "concat(left(rest, start), substr(rest, start + width + 1)) AS rest",
-            "xxhash64(bucket, i, substr(rest, start + 1, width)) AS bucket",
+            F.concat(F.left(rest, start), F.substr(rest, start + width + 1)).alias("rest"),
+            F.xxhash64("bucket", piece, F.substr(rest, start + 1, width)).alias("bucket"),
         )
     )
+
+
+def _in_shared_buckets(pieces: DataFrame, max_edits: int, comparisons_per_text: int) -> DataFrame:
+    """The members of buckets that hold both sides of a pair, with whether theirs ``is_crowded`` and can be divided."""
+    shorter, longer = F.count_if("is_shorter"), F.count_if(~F.col("is_shorter"))
+    is_divisible = F.min(F.length("rest")) > max_edits
+    is_crowded = is_divisible & (shorter.cast("double") * longer > comparisons_per_text * F.count("*"))
+    buckets = pieces.groupBy("bucket").agg(is_crowded.alias("is_crowded"), F.least(shorter, longer).alias("fewer"))
+    return lookup(pieces, buckets.where(F.col("fewer") > 0).drop("fewer"), ["bucket"], "inner")

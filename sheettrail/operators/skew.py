@@ -1,18 +1,24 @@
-"""Joins that hold up when one key has a large share of all rows."""
+"""Joins and per-key work that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.functions.sql import listed, quoted
+from sheettrail.functions.columns import all_of
+from sheettrail.sources.files import materialize
 
-BROADCAST_ROWS = 200_000
+# The most rows of a narrow table that are broadcast on this library's own say-so.
+BROADCAST_ROWS = 100_000
+# A key with more rows than this is crowded: its rows are never gathered in one task.
+CROWDED_ROWS = 20_000
 BLOCK_ROWS = 1_000
 COPIES_PER_CHUNK = 10_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -24,66 +30,100 @@ def lookup(
     the keys, or a grouping that follows, would switch that off. Joining on a hash of the keys as
     well gives the join a partitioning of its own, so that a hot key can always be split.
     """
-    others = [quoted(column) for column in table.columns if column not in keys]
-    aliases = [f"_key{index}" for index in range(len(keys))]
-    right = table.selectExpr(
-        f"xxhash64({listed(keys)}) AS _slot", *(f"{quoted(k)} AS {a}" for k, a in zip(keys, aliases)), *others
-    )
-    equals = "<=>" if nulls_match else "="
-    terms = [f"xxhash64({listed(keys)}) = _slot", *(f"{quoted(k)} {equals} {a}" for k, a in zip(keys, aliases))]
-    joined = rows.join(right, F.expr(" AND ".join(terms)), how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop("_slot", *aliases)
+    twins = {key: f"_twin_{key}" for key in keys}
+    equal = F.equal_null if nulls_match else lambda key, twin: F.col(key) == F.col(twin)
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*twins.values())
+    same_keys = all_of(equal(key, twin) for key, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), same_hash & same_keys, how).drop(*twins.values())
 
 
 def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if its row count, given or counted here, allows it."""
     if rows is None:
-        rows = table.limit(BROADCAST_ROWS + 1).count()
+        rows = len(table.select(F.lit(1)).take(BROADCAST_ROWS + 1))
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
+def side_table(table: DataFrame) -> DataFrame | None:
+    """Compute a narrow table that is costly to find but nearly always tiny; None if it is empty.
+
+    It comes back ready for broadcast, or, if it has too many rows for that, from shared storage.
+    """
+    first_rows = table.limit(BROADCAST_ROWS + 1).toArrow()
+    if first_rows.num_rows == 0:
+        return None
+    if first_rows.num_rows > BROADCAST_ROWS:
+        return materialize(table)
+    return F.broadcast(table.sparkSession.createDataFrame(first_rows, table.schema))
+
+
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Transform,
+    *,
+    if_crowded: Transform | None = None,
+    crowded_rows: int | None = None,
+) -> DataFrame:
+    """Run ``work``, whose groupings and windows all include ``keys``, behind a single shuffle.
+
+    Crowded keys are found by a pass over the key columns and kept out of that shuffle. Their rows
+    go to ``if_crowded`` as they lie, so it must aggregate them before anything else. By default it
+    is ``work`` too, for which Spark then plans a partial aggregation and a shuffle per step.
+    """
+    counts = rows.groupBy(*keys).count()
+    crowded = side_table(counts.where(F.col("count") > (crowded_rows or CROWDED_ROWS)).select(*keys))
+    if crowded is None:
+        return work(rows.repartition(*keys))
+    ordinary, crowd = (lookup(rows, crowded, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    return work(ordinary.repartition(*keys)).unionByName((if_crowded or work)(crowd))
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """An inner join for keys that are hot on both sides and whose every pair belongs in the result.
+    """An inner join for keys that may be hot on both sides and whose every pair belongs in the result.
 
-    A key's rows are salted into blocks, and each pairing of a left with a right block is joined
+    A hot key's rows are salted into blocks, and each pairing of a left with a right block is joined
     on its own, so that no task produces much more than ``block_rows`` squared rows per pairing.
     Salts come from the content, which keeps retried tasks consistent; rows should be distinct.
     """
-    key = f"struct({listed(keys)}) AS key"
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    grids = (
-        sides.groupBy("key")
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    blocks = ("left_blocks", "right_blocks")
+    grids = side_table(
+        sides.groupBy(*keys)
         .agg(
-            F.expr(f"ceil(count_if(is_left) / {block_rows}) AS left_blocks"),
-            F.expr(f"ceil(count_if(NOT is_left) / {block_rows}) AS right_blocks"),
+            F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
+            F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
         )
-        .where("greatest(left_blocks, right_blocks) > 1 AND least(left_blocks, right_blocks) > 0")
-        .select("key.*", "left_blocks", "right_blocks")
+        .where((F.greatest(*blocks) > 1) & (F.least(*blocks) > 0))
     )
+    if grids is None:
+        return _spread(left, keys).join(_spread(right, keys), list(keys))
+
     on = [*keys, "left_block", "right_block"]
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = lookup(rows, grids, keys).selectExpr(
-            *map(quoted, rows.columns),
-            f"pmod(xxhash64({listed(rows.columns)}), coalesce({own}_blocks, 1)) AS {own}_block",
-            f"explode(sequence(0L, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
+        own_blocks, other_blocks = (F.coalesce(f"{side}_blocks", F.lit(1)) for side in (own, other))
+        placed = lookup(rows, grids, keys).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
         )
-        return _spread(blocks, on)
+        return _spread(placed, on)
 
-    joined = salted(left, "left", "right").join(salted(right, "right", "left"), on)
-    return joined.drop("left_block", "right_block")
+    return salted(left, "left", "right").join(salted(right, "right", "left"), on).drop("left_block", "right_block")
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Turn a column of counts back into that many rows, sharing large counts out among tasks."""
-    columns = [quoted(column) for column in rows.columns if column != copies]
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, ({copies} - 1) DIV {chunk_rows})) AS chunk")
-    size = f"least({chunk_rows}, {copies} - chunk * {chunk_rows})"
-    spread = _spread(chunks, chunks.columns)
-    return spread.selectExpr(*columns, f"explode(sequence(1L, {size})) AS copy").drop("copy")
+    """Turn a column of positive counts back into that many rows, sharing large counts out among tasks."""
+    chunks = rows.select("*", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk_rows))).alias("first_copy"))
+    numbers = F.sequence("first_copy", F.least(copies, F.col("first_copy") + (chunk_rows - 1)))
+    return _spread(chunks, chunks.columns).withColumn("copy", F.explode(numbers)).drop(copies, "first_copy", "copy")
 
 
 def _spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shuffle into a fixed number of partitions. These rows are few but will multiply, and adaptive
-    execution, which goes by their present size, would pack them into a few tasks."""
+    """Shuffle into a fixed number of partitions.
+
+    These rows are few but will multiply, and adaptive execution, which goes by their present size,
+    would pack them into a few tasks.
+    """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -9,39 +9,44 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.entities import ENTITIES, KEY, Entity
+from sheettrail.entities import KEY, Entity
+from sheettrail.functions.columns import ColumnOrName, any_of, by_value, moment
 from sheettrail.functions.documents import document_row, to_document
-from sheettrail.functions.sql import NO_TIME, by_value, moment, text
+from sheettrail.operators.skew import broadcast_if_small, lookup
 from sheettrail.sources.files import collect_metadata, metadata_frame
 
+SNAPSHOT = ("entity", "snapshot_at")
 
-def take_snapshot(main: DataFrame, entity: Entity, snapshot_at: datetime) -> DataFrame:
+_STATE_SCHEMA = (
+    "entity string, snapshot_at timestamp_ntz, state_no int, previous_at timestamp_ntz, "
+    "next_at timestamp_ntz, state_rows bigint"
+)
+
+
+def take_snapshot(main: DataFrame, entity: Entity, snapshot_at: datetime | None) -> DataFrame:
     """A main table as archive rows, one JSON document each."""
-    return main.selectExpr(
-        f"{text(entity.name)} AS entity",
-        f"{moment(snapshot_at)} AS snapshot_at",
-        KEY,
-        f"{to_document(main.columns)} AS data",
+    return main.select(
+        F.lit(entity.name).alias("entity"), moment(snapshot_at).alias("snapshot_at"), KEY, to_document().alias("data")
     )
 
 
-def of_entity(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One entity's rows of the archive or the log."""
-    return rows.where(f"entity = {text(entity.name)}")
+def of_entity(rows: DataFrame, *entities: Entity) -> DataFrame:
+    """The rows of the archive or the log that belong to the given entities."""
+    return rows.where(F.col("entity").isin([entity.name for entity in entities]))
 
 
-def as_table(archive: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """Documents read as the given columns, followed by the archive columns or expressions in ``keep``."""
-    return archive.selectExpr("*", f"{document_row(columns)} AS parsed").selectExpr("parsed.*", *keep)
+def as_table(archive: DataFrame, columns: Sequence[str], *keep: ColumnOrName) -> DataFrame:
+    """Documents read as the given columns, followed by what ``keep`` takes from the archive rows."""
+    return archive.withColumn("parsed", document_row(columns)).select("parsed.*", *keep)
 
 
 def pick_snapshots(archive: DataFrame, times: Mapping[str, datetime | None]) -> DataFrame:
     """The snapshot at each entity's time. The filter is made of literals, so that the scan applies it."""
-    wanted = [f"(entity = {text(name)} AND snapshot_at = {moment(at)})" for name, at in times.items() if at]
-    return archive.where(" OR ".join(wanted) or "false")
+    entity, snapshot_at = F.col("entity"), F.col("snapshot_at")
+    return archive.where(any_of((entity == name) & (snapshot_at == moment(at)) for name, at in times.items() if at))
 
 
 class Timeline:
@@ -50,11 +55,11 @@ class Timeline:
     def __init__(self, archive: DataFrame):
         self._archive = archive
         self.sizes: dict[str, dict[datetime, int]] = {}
-        found = collect_metadata(archive.groupBy("entity", "snapshot_at").count(), "snapshots")
-        for entity, snapshot_at, rows in sorted(found):
+        for entity, snapshot_at, rows in sorted(collect_metadata(archive.groupBy(*SNAPSHOT).count(), "snapshots")):
             self.sizes.setdefault(entity, {})[snapshot_at] = rows
 
     def times(self, entity: str) -> list[datetime]:
+        """An entity's snapshot times, oldest first."""
         return list(self.sizes.get(entity, ()))
 
     def newest(self, entity: str) -> datetime | None:
@@ -68,34 +73,34 @@ class Timeline:
         """The archive rows of each entity's newest snapshot."""
         return pick_snapshots(self._archive, {entity: self.newest(entity) for entity in self.sizes})
 
-    def newest_time(self) -> str:
-        """The expression for the time of the newest snapshot of a row's ``entity``."""
-        return by_value("entity", {entity: moment(self.newest(entity)) for entity in self.sizes}, NO_TIME)
+    def newest_column(self) -> Column:
+        """``newest`` for each row's ``entity``."""
+        return by_value("entity", {entity: moment(self.newest(entity)) for entity in self.sizes}, moment(None))
 
-    def live_at_time(self, entity: str, column: str) -> str:
+    def live_at_column(self, entity: str, at: Column) -> Column:
         """``live_at`` for a column of times, as a binary search that needs no join."""
 
-        def search(times: Sequence[datetime | None]) -> str:
+        def search(times: Sequence[Column]) -> Column:
             if len(times) == 1:
-                return moment(times[0])
+                return times[0]
             half = len(times) // 2
-            return f"IF({column} <= {moment(times[half - 1])}, {search(times[:half])}, {search(times[half:])})"
+            return F.when(at <= times[half - 1], search(times[:half])).otherwise(search(times[half:]))
 
-        return search([*self.times(entity), None])
+        return search([moment(time) for time in (*self.times(entity), None)])
 
-    def states(self, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
-        """Each entity's states, numbered from 1: its snapshots, then the main table with a null time.
+    def states(self, entities: Iterable[Entity] = ()) -> DataFrame:
+        """Each entity's states: its snapshots, then the main table, whose time is null.
 
-        The size is bounded by the check under which the times were collected, so it is broadcast.
+        A state has its ``state_no`` from 1, the times ``previous_at`` and ``next_at`` of its
+        neighbours, and for a snapshot its ``state_rows``. ``entities`` adds those without snapshots.
         """
         rows = []
         for name in sorted({*self.sizes, *(entity.name for entity in entities)}):
-            times = [None, *self.times(name), None, None]
-            for number in range(1, len(times) - 1):
-                size = self.sizes.get(name, {}).get(times[number])
-                rows.append((name, times[number], number, times[number - 1], times[number + 1], size))
-        schema = (
-            "entity string, snapshot_at timestamp_ntz, state_no int, previous_at timestamp_ntz, "
-            "next_at timestamp_ntz, state_rows bigint"
-        )
-        return F.broadcast(metadata_frame(self._archive.sparkSession, rows, schema))
+            times = [*self.times(name), None]
+            for number, (before, at, after) in enumerate(zip([None, *times], times, [*times[1:], None]), start=1):
+                rows.append((name, at, number, before, after, self.sizes[name][at] if at else None))
+        return broadcast_if_small(metadata_frame(self._archive.sparkSession, rows, _STATE_SCHEMA), len(rows))
+
+    def place(self, rows: DataFrame, entities: Iterable[Entity] = ()) -> DataFrame:
+        """Rows with the columns of their state. Those from a main table have a null ``snapshot_at``."""
+        return lookup(rows, self.states(entities), SNAPSHOT, "inner", nulls_match=True)

@@ -11,33 +11,32 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
-from sheettrail.functions.documents import document_cells, document_row, to_document
-from sheettrail.functions.sql import NO_TIME, listed, moment, quoted, text
-from sheettrail.operators.keys import ROW_KEY, main_keys
-from sheettrail.operators.skew import lookup
-from sheettrail.operators.snapshots import Timeline
+from sheettrail.functions.changes import BY_ROW, ROW, has_uuid
+from sheettrail.functions.columns import differ, moment, quoted
+from sheettrail.functions.documents import document_cells, document_row
+from sheettrail.operators.keys import main_keys
+from sheettrail.operators.skew import per_key
+from sheettrail.operators.snapshots import Timeline, take_snapshot
+
+_SPAN = ("first_state", "last_state", "valid_from", "valid_to")
 
 
 def key_presence_spells(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -> DataFrame:
     """The unbroken stretches of states in which each uuid existed, and the states missed in between."""
-    present = (
-        archive.select(*ROW_KEY, "snapshot_at")
-        .union(main_keys(mains).selectExpr("*", NO_TIME))
-        .where("uuid IS NOT NULL")
-        .distinct()
-    )
-    spells = _merge_spans(_as_spans(present, Timeline(archive)), ROW_KEY)
-    return spells.selectExpr(
-        *ROW_KEY,
-        "version AS spell",
-        "snapshot_at AS first_at",
-        "valid_to AS last_at",
-        "last_state - first_state + 1 AS state_count",
-        "first_state - lag(last_state) OVER (PARTITION BY entity, uuid ORDER BY first_state) - 1 AS missed_states",
+    sightings = archive.select(*ROW, "snapshot_at").union(main_keys(mains).select(*ROW, moment(None)))
+    present = Timeline(archive).place(sightings.where(has_uuid()).distinct(), mains)
+    previous_end = F.lag("last_state").over(Window.partitionBy(*BY_ROW).orderBy("first_state"))
+    return _merge_spans(_as_spans(present), BY_ROW).select(
+        *ROW,
+        F.col("version").alias("spell"),
+        F.col("snapshot_at").alias("first_at"),
+        F.col("valid_to").alias("last_at"),
+        (F.col("last_state") - F.col("first_state") + 1).alias("state_count"),
+        (F.col("first_state") - previous_end - 1).alias("missed_states"),
     )
 
 
@@ -47,29 +46,35 @@ def cell_validity(archive: DataFrame, main: DataFrame, entity: Entity) -> DataFr
     A uuid that several rows of a state share has no cells there. States with the same document
     text are merged first, so that an untouched row is taken apart once and not once per snapshot.
     """
-    documents = (
-        archive.select("entity", "snapshot_at", KEY, "data")
-        .union(main.selectExpr(text(entity.name), NO_TIME, KEY, to_document(main.columns)))
-        .where("uuid IS NOT NULL")
-        .groupBy("entity", "snapshot_at", KEY)
-        .agg(F.expr("count(*) AS holders"), F.expr("max(data) AS data"))
-        .where("holders = 1")
-    )
-    cells = (
-        _merge_spans(_as_spans(documents, Timeline(archive)), [KEY], ["data"])
-        .selectExpr(KEY, *_SPAN, f"explode({document_cells()}) AS (field_name, value)")
-        .where(f"field_name <> '{KEY}'")
-    )
-    periods = _merge_spans(cells, [KEY, "field_name"], ["value"])
-    return periods.select(KEY, "field_name", "version", "value", "valid_from", "valid_to")
+    timeline = Timeline(archive)
+
+    def periods(documents: DataFrame) -> DataFrame:
+        single = (
+            documents.groupBy(*BY_ROW, "snapshot_at")
+            .agg(F.count("*").alias("holders"), F.max("data").alias("data"))
+            .where(F.col("holders") == 1)
+        )
+        cells = (
+            _merge_spans(_as_spans(timeline.place(single, [entity])), [KEY], "data")
+            .select(KEY, *_SPAN, F.explode(document_cells()).alias("field_name", "value"))
+            .where(F.col("field_name") != KEY)
+        )
+        merged = _merge_spans(cells, [KEY, "field_name"], "value")
+        return merged.select(KEY, "field_name", "version", "value", "valid_from", "valid_to")
+
+    return per_key(archive.unionByName(take_snapshot(main, entity, None)).where(has_uuid()), [KEY], periods)
 
 
 def row_versions(archive: DataFrame, columns: Sequence[str], timeline: Timeline) -> DataFrame:
-    """One row per period in which a uuid's archived content stayed the same."""
-    fields = [column for column in columns if column != KEY]
-    rows = archive.selectExpr("entity", "snapshot_at", KEY, f"{document_row(fields)} AS content")
-    contents = _agreed_content(rows, ["entity", "snapshot_at", KEY])
-    return _as_version_table(_merge_spans(_as_spans(contents, timeline), [KEY], ["content"]), columns)
+    """One row per period in which a uuid's archived content, read as ``columns``, stayed the same."""
+    content = document_row(column for column in columns if column != KEY)
+
+    def periods(rows: DataFrame) -> DataFrame:
+        contents = _agreed_content(rows, [*BY_ROW, "snapshot_at"])
+        return _merge_spans(_as_spans(timeline.place(contents)), [KEY], "content")
+
+    rows = archive.where(has_uuid()).select(*BY_ROW, "snapshot_at", content.alias("content"))
+    return _as_version_table(per_key(rows, [KEY], periods))
 
 
 def merge_current_state(versions: DataFrame, main: DataFrame, since: datetime | None) -> DataFrame:
@@ -79,77 +84,72 @@ def merge_current_state(versions: DataFrame, main: DataFrame, since: datetime |
     What an earlier merge of this period did is taken back first, so merging again is harmless.
     """
     start = moment(since)
-    content = f"struct({listed(column for column in main.columns if column != KEY)}) AS content"
-    archived = versions.where(f"valid_to IS NOT NULL OR NOT valid_from <=> {start}").selectExpr(
-        KEY, content, "version", "valid_from", f"coalesce(valid_to, {start}) AS valid_to"
-    )
-    current = _agreed_content(main.selectExpr(KEY, content), [KEY]).selectExpr(
-        "*", "CAST(NULL AS INT)", start, NO_TIME
+    content = F.struct(*(quoted(column) for column in main.columns if column != KEY)).alias("content")
+    archived = versions.where(F.isnotnull("valid_to") | differ("valid_from", start)).select(
+        KEY, content, "version", "valid_from", F.coalesce("valid_to", start).alias("valid_to")
     )
-    in_order = "OVER (PARTITION BY uuid ORDER BY valid_to NULLS LAST)"
+    current = _agreed_content(main.where(has_uuid()).select(KEY, content), [KEY]).withColumn("valid_from", start)
+
+    # The current row comes last, so only it can follow a version that reaches the start.
+    in_order = Window.partitionBy(KEY).orderBy(F.asc_nulls_last("valid_to"))
+    previous, following = F.lag("content").over(in_order), F.lead("content").over(in_order)
     merged = (
-        archived.union(current)
-        .selectExpr(
-            "*",
-            f"valid_to IS NULL AND lag(valid_to) {in_order} = {start} AND lag(content) {in_order} = content AS continues",
-            f"valid_to = {start} AND lead(content) {in_order} = content AS is_continued",
-            f"coalesce(version, lag(version) {in_order} + 1, 1) AS number",
+        archived.unionByName(current, allowMissingColumns=True)
+        .withColumns(
+            {
+                "continues": (F.lag("valid_to").over(in_order) == start) & (previous == F.col("content")),
+                "is_continued": (F.col("valid_to") == start) & (following == F.col("content")),
+                "version": F.coalesce("version", F.lag("version").over(in_order) + 1, F.lit(1)),
+            }
         )
-        .where("continues IS NOT TRUE")
-        .selectExpr(KEY, "content", "number AS version", "valid_from", "IF(is_continued, NULL, valid_to) AS valid_to")
+        .where(differ("continues", F.lit(True)))
+        .withColumn("valid_to", F.when(F.col("is_continued"), None).otherwise(F.col("valid_to")))
     )
-    return _as_version_table(merged, main.columns)
-
-
-_SPAN = ("first_state", "last_state", "valid_from", "valid_to")
+    return _as_version_table(merged)
 
 
 def _agreed_content(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``content`` of each uuid whose rows are all identical."""
+    """The ``content`` of each key whose rows are all identical."""
     return (
-        rows.where("uuid IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.expr("min(content) AS content"), F.expr("min(content) = max(content) AS agreed"))
+        rows.groupBy(*keys)
+        .agg(F.min("content").alias("content"), (F.min("content") == F.max("content")).alias("agreed"))
         .where("agreed")
         .drop("agreed")
     )
 
 
-def _as_version_table(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = (KEY if column == KEY else f"content.{quoted(column)} AS {quoted(column)}" for column in columns)
-    return versions.selectExpr(*values, "version", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+def _as_version_table(versions: DataFrame) -> DataFrame:
+    is_current = F.isnull("valid_to").alias("is_current")
+    return versions.select(KEY, "content.*", "version", "valid_from", "valid_to", is_current)
 
 
-def _as_spans(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Rows of single states as periods one state long. Main-table rows have a null ``snapshot_at``."""
-    return lookup(rows, timeline.states(), ["entity", "snapshot_at"], "inner", nulls_match=True).selectExpr(
-        *rows.columns,
-        "state_no AS first_state",
-        "state_no AS last_state",
-        "previous_at AS valid_from",
-        "snapshot_at AS valid_to",
-    )
+def _as_spans(placed: DataFrame) -> DataFrame:
+    """Rows that ``Timeline.place`` has given a state, as periods one state long."""
+    sources = ("state_no", "state_no", "previous_at", "snapshot_at")
+    return placed.withColumns(dict(zip(_SPAN, map(F.col, sources))))
 
 
-def _merge_spans(spans: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
-    """Join a key's adjacent periods that have equal ``values``, and number the result as ``version``.
+def _merge_spans(spans: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
+    """Join a key's adjacent periods that have the same ``value``, and number the result as ``version``.
 
     Only the first and last period of each stretch are kept, and the first takes over the last
     one's end. All three windows share one shuffle and one sort.
     """
-    in_order = f"OVER (PARTITION BY {listed(keys)} ORDER BY first_state)"
-
-    def touches(neighbour: str, edge: str, expected: str) -> str:
-        same = (f"{neighbour}({value}) {in_order} <=> {value}" for value in values)
-        return " AND ".join((f"{neighbour}({edge}) {in_order} <=> {expected}", *same))
-
-    edges = spans.selectExpr(
-        "*",
-        f"NOT ({touches('lag', 'last_state', 'first_state - 1')}) AS opens",
-        f"NOT ({touches('lead', 'first_state', 'last_state + 1')}) AS closes",
-    ).where("opens OR closes")
-    ends = ("last_state", "valid_to")
-    merged = edges.selectExpr(
-        *(f"IF(closes, {c}, lead({c}) {in_order}) AS {c}" if c in ends else c for c in spans.columns), "opens"
+    in_order = Window.partitionBy(*keys).orderBy("first_state")
+    opens = differ(F.lag("last_state").over(in_order) + 1, "first_state")
+    closes = differ(F.lead("first_state").over(in_order) - 1, "last_state")
+    if value:
+        opens |= differ(F.lag(value).over(in_order), value)
+        closes |= differ(F.lead(value).over(in_order), value)
+    ends = {
+        column: F.when(F.col("closes"), F.col(column)).otherwise(F.lead(column).over(in_order))
+        for column in ("last_state", "valid_to")
+    }
+    return (
+        spans.withColumns({"opens": opens, "closes": closes})
+        .where(F.col("opens") | F.col("closes"))
+        .withColumns(ends)
+        .where("opens")
+        .drop("opens", "closes")
+        .withColumn("version", F.row_number().over(in_order))
     )
-    return merged.where("opens").selectExpr(*spans.columns, f"row_number() {in_order} AS version")

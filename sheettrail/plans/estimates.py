@@ -51,7 +51,5 @@ def score_suspicious_changes(spark: SparkSession, location: str, top: int = 200)
 
 
 def _stored(sketches: DataFrame, name: str) -> DataFrame:
-    draft = Store.scratch(sketches.sparkSession).begin()
-    written = draft.replace(name, sketches)
-    draft.publish()
-    return written
+    with Store.scratch(sketches.sparkSession).begin() as draft:
+        return draft.replace(name, sketches)

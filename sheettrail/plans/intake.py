@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, PROSPECTS, SERVICES, Entity
-from sheettrail.functions.sql import text
 from sheettrail.jobs import loads
 from sheettrail.jobs.setup import copy_tables, create_tables
 from sheettrail.operators import intake
-from sheettrail.sources.files import metadata_frame, scratch_folder
+from sheettrail.sources.files import empty_frame, scratch_folder
 from sheettrail.sources.landing import read_export, write_export
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.store import Store
@@ -81,7 +81,7 @@ def load_added_columns(spark: SparkSession, location: str, entity: Entity = SERV
     store = copy_tables(Store.scratch(spark), tables, [entity], [MAIN])
     for pull in tables.pulls(entity):
         loads.load_widening(store, entity, pull)
-    headers = tables.pull_headers.where(f"worksheet = {text(entity.name)}")
+    headers = tables.pull_headers.where(F.col("worksheet") == entity.name)
     return intake.added_cells(headers, tables.pull_rows, tables.main(entity).columns)
 
 
@@ -91,6 +91,5 @@ def merge_pull_into_main(spark: SparkSession, location: str, entity: Entity = AC
     store = copy_tables(Store.scratch(spark), tables, [entity], [MAIN])
     pulls = tables.pulls(entity)
     actions = loads.merge_into_main(store, entity, pulls[0]) if pulls else None
-    if actions is not None:
-        return actions
-    return metadata_frame(spark, [], f"{entity.primary_key} string, action string, changed_fields int, {entity.display} string")
+    schema = f"{entity.primary_key} string, action string, changed_fields int, {entity.display} string"
+    return empty_frame(spark, schema) if actions is None else actions

@@ -11,7 +11,7 @@ from sheettrail.entities import ACCOUNTS, TECH, Entity
 from sheettrail.jobs.setup import adopt_tables, create_tables
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.store import Store
-from sheettrail.sources.tables import Tables
+from sheettrail.sources.tables import PULL_HEADERS, PULL_ROWS, UNIFIED, Tables
 from sheettrail.streaming import alerts, pulls, summaries
 from sheettrail.streaming.runner import arriving
 
@@ -20,14 +20,14 @@ def stream_sync_pulls(spark: SparkSession, folder: str, entity: Entity = TECH) -
     """Sync an entity with each of its pulls as it arrives, and return all rows logged."""
     tables = Tables(spark, folder)
     store = adopt_tables(create_tables(Store.scratch(spark), [entity]), tables, [entity], [MAIN, ARCHIVE])
-    pulls.follow_pulls(_arriving_pulls(tables), tables.path("sheet_rows"), store, [entity])
-    return Ledger(store.begin(), entity).read(LOG).select(*schemas.entity_log_columns(entity))
+    pulls.follow_pulls(_arriving_pulls(tables), tables.path(PULL_ROWS), store, [entity])
+    return Ledger(store.begin(), entity).read(LOG).select(*schemas.log_columns(entity))
 
 
 def stream_current_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Keep all main tables current, never letting a late or invalid pull in; return each pull's outcome."""
     tables, store = Tables(spark, folder), create_tables(Store.scratch(spark))
-    pulls.keep_tables_current(_arriving_pulls(tables), tables.path("sheet_rows"), store)
+    pulls.keep_tables_current(_arriving_pulls(tables), tables.path(PULL_ROWS), store)
     return pulls.pull_outcomes(store)
 
 
@@ -40,9 +40,9 @@ def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the latest logged value of every cell."""
-    store = Store.scratch(spark)
-    summaries.LATEST_CELLS.follow(_arriving_log(spark, folder), store)
-    return summaries.LATEST_CELLS.read(store)
+    store, cells = Store.scratch(spark), summaries.latest_cells()
+    cells.follow(_arriving_log(spark, folder), store)
+    return cells.read(store)
 
 
 def stream_edit_sessions(spark: SparkSession, folder: str, gap: timedelta = timedelta(days=10)) -> DataFrame:
@@ -55,7 +55,8 @@ def stream_edit_sessions(spark: SparkSession, folder: str, gap: timedelta = time
 def stream_key_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the set of all uuids ever archived, so that telling new rows needs no pass over the archive."""
     store = Store.scratch(spark)
-    summaries.KEY_REGISTRY.follow(arriving(spark, Tables(spark, folder).path("main_history"), schemas.ARCHIVE), store)
+    archive = arriving(spark, Tables(spark, folder).path(UNIFIED[ARCHIVE]), schemas.ARCHIVE)
+    summaries.key_registry().follow(archive, store)
     return summaries.registered_keys(store)
 
 
@@ -74,8 +75,8 @@ def stream_rename_propagation(spark: SparkSession, folder: str, within: timedelt
 
 
 def _arriving_log(spark: SparkSession, folder: str) -> DataFrame:
-    return arriving(spark, Tables(spark, folder).path("change_log"), schemas.LOG)
+    return arriving(spark, Tables(spark, folder).path(UNIFIED[LOG]), schemas.LOG)
 
 
 def _arriving_pulls(tables: Tables) -> DataFrame:
-    return arriving(tables.spark, tables.path("sheet_pulls"), schemas.PULLS)
+    return arriving(tables.spark, tables.path(PULL_HEADERS), schemas.PULLS)

@@ -3,9 +3,9 @@
 from sheettrail.entities import TECH
 from sheettrail.plans.common_sql import ENTITY_LIST, IS_EDIT, KIND, PULLS
 from sheettrail.plans.syncs_sql import runs
-from sheettrail.schemas import entity_log_columns
+from sheettrail.schemas import log_columns
 
-STREAM_SYNC_PULLS = f"{runs()} SELECT {', '.join(entity_log_columns(TECH))} FROM run_log WHERE entity = 'tech'"
+STREAM_SYNC_PULLS = f"{runs()} SELECT {', '.join(log_columns(TECH))} FROM run_log WHERE entity = 'tech'"
 
 STREAM_CURRENT_TABLES = f"""
 WITH {ENTITY_LIST}, {PULLS},

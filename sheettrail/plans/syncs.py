@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, CENTERS, ENTITIES, FUNCTIONS, KEY, PROSPECTS, SERVICES, TECH, Entity
-from sheettrail.functions.sql import NO_TIME
+from sheettrail.functions.columns import moment
 from sheettrail.jobs.setup import adopt_tables, create_tables
 from sheettrail.jobs.sync import STEPS, finished_runs, logged_rows, run_report, sync_entities, sync_pull
-from sheettrail.schemas import CHANGE_COLUMNS, entity_log_columns
+from sheettrail.schemas import CHANGE_COLUMNS, log_columns
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import Tables, open_tables
@@ -19,7 +19,7 @@ from sheettrail.sources.tables import Tables, open_tables
 
 def sync_entity(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
     """Sync one entity with its earliest waiting pull, and return the rows logged in that entity's columns."""
-    return sync_all_entities(spark, location, [entity]).select(*entity_log_columns(entity))
+    return sync_all_entities(spark, location, [entity]).select(*log_columns(entity))
 
 
 def sync_accounts(spark: SparkSession, location: str) -> DataFrame:
@@ -68,7 +68,7 @@ def sync_after_failed_load(spark: SparkSession, location: str, entity: Entity =
     """Sync an entity whose main table was lost. Its newest snapshot stands in as the previous state."""
     tables = open_tables(spark, location)
     store = adopt_tables(create_tables(Store.scratch(spark), [entity]), tables, [entity], [ARCHIVE, LOG])
-    return _sync_earliest(store, tables, [entity]).select(*entity_log_columns(entity))
+    return _sync_earliest(store, tables, [entity]).select(*log_columns(entity))
 
 
 def sync_restart_after_stop(spark: SparkSession, location: str, entity: Entity = PROSPECTS) -> DataFrame:
@@ -82,16 +82,16 @@ def sync_restart_after_stop(spark: SparkSession, location: str, entity: Entity =
         for stop in (*STEPS, None, None):
             sync_pull(Store(spark, root), entity, pull, stop_after=stop)
     ledger = Ledger(Store(spark, root).begin(), entity)
-    stamps = {MAIN: NO_TIME, ARCHIVE: "snapshot_at", LOG: "changed_at"}
+    stamps = {MAIN: moment(None), ARCHIVE: F.col("snapshot_at"), LOG: F.col("changed_at")}
     main, archive, log = (
-        ledger.read(role).selectExpr(f"'{role}' AS table_name", f"{stamp} AS stamped_at", KEY)
+        ledger.read(role).select(F.lit(role).alias("table_name"), stamp.alias("stamped_at"), KEY)
         for role, stamp in stamps.items()
     )
     return (
         main.union(archive)
         .union(log)
         .groupBy("table_name", "stamped_at")
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT uuid) AS key_count"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct(KEY).alias("key_count"))
     )
 
 
@@ -100,10 +100,8 @@ def sync_pull_backlog(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     store = adopt_tables(Store.scratch(spark), tables)
     finished_runs(sync_entities(store, {entity: tables.pulls(entity) for entity in ENTITIES}))
-    draft = store.begin()
-    report = draft.replace("run_report", run_report(store).coalesce(1))
-    draft.publish()
-    return report.drop("refusal")
+    with store.begin() as draft:
+        return draft.replace("run_report", run_report(store).coalesce(1)).drop("refusal")
 
 
 def _sync_earliest(store: Store, tables: Tables, entities: Sequence[Entity]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from sheettrail.entities import ACCOUNTS, CENTERS, FUNCTIONS, PROSPECTS, SERVICES, TECH, Entity
 from sheettrail.plans.common_sql import DOCUMENTS, ENTITY_LIST, LOG_ROW, MAINS, NEWEST, PULLS, differences
-from sheettrail.schemas import entity_log_columns
+from sheettrail.schemas import log_columns
 
 
 def runs(keep_main: str = "true", keep_archive: str = "true") -> str:
@@ -34,7 +34,7 @@ run_log AS (
 
 
 def _earliest_run(entity: Entity, keep_main: str = "true") -> str:
-    columns = ", ".join(entity_log_columns(entity))
+    columns = ", ".join(log_columns(entity))
     return f"{runs(keep_main)} SELECT {columns} FROM run_log WHERE is_earliest AND entity = '{entity.name}'"
 
 

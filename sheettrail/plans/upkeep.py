@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, ENTITIES, KEY, PROSPECTS, TECH, Entity
 from sheettrail.functions.documents import document_cells
-from sheettrail.jobs import feed, repair, retention
+from sheettrail.jobs import exports, repair, retention
 from sheettrail.jobs.setup import ROLES, adopt_tables, copy_tables
+from sheettrail.operators.feed import message_heads
 from sheettrail.plans import DEFAULT_NOW
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN
 from sheettrail.sources.store import Store
@@ -20,9 +22,8 @@ from sheettrail.sources.tables import open_tables
 def archive_main_tables(spark: SparkSession, location: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Add all main tables to the archive, and return the new documents with their numbers of fields and nulls."""
     added = retention.archive_mains(_working_store(spark, location, ENTITIES, copied=[ARCHIVE]), now)
-    return added.selectExpr("*", f"map_values({document_cells()}) AS cells").selectExpr(
-        *added.columns, "size(cells) AS field_count", "size(cells) - size(array_compact(cells)) AS null_count"
-    )
+    counts = {"field_count": F.size("values"), "null_count": F.size(F.filter("values", F.isnull))}
+    return added.withColumn("values", F.map_values(document_cells())).withColumns(counts).drop("values")
 
 
 def recover_lost_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -79,8 +80,8 @@ def compact_change_log(spark: SparkSession, location: str) -> DataFrame:
 
 def export_change_feed(spark: SparkSession, location: str) -> DataFrame:
     """Export the log as insert, update and delete messages in JSON lines, and return them as read back."""
-    folder = feed.export_feed(Store.scratch(spark), open_tables(spark, location).log)
-    return feed.message_heads(feed.read_feed(spark, folder))
+    folder = exports.export_feed(Store.scratch(spark), open_tables(spark, location).log)
+    return message_heads(exports.read_feed(spark, folder))
 
 
 def _working_store(spark: SparkSession, location: str, entities: Sequence[Entity], copied: Sequence[str] = ()) -> Store:

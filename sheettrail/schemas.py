@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from sheettrail.entities import KEY, LABELS, Entity
-from sheettrail.functions.sql import quoted
+from sheettrail.functions.columns import quoted
 
 CHANGE_COLUMNS = ("field_name", "old_value", "new_value", "changed_at")
 LOG_COLUMNS = ("entity", KEY, *LABELS, *CHANGE_COLUMNS)
@@ -16,7 +16,7 @@ def text_schema(columns: Iterable[str]) -> str:
     return ", ".join(f"{quoted(column)} string" for column in columns)
 
 
-def entity_log_columns(entity: Entity) -> tuple[str, ...]:
+def log_columns(entity: Entity) -> tuple[str, ...]:
     """The log columns that one entity fills."""
     return (KEY, *entity.labels, *CHANGE_COLUMNS)
 
@@ -25,7 +25,5 @@ PULLS = "pull_id bigint, worksheet string, pulled_at timestamp_ntz, header array
 PULL_ROWS = "pull_id bigint, row_no bigint, cells array<string>"
 ARCHIVE = "entity string, snapshot_at timestamp_ntz, uuid string, data string"
 LOG = f"{text_schema(LOG_COLUMNS[:-1])}, changed_at timestamp_ntz"
-EXPIRED_KEYS = (
-    "entity string, uuid string, first_archived_at timestamp_ntz, "
-    "last_archived_at timestamp_ntz, expired_rows bigint"
-)
+KEYS = "entity string, uuid string"
+EXPIRED_KEYS = f"{KEYS}, first_archived_at timestamp_ntz, last_archived_at timestamp_ntz, expired_rows bigint"

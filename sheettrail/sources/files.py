@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The most rows of bookkeeping (one per pull or snapshot) that a job will hold outside Spark.
-METADATA_ROWS = 200_000
+METADATA_ROWS = 100_000
 
 
 class FileSystem:
@@ -41,9 +42,11 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_whole(self, path: str, content: str, via: str) -> bool:
-        """Make ``path`` appear with all of its content by renaming ``via``; False if it exists."""
-        staged, target = self._path(via), self._path(path)
+    def create_whole(self, path: str, content: str, staging_folder: str) -> bool:
+        """Make ``path`` appear with all of its content at once; False if it exists already."""
+        staged, target = self._path(f"{staging_folder}/.{uuid4().hex}"), self._path(path)
+        if self._fs.getUri().getScheme() == "file":
+            return _link_whole(Path(target.toUri().getPath()), content, Path(staged.toUri().getPath()))
         stream = self._fs.create(staged, False)
         try:
             stream.write(content.encode())
@@ -64,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sheettrail-"))
     return context.getCheckpointDir()
@@ -78,18 +81,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def write_counted(rows: DataFrame, path: str, *measures: Column, partition_by: Sequence[str] = ()) -> dict[str, int]:
     """Write a new Parquet folder; return its ``rows`` and other measures, taken in the same pass."""
     observation = Observation()
-    rows.observe(observation, F.expr("count(*) AS rows"), *measures).write.parquet(path, partitionBy=partition_by or None)
+    observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 
-def materialize(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, int]]:
+def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint, the table tells the optimizer its true size.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    counts = write_counted(rows, path, *measures)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), counts
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and count in the same pass the rows that meet a condition."""
+    observation = Observation()
+    return materialize(rows.observe(observation, F.count_if(condition).alias("rows"))), observation.get["rows"]
 
 
 def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
@@ -105,3 +115,22 @@ def metadata_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> D
     struct = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame that the optimizer knows to have no rows."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
+def _link_whole(target: Path, content: str, staged: Path) -> bool:
+    """``create_whole`` for a mounted folder, where a rename would overwrite the target but a hard link won't."""
+    staged.write_bytes(content.encode())
+    try:
+        target.hardlink_to(staged)
+    except OSError:
+        if target.exists():
+            return False
+        staged.rename(target)
+    finally:
+        staged.unlink(missing_ok=True)
+    return True

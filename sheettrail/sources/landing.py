@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sheettrail.functions.documents import document_cells, document_fields
-from sheettrail.functions.sql import text, texts
 from sheettrail.functions.text import clean_header
-from sheettrail.sources.files import collect_metadata, metadata_frame
+from sheettrail.sources.files import collect_metadata
 from sheettrail.sources.pulls import Pull
 
 FORMATS = ("csv", "json", "parquet")
@@ -63,7 +63,7 @@ def read_export(
     else:
         raise ValueError(f"Unknown export format {file_format!r}; use one of {FORMATS}")
     if blank_texts:
-        rows = rows.selectExpr(f"transform(cells, c -> IF(c IN ({texts(blank_texts)}), NULL, c)) AS cells")
+        rows = rows.withColumn("cells", F.transform("cells", lambda cell: F.when(~cell.isin(*blank_texts), cell)))
     pull_id = (pulled_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
     return Pull(pull_id, worksheet, pulled_at, tuple(header), rows)
 
@@ -74,27 +74,27 @@ def _read_csv(spark: SparkSession, folder: str, line_separator: str | None) -> t
     if first_line is None:
         raise ValueError(f"No header line in {folder}")
     header = list(first_line)
-    names = [clean_header(entry) for entry in header]
-    if "" in names or len(set(names)) < len(names):
-        # No table has such columns, so the pull will be refused for its header alone.
-        return header, metadata_frame(spark, [], "cells array<string>")
     # With the raw header as schema, Spark rejects a file that starts with a different one.
-    schema = StructType([StructField(entry, StringType()) for entry in header])
-    table = spark.read.schema(schema).options(**options, header=True, enforceSchema=False).csv(folder)
+    # Empty or repeated entries make no schema, and such files are read by position.
+    names = [clean_header(entry) for entry in header]
+    by_position = "" in names or len(set(names)) < len(names)
+    fields = map(str, range(len(header))) if by_position else header
+    schema = StructType([StructField(field, StringType()) for field in fields])
+    table = spark.read.schema(schema).options(**options, header=True, enforceSchema=by_position).csv(folder)
     return header, _as_cells(table)
 
 
 def _read_json(spark: SparkSession, folder: str) -> tuple[list, DataFrame]:
-    lines = spark.read.text(folder).where("trim(value) <> ''")
-    fields = f"coalesce({document_fields('value')}, raise_error('A line is not a JSON object'))"
-    found = lines.selectExpr(f"explode({fields}) AS name").distinct()
+    lines = spark.read.text(folder).where(F.trim("value") != "")
+    fields = F.coalesce(document_fields("value"), F.raise_error("A line is not a JSON object"))
+    found = lines.select(F.explode(fields).alias("name")).distinct()
     header = sorted(row.name for row in collect_metadata(found, "member names"))
-    cells = ", ".join(f"members[{text(name)}]" for name in header)
-    rows = lines.selectExpr(f"{document_cells('value')} AS members")
-    return header, rows.selectExpr(f"CAST(array({cells}) AS array<string>) AS cells")
+    members = F.col("members")
+    cells = F.array([members[name] for name in header]).cast("array<string>")
+    return header, lines.select(document_cells("value").alias("members")).select(cells.alias("cells"))
 
 
 def _as_cells(table: DataFrame) -> DataFrame:
     positions = [f"_{position}" for position in range(len(table.columns))]
-    cells = ", ".join(f"CAST({position} AS STRING)" for position in positions)
-    return table.toDF(*positions).selectExpr(f"array({cells}) AS cells")
+    texts = table.toDF(*positions).selectExpr(*(f"CAST({position} AS STRING)" for position in positions))
+    return texts.select(F.array("*").alias("cells"))

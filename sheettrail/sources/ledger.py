@@ -1,29 +1,35 @@
-"""One entity's tables in a store: main table, archive, change log and the keys of expired snapshots."""
+"""One entity's tables in a store: main table, archive, change log and what is kept about archived keys."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import KEY, Entity
-from sheettrail.functions.changes import IS_DELETION, IS_NEW
-from sheettrail.functions.sql import moment, text, texts
-from sheettrail.operators.snapshots import Timeline, take_snapshot
+from sheettrail.functions.changes import is_deletion, is_new
+from sheettrail.operators.snapshots import Timeline, of_entity, pick_snapshots, take_snapshot
 from sheettrail.sources.store import Draft, Part, Table
 
-MAIN, ARCHIVE, LOG, EXPIRED_KEYS = "main", "archive", "log", "expired_keys"
+MAIN, ARCHIVE, LOG = "main", "archive", "log"
+# The uuids that only expired snapshots held, and the distinct uuids of the archive's older parts.
+EXPIRED_KEYS, KEY_INDEX = "expired_keys", "key_index"
+
+_SHARED_SCHEMAS = {
+    ARCHIVE: schemas.ARCHIVE,
+    LOG: schemas.LOG,
+    EXPIRED_KEYS: schemas.EXPIRED_KEYS,
+    KEY_INDEX: schemas.KEYS,
+}
 
 
 def role_schema(entity: Entity, role: str) -> str:
-    """The schema with which one of an entity's tables starts."""
-    shared = {ARCHIVE: schemas.ARCHIVE, LOG: schemas.LOG, EXPIRED_KEYS: schemas.EXPIRED_KEYS}
-    return schemas.text_schema(entity.columns) if role == MAIN else shared[role]
+    """The schema with which one of an entity's standard tables starts."""
+    return schemas.text_schema(entity.columns) if role == MAIN else _SHARED_SCHEMAS[role]
 
 
 class Ledger:
@@ -34,80 +40,137 @@ class Ledger:
         self.entity = entity
 
     def name(self, role: str) -> str:
+        """The name in the store of one of the entity's tables or notes."""
         return f"{self.entity.name}/{role}"
 
     def table(self, role: str) -> Table:
-        """The table, which for the four standard roles is empty until something is written."""
+        """The table, which for the standard roles is empty until something is written."""
         return self.draft.table(self.name(role)) or Table(role_schema(self.entity, role))
 
-    def set_table(self, role: str, table: Table) -> None:
-        self.draft.set_table(self.name(role), table)
+    def has_rows(self, role: str) -> bool:
+        return self.draft.has_rows(self.name(role))
+
+    def set_parts(self, role: str, parts: Iterable[Part]) -> None:
+        self.draft.set_table(self.name(role), Table(self.table(role).schema).plus(*parts))
 
     def add(self, role: str, part: Part) -> None:
-        self.set_table(role, self.table(role).plus(part))
+        self.set_parts(role, (*self.table(role).parts, part))
 
-    def read(self, role: str) -> DataFrame:
-        """The entity's rows. An adopted archive or log may hold other entities' rows as well."""
-        rows = self.table(role).read(self.draft.spark)
-        return rows if role == MAIN else rows.where(f"entity = {text(self.entity.name)}")
+    def read(self, role: str, parts: Iterable[Part] | None = None) -> DataFrame:
+        """The entity's rows in a table, or in some of its parts."""
+        table = self.table(role)
+        rows = (table if parts is None else Table(table.schema).plus(*parts)).read(self.draft.spark)
+        # An adopted archive or log holds other entities' rows as well.
+        return of_entity(rows, self.entity) if role in (ARCHIVE, LOG) else rows
 
     def replace(self, role: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
         return self.draft.replace(self.name(role), rows)
 
-    def archived_keys(self) -> DataFrame:
-        """Every uuid that was ever archived, with repeats. Only that column is read."""
-        keys = self.read(ARCHIVE).select(KEY)
-        return keys.union(self.read(EXPIRED_KEYS).select(KEY)) if self.table(EXPIRED_KEYS).parts else keys
-
     def snapshot(self, snapshot_at: datetime | None) -> DataFrame:
         """One snapshot, without opening the parts that are known to hold another."""
         wanted = (None, snapshot_at and snapshot_at.isoformat())
-        parts = tuple(part for part in self.table(ARCHIVE).parts if part.snapshot_at in wanted)
-        rows = Table(schemas.ARCHIVE, parts).read(self.draft.spark)
-        return rows.where(f"entity = {text(self.entity.name)} AND snapshot_at = {moment(snapshot_at)}")
+        rows = self.read(ARCHIVE, (part for part in self.table(ARCHIVE).parts if part.snapshot_at in wanted))
+        return pick_snapshots(rows, {self.entity.name: snapshot_at})
 
-    def newest_snapshot(self) -> DataFrame:
-        """The newest snapshot, or no rows. The archive is only searched if a part's time isn't known."""
-        times = [part.snapshot_at for part in self.table(ARCHIVE).parts]
-        if all(times):
-            return self.snapshot(max(map(datetime.fromisoformat, times), default=None))
-        return self.snapshot(Timeline(self.read(ARCHIVE)).newest(self.entity.name))
+    def snapshot_times(self) -> list[datetime]:
+        """The archive's times, oldest first. Only parts whose time the store doesn't know are searched."""
+        parts = self.table(ARCHIVE).parts
+        times = {datetime.fromisoformat(part.snapshot_at) for part in parts if part.snapshot_at}
+        if unknown := [part for part in parts if not part.snapshot_at]:
+            times.update(Timeline(self.read(ARCHIVE, unknown)).times(self.entity.name))
+        return sorted(times)
 
     def write_snapshot(self, snapshot_at: datetime) -> Part:
-        """Write the main table as a snapshot, ready to be added to the archive."""
-        if not self.table(MAIN).parts:
+        """Write the main table as a snapshot, ready to be added to the archive.
+
+        Two snapshots at one time would read as one, so that is refused.
+        """
+        if not self.has_rows(MAIN):
             return Part("", {"rows": 0})
+        if any(part.snapshot_at == snapshot_at.isoformat() for part in self.table(ARCHIVE).parts):
+            raise ValueError(f"{self.entity.name} already has a snapshot at {snapshot_at}")
         rows = take_snapshot(self.read(MAIN), self.entity, snapshot_at)
         return replace(self.draft.store.write(self.name(ARCHIVE), rows), snapshot_at=snapshot_at.isoformat())
 
     def archive_main(self, snapshot_at: datetime) -> Part:
-        """Add the main table to the archive. Two snapshots at one time would read as one, so that is refused."""
-        if any(part.snapshot_at == snapshot_at.isoformat() for part in self.table(ARCHIVE).parts):
-            raise ValueError(f"{self.entity.name} already has a snapshot at {snapshot_at}")
+        """Add the main table to the archive."""
         part = self.write_snapshot(snapshot_at)
         self.add(ARCHIVE, part)
         return part
 
     def write_log(self, rows: DataFrame) -> Part:
         """Write log rows, counting them by kind, ready to be added to the log."""
-        kinds = F.expr(f"count_if({IS_NEW}) AS new_rows"), F.expr(f"count_if({IS_DELETION}) AS deleted_rows")
+        kinds = F.count_if(is_new()).alias("new_rows"), F.count_if(is_deletion()).alias("deleted_rows")
         return self.draft.store.write(self.name(LOG), rows, *kinds)
 
+    def archived_keys(self) -> DataFrame:
+        """Every uuid that was ever archived, with repeats. No document is read."""
+        keys = self._keys_in_archive()
+        return keys.union(self.read(EXPIRED_KEYS).select(keys.columns)) if self.has_rows(EXPIRED_KEYS) else keys
+
+    def unindexed_parts(self) -> tuple[Part, ...]:
+        """The archive parts whose uuids the key index lacks: all of them, once any indexed part is gone."""
+        parts = self.table(ARCHIVE).parts
+        count, last_path = self.draft.note(self.name(KEY_INDEX)) or (0, None)
+        is_intact = 0 < count <= len(parts) and parts[count - 1].path == last_path
+        return parts[count:] if is_intact else parts
+
+    def index_keys(self) -> None:
+        """Fold the archive's uuids into one list, so that ``archived_keys`` need not read them snapshot by snapshot."""
+        parts = self.table(ARCHIVE).parts
+        if self.unindexed_parts():
+            self.replace(KEY_INDEX, self._keys_in_archive().distinct())
+            self.draft.set_note(self.name(KEY_INDEX), [len(parts), parts[-1].path])
+
+    def _keys_in_archive(self) -> DataFrame:
+        unindexed = self.unindexed_parts()
+        keys = self.read(ARCHIVE, unindexed).select("entity", KEY)
+        return keys if unindexed == self.table(ARCHIVE).parts else keys.union(self.read(KEY_INDEX))
+
+
+def open_ledgers(draft: Draft, entities: Iterable[Entity]) -> list[Ledger]:
+    """The entities' ledgers on one draft, so that their changes are published together."""
+    return [Ledger(draft, entity) for entity in entities]
+
 
 def read_together(ledgers: Sequence[Ledger], role: str) -> DataFrame:
-    """Several entities' archives or logs as one table. A part that they share is scanned once."""
-    owners: dict[str, list[str]] = {}
+    """Several entities' archives or logs as one table. An adopted part that they share is scanned once."""
+    spark, empty = ledgers[0].draft.spark, Table(ledgers[0].table(role).schema)
+    own: list[Part] = []
+    adopters: dict[str, list[Entity]] = {}
     for ledger in ledgers:
         for part in ledger.table(role).parts:
-            owners.setdefault(part.path, []).append(ledger.entity.name)
-    # Parts written by a store hold one entity each, so they can all go into a single scan.
-    scans: dict[tuple[str, ...], list[Part]] = {}
-    counted = {part.path for ledger in ledgers for part in ledger.table(role).parts if part.rows is not None}
-    for path, names in owners.items():
-        scans.setdefault(() if path in counted else tuple(names), []).append(Part(path))
-    spark, schema = ledgers[0].draft.spark, ledgers[0].table(role).schema
-    frames = [
-        Table(schema, tuple(parts)).read(spark).where(f"entity IN ({texts(names)})" if names else "true")
-        for names, parts in scans.items()
-    ]
-    return reduce(DataFrame.union, frames) if frames else Table(schema).read(spark)
+            if part.rows is None:
+                adopters.setdefault(part.path, []).append(ledger.entity)
+            else:
+                own.append(part)
+    rows = empty.plus(*own).read(spark)
+    for path, entities in adopters.items():
+        rows = rows.union(of_entity(empty.plus(Part(path)).read(spark), *entities))
+    return rows
+
+
+def append_by_entity(ledgers: Sequence[Ledger], role: str, rows: DataFrame) -> DataFrame:
+    """Add rows of several entities to each one's own table in a single write; return them as written."""
+    store, names = ledgers[0].draft.store, [ledger.entity.name for ledger in ledgers]
+    counts = (F.count_if(F.col("entity") == name).alias(name) for name in names)
+    written = store.write(role, rows.withColumn("owner", F.col("entity")), *counts, partition_by=["owner"])
+    parts = [Part(f"{written.path}/owner={name}", {"rows": written.counts[name]}) for name in names]
+    for ledger, part in zip(ledgers, parts):
+        ledger.add(role, part)
+    return Table(ledgers[0].table(role).schema).plus(*parts).read(store.spark)
+
+
+def append_snapshots(ledgers: Sequence[Ledger], archive: DataFrame) -> None:
+    """Add archive rows of any entities and times in a single write, each snapshot as a part of its own."""
+    timeline = Timeline(archive)
+    # Casting to text, unlike formatting, involves no time zone. It drops a fraction's trailing zeros.
+    taken = F.translate(F.col("snapshot_at").cast("string"), " :", "_-")
+    folders = archive.withColumns({"owner": F.col("entity"), "taken": taken})
+    written = ledgers[0].draft.store.write(ARCHIVE, folders, partition_by=["owner", "taken"])
+    for ledger in ledgers:
+        for at, rows in timeline.sizes.get(ledger.entity.name, {}).items():
+            fraction = f".{at:%f}".rstrip("0").rstrip(".")
+            path = f"{written.path}/owner={ledger.entity.name}/taken={at:%Y-%m-%d_%H-%M-%S}{fraction}"
+            ledger.add(ARCHIVE, Part(path, {"rows": rows}, at.isoformat()))

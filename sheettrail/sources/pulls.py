@@ -9,9 +9,10 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sheettrail.functions.sql import NO_TEXT, quoted
-from sheettrail.functions.text import BLANK, cell_at, clean_header, has_data
+from sheettrail.functions.columns import quoted
+from sheettrail.functions.text import BLANK, clean_header, has_data
 from sheettrail.sources.files import collect_metadata
 
 
@@ -32,29 +33,37 @@ class Pull:
 
     @property
     def colliding_names(self) -> list[str]:
+        """The names that several header entries stand for."""
         return [name for name, entries in Counter(self.names).items() if entries > 1]
 
     def unknown_names(self, columns: Sequence[str]) -> list[str]:
+        """The header's names that are none of ``columns``."""
         return [name for name in dict.fromkeys(self.names) if name not in columns]
 
     @cached_property
     def rows(self) -> DataFrame:
         """All rows under the header, blank ones too."""
         shared = "pull_id" in self.source.columns
-        return self.source.where(f"pull_id = {self.pull_id}") if shared else self.source
+        return self.source.where(F.col("pull_id") == self.pull_id) if shared else self.source
 
     @cached_property
     def data_rows(self) -> DataFrame:
         """The rows in which some cell under the header is not blank."""
         return self.rows.where(has_data(len(self.header)))
 
-    def value(self, column: str, blank: str | None = BLANK) -> str:
-        """The expression for a column's stored text, which is null if no header entry names it."""
-        return cell_at(self.names.index(column), blank) if column in self.names else NO_TEXT
-
     def as_table(self, columns: Sequence[str], blank: str | None = BLANK) -> DataFrame:
-        """The data rows aligned to ``columns`` by name, with ``blank`` in place of blank cells."""
-        return self.data_rows.selectExpr(*(f"{self.value(name, blank)} AS {quoted(name)}" for name in columns))
+        """The data rows aligned to ``columns`` by name.
+
+        A cell that is null, empty or cut off becomes ``blank``. A column that the header lacks is null.
+        """
+
+        def value(column: str) -> str:
+            if column not in self.names:
+                return "CAST(NULL AS STRING)"
+            return f"coalesce(nullif(get(cells, {self.names.index(column)}), ''), _blank)"
+
+        rows = self.data_rows.select("cells", F.lit(blank).alias("_blank"))
+        return rows.selectExpr(*(f"{value(column)} AS {quoted(column)}" for column in columns))
 
 
 def read_pulls(headers: DataFrame, rows: DataFrame) -> list[Pull]:

@@ -8,16 +8,22 @@ step that readers can see, so a job that stops at any point leaves the previous
 from __future__ import annotations
 
 import json
+import logging
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from sheettrail.functions.sql import quoted
-from sheettrail.sources.files import FileSystem, metadata_frame, scratch_folder, write_counted
+from sheettrail.functions.columns import quoted
+from sheettrail.sources.files import FileSystem, empty_frame, scratch_folder, write_counted
+
+logger = logging.getLogger(__name__)
+
+# The entries of the sections "tables" and "notes", by name.
+Manifest = dict[str, dict[str, Any]]
 
 _PUBLISHING = threading.Lock()
 
@@ -36,6 +42,7 @@ class Part:
 
     @property
     def rows(self) -> int | None:
+        """The number of rows, which is unknown for files that no store wrote."""
         return self.counts.get("rows")
 
 
@@ -46,24 +53,21 @@ class Table:
     schema: str
     parts: tuple[Part, ...] = ()
 
-    def plus(self, part: Part) -> Table:
-        return self if part.rows == 0 else Table(self.schema, (*self.parts, part))
+    def plus(self, *parts: Part) -> Table:
+        """The table with more parts. Those known to be empty are left out."""
+        return Table(self.schema, (*self.parts, *(part for part in parts if part.rows != 0)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.parts:
-            return metadata_frame(spark, [], self.schema).limit(0)
+            return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*(part.path for part in self.parts))
 
 
-def schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in rows.schema)
-
-
 class Store:
     """The tables under one root folder.
 
-    Threads may share a store. Several processes may write to it only on a file system whose
-    rename refuses an existing target, such as HDFS.
+    Threads may share a store. Several processes may write to it only where creating a file can
+    refuse an existing one, as on HDFS or a mounted folder; on an object store, keep to one writer.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,18 +85,24 @@ class Store:
 
     @property
     def is_new(self) -> bool:
+        """Whether nothing has been published here yet."""
         return self._number == 0
 
     def begin(self) -> Draft:
-        """A view of the tables as they are now, on which changes can be prepared."""
+        """A view of the tables as they are now, on which changes can be prepared.
+
+        Used in a ``with`` statement, it is published at the end unless an error occurred.
+        """
         with _PUBLISHING:
             self._catch_up()
             return Draft(self, self._manifest)
 
-    def read(self, name: str) -> DataFrame:
-        return self.begin().read(name)
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table as it is now. If a ``schema`` is given, one that doesn't exist yet reads as empty."""
+        return self.begin().read(name, schema)
 
     def new_folder(self, name: str) -> str:
+        """A path for a table's next part."""
         path = f"{self.root}/{name}/{uuid4().hex}"
         self._written.add(path)
         return path
@@ -102,21 +112,25 @@ class Store:
         path = self.new_folder(name)
         return Part(path, write_counted(rows, path, *measures, partition_by=partition_by))
 
-    def discard(self, parts: Sequence[Part]) -> list[str]:
-        """Delete retired parts that this very object wrote; return the paths of all the others.
+    def discard(self, paths: Iterable[str]) -> None:
+        """Delete those of the retired folders that this very object wrote.
 
-        Those came from earlier runs or from elsewhere, and are left to the storage's owner.
+        The others came from earlier runs or from elsewhere, and are left to the storage's owner.
         """
-        in_use = {part.path for table in self.begin().tables().values() for part in table.parts}
-        left = []
-        for path in (part.path for part in parts):
+        in_use = _paths(self.begin().base)
+        for path in dict.fromkeys(paths):
             if path not in in_use and any(f"{path}/".startswith(f"{own}/") for own in self._written):
                 self._files.remove_folder(path)
             else:
-                left.append(path)
-        return left
+                logger.warning("Retired rows remain in %s, which is left for its owner to delete", path)
+
+    def retired_paths(self) -> list[str]:
+        """The folders that only earlier versions listed. Their owner may delete them once no job reads those."""
+        in_use = _paths(self.begin().base)
+        ever_used = set().union(*(_paths(self._load(number)) for number in range(1, self._number)))
+        return sorted(filter(self._files.exists, ever_used - in_use))
 
-    def commit(self, base: dict[str, dict], changes: dict[str, dict]) -> None:
+    def commit(self, base: Manifest, changes: Manifest) -> None:
         """Write the next manifest, unless an entry in ``changes`` is no longer as in ``base``."""
         with _PUBLISHING:
             while True:
@@ -125,11 +139,11 @@ class Store:
                     for name in entries:
                         if self._manifest[section].get(name) != base[section].get(name):
                             raise ConcurrentChange(name)
-                content = json.dumps({key: {**self._manifest[key], **changes[key]} for key in changes})
+                content = json.dumps({section: self._manifest[section] | changes[section] for section in changes})
                 if self.is_new:
                     self._files.make_folder(f"{self.root}/manifests")
                 target = self._manifest_path(self._number + 1)
-                if self._files.create_whole(target, content, via=f"{self.root}/.{uuid4().hex}.json"):
+                if self._files.create_whole(target, content, staging_folder=self.root):
                     self._number, self._manifest = self._number + 1, json.loads(content)
                     return
                 if not self._files.exists(target):
@@ -142,7 +156,7 @@ class Store:
         if number > self._number:
             self._number, self._manifest = number, self._load(number)
 
-    def _load(self, number: int) -> dict[str, dict]:
+    def _load(self, number: int) -> Manifest:
         return json.loads(self._files.read_text(self._manifest_path(number)))
 
     def _manifest_path(self, number: int) -> str:
@@ -152,36 +166,46 @@ class Store:
 class Draft:
     """One consistent version of a store, with the changes that ``publish`` will make visible."""
 
-    def __init__(self, store: Store, base: dict[str, dict]):
+    def __init__(self, store: Store, base: Manifest):
         self.store = store
         self.spark = store.spark
-        self._base = base
-        self._changes: dict[str, dict] = {"tables": {}, "notes": {}}
+        self.base = base
+        self._changes: Manifest = {"tables": {}, "notes": {}}
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is None:
+            self.publish()
 
     def table(self, name: str) -> Table | None:
         entry = self._get("tables", name)
         return entry and Table(entry["schema"], tuple(Part(**part) for part in entry["parts"]))
 
-    def tables(self) -> dict[str, Table]:
-        return {name: self.table(name) for name in {**self._base["tables"], **self._changes["tables"]}}
+    def has_rows(self, name: str) -> bool:
+        """Whether a table has any part. The store keeps no empty ones, so this needs no Spark job."""
+        table = self.table(name)
+        return bool(table and table.parts)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table's rows. If a ``schema`` is given, a table that doesn't exist yet reads as empty."""
         table = self.table(name)
-        if table is None:
+        if table is None and schema is None:
             raise KeyError(f"The store at {self.store.root} has no table {name!r}")
-        return table.read(self.spark)
+        return (table or Table(schema)).read(self.spark)
 
     def set_table(self, name: str, table: Table) -> None:
-        self._changes["tables"][name] = {"schema": table.schema, "parts": [asdict(p) for p in table.parts]}
+        self._changes["tables"][name] = {"schema": table.schema, "parts": [asdict(part) for part in table.parts]}
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        self.set_table(name, Table(schema_of(rows)).plus(self.store.write(name, rows, partition_by=partition_by)))
+        self.set_table(name, Table(_schema_of(rows)).plus(self.store.write(name, rows, partition_by=partition_by)))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, which is created if need be, and return them as written."""
-        table = self.table(name) or Table(schema_of(rows))
+        table = self.table(name) or Table(_schema_of(rows))
         part = self.store.write(name, rows)
         self.set_table(name, table.plus(part))
         return Table(table.schema).plus(part).read(self.spark)
@@ -194,8 +218,17 @@ class Draft:
         self._changes["notes"][name] = value
 
     def publish(self) -> None:
+        """Make all changes visible at once, or raise ``ConcurrentChange`` and make none."""
         if any(self._changes.values()):
-            self.store.commit(self._base, self._changes)
+            self.store.commit(self.base, self._changes)
 
     def _get(self, section: str, name: str) -> Any:
-        return self._changes[section].get(name, self._base[section].get(name))
+        return self._changes[section].get(name, self.base[section].get(name))
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in rows.schema)
+
+
+def _paths(manifest: Manifest) -> set[str]:
+    return {part["path"] for table in manifest["tables"].values() for part in table["parts"]}

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
+from sheettrail.operators.snapshots import of_entity
 from sheettrail.sources.files import FileSystem
-from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger, read_together, role_schema
+from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger, open_ledgers, read_together, role_schema
 from sheettrail.sources.pulls import Pull, read_pulls
 from sheettrail.sources.store import Part, Store, Table
 
+PULL_HEADERS, PULL_ROWS = "sheet_pulls", "sheet_rows"
+UNIFIED = {ARCHIVE: "main_history", LOG: "change_log"}
+
+
+def entity_table_name(entity: Entity, role: str) -> str:
+    """The name of one of an entity's own tables, such as ``centers_main_history`` or ``center_main_change_log``."""
+    plural, singular = entity.name, entity.name.removesuffix("s")
+    return {MAIN: f"{plural}_main", ARCHIVE: f"{plural}_main_history", LOG: f"{singular}_main_change_log"}[role]
+
 
 class Tables:
     """A folder with ``<entity>_main``, ``main_history``, ``change_log``, ``sheet_pulls`` and ``sheet_rows``.
@@ -23,7 +34,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = FileSystem(spark, folder).absolute(folder)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -36,65 +47,90 @@ class Tables:
 
     @cached_property
     def archive(self) -> DataFrame:
-        return self._read("main_history", schemas.ARCHIVE)
+        """All entities' snapshots."""
+        return self._unified(ARCHIVE, schemas.ARCHIVE)
 
     @cached_property
     def log(self) -> DataFrame:
-        return self._read("change_log", schemas.LOG)
+        """All entities' log rows."""
+        return self._unified(LOG, schemas.LOG)
 
     @cached_property
     def pull_headers(self) -> DataFrame:
-        return self._read("sheet_pulls", schemas.PULLS)
+        return self._read(PULL_HEADERS, schemas.PULLS)
 
     @cached_property
     def pull_rows(self) -> DataFrame:
-        return self._read("sheet_rows", schemas.PULL_ROWS)
+        return self._read(PULL_ROWS, schemas.PULL_ROWS)
 
     def pulls(self, entity: Entity) -> list[Pull]:
         """The waiting pulls of one worksheet, oldest first."""
         return [pull for pull in self._pulls if pull.worksheet == entity.name]
 
+    def by_entity(self, entities: Iterable[Entity] = ENTITIES) -> dict[str, DataFrame]:
+        """Each entity's main table, archive and log under their own names, with only the columns that it fills."""
+        tables = {}
+        for entity in entities:
+            tables[entity_table_name(entity, MAIN)] = self.main(entity)
+            tables[entity_table_name(entity, ARCHIVE)] = of_entity(self.archive, entity).drop("entity")
+            tables[entity_table_name(entity, LOG)] = of_entity(self.log, entity).select(*schemas.log_columns(entity))
+        return tables
+
+    def register_views(self) -> None:
+        """Make the unified archive and log and every table of ``by_entity`` available to ``spark.sql``."""
+        for name, rows in {UNIFIED[ARCHIVE]: self.archive, UNIFIED[LOG]: self.log, **self.by_entity()}.items():
+            rows.createOrReplaceTempView(name)
+
     def source(self, entity: Entity, role: str) -> Table:
         """Where one of an entity's tables lies, so that a store can adopt it."""
-        names = {MAIN: f"{entity.name}_main", ARCHIVE: "main_history", LOG: "change_log"}
-        parts = () if role == EXPIRED_KEYS else (Part(f"{self._absolute}/{names[role]}.parquet"),)
-        return Table(role_schema(entity, role), parts)
-
-    @cached_property
-    def _absolute(self) -> str:
-        return FileSystem(self.spark, self.folder).absolute(self.folder)
+        table = Table(role_schema(entity, role))
+        if role == EXPIRED_KEYS:
+            return table
+        return table.plus(Part(self.path(UNIFIED.get(role) or entity_table_name(entity, role))))
 
     @cached_property
     def _pulls(self) -> list[Pull]:
         return read_pulls(self.pull_headers, self.pull_rows)
 
+    def _unified(self, role: str, schema: str) -> DataFrame:
+        return self._read(UNIFIED[role], schema)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
 
+class EntityTables(Tables):
+    """A folder with three tables per entity, as ``Tables.by_entity`` names them, such as the dump of a database."""
+
+    def source(self, entity: Entity, role: str) -> Table:
+        if role in UNIFIED:
+            raise ValueError("Tables without an entity column can't be read in place; copy them into the store")
+        return super().source(entity, role)
+
+    def _unified(self, role: str, schema: str) -> DataFrame:
+        # Under the unified schema, the labels that an entity's files lack read as null.
+        tables = (self._read(entity_table_name(e, role), schema).withColumn("entity", F.lit(e.name)) for e in ENTITIES)
+        return reduce(DataFrame.union, tables)
+
+
 class StoreTables(Tables):
-    """One version of a store, with the six archives and logs each read as one table."""
+    """One version of a store."""
 
     def __init__(self, store: Store):
         super().__init__(store.spark, store.root)
         self._draft = store.begin()
 
-    @cached_property
-    def archive(self) -> DataFrame:
-        return self._unified(ARCHIVE)
-
-    @cached_property
-    def log(self) -> DataFrame:
-        return self._unified(LOG)
-
     def source(self, entity: Entity, role: str) -> Table:
         return Ledger(self._draft, entity).table(role)
 
-    def _unified(self, role: str) -> DataFrame:
-        return read_together([Ledger(self._draft, entity) for entity in ENTITIES], role)
+    def _unified(self, role: str, schema: str) -> DataFrame:
+        return read_together(open_ledgers(self._draft, ENTITIES), role)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables at a location, whether it is a store or a plain folder."""
+    """The tables at a location, whether it is a store or a folder of either layout."""
+    files = FileSystem(spark, location)
+    if files.exists(f"{location}/{entity_table_name(ENTITIES[0], ARCHIVE)}.parquet"):
+        return EntityTables(spark, location)
     store = Store(spark, location)
-    return Tables(spark, store.root) if store.is_new else StoreTables(store)
+    return Tables(spark, location) if store.is_new else StoreTables(store)

@@ -6,20 +6,20 @@ stored tables. Joins against those can split a hot key, which a join in the stat
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheettrail.entities import ACCOUNTS, KEY
-from sheettrail.functions.changes import HAS_IDENTITY, IS_DELETION, seconds_between
-from sheettrail.functions.sql import moment
+from sheettrail.entities import ACCOUNT, ACCOUNTS, KEY
+from sheettrail.functions.changes import ROW, has_identity, is_deletion
+from sheettrail.functions.columns import moment, record, seconds_between
 from sheettrail.functions.text import is_filled
-from sheettrail.operators.business import ACCOUNT, account_name_changes
+from sheettrail.operators.business import account_name_changes
 from sheettrail.operators.skew import lookup, spread_join
 from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import read_or_empty, run_stream
+from sheettrail.streaming.runner import run_stream
 
 DELETION_ALERTS = "deletion_alerts"
 NAME_CHANGES = "name_changes"
@@ -39,11 +39,11 @@ def follow_deletions(log: DataFrame, accounts: DataFrame, store: Store, every: s
     """Append one alert per deleted row of a current account, with that account's coverage tier."""
     owners = (
         accounts.groupBy(ACCOUNT)
-        .agg(F.expr("min(struct(uuid AS account_uuid, account_coverage)) AS owner"))
+        .agg(F.min(record(account_uuid=KEY, account_coverage="account_coverage")).alias("owner"))
         .select(ACCOUNT, "owner.*")
     )
-    deletions = log.where(f"{IS_DELETION} AND {is_filled(ACCOUNT)}").selectExpr(
-        "entity", KEY, "changed_at", ACCOUNT, "old_value AS deleted_value"
+    deletions = log.where(is_deletion() & is_filled(ACCOUNT)).select(
+        *ROW, "changed_at", ACCOUNT, F.col("old_value").alias("deleted_value")
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
@@ -53,7 +53,8 @@ def follow_deletions(log: DataFrame, accounts: DataFrame, store: Store, every: s
 
 
 def deletion_alerts(store: Store) -> DataFrame:
-    return read_or_empty(store.begin(), DELETION_ALERTS, _ALERT_SCHEMA)
+    """All alerts that ``follow_deletions`` has stored."""
+    return store.read(DELETION_ALERTS, _ALERT_SCHEMA)
 
 
 def follow_renames(log: DataFrame, store: Store, within: timedelta, every: str | None = None) -> StreamingQuery:
@@ -61,53 +62,58 @@ def follow_renames(log: DataFrame, store: Store, within: timedelta, every: str |
 
     A match is stored by the batch that brings the later of its two rows to arrive.
     """
-    changes = account_name_changes(log).where(HAS_IDENTITY).selectExpr(
-        "entity", KEY, "changed_at", "old_value AS old_name", "new_value AS new_name"
+    changes = (
+        account_name_changes(log)
+        .where(has_identity())
+        .select(*ROW, "changed_at", F.col("old_value").alias("old_name"), F.col("new_value").alias("new_name"))
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        earlier = draft.table(NAME_CHANGES)
+        earlier = draft.read(NAME_CHANGES) if draft.has_rows(NAME_CHANGES) else None
         fresh = draft.append(NAME_CHANGES, _unseen(batch, draft, NAME_CHANGES))
-        matches = rename_matches(draft.read(NAME_CHANGES), fresh, within)
-        if earlier and earlier.parts:
-            matches = matches.union(rename_matches(fresh, earlier.read(draft.spark), within))
+        matches = _rename_matches(draft.read(NAME_CHANGES), fresh, within)
+        if earlier is not None:
+            matches = matches.union(_rename_matches(fresh, earlier, within))
         draft.append(FOLLOWED_RENAMES, matches)
 
     return run_stream(changes, store, FOLLOWED_RENAMES, apply, every=every)
 
 
 def followed_renames(store: Store) -> DataFrame:
-    return read_or_empty(store.begin(), FOLLOWED_RENAMES, _MATCH_SCHEMA)
+    """All matches that ``follow_renames`` has stored."""
+    return store.read(FOLLOWED_RENAMES, _MATCH_SCHEMA)
 
 
-def rename_matches(renames: DataFrame, followers: DataFrame, within: timedelta) -> DataFrame:
+def _rename_matches(renames: DataFrame, followers: DataFrame, within: timedelta) -> DataFrame:
     """Match the accounts' name changes in one table with the other entities' in a second.
 
     Time is cut into periods as long as ``within``, and a rename meets only followers of its own
     period and the next, so a name that flips back and forth for years is not paired with itself throughout.
     """
-    seconds = within.total_seconds()
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    period = f"bigint(floor({seconds_between(epoch, 'changed_at')} / {max(seconds, 1)}))"
-    names = ["old_name", "new_name"]
-    left = renames.where(f"entity = '{ACCOUNTS.name}'").selectExpr(
-        "uuid AS account_uuid", "changed_at AS renamed_at", *names, f"explode(array({period}, {period} + 1)) AS period"
+    seconds = seconds_between(moment(datetime(1970, 1, 1)), "changed_at")
+    period = F.floor(seconds / (int(within.total_seconds()) + 1)).cast("bigint")
+    names, is_rename = ["old_name", "new_name"], F.col("entity") == ACCOUNTS.name
+    left = renames.where(is_rename).select(
+        F.col(KEY).alias("account_uuid"),
+        F.col("changed_at").alias("renamed_at"),
+        *names,
+        F.explode(F.array(period, period + 1)).alias("period"),
     )
-    right = followers.where(f"entity <> '{ACCOUNTS.name}'").selectExpr(
-        *names, "entity", KEY, "changed_at AS followed_at", f"{period} AS period"
+    right = followers.where(~is_rename).select(
+        *names, *ROW, F.col("changed_at").alias("followed_at"), period.alias("period")
     )
+    delay = F.col("followed_at") - F.col("renamed_at")
     return (
         spread_join(left, right, [*names, "period"])
-        .where(f"{seconds_between('renamed_at', 'followed_at')} BETWEEN 0 AND {seconds}")
-        .select("account_uuid", "renamed_at", *names, "entity", KEY, "followed_at")
+        .where(delay.between(F.lit(timedelta(0)), F.lit(within)))
+        .select("account_uuid", "renamed_at", *names, *ROW, "followed_at")
     )
 
 
 def _unseen(batch: DataFrame, draft: Draft, name: str) -> DataFrame:
     """The batch's distinct rows that a table lacks. Only the batch's span of time is read from it."""
-    rows, table = batch.distinct(), draft.table(name)
-    if not (table and table.parts):
-        return rows
+    if not draft.has_rows(name):
+        return batch.distinct()
     first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).first()
-    seen = table.read(draft.spark).where(f"changed_at BETWEEN {moment(first)} AND {moment(last)}")
-    return lookup(rows, seen.select(*batch.columns), batch.columns, "left_anti", nulls_match=True)
+    seen = draft.read(name).where(F.col("changed_at").between(moment(first), moment(last)))
+    return lookup(batch.distinct(), seen.select(batch.columns), batch.columns, "left_anti", nulls_match=True)

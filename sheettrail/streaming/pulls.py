@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheettrail import schemas
-from sheettrail.entities import BY_NAME, ENTITIES, Entity
-from sheettrail.functions.sql import texts
+from sheettrail.entities import ENTITIES, Entity
 from sheettrail.jobs.sync import SyncOptions, finished_runs, sync_entities
 from sheettrail.operators.intake import refusal_reason
 from sheettrail.session import concurrently
@@ -22,9 +22,10 @@ from sheettrail.sources.files import metadata_frame
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull, read_pulls
 from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import read_or_empty, run_stream
+from sheettrail.streaming.runner import run_stream
 
 PULL_OUTCOMES = "pull_outcomes"
+
 _OUTCOME_SCHEMA = "pull_id bigint, worksheet string, pulled_at timestamp_ntz, outcome string, loaded_rows bigint"
 
 
@@ -41,64 +42,59 @@ def follow_pulls(
     The sync publishes pull by pull and skips those it knows, so a batch that stopped halfway
     goes on where it was.
     """
-    names = [entity.name for entity in entities]
 
     def apply(batch: DataFrame, _: Draft) -> None:
-        pulls = _arrived(batch, rows_path, store)
-        waiting = {entity: [pull for pull in pulls if pull.worksheet == entity.name] for entity in entities}
-        finished_runs(sync_entities(store, waiting, options))
+        finished_runs(sync_entities(store, _arrived(batch, rows_path, store, entities), options))
 
-    wanted = headers.where(f"worksheet IN ({texts(names)})")
-    return run_stream(wanted, store, "-".join(["sync", *names]), apply, every=every)
+    name = "-".join(["sync", *(entity.name for entity in entities)])
+    return run_stream(headers, store, name, apply, every=every)
 
 
-def keep_tables_current(headers: DataFrame, rows_path: str, store: Store, every: str | None = None) -> StreamingQuery:
+def keep_tables_current(
+    headers: DataFrame, rows_path: str, store: Store, entities: Sequence[Entity] = ENTITIES, every: str | None = None
+) -> StreamingQuery:
     """Replace the main tables with arriving pulls, without archive or log, and record each pull's outcome.
 
-    A pull that is invalid is ``refused``, and one older than the content in place is ``stale``.
-    Of a batch's applied pulls only each worksheet's last is written; the others are just counted.
+    A pull that is invalid is ``refused``, one older than the content in place is ``stale``, and any
+    other is ``applied``.
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        pulls = sorted(_arrived(batch, rows_path, store), key=lambda pull: pull.pull_id)
-        ledgers = {pull.worksheet: Ledger(draft, BY_NAME[pull.worksheet]) for pull in pulls}
-        columns = {name: ledger.read(MAIN).columns for name, ledger in ledgers.items()}
-        refusals = concurrently(store.spark, lambda p: refusal_reason(p, BY_NAME[p.worksheet], columns[p.worksheet]), pulls)
-
-        outcomes, last_applied = {}, {}
-        for pull, refusal in zip(pulls, refusals):
-            note = ledgers[pull.worksheet].name("pulled_at")
-            if refusal:
-                outcomes[pull.pull_id] = "refused"
-            elif draft.note(note) and datetime.fromisoformat(draft.note(note)) > pull.pulled_at:
-                outcomes[pull.pull_id] = "stale"
-            else:
-                outcomes[pull.pull_id], last_applied[pull.worksheet] = "applied", pull.pull_id
-                draft.set_note(note, pull.pulled_at.isoformat())
-
-        def load(pull: Pull) -> int:
-            if outcomes[pull.pull_id] != "applied":
-                return 0
-            if last_applied[pull.worksheet] != pull.pull_id:
-                return pull.data_rows.count()
-            ledger = ledgers[pull.worksheet]
-            ledger.replace(MAIN, pull.as_table(columns[pull.worksheet]))
-            return sum(part.rows for part in ledger.table(MAIN).parts)
-
-        loaded = concurrently(store.spark, load, pulls)
-        report = [(p.pull_id, p.worksheet, p.pulled_at, outcomes[p.pull_id], rows) for p, rows in zip(pulls, loaded)]
-        draft.append(PULL_OUTCOMES, metadata_frame(store.spark, report, _OUTCOME_SCHEMA).coalesce(1))
+        pulls = _arrived(batch, rows_path, store, entities)
+        reports = concurrently(store.spark, lambda entity: _load_newest(Ledger(draft, entity), pulls[entity]), pulls)
+        outcomes = [outcome for report in reports for outcome in report]
+        draft.append(PULL_OUTCOMES, metadata_frame(store.spark, outcomes, _OUTCOME_SCHEMA).coalesce(1))
 
     return run_stream(headers, store, PULL_OUTCOMES, apply, every=every)
 
 
 def pull_outcomes(store: Store) -> DataFrame:
     """What ``keep_tables_current`` did with each pull, and whether its content is the current one."""
-    newest = "max(IF(outcome = 'applied', pulled_at, NULL)) OVER (PARTITION BY worksheet)"
-    outcomes = read_or_empty(store.begin(), PULL_OUTCOMES, _OUTCOME_SCHEMA)
-    return outcomes.selectExpr("*", f"outcome = 'applied' AND pulled_at <=> {newest} AS is_current")
+    applied_at = F.when(F.col("outcome") == "applied", F.col("pulled_at"))
+    is_current = F.coalesce(applied_at == F.max(applied_at).over(Window.partitionBy("worksheet")), F.lit(False))
+    return store.read(PULL_OUTCOMES, _OUTCOME_SCHEMA).withColumn("is_current", is_current)
 
 
-def _arrived(headers: DataFrame, rows_path: str, store: Store) -> list[Pull]:
+def _arrived(headers: DataFrame, rows_path: str, store: Store, entities: Sequence[Entity]) -> dict[Entity, list[Pull]]:
     # Listing the rows anew for every batch finds the files that came with its headers.
-    return read_pulls(headers, store.spark.read.schema(schemas.PULL_ROWS).parquet(rows_path))
+    pulls = read_pulls(headers, store.spark.read.schema(schemas.PULL_ROWS).parquet(rows_path))
+    return {entity: [pull for pull in pulls if pull.worksheet == entity.name] for entity in entities}
+
+
+def _load_newest(ledger: Ledger, pulls: Sequence[Pull]) -> list[tuple]:
+    """Judge one worksheet's pulls in order of arrival. Only the last one applied is written; the others are counted."""
+    note, columns = ledger.name("pulled_at"), ledger.read(MAIN).columns
+    report, newest = [], None
+    for pull in sorted(pulls, key=lambda arrived: arrived.pull_id):
+        in_place = ledger.draft.note(note)
+        if refusal_reason(pull, ledger.entity, columns):
+            outcome, rows = "refused", 0
+        elif in_place and datetime.fromisoformat(in_place) > pull.pulled_at:
+            outcome, rows = "stale", 0
+        else:
+            outcome, rows, newest = "applied", pull.data_rows.count(), pull
+            ledger.draft.set_note(note, pull.pulled_at.isoformat())
+        report.append((pull.pull_id, pull.worksheet, pull.pulled_at, outcome, rows))
+    if newest:
+        ledger.replace(MAIN, newest.as_table(columns))
+    return report

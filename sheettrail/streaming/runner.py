@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sheettrail.sources.store import Draft, Store, Table
+from sheettrail.sources.files import empty_frame
+from sheettrail.sources.store import Draft, Store
 
 # A merged table is rewritten as one part when it has this many, whatever their sizes.
 MOST_PARTS = 32
@@ -84,22 +85,20 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def upsert(self, batch: DataFrame, draft: Draft) -> None:
+        """Take in a batch of source rows."""
         draft.append(self.name, self.summarize(batch))
         parts = draft.table(self.name).parts
         if len(parts) >= MOST_PARTS or (parts and sum(part.rows for part in parts[1:]) > parts[0].rows):
             draft.replace(self.name, self.combine(draft.read(self.name)))
 
     def follow(self, source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+        """Keep the table current with a stream of source rows."""
         return run_stream(source, store, self.name, self.upsert, every=every)
 
     def read(self, store: Store) -> DataFrame:
+        """The table, with all batches so far folded in."""
         table = store.begin().table(self.name)
         if table is None:
-            return self.summarize(Table(self.source_schema).read(store.spark))
+            return self.summarize(empty_frame(store.spark, self.source_schema))
         rows = table.read(store.spark)
         return self.combine(rows) if len(table.parts) > 1 else rows
-
-
-def read_or_empty(draft: Draft, name: str, schema: str) -> DataFrame:
-    """A stream's table, which doesn't exist before the first batch."""
-    return (draft.table(name) or Table(schema)).read(draft.spark)

@@ -8,82 +8,83 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheettrail import schemas
-from sheettrail.functions.changes import CELL, DAY, IS_DELETION, IS_EDIT, KIND, seconds_between
+from sheettrail.entities import KEY
+from sheettrail.functions.changes import BY_CELL, BY_ROW, CELL, ROW, day, has_uuid, is_deletion, is_edit, kind
 from sheettrail.functions.text import is_blank
-from sheettrail.operators.keys import ROW_KEY
-from sheettrail.sources.store import Draft, Store, Table
+from sheettrail.sources.store import Draft, Store
 from sheettrail.streaming.runner import MergedTable, run_stream
 
 DAILY_COUNTS = "daily_counts"
 
-
-def count_by_day(log: DataFrame) -> DataFrame:
-    """Log rows per day, entity and kind, for a table or a stream."""
-    return log.groupBy(F.expr(f"{DAY} AS day"), "entity", F.expr(f"{KIND} AS kind")).agg(
-        F.expr("count(*) AS change_count"),
-        F.expr(f"count_if({is_blank('uuid')}) AS blank_key_count"),
-        F.expr("max(changed_at) AS last_changed_at"),
-    )
+_DAILY_SCHEMA = (
+    "day date, entity string, kind string, change_count bigint, blank_key_count bigint, last_changed_at timestamp_ntz"
+)
 
 
 def follow_daily_counts(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``daily_counts`` current. It gains a few rows per day, so each batch writes it whole."""
-
-    def apply(counts: DataFrame, draft: Draft) -> None:
-        draft.replace(DAILY_COUNTS, counts.hint("rebalance"))
+    """Keep the number of log rows per day, entity and kind current.
 
-    return run_stream(count_by_day(log), store, DAILY_COUNTS, apply, every=every, output_mode="complete")
+    The table gains a few rows per day, so each batch writes it whole.
+    """
+    counts = log.groupBy(day().alias("day"), "entity", kind().alias("kind")).agg(
+        F.count("*").alias("change_count"),
+        F.count_if(is_blank(KEY)).alias("blank_key_count"),
+        F.max("changed_at").alias("last_changed_at"),
+    )
 
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        draft.replace(DAILY_COUNTS, batch.hint("rebalance"))
 
-def daily_counts(store: Store) -> DataFrame:
-    table = store.begin().table(DAILY_COUNTS)
-    return table.read(store.spark) if table else count_by_day(Table(schemas.LOG).read(store.spark))
+    return run_stream(counts, store, DAILY_COUNTS, apply, every=every, output_mode="complete")
 
 
-def _latest(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*CELL).agg(
-        F.expr("max(struct(last_changed_at, value)).value AS value"),
-        F.expr("max(last_changed_at) AS last_changed_at"),
-        F.expr("sum(change_count) AS change_count"),
-    )
+def daily_counts(store: Store) -> DataFrame:
+    """The table that ``follow_daily_counts`` keeps."""
+    return store.read(DAILY_COUNTS, _DAILY_SCHEMA)
 
 
-def _latest_of_log(log: DataFrame) -> DataFrame:
-    edits = log.where(f"uuid IS NOT NULL AND {IS_EDIT}")
-    return _latest(edits.selectExpr(*CELL, "new_value AS value", "changed_at AS last_changed_at", "1 AS change_count"))
+def latest_cells() -> MergedTable:
+    """The latest logged value of every cell, and its number of edits. Of several values in one run, the greatest."""
 
+    def combine(cells: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("last_changed_at", "value")).alias("latest")
+        combined = cells.groupBy(*BY_CELL).agg(latest, F.sum("change_count").alias("change_count"))
+        return combined.select(*CELL, "latest.value", "latest.last_changed_at", "change_count")
 
-# The latest logged value of every cell; of several in one run, the greatest.
-LATEST_CELLS = MergedTable("latest_cells", schemas.LOG, _latest_of_log, _latest)
+    def summarize(log: DataFrame) -> DataFrame:
+        edits = log.where(has_uuid() & is_edit()).withColumn("change_count", F.lit(1))
+        return combine(edits.withColumnsRenamed({"new_value": "value", "changed_at": "last_changed_at"}))
 
+    return MergedTable("latest_cells", schemas.LOG, summarize, combine)
 
-def _keys_of_archive(archive: DataFrame) -> DataFrame:
-    keys = archive.where("uuid IS NOT NULL").groupBy(*ROW_KEY)
-    return keys.agg(F.expr("collect_set(snapshot_at) AS snapshots"), F.expr("count(*) AS row_count"))
 
+def key_registry() -> MergedTable:
+    """Every uuid ever archived. Its snapshot times are kept, as one snapshot may arrive in several batches."""
 
-def _keys(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*ROW_KEY).agg(
-        F.expr("array_distinct(flatten(collect_list(snapshots))) AS snapshots"), F.expr("sum(row_count) AS row_count")
-    )
+    def combine(entries: DataFrame) -> DataFrame:
+        snapshots = F.array_distinct(F.flatten(F.collect_list("snapshots")))
+        return entries.groupBy(*BY_ROW).agg(snapshots.alias("snapshots"), F.sum("row_count").alias("row_count"))
 
+    def summarize(archive: DataFrame) -> DataFrame:
+        keys = archive.where(has_uuid()).groupBy(*BY_ROW)
+        return keys.agg(F.collect_set("snapshot_at").alias("snapshots"), F.count("*").alias("row_count"))
 
-# Every uuid ever archived. Its snapshot times are kept, as one snapshot may arrive in several batches.
-KEY_REGISTRY = MergedTable("key_registry", schemas.ARCHIVE, _keys_of_archive, _keys)
+    return MergedTable("key_registry", schemas.ARCHIVE, summarize, combine)
 
 
 def registered_keys(store: Store) -> DataFrame:
     """The key registry, with when and how often each uuid was archived."""
-    return KEY_REGISTRY.read(store).selectExpr(
-        *ROW_KEY,
-        "array_min(snapshots) AS first_archived_at",
-        "array_max(snapshots) AS last_archived_at",
-        "bigint(size(snapshots)) AS snapshot_count",
+    entries = key_registry().read(store)
+    return entries.select(
+        *ROW,
+        F.array_min("snapshots").alias("first_archived_at"),
+        F.array_max("snapshots").alias("last_archived_at"),
+        F.size("snapshots").cast("bigint").alias("snapshot_count"),
         "row_count",
     )
 
@@ -96,27 +97,23 @@ def edit_sessions(gap: timedelta) -> MergedTable:
     """
 
     def combine(sessions: DataFrame) -> DataFrame:
-        in_order = "PARTITION BY entity, uuid ORDER BY started_at, ended_at"
-        reached = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        in_order = Window.partitionBy(*BY_ROW).orderBy("started_at", "ended_at")
+        reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        folds = {"started_at": F.min, "ended_at": F.max, "change_count": F.sum, "deletion_count": F.sum}
         return (
-            sessions.selectExpr("*", f"{seconds_between(reached, 'started_at')} > {gap.total_seconds()} AS follows_gap")
-            .selectExpr("*", f"count_if(follows_gap) OVER ({in_order}) AS session_no")
-            .groupBy(*ROW_KEY, "session_no")
-            .agg(
-                F.expr("min(started_at) AS started_at"),
-                F.expr("max(ended_at) AS ended_at"),
-                F.expr("sum(change_count) AS change_count"),
-                F.expr("sum(deletion_count) AS deletion_count"),
-            )
+            sessions.withColumn("follows_gap", F.col("started_at") - reached > F.lit(gap))
+            .withColumn("session_no", F.count_if("follows_gap").over(in_order))
+            .groupBy(*ROW, "session_no")
+            .agg(*(fold(column).alias(column) for column, fold in folds.items()))
             .drop("session_no")
         )
 
     def summarize(log: DataFrame) -> DataFrame:
         runs = (
-            log.where("uuid IS NOT NULL")
-            .groupBy(*ROW_KEY, F.expr("changed_at AS started_at"))
-            .agg(F.expr("count(*) AS change_count"), F.expr(f"count_if({IS_DELETION}) AS deletion_count"))
+            log.where(has_uuid())
+            .groupBy(*BY_ROW, F.col("changed_at").alias("started_at"))
+            .agg(F.count("*").alias("change_count"), F.count_if(is_deletion()).alias("deletion_count"))
         )
-        return combine(runs.selectExpr("*", "started_at AS ended_at"))
+        return combine(runs.withColumn("ended_at", F.col("started_at")))
 
     return MergedTable(f"edit_sessions_{int(gap.total_seconds())}s", schemas.LOG, summarize, combine)
