@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import logging
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -12,145 +11,142 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheettrail import schemas
 from sheettrail.entities import BY_NAME, ENTITIES, Entity
-from sheettrail.jobs import repair, retention
+from sheettrail.jobs import exports, repair, retention
 from sheettrail.jobs.setup import adopt_tables, copy_tables, create_tables
-from sheettrail.jobs.sync import Outcome, SyncOptions, sync_entities
-from sheettrail.plans import audit, business, comparisons, estimates, history, intake, streams, syncs, upkeep
+from sheettrail.jobs.sync import Outcome, SyncOptions, run_report, sync_entities
+from sheettrail.plans.catalog import PLANS, parameters
 from sheettrail.session import build_session
 from sheettrail.sources.landing import FORMATS, read_export
 from sheettrail.sources.store import Store
-from sheettrail.sources.tables import Tables
+from sheettrail.sources.tables import PULL_HEADERS, PULL_ROWS, StoreTables, Tables, open_tables
 from sheettrail.streaming.pulls import follow_pulls
 from sheettrail.streaming.runner import arriving
 
-PLAN_MODULES = (syncs, intake, comparisons, history, upkeep, audit, business, estimates, streams)
 OK, FAILED, REFUSED = 0, 1, 3
 
 
-def plans() -> dict[str, Callable[..., DataFrame]]:
-    """The plans that need nothing but a session and a location, by name."""
-    found = {}
-    for module in PLAN_MODULES:
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                optional = list(inspect.signature(function).parameters.values())[2:]
-                if all(parameter.default is not parameter.empty for parameter in optional):
-                    found[name] = function
-    return found
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a sync failed and 3 if a pull was refused."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command is None:
-        for name, plan in plans().items():
-            print(f"{name}: {plan.__doc__.splitlines()[0]}")
-        return OK
+    """Run one command. The exit code is 1 if it failed and 3 if an entity's newest pull was refused."""
+    arguments = vars(_parser().parse_args(argv))
+    action, out = arguments.pop("action"), arguments.pop("out", None)
+    if action is _list_plans:
+        return _list_plans()
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = arguments.command(spark or build_session(), arguments)
+    spark = spark or build_session()
+    subject = Store(spark, arguments.pop("store")) if "store" in arguments else spark
+    if isinstance(subject, Store) and subject.is_new and action is not _init:
+        raise SystemExit(f"There is no store at {subject.root}; create it with 'init'.")
+    try:
+        result = action(subject, **arguments)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
     if not isinstance(result, DataFrame):
         return result or OK
-    if arguments.out:
-        result.write.parquet(arguments.out)
+    if out:
+        result.write.parquet(out)
     else:
         result.show(truncate=40)
     return OK
 
 
-def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    store = Store(spark, arguments.store)
-    if arguments.tables:
-        (copy_tables if arguments.copy else adopt_tables)(store, Tables(spark, arguments.tables))
+def _init(store: Store, tables: str | None, copy: bool) -> None:
+    if tables:
+        (copy_tables if copy else adopt_tables)(store, open_tables(store.spark, tables))
     create_tables(store)
 
 
-def _sync(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    tables = Tables(spark, arguments.pulls)
-    pulls = {entity: tables.pulls(entity) for entity in arguments.entities or ENTITIES}
-    return _print_outcomes(sync_entities(_existing_store(spark, arguments), pulls, _options(arguments)))
+def _sync(store: Store, pulls: str, entities: Sequence[Entity], **options) -> int:
+    waiting = Tables(store.spark, pulls)
+    by_entity = {entity: waiting.pulls(entity) for entity in entities}
+    return _print_outcomes(sync_entities(store, by_entity, SyncOptions(**options)))
 
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    entity = arguments.entity
-    pull = read_export(
-        spark, arguments.export, entity.name, arguments.at, arguments.format, blank_texts=arguments.blank_text
-    )
-    return _print_outcomes(sync_entities(_existing_store(spark, arguments), {entity: [pull]}, _options(arguments)))
+def _load(
+    store: Store, entity: Entity, export: str, at: datetime, file_format: str, blank_texts: Sequence[str], **options
+) -> int:
+    pull = read_export(store.spark, export, entity.name, at, file_format, blank_texts=blank_texts)
+    return _print_outcomes(sync_entities(store, {entity: [pull]}, SyncOptions(**options)))
+
+
+def _follow(store: Store, pulls: str, entities: Sequence[Entity], every: str | None, **options) -> None:
+    waiting = Tables(store.spark, pulls)
+    headers = arriving(store.spark, waiting.path(PULL_HEADERS), schemas.PULLS)
+    follow_pulls(headers, waiting.path(PULL_ROWS), store, entities, SyncOptions(**options), every).awaitTermination()
+
+
+def _compact(store: Store) -> None:
+    tables = StoreTables(store)
+    retention.compact_archive(store, tables.archive)
+    retention.compact_log(store, tables.log)
 
 
-def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    tables, store = Tables(spark, arguments.pulls), _existing_store(spark, arguments)
-    headers = arriving(spark, tables.path("sheet_pulls"), schemas.PULLS)
-    entities = arguments.entities or ENTITIES
-    query = follow_pulls(headers, tables.path("sheet_rows"), store, entities, _options(arguments), arguments.every)
-    query.awaitTermination()
+def _feed(store: Store) -> None:
+    print(exports.export_feed(store, StoreTables(store).log))
 
 
-def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return repair.backfill_log(_existing_store(spark, arguments))
+def _export(store: Store, folder: str) -> DataFrame:
+    return exports.export_entity_tables(StoreTables(store), folder)
 
 
-def _rollback(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return repair.roll_back(_existing_store(spark, arguments), arguments.entity, arguments.to, datetime.now())
+def _deliver(store: Store, folder: str) -> None:
+    print(f"Delivered {exports.deliver_log(StoreTables(store), folder)} runs")
 
 
-def _undo(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return repair.undo_run(_existing_store(spark, arguments), arguments.entity, datetime.now(), arguments.run_at)
+def _retired(store: Store) -> None:
+    for path in store.retired_paths():
+        print(path)
 
 
-def _expire(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return retention.expire_snapshots(_existing_store(spark, arguments), arguments.keep)
+def _sql(spark: SparkSession, location: str, query: str) -> DataFrame:
+    open_tables(spark, location).register_views()
+    return spark.sql(query)
 
 
-def _purge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return retention.purge_departed(_existing_store(spark, arguments), arguments.entity, arguments.seen_before)
+def _list_plans() -> int:
+    for name, plan in PLANS.items():
+        print(f"{name}({', '.join(parameters(plan))})\n    {plan.__doc__.splitlines()[0]}")
+    return OK
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    plan = plans()[arguments.plan]
-    defaults = {name: each.default for name, each in list(inspect.signature(plan).parameters.items())[2:]}
-    given = dict(setting.split("=", 1) for setting in arguments.set)
-    if unknown := given.keys() - defaults.keys():
-        raise SystemExit(f"{arguments.plan} takes {list(defaults)}, not {sorted(unknown)}")
-    return plan(spark, arguments.location, **{name: _like(defaults[name], text) for name, text in given.items()})
+def _run(spark: SparkSession, plan: str, location: str, settings: Sequence[str]) -> DataFrame:
+    defaults, given = parameters(PLANS[plan]), {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise ValueError(f"{plan} takes {list(defaults)}, not {name!r}")
+        given[name] = _like(defaults[name], text)
+    return PLANS[plan](spark, location, **given)
 
 
 def _like(default: object, text: str) -> object:
     """Read a parameter's value as the type of its default. Durations are given in days."""
-    readers = {
-        Entity: _entity,
-        tuple: lambda names: tuple(map(_entity, names.split(","))),
-        datetime: datetime.fromisoformat,
-        timedelta: lambda days: timedelta(days=float(days)),
-    }
-    return readers.get(type(default), type(default))(text)
+    readers = {Entity: _entity, tuple: _entities, datetime: _time, timedelta: lambda days: timedelta(float(days))}
+    try:
+        return readers.get(type(default), type(default))(text)
+    except ArgumentTypeError as error:
+        raise ValueError(error) from None
 
 
 def _entity(name: str) -> Entity:
     if name not in BY_NAME:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(BY_NAME)}")
+        raise ArgumentTypeError(f"{name!r} is none of {', '.join(BY_NAME)}")
     return BY_NAME[name]
 
 
-def _existing_store(spark: SparkSession, arguments: argparse.Namespace) -> Store:
-    store = Store(spark, arguments.store)
-    if store.is_new:
-        raise SystemExit(f"There is no store at {store.root}; create it with 'init'.")
-    return store
+def _entities(names: str) -> tuple[Entity, ...]:
+    return tuple(map(_entity, names.split(",")))
 
 
-def _options(arguments: argparse.Namespace) -> SyncOptions:
-    return SyncOptions(log_returning_keys=arguments.log_returning_keys, max_deleted_share=arguments.max_deleted_share)
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    if time.tzinfo:
+        raise ArgumentTypeError("times are stored without a zone; leave it out")
+    return time
 
 
 def _print_outcomes(outcomes: Sequence[Outcome]) -> int:
     for outcome in outcomes:
         for run in outcome.runs:
-            done = (
-                f"archived {run.archived_rows}, loaded {run.loaded_rows}, logged {run.changed_cells} changed cells, "
-                f"{run.new_rows} new and {run.deleted_rows} deleted rows"
-            )
-            print(f"{run.worksheet} {run.pulled_at}: {done if run.accepted else 'refused, as ' + run.refusal}")
+            print(run)
         if outcome.error:
             print(f"{outcome.entity.name}: failed with {type(outcome.error).__name__}")
     if any(outcome.error for outcome in outcomes):
@@ -158,57 +154,76 @@ def _print_outcomes(outcomes: Sequence[Outcome]) -> int:
     return REFUSED if any(outcome.runs and not outcome.runs[-1].accepted for outcome in outcomes) else OK
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sheettrail", description=__doc__)
+def _argument(*names: str, **options) -> Callable[[ArgumentParser], object]:
+    return lambda parser: parser.add_argument(*names, **options)
+
+
+def _parser() -> ArgumentParser:
+    """Each command names a function of the store or the session, and the arguments that it is called with."""
+    parser = ArgumentParser(prog="sheettrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    time = datetime.fromisoformat
-
-    store = argparse.ArgumentParser(add_help=False)
-    store.add_argument("store", help="the store's root folder")
-    entity = argparse.ArgumentParser(add_help=False)
-    entity.add_argument("entity", type=_entity, help=", ".join(BY_NAME))
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--out", help="write the result to this new Parquet folder instead of showing its start")
-    syncing = argparse.ArgumentParser(add_help=False)
-    syncing.add_argument("--log-returning-keys", action="store_true", help="log a uuid that comes back as new")
-    syncing.add_argument("--max-deleted-share", type=float, default=1.0, help="refuse pulls that delete more")
-    waiting = argparse.ArgumentParser(add_help=False)
-    waiting.add_argument("pulls", help="the folder with sheet_pulls.parquet and sheet_rows.parquet")
-    waiting.add_argument("--entity", dest="entities", type=_entity, action="append", help="only this one; repeatable")
-
-    def command(name: str, action: Callable | None, purpose: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
-        added.set_defaults(command=action)
-        return added
-
-    init = command("init", _init, "create a store, empty or from existing tables", store)
-    init.add_argument("--tables", help="a folder of existing main tables, archive and log, to be read in place")
-    init.add_argument("--copy", action="store_true", help="copy those tables into the store instead")
-
-    command("sync", _sync, "apply all waiting pulls in time order", store, waiting, syncing)
-
-    load = command("load", _load, "sync one entity with a worksheet export", store, entity, syncing)
-    load.add_argument("export", help="the export's file or folder")
-    load.add_argument("--format", choices=FORMATS, default="csv")
-    load.add_argument("--at", type=time, default=datetime.now(), help="when the export was made; by default now")
-    load.add_argument("--blank-text", action="append", default=[], help="a text that counts as blank; repeatable")
-
-    follow = command("follow", _follow, "sync pulls as they arrive", store, waiting, syncing)
-    follow.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
-
-    command("backfill", _backfill, "log the changes between snapshots that the log lacks", store, output)
-    rollback = command("rollback", _rollback, "put a main table back to a past state", store, entity, output)
-    rollback.add_argument("--to", type=time, required=True)
-    undo = command("undo", _undo, "take back the cell edits of one run", store, entity, output)
-    undo.add_argument("--run-at", type=time, help="by default the newest run")
-    expire = command("expire", _expire, "drop old snapshots but remember their uuids", store, output)
-    expire.add_argument("--keep", type=int, required=True, help="snapshots to keep per entity")
-    purge = command("purge", _purge, "erase long-deleted rows from archive and log", store, entity, output)
-    purge.add_argument("--seen-before", type=time, required=True)
-
-    command("plans", None, "list the ready-made reports and trial jobs")
-    run = command("run", _run, "run a plan, which leaves its input unchanged", output)
-    run.add_argument("plan", choices=plans(), metavar="plan")
-    run.add_argument("location", help="a store or a folder of tables")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter; repeatable")
+
+    def command(name: str, purpose: str, action: Callable, *arguments: Callable[[ArgumentParser], object]) -> None:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(action=action)
+        for add_to in arguments:
+            add_to(added)
+
+    def at(parameter: str) -> Callable[[ArgumentParser], object]:
+        return _argument("--at", dest=parameter, type=_time, default=datetime.now(), help="time to stamp; default: now")
+
+    store = _argument("store", help="the store's root folder")
+    location = _argument("location", help="a store or a folder of tables")
+    folder = _argument("folder", help="where to write")
+    entity = _argument("entity", type=_entity, help=", ".join(BY_NAME))
+    entities = _argument("--entities", type=_entities, default=ENTITIES, help="names separated by commas; default: all")
+    out = _argument("--out", help="write the result to this new Parquet folder instead of showing its start")
+    pulls = _argument("pulls", help=f"the folder with {PULL_HEADERS}.parquet and {PULL_ROWS}.parquet")
+    options = (
+        _argument("--log-returning-keys", action="store_true", help="log a uuid that comes back as new"),
+        _argument("--max-deleted-share", type=float, default=1.0, help="refuse pulls that delete more of the rows"),
+    )
+
+    tables = _argument("--tables", help="a folder of existing main tables, archive and log, to be read in place")
+    copy = _argument("--copy", action="store_true", help="copy those tables into the store instead")
+    command("init", "create a store, empty or from existing tables", _init, store, tables, copy)
+    command("sync", "apply all waiting pulls in time order", _sync, store, pulls, entities, *options)
+    export = (
+        _argument("export", help="the export's file or folder"),
+        _argument("--format", dest="file_format", choices=FORMATS, default="csv"),
+        _argument("--blank-text", dest="blank_texts", action="append", default=[], help="also blank; repeatable"),
+    )
+    command("load", "sync one entity with a worksheet export", _load, store, entity, *export, at("at"), *options)
+    every = _argument("--every", help="keep running and look this often, such as '5 minutes'")
+    command("follow", "sync pulls as they arrive", _follow, store, pulls, entities, every, *options)
+    command("runs", "show what became of each pull", run_report, store, entities, out)
+
+    writing = (store, entities, out)
+    command("snapshot", "archive the main tables as they are", retention.archive_mains, *writing, at("snapshot_at"))
+    command("finish", "log what another loader left unlogged", repair.log_pending_changes, *writing, at("changed_at"))
+    command("backfill", "log the changes between snapshots that the log lacks", repair.backfill_log, *writing)
+    keep = _argument("--keep", type=int, required=True, help="snapshots to keep per entity")
+    command("expire", "drop old snapshots but remember their uuids", retention.expire_snapshots, *writing, keep)
+
+    one = (store, entity, out)
+    to = _argument("--to", type=_time, required=True, help="the time to go back to")
+    command("rollback", "put a main table back to a past state", repair.roll_back, *one, to, at("now"))
+    run_at = _argument("--run-at", type=_time, help="the run's time; default: the newest")
+    command("undo", "take back the cell edits of one run", repair.undo_run, *one, run_at, at("now"))
+    command("restore", "recover the last content of deleted rows", repair.restore_deleted, *one)
+    command("versions", "bring the table of row versions up to date", retention.update_row_versions, *one)
+    seen_before = _argument("--seen-before", type=_time, required=True, help="erase uuids last seen before this time")
+    command("purge", "erase long-deleted rows from archive and log", retention.purge_departed, *one, seen_before)
+
+    command("compact", "store compacted copies of archive and log", _compact, store)
+    command("retired", "list the folders that the store no longer reads", _retired, store)
+    command("feed", "export the log as JSON messages and print their folder", _feed, store)
+    command("export", "write three plain tables per entity", _export, store, folder, out)
+    command("deliver", "add the log's new rows to a folder that streams follow", _deliver, store, folder)
+
+    command("sql", "query the tables with Spark SQL", _sql, location, _argument("query"), out)
+    command("plans", "list the ready-made reports and trial jobs", _list_plans)
+    plan = _argument("plan", choices=PLANS, metavar="plan")
+    settings = _argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE", help="repeatable")
+    command("run", "run a plan, which leaves its input unchanged", _run, plan, location, settings, out)
     return parser

@@ -1,16 +1,21 @@
-"""Handing data to other systems: a feed of change messages, and plain tables per entity."""
+"""Handing data to other systems: a feed of change messages, plain tables per entity, and the log for streams."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
+from sheettrail.functions.columns import moment
 from sheettrail.functions.documents import ANY_LENGTH
 from sheettrail.operators.feed import feed_lines
+from sheettrail.operators.skew import lookup, side_table
 from sheettrail.session import concurrently
-from sheettrail.sources.files import metadata_frame, write_counted
+from sheettrail.sources.files import FileSystem, metadata_frame, write_counted
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import Tables
 
@@ -54,4 +59,27 @@ def export_entity_tables(tables: Tables, folder: str, entities: Sequence[Entity]
     def export(name: str) -> tuple[str, int]:
         return name, write_counted(named[name], f"{folder}/{name}.parquet")["rows"]
 
-    return metadata_frame(tables.spark, concurrently(tables.spark, export, named), "table_name string, row_count bigint")
+    counts = concurrently(tables.spark, export, named)
+    return metadata_frame(tables.spark, counts, "table_name string, row_count bigint")
+
+
+def deliver_log(tables: Tables, folder: str) -> int:
+    """Add the log rows of the runs that a folder lacks to it, and return how many runs those were.
+
+    A stream can't follow a store's own folders, which also hold the rows of unfinished and refused
+    runs. A delivery appears all at once, so delivering again, also after a crash, repeats nothing.
+    """
+    spark, run = tables.spark, ["entity", "changed_at"]
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    delivered = spark.read.schema(schemas.LOG).parquet(folder, recursiveFileLookup=True)
+    missing = side_table(tables.log.select(run).distinct().join(delivered.select(run).distinct(), run, "left_anti"))
+    if missing is None:
+        return 0
+    runs, start = missing.agg(F.count("*"), F.min("changed_at")).first()
+    rows = lookup(tables.log.where(F.col("changed_at") >= moment(start)), missing, run, "left_semi")
+    # Spark doesn't look into a folder whose name starts with an underscore.
+    name = uuid4().hex
+    rows.write.parquet(f"{folder}/_{name}")
+    files.move(f"{folder}/_{name}", f"{folder}/{name}")
+    return runs

@@ -71,10 +71,13 @@ def compact_archive(store: Store, archive: DataFrame) -> DataFrame:
     timeline = Timeline(archive)
     movement = F.col("movement")
     action = F.when(movement == "removed", "remove").otherwise("put")
-    changes = key_movements(archive, timeline).where(movement != "unchanged")
+    changes = (
+        key_movements(archive, timeline)
+        .where(movement != "unchanged")
+        .select(*ROW, "snapshot_at", action.alias("action"), F.col("documents").alias("document_count"))
+    )
     with store.begin() as draft:
-        entries = changes.select(*ROW, "snapshot_at", action.alias("action"), F.col("documents").alias("document_count"))
-        entries = draft.replace(COMPACT_ENTRIES, entries)
+        entries = draft.replace(COMPACT_ENTRIES, changes)
         entry_key = [*BY_ROW, "snapshot_at"]
         tables = {
             COMPACT_DOCUMENTS: lookup(archive, entries.select(entry_key), entry_key, "left_semi", nulls_match=True),
@@ -84,9 +87,14 @@ def compact_archive(store: Store, archive: DataFrame) -> DataFrame:
     return entries
 
 
-def expand_snapshot(store: Store, entity: Entity, snapshot_at: datetime) -> DataFrame:
-    """One snapshot, rebuilt from the compact archive: each uuid's documents as of its latest entry."""
+def expand_snapshot(store: Store, entity: Entity, at: datetime) -> DataFrame:
+    """The snapshot that was live at a time, rebuilt from the compact archive; no rows if none is that recent.
+
+    It consists of each uuid's documents as of that uuid's latest entry.
+    """
     draft = store.begin()
+    later = of_entity(draft.read(COMPACT_TIMES), entity).where(F.col("snapshot_at") >= moment(at))
+    snapshot_at = later.agg(F.min("snapshot_at")).first()[0]
     entries, documents = (
         of_entity(draft.read(name), entity).where(F.col("snapshot_at") <= moment(snapshot_at))
         for name in (COMPACT_ENTRIES, COMPACT_DOCUMENTS)

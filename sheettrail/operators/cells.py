@@ -194,11 +194,9 @@ def reconcile_with_main(log: DataFrame, main: DataFrame, entity: Entity) -> Data
     cells, is_deleted = F.col("cells"), F.col("is_deleted")
 
     def cell_problem(edit: Column) -> Column:
-        name, value = edit["field_name"], edit["new_value"]
+        name, value, at = edit["field_name"], edit["new_value"], edit["changed_at"]
         problem = F.when(F.map_contains_key(cells, name) & differ(value, cells[name]), "value_differs")
-        return record(
-            problem=problem, field_name=name, logged_value=value, current_value=cells[name], logged_at=edit["changed_at"]
-        )
+        return record(problem=problem, field_name=name, logged_value=value, current_value=cells[name], logged_at=at)
 
     key_problem = record(
         problem=F.when(F.isnull("last_at"), "never_logged")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sheettrail.entities import ENTITIES, KEY, Entity
 from sheettrail.functions.changes import has_uuid
 from sheettrail.functions.columns import by_value, no_text, record, sum_if
-from sheettrail.functions.text import BLANK, cell_at, cleaned_header, has_data
+from sheettrail.functions.text import BLANK, cell_at, cleaned_header, has_data, is_blank, is_filled
+from sheettrail.operators.diff import compare_states, tables_state
 from sheettrail.operators.keys import main_keys
 from sheettrail.operators.skew import broadcast_if_small, lookup
 from sheettrail.sources.pulls import Pull
@@ -141,6 +142,28 @@ def mass_deletion_check(
     )
 
 
+def preview_changes(mains: Mapping[Entity, DataFrame], pulls: Mapping[Entity, Pull]) -> DataFrame:
+    """Per entity, kind and field, the differences between a main table and its pull, and the uuids concerned.
+
+    ``cleared_count`` counts cells that lose their value, the mark of a missing or half-pasted
+    column. A pull that would be refused makes no difference.
+    """
+    new = dict(mains)
+    for entity, pull in pulls.items():
+        if not refusal_reason(pull, entity, mains[entity].columns):
+            new[entity] = pull.as_table(mains[entity].columns)
+    is_loaded = F.col("entity").isin([entity.name for entity in mains if new[entity] is not mains[entity]])
+    return (
+        compare_states(tables_state(mains).where(is_loaded), tables_state(new).where(is_loaded))
+        .groupBy("entity", "kind", "field_name")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_distinct(KEY).alias("key_count"),
+            F.count_if(is_filled("old_value") & is_blank("new_value")).alias("cleared_count"),
+        )
+    )
+
+
 def profile_columns(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Blank, error and padded cells, distinct values and the longest cell under every header entry."""
     widths = broadcast_if_small(headers.select("pull_id", F.size("header").alias("width")))

@@ -96,8 +96,8 @@ def _sightings(archive: DataFrame, log: DataFrame, main: DataFrame) -> DataFrame
         label = F.col(column) if column in log.columns else no_text()
         return F.when(F.col("field_name") == column, F.col("value")).otherwise(label)
 
-    logged = log.select("*", F.inline(sides)).where(F.isnotnull("seen_at"))
-    return archived.union(current).union(logged.select(*map(logged_value, columns), KEY, "seen_at")).where(has_identity())
+    logged = log.select("*", F.inline(sides)).select(*map(logged_value, columns), KEY, "seen_at")
+    return archived.union(current).union(logged).where(has_identity() & F.isnotnull("seen_at"))
 
 
 def _people(sightings: DataFrame) -> DataFrame:
@@ -106,12 +106,12 @@ def _people(sightings: DataFrame) -> DataFrame:
     Details are reduced to lower-case letters and numbers; ``shown`` is the name as it was typed.
     """
     seen_at, placeholders = F.col("seen_at"), F.lit(list(PLACEHOLDERS))
-    known_at = {
-        name: F.when(~F.array_contains(placeholders, F.trim(detail.column)), seen_at) for name, detail in DETAILS.items()
-    }
+
+    def known_at(column: str) -> Column:
+        return F.when(~F.array_contains(placeholders, F.trim(column)), seen_at)
 
     def details(pick: Callable[[str, Column], Column]) -> Column:
-        typed = {name: pick(detail.column, known_at[name]) for name, detail in DETAILS.items()}
+        typed = {name: pick(detail.column, known_at(detail.column)) for name, detail in DETAILS.items()}
         plain = {name: F.nullif(letters_and_numbers(value), F.lit("")) for name, value in typed.items()}
         plain["name"] = F.coalesce(plain["name"], F.concat(plain["first_name"], plain["last_name"]))
         return record(**plain, shown=typed["name"])
@@ -129,7 +129,8 @@ def _successors(before: DataFrame, after: DataFrame) -> DataFrame:
 
     def traits(side: str) -> Column:
         parts = {name: F.concat(F.lit(f" {name}="), F.col(f"{side}.{name}")) for name in DETAILS}
-        return F.explode(F.array_compact(F.array([F.concat(*map(parts.get, trait)) for trait in TRAITS]))).alias("trait")
+        combinations = [F.concat(*map(parts.get, trait)) for trait in TRAITS]
+        return F.explode(F.array_compact(F.array(combinations))).alias("trait")
 
     departures = before.select("old_uuid", F.col("last_seen").alias("at"), traits("old"))
     arrivals = after.select("new_uuid", F.col("first_seen").alias("at"), traits("new"))

@@ -6,25 +6,24 @@ expect a view per table, and use the plans' default parameters.
 
 from sheettrail.entities import ENTITIES, LABELS
 
-KIND = "CASE WHEN starts_with(field_name, 'NEW_') THEN 'new' WHEN starts_with(field_name, 'DELETED_') THEN 'deleted' ELSE 'changed' END"
+KIND = "IF(starts_with(field_name, 'NEW_'), 'new', IF(starts_with(field_name, 'DELETED_'), 'deleted', 'changed'))"
 IS_EDIT = f"{KIND} = 'changed'"
 MONTH = "date_trunc('month', changed_at)::DATE"
 
 _AS_MAP = """from_json({}, '"map(varchar, varchar)"')"""
 
-ENTITY_LIST = "entities(entity, columns, labels, display, new_marker, deleted_marker, primary_key) AS (VALUES {})".format(
-    ", ".join(
-        f"({e.name!r}, {list(e.columns)}, {list(e.labels)}, {e.display!r}, {e.new_marker!r}, {e.deleted_marker!r}, "
-        f"{repr(e.primary_key) if e.primary_key else 'NULL'})"
-        for e in ENTITIES
-    )
+_ENTITY_ROWS = ", ".join(
+    f"({e.name!r}, {list(e.columns)}, {list(e.labels)}, {e.display!r}, {e.new_marker!r}, {e.deleted_marker!r}, "
+    f"{repr(e.primary_key) if e.primary_key else 'NULL'})"
+    for e in ENTITIES
 )
+ENTITY_LIST = f"""
+entities(entity, columns, labels, display, new_marker, deleted_marker, primary_key) AS (VALUES {_ENTITY_ROWS})"""
 
-MAINS = "mains AS ({})".format(
-    " UNION ALL ".join(
-        f"SELECT '{e.name}' AS entity, uuid, {_AS_MAP.format('to_json(t)')} AS cells FROM {e.name}_main t" for e in ENTITIES
-    )
+_MAIN_ROWS = " UNION ALL ".join(
+    f"SELECT '{e.name}' AS entity, uuid, {_AS_MAP.format('to_json(t)')} AS cells FROM {e.name}_main t" for e in ENTITIES
 )
+MAINS = f"mains AS ({_MAIN_ROWS})"
 
 DOCUMENTS = f"documents AS (SELECT entity, snapshot_at, uuid, {_AS_MAP.format('data')} AS cells FROM main_history)"
 
@@ -33,7 +32,8 @@ NEWEST = "newest AS (SELECT * FROM documents QUALIFY snapshot_at = max(snapshot_
 # Each entity's snapshots and then its main table, which has no time, numbered from 1.
 STATES = """
 states AS (
-    SELECT *, row_number() OVER w AS state_no, lag(snapshot_at) OVER w AS previous_at, lead(snapshot_at) OVER w AS next_at
+    SELECT *, row_number() OVER w AS state_no, lag(snapshot_at) OVER w AS previous_at,
+           lead(snapshot_at) OVER w AS next_at
     FROM (SELECT entity, snapshot_at FROM main_history UNION SELECT entity, NULL FROM entities)
     WINDOW w AS (PARTITION BY entity ORDER BY snapshot_at NULLS LAST))"""
 
@@ -83,7 +83,8 @@ checks AS (
     SELECT p.pull_id, p.worksheet, p.pulled_at,
            (SELECT count(*) FROM data_rows d WHERE d.pull_id = p.pull_id) AS data_rows,
            (SELECT count(*) FROM sheet_rows r WHERE r.pull_id = p.pull_id) AS all_rows,
-           (SELECT count(*) FROM headers h WHERE h.pull_id = p.pull_id AND NOT list_contains(e.columns, h.name)) AS unknown_headers,
+           (SELECT count(*) FROM headers h
+                 WHERE h.pull_id = p.pull_id AND NOT list_contains(e.columns, h.name)) AS unknown_headers,
            (SELECT count(DISTINCT h.position) FROM headers h JOIN headers g USING (pull_id, name)
             WHERE h.pull_id = p.pull_id AND h.position <> g.position) AS colliding_headers,
            len(e.columns) - (SELECT count(DISTINCT name) FROM headers h
@@ -99,7 +100,8 @@ loaded AS (
     SELECT *, cells['uuid'] AS uuid FROM (
         SELECT v.pull_id, v.worksheet AS entity, v.pulled_at, v.is_earliest, v.is_newest, c.row_no,
                map(list(c.name ORDER BY c.name), list(c.value ORDER BY c.name)) AS given,
-               map_concat(map(any_value(e.columns), list_transform(any_value(e.columns), lambda c: NULL::VARCHAR)), given) AS cells
+               map_concat(map(any_value(e.columns), list_transform(any_value(e.columns), lambda c: NULL::VARCHAR)),
+               given) AS cells
         FROM verdicts v JOIN named_cells c USING (pull_id) JOIN entities e ON e.entity = v.worksheet
         WHERE v.accepted GROUP BY 1, 2, 3, 4, 5, 6))"""
 
@@ -122,7 +124,8 @@ def differences(old: str, new: str, keys: str, known: str) -> str:
     return f"""
 differences AS (
     SELECT * FROM (
-        SELECT {keys}, 'changed' AS kind, field_name, old_cells[field_name] AS old_value, cells[field_name] AS new_value, cells
+        SELECT {keys}, 'changed' AS kind, field_name, old_cells[field_name] AS old_value,
+               cells[field_name] AS new_value, cells
         FROM (SELECT {keys}, o.cells AS old_cells, n.cells, unnest(map_keys(o.cells)) AS field_name
               FROM {old} o JOIN {new} n USING ({keys})))
     WHERE old_value IS DISTINCT FROM new_value
@@ -130,8 +133,11 @@ differences AS (
     UNION ALL SELECT {keys}, 'deleted', NULL, NULL, NULL, cells FROM {old} ANTI JOIN {new} n USING ({keys}))"""
 
 
+_LABELS = ", ".join(f"IF(list_contains(labels, '{label}'), cells['{label}'], NULL) AS {label}" for label in LABELS)
+
 # The columns of a log row but its time, from ``differences`` joined with ``entities``.
 LOG_ROW = f"""
-    entity, uuid, {', '.join(f"IF(list_contains(labels, '{label}'), cells['{label}'], NULL) AS {label}" for label in LABELS)},
+    entity, uuid, {_LABELS},
     CASE kind WHEN 'new' THEN new_marker WHEN 'deleted' THEN deleted_marker ELSE d.field_name END AS field_name,
-    IF(kind = 'deleted', cells[display], d.old_value) AS old_value, IF(kind = 'new', cells[display], d.new_value) AS new_value"""
+    IF(kind = 'deleted', cells[display], d.old_value) AS old_value,
+    IF(kind = 'new', cells[display], d.new_value) AS new_value"""

@@ -28,7 +28,10 @@ def new_rows_since_last_snapshot(spark: SparkSession, location: str) -> DataFram
 
 
 def diff_snapshots(
-    spark: SparkSession, location: str, old_at: datetime = datetime(2025, 6, 1), new_at: datetime = datetime(2025, 6, 20)
+    spark: SparkSession,
+    location: str,
+    old_at: datetime = datetime(2025, 6, 1),
+    new_at: datetime = datetime(2025, 6, 20),
 ) -> DataFrame:
     """Changed cells, new rows and deleted rows between the snapshots that were live at two times."""
     return archive.diff_snapshots(open_tables(spark, location).archive, old_at, new_at)

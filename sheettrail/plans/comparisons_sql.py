@@ -25,20 +25,25 @@ SELECT * EXCLUDE (cells) FROM differences"""
 
 UNLOGGED_ADDED_FIELDS = f"""
 WITH {ARCHIVE},
-current_cells AS (SELECT entity, uuid, unnest(map_keys(cells)) AS field_name, unnest(map_values(cells)) AS new_value FROM mains),
+current_cells AS (
+    SELECT entity, uuid, unnest(map_keys(cells)) AS field_name, unnest(map_values(cells)) AS new_value FROM mains),
 archived_fields AS (SELECT entity, uuid, unnest(map_keys(cells)) AS field_name FROM newest)
-SELECT * FROM current_cells SEMI JOIN newest USING (entity, uuid) ANTI JOIN archived_fields USING (entity, uuid, field_name)
+SELECT * FROM current_cells SEMI JOIN newest USING (entity, uuid)
+ANTI JOIN archived_fields USING (entity, uuid, field_name)
 WHERE new_value IS NOT NULL"""
 
 DIFF_ROWS_WITHOUT_KEY = f"""
 WITH {ARCHIVE}
 SELECT {', '.join(TECH.columns)}, count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS new_count
-FROM (SELECT {columns_of(TECH)}, true AS is_old FROM newest WHERE entity = 'tech' UNION ALL SELECT *, false FROM tech_main)
+FROM (SELECT {columns_of(TECH)}, true AS is_old FROM newest WHERE entity = 'tech' UNION ALL SELECT *, false
+      FROM tech_main)
 GROUP BY ALL HAVING old_count <> new_count"""
 
 DIFF_BY_BUSINESS_KEY = f"""
 WITH {ARCHIVE},
-old_rows AS (SELECT cells['cn_unique_key'] AS cn_unique_key, cells FROM newest WHERE entity = 'centers' AND cn_unique_key IS NOT NULL),
+old_rows AS (
+    SELECT cells['cn_unique_key'] AS cn_unique_key, cells FROM newest
+    WHERE entity = 'centers' AND cn_unique_key IS NOT NULL),
 new_rows AS (SELECT cells['cn_unique_key'] AS cn_unique_key, cells FROM mains WHERE entity = 'centers'),
 {differences('old_rows', 'new_rows', 'cn_unique_key', 'old_rows')}
 SELECT * EXCLUDE (cells) FROM differences WHERE field_name IS DISTINCT FROM 'last_update_date'"""
@@ -68,6 +73,8 @@ REKEYED_ROWS = f"""
 WITH markers AS (
     SELECT *, {KIND} AS kind, IF(kind = 'new', new_value, old_value) AS display_value
     FROM change_log WHERE uuid <> 'nan' AND NOT {IS_EDIT})
-SELECT entity, changed_at, min(uuid) FILTER (kind = 'deleted') AS old_uuid, min(uuid) FILTER (kind = 'new') AS new_uuid, display_value
+SELECT entity, changed_at, min(uuid) FILTER (kind = 'deleted') AS old_uuid,
+       min(uuid) FILTER (kind = 'new') AS new_uuid, display_value
 FROM markers GROUP BY entity, changed_at, display_value, {', '.join(LABELS)}
-HAVING count(DISTINCT uuid) FILTER (kind = 'deleted') = 1 AND count(DISTINCT uuid) FILTER (kind = 'new') = 1 AND old_uuid <> new_uuid"""
+HAVING count(DISTINCT uuid) FILTER (kind = 'deleted') = 1 AND count(DISTINCT uuid) FILTER (kind = 'new') = 1
+  AND old_uuid <> new_uuid"""

@@ -4,29 +4,37 @@ from sheettrail.entities import CENTERS, PROSPECTS
 from sheettrail.plans.common_sql import ARCHIVE, MOVEMENTS, columns_of
 
 SNAPSHOT_CATALOG = """
-SELECT entity, snapshot_at, (row_number() OVER w)::INT AS snapshot_no, row_count, key_count, lag(snapshot_at) OVER w AS previous_at,
-       row_count - lag(row_count) OVER w AS row_delta, snapshot_at = max(snapshot_at) OVER (PARTITION BY entity) AS is_latest
-FROM (SELECT entity, snapshot_at, count(*) AS row_count, count(DISTINCT uuid) AS key_count FROM main_history GROUP BY ALL)
+SELECT entity, snapshot_at, (row_number() OVER w)::INT AS snapshot_no, row_count, key_count,
+       lag(snapshot_at) OVER w AS previous_at,
+       row_count - lag(row_count) OVER w AS row_delta,
+       snapshot_at = max(snapshot_at) OVER (PARTITION BY entity) AS is_latest
+FROM (SELECT entity, snapshot_at, count(*) AS row_count, count(DISTINCT uuid) AS key_count
+      FROM main_history GROUP BY ALL)
 WINDOW w AS (PARTITION BY entity ORDER BY snapshot_at)"""
 
 SNAPSHOT_CELLS = f"""
 WITH {ARCHIVE}
-SELECT entity, snapshot_at, uuid, unnest(map_keys(cells)) AS field_name, unnest(map_values(cells)) AS value FROM newest"""
+SELECT entity, snapshot_at, uuid, unnest(map_keys(cells)) AS field_name, unnest(map_values(cells)) AS value
+FROM newest"""
 
 STATE_AS_OF = f"""
 WITH {ARCHIVE}
 SELECT {columns_of(CENTERS)} FROM state_rows
-WHERE entity = 'centers' AND coalesce(snapshot_at >= '2025-06-10', true) AND coalesce(previous_at < '2025-06-10', true)"""
+WHERE entity = 'centers' AND coalesce(snapshot_at >= '2025-06-10', true)
+  AND coalesce(previous_at < '2025-06-10', true)"""
 
 CELL_VALIDITY = f"""
 WITH {ARCHIVE},
 single AS (
-    SELECT * FROM state_rows WHERE entity = 'centers' AND uuid IS NOT NULL QUALIFY count(*) OVER (PARTITION BY state_no, uuid) = 1),
-held AS (SELECT * EXCLUDE (cells), unnest(map_keys(cells)) AS field_name, unnest(map_values(cells)) AS value FROM single),
+    SELECT * FROM state_rows WHERE entity = 'centers' AND uuid IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY state_no, uuid) = 1),
+held AS (
+    SELECT * EXCLUDE (cells), unnest(map_keys(cells)) AS field_name, unnest(map_values(cells)) AS value FROM single),
 islands AS (
     SELECT *, state_no - row_number() OVER (PARTITION BY uuid, field_name, value ORDER BY state_no) AS island
     FROM held WHERE field_name <> 'uuid')
-SELECT uuid, field_name, (row_number() OVER (PARTITION BY uuid, field_name ORDER BY min(state_no)))::INT AS version, value,
+SELECT uuid, field_name, (row_number() OVER (PARTITION BY uuid, field_name ORDER BY min(state_no)))::INT AS version,
+       value,
        arg_min_null(previous_at, state_no) AS valid_from, arg_max_null(snapshot_at, state_no) AS valid_to
 FROM islands GROUP BY uuid, field_name, value, island"""
 
@@ -38,7 +46,8 @@ contents AS (
     SELECT DISTINCT state_no, previous_at, snapshot_at, uuid, {columns_of(PROSPECTS).partition(', ')[2]}
     FROM state_rows WHERE entity = 'prospects' AND uuid IS NOT NULL),
 agreed AS (SELECT * FROM contents QUALIFY count(*) OVER (PARTITION BY state_no, uuid) = 1),
-islands AS (SELECT *, state_no - row_number() OVER (PARTITION BY uuid, {_FIELDS} ORDER BY state_no) AS island FROM agreed)
+islands AS (
+    SELECT *, state_no - row_number() OVER (PARTITION BY uuid, {_FIELDS} ORDER BY state_no) AS island FROM agreed)
 SELECT uuid, {_FIELDS}, (row_number() OVER (PARTITION BY uuid ORDER BY min(state_no)))::INT AS version,
        arg_min_null(previous_at, state_no) AS valid_from, arg_max_null(snapshot_at, state_no) AS valid_to,
        bool_or(snapshot_at IS NULL) AS is_current
@@ -53,7 +62,8 @@ fields AS (
     SELECT entity, state_no, unnest(columns), (SELECT count(*) FROM mains m WHERE m.entity = s.entity)
     FROM states s JOIN entities USING (entity) WHERE snapshot_at IS NULL),
 later AS (SELECT entity, state_no - 1 AS state_no, field_name, documents FROM fields)
-SELECT entity, snapshot_at AS from_at, field_name, next_at AS to_at, IF(o.documents IS NULL, 'added', 'dropped') AS change,
+SELECT entity, snapshot_at AS from_at, field_name, next_at AS to_at,
+       IF(o.documents IS NULL, 'added', 'dropped') AS change,
        coalesce(o.documents, n.documents) AS document_count
 FROM fields o FULL JOIN later n USING (entity, state_no, field_name) JOIN states USING (entity, state_no)
 WHERE snapshot_at IS NOT NULL AND (o.documents IS NULL OR n.documents IS NULL)"""
@@ -64,7 +74,8 @@ fields AS (SELECT DISTINCT entity, unnest(map_keys(cells)) AS field_name FROM do
 counts AS (
     SELECT entity, snapshot_at, field_name, count(*) FILTER (NOT map_contains(cells, field_name)) AS absent_count,
            count(*) FILTER (map_contains(cells, field_name) AND cells[field_name] IS NULL) AS null_count,
-           count(*) FILTER (cells[field_name] = 'nan') AS nan_count, count(*) FILTER (cells[field_name] <> 'nan') AS filled_count
+           count(*) FILTER (cells[field_name] = 'nan') AS nan_count,
+           count(*) FILTER (cells[field_name] <> 'nan') AS filled_count
     FROM documents JOIN fields USING (entity) GROUP BY ALL)
 SELECT *, filled_count / (absent_count + null_count + nan_count + filled_count) AS filled_share,
        filled_count - lag(filled_count) OVER (PARTITION BY entity, field_name ORDER BY snapshot_at) AS filled_delta
@@ -74,7 +85,8 @@ SNAPSHOT_CHURN = f"""
 WITH {ARCHIVE}, {MOVEMENTS}
 SELECT entity, snapshot_at, previous_at, count(*) FILTER (movement = 'added') AS added_keys,
        count(*) FILTER (movement = 'removed') AS removed_keys, count(*) FILTER (movement = 'changed') AS changed_keys,
-       count(*) FILTER (movement = 'unchanged') AS unchanged_keys, added_keys + removed_keys + changed_keys = 0 AS is_redundant
+       count(*) FILTER (movement = 'unchanged') AS unchanged_keys,
+       added_keys + removed_keys + changed_keys = 0 AS is_redundant
 FROM movements WHERE previous_at IS NOT NULL GROUP BY entity, snapshot_at, previous_at"""
 
 KEY_PRESENCE_SPELLS = f"""
@@ -82,5 +94,6 @@ WITH {ARCHIVE},
 present AS (SELECT DISTINCT entity, uuid, state_no, snapshot_at FROM state_rows WHERE uuid IS NOT NULL),
 islands AS (SELECT *, state_no - row_number() OVER (PARTITION BY entity, uuid ORDER BY state_no) AS island FROM present)
 SELECT entity, uuid, (row_number() OVER w)::INT AS spell, arg_min_null(snapshot_at, state_no) AS first_at,
-       arg_max_null(snapshot_at, state_no) AS last_at, count(*)::INT AS state_count, (island - lag(island) OVER w)::INT AS missed_states
+       arg_max_null(snapshot_at, state_no) AS last_at, count(*)::INT AS state_count,
+       (island - lag(island) OVER w)::INT AS missed_states
 FROM islands GROUP BY entity, uuid, island WINDOW w AS (PARTITION BY entity, uuid ORDER BY island)"""

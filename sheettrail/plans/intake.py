@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheettrail.entities import ACCOUNTS, PROSPECTS, SERVICES, Entity
+from sheettrail.entities import ACCOUNTS, ENTITIES, PROSPECTS, SERVICES, Entity
 from sheettrail.jobs import loads
 from sheettrail.jobs.setup import copy_tables, create_tables
 from sheettrail.operators import intake
-from sheettrail.sources.files import empty_frame, scratch_folder
-from sheettrail.sources.landing import read_export, write_export
+from sheettrail.plans import DEFAULT_NOW
+from sheettrail.sources.files import empty_frame
+from sheettrail.sources.landing import read_export
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import open_tables
@@ -45,6 +46,13 @@ def profile_pull_columns(spark: SparkSession, location: str) -> DataFrame:
     return intake.profile_columns(tables.pull_headers, tables.pull_rows)
 
 
+def preview_next_sync(spark: SparkSession, location: str) -> DataFrame:
+    """A dry run: what each worksheet's next pull would change in its main table, by kind and field."""
+    tables = open_tables(spark, location)
+    next_pulls = {entity: pulls[0] for entity in ENTITIES if (pulls := tables.pulls(entity))}
+    return intake.preview_changes(tables.mains(), next_pulls)
+
+
 def refresh_main_table(spark: SparkSession, location: str, entity: Entity = PROSPECTS) -> DataFrame:
     """Replace a main table with the newest pull, unless that is refused, and return the table."""
     tables = open_tables(spark, location)
@@ -54,27 +62,16 @@ def refresh_main_table(spark: SparkSession, location: str, entity: Entity = PROS
     return Ledger(store.begin(), entity).read(MAIN)
 
 
-def load_main_from_files(spark: SparkSession, location: str, entity: Entity, file_format: str) -> DataFrame:
-    """Export the earliest pull to a landing folder, load an empty table from those files alone, and return it."""
+def load_main_from_export(
+    spark: SparkSession, export: str, entity: Entity, file_format: str = "csv", line_separator: str | None = None
+) -> DataFrame:
+    """Load an empty main table from the files of a worksheet export, and return it; no rows if it is refused."""
     store = create_tables(Store.scratch(spark), [entity])
-    for pull in open_tables(spark, location).pulls(entity)[:1]:
-        folder = scratch_folder(spark, "landing")
-        write_export(pull, folder, file_format)
-        landed = read_export(spark, folder, entity.name, pull.pulled_at, file_format, line_separator="\n")
-        loads.refresh_main(store, entity, landed)
+    pull = read_export(spark, export, entity.name, DEFAULT_NOW, file_format, line_separator=line_separator)
+    loads.refresh_main(store, entity, pull)
     return Ledger(store.begin(), entity).read(MAIN)
 
 
-def load_main_from_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """Load the accounts from CSV files with messy headers and multi-line cells."""
-    return load_main_from_files(spark, location, ACCOUNTS, "csv")
-
-
-def load_main_from_json_files(spark: SparkSession, location: str) -> DataFrame:
-    """Load the services from JSON lines whose member names are the raw header."""
-    return load_main_from_files(spark, location, SERVICES, "json")
-
-
 def load_added_columns(spark: SparkSession, location: str, entity: Entity = SERVICES) -> DataFrame:
     """Load all pulls in time order, widening the table for new columns, and return those columns' cells."""
     tables = open_tables(spark, location)

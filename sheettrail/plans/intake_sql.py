@@ -1,7 +1,7 @@
 """The results of ``plans.intake`` in DuckDB SQL."""
 
-from sheettrail.entities import ACCOUNTS, PROSPECTS, SERVICES
-from sheettrail.plans.common_sql import ENTITY_LIST, MAINS, PULLS, columns_of
+from sheettrail.entities import PROSPECTS
+from sheettrail.plans.common_sql import ENTITY_LIST, MAINS, PULLS, columns_of, differences
 
 _PULLS = f"WITH {ENTITY_LIST}, {MAINS}, {PULLS}"
 
@@ -37,13 +37,18 @@ SELECT pull_id, position::INT AS position, h.raw_header, count(row_no) - count(v
        coalesce(max(length(value)), 0)::INT AS max_length
 FROM headers h LEFT JOIN pull_cells USING (pull_id, position) GROUP BY ALL"""
 
+PREVIEW_NEXT_SYNC = f"""{_PULLS},
+old_rows AS (FROM mains SEMI JOIN verdicts ON worksheet = entity AND is_earliest AND accepted),
+new_rows AS (FROM loaded WHERE is_earliest),
+{differences('old_rows', 'new_rows', 'entity, uuid', 'old_rows')}
+SELECT entity, kind, field_name, count(*) AS change_count, count(DISTINCT uuid) AS key_count,
+       count(*) FILTER (old_value <> 'nan' AND coalesce(new_value, 'nan') = 'nan') AS cleared_count
+FROM differences GROUP BY ALL"""
+
 REFRESH_MAIN_TABLE = f"""{_PULLS}
 SELECT {columns_of(PROSPECTS)} FROM loaded WHERE entity = 'prospects' AND is_newest
-UNION ALL SELECT * FROM prospects_main WHERE NOT EXISTS (FROM verdicts WHERE worksheet = 'prospects' AND is_newest AND accepted)"""
-
-LOAD_MAIN_FROM_CSV_FILES = f"{_PULLS} SELECT {columns_of(ACCOUNTS)} FROM loaded WHERE entity = 'accounts' AND is_earliest"
-
-LOAD_MAIN_FROM_JSON_FILES = f"{_PULLS} SELECT {columns_of(SERVICES)} FROM loaded WHERE entity = 'services' AND is_earliest"
+UNION ALL SELECT * FROM prospects_main
+WHERE NOT EXISTS (FROM verdicts WHERE worksheet = 'prospects' AND is_newest AND accepted)"""
 
 LOAD_ADDED_COLUMNS = f"""{_PULLS},
 colliding AS (SELECT pull_id FROM headers WHERE name <> '' GROUP BY pull_id, name HAVING count(*) > 1)
@@ -57,7 +62,8 @@ MERGE_PULL_INTO_MAIN = f"""{_PULLS},
 compared AS (
     SELECT uuid, o.cells AS old_cells, n.cells AS new_cells,
            len(list_filter(map_keys(o.cells), lambda f: o.cells[f] IS DISTINCT FROM n.cells[f])) AS differing
-    FROM (FROM mains WHERE entity = 'accounts') o FULL JOIN (FROM loaded WHERE entity = 'accounts' AND is_earliest) n USING (uuid))
+    FROM (FROM mains WHERE entity = 'accounts') o
+    FULL JOIN (FROM loaded WHERE entity = 'accounts' AND is_earliest) n USING (uuid))
 SELECT uuid,
        CASE WHEN old_cells IS NULL THEN 'insert' WHEN new_cells IS NULL THEN 'delete'
             WHEN differing > 0 THEN 'update' ELSE 'keep' END AS action,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheettrail.entities import ACCOUNTS, CENTERS, ENTITIES, FUNCTIONS, KEY, PROSPECTS, SERVICES, TECH, Entity
 from sheettrail.functions.columns import moment
 from sheettrail.jobs.setup import adopt_tables, create_tables
-from sheettrail.jobs.sync import STEPS, finished_runs, logged_rows, run_report, sync_entities, sync_pull
+from sheettrail.jobs.sync import STEPS, SyncOptions, finished_runs, logged_rows, run_report, sync_entities, sync_pull
 from sheettrail.schemas import CHANGE_COLUMNS, log_columns
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.store import Store
@@ -104,6 +104,17 @@ def sync_pull_backlog(spark: SparkSession, location: str) -> DataFrame:
         return draft.replace("run_report", run_report(store).coalesce(1)).drop("refusal")
 
 
+def sync_logging_returning_keys(spark: SparkSession, location: str, entity: Entity = TECH) -> DataFrame:
+    """Apply an entity's waiting pulls, logging a uuid that comes back as new again; return all rows logged.
+
+    The log then tells exactly when each row existed, which by default it doesn't for those that return.
+    """
+    tables = open_tables(spark, location)
+    store = adopt_tables(Store.scratch(spark), tables, [entity])
+    outcomes = sync_entities(store, {entity: tables.pulls(entity)}, SyncOptions(log_returning_keys=True))
+    return logged_rows(spark, finished_runs(outcomes)).select(*log_columns(entity))
+
+
 def _sync_earliest(store: Store, tables: Tables, entities: Sequence[Entity]) -> DataFrame:
     outcomes = sync_entities(store, {entity: tables.pulls(entity)[:1] for entity in entities})
     return logged_rows(store.spark, finished_runs(outcomes))

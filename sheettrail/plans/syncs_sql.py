@@ -5,7 +5,7 @@ from sheettrail.plans.common_sql import DOCUMENTS, ENTITY_LIST, LOG_ROW, MAINS,
 from sheettrail.schemas import log_columns
 
 
-def runs(keep_main: str = "true", keep_archive: str = "true") -> str:
+def runs(keep_main: str = "true", keep_archive: str = "true", not_new: str = "known") -> str:
     """Applies all accepted pulls in time order, giving ``run_log``.
 
     A run's old side is the latest content before it that has rows: that of an earlier pull (run 1
@@ -22,12 +22,13 @@ contents AS (
     UNION ALL SELECT entity, 0, uuid, cells FROM mains WHERE {keep_main}
     UNION ALL SELECT entity, run_no, uuid, cells FROM loaded JOIN runs USING (pull_id, entity)),
 earlier AS (
-    SELECT r.pull_id, c.*, r.run_no AS this_run FROM runs r JOIN contents c ON c.entity = r.entity AND c.run_no < r.run_no),
+    SELECT r.pull_id, c.*, r.run_no AS this_run
+    FROM runs r JOIN contents c ON c.entity = r.entity AND c.run_no < r.run_no),
 old_rows AS (SELECT * FROM earlier QUALIFY run_no = max(run_no) OVER (PARTITION BY pull_id)),
 known AS (
     SELECT pull_id, entity, uuid FROM earlier
     UNION SELECT pull_id, entity, uuid FROM runs JOIN main_history USING (entity) WHERE {keep_archive}),
-{differences('old_rows', 'loaded', 'pull_id, entity, uuid', 'known')},
+{differences('old_rows', 'loaded', 'pull_id, entity, uuid', not_new)},
 run_log AS (
     SELECT {LOG_ROW}, pulled_at AS changed_at, pull_id, kind, is_earliest
     FROM differences d JOIN entities USING (entity) JOIN runs USING (pull_id, entity))"""
@@ -62,6 +63,10 @@ stored(table_name, stamped_at, uuid) AS (
     UNION ALL SELECT 'log', changed_at, uuid FROM run_log SEMI JOIN run USING (pull_id))
 SELECT table_name, stamped_at, count(*) AS row_count, count(DISTINCT uuid) AS key_count FROM stored GROUP BY ALL"""
 
+SYNC_LOGGING_RETURNING_KEYS = f"""{runs(not_new='old_rows')}
+SELECT {', '.join(log_columns(TECH))} FROM run_log WHERE entity = 'tech'
+"""
+
 SYNC_PULL_BACKLOG = f"""{runs()}
 SELECT v.pull_id, worksheet, pulled_at, accepted,
        (SELECT count(*) FROM earlier e WHERE e.pull_id = v.pull_id AND run_no = this_run - 1) AS archived_rows,

@@ -13,7 +13,9 @@ from sheettrail.functions.documents import document_cells
 from sheettrail.jobs import exports, repair, retention
 from sheettrail.jobs.setup import ROLES, adopt_tables, copy_tables
 from sheettrail.operators.feed import message_heads
+from sheettrail.operators.snapshots import as_table, of_entity
 from sheettrail.plans import DEFAULT_NOW
+from sheettrail.sources.files import scratch_folder
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import open_tables
@@ -29,7 +31,7 @@ def archive_main_tables(spark: SparkSession, location: str, now: datetime = DEFA
 def recover_lost_changes(spark: SparkSession, location: str) -> DataFrame:
     """Backfill the log rows of runs that crashed after reloading, and return them by run."""
     recovered = repair.backfill_log(_working_store(spark, location, ENTITIES, copied=[LOG]))
-    return recovered.selectExpr("entity", "changed_at AS run_at", KEY, "field_name", "old_value", "new_value")
+    return recovered.select("entity", F.col("changed_at").alias("run_at"), KEY, "field_name", "old_value", "new_value")
 
 
 def restore_deleted_rows(spark: SparkSession, location: str, entity: Entity = PROSPECTS) -> DataFrame:
@@ -60,6 +62,15 @@ def compact_archive(spark: SparkSession, location: str) -> DataFrame:
     return retention.compact_archive(Store.scratch(spark), open_tables(spark, location).archive)
 
 
+def state_from_compact_archive(
+    spark: SparkSession, location: str, entity: Entity = PROSPECTS, at: datetime = datetime(2025, 6, 20)
+) -> DataFrame:
+    """Compact an entity's archive, and rebuild from the compact form alone the snapshot that was live at a time."""
+    store = Store.scratch(spark)
+    retention.compact_archive(store, of_entity(open_tables(spark, location).archive, entity))
+    return as_table(retention.expand_snapshot(store, entity, at), entity.columns, "snapshot_at")
+
+
 def expire_snapshots(spark: SparkSession, location: str, keep: int = 3) -> DataFrame:
     """Delete all but the newest snapshots, and return the uuids that are remembered in their place."""
     return retention.expire_snapshots(_working_store(spark, location, ENTITIES, copied=[ARCHIVE]), keep)
@@ -84,6 +95,11 @@ def export_change_feed(spark: SparkSession, location: str) -> DataFrame:
     return message_heads(exports.read_feed(spark, folder))
 
 
+def export_entity_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Write each entity's main table, archive and log as tables of their own, and return their row counts."""
+    return exports.export_entity_tables(open_tables(spark, location), scratch_folder(spark, "export"))
+
+
 def _working_store(spark: SparkSession, location: str, entities: Sequence[Entity], copied: Sequence[str] = ()) -> Store:
     """A store with copies of the tables that a job is about to change, which reads the others in place."""
     tables = open_tables(spark, location)

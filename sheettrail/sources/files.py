@@ -54,6 +54,10 @@ class FileSystem:
             stream.close()
         return not self._fs.exists(target) and self._fs.rename(staged, target)
 
+    def move(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
     def remove_folder(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 

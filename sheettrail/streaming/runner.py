@@ -18,7 +18,7 @@ MOST_PARTS = 32
 
 def arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at a path as a stream. The path is a folder that files arrive in, or one file."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only in the form of a pattern.
