@@ -15,10 +15,18 @@ from sheettrail.entities import ENTITIES, LABELS, Entity
 
 ACCOUNT = "account_global_legal_name"
 UUIDS = [None, "nan", "", "A", "a", "é", "\U0001f600", "\uff5e", *(f"u{number}" for number in range(14))]
-NAMES = [None, "nan", "Acme Holding", "acme  holding", "Acme Holdings", "Acme-Holdinx", "Börk & Söhne AG", "Bork Sohne AG", "Zed"]
+NAMES = [None, "nan", "Acme Holding", "acme  holding", "Acme Holdings", "Acme-Holdinx"]
+NAMES += ["Börk & Söhne AG", "Bork Sohne AG", "Zed"]
 CODES = [None, "nan", "c 1", "C1", *(f"c{number}" for number in range(9))]
-VALUES = [None, "nan", "", " ", "x", "X", "x\u00a0", "1,200", "1200.0", "1 200", "7", "7\n", 'q"\\,\r\nz', "#N/A", "Ü", "ü"]
-SNAPSHOT_TIMES = [datetime(2025, 5, 20, 1, 2, 3, 450), datetime(2025, 6, 1), datetime(2025, 6, 10), datetime(2025, 6, 15), datetime(2025, 6, 29, 6)]
+VALUES = [None, "nan", "", " ", "x", "X", "x\u00a0", "1,200", "1200.0", "1 200", "7", "7\n"]
+VALUES += ['q"\\,\r\nz', "#N/A", "Ü", "ü"]
+SNAPSHOT_TIMES = [
+    datetime(2025, 5, 20, 1, 2, 3, 450),
+    datetime(2025, 6, 1),
+    datetime(2025, 6, 10),
+    datetime(2025, 6, 15),
+    datetime(2025, 6, 29, 6),
+]
 LOG_TIMES = [
     *SNAPSHOT_TIMES,
     *(time + timedelta(seconds=1) for time in SNAPSHOT_TIMES),
@@ -95,16 +103,21 @@ def _document(rng: random.Random, entity: Entity, snapshot_at: datetime, row: di
     return {"entity": entity.name, "snapshot_at": snapshot_at, "uuid": row["uuid"], "data": data}
 
 
+def _typed(rng: random.Random, column: str) -> str:
+    titled = column.title().replace("_", " ")
+    return rng.choice([column, column.upper(), f"\u00a0{titled}?\n", column.replace("_", "\n")])
+
+
 def _add_pull(rng: random.Random, tables: dict, entity: Entity, pulled_at: datetime, rows: list[dict]) -> None:
     pull_id = rng.randrange(2**40)
     columns = rng.sample(entity.columns, len(entity.columns) - rng.choice([0, 0, 1]))
-    header = [rng.choice([c, c.upper(), f"\u00a0{c.title().replace('_', ' ')}?\n", c.replace("_", "\n")]) for c in columns]
+    header = [_typed(rng, column) for column in columns]
     header += rng.choice([[]] * 9 + [[None], ["Extra (é)", ""], [columns[0]], ["Extra", "extra*"]])
     content = rng.choice([_keyed(entity, rows)] * 6 + [rows, []])
     cells = [[row[column] for column in columns] + ["more", "past the end"] for row in content]
     cells = [row[: rng.choice([len(row)] * 8 + [len(header), len(columns) - 1])] for row in cells]
     cells += [None, [], [None, ""], [""] * len(header) + ["past the end"]]
-    tables["sheet_pulls"].append({"pull_id": pull_id, "worksheet": entity.name, "pulled_at": pulled_at, "header": header})
+    tables["sheet_pulls"].append(dict(pull_id=pull_id, worksheet=entity.name, pulled_at=pulled_at, header=header))
     tables["sheet_rows"] += [{"pull_id": pull_id, "row_no": 3 * n, "cells": row} for n, row in enumerate(cells)]
 
 

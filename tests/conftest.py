@@ -2,13 +2,16 @@ import pytest
 
 from sheettrail.session import build_session
 from sheettrail.sources.store import Store
+from sheettrail.sources.tables import Tables
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any step that treats the zoneless times as instants.
         "spark.sql.session.timeZone": "America/New_York",
@@ -23,6 +26,12 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def tables_of(spark, tmp_path):
+    """Writes the given tables to a folder, the others empty, and opens it."""
+    return lambda **tables: Tables(spark, write_folder(tmp_path / "tables", tables))
+
+
 @pytest.fixture
 def settings(spark):
     """Sets session options for one test."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
 from sheettrail.sources.files import metadata_frame
+from sheettrail.sources.ledger import Ledger
 from sheettrail.sources.pulls import Pull
+from sheettrail.sources.store import Store
 
 TIME = pa.timestamp("us")
 TEXTS = pa.list_(pa.string())
@@ -31,6 +35,7 @@ LAYOUTS = {
 
 
 def sample_folder(scale: str) -> str:
+    """The sample tables of one size, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -60,7 +65,9 @@ def write_folder(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
-def edit(uuid: str | None, field: str, old: str | None, new: str | None, at: float, entity: str = "tech", **labels) -> dict:
+def edit(
+    uuid: str | None, field: str, old: str | None, new: str | None, at: float, entity: str = "tech", **labels: str
+) -> dict:
     """A log row."""
     values = {"field_name": field, "old_value": old, "new_value": new}
     return {"entity": entity, "uuid": uuid, **values, "changed_at": day(at), **labels}
@@ -72,10 +79,16 @@ def document(at: float, cells: Mapping[str, str | None], entity: str = "tech") -
 
 
 def pull_of(spark: SparkSession, entity: Entity, at: float, header: Sequence[str | None], rows: Iterable) -> Pull:
+    """A pull whose id follows from its time."""
     source = frame(spark, "cells array<string>", [(None if row is None else list(row),) for row in rows])
     return Pull(int(at * 100), entity.name, day(at), tuple(header), source)
 
 
+def stored(store: Store, entity: Entity, role: str, *columns: str) -> Counter:
+    """One of an entity's tables, as a reader who opens the store now sees it."""
+    return bag(Ledger(Store(store.spark, store.root).begin(), entity).read(role), *columns)
+
+
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     """Rows as a multiset of plain tuples, with doubles cut to ten digits."""
     if isinstance(rows, DataFrame):
@@ -83,6 +96,14 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     return Counter(tuple(map(_plain, row)) for row in rows)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Compute the rows, and describe the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per table of the folder."""
     connection = duckdb.connect()

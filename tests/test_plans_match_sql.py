@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from sheettrail.cli import plans
+from sheettrail.plans.catalog import PLANS
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, sample_folder, write_folder
 
@@ -20,7 +20,6 @@ WITHOUT_SQL = {
     "predict_row_changes",
     "score_suspicious_changes",
 }
-PLANS = plans()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -40,7 +39,7 @@ def checks(request, spark, tmp_path_factory):
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_plan"]
     names = [params["name"] for params in selected if params["checks"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield request.param, {name: pool.submit(check, name) for name in names}
 
 
