@@ -11,6 +11,8 @@ from sheettrail.functions.columns import ColumnOrName, as_column
 
 # What a blank worksheet cell is stored as. Null is kept for a column that the worksheet lacks.
 BLANK = "nan"
+# What editors and broken formulas leave in cells that hold no information.
+PLACEHOLDERS = ("", BLANK, "-", "N/A", "n/a", "NA", "#N/A", "#REF!", "None", "none", "Unknown", "unknown")
 
 # The characters that ``str.strip`` removes, as a Java pattern.
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]+"
@@ -47,6 +49,11 @@ def is_blank(value: ColumnOrName) -> Column:
     return ~is_filled(value)
 
 
+def is_placeholder(value: ColumnOrName) -> Column:
+    """Whether a text only stands in for a value."""
+    return F.trim(value).isin(*PLACEHOLDERS)
+
+
 def without_case_and_spaces(value: ColumnOrName) -> Column:
     """The text in lower case and without plain spaces."""
     return F.replace(F.lower(value), F.lit(" "))

@@ -11,24 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
-from sheettrail.functions.changes import CELL, has_identity
-from sheettrail.functions.text import is_filled
+from sheettrail.functions.changes import BY_ROW, CELL, has_identity
+from sheettrail.functions.columns import no_text
+from sheettrail.functions.text import is_filled, is_placeholder, letters_and_numbers
 from sheettrail.operators.archive import snapshot_cells
 from sheettrail.operators.cells import identified_edits
-from sheettrail.operators.skew import lookup
+from sheettrail.operators.skew import lookup, side_table
 from sheettrail.sources.files import materialize
 
 # A value at most this many edits from the one it replaced may be a slip of the hand.
 SLIP_EDITS = 2
 # Evidence of this many bits is enough to name it as the reason.
 TELLING_BITS = 2
-# Each kind of evidence and the reason that it stands for, the most telling first.
-REASONS = {
-    "shift_bits": "shifted_column",
-    "slip_bits": "typing_error",
-    "shape_bits": "unusual_format",
-    "value_bits": "unusual_value",
-}
+# A stray space or capital is as surprising as a typing error, but does far less harm.
+FORMATTING_WEIGHT = 0.25
 
 _FIELD = ("entity", "field_name")
 # Runs of capitals, of other letters, of digits and of spaces, and the symbol for each in a shape.
@@ -39,8 +35,9 @@ def score_changes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every edit that wrote a value, with a ``score`` and the likeliest ``reason``, which may be ``ordinary``.
 
     What is usual is learned from the cells of ``snapshots`` and from the edits themselves. The
-    score adds up a rare value, a rare make-up of characters, a value that is at home in another
-    field (``likely_field``), and a small respelling in a field where those are rare.
+    score adds up a rare value, a rare make-up of characters, a small respelling in a field where
+    those are rare, and a value that belongs to another field, the ``likely_field``: because it is
+    at home there, or because it left that field of the same row in the same run.
     """
     is_slip = is_filled("old_value") & (F.levenshtein("old_value", "new_value", SLIP_EDITS) >= 0)
     edits = materialize(identified_edits(log).where(is_filled("new_value")).withColumn("is_slip", is_slip))
@@ -50,32 +47,58 @@ def score_changes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
         .union(edits.select(*CELL, F.explode(F.array("old_value", "new_value"))))
     )
     values = _value_evidence(sightings.where(is_filled("value")))
-    edits = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
-    judged = lookup(edits, values.withColumnRenamed("value", "new_value"), [*_FIELD, "new_value"], "inner")
-
-    # A respelling towards the commoner form is a correction.
-    worsens = (F.col("holders") <= F.col("old.holders")) & (F.col("shape_bits") >= F.col("old.shape_bits"))
-    reasons = (F.when(F.col(bits) >= TELLING_BITS, reason) for bits, reason in REASONS.items())
-    return judged.withColumn("slip_bits", F.when(worsens, F.col("slip_rarity")).otherwise(0.0)).select(
-        *CELL,
-        "changed_at",
-        "old_value",
-        "new_value",
-        F.bround(sum(map(F.col, REASONS)), 3).alias("score"),
-        F.coalesce(*reasons, F.lit("ordinary")).alias("reason"),
-        F.when(F.col("shift_bits") >= TELLING_BITS, F.col("home_field")).alias("likely_field"),
-    )
+    judged = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
+    judged = lookup(judged, values.withColumnRenamed("value", "new_value"), ["new_value", *_FIELD], "inner")
+    return _verdicts(_with_moves(judged, edits))
 
 
 def most_suspicious(scored: DataFrame, top: int) -> DataFrame:
-    """The review list: each entity's ``top`` highest scoring distinct edits that have a reason."""
+    """The review list: the ``top`` distinct edits per entity and reason, ranked by score within their entity."""
     order = (F.desc("score"), F.desc("changed_at"), KEY, "field_name", "old_value", "new_value")
-    rank = F.row_number().over(Window.partitionBy("entity").orderBy(*order))
+
+    def place(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+
     return (
         scored.where(F.col("reason") != "ordinary")
         .distinct()
-        .select("entity", rank.alias("rank"), *scored.drop("entity").columns)
-        .where(F.col("rank") <= top)
+        .withColumn("place", place("entity", "reason"))
+        .where(F.col("place") <= top)
+        .select("entity", place("entity").alias("rank"), *scored.drop("entity").columns)
+    )
+
+
+def _verdicts(judged: DataFrame) -> DataFrame:
+    # A respelling towards the commoner form is a correction.
+    worsens = (F.col("holders") <= F.col("old.holders")) & (F.col("shape_bits") >= F.col("old.shape_bits"))
+    evidence = {
+        "slip_bits": F.when(worsens, F.col("slip_rarity")).otherwise(0.0),
+        "shift_bits": F.col("shift_bits") + F.when(F.isnotnull("moved_from"), F.col("chance_bits")).otherwise(0.0),
+        "rare_bits": F.col("value_bits") + F.col("shape_bits"),
+    }
+    is_slip, is_shifted, is_rare = (F.col(bits) >= TELLING_BITS for bits in evidence)
+    reason = (
+        F.when(~(is_shifted | is_rare | is_slip & (F.col("holders") == 1)), "ordinary")
+        .when(is_placeholder("new_value"), "placeholder")
+        .when(is_shifted, "shifted_column")
+        .when(letters_and_numbers("old_value") == letters_and_numbers("new_value"), "stray_formatting")
+        .when(is_slip, "typing_error")
+        .when(F.col("shape_bits") >= TELLING_BITS, "unusual_format")
+        .otherwise("unusual_value")
+    )
+    weight = F.when(F.col("reason") == "stray_formatting", FORMATTING_WEIGHT).otherwise(1.0)
+    return (
+        judged.withColumns(evidence)
+        .withColumn("reason", reason)
+        .select(
+            *CELL,
+            "changed_at",
+            "old_value",
+            "new_value",
+            F.bround(weight * sum(map(F.col, evidence)), 3).alias("score"),
+            "reason",
+            F.when(is_shifted, F.coalesce("moved_from", "home_field")).alias("likely_field"),
+        )
     )
 
 
@@ -84,7 +107,29 @@ def _slips(edits: DataFrame, values: DataFrame) -> DataFrame:
     rarity = F.log2((F.count("*") + 1) / (F.count_if("is_slip") + 1))
     rarities = edits.groupBy(*_FIELD).agg(rarity.alias("slip_rarity"))
     replaced = values.select(*_FIELD, "value", F.struct("holders", "shape_bits")).toDF(*_FIELD, "old_value", "old")
-    return lookup(lookup(edits.where("is_slip"), rarities, _FIELD), replaced, [*_FIELD, "old_value"])
+    return lookup(lookup(edits.where("is_slip"), rarities, _FIELD), replaced, ["old_value", *_FIELD])
+
+
+def _with_moves(judged: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add the field that an edit's value ``moved_from`` in the same row and run, if any.
+
+    Rows that share a uuid seem to trade the values of one field on every run, which is no move.
+    """
+
+    def place(value: str) -> Column:
+        return F.xxhash64(*BY_ROW, "changed_at", value).alias("place")
+
+    left = edits.where(is_filled("old_value")).select(place("old_value"), F.col("field_name").alias("source"))
+    entered = edits.select(place("new_value"), F.col("field_name").alias("target"))
+    moves = side_table(
+        left.unionByName(entered, allowMissingColumns=True)
+        .groupBy("place")
+        .agg(F.min("source").alias("moved_from"), F.min("target").alias("field_name"))
+        .where(F.col("moved_from") != F.col("field_name"))
+    )
+    if moves is None:
+        return judged.withColumn("moved_from", no_text())
+    return lookup(judged.select("*", place("new_value")), moves, ["place", "field_name"])
 
 
 def _with_shape(values: DataFrame) -> DataFrame:
@@ -97,33 +142,42 @@ def _with_shape(values: DataFrame) -> DataFrame:
     return values.withColumn("kinds", kinds).withColumn("shape", shape).drop("kinds")
 
 
-def _value_evidence(sightings: DataFrame) -> DataFrame:
-    """Per field and value: the number of uuids that ever held it, and the bits that speak against it there."""
-    values = materialize(_with_shape(sightings.groupBy("value", *_FIELD).agg(F.count_distinct(KEY).alias("holders"))))
+def _shape_evidence(values: DataFrame) -> DataFrame:
+    """Per field and shape, the bits against that shape, with what is usual for the field's values."""
 
     def mass(holders: str) -> Column:
         return F.sum(F.col(holders) * F.log2(holders))
 
-    def bits_below(usual: str, holders: str) -> Column:
-        return F.greatest(F.col(usual) - F.log2(holders), F.lit(0.0))
-
-    shapes = values.groupBy(*_FIELD, "shape").agg(
-        F.sum("holders").alias("shape_holders"), mass("holders").alias("value_mass")
-    )
-    usual = shapes.groupBy(*_FIELD).agg(
-        (F.sum("value_mass") / F.sum("shape_holders")).alias("usual_value_bits"),
+    totals = F.sum("holders").alias("shape_holders"), mass("holders").alias("mass")
+    shapes = values.groupBy(*_FIELD, "shape").agg(*totals)
+    fields = shapes.groupBy(*_FIELD).agg(
+        F.sum("shape_holders").alias("field_holders"),
+        (F.sum("mass") / F.sum("shape_holders")).alias("usual_value_bits"),
         (mass("shape_holders") / F.sum("shape_holders")).alias("usual_shape_bits"),
     )
+    return lookup(shapes, fields, _FIELD).withColumn("shape_bits", _bits_below("usual_shape_bits", "shape_holders"))
+
+
+def _value_evidence(sightings: DataFrame) -> DataFrame:
+    """Per field and value: the number of uuids that ever held it, and the bits that speak against it there."""
+    values = materialize(_with_shape(sightings.groupBy("value", *_FIELD).agg(F.count_distinct(KEY).alias("holders"))))
     # A value occurs in at most as many fields as its table has, which bounds this window.
     home = F.max(F.struct("holders", "field_name")).over(Window.partitionBy("value", "entity"))
-    value_bits, shape_bits = bits_below("usual_value_bits", "holders"), bits_below("usual_shape_bits", "shape_holders")
-    evidence = lookup(values.withColumn("home", home), lookup(shapes, usual, _FIELD), [*_FIELD, "shape"]).select(
-        *_FIELD,
-        "value",
-        "holders",
-        value_bits.alias("value_bits"),
-        shape_bits.alias("shape_bits"),
-        F.least(F.log2(F.col("home.holders") / F.col("holders")), value_bits + shape_bits).alias("shift_bits"),
-        F.col("home.field_name").alias("home_field"),
+    value_bits = _bits_below("usual_value_bits", "holders")
+    away_from_home = F.least(F.log2(F.col("home.holders") / F.col("holders")), value_bits + F.col("shape_bits"))
+    return materialize(
+        lookup(values.withColumn("home", home), _shape_evidence(values), ["shape", *_FIELD]).select(
+            *_FIELD,
+            "value",
+            "holders",
+            "shape_bits",
+            value_bits.alias("value_bits"),
+            F.log2(F.col("field_holders") / F.col("holders")).alias("chance_bits"),
+            away_from_home.alias("shift_bits"),
+            F.col("home.field_name").alias("home_field"),
+        )
     )
-    return materialize(evidence)
+
+
+def _bits_below(usual: str, holders: str) -> Column:
+    return F.greatest(F.col(usual) - F.log2(holders), F.lit(0.0))

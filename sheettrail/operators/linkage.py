@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheettrail.entities import KEY
 from sheettrail.functions.changes import has_identity, is_deletion, is_new
 from sheettrail.functions.columns import moment, no_text, record
-from sheettrail.functions.text import BLANK, letters_and_numbers
+from sheettrail.functions.text import is_placeholder, letters_and_numbers
 from sheettrail.operators.skew import lookup
 from sheettrail.operators.snapshots import as_table
 from sheettrail.sources.files import materialize
@@ -49,8 +49,6 @@ TRAITS = (
 PROMPT_POINTS = 2.0
 OTHER_PROFILE_POINTS = -6.0
 MATCH_POINTS = 7.0
-# Cells that hold no information.
-PLACEHOLDERS = ("", BLANK, "-", "N/A", "n/a", "NA", "#N/A", "#REF!", "None", "none", "Unknown", "unknown")
 
 _STILL_THERE = datetime(9999, 1, 1)
 _TICK = timedelta(microseconds=1)
@@ -105,13 +103,11 @@ def _people(sightings: DataFrame) -> DataFrame:
 
     Details are reduced to lower-case letters and numbers; ``shown`` is the name as it was typed.
     """
-    seen_at, placeholders = F.col("seen_at"), F.lit(list(PLACEHOLDERS))
-
-    def known_at(column: str) -> Column:
-        return F.when(~F.array_contains(placeholders, F.trim(column)), seen_at)
+    seen_at = F.col("seen_at")
+    known_at = {name: F.when(~is_placeholder(detail.column), seen_at) for name, detail in DETAILS.items()}
 
     def details(pick: Callable[[str, Column], Column]) -> Column:
-        typed = {name: pick(detail.column, known_at(detail.column)) for name, detail in DETAILS.items()}
+        typed = {name: pick(detail.column, known_at[name]) for name, detail in DETAILS.items()}
         plain = {name: F.nullif(letters_and_numbers(value), F.lit("")) for name, value in typed.items()}
         plain["name"] = F.coalesce(plain["name"], F.concat(plain["first_name"], plain["last_name"]))
         return record(**plain, shown=typed["name"])

@@ -44,8 +44,11 @@ def predict_row_changes(
     return prediction.predict_edits(open_tables(spark, location).log, cutoff, horizon)
 
 
-def score_suspicious_changes(spark: SparkSession, location: str, top: int = 200) -> DataFrame:
-    """Each entity's edits that look most like typing errors or shifted columns, ranked for review."""
+def score_suspicious_changes(spark: SparkSession, location: str, top: int = 100) -> DataFrame:
+    """Each entity's edits that look most like typing errors, shifted columns or other accidents, ranked for review.
+
+    Every reason gets up to ``top`` places, so that a flood of stray spaces hides no misplaced value.
+    """
     tables = open_tables(spark, location)
     return anomalies.most_suspicious(anomalies.score_changes(tables.log, Timeline(tables.archive).newest_rows()), top)
 
