@@ -6,9 +6,11 @@ import io
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -112,6 +114,12 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def statement_of(plan: Callable) -> str | None:
+    """The DuckDB statement that lies beside a plan, if it has one."""
+    module = f"{plan.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), plan.__name__.upper(), None)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     """Check columns and rows against a DuckDB statement, and return the number of rows."""
     with database(folder) as connection:

@@ -13,6 +13,7 @@ from tests.support import bag, frame
 
 COLUMNS = ("uuid", "label", "a.b é")
 SCHEMA = "uuid string, label string, `a.b é` string"
+FORMS = [("table", "table"), ("documents", "table"), ("documents", "documents")]
 RESULT = ("uuid", "kind", "label", "field_name", "old_value", "new_value")
 
 
@@ -42,7 +43,7 @@ def random_state(spark, rng, form, uuids):
 
 
 @pytest.mark.parametrize("crowded_pairs, crowded_rows", [(10**6, 10**6), (20, 6), (0, 0)], ids=["none", "some", "all"])
-@pytest.mark.parametrize("forms", [("table", "table"), ("documents", "table"), ("documents", "documents")], ids="-".join)
+@pytest.mark.parametrize("forms", FORMS, ids="-".join)
 def test_the_result_is_the_same_whichever_keys_count_as_crowded(spark, monkeypatch, forms, crowded_pairs, crowded_rows):
     monkeypatch.setattr(diff, "CROWDED_PAIRS", crowded_pairs)
     monkeypatch.setattr(skew, "CROWDED_ROWS", crowded_rows)
@@ -61,8 +62,8 @@ def test_a_third_of_all_rows_under_one_key_are_not_paired(spark):
     uuid = F.when(F.col("id") < 100_000, "nan").otherwise(F.col("id").cast("string")).alias("uuid")
     old = spark.range(300_000).select(uuid, F.lit("same").alias("value"))
     new = spark.range(300_000).select(uuid, F.when(F.col("id") == 7, "edited").otherwise("same").alias("value"))
-    differences = compare_states(table_state(old), table_state(new))
-    assert bag(differences.groupBy("uuid", "old_value", "new_value").count()) == bag([("nan", "same", "edited", 100_000)])
+    counts = compare_states(table_state(old), table_state(new)).groupBy("uuid", "old_value", "new_value").count()
+    assert bag(counts) == bag([("nan", "same", "edited", 100_000)])
 
 
 def test_cells_of_any_length_are_compared_whole(spark):

@@ -44,7 +44,7 @@ def test_a_refresh_replaces_all_rows_unless_it_is_refused(spark, store):
 
 
 def test_an_added_column_stays_and_is_synced_from_then_on(spark, store):
-    assert loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 1, ["uuid", "", "", "Größe"], [list("a--9")]))
+    assert loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 1, ["uuid", "", "", "Größe"], ["a--9"]))
     assert stored(store, FUNCTIONS, MAIN, "uuid", "größe") == bag([("a", "9")])
     assert not loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 2, ["New", "new"], []))
     assert loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 3, ["uuid"], [["a"]]))

@@ -1,13 +1,12 @@
 """Every plan that SQL can state gives the rows of its statement."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
 from sheettrail.plans.catalog import PLANS
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, sample_folder, write_folder
+from tests.support import assert_matches_sql, sample_folder, statement_of, write_folder
 
 # These are checked by their error bounds or their accuracy, in other modules.
 WITHOUT_SQL = {
@@ -35,7 +34,7 @@ def checks(request, spark, tmp_path_factory):
         result = PLANS[name](spark, folder)
         if name in WITHOUT_SQL:
             return len(result.collect())
-        return assert_matches_sql(result, getattr(import_module(f"{PLANS[name].__module__}_sql"), name.upper()), folder)
+        return assert_matches_sql(result, statement_of(PLANS[name]), folder)
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_plan"]
     names = [params["name"] for params in selected if params["checks"] == request.param]

@@ -93,8 +93,8 @@ def test_pulls_are_synced_once_although_each_run_crashes(spark, store, tables_of
     def catch_up(opened):
         pulls.follow_pulls(arriving(spark, str(inbox / "headers"), schemas.PULLS), str(inbox / "rows"), opened, [TECH])
 
-    headers = sorted((pull for pull in content["sheet_pulls"] if pull["worksheet"] == "tech"), key=lambda p: p["pulled_at"])
-    for number, header in enumerate(headers):
+    headers = [header for header in content["sheet_pulls"] if header["worksheet"] == "tech"]
+    for number, header in enumerate(sorted(headers, key=lambda each: each["pulled_at"])):
         deliver(inbox, header, content["sheet_rows"])
         crash_and_restart(catch_up, CrashingStore(store, takes_effect=number > 0, at_commit=1 + number % 2))
     logged = Ledger(store.begin(), TECH).read(LOG).select(*schemas.log_columns(TECH))
