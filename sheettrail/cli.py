@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from sheettrail import schemas
 from sheettrail.entities import BY_NAME, ENTITIES, Entity
 from sheettrail.jobs import exports, repair, retention
 from sheettrail.jobs.setup import adopt_tables, copy_tables, create_tables
-from sheettrail.jobs.sync import Outcome, SyncOptions, run_report, sync_entities
+from sheettrail.jobs.sync import UNKNOWN_COLUMNS, Outcome, SyncOptions, run_report, sync_entities
 from sheettrail.plans.catalog import PLANS, parameters
 from sheettrail.session import build_session
 from sheettrail.sources.landing import FORMATS, read_export
@@ -119,7 +119,13 @@ def _run(spark: SparkSession, plan: str, location: str, settings: Sequence[str])
 
 def _like(default: object, text: str) -> object:
     """Read a parameter's value as the type of its default. Durations are given in days."""
-    readers = {Entity: _entity, tuple: _entities, datetime: _time, timedelta: lambda days: timedelta(float(days))}
+    readers = {
+        Entity: _entity,
+        tuple: _entities,
+        date: date.fromisoformat,
+        datetime: _time,
+        timedelta: lambda days: timedelta(days=float(days)),
+    }
     try:
         return readers.get(type(default), type(default))(text)
     except ArgumentTypeError as error:
@@ -182,6 +188,7 @@ def _parser() -> ArgumentParser:
     options = (
         _argument("--log-returning-keys", action="store_true", help="log a uuid that comes back as new"),
         _argument("--max-deleted-share", type=float, default=1.0, help="refuse pulls that delete more of the rows"),
+        _argument("--unknown-columns", choices=UNKNOWN_COLUMNS, default="refuse", help="what to do about them"),
     )
 
     tables = _argument("--tables", help="a folder of existing main tables, archive and log, to be read in place")

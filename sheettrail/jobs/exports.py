@@ -39,8 +39,9 @@ def export_feed(store: Store, log: DataFrame) -> str:
     lines.write.options(**_JSON, ignoreNullFields=False).partitionBy("entity", "month").json(folder)
     with store.begin() as draft:
         replaced = draft.note(FEED)
-        draft.set_note(FEED, folder)
-    store.discard([replaced] if replaced else [])
+        draft.set_note(FEED, {"path": folder})
+    if replaced:
+        store.discard([replaced["path"]])
     return folder
 
 
@@ -74,7 +75,7 @@ def deliver_log(tables: Tables, folder: str) -> int:
     files.make_folder(folder)
     delivered = spark.read.schema(schemas.LOG).parquet(folder, recursiveFileLookup=True)
     missing = side_table(tables.log.select(run).distinct().join(delivered.select(run).distinct(), run, "left_anti"))
-    if missing is None:
+    if missing.isEmpty():
         return 0
     runs, start = missing.agg(F.count("*"), F.min("changed_at")).first()
     rows = lookup(tables.log.where(F.col("changed_at") >= moment(start)), missing, run, "left_semi")

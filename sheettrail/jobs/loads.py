@@ -1,4 +1,4 @@
-"""Other ways to bring a pull into a main table: plain refresh, merge, and loads that add columns."""
+"""Other ways to bring a pull into a main table: a plain refresh and a merge. Neither keeps a history."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import Entity
-from sheettrail.operators.intake import primary_key_problem, primary_key_violations, refusal_reason
+from sheettrail.operators.intake import primary_key_violations, refusal_reason
 from sheettrail.operators.keys import merge_actions
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull
@@ -20,30 +20,20 @@ QUARANTINE = "quarantine"
 LAST_MERGE = "last_merge"
 
 
-def refresh_main(store: Store, entity: Entity, pull: Pull) -> bool:
-    """Replace the main table with a pull, without archiving or logging; False if the pull is refused."""
-    with store.begin() as draft:
-        ledger = Ledger(draft, entity)
-        columns = ledger.read(MAIN).columns
-        if _refused(pull, refusal_reason(pull, entity, columns)):
-            return False
-        ledger.replace(MAIN, pull.as_table(columns))
-    return True
-
-
-def load_widening(store: Store, entity: Entity, pull: Pull) -> bool:
-    """Like ``refresh_main``, but a header that names no column adds one, and an empty header is ignored.
+def refresh_main(store: Store, entity: Entity, pull: Pull, *, add_columns: bool = False) -> bool:
+    """Replace the main table with a pull, without archiving or logging; False if the pull is refused.
 
-    Columns are never dropped: one that a later pull lacks is loaded as null.
+    With ``add_columns``, a header that names no column adds one, and an empty header is ignored.
+    Columns are never dropped: one that a pull lacks is loaded as null.
     """
-    colliding = [name for name in pull.colliding_names if name]
-    reason = f"several headers name the same column: {colliding}" if colliding else primary_key_problem(pull, entity)
-    if _refused(pull, reason):
-        return False
     with store.begin() as draft:
         ledger = Ledger(draft, entity)
         columns = ledger.read(MAIN).columns
-        ledger.replace(MAIN, pull.as_table([*columns, *filter(None, pull.unknown_names(columns))]))
+        if add_columns:
+            columns = pull.widened(columns)
+        if _refused(pull, refusal_reason(pull, entity, columns, ignore_unknown=add_columns)):
+            return False
+        ledger.replace(MAIN, pull.as_table(columns))
     return True
 
 

@@ -15,7 +15,7 @@ from sheettrail.functions.columns import moment
 from sheettrail.jobs.repair import RESTORED
 from sheettrail.operators.archive import departed_keys, key_movements, keys_only_before
 from sheettrail.operators.skew import lookup
-from sheettrail.operators.snapshots import SNAPSHOT, Timeline, of_entity
+from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity
 from sheettrail.operators.versions import merge_current_state, row_versions
 from sheettrail.session import concurrently
 from sheettrail.sources.ledger import (
@@ -48,18 +48,25 @@ def archive_mains(store: Store, snapshot_at: datetime, entities: Sequence[Entity
 def update_row_versions(store: Store, entity: Entity) -> DataFrame:
     """Bring ``<entity>/versions`` up to date: one row per period in which a uuid's content was unchanged.
 
-    The table is built from the snapshots whenever the archive has changed; the main table is
-    then merged into it.
+    The first call builds the table from all snapshots at once, as does one after the columns have
+    changed. Later calls merge only the snapshots added since, so versions outlive expired ones.
+    The main table is merged in last.
     """
     with store.begin() as draft:
         ledger = Ledger(draft, entity)
-        archive, main = ledger.read(ARCHIVE), ledger.read(MAIN)
-        timeline = Timeline(archive)
-        basis = [*main.columns, *(part.path for part in ledger.table(ARCHIVE).parts)]
-        if draft.note(ledger.name(VERSIONS)) != basis:
-            ledger.replace(VERSIONS, row_versions(archive, main.columns, timeline))
-            draft.set_note(ledger.name(VERSIONS), basis)
-        return ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), main, timeline.newest(entity.name)))
+        main, progress = ledger.read(MAIN), draft.note(ledger.name(VERSIONS))
+        if progress and progress["columns"] == main.columns:
+            since = progress["until"] and datetime.fromisoformat(progress["until"])
+            for snapshot_at in (time for time in ledger.snapshot_times() if not since or time > since):
+                state = as_table(ledger.snapshot(snapshot_at), main.drop(KEY).columns, KEY)
+                ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), state, since))
+                since = snapshot_at
+        else:
+            timeline = Timeline(ledger.read(ARCHIVE))
+            ledger.replace(VERSIONS, row_versions(ledger.read(ARCHIVE), main.columns, timeline))
+            since = timeline.newest(entity.name)
+        draft.set_note(ledger.name(VERSIONS), {"columns": main.columns, "until": since and since.isoformat()})
+        return ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), main, since))
 
 
 def compact_archive(store: Store, archive: DataFrame) -> DataFrame:

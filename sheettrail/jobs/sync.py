@@ -23,6 +23,7 @@ from sheettrail.sources.store import ConcurrentChange, Part, Store, Table
 logger = logging.getLogger(__name__)
 
 STEPS = (ARCHIVE, MAIN, LOG)
+UNKNOWN_COLUMNS = ("refuse", "ignore", "add")
 COUNTS = ("archived_rows", "loaded_rows", "changed_cells", "new_rows", "deleted_rows")
 
 # A sync reads the uuids of at most this many snapshots, besides the index of all older ones.
@@ -35,12 +36,18 @@ class SyncOptions:
 
     ``blank`` is what blank cells are stored as. With ``log_returning_keys`` a row is new whenever
     the previous state lacks its uuid; otherwise only if that uuid was never archived. A pull that
-    would delete more than ``max_deleted_share`` of the main table's rows is refused.
+    would delete more than ``max_deleted_share`` of the main table's rows is refused. A header that
+    names no column makes the sync ``refuse`` the pull, ``ignore`` that column or ``add`` it.
     """
 
     blank: str | None = BLANK
     log_returning_keys: bool = False
     max_deleted_share: float = 1.0
+    unknown_columns: str = "refuse"
+
+    def __post_init__(self) -> None:
+        if self.unknown_columns not in UNKNOWN_COLUMNS:
+            raise ValueError(f"unknown_columns must be one of {UNKNOWN_COLUMNS}")
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,7 @@ def sync_pull(
         return runs.get(pull.pull_id) or _refuse(ledger, run, f"the pull of {applied_until} is already applied")
 
     attempt = _Attempt(ledger, pull, options)
-    if not attempt.parts and (reason := refusal_reason(pull, entity, attempt.old_main.columns, options.blank)):
+    if reason := attempt.refusal():
         return _refuse(ledger, run, reason)
     attempt.write(STEPS[: STEPS.index(stop_after or LOG) + 1])
     if stop_after:
@@ -163,25 +170,36 @@ class _Attempt:
     def __init__(self, ledger: Ledger, pull: Pull, options: SyncOptions):
         self._ledger, self._pull, self._options = ledger, pull, options
         self._store, self._entity = ledger.draft.store, ledger.entity
-        self._identity = [pull.pull_id, options.blank, options.log_returning_keys, _basis(ledger)]
+        self._old_main = ledger.read(MAIN)
+        columns = self._old_main.columns
+        self._columns = pull.widened(columns) if options.unknown_columns == "add" else columns
+        settings = [options.blank, options.log_returning_keys, options.unknown_columns]
+        self._identity = [pull.pull_id, settings, _basis(ledger)]
         notes = {step: ledger.draft.note(self._note(step)) for step in STEPS}
-        self.parts = {step: Part(**n["part"]) for step, n in notes.items() if n and n["identity"] == self._identity}
-        self.old_main = ledger.read(MAIN)
+        self._parts = {step: Part(**n["part"]) for step, n in notes.items() if n and n["identity"] == self._identity}
+
+    def refusal(self) -> str | None:
+        """Why the pull can't be loaded. One that an earlier attempt has begun to write needs no new check."""
+        if self._parts:
+            return None
+        lenient = self._options.unknown_columns != "refuse"
+        return refusal_reason(self._pull, self._entity, self._columns, self._options.blank, ignore_unknown=lenient)
 
     def write(self, steps: Sequence[str]) -> None:
         """Do those of the steps that are still open. Only the log has to wait for the other two."""
-        still_open = [step for step in steps if step not in self.parts]
+        still_open = [step for step in steps if step not in self._parts]
         concurrently(self._store.spark, self._write, [step for step in still_open if step != LOG])
         if LOG in still_open:
             self._write(LOG)
 
     def report(self, run: Run) -> Run:
-        logged = self.parts[LOG]
+        """The run with the counts that were taken while writing."""
+        logged = self._parts[LOG]
         new_rows, deleted_rows = logged.counts["new_rows"], logged.counts["deleted_rows"]
         return replace(
             run,
-            archived_rows=self.parts[ARCHIVE].rows,
-            loaded_rows=self.parts[MAIN].rows,
+            archived_rows=self._parts[ARCHIVE].rows,
+            loaded_rows=self._parts[MAIN].rows,
             changed_cells=logged.rows - new_rows - deleted_rows,
             new_rows=new_rows,
             deleted_rows=deleted_rows,
@@ -193,9 +211,9 @@ class _Attempt:
         ledger = Ledger(self._store.begin(), self._entity)
         if _basis(ledger) != _basis(self._ledger):
             raise ConcurrentChange(ledger.name(MAIN))
-        ledger.add(ARCHIVE, self.parts[ARCHIVE])
-        ledger.set_parts(MAIN, [self.parts[MAIN]])
-        ledger.add(LOG, self.parts[LOG])
+        ledger.add(ARCHIVE, self._parts[ARCHIVE])
+        ledger.draft.set_table(ledger.name(MAIN), self._new_main())
+        ledger.add(LOG, self._parts[LOG])
         for step in STEPS:
             ledger.draft.set_note(self._note(step), None)
         return ledger
@@ -204,14 +222,17 @@ class _Attempt:
         if step == ARCHIVE:
             part = self._ledger.write_snapshot(self._pull.pulled_at)
         elif step == MAIN:
-            rows = self._pull.as_table(self.old_main.columns, self._options.blank)
+            rows = self._pull.as_table(self._columns, self._options.blank)
             part = self._store.write(self._ledger.name(MAIN), rows)
         else:
             part = self._ledger.write_log(self._changes())
-        self.parts[step] = part
+        self._parts[step] = part
         with self._store.begin() as draft:
             draft.set_note(self._note(step), {"identity": self._identity, "part": asdict(part)})
 
+    def _new_main(self) -> Table:
+        return Table(schemas.text_schema(self._columns)).plus(self._parts[MAIN])
+
     def _changes(self) -> DataFrame:
         """The run's log rows.
 
@@ -219,11 +240,11 @@ class _Attempt:
         of them. Only if the table is empty does the newest snapshot stand in.
         """
         ledger = self._ledger
-        if self.parts[ARCHIVE].rows:
-            old, unique = table_state(self.old_main), self._entity.primary_key == KEY
+        if self._parts[ARCHIVE].rows:
+            old, unique = table_state(self._old_main), self._entity.primary_key == KEY
         else:
             old, unique = snapshot_state(ledger.snapshot(max(ledger.snapshot_times(), default=None))), False
-        new = table_state(ledger.read(MAIN, [self.parts[MAIN]]))
+        new = table_state(self._new_main().read(self._store.spark))
         known = None if self._options.log_returning_keys else self._archived_keys()
         return detect_changes(old, new, [self._entity], self._pull.pulled_at, known_keys=known, unique=unique)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
 from sheettrail.functions.changes import BY_ROW, CELL, has_identity
-from sheettrail.functions.columns import no_text
 from sheettrail.functions.text import is_filled, is_placeholder, letters_and_numbers
 from sheettrail.operators.archive import snapshot_cells
 from sheettrail.operators.cells import identified_edits
@@ -127,8 +126,6 @@ def _with_moves(judged: DataFrame, edits: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("moved_from"), F.min("target").alias("field_name"))
         .where(F.col("moved_from") != F.col("field_name"))
     )
-    if moves is None:
-        return judged.withColumn("moved_from", no_text())
     return lookup(judged.select("*", place("new_value")), moves, ["place", "field_name"])
 
 

@@ -88,7 +88,7 @@ def compare_states(
     keys = new.keys
     known = None if known_keys is None else known_keys.select(*keys).distinct()
     crowded = None if unique else _crowded_keys(old, new)
-    if crowded is None:
+    if crowded is None or crowded.isEmpty():
         return _without_known(_compare_by_row(old, new, carry), known)
 
     old, new = (replace(s, rows=skew.lookup(s.rows, crowded, keys, nulls_match=True)) for s in (old, new))
@@ -171,8 +171,8 @@ def _carried(cells: Column, carry: Sequence[str]) -> list[Column]:
     return [cells[name].alias(name) for name in carry]
 
 
-def _crowded_keys(old: State, new: State) -> DataFrame | None:
-    """The crowded keys, each with whether it ``is_shared`` by both states; None if there are none."""
+def _crowded_keys(old: State, new: State) -> DataFrame:
+    """The crowded keys, each with whether it ``is_shared`` by both states."""
     keys = new.keys
     sides = old.rows.select(*keys, F.lit(True).alias("is_old")).union(new.rows.select(*keys, F.lit(False)))
     product = F.count_if("is_old").cast("double") * F.count_if(~F.col("is_old"))

@@ -40,18 +40,18 @@ def changed_keys_by_month(sketches: DataFrame) -> DataFrame:
         "entity",
         "month",
         "change_count",
-        F.hll_sketch_estimate("sketch").alias("month_keys"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("keys_to_date"),
+        _distinct_count(F.col("sketch")).alias("month_keys"),
+        _distinct_count(F.hll_union_agg("sketch").over(so_far)).alias("keys_to_date"),
     )
 
 
 def changed_keys_between(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Edits and distinct uuids edited per entity in any range of months, from the sketches alone."""
-    keys = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    keys = _distinct_count(F.hll_union_agg("sketch"))
     return (
         sketches.where(F.col("month").between(first_month.isoformat(), last_month.isoformat()))
         .groupBy("entity")
-        .agg(F.sum("change_count").alias("change_count"), keys.alias("keys"))
+        .agg(F.sum("change_count").alias("change_count"), keys.alias("key_count"))
     )
 
 
@@ -124,6 +124,11 @@ def snapshot_overlap(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """Once merged, a sketch is estimated from its slots alone, and no longer from the order in which they filled."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _hashed_uuid() -> Column:
     """A sketch would ignore an empty text, but not its hash."""
     return F.when(has_uuid(), F.xxhash64(KEY))

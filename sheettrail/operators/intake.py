@@ -17,16 +17,18 @@ from sheettrail.functions.columns import by_value, no_text, record, sum_if
 from sheettrail.functions.text import BLANK, cell_at, cleaned_header, has_data, is_blank, is_filled
 from sheettrail.operators.diff import compare_states, tables_state
 from sheettrail.operators.keys import main_keys
-from sheettrail.operators.skew import broadcast_if_small, lookup
+from sheettrail.operators.skew import broadcast_if_small, lookup, side_table
 from sheettrail.sources.pulls import Pull
 
 
-def refusal_reason(pull: Pull, entity: Entity, columns: Sequence[str], blank: str | None = BLANK) -> str | None:
+def refusal_reason(
+    pull: Pull, entity: Entity, columns: Sequence[str], blank: str | None = BLANK, *, ignore_unknown: bool = False
+) -> str | None:
     """Why a pull can't be loaded into a table with these columns, or None if it can."""
-    if unknown := pull.unknown_names(columns):
+    if not ignore_unknown and (unknown := pull.unknown_names(columns)):
         return f"headers name no column: {unknown}"
-    if pull.colliding_names:
-        return f"several headers name the same column: {pull.colliding_names}"
+    if colliding := [name for name in pull.colliding_names if name in columns]:
+        return f"several headers name the same column: {colliding}"
     return primary_key_problem(pull, entity, blank)
 
 
@@ -103,7 +105,7 @@ def primary_key_violations(headers: DataFrame, rows: DataFrame, entities: Sequen
     key, holder = _primary_key(entities), ["pull_id", "key_value"]
     keyed = _with_key(rows, headers.where(key.isNotNull()), key).where("is_data")
     broken = keyed.groupBy(*holder).agg(F.count("*").alias("rows_with_key")).where(_breaks_key())
-    violations = lookup(keyed, broken, holder, "inner", nulls_match=True)
+    violations = lookup(keyed, side_table(broken), holder, "inner", nulls_match=True)
     return violations.select("pull_id", "row_no", "worksheet", "key_value", "rows_with_key", "cells")
 
 

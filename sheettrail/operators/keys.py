@@ -14,7 +14,7 @@ from sheettrail.functions.columns import differ, no_text, quoted, sum_if
 from sheettrail.functions.documents import document_fields, document_row
 from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import compare_states, snapshot_state, table_columns, table_state, tables_state
-from sheettrail.operators.skew import lookup
+from sheettrail.operators.skew import lookup, side_table
 from sheettrail.operators.snapshots import Timeline, of_entity
 
 
@@ -62,7 +62,7 @@ def phantom_changes(mains: Mapping[Entity, DataFrame]) -> DataFrame:
     holders = F.col("count").cast("decimal(18)")
     phantom_rows = F.sum(holders) * F.sum(holders) - F.sum(holders * holders)
     return (
-        lookup(state.rows, repeated, BY_ROW, "left_semi")
+        lookup(state.rows, side_table(repeated), BY_ROW, "left_semi")
         .select(*ROW, F.explode(state.cells("content")).alias("field_name", "value"))
         .groupBy(*BY_CELL, "value")
         .count()

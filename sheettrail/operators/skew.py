@@ -14,7 +14,10 @@ from sheettrail.sources.files import materialize
 BROADCAST_ROWS = 100_000
 # A key with more rows than this is crowded: its rows are never gathered in one task.
 CROWDED_ROWS = 20_000
+# A join key with more pairs than this is spread over tasks, in blocks of this many rows per side.
+HOT_PAIRS = 10_000
 BLOCK_ROWS = 1_000
+# The most copies of one row that a task makes at a time.
 COPIES_PER_CHUNK = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,6 +33,8 @@ def lookup(
     the keys, or a grouping that follows, would switch that off. Joining on a hash of the keys as
     well gives the join a partitioning of its own, so that a hot key can always be split.
     """
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"{list(keys)} must have the same types on both sides, or their hashes would differ")
     twins = {key: f"_twin_{key}" for key in keys}
     equal = F.equal_null if nulls_match else lambda key, twin: F.col(key) == F.col(twin)
     same_hash = F.xxhash64(*keys) == F.xxhash64(*twins.values())
@@ -44,14 +49,14 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
-def side_table(table: DataFrame) -> DataFrame | None:
-    """Compute a narrow table that is costly to find but nearly always tiny; None if it is empty.
+def side_table(table: DataFrame) -> DataFrame:
+    """Compute, for use in joins, a narrow table that is costly to find but nearly always tiny.
 
     It comes back ready for broadcast, or, if it has too many rows for that, from shared storage.
     """
     first_rows = table.limit(BROADCAST_ROWS + 1).toArrow()
     if first_rows.num_rows == 0:
-        return None
+        return table.limit(0)
     if first_rows.num_rows > BROADCAST_ROWS:
         return materialize(table)
     return F.broadcast(table.sparkSession.createDataFrame(first_rows, table.schema))
@@ -73,7 +78,7 @@ def per_key(
     """
     counts = rows.groupBy(*keys).count()
     crowded = side_table(counts.where(F.col("count") > (crowded_rows or CROWDED_ROWS)).select(*keys))
-    if crowded is None:
+    if crowded.isEmpty():
         return work(rows.repartition(*keys))
     ordinary, crowd = (lookup(rows, crowded, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
     return work(ordinary.repartition(*keys)).unionByName((if_crowded or work)(crowd))
@@ -87,17 +92,18 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_ro
     Salts come from the content, which keeps retried tasks consistent; rows should be distinct.
     """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    blocks = ("left_blocks", "right_blocks")
+    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
     grids = side_table(
         sides.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("is_left") / block_rows).alias("left_blocks"),
-            F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
+            F.ceil(left_rows / block_rows).alias("left_blocks"),
+            F.ceil(right_rows / block_rows).alias("right_blocks"),
+            (left_rows.cast("double") * right_rows).alias("pairs"),
         )
-        .where((F.greatest(*blocks) > 1) & (F.least(*blocks) > 0))
+        .where(F.col("pairs") > min(HOT_PAIRS, block_rows**2))
     )
-    if grids is None:
-        return _spread(left, keys).join(_spread(right, keys), list(keys))
+    if grids.isEmpty():
+        return left.join(right, list(keys))
 
     on = [*keys, "left_block", "right_block"]
 

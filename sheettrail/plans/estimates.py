@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,14 @@ def approx_changed_keys(spark: SparkSession, location: str) -> DataFrame:
     return estimates.changed_keys_by_month(_stored(sketches, "monthly_key_sketches"))
 
 
+def approx_changed_keys_in_period(
+    spark: SparkSession, location: str, first_month: date = date(2025, 1, 1), last_month: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Distinct rows changed per entity in a range of months, answered by merging those months' sketches."""
+    sketches = estimates.monthly_key_sketches(open_tables(spark, location).log)
+    return estimates.changed_keys_between(_stored(sketches, "monthly_key_sketches"), first_month, last_month)
+
+
 def approx_change_gap_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """How long the values of each field typically last before they change again."""
     return estimates.change_gap_quantiles(open_tables(spark, location).log)

@@ -77,7 +77,7 @@ def load_added_columns(spark: SparkSession, location: str, entity: Entity = SERV
     tables = open_tables(spark, location)
     store = copy_tables(Store.scratch(spark), tables, [entity], [MAIN])
     for pull in tables.pulls(entity):
-        loads.load_widening(store, entity, pull)
+        loads.refresh_main(store, entity, pull, add_columns=True)
     headers = tables.pull_headers.where(F.col("worksheet") == entity.name)
     return intake.added_cells(headers, tables.pull_rows, tables.main(entity).columns)
 

@@ -1,4 +1,9 @@
-"""The streaming jobs, run until they have caught up with the files of a table folder."""
+"""The streaming jobs, run until they have caught up with the files of a table folder.
+
+Each keeps its tables and its checkpoint in the store at ``store_root``. Called again with the same
+root, also after a stop, it takes in only what it hasn't seen. Without a root it starts afresh in a
+working store.
+"""
 
 from __future__ import annotations
 
@@ -16,64 +21,73 @@ from sheettrail.streaming import alerts, pulls, summaries
 from sheettrail.streaming.runner import arriving
 
 
-def stream_sync_pulls(spark: SparkSession, folder: str, entity: Entity = TECH) -> DataFrame:
+def stream_sync_pulls(spark: SparkSession, folder: str, store_root: str = "", entity: Entity = TECH) -> DataFrame:
     """Sync an entity with each of its pulls as it arrives, and return all rows logged."""
-    tables = Tables(spark, folder)
-    store = adopt_tables(create_tables(Store.scratch(spark), [entity]), tables, [entity], [MAIN, ARCHIVE])
+    tables, store = Tables(spark, folder), _store(spark, store_root)
+    if store.is_new:
+        adopt_tables(store, tables, [entity], [MAIN, ARCHIVE])
     pulls.follow_pulls(_arriving_pulls(tables), tables.path(PULL_ROWS), store, [entity])
     return Ledger(store.begin(), entity).read(LOG).select(*schemas.log_columns(entity))
 
 
-def stream_current_tables(spark: SparkSession, folder: str) -> DataFrame:
+def stream_current_tables(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:
     """Keep all main tables current, never letting a late or invalid pull in; return each pull's outcome."""
-    tables, store = Tables(spark, folder), create_tables(Store.scratch(spark))
+    tables, store = Tables(spark, folder), create_tables(_store(spark, store_root))
     pulls.keep_tables_current(_arriving_pulls(tables), tables.path(PULL_ROWS), store)
     return pulls.pull_outcomes(store)
 
 
-def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep daily counts of changes per entity and kind."""
-    store = Store.scratch(spark)
+def stream_change_counts(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:
+    """Keep daily counts of changes per entity and kind, in which late rows count toward their own day."""
+    store = _store(spark, store_root)
     summaries.follow_daily_counts(_arriving_log(spark, folder), store)
     return summaries.daily_counts(store)
 
 
-def stream_latest_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain the latest logged value of every cell."""
-    store, cells = Store.scratch(spark), summaries.latest_cells()
+def stream_latest_cells(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:
+    """Maintain the latest logged value of every cell, which no late row replaces."""
+    store, cells = _store(spark, store_root), summaries.latest_cells()
     cells.follow(_arriving_log(spark, folder), store)
     return cells.read(store)
 
 
-def stream_edit_sessions(spark: SparkSession, folder: str, gap: timedelta = timedelta(days=10)) -> DataFrame:
-    """Group each row's changes into bursts of editing."""
-    store, sessions = Store.scratch(spark), summaries.edit_sessions(gap)
+def stream_edit_sessions(
+    spark: SparkSession, folder: str, store_root: str = "", gap: timedelta = timedelta(days=10)
+) -> DataFrame:
+    """Group each row's changes into bursts of editing, which a longer pause than ``gap`` ends."""
+    store, sessions = _store(spark, store_root), summaries.edit_sessions(gap)
     sessions.follow(_arriving_log(spark, folder), store)
     return sessions.read(store)
 
 
-def stream_key_registry(spark: SparkSession, folder: str) -> DataFrame:
+def stream_key_registry(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:
     """Maintain the set of all uuids ever archived, so that telling new rows needs no pass over the archive."""
-    store = Store.scratch(spark)
+    store = _store(spark, store_root)
     archive = arriving(spark, Tables(spark, folder).path(UNIFIED[ARCHIVE]), schemas.ARCHIVE)
     summaries.key_registry().follow(archive, store)
     return summaries.registered_keys(store)
 
 
-def stream_deletion_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_deletion_alerts(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:
     """Alert once for each deleted row that belongs to a current account."""
-    store = Store.scratch(spark)
+    store = _store(spark, store_root)
     alerts.follow_deletions(_arriving_log(spark, folder), Tables(spark, folder).main(ACCOUNTS), store)
     return alerts.deletion_alerts(store)
 
 
-def stream_rename_propagation(spark: SparkSession, folder: str, within: timedelta = timedelta(days=30)) -> DataFrame:
+def stream_rename_propagation(
+    spark: SparkSession, folder: str, store_root: str = "", within: timedelta = timedelta(days=30)
+) -> DataFrame:
     """Match each account rename with the rows of other worksheets that followed it."""
-    store = Store.scratch(spark)
+    store = _store(spark, store_root)
     alerts.follow_renames(_arriving_log(spark, folder), store, within)
     return alerts.followed_renames(store)
 
 
+def _store(spark: SparkSession, root: str) -> Store:
+    return Store(spark, root) if root else Store.scratch(spark)
+
+
 def _arriving_log(spark: SparkSession, folder: str) -> DataFrame:
     return arriving(spark, Tables(spark, folder).path(UNIFIED[LOG]), schemas.LOG)
 

@@ -40,6 +40,10 @@ class Pull:
         """The header's names that are none of ``columns``."""
         return [name for name in dict.fromkeys(self.names) if name not in columns]
 
+    def widened(self, columns: Sequence[str]) -> list[str]:
+        """``columns``, followed by those that only the header names. An empty name gives none."""
+        return [*columns, *filter(None, self.unknown_names(columns))]
+
     @cached_property
     def rows(self) -> DataFrame:
         """All rows under the header, blank ones too."""

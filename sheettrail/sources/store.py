@@ -75,8 +75,8 @@ class Store:
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
         self._written: set[str] = set()
-        self._number = self._files.count_files(f"{self.root}/manifests")
-        self._manifest = self._load(self._number) if self._number else {"tables": {}, "notes": {}}
+        self._number, self._manifest = 0, {"tables": {}, "notes": {}}
+        self._catch_up()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -150,9 +150,11 @@ class Store:
                     raise OSError(f"Could not create {target}")
 
     def _catch_up(self) -> None:
-        number = self._number
-        while self._files.exists(self._manifest_path(number + 1)):
-            number += 1
+        """Find the newest manifest in doubling and then halving steps, without listing them all."""
+        number, step = self._number, 1
+        while step:
+            found = self._files.exists(self._manifest_path(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
         if number > self._number:
             self._number, self._manifest = number, self._load(number)
 
@@ -171,6 +173,7 @@ class Draft:
         self.spark = store.spark
         self.base = base
         self._changes: Manifest = {"tables": {}, "notes": {}}
+        self._replacements: dict[str, str] = {}
 
     def __enter__(self) -> Draft:
         return self
@@ -199,8 +202,15 @@ class Draft:
         self._changes["tables"][name] = {"schema": table.schema, "parts": [asdict(part) for part in table.parts]}
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        self.set_table(name, Table(_schema_of(rows)).plus(self.store.write(name, rows, partition_by=partition_by)))
+        """Make ``rows`` the whole table, and return them as written.
+
+        What this draft had itself put there before was never visible, and is deleted.
+        """
+        part = self.store.write(name, rows, partition_by=partition_by)
+        self.set_table(name, Table(_schema_of(rows)).plus(part))
+        if name in self._replacements:
+            self.store.discard([self._replacements[name]])
+        self._replacements[name] = part.path
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -230,5 +240,8 @@ def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in rows.schema)
 
 
-def _paths(manifest: Manifest) -> set[str]:
-    return {part["path"] for table in manifest["tables"].values() for part in table["parts"]}
+def _paths(entry: Any) -> set[str]:
+    """Every ``path`` that a manifest mentions, in a table or in a note such as that of an unfinished run."""
+    if isinstance(entry, dict):
+        return {entry["path"]} - {""} if isinstance(entry.get("path"), str) else _paths(list(entry.values()))
+    return set().union(*map(_paths, entry)) if isinstance(entry, list) else set()

@@ -19,7 +19,7 @@ from sheettrail.functions.text import is_filled
 from sheettrail.operators.business import account_name_changes
 from sheettrail.operators.skew import lookup, spread_join
 from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import run_stream
+from sheettrail.streaming.runner import append_batch, run_stream
 
 DELETION_ALERTS = "deletion_alerts"
 NAME_CHANGES = "name_changes"
@@ -47,7 +47,8 @@ def follow_deletions(log: DataFrame, accounts: DataFrame, store: Store, every: s
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.append(DELETION_ALERTS, lookup(_unseen(batch, draft, DELETION_ALERTS), owners, [ACCOUNT], "inner"))
+        fresh = _unseen(batch, _stored_near(batch, draft, DELETION_ALERTS))
+        append_batch(draft, DELETION_ALERTS, lookup(fresh, owners, [ACCOUNT], "inner"))
 
     return run_stream(deletions, store, DELETION_ALERTS, apply, every=every)
 
@@ -69,12 +70,14 @@ def follow_renames(log: DataFrame, store: Store, within: timedelta, every: str |
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        earlier = draft.read(NAME_CHANGES) if draft.has_rows(NAME_CHANGES) else None
-        fresh = draft.append(NAME_CHANGES, _unseen(batch, draft, NAME_CHANGES))
-        matches = _rename_matches(draft.read(NAME_CHANGES), fresh, within)
-        if earlier is not None:
-            matches = matches.union(_rename_matches(fresh, earlier, within))
-        draft.append(FOLLOWED_RENAMES, matches)
+        earlier = _stored_near(batch, draft, NAME_CHANGES, within)
+        fresh = append_batch(draft, NAME_CHANGES, _unseen(batch, earlier))
+        if earlier is None:
+            matches = _rename_matches(fresh, fresh, within)
+        else:
+            of_fresh_followers = _rename_matches(earlier.union(fresh), fresh, within)
+            matches = of_fresh_followers.union(_rename_matches(fresh, earlier, within))
+        append_batch(draft, FOLLOWED_RENAMES, matches)
 
     return run_stream(changes, store, FOLLOWED_RENAMES, apply, every=every)
 
@@ -110,10 +113,18 @@ def _rename_matches(renames: DataFrame, followers: DataFrame, within: timedelta)
     )
 
 
-def _unseen(batch: DataFrame, draft: Draft, name: str) -> DataFrame:
-    """The batch's distinct rows that a table lacks. Only the batch's span of time is read from it."""
+def _stored_near(batch: DataFrame, draft: Draft, name: str, margin: timedelta = timedelta(0)) -> DataFrame | None:
+    """A table's rows within ``margin`` of the batch's span of time, so that the scan skips all others.
+
+    None if the table has no rows at all.
+    """
     if not draft.has_rows(name):
+        return None
+    first, last = batch.agg(F.min("changed_at") - margin, F.max("changed_at") + margin).first()
+    return draft.read(name).where(F.col("changed_at").between(moment(first), moment(last)))
+
+
+def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    if seen is None:
         return batch.distinct()
-    first, last = batch.agg(F.min("changed_at"), F.max("changed_at")).first()
-    seen = draft.read(name).where(F.col("changed_at").between(moment(first), moment(last)))
     return lookup(batch.distinct(), seen.select(batch.columns), batch.columns, "left_anti", nulls_match=True)

@@ -22,7 +22,7 @@ from sheettrail.sources.files import metadata_frame
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull, read_pulls
 from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import run_stream
+from sheettrail.streaming.runner import append_batch, run_stream
 
 PULL_OUTCOMES = "pull_outcomes"
 
@@ -63,7 +63,7 @@ def keep_tables_current(
         pulls = _arrived(batch, rows_path, store, entities)
         reports = concurrently(store.spark, lambda entity: _load_newest(Ledger(draft, entity), pulls[entity]), pulls)
         outcomes = [outcome for report in reports for outcome in report]
-        draft.append(PULL_OUTCOMES, metadata_frame(store.spark, outcomes, _OUTCOME_SCHEMA).coalesce(1))
+        append_batch(draft, PULL_OUTCOMES, metadata_frame(store.spark, outcomes, _OUTCOME_SCHEMA).coalesce(1))
 
     return run_stream(headers, store, PULL_OUTCOMES, apply, every=every)
 
@@ -82,7 +82,7 @@ def _arrived(headers: DataFrame, rows_path: str, store: Store, entities: Sequenc
 
 
 def _load_newest(ledger: Ledger, pulls: Sequence[Pull]) -> list[tuple]:
-    """Judge one worksheet's pulls in order of arrival. Only the last one applied is written; the others are counted."""
+    """Decide on a worksheet's pulls in order of arrival. Of those applied, only the last is written."""
     note, columns = ledger.name("pulled_at"), ledger.read(MAIN).columns
     report, newest = [], None
     for pull in sorted(pulls, key=lambda arrived: arrived.pull_id):

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sheettrail.operators.skew import Transform
 from sheettrail.sources.files import empty_frame
-from sheettrail.sources.store import Draft, Store
+from sheettrail.sources.store import Draft, Store, Table
 
-# A merged table is rewritten as one part when it has this many, whatever their sizes.
-MOST_PARTS = 32
+# When a table has this many parts, the small ones are rewritten as one.
+MOST_PARTS = 16
 
 
 def arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,27 +70,41 @@ def run_stream(
     return query
 
 
+def append_batch(draft: Draft, name: str, rows: DataFrame, combine: Transform | None = None) -> DataFrame:
+    """Add a batch's rows to a table, and return them as written.
+
+    Left alone, a stream would add a part per batch for ever. So from time to time the recent parts
+    are rewritten as one, through ``combine``. An older part is only drawn in once the parts after it
+    have reached its size, so a row is rewritten only a few times.
+    """
+    table = draft.table(name)
+    if table and len(table.parts) >= MOST_PARTS:
+        sizes, kept = [part.rows for part in table.parts], 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        recent = Table(table.schema, table.parts[kept:]).read(draft.spark)
+        draft.set_table(name, Table(table.schema, table.parts[:kept]))
+        draft.append(name, combine(recent) if combine else recent.hint("rebalance"))
+    return draft.append(name, rows)
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table that takes upserts at the cost of the batch, not of the table.
 
     ``summarize`` turns input rows into table rows. ``combine`` folds table rows that belong together
     and must give the same result in any order and grouping, which is why late rows do no harm.
-    A batch's summary is stored as a part of its own and folded in when the table is read. Once the
-    added parts outgrow the first, all are rewritten as one, so a row is rewritten only a few times.
+    A batch's summary is stored as a part of its own and folded in when the table is read.
     """
 
     name: str
     source_schema: str
-    summarize: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+    summarize: Transform
+    combine: Transform
 
     def upsert(self, batch: DataFrame, draft: Draft) -> None:
         """Take in a batch of source rows."""
-        draft.append(self.name, self.summarize(batch))
-        parts = draft.table(self.name).parts
-        if len(parts) >= MOST_PARTS or (parts and sum(part.rows for part in parts[1:]) > parts[0].rows):
-            draft.replace(self.name, self.combine(draft.read(self.name)))
+        append_batch(draft, self.name, self.summarize(batch), self.combine)
 
     def follow(self, source: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Keep the table current with a stream of source rows."""

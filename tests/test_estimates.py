@@ -54,7 +54,16 @@ def test_changed_keys_of_overlapping_large_months(spark):
     to_date = [row.keys_to_date for row in estimates.changed_keys_by_month(sketches).orderBy("month").collect()]
     assert to_date == pytest.approx([300_000, 400_000, 900_000], rel=0.03)
     summer = estimates.changed_keys_between(sketches, date(2025, 7, 1), date(2025, 8, 1)).first()
-    assert (summer.change_count, summer["keys"]) == (750_000, pytest.approx(700_000, rel=0.03))
+    assert (summer.change_count, summer.key_count) == (750_000, pytest.approx(700_000, rel=0.03))
+
+
+@pytest.mark.parametrize("keys", [1_000, 50_000])
+def test_changed_keys_depend_neither_on_repeats_nor_on_row_order(spark, keys):
+    def estimate(log):
+        return bag(estimates.changed_keys_by_month(estimates.monthly_key_sketches(log)), "month_keys", "keys_to_date")
+
+    log = numbered_log(spark, 0, keys, 1).union(numbered_log(spark, keys // 2, keys * 2, 40))
+    assert estimate(log.coalesce(1)) == estimate(log.union(log).repartition(7)) == estimate(log.repartition(1))
 
 
 def test_gap_quantiles_are_within_one_percent_of_their_rank(spark, awkward):

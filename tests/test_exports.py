@@ -25,7 +25,7 @@ def test_a_message_carries_its_values_and_a_second_export_replaces_the_first(spa
     log = table_of(spark, "change_log", [edit("a", "city", None, "Oslo", 1), edit("a", "area", "x", None, 1)] * 2)
     exports.export_feed(store, log)
     folder = exports.export_feed(store, log)
-    assert store.begin().note(exports.FEED) == folder
+    assert store.begin().note(exports.FEED) == {"path": folder}
 
     (file,) = Path(urlparse(store.root).path).glob(f"{exports.FEED}/*/entity=tech/month=2025-06-01/*.json")
     assert json.loads(file.read_text())["changes"] == [

@@ -5,8 +5,7 @@ import pytest
 from sheettrail.entities import ACCOUNTS, ENTITIES, FUNCTIONS, TECH
 from sheettrail.jobs import loads
 from sheettrail.jobs.setup import adopt_tables, copy_tables
-from sheettrail.jobs.sync import sync_pull
-from sheettrail.sources.ledger import LOG, MAIN, Ledger
+from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.tables import open_tables
 from tests.awkward import awkward_tables
 from tests.support import bag, day, document, pull_of, stored, table_of
@@ -43,16 +42,16 @@ def test_a_refresh_replaces_all_rows_unless_it_is_refused(spark, store):
     assert not stored(store, FUNCTIONS, MAIN)
 
 
-def test_an_added_column_stays_and_is_synced_from_then_on(spark, store):
-    assert loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 1, ["uuid", "", "", "Größe"], ["a--9"]))
+def test_an_added_column_stays_when_a_later_pull_lacks_it(spark, store):
+    def load(header, *rows):
+        return loads.refresh_main(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 1, header, rows), add_columns=True)
+
+    assert load(["uuid", "", "", "Größe"], "a--9")
     assert stored(store, FUNCTIONS, MAIN, "uuid", "größe") == bag([("a", "9")])
-    assert not loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 2, ["New", "new"], []))
-    assert loads.load_widening(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 3, ["uuid"], [["a"]]))
+    assert not load(["New", "new"])
+    assert load(["uuid"], "a")
     assert stored(store, FUNCTIONS, MAIN) == bag([("a", None, None, None)])
 
-    sync_pull(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 4, ["uuid", "größe"], [["a", "10"]]))
-    assert stored(store, FUNCTIONS, LOG, "field_name", "new_value") == bag([("größe", "10")])
-
 
 def test_a_merge_ends_like_a_full_reload_and_a_second_one_writes_no_table(spark, store):
     loads.refresh_main(store, ACCOUNTS, pull_of(spark, ACCOUNTS, 1, NAMED, ["aAx", "bBx", "cCx"]))

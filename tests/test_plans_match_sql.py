@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, sample_folder, statement_of, write
 WITHOUT_SQL = {
     "approx_change_gap_quantiles",
     "approx_changed_keys",
+    "approx_changed_keys_in_period",
     "approx_frequent_values",
     "approx_snapshot_overlap",
     "audit_sample",

@@ -1,6 +1,7 @@
 """What snapshots, versions, compaction, expiry and erasure leave in the store."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -12,6 +13,8 @@ from sheettrail.jobs.setup import adopt_tables, copy_tables
 from sheettrail.jobs.sync import sync_pull
 from sheettrail.operators.snapshots import Timeline, pick_snapshots
 from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG
+from sheettrail.sources.store import Store
+from sheettrail.sources.tables import StoreTables
 from tests.awkward import awkward_tables
 from tests.support import bag, day, document, edit, pull_of, stored
 
@@ -47,6 +50,20 @@ def test_versions_follow_the_table_and_merging_again_changes_nothing(spark, stor
     assert versions() == bag([("a", "x", 1, None, day(2)), ("b", "x", 1, None, None)])
 
 
+def test_merging_state_by_state_gives_what_building_at_once_gives(spark, store, tmp_path):
+    rng = random.Random(1)
+    for at in range(1, 8):
+        rows = [(f"u{rng.randrange(12)}", rng.choice("xxxy")) for _ in range(16)]
+        sync_pull(store, FUNCTIONS, pull_of(spark, FUNCTIONS, at, ["uuid", "function_name"], rows))
+        if at in (1, 2, 5, 7):
+            merged = bag(retention.update_row_versions(store, FUNCTIONS))
+    at_once = adopt_tables(Store(spark, str(tmp_path / "at once")), StoreTables(store))
+    assert merged == bag(retention.update_row_versions(at_once, FUNCTIONS))
+
+    retention.expire_snapshots(store, keep=1)
+    assert merged == bag(retention.update_row_versions(store, FUNCTIONS))
+
+
 def test_the_compact_archive_is_smaller_and_gives_every_snapshot_back(store, tables_of):
     def documents(rows):
         return Counter((r.snapshot_at, r.uuid, frozenset(json.loads(r.data).items())) for r in rows.collect())

@@ -34,6 +34,11 @@ def test_lookup_gives_the_plain_join(spark, how, nulls_match):
     assert bag(skew.lookup(rows, table, ["a", "b"], how, nulls_match=nulls_match)) == bag(expected)
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew.lookup(spark.range(3), frame(spark, "id int", [(1,)]), ["id"])
+
+
 def test_lookup_splits_a_hot_key_even_against_a_table_grouped_by_it(spark, settings):
     settings(
         NO_BROADCAST

@@ -106,13 +106,20 @@ def test_only_retired_folders_of_the_same_run_are_deleted(spark, store, tmp_path
     assert set(store.retired_paths()) == {foreign, earlier}
 
 
+def test_a_table_replaced_twice_in_one_draft_leaves_only_its_last_folder(spark, store):
+    with store.begin() as draft:
+        draft.replace("one", draft.replace("one", spark.range(3)).where("id > 0"))
+    assert numbers(store, "one") == [1, 2]
+    assert len(list(Path(urlparse(store.root).path, "one").iterdir())) == 1
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     written = files.materialize(spark.range(3))
     assert written.count() == 3
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example.org:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

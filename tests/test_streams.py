@@ -10,12 +10,13 @@ from sheettrail import schemas
 from sheettrail.entities import ACCOUNTS, FUNCTIONS, TECH
 from sheettrail.jobs.setup import adopt_tables
 from sheettrail.plans import streams_sql
+from sheettrail.plans.streams import stream_latest_cells
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.store import Store
 from sheettrail.streaming import alerts, pulls, runner, summaries
 from sheettrail.streaming.runner import arriving
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, bag, day, edit, stored, write_table
+from tests.support import assert_matches_sql, bag, day, edit, stored, table_of, write_table
 
 SESSIONS = summaries.edit_sessions(timedelta(days=10))
 
@@ -116,14 +117,21 @@ def test_the_current_table_is_the_newest_valid_pull(spark, store, tmp_path, per_
     assert stored(store, FUNCTIONS, MAIN, "uuid") == bag([["day 5"]])
 
 
-def test_small_batches_leave_the_large_part_alone_until_there_are_many(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_PARTS", 4)
-    cells, parts = summaries.latest_cells(), []
-    batches = [[edit(f"u{n}", "f", None, "first", 1) for n in range(50)]]
-    batches += [[edit("u0", "f", None, f"day {at}", at)] for at in (3, 4, 2)]
-    for number, batch in enumerate(batches):
-        write_table(tmp_path / "inbox" / f"{number}.parquet", "change_log", batch)
-        cells.follow(arriving(spark, str(tmp_path / "inbox"), schemas.LOG), store)
-        parts.append(len(store.begin().table(cells.name).parts))
-    assert parts == [1, 2, 3, 1]
+def test_small_parts_are_folded_and_a_large_one_only_when_they_match_it(spark, store, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_PARTS", 3)
+    cells, sizes = summaries.latest_cells(), []
+    batches = [[edit(f"u{n}", "f", None, "first", 1) for n in range(10)]]
+    batches += [[edit("u0", "f", None, f"day {at}", at)] for at in (3, 4)]
+    batches += [[edit(f"v{n}", "f", None, "more", 1) for n in range(10)], [edit("u0", "f", None, "day 2", 2)]]
+    for batch in batches:
+        with store.begin() as draft:
+            cells.upsert(table_of(spark, "change_log", batch), draft)
+        sizes.append([part.rows for part in draft.table(cells.name).parts])
+    assert sizes == [[10], [10, 1], [10, 1, 1], [10, 1, 10], [20, 1]]
     assert bag(cells.read(store).where("uuid = 'u0'"), "value", "change_count") == bag([("day 4", 4)])
+
+
+def test_a_plan_with_a_store_of_its_own_takes_in_only_new_files(spark, store, tmp_path):
+    for number in (1, 2):
+        write_table(tmp_path / "change_log.parquet" / f"{number}.parquet", "change_log", [edit("a", "f", "x", "y", 1)])
+        assert stream_latest_cells(spark, str(tmp_path), store.root).first().change_count == number

@@ -130,6 +130,16 @@ def test_a_refused_pull_says_why_and_changes_no_table(spark, store, entity, head
     assert bag(run_report(store), "accepted", "loaded_rows") == bag([(True, 1), (False, 0)])
 
 
+def test_unknown_columns_can_be_ignored_or_added_and_are_compared_from_the_next_run_on(spark, store, logged):
+    def with_size(at, size):
+        return pull_of(spark, FUNCTIONS, at, ["uuid", "Größe"], [["a", size]])
+
+    logged(with_size(1, "8"), unknown_columns="ignore")
+    assert stored(store, FUNCTIONS, MAIN) == bag([("a", None, None)])
+    assert not logged(with_size(2, "9"), unknown_columns="add")
+    assert logged(with_size(3, "10")) == bag([("a", "größe", "9", "10")])
+
+
 def test_a_late_pull_never_replaces_newer_content(store, pull):
     sync_pull(store, FUNCTIONS, pull(2, ["a", "c1", "HR"]))
     assert "already applied" in sync_pull(store, FUNCTIONS, pull(1, ["b", "c1", "IT"])).refusal
@@ -167,6 +177,8 @@ def test_a_stopped_run_starts_over_if_the_table_has_changed_since(store, pull, l
     sync_pull(store, FUNCTIONS, pull(3, ["a", "c1", "Tax"]), stop_after=LOG)
     logged(pull(2, ["a", "c1", "IT"]))
     assert logged(pull(3, ["a", "c1", "Tax"])) == bag([("a", "function_name", "IT", "Tax")])
+    # Two replaced main tables and the three abandoned writes are left to be cleared away.
+    assert sorted(path.split("/")[-2] for path in store.retired_paths()) == [ARCHIVE, LOG, MAIN, MAIN, MAIN]
 
 
 def test_a_run_publishes_nothing_if_its_table_changes_under_it(store, pull, monkeypatch):
