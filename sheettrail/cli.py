@@ -207,7 +207,7 @@ def _parser() -> ArgumentParser:
 
     writing = (store, entities, out)
     command("snapshot", "archive the main tables as they are", retention.archive_mains, *writing, at("snapshot_at"))
-    command("finish", "log what another loader left unlogged", repair.log_pending_changes, *writing, at("changed_at"))
+    command("finish", "log reloads that were never logged", repair.log_pending_changes, *writing, at("changed_at"))
     command("backfill", "log the changes between snapshots that the log lacks", repair.backfill_log, *writing)
     keep = _argument("--keep", type=int, required=True, help="snapshots to keep per entity")
     command("expire", "drop old snapshots but remember their uuids", retention.expire_snapshots, *writing, keep)

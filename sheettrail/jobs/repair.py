@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheettrail import schemas
 from sheettrail.entities import ENTITIES, KEY, Entity
 from sheettrail.functions.changes import BY_ROW, is_new
 from sheettrail.functions.columns import moment
@@ -15,6 +16,7 @@ from sheettrail.operators.archive import deleted_rows_content, lost_changes, rol
 from sheettrail.operators.cells import require_unique_uuids, set_cells, undo_outcomes
 from sheettrail.operators.diff import as_log_rows, detect_changes, logged_fields, snapshot_state, tables_state
 from sheettrail.operators.snapshots import Timeline, as_table
+from sheettrail.sources.files import empty_frame
 from sheettrail.sources.ledger import (
     ARCHIVE,
     EXPIRED_KEYS,
@@ -33,11 +35,15 @@ RESTORED, LAST_ROLLBACK, LAST_UNDO = "restored", "last_rollback", "last_undo"
 def log_pending_changes(store: Store, changed_at: datetime, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Log how the main tables differ from their newest snapshots, and return those rows.
 
-    This finishes runs of another loader that stopped between reloading and logging. It should be
-    run once, after adopting such tables; the sync itself never leaves a run half done.
+    This finishes the runs of another loader that stopped between reloading and logging, and logs
+    what a rollback did. A main table that this job or the sync has logged before is passed over.
     """
     with store.begin() as draft:
-        ledgers = open_ledgers(draft, entities)
+        ledgers = [ledger for ledger in open_ledgers(draft, entities) if not ledger.is_logged()]
+        if not ledgers:
+            return empty_frame(store.spark, schemas.LOG)
+        for ledger in ledgers:
+            ledger.mark_logged()
         archive, expired = read_together(ledgers, ARCHIVE), read_together(ledgers, EXPIRED_KEYS)
         changes = detect_changes(
             snapshot_state(Timeline(archive).newest_rows(), BY_ROW),
@@ -108,4 +114,5 @@ def undo_run(store: Store, entity: Entity, now: datetime, run_at: datetime | Non
             updated = ledger.replace(MAIN, set_cells(main, edits))
             labelled = edits.join(updated.select(KEY, *logged_fields([entity])), KEY)
             ledger.add(LOG, ledger.write_log(as_log_rows(labelled, [entity], moment(now))))
+            ledger.mark_logged()
         return outcomes

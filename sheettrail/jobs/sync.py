@@ -18,7 +18,7 @@ from sheettrail.session import concurrently
 from sheettrail.sources.files import metadata_frame
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, open_ledgers
 from sheettrail.sources.pulls import Pull
-from sheettrail.sources.store import ConcurrentChange, Part, Store, Table
+from sheettrail.sources.store import ConcurrentChange, Draft, Part, Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -114,6 +114,7 @@ def sync_pull(
 
     done = attempt.report(run)
     if done.archived_rows and done.deleted_rows / done.archived_rows > options.max_deleted_share:
+        attempt.abandon()
         return _refuse(ledger, run, f"it would delete {done.deleted_rows} of {done.archived_rows} rows")
     return _record(attempt.finish(), done)
 
@@ -214,10 +215,16 @@ class _Attempt:
         ledger.add(ARCHIVE, self._parts[ARCHIVE])
         ledger.draft.set_table(ledger.name(MAIN), self._new_main())
         ledger.add(LOG, self._parts[LOG])
-        for step in STEPS:
-            ledger.draft.set_note(self._note(step), None)
+        ledger.mark_logged()
+        self._forget(ledger.draft)
         return ledger
 
+    def abandon(self) -> None:
+        """Give up the writes, so that a corrected pull under the same id is read anew."""
+        with self._store.begin() as draft:
+            self._forget(draft)
+        self._store.discard(part.path for part in self._parts.values())
+
     def _write(self, step: str) -> None:
         if step == ARCHIVE:
             part = self._ledger.write_snapshot(self._pull.pulled_at)
@@ -255,6 +262,10 @@ class _Attempt:
                 ledger.index_keys()
             return ledger.archived_keys()
 
+    def _forget(self, draft: Draft) -> None:
+        for step in STEPS:
+            draft.set_note(self._note(step), None)
+
     def _note(self, step: str) -> str:
         return self._ledger.name(f"unfinished/{step}")
 

@@ -12,6 +12,7 @@ from sheettrail.functions.changes import BY_CELL, has_uuid, is_edit, month
 from sheettrail.functions.columns import seconds_between
 from sheettrail.functions.documents import document_digest
 from sheettrail.operators.cells import identified_edits
+from sheettrail.operators.skew import spread_join
 from sheettrail.operators.snapshots import SNAPSHOT
 
 # Sketches with 2^14 slots err by about 0.8% (one standard deviation) and are nearly exact on small sets.
@@ -20,6 +21,8 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2_000
 # With this many counters a value's count is off by less than 0.2% of all rows, in any order of rows.
 VALUE_COUNTERS = 1_000
+# Comparing two sketches takes milliseconds, so even a few of them are worth sharing out among tasks.
+SKETCHES_PER_BLOCK = 20
 
 GAP_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -109,18 +112,14 @@ def snapshot_overlap(sketches: DataFrame) -> DataFrame:
         sizes = [F.theta_sketch_estimate(part) for part in parts]
         return F.coalesce(F.try_divide(sizes[0], sum(sizes)), F.lit(1.0))
 
-    earlier_at, later_at = F.col("earlier.snapshot_at"), F.col("later.snapshot_at")
+    def side(name: str) -> DataFrame:
+        return sketches.select(*SNAPSHOT, F.struct("keys", "contents")).toDF("entity", f"{name}_at", name)
+
+    overlaps = overlap("keys").alias("key_overlap"), overlap("contents").alias("content_overlap")
     return (
-        sketches.alias("earlier")
-        .join(sketches.alias("later"), "entity")
-        .where(earlier_at < later_at)
-        .select(
-            "entity",
-            earlier_at.alias("earlier_at"),
-            later_at.alias("later_at"),
-            overlap("keys").alias("key_overlap"),
-            overlap("contents").alias("content_overlap"),
-        )
+        spread_join(side("earlier"), side("later"), ["entity"], SKETCHES_PER_BLOCK)
+        .where(F.col("earlier_at") < F.col("later_at"))
+        .select("entity", "earlier_at", "later_at", *overlaps)
     )
 
 

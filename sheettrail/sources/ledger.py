@@ -19,6 +19,7 @@ MAIN, ARCHIVE, LOG = "main", "archive", "log"
 # The uuids that only expired snapshots held, and the distinct uuids of the archive's older parts.
 EXPIRED_KEYS, KEY_INDEX = "expired_keys", "key_index"
 
+_LOGGED_MAIN = "logged_main"
 _SHARED_SCHEMAS = {
     ARCHIVE: schemas.ARCHIVE,
     LOG: schemas.LOG,
@@ -104,6 +105,14 @@ class Ledger:
         kinds = F.count_if(is_new()).alias("new_rows"), F.count_if(is_deletion()).alias("deleted_rows")
         return self.draft.store.write(self.name(LOG), rows, *kinds)
 
+    def mark_logged(self) -> None:
+        """Note that the log explains how the main table came to be as it is."""
+        self.draft.set_note(self.name(_LOGGED_MAIN), self._main_paths())
+
+    def is_logged(self) -> bool:
+        """Whether the main table is still the one of the last ``mark_logged``."""
+        return self.draft.note(self.name(_LOGGED_MAIN)) == self._main_paths()
+
     def archived_keys(self) -> DataFrame:
         """Every uuid that was ever archived, with repeats. No document is read."""
         keys = self._keys_in_archive()
@@ -123,6 +132,9 @@ class Ledger:
             self.replace(KEY_INDEX, self._keys_in_archive().distinct())
             self.draft.set_note(self.name(KEY_INDEX), [len(parts), parts[-1].path])
 
+    def _main_paths(self) -> list[str]:
+        return [part.path for part in self.table(MAIN).parts]
+
     def _keys_in_archive(self) -> DataFrame:
         unindexed = self.unindexed_parts()
         keys = self.read(ARCHIVE, unindexed).select("entity", KEY)

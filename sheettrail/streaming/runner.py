@@ -15,13 +15,15 @@ from sheettrail.sources.store import Draft, Store, Table
 
 # When a table has this many parts, the small ones are rewritten as one.
 MOST_PARTS = 16
+BATCH_BYTES = 512 * 2**30
 
 
-def arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at a path as a stream. The path is a folder that files arrive in, or one file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def arriving(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files at a path as a stream. The path is a folder that files arrive in, or one file.
+
+    A large backlog is taken in several batches, so that a stop costs no more than one of them.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # The file source takes a single file only in the form of a pattern.
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path.rstrip("/"))
     folder, _, name = literal.rpartition("/")

@@ -21,12 +21,13 @@ def main(**software):
     return [{"uuid": uuid, SOFTWARE: name} for uuid, name in software.items()]
 
 
-def test_pending_changes_are_added_to_the_log_and_nothing_else_changes(store, tables_of):
+def test_pending_changes_are_added_to_the_log_once_and_nothing_else_changes(store, tables_of):
     archive = snapshot(1, a="Old", back="Base") + snapshot(2, a="Mid")
     log = [edit("a", SOFTWARE, "Old", "Mid", 1)]
     adopt_tables(store, tables_of(main_history=archive, change_log=log, tech_main=main(a="New", back="Base")))
     before = [stored(store, TECH, role) for role in (MAIN, ARCHIVE)]
     repair.log_pending_changes(store, day(3))
+    assert repair.log_pending_changes(store, day(4)).isEmpty()
     expected = [("a", SOFTWARE, "Old", "Mid", day(1)), ("a", SOFTWARE, "Mid", "New", day(3))]
     assert stored(store, TECH, LOG, *CHANGE) == bag(expected)
     assert [stored(store, TECH, role) for role in (MAIN, ARCHIVE)] == before

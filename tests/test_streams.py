@@ -135,3 +135,11 @@ def test_a_plan_with_a_store_of_its_own_takes_in_only_new_files(spark, store, tm
     for number in (1, 2):
         write_table(tmp_path / "change_log.parquet" / f"{number}.parquet", "change_log", [edit("a", "f", "x", "y", 1)])
         assert stream_latest_cells(spark, str(tmp_path), store.root).first().change_count == number
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, store, tmp_path):
+    for number in range(3):
+        write_table(tmp_path / "in[box]" / f"{number}.parquet", "change_log", [edit("a", "f", "x", "y", 8 * number)])
+    SESSIONS.follow(arriving(spark, str(tmp_path / "in[box]"), schemas.LOG, batch_bytes=1), store)
+    assert len(store.begin().table(SESSIONS.name).parts) == 3
+    assert bag(SESSIONS.read(store), "started_at", "ended_at", "change_count") == bag([(day(0), day(16), 3)])

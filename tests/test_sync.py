@@ -154,6 +154,12 @@ def test_a_mass_deletion_is_held_back_until_it_is_allowed(store, pull):
     assert sync_pull(store, FUNCTIONS, half_pasted, SyncOptions(max_deleted_share=0.5)).deleted_rows == 2
 
 
+def test_a_held_pull_can_be_corrected_and_submitted_again(store, pull, logged):
+    logged(pull(1, ["a", "c1", "HR"], ["b", "c1", "HR"]))
+    assert not logged(pull(2, ["a", "c1", "IT"]), max_deleted_share=0.25)
+    assert logged(pull(2, ["a", "c1", "IT"], ["b", "c1", "HR"])) == bag([("a", "function_name", "HR", "IT")])
+
+
 @pytest.mark.parametrize("stop", STEPS)
 def test_a_stopped_run_shows_nothing_and_resumes_without_repeating_a_write(spark, tmp_path, pull, monkeypatch, stop):
     first, second = pull(1, ["a", "c1", "HR"], ["b", "c1", "IT"]), pull(2, ["a", "c1", "Ops"], ["c", "c1", "Tax"])
