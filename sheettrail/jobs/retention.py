@@ -14,7 +14,7 @@ from sheettrail.functions.changes import BY_ROW, ROW, month
 from sheettrail.functions.columns import moment
 from sheettrail.jobs.repair import RESTORED
 from sheettrail.operators.archive import departed_keys, key_movements, keys_only_before
-from sheettrail.operators.skew import lookup
+from sheettrail.operators.skew import salted_lookup
 from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity
 from sheettrail.operators.versions import merge_current_state, row_versions
 from sheettrail.session import concurrently
@@ -85,9 +85,9 @@ def compact_archive(store: Store, archive: DataFrame) -> DataFrame:
     )
     with store.begin() as draft:
         entries = draft.replace(COMPACT_ENTRIES, changes)
-        entry_key = [*BY_ROW, "snapshot_at"]
+        key = [*BY_ROW, "snapshot_at"]
         tables = {
-            COMPACT_DOCUMENTS: lookup(archive, entries.select(entry_key), entry_key, "left_semi", nulls_match=True),
+            COMPACT_DOCUMENTS: salted_lookup(archive, entries.select(key), key, "left_semi", nulls_match=True),
             COMPACT_TIMES: timeline.states().select(*SNAPSHOT).dropna().coalesce(1),
         }
         concurrently(store.spark, lambda name: draft.replace(name, tables[name]), tables)
@@ -107,7 +107,7 @@ def expand_snapshot(store: Store, entity: Entity, at: datetime) -> DataFrame:
         for name in (COMPACT_ENTRIES, COMPACT_DOCUMENTS)
     )
     latest = entries.groupBy(KEY).agg(F.max("snapshot_at").alias("snapshot_at"))
-    current = lookup(documents, latest, [KEY, "snapshot_at"], "left_semi", nulls_match=True)
+    current = salted_lookup(documents, latest, [KEY, "snapshot_at"], "left_semi", nulls_match=True)
     return current.withColumn("snapshot_at", moment(snapshot_at))
 
 
@@ -155,7 +155,7 @@ def purge_departed(store: Store, entity: Entity, seen_before: datetime) -> DataF
             return departed
 
         def erase(role: str) -> None:
-            rest = lookup(ledger.read(role), departed.select(KEY), [KEY], "left_anti")
+            rest = salted_lookup(ledger.read(role), departed.select(KEY), [KEY], "left_anti")
             if role == ARCHIVE:
                 ledger.set_parts(ARCHIVE, ())
                 append_snapshots([ledger], rest)

@@ -15,7 +15,7 @@ from sheettrail.functions.changes import BY_ROW, CELL, has_identity
 from sheettrail.functions.text import is_filled, is_placeholder, letters_and_numbers
 from sheettrail.operators.archive import snapshot_cells
 from sheettrail.operators.cells import identified_edits
-from sheettrail.operators.skew import lookup, side_table
+from sheettrail.operators.skew import lookup, salted_lookup, side_table
 from sheettrail.sources.files import materialize
 
 # A value at most this many edits from the one it replaced may be a slip of the hand.
@@ -40,15 +40,10 @@ def score_changes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     is_slip = is_filled("old_value") & (F.levenshtein("old_value", "new_value", SLIP_EDITS) >= 0)
     edits = materialize(identified_edits(log).where(is_filled("new_value")).withColumn("is_slip", is_slip))
-    sightings = (
-        snapshot_cells(snapshots.where(has_identity()))
-        .select(*CELL, "value")
-        .union(edits.select(*CELL, F.explode(F.array("old_value", "new_value"))))
-    )
-    values = _value_evidence(sightings.where(is_filled("value")))
-    judged = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
-    judged = lookup(judged, values.withColumnRenamed("value", "new_value"), ["new_value", *_FIELD], "inner")
-    return _verdicts(_with_moves(judged, edits))
+    values = _value_evidence(_holders(edits, snapshots))
+    rows = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
+    rows = salted_lookup(rows, values.withColumnRenamed("value", "new_value"), ["new_value", *_FIELD], "inner")
+    return _verdicts(_with_moves(rows, edits))
 
 
 def most_suspicious(scored: DataFrame, top: int) -> DataFrame:
@@ -67,7 +62,7 @@ def most_suspicious(scored: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _verdicts(judged: DataFrame) -> DataFrame:
+def _verdicts(rows: DataFrame) -> DataFrame:
     # A respelling towards the commoner form is a correction.
     worsens = (F.col("holders") <= F.col("old.holders")) & (F.col("shape_bits") >= F.col("old.shape_bits"))
     evidence = {
@@ -87,7 +82,7 @@ def _verdicts(judged: DataFrame) -> DataFrame:
     )
     weight = F.when(F.col("reason") == "stray_formatting", FORMATTING_WEIGHT).otherwise(1.0)
     return (
-        judged.withColumns(evidence)
+        rows.withColumns(evidence)
         .withColumn("reason", reason)
         .select(
             *CELL,
@@ -109,7 +104,7 @@ def _slips(edits: DataFrame, values: DataFrame) -> DataFrame:
     return lookup(lookup(edits.where("is_slip"), rarities, _FIELD), replaced, ["old_value", *_FIELD])
 
 
-def _with_moves(judged: DataFrame, edits: DataFrame) -> DataFrame:
+def _with_moves(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """Add the field that an edit's value ``moved_from`` in the same row and run, if any.
 
     Rows that share a uuid seem to trade the values of one field on every run, which is no move.
@@ -126,7 +121,7 @@ def _with_moves(judged: DataFrame, edits: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("moved_from"), F.min("target").alias("field_name"))
         .where(F.col("moved_from") != F.col("field_name"))
     )
-    return lookup(judged.select("*", place("new_value")), moves, ["place", "field_name"])
+    return lookup(rows.select("*", place("new_value")), moves, ["place", "field_name"])
 
 
 def _with_shape(values: DataFrame) -> DataFrame:
@@ -155,9 +150,21 @@ def _shape_evidence(values: DataFrame) -> DataFrame:
     return lookup(shapes, fields, _FIELD).withColumn("shape_bits", _bits_below("usual_shape_bits", "shape_holders"))
 
 
-def _value_evidence(sightings: DataFrame) -> DataFrame:
-    """Per field and value: the number of uuids that ever held it, and the bits that speak against it there."""
-    values = materialize(_with_shape(sightings.groupBy("value", *_FIELD).agg(F.count_distinct(KEY).alias("holders"))))
+def _holders(edits: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How many cells of each field have held each value.
+
+    A cell is seen when the value is written, and again when it is replaced or still there. The log
+    may have missed either, so the larger count is taken.
+    """
+    sightings = edits.select(*_FIELD, F.posexplode(F.array("old_value", "new_value")).alias("is_written", "value"))
+    still_there = snapshot_cells(snapshots.where(has_identity())).select(*_FIELD, F.lit(0), "value")
+    holders = F.greatest(F.sum("is_written"), F.count("*") - F.sum("is_written")).alias("holders")
+    return sightings.union(still_there).where(is_filled("value")).groupBy("value", *_FIELD).agg(holders)
+
+
+def _value_evidence(holders: DataFrame) -> DataFrame:
+    """Per field and value, the bits that speak against the value there."""
+    values = materialize(_with_shape(holders))
     # A value occurs in at most as many fields as its table has, which bounds this window.
     home = F.max(F.struct("holders", "field_name")).over(Window.partitionBy("value", "entity"))
     value_bits = _bits_below("usual_value_bits", "holders")

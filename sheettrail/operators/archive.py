@@ -16,7 +16,7 @@ from sheettrail.functions.documents import document_cells, document_digest, docu
 from sheettrail.functions.text import BLANK
 from sheettrail.operators import diff
 from sheettrail.operators.keys import count_whole_rows
-from sheettrail.operators.skew import lookup, per_key
+from sheettrail.operators.skew import per_key, salted_lookup
 from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity, pick_snapshots
 
 MOVEMENTS = ("added", "removed", "changed", "unchanged")
@@ -164,7 +164,7 @@ def deleted_rows_content(archive: DataFrame, main: DataFrame) -> DataFrame:
         .agg(F.max("snapshot_at").alias("snapshot_at"), F.bool_or(F.isnull("snapshot_at")).alias("is_current"))
         .where(~F.col("is_current"))
     )
-    documents = lookup(identified, gone, [KEY, "snapshot_at"], "left_semi")
+    documents = salted_lookup(identified, gone, [KEY, "snapshot_at"], "left_semi")
     return as_table(documents, main.columns, F.col("snapshot_at").alias("last_archived_at")).distinct()
 
 

@@ -12,7 +12,7 @@ from sheettrail.entities import ACCOUNT, ACCOUNTS, CENTER_CODE, CENTERS, FUNCTIO
 from sheettrail.functions.changes import ROW, day, has_identity, has_uuid, is_deletion, is_edit, is_new, month
 from sheettrail.functions.columns import by_value, differ, moment, no_text, record
 from sheettrail.functions.text import is_blank, is_filled, without_case_and_spaces
-from sheettrail.operators.skew import lookup
+from sheettrail.operators.skew import lookup, salted_lookup
 from sheettrail.operators.snapshots import Timeline, as_table, of_entity
 
 COPIED_CENTER_FIELDS = (ACCOUNT, "center_name", "center_type", "center_focus", "center_city")
@@ -31,7 +31,7 @@ def account_activity(log: DataFrame, centers: DataFrame) -> DataFrame:
     columns = (*ROW, "field_name", "changed_at")
     labelled = log.where(F.col("entity") != FUNCTIONS.name).select(*columns, ACCOUNT)
     functions = of_entity(log, FUNCTIONS).select(*columns, CENTER_CODE)
-    through_center = lookup(functions, centers.select(CENTER_CODE, ACCOUNT), [CENTER_CODE]).drop(CENTER_CODE)
+    through_center = salted_lookup(functions, centers.select(CENTER_CODE, ACCOUNT), [CENTER_CODE]).drop(CENTER_CODE)
     kinds = {"changed_cells": is_edit(), "new_rows": is_new(), "deleted_rows": is_deletion()}
     return (
         labelled.union(through_center)
@@ -77,7 +77,7 @@ def copied_field_mismatches(services: DataFrame, centers: DataFrame) -> DataFram
         for name in COPIED_CENTER_FIELDS
     ]
     return (
-        lookup(copies, originals, [CENTER_CODE], "inner")
+        salted_lookup(copies, originals, [CENTER_CODE], "inner")
         .select(KEY, CENTER_CODE, F.inline(F.array(compared)))
         .where(differ("service_value", "center_value"))
         .withColumn("is_blank", is_blank("service_value"))
@@ -108,7 +108,7 @@ def changes_with_account(log: DataFrame, archive: DataFrame, accounts: DataFrame
         .where(changed_at > moment(oldest))
         .select(*columns, timeline.live_at_column(ACCOUNTS.name, changed_at).alias("snapshot_at"))
     )
-    return lookup(rows, states, [ACCOUNT, "snapshot_at"], nulls_match=True).select(*columns, "account.*")
+    return salted_lookup(rows, states, [ACCOUNT, "snapshot_at"], nulls_match=True).select(*columns, "account.*")
 
 
 def headcount_changes(log: DataFrame) -> DataFrame:
@@ -139,9 +139,10 @@ def prospect_job_moves(log: DataFrame) -> DataFrame:
     """Prospects whose account changed for another reason than a rename or a respelling of the same one."""
     changes = account_name_changes(log).withColumnsRenamed({"old_value": "from_account", "new_value": "to_account"})
     step = ["from_account", "to_account"]
+    candidates = of_entity(changes, PROSPECTS).where(has_identity() & differ(*map(without_case_and_spaces, step)))
+    renames = of_entity(changes, ACCOUNTS).select(*step).distinct()
     moves = (
-        of_entity(changes, PROSPECTS)
-        .where(has_identity() & differ(*map(without_case_and_spaces, step)))
+        salted_lookup(candidates, renames, step, "left_anti")
         .groupBy(KEY, "changed_at", *step)
         .agg(F.max("prospect_full_name").alias("prospect_full_name"))
     )
@@ -151,8 +152,7 @@ def prospect_job_moves(log: DataFrame) -> DataFrame:
         .groupBy(KEY, "changed_at")
         .agg(F.max("new_value").alias("new_title"))
     )
-    renames = of_entity(changes, ACCOUNTS).select(*step).distinct()
-    return lookup(lookup(moves, renames, step, "left_anti"), titles, [KEY, "changed_at"])
+    return lookup(moves, titles, [KEY, "changed_at"])
 
 
 def software_adoption(log: DataFrame) -> DataFrame:

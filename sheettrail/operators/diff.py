@@ -97,7 +97,9 @@ def compare_states(
     arrived = _unmatched(new.where(~is_shared), "new", carry)
     gone = _unmatched(old.where(~is_shared), "deleted", carry)
     changed = _compare_by_value(old.where(is_shared), new.where(is_shared), carry)
-    return _without_known(ordinary.unionByName(arrived), known).unionByName(gone).unionByName(changed)
+    if known is not None:
+        arrived = _without_known(arrived, skew.side_table(skew.lookup(known, crowded, keys, "left_semi")))
+    return reduce(DataFrame.unionByName, (_without_known(ordinary, known), arrived, gone, changed))
 
 
 def list_differences(pairs: DataFrame, keep: Sequence[str], carry: Sequence[str]) -> DataFrame:
@@ -207,7 +209,7 @@ def _compare_by_value(old: State, new: State, carry: Sequence[str]) -> DataFrame
         .groupBy(*keys, "field_name", "old_value")
         .agg(F.count("*").alias("old_rows"))
     )
-    old_fields = old_values.groupBy(*keys).agg(F.collect_set("field_name").alias("fields"))
+    old_fields = skew.side_table(old_values.groupBy(*keys).agg(F.collect_set("field_name").alias("fields")))
     distinct_rows = new.rows.groupBy(*keys, "content").count()
     compared = F.transform("fields", lambda name: record(field_name=name, new_value=cells[name]))
     new_values = materialize(

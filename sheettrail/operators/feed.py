@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheettrail.functions.changes import BY_ROW, ROW, is_deletion, is_new, month
 from sheettrail.operators.diff import DIFFERENCE
-from sheettrail.operators.skew import lookup, per_key
+from sheettrail.operators.skew import lookup, per_key, side_table
 
 CHANGES_PER_LINE = 20_000
 
@@ -62,7 +62,7 @@ def _split_messages(changes: DataFrame, changes_per_line: int) -> DataFrame:
     )
     line_no = (F.col("ticket") - F.col("first_ticket")) % F.ceil(F.col("change_count") / changes_per_line)
     return (
-        lookup(distinct, heads, _MESSAGE, "inner", nulls_match=True)
+        lookup(distinct, side_table(heads), _MESSAGE, "inner", nulls_match=True)
         .groupBy(*HEAD, line_no.alias("line_no"))
         .agg(F.sort_array(F.collect_list("change")).alias("changes"))
     )

@@ -14,7 +14,7 @@ from sheettrail.functions.columns import differ, no_text, quoted, sum_if
 from sheettrail.functions.documents import document_fields, document_row
 from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import compare_states, snapshot_state, table_columns, table_state, tables_state
-from sheettrail.operators.skew import lookup, side_table
+from sheettrail.operators.skew import lookup, salted_lookup, side_table
 from sheettrail.operators.snapshots import Timeline, of_entity
 
 
@@ -85,7 +85,7 @@ def new_and_returning_rows(mains: Mapping[Entity, DataFrame], archive: DataFrame
     last_seen = archive.groupBy(*BY_ROW).agg(F.max("snapshot_at").alias("last_archived_at"))
     is_returning = F.isnotnull("last_archived_at")
     return (
-        lookup(reduce(DataFrame.union, rows), last_seen, BY_ROW)
+        salted_lookup(reduce(DataFrame.union, rows), last_seen, BY_ROW)
         .where(~is_returning | (F.col("last_archived_at") < Timeline(archive).newest_column()))
         .select(*ROW, "display_value", is_returning.alias("is_returning"), "last_archived_at")
     )
@@ -109,7 +109,7 @@ def unlogged_added_fields(mains: Mapping[Entity, DataFrame], baseline: DataFrame
     missed = F.map_filter(
         state.cells("content"), lambda name, value: value.isNotNull() & F.array_contains("fields", name)
     )
-    rows = lookup(state.rows, unlogged, BY_ROW, "inner")
+    rows = salted_lookup(state.rows, unlogged, BY_ROW, "inner")
     return rows.select(*ROW, F.explode(missed).alias("field_name", "new_value"))
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.functions.columns import all_of
 from sheettrail.sources.files import materialize
 
-# The most rows of a narrow table that are broadcast on this library's own say-so.
+# The most that is broadcast on this library's own say-so.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 * 2**20
 # A key with more rows than this is crowded: its rows are never gathered in one task.
 CROWDED_ROWS = 20_000
 # A join key with more pairs than this is spread over tasks, in blocks of this many rows per side.
@@ -42,6 +43,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same_hash & same_keys, how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """``lookup`` for rows as they were read, at the price of one more pass over their key columns.
+
+    Adaptive execution goes by compressed size, and so overlooks a flood of near copies. Here the
+    crowded keys are counted, their rows salted, and their part of the table repeated per salt. The
+    salt follows the input partition, which splits exact copies too and is the same in a retried task.
+    """
+    crowded = _crowded_keys(rows, keys, CROWDED_ROWS)
+    if crowded.isEmpty():
+        return lookup(rows, table, keys, how, nulls_match=nulls_match)
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / CROWDED_ROWS), F.lit(_shuffle_partitions(rows)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, crowded, keys, nulls_match=True).withColumn("_salt", salt).drop("_rows")
+
+    rows = salted(rows, F.spark_partition_id() % salts)
+    table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(rows, table, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if its row count, given or counted here, allows it."""
     if rows is None:
@@ -52,12 +75,12 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
 def side_table(table: DataFrame) -> DataFrame:
     """Compute, for use in joins, a narrow table that is costly to find but nearly always tiny.
 
-    It comes back ready for broadcast, or, if it has too many rows for that, from shared storage.
+    It comes back ready for broadcast, or, if it is too large for that, from shared storage.
     """
     first_rows = table.limit(BROADCAST_ROWS + 1).toArrow()
     if first_rows.num_rows == 0:
         return table.limit(0)
-    if first_rows.num_rows > BROADCAST_ROWS:
+    if first_rows.num_rows > BROADCAST_ROWS or first_rows.nbytes > BROADCAST_BYTES:
         return materialize(table)
     return F.broadcast(table.sparkSession.createDataFrame(first_rows, table.schema))
 
@@ -76,8 +99,7 @@ def per_key(
     go to ``if_crowded`` as they lie, so it must aggregate them before anything else. By default it
     is ``work`` too, for which Spark then plans a partial aggregation and a shuffle per step.
     """
-    counts = rows.groupBy(*keys).count()
-    crowded = side_table(counts.where(F.col("count") > (crowded_rows or CROWDED_ROWS)).select(*keys))
+    crowded = _crowded_keys(rows, keys, crowded_rows or CROWDED_ROWS)
     if crowded.isEmpty():
         return work(rows.repartition(*keys))
     ordinary, crowd = (lookup(rows, crowded, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
@@ -126,10 +148,18 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = COPIES_PER_CHUNK
     return _spread(chunks, chunks.columns).withColumn("copy", F.explode(numbers)).drop(copies, "first_copy", "copy")
 
 
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    return side_table(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > most_rows))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shuffle into a fixed number of partitions.
 
     These rows are few but will multiply, and adaptive execution, which goes by their present size,
     would pack them into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(_shuffle_partitions(rows), *columns)

@@ -6,6 +6,7 @@ stored tables. Joins against those can split a hot key, which a join in the stat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from sheettrail.functions.changes import ROW, has_identity, is_deletion
 from sheettrail.functions.columns import moment, record, seconds_between
 from sheettrail.functions.text import is_filled
 from sheettrail.operators.business import account_name_changes
-from sheettrail.operators.skew import lookup, spread_join
+from sheettrail.operators.skew import lookup, salted_lookup, spread_join
 from sheettrail.sources.store import Draft, Store
 from sheettrail.streaming.runner import append_batch, run_stream
 
@@ -47,8 +48,9 @@ def follow_deletions(log: DataFrame, accounts: DataFrame, store: Store, every: s
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        fresh = _unseen(batch, _stored_near(batch, draft, DELETION_ALERTS))
-        append_batch(draft, DELETION_ALERTS, lookup(fresh, owners, [ACCOUNT], "inner"))
+        found = salted_lookup(batch, owners, [ACCOUNT], "inner")
+        sent = _stored_near(batch, draft, DELETION_ALERTS)
+        append_batch(draft, DELETION_ALERTS, _unseen(found, sent, batch.columns))
 
     return run_stream(deletions, store, DELETION_ALERTS, apply, every=every)
 
@@ -71,7 +73,7 @@ def follow_renames(log: DataFrame, store: Store, within: timedelta, every: str |
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         earlier = _stored_near(batch, draft, NAME_CHANGES, within)
-        fresh = append_batch(draft, NAME_CHANGES, _unseen(batch, earlier))
+        fresh = append_batch(draft, NAME_CHANGES, _unseen(batch, earlier, batch.columns))
         if earlier is None:
             matches = _rename_matches(fresh, fresh, within)
         else:
@@ -124,7 +126,5 @@ def _stored_near(batch: DataFrame, draft: Draft, name: str, margin: timedelta =
     return draft.read(name).where(F.col("changed_at").between(moment(first), moment(last)))
 
 
-def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    if seen is None:
-        return batch.distinct()
-    return lookup(batch.distinct(), seen.select(batch.columns), batch.columns, "left_anti", nulls_match=True)
+def _unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    return rows.distinct() if seen is None else lookup(rows.distinct(), seen, keys, "left_anti", nulls_match=True)

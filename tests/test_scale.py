@@ -24,6 +24,13 @@ SIZE_DEPENDENT = [
     "recover_lost_changes",
     "snapshot_churn",
     "top_changed_keys",
+    "new_rows_since_last_snapshot",
+    "unlogged_added_fields",
+    "restore_deleted_rows",
+    "state_from_compact_archive",
+    "account_activity",
+    "changes_with_account_as_of",
+    "stream_deletion_alerts",
 ]
 
 

@@ -25,13 +25,15 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_gives_the_plain_join(spark, how, nulls_match):
+@pytest.mark.parametrize("lookup", [skew.lookup, skew.salted_lookup])
+def test_a_lookup_gives_the_plain_join(spark, monkeypatch, lookup, how, nulls_match):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 1)
     rows = frame(spark, "a string, b string", [(a, b) for a in (None, "x", "y") for b in (None, "x", "x")])
     table = frame(spark, "a string, b string, n int", [("x", "x", 1), (None, "x", 2), (None, None, 3), ("z", "x", 4)])
     equal = "<=>" if nulls_match else "="
     plain = rows.alias("r").join(table.alias("t"), F.expr(f"r.a {equal} t.a AND r.b {equal} t.b"), how)
     expected = plain.select("r.*", *(["n"] if how in ("inner", "left") else []))
-    assert bag(skew.lookup(rows, table, ["a", "b"], how, nulls_match=nulls_match)) == bag(expected)
+    assert bag(lookup(rows, table, ["a", "b"], how, nulls_match=nulls_match)) == bag(expected)
 
 
 def test_lookup_refuses_keys_of_different_types(spark):
@@ -54,6 +56,12 @@ def test_lookup_splits_a_hot_key_even_against_a_table_grouped_by_it(spark, setti
     assert largest_share(joined.where(F.col("id") <= F.col("last"))) < 0.1
 
 
+def test_salted_lookup_splits_exact_copies_without_adaptive_execution(spark, settings):
+    settings(NO_BROADCAST | {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    rows = skewed(spark, 900_000).select("key")
+    assert largest_share(skew.salted_lookup(rows, rows.distinct(), ["key"], "inner")) < 0.12
+
+
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (11, False)])
 @pytest.mark.parametrize("prepare", [skew.broadcast_if_small, skew.side_table])
 def test_only_a_table_within_the_bound_is_broadcast(spark, settings, monkeypatch, prepare, rows, is_broadcast):
