@@ -7,6 +7,7 @@ from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sheettrail import schemas
@@ -17,7 +18,7 @@ from sheettrail.jobs.sync import UNKNOWN_COLUMNS, Outcome, SyncOptions, run_repo
 from sheettrail.plans.catalog import PLANS, parameters
 from sheettrail.session import build_session
 from sheettrail.sources.landing import FORMATS, read_export
-from sheettrail.sources.store import Store
+from sheettrail.sources.store import ConcurrentChange, Store
 from sheettrail.sources.tables import PULL_HEADERS, PULL_ROWS, StoreTables, Tables, open_tables
 from sheettrail.streaming.pulls import follow_pulls
 from sheettrail.streaming.runner import arriving
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         raise SystemExit(f"There is no store at {subject.root}; create it with 'init'.")
     try:
         result = action(subject, **arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException, ConcurrentChange) as error:
         raise SystemExit(str(error)) from error
     if not isinstance(result, DataFrame):
         return result or OK

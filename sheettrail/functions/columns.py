@@ -65,7 +65,7 @@ def sum_if(condition: Column, value: ColumnOrName) -> Column:
 
 def by_value(subject: ColumnOrName, choices: Mapping[str, Column | str], otherwise: Column) -> Column:
     """The column or literal text that ``choices`` holds for the value of ``subject``."""
-    subject, chain = as_column(subject), None
+    subject, chain = as_column(subject), F.when(F.lit(False), None)
     for value, choice in choices.items():
-        chain = (F if chain is None else chain).when(subject == value, choice)
-    return otherwise if chain is None else chain.otherwise(otherwise)
+        chain = chain.when(subject == value, choice)
+    return chain.otherwise(otherwise)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
+from sheettrail.frames import metadata_frame, write_counted
 from sheettrail.functions.columns import moment
 from sheettrail.functions.documents import ANY_LENGTH
 from sheettrail.operators.feed import feed_lines
 from sheettrail.operators.skew import lookup, side_table
 from sheettrail.session import concurrently
-from sheettrail.sources.files import FileSystem, metadata_frame, write_counted
+from sheettrail.sources.files import FileSystem
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import Tables
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, KEY, Entity
+from sheettrail.frames import empty_frame
 from sheettrail.functions.changes import BY_ROW, is_new
 from sheettrail.functions.columns import moment
 from sheettrail.operators.archive import deleted_rows_content, lost_changes, rollback_effects
 from sheettrail.operators.cells import require_unique_uuids, set_cells, undo_outcomes
 from sheettrail.operators.diff import as_log_rows, detect_changes, logged_fields, snapshot_state, tables_state
 from sheettrail.operators.snapshots import Timeline, as_table
-from sheettrail.sources.files import empty_frame
 from sheettrail.sources.ledger import (
     ARCHIVE,
     EXPIRED_KEYS,

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, KEY, Entity
+from sheettrail.frames import metadata_frame
 from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import detect_changes, snapshot_state, table_state
 from sheettrail.operators.intake import refusal_reason
 from sheettrail.session import concurrently
-from sheettrail.sources.files import metadata_frame
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, open_ledgers
 from sheettrail.sources.pulls import Pull
 from sheettrail.sources.store import ConcurrentChange, Draft, Part, Store, Table

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheettrail.entities import ENTITIES, KEY, Entity
+from sheettrail.entities import KEY, Entity
+from sheettrail.frames import metadata_frame
 from sheettrail.functions.changes import BY_ROW, ROW, has_identity, has_uuid, is_deletion, is_edit, is_new, kind, month
 from sheettrail.functions.columns import moment, no_text, record
 from sheettrail.functions.text import is_blank
 from sheettrail.operators.keys import main_keys
-from sheettrail.operators.skew import broadcast_if_small
+from sheettrail.operators.skew import side_table
 
-_KINDS = 3
+_LEVELS = ("entity", "kind", "field_name")
 
 
 def change_summary(log: DataFrame) -> DataFrame:
@@ -23,12 +25,11 @@ def change_summary(log: DataFrame) -> DataFrame:
 
     The log is first reduced to its runs and to its keys, so that only these are copied per level.
     """
-    levels = ("entity", "kind", "field_name")
     runs = (
         log.groupBy("entity", "field_name", "changed_at")
         .count()
         .withColumns({"kind": kind(), "run": F.struct("entity", "changed_at")})
-        .rollup(*levels)
+        .rollup(*_LEVELS)
         .agg(
             F.sum("count").alias("change_count"),
             F.count_distinct("run").alias("run_count"),
@@ -36,30 +37,14 @@ def change_summary(log: DataFrame) -> DataFrame:
             F.max("changed_at").alias("last_changed_at"),
         )
     )
-
-    def group(*values: Column) -> Column:
-        return record(**dict.fromkeys(levels, no_text()) | dict(zip(levels, values)))
-
-    entity = F.col("entity")
-    groups_of_key = F.concat(
-        F.array(group(), group(entity)),
-        F.transform(F.array_distinct(F.transform("fields", lambda name: kind(name))), lambda one: group(entity, one)),
-        F.transform("fields", lambda name: group(entity, kind(name), name)),
-    )
-    keys = (
-        log.where(has_uuid())
-        .groupBy(*BY_ROW)
-        .agg(F.collect_set("field_name").alias("fields"))
-        .select(F.inline(groups_of_key), F.lit(1).alias("key_count"))
-    )
-    total_of_empty_log = log.sparkSession.range(0, 1, numPartitions=1).select(no_text().alias("entity"))
+    total_of_empty_log = metadata_frame(log.sparkSession, [(0,)], "change_count bigint")
     counts, times = ("change_count", "key_count", "run_count"), ("first_changed_at", "last_changed_at")
     return (
-        runs.unionByName(keys, allowMissingColumns=True)
+        runs.unionByName(_groups_of_each_key(log).withColumn("key_count", F.lit(1)), allowMissingColumns=True)
         .unionByName(total_of_empty_log, allowMissingColumns=True)
-        .groupBy(*levels)
+        .groupBy(*_LEVELS)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts), *(F.max(name).alias(name) for name in times))
-        .select(F.size(F.array_compact(F.array(*levels))).alias("level"), "*")
+        .select(F.size(F.array_compact(F.array(*_LEVELS))).alias("level"), "*")
     )
 
 
@@ -98,7 +83,7 @@ def top_changed_keys(log: DataFrame, top: int) -> DataFrame:
     )
     leader = ("entity", "rank", KEY, "change_count")
     return (
-        edits.join(broadcast_if_small(leaders, top * len(ENTITIES)), list(BY_ROW))
+        edits.join(side_table(leaders), list(BY_ROW))
         .groupBy(*leader, "field_name")
         .agg(F.count("*").alias("changes"), F.collect_set("changed_at").alias("runs"))
         .groupBy(*leader)
@@ -215,13 +200,29 @@ def audit_sample(log: DataFrame, size: int, seed: int = 0) -> DataFrame:
         .join(contents.groupBy(*stratum).agg(F.sum("copies").alias("stratum_rows")), stratum)
     )
     return (
-        rows.join(broadcast_if_small(winners, size * len(ENTITIES) * _KINDS), ["content", *stratum])
+        rows.join(side_table(winners), ["content", *stratum])
         .groupBy("content", *stratum, "stratum_rows", "draws")
         .agg(F.min("values").alias("values"))
         .select(*stratum, "stratum_rows", F.inline(F.array_repeat("values", "draws")))
     )
 
 
+def _groups_of_each_key(log: DataFrame) -> DataFrame:
+    """One row per key and group of the summary that it counts in. Columns that a group doesn't go by are null."""
+
+    def group(*values: Column) -> Column:
+        return record(**dict(zip_longest(_LEVELS, values, fillvalue=no_text())))
+
+    entity, kinds = F.col("entity"), F.array_distinct(F.transform("fields", kind))
+    groups = F.concat(
+        F.array(group(), group(entity)),
+        F.transform(kinds, lambda each: group(entity, each)),
+        F.transform("fields", lambda name: group(entity, kind(name), name)),
+    )
+    keys = log.where(has_uuid()).groupBy(*BY_ROW).agg(F.collect_set("field_name").alias("fields"))
+    return keys.select(F.inline(groups))
+
+
 def _ticket() -> Column:
     """The ``copy``-th lowest of the exponentially distributed tickets that a ``content`` holds for its ``copies``.
 

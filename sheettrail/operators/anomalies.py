@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
+from sheettrail.frames import materialize
 from sheettrail.functions.changes import BY_ROW, CELL, has_identity
 from sheettrail.functions.text import is_filled, is_placeholder, letters_and_numbers
 from sheettrail.operators.archive import snapshot_cells
 from sheettrail.operators.cells import identified_edits
 from sheettrail.operators.skew import lookup, salted_lookup, side_table
-from sheettrail.sources.files import materialize
 
 # A value at most this many edits from the one it replaced may be a slip of the hand.
 SLIP_EDITS = 2

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, LABELS, Entity
+from sheettrail.frames import materialize
 from sheettrail.functions.changes import BY_ROW
 from sheettrail.functions.columns import all_of, by_value, differ, moment, no_text, record
 from sheettrail.functions.documents import document_cells
 from sheettrail.operators import skew
-from sheettrail.sources.files import materialize
 
 # A key whose old and new rows make more pairs than this is kept out of the row-to-row join.
 CROWDED_PAIRS = 1_024
@@ -128,10 +128,12 @@ def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at:
     A new or deleted row gets its entity's marker as field name and its display value as value.
     Differences without an ``entity`` column belong to the only entity given.
     """
-    name = F.col("entity") if "entity" in differences.columns else F.lit(entities[0].name)
+    if "entity" not in differences.columns:
+        differences = differences.withColumn("entity", F.lit(entities[0].name))
+    name, nothing = F.col("entity"), no_text()
 
     def by_entity(choice: Callable[[Entity], Column | str], among: Sequence[Entity] = entities) -> Column:
-        return by_value(name, {entity.name: choice(entity) for entity in among}, no_text())
+        return by_value(name, {entity.name: choice(entity) for entity in among}, nothing)
 
     def label(column: str) -> Column:
         return by_entity(lambda _: F.col(column), [entity for entity in entities if column in entity.labels])
@@ -144,7 +146,7 @@ def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at:
         .otherwise(F.col("field_name"))
     )
     return differences.select(
-        name.alias("entity"),
+        "entity",
         KEY,
         *(label(column).alias(column) for column in LABELS),
         field_name.alias("field_name"),

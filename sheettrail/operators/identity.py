@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNT, ACCOUNTS, CENTER_CODE, CENTERS, KEY
+from sheettrail.frames import materialize, materialize_counting
 from sheettrail.functions.changes import has_identity
 from sheettrail.functions.columns import differ, moment
 from sheettrail.functions.text import is_filled
 from sheettrail.operators.business import account_name_changes
 from sheettrail.operators.skew import lookup
 from sheettrail.operators.snapshots import of_entity
-from sheettrail.sources.files import materialize, materialize_counting
 
 
 def resolve_renames(log: DataFrame, accounts: DataFrame) -> DataFrame:

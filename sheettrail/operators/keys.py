@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, LABELS, Entity
+from sheettrail.frames import metadata_frame
 from sheettrail.functions.changes import BY_CELL, BY_ROW, CELL, ROW, has_identity, has_uuid, is_edit, is_new
 from sheettrail.functions.columns import differ, no_text, quoted, sum_if
 from sheettrail.functions.documents import document_fields, document_row
@@ -27,11 +28,11 @@ def main_keys(mains: Mapping[Entity, DataFrame]) -> DataFrame:
 def join_key_quality(mains: Mapping[Entity, DataFrame], baseline: DataFrame) -> DataFrame:
     """Per entity: null, blank and repeated uuids, and the row pairs that a comparison with ``baseline`` meets."""
     # A row that counts on neither side makes an entity appear even if its tables are empty.
-    names = F.explode(F.lit([entity.name for entity in mains]))
+    placeholders = [(entity.name, None, "neither") for entity in mains]
     sides = (
         main_keys(mains).withColumn("side", F.lit("main")),
         of_entity(baseline, *mains).select(*ROW, F.lit("snapshot")),
-        baseline.sparkSession.range(0, 1, numPartitions=1).select(names, no_text(), F.lit("neither")),
+        metadata_frame(baseline.sparkSession, placeholders, "entity string, uuid string, side string"),
     )
     keys = (
         reduce(DataFrame.union, sides)

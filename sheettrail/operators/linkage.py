@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
+from sheettrail.frames import materialize
 from sheettrail.functions.changes import has_identity, is_deletion, is_new
 from sheettrail.functions.columns import moment, no_text, record
 from sheettrail.functions.text import is_placeholder, letters_and_numbers
 from sheettrail.operators.skew import lookup
 from sheettrail.operators.snapshots import as_table
-from sheettrail.sources.files import materialize
 
 
 class Detail(NamedTuple):

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheettrail.frames import materialize, materialize_counting
 from sheettrail.functions.changes import BY_ROW, ROW, has_identity, is_deletion, is_edit
 from sheettrail.functions.columns import moment, record, seconds_between
-from sheettrail.sources.files import materialize, materialize_counting
 
 _DAY = timedelta(days=1)
 # Every row is taken to be this many days older, so that one edit doesn't make a brand-new row look restless.

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNT, KEY
+from sheettrail.frames import materialize, materialize_counting
 from sheettrail.functions.columns import record
 from sheettrail.functions.text import letters_and_numbers
 from sheettrail.operators.skew import lookup, spread_join
-from sheettrail.sources.files import materialize, materialize_counting
 
 # A bucket is compared outright only while that takes at most this many comparisons per member.
 COMPARISONS_PER_TEXT = 32

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheettrail.frames import materialize
 from sheettrail.functions.columns import all_of
-from sheettrail.sources.files import materialize
 
 # The most that is broadcast on this library's own say-so.
 BROADCAST_ROWS = 100_000

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
+from sheettrail.frames import collect_metadata, metadata_frame
 from sheettrail.functions.columns import ColumnOrName, any_of, by_value, moment
 from sheettrail.functions.documents import document_row, to_document
 from sheettrail.operators.skew import broadcast_if_small, lookup
-from sheettrail.sources.files import collect_metadata, metadata_frame
 
 SNAPSHOT = ("entity", "snapshot_at")
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, ENTITIES, PROSPECTS, SERVICES, Entity
+from sheettrail.frames import empty_frame
 from sheettrail.jobs import loads
 from sheettrail.jobs.setup import copy_tables, create_tables
 from sheettrail.operators import intake
 from sheettrail.plans import DEFAULT_NOW
-from sheettrail.sources.files import empty_frame
 from sheettrail.sources.landing import read_export
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.store import Store

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, ENTITIES, KEY, PROSPECTS, TECH, Entity
+from sheettrail.frames import scratch_folder
 from sheettrail.functions.documents import document_cells
 from sheettrail.jobs import exports, repair, retention
 from sheettrail.jobs.setup import ROLES, adopt_tables, copy_tables
 from sheettrail.operators.feed import message_heads
 from sheettrail.operators.snapshots import as_table, of_entity
 from sheettrail.plans import DEFAULT_NOW
-from sheettrail.sources.files import scratch_folder
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import open_tables

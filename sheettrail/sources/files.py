@@ -1,19 +1,11 @@
-"""Shared storage: small metadata files, scratch folders and written intermediate results."""
+"""Small files and folders on whatever storage Spark can reach."""
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Sequence
 from pathlib import Path
 from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-# The most rows of bookkeeping (one per pull or snapshot) that a job will hold outside Spark.
-METADATA_ROWS = 100_000
+from pyspark.sql import SparkSession
 
 
 class FileSystem:
@@ -59,70 +51,6 @@ class FileSystem:
         self._fs.delete(self._path(path), True)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach: ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may go without, and gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheettrail-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/sheettrail/{purpose}-{uuid4().hex}"
-
-
-def write_counted(rows: DataFrame, path: str, *measures: Column, partition_by: Sequence[str] = ()) -> dict[str, int]:
-    """Write a new Parquet folder; return its ``rows`` and other measures, taken in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
-    return observation.get
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a table in the shared folder, which outlives any executor.
-
-    Unlike a checkpoint, the table tells the optimizer its true size.
-    """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and count in the same pass the rows that meet a condition."""
-    observation = Observation()
-    return materialize(rows.observe(observation, F.count_if(condition).alias("rows"))), observation.get["rows"]
-
-
-def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
-    """Collect bookkeeping rows, refusing to go on if there are far more than bookkeeping explains."""
-    collected = rows.take(METADATA_ROWS + 1)
-    if len(collected) > METADATA_ROWS:
-        raise ValueError(f"More than {METADATA_ROWS} {what}; expire or set aside the old ones first.")
-    return collected
-
-
-def metadata_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """Bookkeeping rows as a DataFrame. Passing them as Arrow needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame that the optimizer knows to have no rows."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
-
-
 def _link_whole(target: Path, content: str, staged: Path) -> bool:
     """``create_whole`` for a mounted folder, where a rename would overwrite the target but a hard link won't."""
     staged.write_bytes(content.encode())

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sheettrail.frames import collect_metadata
 from sheettrail.functions.documents import document_cells, document_fields
 from sheettrail.functions.text import clean_header
-from sheettrail.sources.files import collect_metadata
 from sheettrail.sources.pulls import Pull
 
 FORMATS = ("csv", "json", "parquet")

@@ -11,9 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheettrail.frames import collect_metadata
 from sheettrail.functions.columns import quoted
 from sheettrail.functions.text import BLANK, clean_header, has_data
-from sheettrail.sources.files import collect_metadata
 
 
 @dataclass(frozen=True)

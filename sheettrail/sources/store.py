@@ -17,8 +17,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from sheettrail.frames import empty_frame, scratch_folder, write_counted
 from sheettrail.functions.columns import quoted
-from sheettrail.sources.files import FileSystem, empty_frame, scratch_folder, write_counted
+from sheettrail.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,10 @@ _PUBLISHING = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed the same table in the meantime. Nothing was published; run again."""
+    """Another job changed the same table in the meantime. Nothing was published."""
+
+    def __init__(self, name: str):
+        super().__init__(f"Another job has changed {name} in the meantime; run again.")
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
+from sheettrail.frames import metadata_frame
 from sheettrail.jobs.sync import SyncOptions, finished_runs, sync_entities
 from sheettrail.operators.intake import refusal_reason
 from sheettrail.session import concurrently
-from sheettrail.sources.files import metadata_frame
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull, read_pulls
 from sheettrail.sources.store import Draft, Store

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sheettrail.frames import empty_frame
 from sheettrail.operators.skew import Transform
-from sheettrail.sources.files import empty_frame
 from sheettrail.sources.store import Draft, Store, Table
 
 # When a table has this many parts, the small ones are rewritten as one.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
-from sheettrail.sources.files import metadata_frame
+from sheettrail.frames import metadata_frame
 from sheettrail.sources.ledger import Ledger
 from sheettrail.sources.pulls import Pull
 from sheettrail.sources.store import Store
@@ -81,7 +81,7 @@ def document(at: float, cells: Mapping[str, str | None], entity: str = "tech") -
 
 
 def pull_of(spark: SparkSession, entity: Entity, at: float, header: Sequence[str | None], rows: Iterable) -> Pull:
-    """A pull whose id follows from its time."""
+    """A pull whose id follows from its time. A row is a list of cells, or a text with one cell per character."""
     source = frame(spark, "cells array<string>", [(None if row is None else list(row),) for row in rows])
     return Pull(int(at * 100), entity.name, day(at), tuple(header), source)
 

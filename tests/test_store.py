@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from sheettrail import frames
 from sheettrail.session import concurrently
-from sheettrail.sources import files
+from sheettrail.sources.files import FileSystem
 from sheettrail.sources.store import ConcurrentChange, Part, Store, Table
 from tests.support import bag
 
@@ -68,7 +69,7 @@ def test_writers_of_different_tables_lose_nothing(spark, store):
 
 
 def test_a_file_is_created_only_once(spark, tmp_path):
-    system, path = files.FileSystem(spark, str(tmp_path)), str(tmp_path / "é.json")
+    system, path = FileSystem(spark, str(tmp_path)), str(tmp_path / "é.json")
     assert system.create_whole(path, "first ü", str(tmp_path))
     assert not system.create_whole(path, "second", str(tmp_path))
     assert system.read_text(path) == "first ü"
@@ -114,7 +115,7 @@ def test_a_table_replaced_twice_in_one_draft_leaves_only_its_last_folder(spark,
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    written = files.materialize(spark.range(3))
+    written = frames.materialize(spark.range(3))
     assert written.count() == 3
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())
 
@@ -123,11 +124,11 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        files.shared_folder(session)
+        frames.shared_folder(session)
 
 
 def test_too_much_bookkeeping_is_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(files, "METADATA_ROWS", 5)
-    assert len(files.collect_metadata(spark.range(5), "pulls")) == 5
+    monkeypatch.setattr(frames, "METADATA_ROWS", 5)
+    assert len(frames.collect_metadata(spark.range(5), "pulls")) == 5
     with pytest.raises(ValueError, match="More than 5 pulls"):
-        files.collect_metadata(spark.range(6), "pulls")
+        frames.collect_metadata(spark.range(6), "pulls")
