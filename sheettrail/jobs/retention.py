@@ -88,7 +88,7 @@ def compact_archive(store: Store, archive: DataFrame) -> DataFrame:
         key = [*BY_ROW, "snapshot_at"]
         tables = {
             COMPACT_DOCUMENTS: salted_lookup(archive, entries.select(key), key, "left_semi", nulls_match=True),
-            COMPACT_TIMES: timeline.states().select(*SNAPSHOT).dropna().coalesce(1),
+            COMPACT_TIMES: timeline.states().select(*SNAPSHOT).dropna().hint("rebalance"),
         }
         concurrently(store.spark, lambda name: draft.replace(name, tables[name]), tables)
     return entries

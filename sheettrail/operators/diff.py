@@ -128,15 +128,16 @@ def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at:
     A new or deleted row gets its entity's marker as field name and its display value as value.
     Differences without an ``entity`` column belong to the only entity given.
     """
-    if "entity" not in differences.columns:
-        differences = differences.withColumn("entity", F.lit(entities[0].name))
-    name, nothing = F.col("entity"), no_text()
+    nothing = no_text()
 
-    def by_entity(choice: Callable[[Entity], Column | str], among: Sequence[Entity] = entities) -> Column:
-        return by_value(name, {entity.name: choice(entity) for entity in among}, nothing)
+    def by_entity(choice: Callable[[Entity], Column | str]) -> Column:
+        if "entity" not in differences.columns:
+            return F.lit(choice(entities[0]))
+        return by_value("entity", {entity.name: choice(entity) for entity in entities}, nothing)
 
-    def label(column: str) -> Column:
-        return by_entity(lambda _: F.col(column), [entity for entity in entities if column in entity.labels])
+    def label(name: str) -> Column:
+        value = F.col(name)
+        return by_entity(lambda entity: value if name in entity.labels else nothing).alias(name)
 
     is_new, is_deleted = F.col("kind") == "new", F.col("kind") == "deleted"
     display = by_entity(lambda entity: F.col(entity.display))
@@ -146,9 +147,9 @@ def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at:
         .otherwise(F.col("field_name"))
     )
     return differences.select(
-        "entity",
+        by_entity(lambda entity: entity.name).alias("entity"),
         KEY,
-        *(label(column).alias(column) for column in LABELS),
+        *map(label, LABELS),
         field_name.alias("field_name"),
         F.coalesce("old_value", F.when(is_deleted, display)).alias("old_value"),
         F.coalesce("new_value", F.when(is_new, display)).alias("new_value"),

@@ -78,8 +78,6 @@ def side_table(table: DataFrame) -> DataFrame:
     It comes back ready for broadcast, or, if it is too large for that, from shared storage.
     """
     first_rows = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if first_rows.num_rows == 0:
-        return table.limit(0)
     if first_rows.num_rows > BROADCAST_ROWS or first_rows.nbytes > BROADCAST_BYTES:
         return materialize(table)
     return F.broadcast(table.sparkSession.createDataFrame(first_rows, table.schema))

@@ -101,7 +101,7 @@ def sync_pull_backlog(spark: SparkSession, location: str) -> DataFrame:
     store = adopt_tables(Store.scratch(spark), tables)
     finished_runs(sync_entities(store, {entity: tables.pulls(entity) for entity in ENTITIES}))
     with store.begin() as draft:
-        return draft.replace("run_report", run_report(store).coalesce(1)).drop("refusal")
+        return draft.replace("run_report", run_report(store).hint("rebalance")).drop("refusal")
 
 
 def sync_logging_returning_keys(spark: SparkSession, location: str, entity: Entity = TECH) -> DataFrame:

@@ -63,7 +63,7 @@ def keep_tables_current(
         pulls = _arrived(batch, rows_path, store, entities)
         reports = concurrently(store.spark, lambda entity: _load_newest(Ledger(draft, entity), pulls[entity]), pulls)
         outcomes = [outcome for report in reports for outcome in report]
-        append_batch(draft, PULL_OUTCOMES, metadata_frame(store.spark, outcomes, _OUTCOME_SCHEMA).coalesce(1))
+        append_batch(draft, PULL_OUTCOMES, metadata_frame(store.spark, outcomes, _OUTCOME_SCHEMA).hint("rebalance"))
 
     return run_stream(headers, store, PULL_OUTCOMES, apply, every=every)
 
