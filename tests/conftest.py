@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any step that treats the zoneless times as instants.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

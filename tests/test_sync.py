@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, CENTERS, FUNCTIONS, SERVICES, TECH, Entity
@@ -201,6 +202,18 @@ def test_a_run_publishes_nothing_if_its_table_changes_under_it(store, pull, monk
     assert (stored(store, FUNCTIONS, MAIN, "uuid"), stored(store, FUNCTIONS, ARCHIVE)) == (bag(["z"]), {})
 
 
+def test_tasks_that_fail_halfway_and_are_retried_count_and_store_each_row_once(spark, store):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(30_000, numPartitions=2).select(F.array(F.col("id").cast("string")).alias("cells"))
+    run = sync_pull(store, FUNCTIONS, Pull(1, "functions", day(1), ("uuid",), rows.mapInArrow(flaky, rows.schema)))
+    assert (run.loaded_rows, run.new_rows) == (30_000, 30_000)
+    assert stored(store, FUNCTIONS, MAIN, "uuid") == bag([str(number)] for number in range(30_000))
+
+
 def test_one_entity_failing_leaves_the_others_synced(spark, store, pull):
     unreadable = spark.range(1).select(F.array(F.raise_error("unreadable").cast("string")).alias("cells"))
     pulls = {SERVICES: [Pull(1, "services", day(1), ("uuid",), unreadable)], FUNCTIONS: [pull(1, ["a", "c1", "HR"])]}
