@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import zip_longest
 
@@ -189,18 +189,9 @@ def audit_sample(log: DataFrame, size: int, seed: int = 0) -> DataFrame:
     content = F.xxhash64(F.lit(seed), "entity", *values, F.isnull(KEY), F.isnull("old_value"))
     rows = log.select("entity", kind().alias("kind"), content.alias("content"), F.struct(*values).alias("values"))
     contents = rows.groupBy("content", *stratum).agg(F.count("*").alias("copies"))
-    by_ticket = Window.partitionBy(*stratum).orderBy("ticket", "content")
-    winners = (
-        contents.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .select(*stratum, "content", _ticket().alias("ticket"))
-        .withColumn("draw", F.row_number().over(by_ticket))
-        .where(F.col("draw") <= size)
-        .groupBy(*stratum, "content")
-        .agg(F.count("*").cast("int").alias("draws"))
-        .join(contents.groupBy(*stratum).agg(F.sum("copies").alias("stratum_rows")), stratum)
-    )
+    sizes = contents.groupBy(*stratum).agg(F.sum("copies").alias("stratum_rows"))
     return (
-        rows.join(side_table(winners), ["content", *stratum])
+        rows.join(side_table(_draw(contents, stratum, size).join(sizes, stratum)), ["content", *stratum])
         .groupBy("content", *stratum, "stratum_rows", "draws")
         .agg(F.min("values").alias("values"))
         .select(*stratum, "stratum_rows", F.inline(F.array_repeat("values", "draws")))
@@ -223,17 +214,23 @@ def _groups_of_each_key(log: DataFrame) -> DataFrame:
     return keys.select(F.inline(groups))
 
 
-def _ticket() -> Column:
-    """The ``copy``-th lowest of the exponentially distributed tickets that a ``content`` holds for its ``copies``.
+def _draw(contents: DataFrame, stratum: Sequence[str], size: int) -> DataFrame:
+    """The number of ``draws`` of each ``content`` that holds some of its stratum's ``size`` lowest tickets.
 
-    The gap before the i-th lowest of n such tickets is itself a ticket divided by n - i + 1. So the
-    few that can win are made directly, however many copies there are.
+    Each of a content's ``copies`` has an exponentially distributed ticket. The gap before the i-th
+    lowest of n such tickets is itself a ticket divided by n - i + 1, so the few that can win are
+    made directly, however many copies there are.
     """
 
     def gap(place: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", place), 11) + 1) / 2.0**53
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", place.cast("bigint")), 11) + 1) / 2.0**53
         return -F.ln(uniform) / (F.col("copies") - place + 1)
 
-    copy = F.col("copy")
-    summed = F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda total, place: total + gap(place))
-    return F.when(copy == 1, gap(copy)).otherwise(summed)
+    def lowest(rows: DataFrame, ticket: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket", "content"))
+        return rows.withColumn("ticket", ticket).withColumn("rank", rank).where(F.col("rank") <= size)
+
+    places = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
+    candidates = lowest(contents, gap(F.lit(1))).withColumn("place", places)
+    ticket = F.sum(gap(F.col("place"))).over(Window.partitionBy(*stratum, "content").orderBy("place"))
+    return lowest(candidates, ticket).groupBy(*stratum, "content").agg(F.count("*").cast("int").alias("draws"))

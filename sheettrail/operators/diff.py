@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sheettrail.entities import KEY, LABELS, Entity
 from sheettrail.frames import materialize
 from sheettrail.functions.changes import BY_ROW
-from sheettrail.functions.columns import all_of, by_value, differ, moment, no_text, record
+from sheettrail.functions.columns import all_of, by_value, differ, moment, no_text
 from sheettrail.functions.documents import document_cells
 from sheettrail.operators import skew
 
@@ -42,8 +42,13 @@ class State:
     cells: Callable[[str], Column]
     layout: Hashable
 
-    def where(self, condition: Column) -> State:
-        return replace(self, rows=self.rows.where(condition))
+    def only(self, keys: DataFrame) -> State:
+        """The rows that have one of the given keys, null being a key like any other."""
+        return replace(self, rows=skew.lookup(self.rows, keys, self.keys, "left_semi", nulls_match=True))
+
+    def without(self, keys: DataFrame) -> State:
+        """The rows that ``only`` leaves out."""
+        return replace(self, rows=skew.lookup(self.rows, keys, self.keys, "left_anti", nulls_match=True))
 
 
 def table_state(table: DataFrame, keys: Sequence[str] = (KEY,)) -> State:
@@ -85,36 +90,37 @@ def compare_states(
     Ordinary keys meet in one full outer join, so that each side is shuffled once. Crowded keys
     never enter it: they are compared value by value, at a cost that follows the size of the result.
     """
-    keys = new.keys
-    known = None if known_keys is None else known_keys.select(*keys).distinct()
+    known = None if known_keys is None else known_keys.select(*new.keys).distinct()
     crowded = None if unique else _crowded_keys(old, new)
     if crowded is None or crowded.isEmpty():
-        return _without_known(_compare_by_row(old, new, carry), known)
+        return _compare_by_row(old, new, carry, known)
 
-    old, new = (replace(s, rows=skew.lookup(s.rows, crowded, keys, nulls_match=True)) for s in (old, new))
-    is_shared = F.col("is_shared")
-    ordinary = _compare_by_row(old.where(is_shared.isNull()), new.where(is_shared.isNull()), carry)
-    arrived = _unmatched(new.where(~is_shared), "new", carry)
-    gone = _unmatched(old.where(~is_shared), "deleted", carry)
-    changed = _compare_by_value(old.where(is_shared), new.where(is_shared), carry)
-    if known is not None:
-        arrived = _without_known(arrived, skew.side_table(skew.lookup(known, crowded, keys, "left_semi")))
-    return reduce(DataFrame.unionByName, (_without_known(ordinary, known), arrived, gone, changed))
+    parts = [_compare_by_row(old.without(crowded), new.without(crowded), carry, known)]
+    shared, one_sided = crowded.where("is_shared"), crowded.where(~F.col("is_shared"))
+    if not shared.isEmpty():
+        parts.append(_compare_by_value(old.only(shared), new.only(shared), carry))
+    if not one_sided.isEmpty():
+        arrived = new.only(one_sided)
+        if known is not None:
+            arrived = arrived.without(skew.side_table(skew.lookup(known, one_sided, new.keys, "left_semi")))
+        parts += [_unmatched(arrived, "new", carry), _unmatched(old.only(one_sided), "deleted", carry)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def list_differences(pairs: DataFrame, keep: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Spell out rows of a ``kind`` and two maps of cells, ``old`` and ``new``, as ``compare_states`` does."""
-    old, new, kind = F.col("old"), F.col("new"), F.col("kind")
-    names = F.map_keys(old)
-    # Looking a field up means searching the map, which fields in the same order make needless.
-    looked_up = F.transform(names, lambda name: new[name])
-    new_values = F.when(names == F.map_keys(new), F.map_values(new)).otherwise(looked_up)
-    cells = F.arrays_zip(names.alias("field_name"), F.map_values(old).alias("old_value"), new_values.alias("new_value"))
-    changed = F.filter(cells, lambda cell: differ(cell["old_value"], cell["new_value"]))
-    # A new or deleted row is one difference, with neither field nor values.
-    differences = F.when(kind == "changed", changed).otherwise(F.array(F.lit(None)))
-    shown = F.when(kind == "deleted", old).otherwise(new)
-    return pairs.select(*keep, "kind", *_carried(shown, carry), F.inline(differences))
+    """Spell out rows of a ``kind`` and two maps of cells, ``old`` and ``new``, as ``compare_states`` does.
+
+    Exploding and filtering fuse into one generated loop, so cells that agree never become rows.
+    """
+    old, new, is_changed = F.col("old"), F.col("new"), F.col("kind") == "changed"
+    shown = F.when(F.col("kind") == "deleted", old).otherwise(new)
+    return (
+        # A new or deleted row is one difference, with neither field nor values.
+        pairs.select("*", F.explode_outer(F.when(is_changed, old)).alias("field_name", "old_value"))
+        .withColumn("new_value", new[F.col("field_name")])
+        .where(~is_changed | differ("old_value", "new_value"))
+        .select(*keep, "kind", *_carried(shown, carry), *DIFFERENCE)
+    )
 
 
 def logged_fields(entities: Sequence[Entity]) -> list[str]:
@@ -190,9 +196,14 @@ def _crowded_keys(old: State, new: State) -> DataFrame:
     )
 
 
-def _compare_by_row(old: State, new: State, carry: Sequence[str]) -> DataFrame:
+def _compare_by_row(old: State, new: State, carry: Sequence[str], known: DataFrame | None) -> DataFrame:
+    """Pair the rows of each key. The known keys are joined first, so that all three inputs share one partitioning."""
     old_rows, new_rows = old.rows.withColumnRenamed("content", "old"), new.rows.withColumnRenamed("content", "new")
-    pairs = old_rows.join(new_rows, list(new.keys), "full")
+    if known is None:
+        pairs = old_rows.join(new_rows, list(new.keys), "full")
+    else:
+        new_rows = new_rows.join(known.withColumn("is_known", F.lit(True)), list(new.keys), "left")
+        pairs = old_rows.join(new_rows, list(new.keys), "full").where(F.isnotnull("old") | F.isnull("is_known"))
     if old.layout == new.layout:
         # Most rows are untouched; these are dropped before any of their cells is looked at.
         pairs = pairs.where(differ("old", "new"))
@@ -214,12 +225,11 @@ def _compare_by_value(old: State, new: State, carry: Sequence[str]) -> DataFrame
     )
     old_fields = skew.side_table(old_values.groupBy(*keys).agg(F.collect_set("field_name").alias("fields")))
     distinct_rows = new.rows.groupBy(*keys, "content").count()
-    compared = F.transform("fields", lambda name: record(field_name=name, new_value=cells[name]))
     new_values = materialize(
         skew.lookup(distinct_rows, old_fields, keys, "inner")
         .withColumn("cells", new.cells("content"))
-        .select(*keys, *_carried(cells, carry), "count", F.inline(compared))
-        .groupBy(*keys, *carry, "field_name", "new_value")
+        .withColumn("field_name", F.explode("fields"))
+        .groupBy(*keys, *_carried(cells, carry), "field_name", cells[F.col("field_name")].alias("new_value"))
         .agg(F.sum("count").alias("new_rows"))
     )
     copies = F.col("old_rows") * F.col("new_rows")
@@ -239,9 +249,3 @@ def _unmatched(state: State, kind: str, carry: Sequence[str]) -> DataFrame:
         *_carried(F.col("cells"), carry),
         *(no_text().alias(column) for column in DIFFERENCE),
     )
-
-
-def _without_known(differences: DataFrame, known: DataFrame | None) -> DataFrame:
-    if known is None:
-        return differences
-    return skew.lookup(differences, known.withColumn("kind", F.lit("new")), [*known.columns, "kind"], "left_anti")

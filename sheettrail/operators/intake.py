@@ -150,13 +150,13 @@ def preview_changes(mains: Mapping[Entity, DataFrame], pulls: Mapping[Entity, Pu
     ``cleared_count`` counts cells that lose their value, the mark of a missing or half-pasted
     column. A pull that would be refused makes no difference.
     """
-    new = dict(mains)
+    old = {entity: table.limit(0) for entity, table in mains.items()}
+    new = dict(old)
     for entity, pull in pulls.items():
         if not refusal_reason(pull, entity, mains[entity].columns):
-            new[entity] = pull.as_table(mains[entity].columns)
-    is_loaded = F.col("entity").isin([entity.name for entity in mains if new[entity] is not mains[entity]])
+            old[entity], new[entity] = mains[entity], pull.as_table(mains[entity].columns)
     return (
-        compare_states(tables_state(mains).where(is_loaded), tables_state(new).where(is_loaded))
+        compare_states(tables_state(old), tables_state(new))
         .groupBy("entity", "kind", "field_name")
         .agg(
             F.count("*").alias("change_count"),

@@ -107,11 +107,13 @@ def unlogged_added_fields(mains: Mapping[Entity, DataFrame], baseline: DataFrame
         .agg(F.collect_list("field_name").alias("fields"))
     )
     state = tables_state(mains)
-    missed = F.map_filter(
-        state.cells("content"), lambda name, value: value.isNotNull() & F.array_contains("fields", name)
+    return (
+        salted_lookup(state.rows, unlogged, BY_ROW, "inner")
+        .withColumn("cells", state.cells("content"))
+        .withColumn("field_name", F.explode("fields"))
+        .select(*CELL, F.col("cells")[F.col("field_name")].alias("new_value"))
+        .where(F.isnotnull("new_value"))
     )
-    rows = salted_lookup(state.rows, unlogged, BY_ROW, "inner")
-    return rows.select(*ROW, F.explode(missed).alias("field_name", "new_value"))
 
 
 def count_whole_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheettrail.frames import materialize
 from sheettrail.functions.columns import all_of
 
-# The most that is broadcast on this library's own say-so.
+# No table beyond these bounds is marked for broadcast.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 # A key with more rows than this is crowded: its rows are never gathered in one task.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheettrail.operators import diff, skew
 from sheettrail.operators.diff import compare_states, snapshot_state, table_state
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 COLUMNS = ("uuid", "label", "a.b é")
 SCHEMA = "uuid string, label string, `a.b é` string"
@@ -57,6 +57,14 @@ def test_the_result_is_the_same_whichever_keys_count_as_crowded(spark, monkeypat
     )
 
 
+def test_both_states_and_the_known_keys_are_each_shuffled_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old, new, known = (spark.range(size).select(F.col("id").cast("string").alias("uuid")) for size in (50, 70, 60))
+    differences = compare_states(table_state(old), table_state(new), known_keys=known)
+    assert final_plan(differences).count("Exchange") == 3
+    assert bag(differences, "kind") == {("new",): 10}
+
+
 def test_a_third_of_all_rows_under_one_key_are_not_paired(spark):
     """Row by row these would be ten billion pairs. One edited copy differs from each old one."""
     uuid = F.when(F.col("id") < 100_000, "nan").otherwise(F.col("id").cast("string")).alias("uuid")
