@@ -6,10 +6,12 @@ from itertools import combinations, pairwise
 import pytest
 
 from sheettrail.entities import ACCOUNT, PROSPECTS
+from sheettrail.functions.changes import has_identity
 from sheettrail.operators import identity
 from sheettrail.operators.linkage import reentered_prospects
 from sheettrail.operators.similarity import similar_texts
-from tests.support import bag, document, edit, frame, table_of
+from sheettrail.sources.tables import Tables
+from tests.support import bag, document, edit, frame, sample_folder, table_of
 
 
 def edit_distance(one, other):
@@ -86,6 +88,27 @@ def test_people_are_recognised_despite_a_new_name_employer_or_spelling(spark):
     assert links(spark, before, after) == {uuid: f"{uuid} 2" for uuid in ("married", "moved", "respelled", "nameless")}
 
 
+def test_sample_prospects_entered_again_under_new_uuids_are_mostly_found(spark):
+    """Of every five people one changes job, one name and one city, one leaves for good and one is a newcomer."""
+    current = Tables(spark, sample_folder("sf0.01")).main(PROSPECTS).where(has_identity())
+    people = list({row.uuid: row.asDict() for row in current.collect()}.values())
+    before, after = [], []
+    for number, (old, other) in enumerate(zip(people, random.Random(1).sample(people, len(people)))):
+        job = {name: other[name] for name in (ACCOUNT, "center_name", "prospect_title")} | {"prospect_email": None}
+        surname = other["prospect_last_name"]
+        name = {"prospect_last_name": surname, "prospect_full_name": f"{old['prospect_first_name']} {surname}"}
+        changes = [job, name, {"prospect_city": other["prospect_city"]}, {}, {}][number % 5]
+        if number % 5 != 4:
+            before.append(old)
+        if number % 5 != 3:
+            after.append(old | changes | {"uuid": f"{old['uuid']} again"})
+
+    found = links(spark, before, after)
+    right = sum(new == f"{old} again" for old, new in found.items())
+    assert right >= 0.97 * len(found)
+    assert right >= 0.9 * len(people) * 3 / 5
+
+
 def test_people_known_only_from_the_log_are_linked_forwards_in_time(spark):
     labels = {ACCOUNT: "Acme", "prospect_full_name": "Ana Old"}
     log = []
