@@ -39,9 +39,9 @@ def stream_current_tables(spark: SparkSession, folder: str, store_root: str = ""
 
 def stream_change_counts(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:
     """Keep daily counts of changes per entity and kind, in which late rows count toward their own day."""
-    store = _store(spark, store_root)
-    summaries.follow_daily_counts(_arriving_log(spark, folder), store)
-    return summaries.daily_counts(store)
+    store, counts = _store(spark, store_root), summaries.daily_counts()
+    counts.follow(_arriving_log(spark, folder), store)
+    return counts.read(store)
 
 
 def stream_latest_cells(spark: SparkSession, folder: str, store_root: str = "") -> DataFrame:

@@ -31,13 +31,7 @@ def arriving(spark: SparkSession, path: str, schema: str, batch_bytes: int = BAT
 
 
 def run_stream(
-    source: DataFrame,
-    store: Store,
-    name: str,
-    apply: Callable[[DataFrame, Draft], None],
-    *,
-    every: str | None = None,
-    output_mode: str = "append",
+    source: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, Draft], None], every: str | None = None
 ) -> StreamingQuery:
     """Feed each batch to ``apply`` and publish its draft together with the batch's number.
 
@@ -48,21 +42,16 @@ def run_stream(
     progress = f"streams/{name}"
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        draft = store.begin()
-        last = draft.note(progress)
-        if last is not None and batch_id < last:
-            raise RuntimeError(f"The checkpoint of {name} is behind its tables; was it removed?")
-        if batch_id == last:
-            # A stateful query only saves its state if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply(batch, draft)
-        draft.set_note(progress, batch_id)
-        draft.publish()
+        with store.begin() as draft:
+            last = draft.note(progress)
+            if last is not None and batch_id < last:
+                raise RuntimeError(f"The checkpoint of {name} is behind its tables; was it removed?")
+            if batch_id != last:
+                apply(batch, draft)
+                draft.set_note(progress, batch_id)
 
     query = (
         source.writeStream.foreachBatch(publish_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -1,7 +1,7 @@
 """Tables that follow the log or the archive. Rows may come in any order and however late.
 
-No watermark applies, since nothing may be dropped. State that stays small is left to Spark's
-state store; state that grows with the keys lives in stored tables.
+Since nothing may be dropped, no watermark could ever clear Spark's state store. The state is
+therefore the stored table itself, which a batch adds to without reading it.
 """
 
 from __future__ import annotations
@@ -10,42 +10,30 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sheettrail import schemas
 from sheettrail.entities import KEY
 from sheettrail.functions.changes import BY_CELL, BY_ROW, CELL, ROW, day, has_uuid, is_deletion, is_edit, kind
 from sheettrail.functions.text import is_blank
-from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import MergedTable, run_stream
+from sheettrail.sources.store import Store
+from sheettrail.streaming.runner import MergedTable
 
-DAILY_COUNTS = "daily_counts"
 
-_DAILY_SCHEMA = (
-    "day date, entity string, kind string, change_count bigint, blank_key_count bigint, last_changed_at timestamp_ntz"
-)
+def daily_counts() -> MergedTable:
+    """The number of log rows per day, entity and kind, with how many of them lack a real uuid."""
 
+    def combine(counts: DataFrame) -> DataFrame:
+        folds = {"change_count": F.sum, "blank_key_count": F.sum, "last_changed_at": F.max}
+        return counts.groupBy("day", "entity", "kind").agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
-def follow_daily_counts(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the number of log rows per day, entity and kind current.
-
-    The table gains a few rows per day, so each batch writes it whole.
-    """
-    counts = log.groupBy(day().alias("day"), "entity", kind().alias("kind")).agg(
-        F.count("*").alias("change_count"),
-        F.count_if(is_blank(KEY)).alias("blank_key_count"),
-        F.max("changed_at").alias("last_changed_at"),
-    )
-
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.replace(DAILY_COUNTS, batch.hint("rebalance"))
-
-    return run_stream(counts, store, DAILY_COUNTS, apply, every=every, output_mode="complete")
-
+    def summarize(log: DataFrame) -> DataFrame:
+        return log.groupBy(day().alias("day"), "entity", kind().alias("kind")).agg(
+            F.count("*").alias("change_count"),
+            F.count_if(is_blank(KEY)).alias("blank_key_count"),
+            F.max("changed_at").alias("last_changed_at"),
+        )
 
-def daily_counts(store: Store) -> DataFrame:
-    """The table that ``follow_daily_counts`` keeps."""
-    return store.read(DAILY_COUNTS, _DAILY_SCHEMA)
+    return MergedTable("daily_counts", schemas.LOG, summarize, combine)
 
 
 def latest_cells() -> MergedTable:

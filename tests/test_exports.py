@@ -58,12 +58,12 @@ def test_tables_per_entity_can_be_copied_back_into_a_store(spark, store, tables_
 
 
 def test_a_stream_gets_each_published_run_once_and_no_unfinished_one(spark, store, tmp_path):
-    outbox = str(tmp_path / "outbox")
+    outbox, counts = str(tmp_path / "outbox"), summaries.daily_counts()
 
     def deliver_and_count():
         runs = exports.deliver_log(StoreTables(store), outbox)
-        summaries.follow_daily_counts(arriving(spark, outbox, schemas.LOG), store)
-        return runs, summaries.daily_counts(store).agg(F.sum("change_count")).first()[0]
+        counts.follow(arriving(spark, outbox, schemas.LOG), store)
+        return runs, counts.read(store).agg(F.sum("change_count")).first()[0]
 
     second = pull_of(spark, FUNCTIONS, 2, ["uuid"], "abcde")
     sync_pull(store, FUNCTIONS, pull_of(spark, FUNCTIONS, 1, ["uuid"], "ab"))

@@ -22,7 +22,7 @@ SESSIONS = summaries.edit_sessions(timedelta(days=10))
 
 # Per statement: the table that arrives, how to follow it, and how to read the result.
 ROW_STREAMS = {
-    "STREAM_CHANGE_COUNTS": ("change_log", summaries.follow_daily_counts, summaries.daily_counts),
+    "STREAM_CHANGE_COUNTS": ("change_log", summaries.daily_counts().follow, summaries.daily_counts().read),
     "STREAM_LATEST_CELLS": ("change_log", summaries.latest_cells().follow, summaries.latest_cells().read),
     "STREAM_EDIT_SESSIONS": ("change_log", SESSIONS.follow, SESSIONS.read),
     "STREAM_KEY_REGISTRY": ("main_history", summaries.key_registry().follow, summaries.registered_keys),
@@ -143,3 +143,17 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, store, tmp_pa
     SESSIONS.follow(arriving(spark, str(tmp_path / "in[box]"), schemas.LOG, batch_bytes=1), store)
     assert len(store.begin().table(SESSIONS.name).parts) == 3
     assert bag(SESSIONS.read(store), "started_at", "ended_at", "change_count") == bag([(day(0), day(16), 3)])
+
+
+def test_a_running_query_takes_in_files_as_they_come(spark, store, tmp_path):
+    counts, inbox = summaries.daily_counts(), tmp_path / "inbox"
+    inbox.mkdir()
+    query = counts.follow(arriving(spark, str(inbox), schemas.LOG), store, every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            write_table(tmp_path / "whole.parquet", "change_log", [edit("a", "f", "x", "y", 1)])
+            (tmp_path / "whole.parquet").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert counts.read(store).first().change_count == number
+    finally:
+        query.stop()
