@@ -173,9 +173,12 @@ def detect_changes(
     known_keys: DataFrame | None = None,
     unique: bool = False,
 ) -> DataFrame:
-    """The log rows that take the old state of one entity, or of several, to the new one."""
+    """The log rows that take the old state of one entity, or of several, to the new one.
+
+    They are usually far fewer than the rows compared, and are rebalanced so as not to make a tiny file per task.
+    """
     differences = compare_states(old, new, carry=logged_fields(entities), known_keys=known_keys, unique=unique)
-    return as_log_rows(differences, entities, moment(changed_at))
+    return as_log_rows(differences, entities, moment(changed_at)).hint("rebalance")
 
 
 def _carried(cells: Column, carry: Sequence[str]) -> list[Column]:

@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 # The entries of the sections "tables" and "notes", by name.
 Manifest = dict[str, dict[str, Any]]
 
+MANIFESTS = "manifests"
+
 _PUBLISHING = threading.Lock()
 
 
@@ -145,7 +147,7 @@ class Store:
                             raise ConcurrentChange(name)
                 content = json.dumps({section: self._manifest[section] | changes[section] for section in changes})
                 if self.is_new:
-                    self._files.make_folder(f"{self.root}/manifests")
+                    self._files.make_folder(f"{self.root}/{MANIFESTS}")
                 target = self._manifest_path(self._number + 1)
                 if self._files.create_whole(target, content, staging_folder=self.root):
                     self._number, self._manifest = self._number + 1, json.loads(content)
@@ -166,7 +168,7 @@ class Store:
         return json.loads(self._files.read_text(self._manifest_path(number)))
 
     def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/manifests/{number:010d}.json"
+        return f"{self.root}/{MANIFESTS}/{number:010d}.json"
 
 
 class Draft:

@@ -14,7 +14,7 @@ from sheettrail.operators.snapshots import of_entity
 from sheettrail.sources.files import FileSystem
 from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger, open_ledgers, read_together, role_schema
 from sheettrail.sources.pulls import Pull, read_pulls
-from sheettrail.sources.store import Part, Store, Table
+from sheettrail.sources.store import MANIFESTS, Part, Store, Table
 
 PULL_HEADERS, PULL_ROWS = "sheet_pulls", "sheet_rows"
 UNIFIED = {ARCHIVE: "main_history", LOG: "change_log"}
@@ -130,7 +130,8 @@ class StoreTables(Tables):
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables at a location, whether it is a store or a folder of either layout."""
     files = FileSystem(spark, location)
+    if files.exists(f"{location}/{MANIFESTS}"):
+        return StoreTables(Store(spark, location))
     if files.exists(f"{location}/{entity_table_name(ENTITIES[0], ARCHIVE)}.parquet"):
         return EntityTables(spark, location)
-    store = Store(spark, location)
-    return Tables(spark, location) if store.is_new else StoreTables(store)
+    return Tables(spark, location)
