@@ -20,6 +20,9 @@ from sheettrail.operators.skew import lookup, salted_lookup, side_table
 
 # A value at most this many edits from the one it replaced may be a slip of the hand.
 SLIP_EDITS = 2
+# A longer value is prose, where a changed letter is an ordinary edit and only changed formatting is a slip.
+# That also spares it the edit distance, whose cost grows with the square of the length.
+PROSE_LENGTH = 200
 # Evidence of this many bits is enough to name it as the reason.
 TELLING_BITS = 2
 # A stray space or capital is as surprising as a typing error, but does far less harm.
@@ -38,8 +41,7 @@ def score_changes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     those are rare, and a value that belongs to another field, the ``likely_field``: because it is
     at home there, or because it left that field of the same row in the same run.
     """
-    is_slip = is_filled("old_value") & (F.levenshtein("old_value", "new_value", SLIP_EDITS) >= 0)
-    edits = materialize(identified_edits(log).where(is_filled("new_value")).withColumn("is_slip", is_slip))
+    edits = materialize(identified_edits(log).where(is_filled("new_value")).withColumn("is_slip", _is_slip()))
     values = _value_evidence(_holders(edits, snapshots))
     rows = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
     rows = salted_lookup(rows, values.withColumnRenamed("value", "new_value"), ["new_value", *_FIELD], "inner")
@@ -62,6 +64,15 @@ def most_suspicious(scored: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _is_reformatted() -> Column:
+    return letters_and_numbers("old_value") == letters_and_numbers("new_value")
+
+
+def _is_slip() -> Column:
+    is_near = F.levenshtein("old_value", "new_value", SLIP_EDITS) >= 0
+    return is_filled("old_value") & F.when(F.length("new_value") > PROSE_LENGTH, _is_reformatted()).otherwise(is_near)
+
+
 def _verdicts(rows: DataFrame) -> DataFrame:
     # A respelling towards the commoner form is a correction.
     worsens = (F.col("holders") <= F.col("old.holders")) & (F.col("shape_bits") >= F.col("old.shape_bits"))
@@ -75,7 +86,7 @@ def _verdicts(rows: DataFrame) -> DataFrame:
         F.when(~(is_shifted | is_rare | is_slip & (F.col("holders") == 1)), "ordinary")
         .when(is_placeholder("new_value"), "placeholder")
         .when(is_shifted, "shifted_column")
-        .when(letters_and_numbers("old_value") == letters_and_numbers("new_value"), "stray_formatting")
+        .when(_is_reformatted(), "stray_formatting")
         .when(is_slip, "typing_error")
         .when(F.col("shape_bits") >= TELLING_BITS, "unusual_format")
         .otherwise("unusual_value")

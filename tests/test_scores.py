@@ -55,6 +55,7 @@ def test_planted_errors_reach_the_review_list_with_their_reason(spark, sample):
     planted = {
         "typo": ("prospect_department", "Finance", "Finacne"),
         "space": ("prospect_department", "Finance", "Fin ance"),
+        "prose": ("prospect_title", "Long " * 60_000 + "story", "Long " * 60_000 + "story\n"),
         "pasted": ("prospect_level", "Director", "Engineering"),
         "garbled": ("prospect_country", "nan", "12/(7)"),
         "routine": ("prospect_department", "Finance", "Engineering"),
@@ -70,6 +71,7 @@ def test_planted_errors_reach_the_review_list_with_their_reason(spark, sample):
         [
             ("typo", "typing_error", None),
             ("space", "stray_formatting", None),
+            ("prose", "stray_formatting", None),
             ("pasted", "shifted_column", "prospect_department"),
             ("garbled", "unusual_format", None),
             ("swap", "shifted_column", "prospect_first_name"),
