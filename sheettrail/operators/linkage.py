@@ -104,10 +104,14 @@ def _people(sightings: DataFrame) -> DataFrame:
     Details are reduced to lower-case letters and numbers; ``shown`` is the name as it was typed.
     """
     seen_at = F.col("seen_at")
-    known_at = {name: F.when(~is_placeholder(detail.column), seen_at) for name, detail in DETAILS.items()}
-
-    def details(pick: Callable[[str, Column], Column]) -> Column:
-        typed = {name: pick(detail.column, known_at[name]) for name, detail in DETAILS.items()}
+    # Among sightings of the same moment the value decides, so that the order of rows doesn't.
+    known = {
+        name: F.when(~is_placeholder(detail.column), record(at=seen_at, value=detail.column))
+        for name, detail in DETAILS.items()
+    }
+
+    def details(pick: Callable[[Column], Column]) -> Column:
+        typed = {name: pick(sighting)["value"] for name, sighting in known.items()}
         plain = {name: F.nullif(letters_and_numbers(value), F.lit("")) for name, value in typed.items()}
         plain["name"] = F.coalesce(plain["name"], F.concat(plain["first_name"], plain["last_name"]))
         return record(**plain, shown=typed["name"])
@@ -115,8 +119,8 @@ def _people(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(KEY).agg(
         F.min(seen_at).alias("first_seen"),
         (F.max(seen_at) + _TICK).alias("last_seen"),
-        details(F.min_by).alias("earliest"),
-        details(F.max_by).alias("latest"),
+        details(F.min).alias("earliest"),
+        details(F.max).alias("latest"),
     )
 
 

@@ -118,6 +118,12 @@ def test_people_known_only_from_the_log_are_linked_forwards_in_time(spark):
     assert links(spark, [], [], log) == {"first": "second", "second": "third"}
 
 
+def test_rows_that_share_a_uuid_give_the_same_link_in_any_order(spark):
+    before = [person("shared", "Ana Old"), person("shared", "Bo Lind")]
+    after = [person("ana", "Ana Old"), person("bo", "Bo Lind")]
+    assert links(spark, before, after) == links(spark, before[::-1], after) != {}
+
+
 def test_a_name_that_many_share_links_only_those_with_more_in_common(spark):
     def crowd(side):
         return [person(f"{side}{n}", "Jo Smith", email=f"{n}@acme.example" if n < 40 else "nan") for n in range(3_000)]
