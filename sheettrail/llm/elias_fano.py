@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # The number of values, the bytes of the unary part, and the low bits per value.
-HEADER = struct.Struct("<IIB")
+HEADER = "<IIB"
 SAMPLE_EVERY = 128
 SAMPLE = np.dtype("<u4")
 
@@ -45,15 +45,15 @@ class EliasFano:
     @classmethod
     def from_bytes(cls, data: bytes) -> EliasFano:
         """The sequence that ``to_bytes`` wrote."""
-        count, high_bytes, low_bits = HEADER.unpack_from(data)
+        count, high_bytes, low_bits = struct.unpack_from(HEADER, data)
         low_bytes = (count * low_bits + 7) // 8
-        body = np.frombuffer(data, np.uint8, offset=HEADER.size)
+        body = np.frombuffer(data, np.uint8, offset=struct.calcsize(HEADER))
         lows, highs, samples = np.split(body, [low_bytes, low_bytes + high_bytes])
         return cls(count, low_bits, lows, highs, samples.view(SAMPLE))
 
     def to_bytes(self) -> bytes:
         """The header, the low bits, the high bits and the samples."""
-        header = HEADER.pack(self.count, len(self.highs), self.low_bits)
+        header = struct.pack(HEADER, self.count, len(self.highs), self.low_bits)
         return b"".join([header, self.lows.tobytes(), self.highs.tobytes(), self.samples.tobytes()])
 
     def __len__(self) -> int:

@@ -31,7 +31,8 @@ from sheettrail.sources.files import FileSystem
 
 MAGIC = b"TOKEF1"
 # The magic, the bytes per id, the first document id, and the bytes of the two coded sequences.
-HEADER = struct.Struct("<6sHqII")
+HEADER = "<6sHqII"
+HEADER_BYTES = struct.calcsize(HEADER)
 SHARDS = "part bigint, file string, first_doc_id bigint, last_doc_id bigint, n_tokens bigint, crc32 bigint"
 REMEMBERED_WORDS = 800_000
 
@@ -84,13 +85,14 @@ class TokenShard:
     """One open shard. Only its coded index is held; a document's ids are read when they are asked for."""
 
     def __init__(self, file: pa.NativeFile):
-        magic, id_bytes, self._first_doc_id, ids_size, bounds_size = HEADER.unpack(file.read_at(HEADER.size, 0))
+        header = struct.unpack(HEADER, file.read_at(HEADER_BYTES, 0))
+        magic, id_bytes, self._first_doc_id, ids_size, bounds_size = header
         if magic != MAGIC:
             raise ValueError("This is not a token shard")
         self._file, self._id_type = file, np.dtype(f"<u{id_bytes}")
-        self._doc_ids = EliasFano.from_bytes(file.read_at(ids_size, HEADER.size))
-        self._bounds = EliasFano.from_bytes(file.read_at(bounds_size, HEADER.size + ids_size))
-        self._tokens_at = HEADER.size + ids_size + bounds_size
+        self._doc_ids = EliasFano.from_bytes(file.read_at(ids_size, HEADER_BYTES))
+        self._bounds = EliasFano.from_bytes(file.read_at(bounds_size, HEADER_BYTES + ids_size))
+        self._tokens_at = HEADER_BYTES + ids_size + bounds_size
 
     def __len__(self) -> int:
         return len(self._doc_ids)
@@ -162,7 +164,7 @@ def _write_shards(
         part = doc_ids[0] if part is None else part
         bounds = np.cumsum([0, *map(len, tokens)]) // width
         index = [EliasFano.of(values).to_bytes() for values in ([doc_id - doc_ids[0] for doc_id in doc_ids], bounds)]
-        content = b"".join([HEADER.pack(MAGIC, width, doc_ids[0], *map(len, index)), *index, *tokens])
+        content = b"".join([struct.pack(HEADER, MAGIC, width, doc_ids[0], *map(len, index)), *index, *tokens])
         name = f"from-{doc_ids[0]}-{uuid4().hex}.tok"
         with storage.open_output_stream(f"{path}/{name}") as file:
             file.write(content)
