@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.llm.batches import matrix
-from sheettrail.llm.steps import ROW_BITS, Keep, hash_sample, shuffle_partitions
+from sheettrail.llm.steps import Keep, hash_sample, shuffle_partitions
+from sheettrail.operators.ordering import ROW_BITS
 from sheettrail.operators.skew import lookup
 
 # Stands after the end of a string, and sorts before every symbol and rank.
@@ -73,7 +74,7 @@ def _with_sample_ranks(strings: DataFrame, depth: int, keep: Keep) -> DataFrame:
     named = lookup(sample, names, TRIPLE, "inner").selectExpr("2 * string + at % 3 - 1 AS string", "at", "name")
     ranks = suffix_ranks(keep(_gathered(named, "name", "symbols")), ceil(depth / 3), keep)
     unfolded = ranks.selectExpr("string div 2 AS string", "3 * at + 1 + string % 2 AS at", "rank")
-    return keep(strings.join(_gathered(unfolded, "rank", "ranks"), "string"))
+    return keep(strings.join(_gathered(unfolded, "rank", "ranks"), "string", "left"))
 
 
 def _sample_rank(step: int) -> Column:
