@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.functions.columns import sum_if
-from sheettrail.llm.steps import Keep, numbered, one_per_id, settle, workspace
+from sheettrail.llm.steps import Keep, one_per_id, settle, workspace
+from sheettrail.operators.ordering import numbered
 from sheettrail.operators.skew import broadcast_if_small, lookup
 
 WORD = r"[^\x20\x09-\x0D]+"

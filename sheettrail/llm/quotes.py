@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sheettrail.functions.columns import record
-from sheettrail.llm.steps import Keep, numbered, settle, workspace
+from sheettrail.llm.steps import Keep, settle, workspace
+from sheettrail.operators.ordering import numbered
 from sheettrail.operators.skew import lookup
 
 QUOTE_MARKS = r"^[ \t>]*>[ \t]?"
