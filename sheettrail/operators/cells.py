@@ -18,7 +18,7 @@ from sheettrail.functions.changes import BY_CELL, BY_ROW, CELL, has_identity, ha
 from sheettrail.functions.columns import differ, moment, no_text, record, seconds_between
 from sheettrail.functions.text import is_blank
 from sheettrail.operators.diff import table_state
-from sheettrail.operators.skew import lookup, per_key, side_table
+from sheettrail.operators.skew import per_key, side_lookup
 from sheettrail.operators.snapshots import of_entity
 
 _SPACING = r"[ \t\n\r\xa0]"
@@ -40,7 +40,7 @@ def cell_timeline(log: DataFrame) -> DataFrame:
 
     def through_runs(edits: DataFrame) -> DataFrame:
         run = [*BY_CELL, "changed_at"]
-        return lookup(edits, side_table(_with_neighbours(edits.select(*run).distinct())), run, "inner")
+        return side_lookup(edits, _with_neighbours(edits.select(*run).distinct()), run, "inner")
 
     edits = log.where(has_uuid() & is_edit()).select(*CELL, "old_value", "new_value", "changed_at")
     return per_key(edits, BY_ROW, _with_neighbours, if_crowded=through_runs).select(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.frames import materialize
+from sheettrail.frames import scratch_folder, write_counted
 from sheettrail.functions.columns import all_of
 
 # No table beyond these bounds is marked for broadcast.
@@ -75,12 +75,17 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
 def side_table(table: DataFrame) -> DataFrame:
     """Compute, for use in joins, a narrow table that is costly to find but nearly always tiny.
 
-    It comes back ready for broadcast, or, if it is too large for that, from shared storage.
+    It is written once, to shared storage, and comes back marked for broadcast unless it is too large for that.
     """
-    first_rows = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if first_rows.num_rows > BROADCAST_ROWS or first_rows.nbytes > BROADCAST_BYTES:
-        return materialize(table)
-    return F.broadcast(table.sparkSession.createDataFrame(first_rows, table.schema))
+    return _stored(table)[0]
+
+
+def side_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a ``side_table``: by broadcast if that is small, and with their hot keys salted otherwise."""
+    stored, is_small = _stored(table)
+    return (lookup if is_small else salted_lookup)(rows, stored, keys, how, nulls_match=nulls_match)
 
 
 def per_key(
@@ -146,6 +151,17 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = COPIES_PER_CHUNK
     return _spread(chunks, chunks.columns).withColumn("copy", F.explode(numbers)).drop(copies, "first_copy", "copy")
 
 
+def _stored(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table as written, and whether the rows and bytes counted meanwhile let it be marked for broadcast."""
+    path = scratch_folder(table.sparkSession, "side")
+    size = write_counted(table, path, F.sum(F.octet_length(F.struct("*").cast("string"))).alias("bytes"))
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    if not size["rows"]:
+        return stored.limit(0), True
+    is_small = size["rows"] <= BROADCAST_ROWS and size["bytes"] <= BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored, is_small
+
+
 def _crowded_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
     return side_table(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > most_rows))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sheettrail.operators import skew
+from sheettrail.operators.ordering import numbered
 from tests.support import bag, final_plan, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -62,6 +63,18 @@ def test_salted_lookup_splits_exact_copies_without_adaptive_execution(spark, set
     assert largest_share(skew.salted_lookup(rows, rows.distinct(), ["key"], "inner")) < 0.12
 
 
+def test_a_side_table_too_large_to_broadcast_is_joined_with_salt(spark, settings, monkeypatch):
+    settings(NO_BROADCAST | {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    rows = skewed(spark, 900_000).select("key")
+    assert largest_share(skew.side_lookup(rows, rows.distinct(), ["key"], "inner")) < 0.12
+
+
+def test_rows_are_numbered_across_partitions(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"})
+    assert bag(numbered(spark.range(1000), [F.desc("id")], "number")) == bag((n, 999 - n) for n in range(1000))
+
+
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (11, False)])
 @pytest.mark.parametrize("prepare", [skew.broadcast_if_small, skew.side_table])
 def test_only_a_table_within_the_bound_is_broadcast(spark, settings, monkeypatch, prepare, rows, is_broadcast):
