@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
-from sheettrail.frames import materialize
+from sheettrail.frames import materialize, materialize_counting
 from sheettrail.functions.changes import has_identity, is_deletion, is_new
-from sheettrail.functions.columns import moment, no_text, record
+from sheettrail.functions.columns import all_of, moment, no_text, record, seconds_between
 from sheettrail.functions.text import is_placeholder, letters_and_numbers
 from sheettrail.operators.skew import lookup
 from sheettrail.operators.snapshots import as_table
+from sheettrail.operators.spelling import spelling_variants
 
 
 class Detail(NamedTuple):
@@ -36,20 +38,26 @@ DETAILS = {
     "title": Detail("prospect_title", 1.0),
     "city": Detail("prospect_city", 0.5),
 }
-# The combinations of details by which a successor is looked for.
+# No pair reaches MATCH_POINTS without agreeing in all details of one of these; a near name counts as the name.
 TRAITS = (
     ("profile",),
     ("email",),
     ("name",),
-    ("name", "account"),
-    ("name", "center"),
-    ("first_name", "center", "title"),
-    ("last_name", "center", "title"),
+    ("first_name", "last_name"),
+    ("first_name", "account", "center", "title"),
+    ("last_name", "account", "center", "title"),
 )
+# Details that more people share than this identify nobody. Their block is split by each further detail.
+CROWD = 32
+FURTHER_DETAILS = ("name", "account", "center", "title", "city", "period")
+NEAR_NAME_POINTS = 4.0
+# Shorter names are too often one letter away from another person's.
+NEAR_NAME_LENGTH = 6
 PROMPT_POINTS = 2.0
 OTHER_PROFILE_POINTS = -6.0
 MATCH_POINTS = 7.0
 
+_SIDES = ("old", "new")
 _STILL_THERE = datetime(9999, 1, 1)
 _TICK = timedelta(microseconds=1)
 
@@ -59,19 +67,23 @@ def reentered_prospects(
 ) -> DataFrame:
     """Pairs of a deleted uuid and the later uuid of the same person, each uuid in at most one pair per side.
 
-    A deleted row's last known details are compared with later rows' first known ones. For each of
-    its traits, its successor is the next row to appear with that trait. That is an as-of join, so
-    the work stays linear even if a third of all prospects share a name. Successors are then scored
-    on all details: agreement and a prompt return add points, while a different profile address
-    and rivals that appeared at the same time take points away.
+    A deleted row's last known details are compared with later rows' first known ones. All pairs
+    that share a trait are scored before any is chosen. Agreement, a name that is one letter off and
+    a prompt return add points; a different profile address takes points away, and so do rivals that
+    appeared at the same time and fit at least as well. A trait that a crowd shares is narrowed by
+    further details until few are left, so the work stays linear even if a third of all share a name.
     """
     people = materialize(_people(_sightings(archive, log, main)))
     departed = people.where(F.col("last_seen") < moment(_STILL_THERE))
     before = departed.select(KEY, "latest", "last_seen").toDF("old_uuid", "old", "last_seen")
     after = people.select(KEY, "earliest", "first_seen").toDF("new_uuid", "new", "first_seen")
-    pairs = lookup(_successors(before, after).join(before, "old_uuid"), after, ["new_uuid"], "inner")
     newest_run = departed.agg(F.max("last_seen")).first()[0]
-    matches = _scored(pairs, newest_run, promptly).where(F.col("score") >= MATCH_POINTS)
+    before = before.withColumn("old", F.col("old").withField("at", F.col("last_seen")))
+    # A row that is only in the main table came with the newest run.
+    arrived_at = F.coalesce(F.nullif("first_seen", moment(_STILL_THERE)), moment(newest_run))
+    after = after.withColumn("new", F.col("new").withField("at", arrived_at))
+    pairs = lookup(_candidates(before, after, promptly).join(before, "old_uuid"), after, ["new_uuid"], "inner")
+    matches = _scored(pairs.where("first_seen >= last_seen"), promptly).where(F.col("score") >= MATCH_POINTS)
     successors = _best_per(matches, "old_uuid", F.asc_nulls_last("reentered_at"), F.asc("new_uuid"))
     return _best_per(successors, "new_uuid", F.desc("last_seen_at"), F.asc("old_uuid"))
 
@@ -124,42 +136,88 @@ def _people(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _successors(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each departed uuid with the next uuid to appear under each of its traits, and that one's ``rivals``."""
-
-    def traits(side: str) -> Column:
-        parts = {name: F.concat(F.lit(f" {name}="), F.col(f"{side}.{name}")) for name in DETAILS}
-        combinations = [F.concat(*map(parts.get, trait)) for trait in TRAITS]
-        return F.explode(F.array_compact(F.array(combinations))).alias("trait")
-
-    departures = before.select("old_uuid", F.col("last_seen").alias("at"), traits("old"))
-    arrivals = after.select("new_uuid", F.col("first_seen").alias("at"), traits("new"))
-    arrival = F.when(F.count("new_uuid") > 0, record(new_uuid=F.min("new_uuid"), rivals=F.count("new_uuid")))
-    # One row per trait and moment, so the window is as long as the list of runs at most.
-    from_now_on = Window.partitionBy("trait").orderBy(F.desc("at"))
-    following = (
-        arrivals.unionByName(departures, allowMissingColumns=True)
-        .groupBy("trait", "at")
-        .agg(arrival.alias("arrival"), F.count("old_uuid").alias("departures"))
-        .withColumn("next", F.last("arrival", ignorenulls=True).over(from_now_on))
-        .where((F.col("departures") > 0) & F.isnotnull("next"))
-        .select("trait", "at", "next.*")
+def _candidates(before: DataFrame, after: DataFrame, promptly: timedelta) -> DataFrame:
+    """The pairs of a departed and another uuid that share a block in which no crowd of others stands."""
+    departures = _in_trait_blocks(_respelled(before, after), "old", promptly)
+    members = departures.union(_in_trait_blocks(after, "new", promptly))
+    is_arrival, found = F.col("side") == "new", []
+    while True:
+        sizes = members.groupBy("block").agg(F.count_if(is_arrival).alias("arrivals"), F.count("*").alias("members"))
+        shared = sizes.where(F.col("arrivals").between(1, F.col("members") - 1))
+        blocks = shared.select("block", (F.col("arrivals") > CROWD).alias("is_crowded"))
+        members, crowded = materialize_counting(lookup(members, blocks, ["block"], "inner"), F.col("is_crowded"))
+        few = members.where(~F.col("is_crowded"))
+        old = few.where(~is_arrival).select("block", F.col(KEY).alias("old_uuid"))
+        new = few.where(is_arrival).select("block", F.col(KEY).alias("new_uuid"))
+        found.append(old.join(new, "block").drop("block"))
+        if not crowded:
+            return reduce(DataFrame.union, found).distinct()
+        members = _in_narrower_blocks(members.where("is_crowded"))
+
+
+def _respelled(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The departed under their own name, and again under every near name that somebody else has."""
+    old_names, new_names = (
+        rows.select(F.col(f"{side}.name").alias(f"{side}_name"))
+        .where(F.length(f"{side}_name") >= NEAR_NAME_LENGTH)
+        .distinct()
+        .withColumn("variant", F.explode(spelling_variants(f"{side}_name")))
+        for side, rows in zip(_SIDES, (before, after))
     )
-    found = lookup(departures, following, ["trait", "at"], "inner")
-    return found.groupBy("old_uuid", "new_uuid").agg(F.min("rivals").alias("rivals"))
+    near = old_names.join(new_names, "variant").where("old_name != new_name").drop("variant").distinct()
+    renamed = lookup(before.withColumn("old_name", F.col("old.name")), near, ["old_name"], "inner")
+    renamed = renamed.withColumn("old", F.col("old").withField("name", F.col("new_name")))
+    return before.union(materialize(renamed.select(before.columns)))
+
+
+def _in_trait_blocks(people: DataFrame, side: str, promptly: timedelta) -> DataFrame:
+    """Each uuid in the ``block`` of every trait that is known of it, with hashes of its ``further`` details.
+
+    Time is cut into periods as long as ``promptly``. A prompt return falls into the departure's period or the next.
+    """
+
+    def hashed(name: str, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.xxhash64(F.lit(name), value))
 
+    details = {name: [hashed(name, F.col(f"{side}.{name}"))] for name in DETAILS}
+    period = F.floor(seconds_between(moment(datetime(1970, 1, 1)), f"{side}.at") / max(promptly.total_seconds(), 1))
+    details["period"] = [hashed("period", period + step) for step in ((0, 1) if side == "old" else (0,))]
 
-def _scored(pairs: DataFrame, newest_run: datetime | None, promptly: timedelta) -> DataFrame:
+    def block(trait: tuple[str, ...]) -> Column:
+        values = [details[name][0] for name in trait]
+        others = (name for name in FURTHER_DETAILS if name not in trait)
+        further = F.array(*(F.array_compact(F.array(*details[name])) for name in others))
+        return F.when(all_of(map(F.isnotnull, values)), record(block=F.xxhash64(*values), further=further))
+
+    blocks = F.inline(F.array_compact(F.array(*map(block, TRAITS))))
+    return people.select(F.lit(side).alias("side"), F.col(f"{side}_uuid").alias(KEY), blocks)
+
+
+def _in_narrower_blocks(members: DataFrame) -> DataFrame:
+    """Each member under every further detail. Only later details stay open, so each combination arises once."""
+    details = members.select("*", F.posexplode("further").alias("position", "values"))
+    later = F.slice("further", F.col("position") + 2, F.size("further")).alias("further")
+    narrowed = details.withColumn("value", F.explode("values"))
+    return narrowed.select("side", KEY, F.xxhash64("block", "value").alias("block"), later)
+
+
+def _scored(pairs: DataFrame, promptly: timedelta) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     agrees = {name: F.coalesce(old[name] == new[name], F.lit(False)) for name in DETAILS}
+    are_long = (F.length(old["name"]) >= NEAR_NAME_LENGTH) & (F.length(new["name"]) >= NEAR_NAME_LENGTH)
+    is_near = F.arrays_overlap(spelling_variants("old.name"), spelling_variants("new.name"))
+    pairs = pairs.withColumn("is_near", F.when(are_long & ~agrees["name"], is_near).otherwise(False))
+    agrees["near_name"] = F.col("is_near")
     for part in ("first_name", "last_name"):
-        agrees[part] &= ~agrees["name"]
+        agrees[part] &= ~(agrees["name"] | agrees["near_name"])
     reentered_at = F.nullif("first_seen", moment(_STILL_THERE))
-    # A row that is only in the main table came with the newest run.
-    is_prompt = F.coalesce(reentered_at, moment(newest_run)) - F.col("last_seen") <= F.lit(promptly)
     points = [(agrees[name], detail.points) for name, detail in DETAILS.items()]
-    points += [(is_prompt, PROMPT_POINTS), (old["profile"] != new["profile"], OTHER_PROFILE_POINTS)]
-    score = sum(F.when(applies, amount).otherwise(0.0) for applies, amount in points) - F.log2("rivals")
+    points += [(agrees["near_name"], NEAR_NAME_POINTS), (old["profile"] != new["profile"], OTHER_PROFILE_POINTS)]
+    points += [(new["at"] - old["at"] <= F.lit(promptly), PROMPT_POINTS)]
+    pairs = pairs.withColumn("points", sum(F.when(applies, amount).otherwise(0.0) for applies, amount in points))
+    # A departed uuid has at most a crowd of candidates in each of its blocks, which bounds this window.
+    rivals = F.count("*").over(Window.partitionBy("old_uuid", "first_seen").orderBy(F.desc("points")))
+    score = F.col("points") - F.log2(rivals)
     return pairs.select(
         "old_uuid",
         "new_uuid",

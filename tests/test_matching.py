@@ -7,7 +7,7 @@ import pytest
 
 from sheettrail.entities import ACCOUNT, PROSPECTS
 from sheettrail.functions.changes import has_identity
-from sheettrail.operators import identity
+from sheettrail.operators import identity, linkage
 from sheettrail.operators.linkage import reentered_prospects
 from sheettrail.operators.similarity import similar_texts
 from sheettrail.sources.tables import Tables
@@ -89,7 +89,7 @@ def test_people_are_recognised_despite_a_new_name_employer_or_spelling(spark):
 
 
 def test_sample_prospects_entered_again_under_new_uuids_are_mostly_found(spark):
-    """Of every five people one changes job, one name and one city, one leaves for good and one is a newcomer."""
+    """Of every six people one changes job, one name, one city and one job and name; one leaves, one is new."""
     current = Tables(spark, sample_folder("sf0.01")).main(PROSPECTS).where(has_identity())
     people = list({row.uuid: row.asDict() for row in current.collect()}.values())
     before, after = [], []
@@ -97,16 +97,38 @@ def test_sample_prospects_entered_again_under_new_uuids_are_mostly_found(spark):
         job = {name: other[name] for name in (ACCOUNT, "center_name", "prospect_title")} | {"prospect_email": None}
         surname = other["prospect_last_name"]
         name = {"prospect_last_name": surname, "prospect_full_name": f"{old['prospect_first_name']} {surname}"}
-        changes = [job, name, {"prospect_city": other["prospect_city"]}, {}, {}][number % 5]
-        if number % 5 != 4:
+        changes = [job, name, {"prospect_city": other["prospect_city"]}, {}, {}, job | name][number % 6]
+        if number % 6 != 4:
             before.append(old)
-        if number % 5 != 3:
+        if number % 6 != 3:
             after.append(old | changes | {"uuid": f"{old['uuid']} again"})
 
     found = links(spark, before, after)
     right = sum(new == f"{old} again" for old, new in found.items())
     assert right >= 0.97 * len(found)
-    assert right >= 0.9 * len(people) * 3 / 5
+    is_found = [found.get(row["uuid"]) == f"{row['uuid']} again" for row in people]
+    assert sum(sum(is_found[change::6]) for change in range(3)) >= 0.9 * len(people) * 3 / 6
+    assert sum(is_found[5::6]) >= 0.6 * len(is_found[5::6])
+
+
+def test_a_namesake_hides_no_match_whatever_the_uuids_and_a_misspelt_name_counts(spark):
+    details = {"title": "Buyer", "city": "Oslo"}
+    before = [person("ana", "Ana Old", **details), person("bo", "Bo Lind", **details), person("cy", "Cy Marten")]
+    after = [person("a", "Ana Old", "Zed", **details), person("b", "Ana Old", "Yew")]
+    after += [person("c", "Bo Lind", "Yew"), person("d", "Bo Lind", "Zed", **details), person("e", "Cy Matren")]
+    earlier = edit("f", PROSPECTS.new_marker, None, "Ana Old", 10, "prospects", prospect_full_name="Ana Old")
+    found = links(spark, before, [*after, person("f", "Ana Old", "Elm")], [earlier])
+    assert found == {"ana": "a", "bo": "d", "cy": "e"}
+
+
+def test_every_agreement_that_can_make_a_match_includes_a_trait():
+    def points(details):
+        return linkage.PROMPT_POINTS + sum(linkage.DETAILS[name].points for name in details)
+
+    sizes = range(1, len(linkage.DETAILS) + 1)
+    agreements = (set(names) for size in sizes for names in combinations(linkage.DETAILS, size))
+    for agreement in (names for names in agreements if points(names) >= linkage.MATCH_POINTS):
+        assert any(set(trait) <= agreement for trait in linkage.TRAITS)
 
 
 def test_people_known_only_from_the_log_are_linked_forwards_in_time(spark):
