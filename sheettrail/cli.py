@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sheettrail import schemas
-from sheettrail.entities import BY_NAME, ENTITIES, Entity
+from sheettrail.entities import ENTITIES, Entity
+from sheettrail.functions.text import BLANK
 from sheettrail.jobs import exports, repair, retention
-from sheettrail.jobs.setup import adopt_tables, copy_tables, create_tables
+from sheettrail.jobs.late import add_late_pulls, split_late
+from sheettrail.jobs.preview import preview_sync
+from sheettrail.jobs.setup import adopt_tables, copy_tables, create_tables, declare_entity, import_dumps
+from sheettrail.jobs.sketches import update_key_sketches
 from sheettrail.jobs.sync import UNKNOWN_COLUMNS, Outcome, SyncOptions, run_report, sync_entities
 from sheettrail.plans.catalog import PLANS, parameters
 from sheettrail.session import build_session
+from sheettrail.sources.dumps import write_dumps
 from sheettrail.sources.landing import FORMATS, read_export
+from sheettrail.sources.ledger import Ledger, tracked_entities
+from sheettrail.sources.runs import newest_run
 from sheettrail.sources.store import ConcurrentChange, Store
 from sheettrail.sources.tables import PULL_HEADERS, PULL_ROWS, StoreTables, Tables, open_tables
 from sheettrail.streaming.pulls import follow_pulls
@@ -27,7 +36,7 @@ OK, FAILED, REFUSED = 0, 1, 3
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if it failed and 3 if an entity's newest pull was refused."""
+    """Run one command. The exit code is 1 if it failed and 3 if an entity's newest pull was refused or held."""
     arguments = vars(_parser().parse_args(argv))
     action, out = arguments.pop("action"), arguments.pop("out", None)
     if action is _list_plans:
@@ -38,6 +47,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if isinstance(subject, Store) and subject.is_new and action is not _init:
         raise SystemExit(f"There is no store at {subject.root}; create it with 'init'.")
     try:
+        if isinstance(subject, Store):
+            arguments |= _chosen_entities(arguments, tracked_entities(subject.begin()))
         result = action(subject, **arguments)
     except (ValueError, AnalysisException, ConcurrentChange) as error:
         raise SystemExit(str(error)) from error
@@ -50,12 +61,43 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return OK
 
 
-def _init(store: Store, tables: str | None, copy: bool) -> None:
+def _chosen_entities(arguments: dict, tracked: Sequence[Entity]) -> dict:
+    """The entities that a command's arguments name, among those that its store tracks."""
+    if "entity" in arguments:
+        return {"entity": _entity(arguments["entity"], tracked)}
+    if "entities" in arguments:
+        return {"entities": _entities(arguments["entities"], tracked) if arguments["entities"] else tracked}
+    return {}
+
+
+def _init(store: Store, tables: str | None, copy: bool, dumps: str | None) -> None:
+    if dumps:
+        import_dumps(store, dumps)
     if tables:
-        (copy_tables if copy else adopt_tables)(store, open_tables(store.spark, tables))
+        existing = open_tables(store.spark, tables)
+        (copy_tables if copy else adopt_tables)(store, existing, existing.entities)
     create_tables(store)
 
 
+def _declare(store: Store, declaration: str) -> None:
+    declare_entity(store, Entity.from_declaration(json.loads(Path(declaration).read_text())))
+
+
+def _preview(store: Store, pulls: str, entities: Sequence[Entity]) -> DataFrame:
+    waiting, next_pulls = Tables(store.spark, pulls), {}
+    for entity in entities:
+        newest = newest_run(Ledger(store.begin(), entity))
+        if open_pulls := [pull for pull in waiting.pulls(entity) if not newest or pull.pulled_at > newest.pulled_at]:
+            next_pulls[entity] = open_pulls[0]
+    return preview_sync(store, next_pulls)
+
+
+def _late(store: Store, pulls: str, entities: Sequence[Entity], **options) -> DataFrame:
+    waiting = Tables(store.spark, pulls)
+    late = {entity: split_late(waiting.pulls(entity))[1] for entity in entities}
+    return add_late_pulls(store, late, SyncOptions(**options))
+
+
 def _sync(store: Store, pulls: str, entities: Sequence[Entity], **options) -> int:
     waiting = Tables(store.spark, pulls)
     by_entity = {entity: waiting.pulls(entity) for entity in entities}
@@ -89,6 +131,14 @@ def _export(store: Store, folder: str) -> DataFrame:
     return exports.export_entity_tables(StoreTables(store), folder)
 
 
+def _dump(store: Store, folder: str) -> None:
+    write_dumps(StoreTables(store), folder)
+
+
+def _describe(spark: SparkSession, location: str) -> DataFrame:
+    return exports.describe_tables(open_tables(spark, location))
+
+
 def _deliver(store: Store, folder: str) -> None:
     print(f"Delivered {exports.deliver_log(StoreTables(store), folder)} runs")
 
@@ -133,14 +183,15 @@ def _like(default: object, text: str) -> object:
         raise ValueError(error) from None
 
 
-def _entity(name: str) -> Entity:
-    if name not in BY_NAME:
-        raise ArgumentTypeError(f"{name!r} is none of {', '.join(BY_NAME)}")
-    return BY_NAME[name]
+def _entity(name: str, tracked: Sequence[Entity] = ENTITIES) -> Entity:
+    by_name = {entity.name: entity for entity in tracked}
+    if name not in by_name:
+        raise ValueError(f"{name!r} is none of {', '.join(by_name)}")
+    return by_name[name]
 
 
-def _entities(names: str) -> tuple[Entity, ...]:
-    return tuple(map(_entity, names.split(",")))
+def _entities(names: str, tracked: Sequence[Entity] = ENTITIES) -> tuple[Entity, ...]:
+    return tuple(_entity(name, tracked) for name in names.split(","))
 
 
 def _time(text: str) -> datetime:
@@ -182,19 +233,25 @@ def _parser() -> ArgumentParser:
     store = _argument("store", help="the store's root folder")
     location = _argument("location", help="a store or a folder of tables")
     folder = _argument("folder", help="where to write")
-    entity = _argument("entity", type=_entity, help=", ".join(BY_NAME))
-    entities = _argument("--entities", type=_entities, default=ENTITIES, help="names separated by commas; default: all")
+    entity = _argument("entity", help=f"{', '.join(each.name for each in ENTITIES)}, or a declared one")
+    entities = _argument("--entities", help="names separated by commas; default: all")
     out = _argument("--out", help="write the result to this new Parquet folder instead of showing its start")
     pulls = _argument("pulls", help=f"the folder with {PULL_HEADERS}.parquet and {PULL_ROWS}.parquet")
-    options = (
+    rules = (
         _argument("--log-returning-keys", action="store_true", help="log a uuid that comes back as new"),
-        _argument("--max-deleted-share", type=float, default=1.0, help="refuse pulls that delete more of the rows"),
+        _argument("--blanks-as-nulls", dest="blank", action="store_const", default=BLANK, help=f"instead of {BLANK!r}"),
         _argument("--unknown-columns", choices=UNKNOWN_COLUMNS, default="refuse", help="what to do about them"),
     )
+    options = (*rules, _argument("--max-deleted-share", type=float, help="hold back pulls that lack more of the uuids"))
 
     tables = _argument("--tables", help="a folder of existing main tables, archive and log, to be read in place")
     copy = _argument("--copy", action="store_true", help="copy those tables into the store instead")
-    command("init", "create a store, empty or from existing tables", _init, store, tables, copy)
+    dumps = _argument("--dumps", help="a folder with a database's tables as CSV dumps, to be imported")
+    command("init", "create a store, empty or from existing tables", _init, store, tables, copy, dumps)
+    declaration = _argument("declaration", help="a JSON file with the fields of an Entity")
+    command("declare", "track one more worksheet", _declare, store, declaration)
+    command("preview", "count what the next sync would log", _preview, store, pulls, entities, out)
+    command("late", "fit pulls that came after newer ones into the history", _late, store, pulls, entities, out, *rules)
     command("sync", "apply all waiting pulls in time order", _sync, store, pulls, entities, *options)
     export = (
         _argument("export", help="the export's file or folder"),
@@ -224,11 +281,14 @@ def _parser() -> ArgumentParser:
     command("purge", "erase long-deleted rows from archive and log", retention.purge_departed, *one, seen_before)
 
     command("compact", "store compacted copies of archive and log", _compact, store)
+    command("sketch", "add the log's new rows to the monthly key sketches", update_key_sketches, store, entities)
     command("retired", "list the folders that the store no longer reads", _retired, store)
     command("feed", "export the log as JSON messages and print their folder", _feed, store)
     command("export", "write three plain tables per entity", _export, store, folder, out)
+    command("dump", "write three CSV dumps per entity", _dump, store, folder)
     command("deliver", "add the log's new rows to a folder that streams follow", _deliver, store, folder)
 
+    command("describe", "count the rows, nulls, values and bytes of every column", _describe, location, out)
     command("sql", "query the tables with Spark SQL", _sql, location, _argument("query"), out)
     command("plans", "list the ready-made reports and trial jobs", _list_plans)
     plan = _argument("plan", choices=PLANS, metavar="plan")

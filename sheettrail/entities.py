@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 KEY = "uuid"
@@ -27,6 +28,14 @@ class Entity:
     deleted_marker: str
     primary_key: str | None = None
 
+    @classmethod
+    def from_declaration(cls, fields: Mapping) -> Entity:
+        """An entity from its fields as JSON holds them."""
+        try:
+            return cls(**{**fields, "columns": tuple(fields["columns"]), "labels": tuple(fields["labels"])})
+        except (KeyError, TypeError) as error:
+            raise ValueError(f"This does not declare an entity: {error}") from None
+
 
 @dataclass(frozen=True)
 class Link:
@@ -133,7 +142,6 @@ TECH = Entity(
 )
 
 ENTITIES = (ACCOUNTS, CENTERS, FUNCTIONS, PROSPECTS, SERVICES, TECH)
-BY_NAME = {entity.name: entity for entity in ENTITIES}
 
 LINKS = (
     Link(ACCOUNT, ACCOUNTS, holders=(CENTERS, PROSPECTS, SERVICES, TECH)),

@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The most rows of bookkeeping (one per pull or snapshot) that a job will hold outside Spark.
-METADATA_ROWS = 100_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: ``spark.checkpoint.dir``.
@@ -59,14 +56,6 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, F.count_if(condition).alias("rows"))), observation.get["rows"]
 
 
-def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
-    """Collect bookkeeping rows, refusing to go on if there are far more than bookkeeping explains."""
-    collected = rows.take(METADATA_ROWS + 1)
-    if len(collected) > METADATA_ROWS:
-        raise ValueError(f"More than {METADATA_ROWS} {what}; expire or set aside the old ones first.")
-    return collected
-
-
 def metadata_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Bookkeeping rows as a DataFrame. Passing them as Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheettrail import schemas
-from sheettrail.entities import ENTITIES, Entity
+from sheettrail.entities import Entity
 from sheettrail.frames import metadata_frame, write_counted
 from sheettrail.functions.columns import moment
 from sheettrail.functions.documents import ANY_LENGTH
-from sheettrail.operators.feed import feed_lines
+from sheettrail.operators.feed import MESSAGE, feed_lines
+from sheettrail.operators.profiles import COLUMN, profile_cells, table_cells
 from sheettrail.operators.skew import lookup, side_table
 from sheettrail.session import concurrently
+from sheettrail.sources.dumps import TIME_COLUMNS, dump_columns
 from sheettrail.sources.files import FileSystem
+from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import Tables
 
 FEED = "change_feed"
 FEED_SCHEMA = (
-    "uuid string, sequence_no int, changed_at timestamp_ntz, operation string, fields array<string>, "
-    "change_count bigint, line_no bigint, "
-    "changes array<struct<field_name string, old_value string, new_value string>>, entity string, month date"
+    "uuid string, changed_at timestamp_ntz, operation string, "
+    "head struct<sequence_no int, fields array<string>, change_count bigint>, "
+    "change struct<field_name string, old_value string, new_value string>, entity string, month date"
 )
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -36,7 +40,9 @@ def export_feed(store: Store, log: DataFrame) -> str:
     Exporting again replaces it.
     """
     folder = store.new_folder(FEED)
-    lines = feed_lines(log).hint("rebalance", "entity", "month")
+    # Within a file, a head stands before its changes.
+    order = ["entity", "month", *MESSAGE, "change.field_name"]
+    lines = feed_lines(log).hint("rebalance", "entity", "month").sortWithinPartitions(order)
     lines.write.options(**_JSON, ignoreNullFields=False).partitionBy("entity", "month").json(folder)
     with store.begin() as draft:
         replaced = draft.note(FEED)
@@ -51,7 +57,7 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).options(**_JSON, **ANY_LENGTH, mode="FAILFAST").json(folder)
 
 
-def export_entity_tables(tables: Tables, folder: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+def export_entity_tables(tables: Tables, folder: str, entities: Sequence[Entity] | None = None) -> DataFrame:
     """Write each entity's main table, archive and log as Parquet tables of their own; return their row counts.
 
     That is the layout of a database with three tables per entity, and ``EntityTables`` reads it back.
@@ -65,6 +71,19 @@ def export_entity_tables(tables: Tables, folder: str, entities: Sequence[Entity]
     return metadata_frame(tables.spark, counts, "table_name string, row_count bigint")
 
 
+def describe_tables(tables: Tables) -> DataFrame:
+    """Figures for every text column of each entity's three tables, to hold against the system at the other end."""
+    mains, unified = tables.mains(), {ARCHIVE: tables.archive, LOG: tables.log}
+    cells = [table_cells(rows, F.lit(each.name), MAIN, rows.columns, moment(None)) for each, rows in mains.items()]
+    columns = [(entity.name, MAIN, name) for entity, rows in mains.items() for name in rows.columns]
+    for role, time in TIME_COLUMNS.items():
+        rows = unified[role]
+        cells.append(table_cells(rows, F.col("entity"), role, rows.drop("entity", time).columns, F.col(time)))
+        columns += [(each.name, role, name) for each in mains for name in dump_columns(each, role) if name != time]
+    wanted = metadata_frame(tables.spark, columns, schemas.text_schema(COLUMN))
+    return profile_cells(reduce(DataFrame.union, cells), wanted)
+
+
 def deliver_log(tables: Tables, folder: str) -> int:
     """Add the log rows of the runs that a folder lacks to it, and return how many runs those were.
 

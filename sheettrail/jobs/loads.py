@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheettrail import schemas
 from sheettrail.entities import Entity
 from sheettrail.operators.intake import primary_key_violations, refusal_reason
 from sheettrail.operators.keys import merge_actions
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull
-from sheettrail.sources.store import Store
+from sheettrail.sources.store import Part, Store, Table
 
 logger = logging.getLogger(__name__)
 
@@ -42,18 +43,32 @@ def merge_into_main(store: Store, entity: Entity, pull: Pull) -> DataFrame | Non
 
     Returns each key's ``action`` and number of ``changed_fields`` with its display value, or None
     if the pull is refused. A pull without any difference leaves the table's files as they are.
+
+    The one join is written once. Its rows without the deletions are the new table, and with them the
+    table ``last_merge``, whose own columns have names that no worksheet's can.
     """
     with store.begin() as draft:
         ledger = Ledger(draft, entity)
         main = ledger.read(MAIN)
         if _refused(pull, refusal_reason(pull, entity, main.columns)):
             return None
-        actions = ledger.replace(LAST_MERGE, merge_actions(main, pull.as_table(main.columns), entity))
-        touched = actions.where(F.col("action") != "keep")
-        if not touched.isEmpty():
-            kept = main.join(touched, entity.primary_key, "left_anti")
-            ledger.replace(MAIN, touched.where(F.col("action") != "delete").select("content.*").unionByName(kept))
-    return actions.drop("content")
+        action = F.col("merge-action")
+        actions = merge_actions(main, pull.as_table(main.columns), entity).selectExpr(
+            "content.*",
+            "action AS `merge-action`",
+            "changed_fields AS `merge-fields`",
+            "action = 'delete' AS `is-gone`",
+        )
+        counts = (F.count_if(action == name).alias(name) for name in ("keep", "delete"))
+        written = store.write(ledger.name(MAIN), actions, *counts, partition_by=["is-gone"])
+        gone = Part(f"{written.path}/is-gone=true", {"rows": written.counts["delete"]})
+        merged = Part(f"{written.path}/is-gone=false", {"rows": written.rows - gone.rows})
+        if written.counts["keep"] < written.rows:
+            ledger.set_parts(MAIN, [merged])
+        report = Table(f"{schemas.text_schema(main.columns)}, `merge-action` string, `merge-fields` int")
+        draft.set_table(ledger.name(LAST_MERGE), report.plus(merged, gone))
+    verdict = action.alias("action"), F.col("merge-fields").alias("changed_fields")
+    return ledger.read(LAST_MERGE).select(entity.primary_key, *verdict, entity.display)
 
 
 def quarantine_key_violations(store: Store, headers: DataFrame, rows: DataFrame) -> DataFrame:

@@ -16,14 +16,16 @@ from sheettrail.functions.columns import moment
 from sheettrail.operators.archive import deleted_rows_content, lost_changes, rollback_effects
 from sheettrail.operators.cells import require_unique_uuids, set_cells, undo_outcomes
 from sheettrail.operators.diff import as_log_rows, detect_changes, logged_fields, snapshot_state, tables_state
-from sheettrail.operators.snapshots import Timeline, as_table
+from sheettrail.operators.snapshots import as_table
 from sheettrail.sources.ledger import (
     ARCHIVE,
     EXPIRED_KEYS,
     LOG,
     MAIN,
     Ledger,
+    StoredTimeline,
     append_by_entity,
+    archived_keys,
     open_ledgers,
     read_together,
 )
@@ -44,13 +46,12 @@ def log_pending_changes(store: Store, changed_at: datetime, entities: Sequence[E
             return empty_frame(store.spark, schemas.LOG)
         for ledger in ledgers:
             ledger.mark_logged()
-        archive, expired = read_together(ledgers, ARCHIVE), read_together(ledgers, EXPIRED_KEYS)
         changes = detect_changes(
-            snapshot_state(Timeline(archive).newest_rows(), BY_ROW),
+            snapshot_state(StoredTimeline(ledgers).newest_rows(), BY_ROW),
             tables_state({ledger.entity: ledger.read(MAIN) for ledger in ledgers}),
             entities,
             changed_at,
-            known_keys=archive.select(*BY_ROW).union(expired.select(*BY_ROW)),
+            known_keys=archived_keys(ledgers),
         )
         return append_by_entity(ledgers, LOG, changes)
 
@@ -59,7 +60,7 @@ def backfill_log(store: Store, entities: Sequence[Entity] = ENTITIES) -> DataFra
     """Append the log rows that crashed runs never wrote, and return them. A second call finds none."""
     with store.begin() as draft:
         ledgers = open_ledgers(draft, entities)
-        lost = lost_changes(read_together(ledgers, ARCHIVE), read_together(ledgers, LOG), entities)
+        lost = lost_changes(StoredTimeline(ledgers), read_together(ledgers, LOG), entities)
         # A key that returns after its snapshots have expired only looks new.
         expired = read_together(ledgers, EXPIRED_KEYS).withColumn("is_new", F.lit(True))
         truly_lost = lost.withColumn("is_new", is_new()).join(expired, [*BY_ROW, "is_new"], "left_anti")
@@ -76,18 +77,20 @@ def restore_deleted(store: Store, entity: Entity) -> DataFrame:
 def roll_back(store: Store, entity: Entity, to: datetime, now: datetime) -> DataFrame:
     """Make the main table what it was at ``to``, archiving it at ``now`` first; return the uuids affected.
 
-    Nothing changes if the table has that content already, or if no snapshot is that recent.
+    Nothing changes if no snapshot is that recent, or if the same call was made before.
     """
     with store.begin() as draft:
         ledger = Ledger(draft, entity)
         current = ledger.read(MAIN)
-        target_at = min((time for time in ledger.snapshot_times() if time >= to), default=None)
-        if target_at is None:
+        timeline = StoredTimeline([ledger])
+        if not (live := timeline.live_at(to)):
             return rollback_effects(current, current).limit(0)
-        target = as_table(ledger.snapshot(target_at), current.columns)
+        target = as_table(timeline.rows_at(live), current.columns)
         effects = ledger.replace(LAST_ROLLBACK, rollback_effects(current, target))
-        if ledger.has_rows(LAST_ROLLBACK):
+        differs = ledger.has_rows(LAST_ROLLBACK)
+        if differs or not ledger.has_snapshot(now):
             ledger.archive_main(now)
+        if differs:
             ledger.replace(MAIN, target)
         return effects
 
@@ -97,20 +100,25 @@ def undo_run(store: Store, entity: Entity, now: datetime, run_at: datetime | Non
 
     A cell that has changed again is left alone. The table is archived first, and every cell put
     back is logged at ``now``. Rows are found by uuid, which must be the entity's primary key.
+    Calling again with the same ``now`` changes nothing.
     """
     require_unique_uuids(entity)
     with store.begin() as draft:
         ledger = Ledger(draft, entity)
         main, log = ledger.read(MAIN), ledger.read(LOG)
-        run_at = run_at or log.agg(F.max("changed_at")).first()[0]
+        is_repeated = ledger.has_snapshot(now)
+        runs = log.where(F.col("changed_at") != moment(now)) if is_repeated else log
+        run_at = run_at or runs.agg(F.max("changed_at")).first()[0]
         outcomes = ledger.replace(LAST_UNDO, undo_outcomes(log.where(F.col("changed_at") == moment(run_at)), main))
         edits = (
             outcomes.where(F.col("outcome") == "undone")
             .withColumnsRenamed({"value_before": "old_value", "value_after": "new_value"})
             .withColumn("kind", F.lit("changed"))
         )
-        if not edits.isEmpty():
+        has_edits = not edits.isEmpty()
+        if has_edits or (run_at and not is_repeated):
             ledger.archive_main(now)
+        if has_edits:
             updated = ledger.replace(MAIN, set_cells(main, edits))
             labelled = edits.join(updated.select(KEY, *logged_fields([entity])), KEY)
             ledger.add(LOG, ledger.write_log(as_log_rows(labelled, [entity], moment(now))))

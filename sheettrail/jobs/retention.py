@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,31 +11,33 @@ from pyspark.sql import functions as F
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, KEY, Entity
 from sheettrail.functions.changes import BY_ROW, ROW, month
-from sheettrail.functions.columns import moment
+from sheettrail.functions.columns import all_of, any_of, moment
 from sheettrail.jobs.repair import RESTORED
 from sheettrail.operators.archive import departed_keys, key_movements, keys_only_before
 from sheettrail.operators.skew import salted_lookup
-from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity
-from sheettrail.operators.versions import merge_current_state, row_versions
+from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity, time_by_entity
+from sheettrail.operators.versions import merge_current_state, row_versions, versions_until
 from sheettrail.session import concurrently
+from sheettrail.sources.appending import append_batch
 from sheettrail.sources.ledger import (
     ARCHIVE,
     EXPIRED_KEYS,
     LOG,
     MAIN,
     Ledger,
+    StoredTimeline,
     append_by_entity,
     append_snapshots,
     open_ledgers,
-    read_together,
 )
-from sheettrail.sources.store import Store, Table
+from sheettrail.sources.store import Draft, Store, Table
 
 VERSIONS, LAST_PURGE = "versions", "last_purge"
 COMPACT_LOG = "compact_log"
 COMPACT_ENTRIES = "compact_archive/entries"
 COMPACT_DOCUMENTS = "compact_archive/documents"
 COMPACT_TIMES = "compact_archive/times"
+COMPACT_ARCHIVE = (COMPACT_ENTRIES, COMPACT_DOCUMENTS, COMPACT_TIMES)
 
 
 def archive_mains(store: Store, snapshot_at: datetime, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -48,67 +50,69 @@ def archive_mains(store: Store, snapshot_at: datetime, entities: Sequence[Entity
 def update_row_versions(store: Store, entity: Entity) -> DataFrame:
     """Bring ``<entity>/versions`` up to date: one row per period in which a uuid's content was unchanged.
 
-    The first call builds the table from all snapshots at once, as does one after the columns have
-    changed. Later calls merge only the snapshots added since, so versions outlive expired ones.
+    The first call builds the table from all snapshots at once. Later calls merge only the snapshots
+    added since, and widen the table if columns were added, so versions outlive expired snapshots.
     The main table is merged in last.
     """
     with store.begin() as draft:
-        ledger = Ledger(draft, entity)
-        main, progress = ledger.read(MAIN), draft.note(ledger.name(VERSIONS))
-        if progress and progress["columns"] == main.columns:
-            since = progress["until"] and datetime.fromisoformat(progress["until"])
-            for snapshot_at in (time for time in ledger.snapshot_times() if not since or time > since):
-                state = as_table(ledger.snapshot(snapshot_at), main.drop(KEY).columns, KEY)
-                ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), state, since))
-                since = snapshot_at
-        else:
-            timeline = Timeline(ledger.read(ARCHIVE))
-            ledger.replace(VERSIONS, row_versions(ledger.read(ARCHIVE), main.columns, timeline))
-            since = timeline.newest(entity.name)
-        draft.set_note(ledger.name(VERSIONS), {"columns": main.columns, "until": since and since.isoformat()})
-        return ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), main, since))
+        return _update_versions(Ledger(draft, entity))
 
 
 def compact_archive(store: Store, archive: DataFrame) -> DataFrame:
-    """Store an archive as the changes between its snapshots, and return the entries.
+    """Store an archive as the changes between its snapshots, and return all entries.
 
     An entry says that a uuid's documents were ``put`` or that it was removed. The documents of the
     puts and the list of snapshot times lie beside the entries; ``expand_snapshot`` reverses this.
+    Only snapshots after an entity's last compacted one are added, and compared with that one as the
+    compact form has it. What was compacted may therefore be expired from the archive.
     """
-    timeline = Timeline(archive)
-    movement = F.col("movement")
-    action = F.when(movement == "removed", "remove").otherwise("put")
-    changes = (
-        key_movements(archive, timeline)
-        .where(movement != "unchanged")
-        .select(*ROW, "snapshot_at", action.alias("action"), F.col("documents").alias("document_count"))
-    )
     with store.begin() as draft:
-        entries = draft.replace(COMPACT_ENTRIES, changes)
+        compacted = Timeline(draft.read(COMPACT_TIMES)).newest() if draft.has_rows(COMPACT_TIMES) else {}
+        entity, snapshot_at = map(F.col, SNAPSHOT)
+        is_added = all_of((entity != name) | (snapshot_at > moment(at)) for name, at in compacted.items())
+        added = archive.where(is_added)
+        timeline = Timeline(added.unionByName(_expanded(draft, compacted)) if compacted else added)
+        movement = F.col("movement")
+        action = F.when(movement == "removed", "remove").otherwise("put")
+        changes = (
+            key_movements(timeline)
+            .where(is_added & (movement != "unchanged"))
+            .select(*ROW, "snapshot_at", action.alias("action"), F.col("documents").alias("document_count"))
+        )
         key = [*BY_ROW, "snapshot_at"]
+        entries = append_batch(draft, COMPACT_ENTRIES, changes).select(key)
         tables = {
-            COMPACT_DOCUMENTS: salted_lookup(archive, entries.select(key), key, "left_semi", nulls_match=True),
-            COMPACT_TIMES: timeline.states().select(*SNAPSHOT).dropna().hint("rebalance"),
+            COMPACT_DOCUMENTS: salted_lookup(added, entries, key, "left_semi", nulls_match=True),
+            COMPACT_TIMES: timeline.states().where(is_added).select(*SNAPSHOT).hint("rebalance"),
         }
-        concurrently(store.spark, lambda name: draft.replace(name, tables[name]), tables)
-    return entries
+        concurrently(store.spark, lambda name: append_batch(draft, name, tables[name]), tables)
+        return draft.read(COMPACT_ENTRIES)
 
 
 def expand_snapshot(store: Store, entity: Entity, at: datetime) -> DataFrame:
-    """The snapshot that was live at a time, rebuilt from the compact archive; no rows if none is that recent.
+    """The snapshot that was live at a time, rebuilt from the compact archive; no rows if none is that recent."""
+    draft = store.begin()
+    return _expanded(draft, Timeline(of_entity(draft.read(COMPACT_TIMES), entity)).live_at(at))
+
+
+def rewind_derived_tables(draft: Draft, starts: Mapping[Ledger, datetime]) -> None:
+    """Follow a correction of each ledger's archive from its start on.
 
-    It consists of each uuid's documents as of that uuid's latest entry.
+    The compact archive forgets those snapshots, so that the next compaction takes them in anew.
+    A version table is cut back and brought up to date at once.
     """
-    draft = store.begin()
-    later = of_entity(draft.read(COMPACT_TIMES), entity).where(F.col("snapshot_at") >= moment(at))
-    snapshot_at = later.agg(F.min("snapshot_at")).first()[0]
-    entries, documents = (
-        of_entity(draft.read(name), entity).where(F.col("snapshot_at") <= moment(snapshot_at))
-        for name in (COMPACT_ENTRIES, COMPACT_DOCUMENTS)
-    )
-    latest = entries.groupBy(KEY).agg(F.max("snapshot_at").alias("snapshot_at"))
-    current = salted_lookup(documents, latest, [KEY, "snapshot_at"], "left_semi", nulls_match=True)
-    return current.withColumn("snapshot_at", moment(snapshot_at))
+    times = {ledger.entity.name: start for ledger, start in starts.items()}
+    is_earlier = F.coalesce(F.col("snapshot_at") < time_by_entity(times), F.lit(True))
+    for name in filter(draft.has_rows, COMPACT_ARCHIVE if starts else ()):
+        draft.replace(name, draft.read(name).where(is_earlier))
+    for ledger, start in starts.items():
+        merged_until = _versioned_until(ledger)
+        if merged_until and merged_until > start:
+            until = StoredTimeline([ledger]).newest(start).get(ledger.entity.name)
+            if until:
+                ledger.replace(VERSIONS, versions_until(ledger.read(VERSIONS), until))
+            draft.set_note(ledger.name(VERSIONS), until and {"until": until.isoformat()})
+            _update_versions(ledger)
 
 
 def compact_log(store: Store, log: DataFrame) -> DataFrame:
@@ -132,9 +136,9 @@ def expire_snapshots(store: Store, keep: int, entities: Sequence[Entity] = ENTIT
         raise ValueError("The newest snapshot must be kept")
     with store.begin() as draft:
         ledgers = open_ledgers(draft, entities)
-        archive = read_together(ledgers, ARCHIVE)
-        oldest_kept = {name: list(times)[-keep] for name, times in Timeline(archive).sizes.items() if len(times) > keep}
-        remembered = append_by_entity(ledgers, EXPIRED_KEYS, keys_only_before(archive, oldest_kept))
+        timeline = StoredTimeline(ledgers)
+        oldest_kept = timeline.oldest_of_newest(keep)
+        remembered = append_by_entity(ledgers, EXPIRED_KEYS, keys_only_before(timeline.archive, oldest_kept))
         affected = [ledger for ledger in ledgers if ledger.entity.name in oldest_kept]
         retired = concurrently(store.spark, lambda each: _keep_from(each, oldest_kept[each.entity.name]), affected)
     store.discard(path for paths in retired for path in paths)
@@ -144,8 +148,8 @@ def expire_snapshots(store: Store, keep: int, entities: Sequence[Entity] = ENTIT
 def purge_departed(store: Store, entity: Entity, seen_before: datetime) -> DataFrame:
     """Erase every uuid that is gone and was last seen before a time; return them with their numbers of rows.
 
-    The archive and the log are rewritten without them, and so are the entity's version table and
-    restored rows. Compacted copies, exports and streamed tables have to be made anew.
+    The archive and the log are rewritten without them, and so are the version table, the restored
+    rows and the compact archive. The compact log, exports and streamed tables have to be made anew.
     """
     with store.begin() as draft:
         ledger = Ledger(draft, entity)
@@ -165,10 +169,44 @@ def purge_departed(store: Store, entity: Entity, seen_before: datetime) -> DataF
         roles = [role for role in (ARCHIVE, LOG, VERSIONS, RESTORED) if ledger.has_rows(role)]
         retired = [part.path for role in roles for part in ledger.table(role).parts]
         concurrently(store.spark, erase, roles)
+        for name in filter(draft.has_rows, (COMPACT_ENTRIES, COMPACT_DOCUMENTS)):
+            retired += [part.path for part in draft.table(name).parts]
+            gone = departed.select(KEY, F.lit(entity.name).alias("entity"))
+            draft.replace(name, salted_lookup(draft.read(name), gone, BY_ROW, "left_anti"))
     store.discard(retired)
     return departed
 
 
+def _versioned_until(ledger: Ledger) -> datetime | None:
+    """The newest snapshot that the version table has taken in."""
+    until = (ledger.draft.note(ledger.name(VERSIONS)) or {}).get("until")
+    return until and datetime.fromisoformat(until)
+
+
+def _update_versions(ledger: Ledger) -> DataFrame:
+    main, timeline = ledger.read(MAIN), StoredTimeline([ledger])
+    if since := _versioned_until(ledger):
+        for snapshot_at in [at for _, at, _ in timeline.snapshots(since) if at > since]:
+            state = as_table(ledger.snapshot(snapshot_at), main.drop(KEY).columns, KEY)
+            ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), state, since))
+            since = snapshot_at
+    else:
+        ledger.replace(VERSIONS, row_versions(timeline, main.columns))
+        since = timeline.newest().get(ledger.entity.name)
+    ledger.draft.set_note(ledger.name(VERSIONS), {"until": since and since.isoformat()})
+    return ledger.replace(VERSIONS, merge_current_state(ledger.read(VERSIONS), main, since))
+
+
+def _expanded(draft: Draft, times: Mapping[str, datetime]) -> DataFrame:
+    """The compacted snapshot at each entity's time: every uuid's documents as of its latest entry."""
+    snapshot_at = time_by_entity(times)
+    is_until = any_of((F.col("entity") == name) & (F.col("snapshot_at") <= moment(at)) for name, at in times.items())
+    entries, documents = (draft.read(name).where(is_until) for name in (COMPACT_ENTRIES, COMPACT_DOCUMENTS))
+    latest = entries.groupBy(*BY_ROW).agg(F.max("snapshot_at").alias("snapshot_at"))
+    current = salted_lookup(documents, latest, [*BY_ROW, "snapshot_at"], "left_semi", nulls_match=True)
+    return current.withColumn("snapshot_at", snapshot_at)
+
+
 def _keep_from(ledger: Ledger, start: datetime) -> list[str]:
     """Cut an archive down to its snapshots from ``start`` on, and return the paths that it no longer reads.
 

@@ -1,15 +1,24 @@
-"""Setting up a store, empty or from tables that exist already."""
+"""Setting up a store, empty or from tables or dumps that exist already, and adding worksheets to it."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 from functools import partial
 
-from sheettrail.entities import ENTITIES, Entity
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from sheettrail import schemas
+from sheettrail.entities import ENTITIES, KEY, Entity
+from sheettrail.functions.text import clean_header
 from sheettrail.operators.snapshots import of_entity
 from sheettrail.session import concurrently
+from sheettrail.sources.dumps import DumpTables
 from sheettrail.sources.ledger import (
     ARCHIVE,
+    DECLARED,
     EXPIRED_KEYS,
     LOG,
     MAIN,
@@ -17,23 +26,54 @@ from sheettrail.sources.ledger import (
     append_by_entity,
     append_snapshots,
     open_ledgers,
+    tracked_entities,
 )
 from sheettrail.sources.store import Draft, Store
 from sheettrail.sources.tables import Tables
 
 ROLES = (MAIN, ARCHIVE, LOG)
+IMPORTED_FROM = "imported_from"
+
+# Where the Java stack trace begins in the text of an error.
+_TRACE = "\n\tat "
 
 
 def create_tables(store: Store, entities: Iterable[Entity] = ENTITIES) -> Store:
     """Give each entity an empty main table, archive and log, unless it has them already."""
     with store.begin() as draft:
-        for ledger in open_ledgers(draft, entities):
-            for role in ROLES:
-                if draft.table(ledger.name(role)) is None:
-                    ledger.set_parts(role, ())
+        _create(draft, entities)
     return store
 
 
+def declare_entity(store: Store, entity: Entity) -> None:
+    """Have a store track one more worksheet, whose tables start empty. Declaring the same again does nothing.
+
+    The declaration is kept in the store, so its commands, views and reports include the entity from
+    then on. The unified log gains the new labels, which are null in all earlier rows; none is rewritten.
+    """
+    if problems := _declaration_problems(entity):
+        raise ValueError(f"{entity.name} can't be tracked: {'; '.join(problems)}")
+    with store.begin() as draft:
+        _declare(draft, [entity])
+        _create(draft, [entity])
+
+
+def import_dumps(store: Store, folder: str) -> None:
+    """Fill an empty store from a folder of database dumps (see ``sources.dumps``), all of them or none.
+
+    A missing or malformed dump raises a ``ValueError``. Importing the same folder again does nothing.
+    """
+    dumps = DumpTables(store.spark, folder)
+    with store.begin() as draft:
+        if draft.note(IMPORTED_FROM) != dumps.folder:
+            try:
+                _copy(draft, dumps, dumps.entities, ROLES)
+            except (PySparkException, Py4JJavaError) as error:
+                reason = str(error).partition(_TRACE)[0]
+                raise ValueError(f"The dumps in {folder} were not imported: {reason}") from error
+            draft.set_note(IMPORTED_FROM, dumps.folder)
+
+
 def adopt_tables(
     store: Store, tables: Tables, entities: Iterable[Entity] = ENTITIES, roles: Sequence[str] = ROLES
 ) -> Store:
@@ -57,22 +97,58 @@ def copy_tables(
     Jobs that read one snapshot then open no other, and expiring one rewrites nothing.
     """
     with store.begin() as draft:
-        ledgers, copies = _unused_ledgers(draft, entities, roles), []
-        if MAIN in roles:
-            copies += [partial(ledger.replace, MAIN, tables.main(ledger.entity)) for ledger in ledgers]
-        if ARCHIVE in roles:
-            copies.append(partial(append_snapshots, ledgers, of_entity(tables.archive, *entities)))
-            for ledger in ledgers:
-                if (expired := tables.source(ledger.entity, EXPIRED_KEYS)).parts:
-                    copies.append(partial(ledger.replace, EXPIRED_KEYS, expired.read(store.spark)))
-        if LOG in roles:
-            copies.append(partial(append_by_entity, ledgers, LOG, of_entity(tables.log, *entities)))
-        concurrently(store.spark, lambda copy: copy(), copies)
+        _copy(draft, tables, entities, roles)
     return store
 
 
+def _create(draft: Draft, entities: Iterable[Entity]) -> None:
+    for ledger in open_ledgers(draft, entities):
+        for role in ROLES:
+            if draft.table(ledger.name(role)) is None:
+                ledger.set_parts(role, ())
+
+
+def _declare(draft: Draft, entities: Iterable[Entity]) -> None:
+    for entity in entities:
+        namesake = next((each for each in tracked_entities(draft) if each.name == entity.name), None)
+        if namesake is None:
+            draft.set_note(DECLARED, [*(draft.note(DECLARED) or ()), asdict(entity)])
+        elif namesake != entity:
+            raise ValueError(f"The store already tracks another entity named {entity.name}")
+
+
+def _declaration_problems(entity: Entity) -> list[str]:
+    shown = {*entity.labels, entity.display}
+    reserved = {"entity", "kind", KEY, *schemas.CHANGE_COLUMNS}
+    rules = {
+        "its name must be of a-z, 0-9 and _": re.fullmatch(r"[a-z][a-z0-9_]*", entity.name),
+        "columns must be cleaned header names": all(name and clean_header(name) == name for name in entity.columns),
+        "no column or label may repeat": all(len({*names}) == len(names) for names in (entity.columns, entity.labels)),
+        "uuid, key, labels and display must be columns": {KEY, entity.primary_key or KEY, *shown} <= {*entity.columns},
+        f"labels and display must be none of {sorted(reserved)}": not shown & reserved,
+        "the marker of new rows must start with NEW_": entity.new_marker.startswith("NEW_"),
+        "the marker of deleted rows must start with DELETED_": entity.deleted_marker.startswith("DELETED_"),
+    }
+    return [rule for rule, is_met in rules.items() if not is_met]
+
+
+def _copy(draft: Draft, tables: Tables, entities: Sequence[Entity], roles: Sequence[str]) -> None:
+    ledgers, copies = _unused_ledgers(draft, entities, roles), []
+    if MAIN in roles:
+        copies += [partial(ledger.replace, MAIN, tables.main(ledger.entity)) for ledger in ledgers]
+    if ARCHIVE in roles:
+        copies.append(partial(append_snapshots, ledgers, of_entity(tables.archive, *entities)))
+        for ledger in ledgers:
+            if (expired := tables.source(ledger.entity, EXPIRED_KEYS)).parts:
+                copies.append(partial(ledger.replace, EXPIRED_KEYS, expired.read(draft.spark)))
+    if LOG in roles:
+        copies.append(partial(append_by_entity, ledgers, LOG, of_entity(tables.log, *entities)))
+    concurrently(draft.spark, lambda copy: copy(), copies)
+
+
 def _unused_ledgers(draft: Draft, entities: Iterable[Entity], roles: Sequence[str]) -> list[Ledger]:
     ledgers = open_ledgers(draft, entities)
     if used := [ledger.name(role) for ledger in ledgers for role in roles if ledger.has_rows(role)]:
         raise ValueError(f"These tables already hold rows: {', '.join(used)}")
+    _declare(draft, (ledger.entity for ledger in ledgers))
     return ledgers

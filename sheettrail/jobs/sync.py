@@ -8,23 +8,24 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, KEY, Entity
-from sheettrail.frames import metadata_frame
+from sheettrail.functions.changes import is_edit
 from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import detect_changes, snapshot_state, table_state
-from sheettrail.operators.intake import refusal_reason
+from sheettrail.operators.intake import count_lost_keys, refusal_reason
 from sheettrail.session import concurrently
-from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, open_ledgers
+from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, StoredTimeline, archived_keys, open_ledgers
 from sheettrail.sources.pulls import Pull
+from sheettrail.sources.runs import APPLIED, COUNTS, HELD, REFUSED, Run, find_runs, newest_run, read_runs, record_runs
 from sheettrail.sources.store import ConcurrentChange, Draft, Part, Store, Table
 
 logger = logging.getLogger(__name__)
 
 STEPS = (ARCHIVE, MAIN, LOG)
 UNKNOWN_COLUMNS = ("refuse", "ignore", "add")
-COUNTS = ("archived_rows", "loaded_rows", "changed_cells", "new_rows", "deleted_rows")
 
 # A sync reads the uuids of at most this many snapshots, besides the index of all older ones.
 UNINDEXED_SNAPSHOTS = 4
@@ -34,15 +35,16 @@ UNINDEXED_SNAPSHOTS = 4
 class SyncOptions:
     """How a sync may depart from its defaults.
 
-    ``blank`` is what blank cells are stored as. With ``log_returning_keys`` a row is new whenever
-    the previous state lacks its uuid; otherwise only if that uuid was never archived. A pull that
-    would delete more than ``max_deleted_share`` of the main table's rows is refused. A header that
-    names no column makes the sync ``refuse`` the pull, ``ignore`` that column or ``add`` it.
+    ``blank`` is what blank cells are stored as; with None, a stored ``nan`` that becomes null has
+    stayed blank and is not logged. With ``log_returning_keys`` a row is new whenever the previous
+    state lacks its uuid; otherwise only if that uuid was never archived. A pull that lacks more than
+    ``max_deleted_share`` of the main table's distinct uuids is held back. A header that names no
+    column makes the sync ``refuse`` the pull, ``ignore`` that column or ``add`` it.
     """
 
     blank: str | None = BLANK
     log_returning_keys: bool = False
-    max_deleted_share: float = 1.0
+    max_deleted_share: float | None = None
     unknown_columns: str = "refuse"
 
     def __post_init__(self) -> None:
@@ -50,33 +52,6 @@ class SyncOptions:
             raise ValueError(f"unknown_columns must be one of {UNKNOWN_COLUMNS}")
 
 
-@dataclass(frozen=True)
-class Run:
-    """What the sync did with one pull. ``log_path`` holds the rows that it logged, if any."""
-
-    pull_id: int
-    worksheet: str
-    pulled_at: datetime
-    refusal: str | None = None
-    archived_rows: int = 0
-    loaded_rows: int = 0
-    changed_cells: int = 0
-    new_rows: int = 0
-    deleted_rows: int = 0
-    log_path: str | None = None
-
-    @property
-    def accepted(self) -> bool:
-        return self.refusal is None
-
-    def __str__(self) -> str:
-        done = (
-            f"archived {self.archived_rows} rows, loaded {self.loaded_rows}, and logged "
-            f"{self.changed_cells} changed cells, {self.new_rows} new and {self.deleted_rows} deleted rows"
-        )
-        return f"{self.worksheet} at {self.pulled_at}: " + (done if self.accepted else f"refused, as {self.refusal}")
-
-
 @dataclass
 class Outcome:
     """One entity's runs, and the error that stopped them, if any."""
@@ -95,28 +70,25 @@ def sync_pull(
     together. Each finished write is noted in the store, so a run that stops, by accident or after
     the step named in ``stop_after`` (which returns None), goes on from there.
 
-    A pull that was applied before only gives its report again. A refused pull changes no table,
-    and may be submitted again until a later one is applied.
+    A pull that was applied before only gives its report again. A refused or held pull changes no
+    table, and may be submitted again until a later one is applied.
     """
     ledger = Ledger(store.begin(), entity)
-    runs = _runs(ledger)
-    run = Run(pull.pull_id, entity.name, pull.pulled_at)
-    applied_until = max((each.pulled_at for each in runs.values() if each.accepted), default=None)
-    if applied_until and applied_until >= pull.pulled_at:
-        return runs.get(pull.pull_id) or _refuse(ledger, run, f"the pull of {applied_until} is already applied")
+    run, newest = Run(pull.pull_id, entity.name, pull.pulled_at), newest_run(ledger)
+    if newest and newest.pulled_at >= pull.pulled_at:
+        earlier = [newest] if newest.pull_id == pull.pull_id else find_runs(ledger, F.col("pull_id") == pull.pull_id)
+        return earlier[0] if earlier else _turn_away(ledger, run, f"the pull of {newest.pulled_at} is already applied")
 
     attempt = _Attempt(ledger, pull, options)
     if reason := attempt.refusal():
-        return _refuse(ledger, run, reason)
+        return _turn_away(ledger, run, reason)
+    if options.max_deleted_share is not None:
+        main_keys, lost_keys = count_lost_keys(ledger.read(MAIN), pull.as_table([KEY], options.blank))
+        run = replace(run, main_keys=main_keys, lost_keys=lost_keys)
+        if lost_keys and lost_keys / main_keys > options.max_deleted_share:
+            return _turn_away(ledger, run, f"it would delete {lost_keys} of {main_keys} uuids", HELD)
     attempt.write(STEPS[: STEPS.index(stop_after or LOG) + 1])
-    if stop_after:
-        return None
-
-    done = attempt.report(run)
-    if done.archived_rows and done.deleted_rows / done.archived_rows > options.max_deleted_share:
-        attempt.abandon()
-        return _refuse(ledger, run, f"it would delete {done.deleted_rows} of {done.archived_rows} rows")
-    return _record(attempt.finish(), done)
+    return None if stop_after else attempt.publish(run)
 
 
 def sync_entities(
@@ -148,18 +120,50 @@ def finished_runs(outcomes: Sequence[Outcome]) -> list[Run]:
     return [run for outcome in outcomes for run in outcome.runs]
 
 
-def logged_rows(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
-    """What the runs logged, read back from the store."""
-    return Table(schemas.LOG).plus(*(Part(run.log_path) for run in runs if run.log_path)).read(spark)
+def logged_rows(spark: SparkSession, runs: Iterable[Run], entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """What the runs logged, read back from the store with the labels of ``entities``."""
+    return Table(schemas.log_schema(entities)).plus(*(Part(run.log_path) for run in runs if run.log_path)).read(spark)
 
 
 def run_report(store: Store, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
-    """One row per pull that the store has dealt with: whether it was accepted, why not, and its counts."""
-    types = {"pull_id": "bigint", "worksheet": "string", "pulled_at": "timestamp_ntz", "accepted": "boolean"}
-    types |= {"refusal": "string"} | dict.fromkeys(COUNTS, "bigint")
-    runs = (run for ledger in open_ledgers(store.begin(), entities) for run in _runs(ledger).values())
-    rows = [tuple(getattr(run, column) for column in types) for run in runs]
-    return metadata_frame(store.spark, rows, ", ".join(map(" ".join, types.items())))
+    """One row per pull that the store has dealt with: its outcome, why it was turned away, and its counts."""
+    accepted = (F.col("outcome") == APPLIED).alias("accepted")
+    lost_share = (F.col("lost_keys") / F.greatest("main_keys", F.lit(1))).alias("lost_share")
+    verdict = (accepted, "outcome", "refusal", "main_keys", "lost_keys", lost_share)
+    runs = read_runs(open_ledgers(store.begin(), entities))
+    return runs.select("pull_id", "worksheet", "pulled_at", *verdict, *COUNTS)
+
+
+def changes_to(ledger: Ledger, loaded: DataFrame, at: datetime, options: SyncOptions, *, from_main: bool) -> DataFrame:
+    """The log rows of a run that replaces the ledger's main table with ``loaded``.
+
+    The main table's columns are compared as they are, without parsing the snapshot just made of
+    them. If it has no rows to compare ``from_main``, the newest snapshot stands in; but not for a log
+    that is to show returning keys and has already told of the table being emptied.
+    """
+    entity = ledger.entity
+    if from_main or (options.log_returning_keys and ledger.is_logged()):
+        old, unique = table_state(ledger.read(MAIN)), entity.primary_key == KEY
+    else:
+        old, unique = snapshot_state(StoredTimeline([ledger]).newest_rows()), False
+    known = None if options.log_returning_keys else archived_keys([ledger])
+    changes = detect_changes(old, table_state(loaded), [entity], at, known_keys=known, unique=unique)
+    stays_blank = is_edit() & F.col("old_value").eqNullSafe(BLANK) & F.isnull("new_value")
+    return changes.where(~stays_blank) if options.blank is None else changes
+
+
+def counted(run: Run, snapshot: Part, main: Part, log: Part) -> Run:
+    """The run with the counts that were taken during its three writes."""
+    new_rows, deleted_rows = log.counts["new_rows"], log.counts["deleted_rows"]
+    return replace(
+        run,
+        archived_rows=snapshot.rows,
+        loaded_rows=main.rows,
+        changed_cells=log.rows - new_rows - deleted_rows,
+        new_rows=new_rows,
+        deleted_rows=deleted_rows,
+        log_path=log.path if log.rows else None,
+    )
 
 
 class _Attempt:
@@ -193,22 +197,8 @@ class _Attempt:
         if LOG in still_open:
             self._write(LOG)
 
-    def report(self, run: Run) -> Run:
-        """The run with the counts that were taken while writing."""
-        logged = self._parts[LOG]
-        new_rows, deleted_rows = logged.counts["new_rows"], logged.counts["deleted_rows"]
-        return replace(
-            run,
-            archived_rows=self._parts[ARCHIVE].rows,
-            loaded_rows=self._parts[MAIN].rows,
-            changed_cells=logged.rows - new_rows - deleted_rows,
-            new_rows=new_rows,
-            deleted_rows=deleted_rows,
-            log_path=logged.path if logged.rows else None,
-        )
-
-    def finish(self) -> Ledger:
-        """A draft with all three writes in place, provided that nothing they were made from has changed."""
+    def publish(self, run: Run) -> Run:
+        """Show all three writes and the run's report, provided that nothing they were made from has changed."""
         ledger = Ledger(self._store.begin(), self._entity)
         if _basis(ledger) != _basis(self._ledger):
             raise ConcurrentChange(ledger.name(MAIN))
@@ -217,13 +207,10 @@ class _Attempt:
         ledger.add(LOG, self._parts[LOG])
         ledger.mark_logged()
         self._forget(ledger.draft)
-        return ledger
-
-    def abandon(self) -> None:
-        """Give up the writes, so that a corrected pull under the same id is read anew."""
-        with self._store.begin() as draft:
-            self._forget(draft)
-        self._store.discard(part.path for part in self._parts.values())
+        done = counted(run, *(self._parts[step] for step in STEPS))
+        record_runs(ledger, [done])
+        ledger.draft.publish()
+        return done
 
     def _write(self, step: str) -> None:
         if step == ARCHIVE:
@@ -241,26 +228,13 @@ class _Attempt:
         return Table(schemas.text_schema(self._columns)).plus(self._parts[MAIN])
 
     def _changes(self) -> DataFrame:
-        """The run's log rows.
-
-        The main table's columns are compared as they are, without parsing the snapshot just made
-        of them. Only if the table is empty does the newest snapshot stand in.
-        """
-        ledger = self._ledger
-        if self._parts[ARCHIVE].rows:
-            old, unique = table_state(self._old_main), self._entity.primary_key == KEY
-        else:
-            old, unique = snapshot_state(ledger.snapshot(max(ledger.snapshot_times(), default=None))), False
-        new = table_state(self._new_main().read(self._store.spark))
-        known = None if self._options.log_returning_keys else self._archived_keys()
-        return detect_changes(old, new, [self._entity], self._pull.pulled_at, known_keys=known, unique=unique)
-
-    def _archived_keys(self) -> DataFrame:
+        """The run's log rows. The key index is brought up to date first, if it lags far behind."""
         with self._store.begin() as draft:
             ledger = Ledger(draft, self._entity)
-            if len(ledger.unindexed_parts()) > UNINDEXED_SNAPSHOTS:
+            if not self._options.log_returning_keys and len(ledger.unindexed_parts()) > UNINDEXED_SNAPSHOTS:
                 ledger.index_keys()
-            return ledger.archived_keys()
+        loaded, from_main = self._new_main().read(self._store.spark), bool(self._parts[ARCHIVE].rows)
+        return changes_to(ledger, loaded, self._pull.pulled_at, self._options, from_main=from_main)
 
     def _forget(self, draft: Draft) -> None:
         for step in STEPS:
@@ -275,22 +249,10 @@ def _basis(ledger: Ledger) -> list[str]:
     return [part.path for part in (*ledger.table(MAIN).parts, *ledger.table(ARCHIVE).parts[-1:])]
 
 
-def _runs(ledger: Ledger) -> dict[int, Run]:
-    noted = ledger.draft.note(ledger.name("runs")) or []
-    return {run["pull_id"]: Run(**run | {"pulled_at": datetime.fromisoformat(run["pulled_at"])}) for run in noted}
-
-
-def _refuse(ledger: Ledger, run: Run, reason: str) -> Run:
-    return _record(ledger, replace(run, refusal=reason))
-
-
-def _record(ledger: Ledger, run: Run) -> Run:
-    """Publish the ledger's draft with the run's report, unless that only repeats a refusal."""
-    earlier = _runs(ledger)
-    if earlier.get(run.pull_id) != run:
-        runs = (earlier | {run.pull_id: run}).values()
-        noted = [asdict(each) | {"pulled_at": each.pulled_at.isoformat()} for each in runs]
-        ledger.draft.set_note(ledger.name("runs"), noted)
+def _turn_away(ledger: Ledger, run: Run, reason: str, outcome: str = REFUSED) -> Run:
+    """Publish the report of a pull that changes no table, unless it only repeats the last one."""
+    run = replace(run, outcome=outcome, refusal=reason)
+    if find_runs(ledger, F.col("pull_id") == run.pull_id) != [run]:
+        record_runs(ledger, [run])
         ledger.draft.publish()
-    logger.log(logging.INFO if run.accepted else logging.WARNING, "%s", run)
     return run

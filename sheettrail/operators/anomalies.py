@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY
 from sheettrail.frames import materialize
-from sheettrail.functions.changes import BY_ROW, CELL, has_identity
-from sheettrail.functions.text import is_filled, is_placeholder, letters_and_numbers
-from sheettrail.operators.archive import snapshot_cells
-from sheettrail.operators.cells import identified_edits
-from sheettrail.operators.skew import lookup, salted_lookup, side_table
-
-# A value at most this many edits from the one it replaced may be a slip of the hand.
-SLIP_EDITS = 2
-# A longer value is prose, where a changed letter is an ordinary edit and only changed formatting is a slip.
-# That also spares it the edit distance, whose cost grows with the square of the length.
-PROSE_LENGTH = 200
+from sheettrail.functions.changes import BY_ROW, CELL, has_identity, is_edit
+from sheettrail.functions.documents import document_cells
+from sheettrail.functions.text import BLANK, is_blank, is_filled, is_placeholder, letters_and_numbers
+from sheettrail.operators.ordering import numbered
+from sheettrail.operators.skew import lookup, salted_lookup, side_lookup, side_table
+from sheettrail.operators.spelling import with_two_edit_test
+
 # Evidence of this many bits is enough to name it as the reason.
 TELLING_BITS = 2
+# Clearing a cell is suspicious in a field where it takes this many bits of surprise: once in 32 edits or less.
+CLEARING_BITS = 5
 # A stray space or capital is as surprising as a typing error, but does far less harm.
 FORMATTING_WEIGHT = 0.25
 
@@ -33,44 +31,50 @@ _FIELD = ("entity", "field_name")
 _CHARACTER_KINDS = ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"\p{N}+", "9"), ("  +", "_"))
 
 
-def score_changes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every edit that wrote a value, with a ``score`` and the likeliest ``reason``, which may be ``ordinary``.
+def score_changes(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every logged edit, whatever its uuid, with a ``score`` and the likeliest ``reason``, which may be ``ordinary``.
 
-    What is usual is learned from the cells of ``snapshots`` and from the edits themselves. The
-    score adds up a rare value, a rare make-up of characters, a small respelling in a field where
-    those are rare, and a value that belongs to another field, the ``likely_field``: because it is
-    at home there, or because it left that field of the same row in the same run.
+    What is usual is learned from all snapshots of the ``archive`` and from the edits themselves. The
+    score adds up a rare value, a rare make-up of characters, a respelling by at most two characters in
+    a field where those are rare, and a value that belongs to another field, the ``likely_field``:
+    because it is at home there, or because it left that field of the same row in the same run. A
+    cleared cell scores by how rarely its field is cleared.
     """
-    edits = materialize(identified_edits(log).where(is_filled("new_value")).withColumn("is_slip", _is_slip()))
-    values = _value_evidence(_holders(edits, snapshots))
-    rows = _slips(edits, values).unionByName(edits.where(~F.col("is_slip")), allowMissingColumns=True)
+    edits = log.where(is_edit()).select(*CELL, "changed_at", "old_value", "new_value")
+    tested = with_two_edit_test(edits, "old_value", "new_value", "is_slip")
+    is_slip = F.col("is_slip") & is_filled("old_value") & is_filled("new_value")
+    edits = materialize(tested.withColumn("is_slip", is_slip))
+    values, habits = _value_evidence(_holders(edits, archive)), side_table(_habits(edits))
+    written = edits.where(is_filled("new_value"))
+    rows = _slips(written, values, habits).unionByName(written.where(~F.col("is_slip")), allowMissingColumns=True)
     rows = salted_lookup(rows, values.withColumnRenamed("value", "new_value"), ["new_value", *_FIELD], "inner")
-    return _verdicts(_with_moves(rows, edits))
-
+    emptied = _clearing_verdicts(lookup(edits.where(is_blank("new_value")), habits, _FIELD))
+    return _verdicts(_with_moves(rows, edits.where(has_identity()))).unionByName(emptied, allowMissingColumns=True)
 
-def most_suspicious(scored: DataFrame, top: int) -> DataFrame:
-    """The review list: the ``top`` distinct edits per entity and reason, ranked by score within their entity."""
-    order = (F.desc("score"), F.desc("changed_at"), KEY, "field_name", "old_value", "new_value")
 
-    def place(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-
-    return (
-        scored.where(F.col("reason") != "ordinary")
-        .distinct()
-        .withColumn("place", place("entity", "reason"))
-        .where(F.col("place") <= top)
-        .select("entity", place("entity").alias("rank"), *scored.drop("entity").columns)
-    )
+def review_list(scored: DataFrame) -> DataFrame:
+    """All distinct edits that are not ordinary, with their ``rank`` by score from 1."""
+    order = (F.desc("score"), F.desc("changed_at"), *CELL, F.xxhash64("old_value"), F.xxhash64("new_value"))
+    flagged = materialize(scored.where(F.col("reason") != "ordinary").distinct())
+    return numbered(flagged, order, "place").select((F.col("place") + 1).alias("rank"), *scored.columns)
 
 
 def _is_reformatted() -> Column:
     return letters_and_numbers("old_value") == letters_and_numbers("new_value")
 
 
-def _is_slip() -> Column:
-    is_near = F.levenshtein("old_value", "new_value", SLIP_EDITS) >= 0
-    return is_filled("old_value") & F.when(F.length("new_value") > PROSE_LENGTH, _is_reformatted()).otherwise(is_near)
+def _habits(edits: DataFrame) -> DataFrame:
+    """Per field, how many bits of surprise a small respelling and a cleared cell take."""
+    kinds = {"slip_rarity": F.col("is_slip"), "clearing_rarity": is_filled("old_value") & is_blank("new_value")}
+    rarities = (F.log2((F.count("*") + 1) / (F.count_if(test) + 1)).alias(name) for name, test in kinds.items())
+    return edits.groupBy(*_FIELD).agg(*rarities)
+
+
+def _clearing_verdicts(rows: DataFrame) -> DataFrame:
+    bits = F.when(is_filled("old_value"), F.col("clearing_rarity")).otherwise(0.0)
+    reason = F.when(bits >= CLEARING_BITS, "cleared_cell").otherwise("ordinary")
+    verdict = F.bround(bits, 3).alias("score"), reason.alias("reason")
+    return rows.select(*CELL, "changed_at", "old_value", "new_value", *verdict)
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:
@@ -107,12 +111,10 @@ def _verdicts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _slips(edits: DataFrame, values: DataFrame) -> DataFrame:
+def _slips(edits: DataFrame, values: DataFrame, habits: DataFrame) -> DataFrame:
     """The small respellings, with how rare such are in their field and the evidence against the ``old`` value."""
-    rarity = F.log2((F.count("*") + 1) / (F.count_if("is_slip") + 1))
-    rarities = edits.groupBy(*_FIELD).agg(rarity.alias("slip_rarity"))
     replaced = values.select(*_FIELD, "value", F.struct("holders", "shape_bits")).toDF(*_FIELD, "old_value", "old")
-    return lookup(lookup(edits.where("is_slip"), rarities, _FIELD), replaced, ["old_value", *_FIELD])
+    return salted_lookup(lookup(edits.where("is_slip"), habits, _FIELD), replaced, ["old_value", *_FIELD])
 
 
 def _with_moves(rows: DataFrame, edits: DataFrame) -> DataFrame:
@@ -125,14 +127,14 @@ def _with_moves(rows: DataFrame, edits: DataFrame) -> DataFrame:
         return F.xxhash64(*BY_ROW, "changed_at", value).alias("place")
 
     left = edits.where(is_filled("old_value")).select(place("old_value"), F.col("field_name").alias("source"))
-    entered = edits.select(place("new_value"), F.col("field_name").alias("target"))
-    moves = side_table(
+    entered = edits.where(is_filled("new_value")).select(place("new_value"), F.col("field_name").alias("target"))
+    moves = (
         left.unionByName(entered, allowMissingColumns=True)
         .groupBy("place")
         .agg(F.min("source").alias("moved_from"), F.min("target").alias("field_name"))
         .where(F.col("moved_from") != F.col("field_name"))
     )
-    return lookup(rows.select("*", place("new_value")), moves, ["place", "field_name"])
+    return side_lookup(rows.select("*", place("new_value")), moves, ["place", "field_name"])
 
 
 def _with_shape(values: DataFrame) -> DataFrame:
@@ -161,16 +163,16 @@ def _shape_evidence(values: DataFrame) -> DataFrame:
     return lookup(shapes, fields, _FIELD).withColumn("shape_bits", _bits_below("usual_shape_bits", "shape_holders"))
 
 
-def _holders(edits: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """How many cells of each field have held each value.
+def _holders(edits: DataFrame, archive: DataFrame) -> DataFrame:
+    """How many uuids have held each value in each field, by the log or by any snapshot.
 
-    A cell is seen when the value is written, and again when it is replaced or still there. The log
-    may have missed either, so the larger count is taken.
+    Blank uuids count as one, since their rows seem to trade values on every run. A document that
+    many snapshots repeat is taken apart once.
     """
-    sightings = edits.select(*_FIELD, F.posexplode(F.array("old_value", "new_value")).alias("is_written", "value"))
-    still_there = snapshot_cells(snapshots.where(has_identity())).select(*_FIELD, F.lit(0), "value")
-    holders = F.greatest(F.sum("is_written"), F.count("*") - F.sum("is_written")).alias("holders")
-    return sightings.union(still_there).where(is_filled("value")).groupBy("value", *_FIELD).agg(holders)
+    logged = edits.select(KEY, *_FIELD, F.explode(F.array("old_value", "new_value")).alias("value"))
+    archived = archive.select(*BY_ROW, "data").distinct().select(*BY_ROW, F.explode(document_cells()))
+    sightings = logged.union(archived).where(is_filled("value"))
+    return sightings.groupBy("value", *_FIELD).agg(F.count_distinct(F.coalesce(KEY, F.lit(BLANK))).alias("holders"))
 
 
 def _value_evidence(holders: DataFrame) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
 from sheettrail.functions.changes import BY_ROW, ROW, has_identity, has_uuid
-from sheettrail.functions.columns import all_of, by_value, differ, moment, record
+from sheettrail.functions.columns import all_of, differ, moment, record
 from sheettrail.functions.documents import document_cells, document_digest, document_fields
 from sheettrail.functions.text import BLANK
 from sheettrail.operators import diff
 from sheettrail.operators.keys import count_whole_rows
 from sheettrail.operators.skew import per_key, salted_lookup
-from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity, pick_snapshots
+from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity, time_by_entity
 
 MOVEMENTS = ("added", "removed", "changed", "unchanged")
 
@@ -42,29 +42,26 @@ def snapshot_cells(archive: DataFrame) -> DataFrame:
     return archive.select(*SNAPSHOT, KEY, F.explode(document_cells()).alias("field_name", "value"))
 
 
-def state_as_of(archive: DataFrame, main: DataFrame, entity: Entity, at: datetime) -> DataFrame:
-    """The entity's table as it stood at a time, in the main table's present columns."""
-    snapshot_at = Timeline(of_entity(archive, entity)).live_at(entity.name, at)
-    if snapshot_at is None:
-        return main
-    return as_table(pick_snapshots(archive, {entity.name: snapshot_at}), main.columns)
+def state_as_of(timeline: Timeline, main: DataFrame, at: datetime) -> DataFrame:
+    """One entity's table as it stood at a time, in the main table's present columns."""
+    live = timeline.live_at(at)
+    return as_table(timeline.rows_at(live), main.columns) if live else main
 
 
-def diff_snapshots(archive: DataFrame, old_at: datetime, new_at: datetime) -> DataFrame:
+def diff_snapshots(timeline: Timeline, old_at: datetime, new_at: datetime) -> DataFrame:
     """Changed cells, new rows and deleted rows between the snapshots that were live at two times."""
-    timeline = Timeline(archive)
-    old_times, new_times = {}, {}
-    for name in timeline.sizes:
-        old_time, new_time = timeline.live_at(name, old_at), timeline.live_at(name, new_at)
-        if old_time and new_time and old_time != new_time:
-            old_times[name], new_times[name] = old_time, new_time
-    old, new = (diff.snapshot_state(pick_snapshots(archive, times), BY_ROW) for times in (old_times, new_times))
+    old_times, new_times = timeline.live_at(old_at), timeline.live_at(new_at)
+    names = [name for name, at in old_times.items() if new_times.get(name, at) != at]
+    old, new = (
+        diff.snapshot_state(timeline.rows_at({name: times[name] for name in names}), BY_ROW)
+        for times in (old_times, new_times)
+    )
     return diff.compare_states(old, new).select(*ROW, "kind", *diff.DIFFERENCE)
 
 
-def schema_drift(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -> DataFrame:
+def schema_drift(timeline: Timeline, mains: Mapping[Entity, DataFrame]) -> DataFrame:
     """The fields that appear or vanish from one state to the next, the main table being the last."""
-    layouts = archive.groupBy(*SNAPSHOT, document_fields().alias("fields")).count()
+    layouts = timeline.archive.groupBy(*SNAPSHOT, document_fields().alias("fields")).count()
     for entity, table in mains.items():
         layouts = layouts.union(table.select(F.lit(entity.name), moment(None), F.lit(table.columns), F.count("*")))
     # A state takes part in two steps. A field that a step's other state has too is seen from both ends.
@@ -73,8 +70,7 @@ def schema_drift(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -> DataF
         record(from_at="snapshot_at", to_at="next_at", change=F.lit("dropped")),
     )
     return (
-        Timeline(archive)
-        .place(layouts, mains)
+        timeline.place(layouts, mains)
         .select("entity", "fields", "count", F.inline(steps))
         .where(F.isnotnull("from_at"))
         .withColumn("field_name", F.explode("fields"))
@@ -85,12 +81,12 @@ def schema_drift(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -> DataF
     )
 
 
-def field_completeness(archive: DataFrame) -> DataFrame:
+def field_completeness(timeline: Timeline) -> DataFrame:
     """Per snapshot and field: documents that lack it, or hold null, a blank or a value in it."""
     value = F.col("value")
     tests = {"null_count": value.isNull(), "nan_count": value == BLANK, "filled_count": value != BLANK}
     fields = (
-        snapshot_cells(archive)
+        snapshot_cells(timeline.archive)
         .groupBy(*SNAPSHOT, "field_name")
         .agg(record(**{name: F.count_if(test) for name, test in tests.items()}).alias("counts"))
         .groupBy("entity", "field_name")
@@ -101,8 +97,7 @@ def field_completeness(archive: DataFrame) -> DataFrame:
         return F.zeroifnull(F.col("by_snapshot")[F.col(at)][name])
 
     filled = count("filled_count")
-    snapshots = Timeline(archive).states().where(F.isnotnull("snapshot_at"))
-    return fields.join(snapshots, "entity").select(
+    return fields.join(timeline.states(), "entity").select(
         *SNAPSHOT,
         "field_name",
         (F.col("state_rows") - sum(map(count, tests))).alias("absent_count"),
@@ -112,7 +107,7 @@ def field_completeness(archive: DataFrame) -> DataFrame:
     )
 
 
-def key_movements(archive: DataFrame, timeline: Timeline) -> DataFrame:
+def key_movements(timeline: Timeline) -> DataFrame:
     """Per snapshot and uuid, its number of ``documents`` and its ``movement`` since the snapshot before.
 
     A uuid's documents are compared as a multiset, through their count and the sum of 120 bits of
@@ -120,7 +115,7 @@ def key_movements(archive: DataFrame, timeline: Timeline) -> DataFrame:
     """
     halves = (F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(28)")) for start in (1, 16))
     contents = (
-        archive.withColumn("digest", document_digest())
+        timeline.archive.withColumn("digest", document_digest())
         .groupBy(*BY_ROW, "snapshot_at")
         .agg(F.count("*").alias("documents"), F.struct(F.count("*"), *halves).alias("content"))
     )
@@ -140,11 +135,11 @@ def key_movements(archive: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
-def snapshot_churn(archive: DataFrame) -> DataFrame:
+def snapshot_churn(timeline: Timeline) -> DataFrame:
     """Keys added, removed, changed and unchanged since the previous snapshot, and snapshots that add nothing."""
     movement = F.col("movement")
     return (
-        key_movements(archive, Timeline(archive))
+        key_movements(timeline)
         .where(F.isnotnull("previous_at"))
         .groupBy(*SNAPSHOT, "previous_at")
         .agg(
@@ -170,7 +165,6 @@ def deleted_rows_content(archive: DataFrame, main: DataFrame) -> DataFrame:
 
 def keys_only_before(archive: DataFrame, starts: Mapping[str, datetime]) -> DataFrame:
     """The uuids that no snapshot holds from their entity's start on, with when and how often they were archived."""
-    start = by_value("entity", {name: moment(at) for name, at in starts.items()}, moment(None))
     return (
         archive.where(has_uuid())
         .groupBy(*ROW)
@@ -179,7 +173,7 @@ def keys_only_before(archive: DataFrame, starts: Mapping[str, datetime]) -> Data
             F.max("snapshot_at").alias("last_archived_at"),
             F.count("*").alias("expired_rows"),
         )
-        .where(F.col("last_archived_at") < start)
+        .where(F.col("last_archived_at") < time_by_entity(starts))
     )
 
 
@@ -218,19 +212,18 @@ def rollback_effects(current: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def lost_changes(archive: DataFrame, log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+def lost_changes(timeline: Timeline, log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The log rows that consecutive snapshots call for and the log lacks, stamped with their run's start.
 
     Only uuids that identify one row on both sides are judged. All runs are checked in one pass,
     by lining up each uuid's documents in time order.
     """
-    timeline = Timeline(archive)
-    documents = of_entity(archive, *entities).where(has_identity())
+    documents = of_entity(timeline.archive, *entities).where(has_identity())
     steps = per_key(documents, BY_ROW, partial(_steps_between_snapshots, timeline=timeline))
     differences = diff.list_differences(steps, [*ROW, "run_at", "until"], diff.logged_fields(entities))
     expected = diff.as_log_rows(differences, entities, F.col("run_at"), "until")
 
-    start = min((times[0] for times in map(timeline.times, timeline.sizes)), default=None)
+    start = timeline.states().agg(F.min("snapshot_at")).first()[0]
     change = [*BY_ROW, *diff.DIFFERENCE]
     logged = log.where(has_identity() & (F.col("changed_at") >= moment(start))).select(*change, "changed_at").distinct()
     same = all_of(F.equal_null(f"expected.{column}", f"logged.{column}") for column in change)

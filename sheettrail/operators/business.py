@@ -84,15 +84,14 @@ def copied_field_mismatches(services: DataFrame, centers: DataFrame) -> DataFram
     )
 
 
-def changes_with_account(log: DataFrame, archive: DataFrame, accounts: DataFrame) -> DataFrame:
+def changes_with_account(log: DataFrame, timeline: Timeline, accounts: DataFrame) -> DataFrame:
     """Log rows of the dependent worksheets, with the industry and country that their account had then.
 
     Only rows after the oldest accounts snapshot are covered. The state that was live at a row's
     time is worked out from the snapshot times alone, which turns the as-of join into a join on
     state and name. Of several accounts with one name, the one with the smallest uuid is taken.
     """
-    snapshots = of_entity(archive, ACCOUNTS)
-    timeline = Timeline(snapshots)
+    snapshots = of_entity(timeline.archive, ACCOUNTS)
     details = F.struct(F.col(KEY).alias("account_uuid"), *ACCOUNT_DETAILS)
     states = (
         as_table(snapshots, (ACCOUNT, *ACCOUNT_DETAILS), KEY, "snapshot_at")
@@ -100,14 +99,11 @@ def changes_with_account(log: DataFrame, archive: DataFrame, accounts: DataFrame
         .groupBy(ACCOUNT, "snapshot_at")
         .agg(F.min(F.when(has_uuid() & is_filled(ACCOUNT), details)).alias("account"))
     )
-    oldest = min(timeline.times(ACCOUNTS.name), default=None)
+    oldest = timeline.oldest().get(ACCOUNTS.name)
     dependents = [holder for link in LINKS if link.target == ACCOUNTS for holder in link.holders]
-    columns, changed_at = (*ROW, "field_name", "changed_at", ACCOUNT), F.col("changed_at")
-    rows = (
-        of_entity(log, *dependents)
-        .where(changed_at > moment(oldest))
-        .select(*columns, timeline.live_at_column(ACCOUNTS.name, changed_at).alias("snapshot_at"))
-    )
+    columns = (*ROW, "field_name", "changed_at", ACCOUNT)
+    covered = of_entity(log, *dependents).where(F.col("changed_at") > moment(oldest)).select(*columns)
+    rows = timeline.with_live_snapshot(covered, ACCOUNTS, "changed_at")
     return salted_lookup(rows, states, [ACCOUNT, "snapshot_at"], nulls_match=True).select(*columns, "account.*")
 
 

@@ -17,12 +17,14 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.entities import KEY, LABELS, Entity
+from sheettrail.entities import KEY, Entity
 from sheettrail.frames import materialize
 from sheettrail.functions.changes import BY_ROW
-from sheettrail.functions.columns import all_of, by_value, differ, moment, no_text
+from sheettrail.functions.columns import all_of, by_value, differ, moment, no_text, sum_if
 from sheettrail.functions.documents import document_cells
+from sheettrail.functions.text import is_blank, is_filled
 from sheettrail.operators import skew
+from sheettrail.schemas import log_labels
 
 # A key whose old and new rows make more pairs than this is kept out of the row-to-row join.
 CROWDED_PAIRS = 1_024
@@ -107,6 +109,23 @@ def compare_states(
     return reduce(DataFrame.unionByName, parts)
 
 
+def count_differences(old: State, new: State) -> DataFrame:
+    """Per key, ``kind`` and field, how many ``differences`` ``compare_states`` lists, and the ``cleared`` cells.
+
+    For a crowded key this is arithmetic on the counts of its values, so no pairs are formed.
+    """
+    crowded = _crowded_keys(old, new)
+    if crowded.isEmpty():
+        return _tally(_compare_by_row(old, new, (), None), new.keys)
+    shared, one_sided = crowded.where("is_shared"), crowded.where(~F.col("is_shared"))
+    listed = (
+        _compare_by_row(old.without(crowded), new.without(crowded), (), None)
+        .unionByName(_unmatched(new.only(one_sided), "new", ()))
+        .unionByName(_unmatched(old.only(one_sided), "deleted", ()))
+    )
+    return _tally(listed, new.keys).unionByName(_tally_by_value(old.only(shared), new.only(shared)))
+
+
 def list_differences(pairs: DataFrame, keep: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Spell out rows of a ``kind`` and two maps of cells, ``old`` and ``new``, as ``compare_states`` does.
 
@@ -155,7 +174,7 @@ def as_log_rows(differences: DataFrame, entities: Sequence[Entity], changed_at:
     return differences.select(
         by_entity(lambda entity: entity.name).alias("entity"),
         KEY,
-        *map(label, LABELS),
+        *map(label, log_labels(entities)),
         field_name.alias("field_name"),
         F.coalesce("old_value", F.when(is_deleted, display)).alias("old_value"),
         F.coalesce("new_value", F.when(is_new, display)).alias("new_value"),
@@ -215,11 +234,8 @@ def _compare_by_row(old: State, new: State, carry: Sequence[str], known: DataFra
     return list_differences(opened, new.keys, carry)
 
 
-def _compare_by_value(old: State, new: State, carry: Sequence[str]) -> DataFrame:
-    """Count each side's values per key and field, then match the counts of values that differ.
-
-    Copies fold into one count before anything is joined, and cells that agree are never paired.
-    """
+def _count_values(old: State, new: State, carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Per key and field of the old state, how many rows of each side hold each value."""
     keys, cells = new.keys, F.col("cells")
     old_values = materialize(
         old.rows.select(*keys, F.explode(old.cells("content")).alias("field_name", "old_value"))
@@ -235,6 +251,38 @@ def _compare_by_value(old: State, new: State, carry: Sequence[str]) -> DataFrame
         .groupBy(*keys, *_carried(cells, carry), "field_name", cells[F.col("field_name")].alias("new_value"))
         .agg(F.sum("count").alias("new_rows"))
     )
+    return old_values, new_values
+
+
+def _tally(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cleared = F.count_if(is_filled("old_value") & is_blank("new_value")).alias("cleared")
+    return differences.groupBy(*keys, "kind", "field_name").agg(F.count("*").alias("differences"), cleared)
+
+
+def _tally_by_value(old: State, new: State) -> DataFrame:
+    """Of all pairs of an old and a new row, only those within one value agree."""
+    old_values, new_values = _count_values(old, new, ())
+    cell, old_rows, new_rows = [*new.keys, "field_name"], F.col("old_rows"), F.col("new_rows")
+    return (
+        old_values.select(*cell, F.col("old_value").alias("value"), old_rows, F.lit(0).alias("new_rows"))
+        .union(new_values.select(*cell, "new_value", F.lit(0), new_rows))
+        .groupBy(*cell, "value")
+        .agg(F.sum(old_rows).alias("old_rows"), F.sum(new_rows).alias("new_rows"))
+        .groupBy(*cell, F.lit("changed").alias("kind"))
+        .agg(
+            (F.sum(old_rows) * F.sum(new_rows) - F.sum(old_rows * new_rows)).alias("differences"),
+            (sum_if(is_filled("value"), old_rows) * sum_if(is_blank("value"), new_rows)).alias("cleared"),
+        )
+        .where(F.col("differences") > 0)
+    )
+
+
+def _compare_by_value(old: State, new: State, carry: Sequence[str]) -> DataFrame:
+    """Count each side's values per key and field, then match the counts of values that differ.
+
+    Copies fold into one count before anything is joined, and cells that agree are never paired.
+    """
+    keys, (old_values, new_values) = new.keys, _count_values(old, new, carry)
     copies = F.col("old_rows") * F.col("new_rows")
     changed = (
         skew.spread_join(old_values, new_values, [*keys, "field_name"])

@@ -2,76 +2,41 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.functions.changes import BY_ROW, ROW, is_deletion, is_new, month
+from sheettrail.functions.columns import record
 from sheettrail.operators.diff import DIFFERENCE
-from sheettrail.operators.skew import lookup, per_key, side_table
-
-CHANGES_PER_LINE = 20_000
 
 # The order in which one run's messages for a uuid are to be applied.
 OPERATIONS = ["insert", "update", "delete"]
-HEAD = (*ROW, "sequence_no", "changed_at", "operation", "fields", "change_count")
+MESSAGE = (*BY_ROW, "changed_at", "operation")
 
-_MESSAGE = (*BY_ROW, "changed_at", "operation")
 
+def feed_lines(log: DataFrame) -> DataFrame:
+    """One message per row, run and operation, as a line with its ``head`` and a line per distinct ``change``.
 
-def feed_lines(log: DataFrame, changes_per_line: int = CHANGES_PER_LINE) -> DataFrame:
-    """One message per row, run and operation, numbered per uuid, with its distinct old and new values.
-
-    A repeated uuid can give one message any number of changes. These are then spread over several
-    lines that share the message's head, so that no task has to hold them all. Line 0 always exists.
+    Every line names its message by entity, uuid, ``changed_at`` and ``operation``. The head numbers
+    the uuid's messages and says how many changes belong to it. A repeated uuid can give one message
+    any number of changes; they are never gathered, and the layout is the same for one or a million.
     """
     operation = F.when(is_new(), "insert").when(is_deletion(), "delete").otherwise("update")
-    changes = log.select(*ROW, "changed_at", operation.alias("operation"), F.struct(*DIFFERENCE).alias("change"))
-    split = partial(_split_messages, changes_per_line=changes_per_line)
-    lines = per_key(changes, BY_ROW, _whole_messages, if_crowded=split, crowded_rows=changes_per_line)
-    return lines.select(*HEAD, "line_no", "changes", month().alias("month"))
+    changes = log.withColumn("operation", operation).select(*MESSAGE, *DIFFERENCE).distinct()
+    step = F.array_position(F.lit(OPERATIONS), F.col("operation"))
+    head = record(
+        sequence_no=F.row_number().over(Window.partitionBy(*BY_ROW).orderBy("changed_at", step)),
+        fields=F.when(F.col("operation") == "update", F.sort_array("fields")).otherwise(F.array()),
+        change_count="change_count",
+    )
+    contents = F.collect_set("field_name").alias("fields"), F.count("*").alias("change_count")
+    heads = changes.groupBy(*MESSAGE).agg(*contents)
+    bodies = changes.select(*MESSAGE, F.struct(*DIFFERENCE).alias("change"))
+    lines = heads.select(*MESSAGE, head.alias("head")).unionByName(bodies, allowMissingColumns=True)
+    return lines.withColumn("month", month())
 
 
 def message_heads(lines: DataFrame) -> DataFrame:
     """One row per message, without the values."""
-    return lines.where(F.col("line_no") == 0).select(*HEAD)
-
-
-def _whole_messages(changes: DataFrame) -> DataFrame:
-    head = {
-        "sequence_no": _sequence_no(),
-        "fields": _updated_fields(F.array_distinct("changes.field_name")),
-        "change_count": F.size("changes").cast("bigint"),
-        "line_no": F.lit(0).cast("bigint"),
-    }
-    return changes.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set("change")).alias("changes")).withColumns(head)
-
-
-def _split_messages(changes: DataFrame, changes_per_line: int) -> DataFrame:
-    """Count each message's changes first, then deal them out to as many lines as they need."""
-    distinct = changes.distinct().withColumn("ticket", F.hash("change").cast("bigint"))
-    heads = (
-        distinct.groupBy(*_MESSAGE)
-        .agg(
-            _updated_fields(F.collect_set("change.field_name")).alias("fields"),
-            F.count("*").alias("change_count"),
-            F.min("ticket").alias("first_ticket"),
-        )
-        .withColumn("sequence_no", _sequence_no())
-    )
-    line_no = (F.col("ticket") - F.col("first_ticket")) % F.ceil(F.col("change_count") / changes_per_line)
-    return (
-        lookup(distinct, side_table(heads), _MESSAGE, "inner", nulls_match=True)
-        .groupBy(*HEAD, line_no.alias("line_no"))
-        .agg(F.sort_array(F.collect_list("change")).alias("changes"))
-    )
-
-
-def _updated_fields(names: Column) -> Column:
-    return F.when(F.col("operation") == "update", F.sort_array(names)).otherwise(F.array())
-
-
-def _sequence_no() -> Column:
-    step = F.array_position(F.lit(OPERATIONS), F.col("operation"))
-    return F.row_number().over(Window.partitionBy(*BY_ROW).orderBy("changed_at", step))
+    heads = lines.where(F.isnotnull("head"))
+    return heads.select(*ROW, "head.sequence_no", "changed_at", "operation", "head.fields", "head.change_count")

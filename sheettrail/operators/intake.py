@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from sheettrail.entities import ENTITIES, KEY, Entity
 from sheettrail.functions.changes import has_uuid
 from sheettrail.functions.columns import by_value, no_text, record, sum_if
-from sheettrail.functions.text import BLANK, cell_at, cleaned_header, has_data, is_blank, is_filled
-from sheettrail.operators.diff import compare_states, tables_state
+from sheettrail.functions.text import BLANK, cell_at, cleaned_header, has_data
 from sheettrail.operators.keys import main_keys
-from sheettrail.operators.skew import broadcast_if_small, lookup, side_table
+from sheettrail.operators.skew import broadcast_if_small, side_lookup
 from sheettrail.sources.pulls import Pull
 
 
@@ -25,11 +24,16 @@ def refusal_reason(
     pull: Pull, entity: Entity, columns: Sequence[str], blank: str | None = BLANK, *, ignore_unknown: bool = False
 ) -> str | None:
     """Why a pull can't be loaded into a table with these columns, or None if it can."""
+    return header_problem(pull, columns, ignore_unknown=ignore_unknown) or primary_key_problem(pull, entity, blank)
+
+
+def header_problem(pull: Pull, columns: Sequence[str], *, ignore_unknown: bool = False) -> str | None:
+    """Why a pull's header doesn't fit a table with these columns, or None."""
     if not ignore_unknown and (unknown := pull.unknown_names(columns)):
         return f"headers name no column: {unknown}"
     if colliding := [name for name in pull.colliding_names if name in columns]:
         return f"several headers name the same column: {colliding}"
-    return primary_key_problem(pull, entity, blank)
+    return None
 
 
 def primary_key_problem(pull: Pull, entity: Entity, blank: str | None = BLANK) -> str | None:
@@ -42,6 +46,14 @@ def primary_key_problem(pull: Pull, entity: Entity, blank: str | None = BLANK) -
     return worst and f"the primary key {key} is {worst[key]!r} in {worst['count']} rows"
 
 
+def count_lost_keys(main: DataFrame, pulled: DataFrame) -> tuple[int, int]:
+    """How many distinct uuids a main table has, and how many of them a pull's rows lack. Null is no uuid."""
+    sides = main.select(KEY, F.lit(True).alias("is_main")).union(pulled.select(KEY, F.lit(False)))
+    found_in = F.max("is_main").alias("is_main"), F.min("is_main").alias("is_lost")
+    keys = sides.where(has_uuid()).groupBy(KEY).agg(*found_in)
+    return tuple(keys.agg(F.count_if("is_main"), F.count_if("is_lost")).first())
+
+
 def normalize_headers(headers: DataFrame) -> DataFrame:
     """One row per header entry, with its column name and whether another entry gives the same."""
     name = F.get("names", "offset")
@@ -105,7 +117,7 @@ def primary_key_violations(headers: DataFrame, rows: DataFrame, entities: Sequen
     key, holder = _primary_key(entities), ["pull_id", "key_value"]
     keyed = _with_key(rows, headers.where(key.isNotNull()), key).where("is_data")
     broken = keyed.groupBy(*holder).agg(F.count("*").alias("rows_with_key")).where(_breaks_key())
-    violations = lookup(keyed, side_table(broken), holder, "inner", nulls_match=True)
+    violations = side_lookup(keyed, broken, holder, "inner", nulls_match=True)
     return violations.select("pull_id", "row_no", "worksheet", "key_value", "rows_with_key", "cells")
 
 
@@ -144,28 +156,6 @@ def mass_deletion_check(
     )
 
 
-def preview_changes(mains: Mapping[Entity, DataFrame], pulls: Mapping[Entity, Pull]) -> DataFrame:
-    """Per entity, kind and field, the differences between a main table and its pull, and the uuids concerned.
-
-    ``cleared_count`` counts cells that lose their value, the mark of a missing or half-pasted
-    column. A pull that would be refused makes no difference.
-    """
-    old = {entity: table.limit(0) for entity, table in mains.items()}
-    new = dict(old)
-    for entity, pull in pulls.items():
-        if not refusal_reason(pull, entity, mains[entity].columns):
-            old[entity], new[entity] = mains[entity], pull.as_table(mains[entity].columns)
-    return (
-        compare_states(tables_state(old), tables_state(new))
-        .groupBy("entity", "kind", "field_name")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_distinct(KEY).alias("key_count"),
-            F.count_if(is_filled("old_value") & is_blank("new_value")).alias("cleared_count"),
-        )
-    )
-
-
 def profile_columns(headers: DataFrame, rows: DataFrame) -> DataFrame:
     """Blank, error and padded cells, distinct values and the longest cell under every header entry."""
     widths = broadcast_if_small(headers.select("pull_id", F.size("header").alias("width")))

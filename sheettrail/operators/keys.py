@@ -15,8 +15,8 @@ from sheettrail.functions.columns import differ, no_text, quoted, sum_if
 from sheettrail.functions.documents import document_fields, document_row
 from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import compare_states, snapshot_state, table_columns, table_state, tables_state
-from sheettrail.operators.skew import lookup, salted_lookup, side_table
-from sheettrail.operators.snapshots import Timeline, of_entity
+from sheettrail.operators.skew import salted_lookup, side_lookup
+from sheettrail.operators.snapshots import Timeline, of_entity, time_by_entity
 
 
 def main_keys(mains: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -63,7 +63,7 @@ def phantom_changes(mains: Mapping[Entity, DataFrame]) -> DataFrame:
     holders = F.col("count").cast("decimal(18)")
     phantom_rows = F.sum(holders) * F.sum(holders) - F.sum(holders * holders)
     return (
-        lookup(state.rows, side_table(repeated), BY_ROW, "left_semi")
+        side_lookup(state.rows, repeated, BY_ROW, "left_semi")
         .select(*ROW, F.explode(state.cells("content")).alias("field_name", "value"))
         .groupBy(*BY_CELL, "value")
         .count()
@@ -77,17 +77,17 @@ def phantom_changes(mains: Mapping[Entity, DataFrame]) -> DataFrame:
     )
 
 
-def new_and_returning_rows(mains: Mapping[Entity, DataFrame], archive: DataFrame) -> DataFrame:
+def new_and_returning_rows(mains: Mapping[Entity, DataFrame], timeline: Timeline) -> DataFrame:
     """Main-table rows whose uuid the newest snapshot lacks, with when it was last archived, if ever."""
     rows = (
         table.select(F.lit(entity.name).alias("entity"), KEY, F.col(entity.display).alias("display_value"))
         for entity, table in mains.items()
     )
-    last_seen = archive.groupBy(*BY_ROW).agg(F.max("snapshot_at").alias("last_archived_at"))
+    last_seen = timeline.archive.groupBy(*BY_ROW).agg(F.max("snapshot_at").alias("last_archived_at"))
     is_returning = F.isnotnull("last_archived_at")
     return (
         salted_lookup(reduce(DataFrame.union, rows), last_seen, BY_ROW)
-        .where(~is_returning | (F.col("last_archived_at") < Timeline(archive).newest_column()))
+        .where(~is_returning | (F.col("last_archived_at") < time_by_entity(timeline.newest())))
         .select(*ROW, "display_value", is_returning.alias("is_returning"), "last_archived_at")
     )
 
@@ -147,8 +147,7 @@ def diff_by_column(snapshot: DataFrame, main: DataFrame, key: str, ignore: Seque
 def merge_actions(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
     """Per primary key, the ``action`` that takes the old table to the new: insert, update, delete or keep.
 
-    Each comes with its number of ``changed_fields`` and its display value. Only inserts and updates
-    carry the new row as ``content``.
+    Each comes with its number of ``changed_fields`` and its ``content``: the new row, or the deleted one.
     """
     key = entity.primary_key
     if key is None:
@@ -165,8 +164,7 @@ def merge_actions(old: DataFrame, new: DataFrame, entity: Entity) -> DataFrame:
         key,
         action.alias("action"),
         F.when(action == "keep", 0).when(action == "update", F.size(differing)).alias("changed_fields"),
-        F.coalesce("new", "old")[entity.display].alias(entity.display),
-        F.when(differ("old", "new"), F.col("new")).alias("content"),
+        F.coalesce("new", "old").alias("content"),
     )
 
 

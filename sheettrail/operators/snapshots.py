@@ -6,25 +6,20 @@ before it and up to its own time, and the newest state is only in the main table
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
-from sheettrail.frames import collect_metadata, metadata_frame
+from sheettrail.frames import metadata_frame
 from sheettrail.functions.columns import ColumnOrName, any_of, by_value, moment
 from sheettrail.functions.documents import document_row, to_document
-from sheettrail.operators.skew import broadcast_if_small, lookup
+from sheettrail.operators.skew import lookup, side_lookup, side_table
 
 SNAPSHOT = ("entity", "snapshot_at")
 
-_STATE_SCHEMA = (
-    "entity string, snapshot_at timestamp_ntz, state_no int, previous_at timestamp_ntz, "
-    "next_at timestamp_ntz, state_rows bigint"
-)
-
 
 def take_snapshot(main: DataFrame, entity: Entity, snapshot_at: datetime | None) -> DataFrame:
     """A main table as archive rows, one JSON document each."""
@@ -49,58 +44,88 @@ def pick_snapshots(archive: DataFrame, times: Mapping[str, datetime | None]) ->
     return archive.where(any_of((entity == name) & (snapshot_at == moment(at)) for name, at in times.items() if at))
 
 
+def time_by_entity(times: Mapping[str, datetime]) -> Column:
+    """The time that is given for a row's ``entity``, or null."""
+    return by_value("entity", {name: moment(at) for name, at in times.items()}, moment(None))
+
+
 class Timeline:
-    """The times and sizes of an archive's snapshots: one entry per past run, however large the tables."""
+    """The snapshots of an ``archive``, of which there may be any number.
+
+    Questions about them are aggregates, whose answers hold one time for each entity that has such a snapshot.
+    """
 
     def __init__(self, archive: DataFrame):
-        self._archive = archive
-        self.sizes: dict[str, dict[datetime, int]] = {}
-        for entity, snapshot_at, rows in sorted(collect_metadata(archive.groupBy(*SNAPSHOT).count(), "snapshots")):
-            self.sizes.setdefault(entity, {})[snapshot_at] = rows
+        self.archive = archive
+        self._states: dict[frozenset[str], DataFrame] = {}
+
+    def sizes(self) -> DataFrame:
+        """Every snapshot with its ``state_rows``."""
+        return self.archive.groupBy(*SNAPSHOT).agg(F.count("*").alias("state_rows"))
 
-    def times(self, entity: str) -> list[datetime]:
-        """An entity's snapshot times, oldest first."""
-        return list(self.sizes.get(entity, ()))
+    def rows_at(self, times: Mapping[str, datetime]) -> DataFrame:
+        """The archive rows of the snapshot at each entity's time."""
+        return pick_snapshots(self.archive, times)
 
-    def newest(self, entity: str) -> datetime | None:
-        return max(self.times(entity), default=None)
+    def newest(self, until: datetime | None = None) -> dict[str, datetime]:
+        """The newest snapshot of all, or of those taken up to a time."""
+        return self._answer(F.max("snapshot_at"), F.col("snapshot_at") <= moment(until) if until else F.lit(True))
 
-    def live_at(self, entity: str, at: datetime) -> datetime | None:
-        """The snapshot that holds what was live at a time; None if the main table does."""
-        return min((time for time in self.times(entity) if time >= at), default=None)
+    def oldest(self) -> dict[str, datetime]:
+        return self._answer(F.min("snapshot_at"), F.lit(True))
+
+    def live_at(self, at: datetime) -> dict[str, datetime]:
+        """The snapshot that holds what was live at a time. Where there is none, the main table does."""
+        return self._answer(F.min("snapshot_at"), F.col("snapshot_at") >= moment(at))
+
+    def oldest_of_newest(self, count: int) -> dict[str, datetime]:
+        """The oldest of the ``count`` newest snapshots, for the entities that have more than so many."""
+        newest_first = Window.partitionBy("entity").orderBy(F.desc("snapshot_at"))
+        leading = self.sizes().withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= count + 1)
+        last = F.max(F.when(F.col("place") == count, F.col("snapshot_at")))
+        return dict(leading.groupBy("entity").agg(F.when(F.count("*") > count, last).alias("at")).dropna().collect())
 
     def newest_rows(self) -> DataFrame:
         """The archive rows of each entity's newest snapshot."""
-        return pick_snapshots(self._archive, {entity: self.newest(entity) for entity in self.sizes})
-
-    def newest_column(self) -> Column:
-        """``newest`` for each row's ``entity``."""
-        return by_value("entity", {entity: moment(self.newest(entity)) for entity in self.sizes}, moment(None))
+        return self.rows_at(self.newest())
 
-    def live_at_column(self, entity: str, at: Column) -> Column:
-        """``live_at`` for a column of times, as a binary search that needs no join."""
+    def snapshots(self, start: datetime | None = None) -> Iterator[tuple[str, datetime, int]]:
+        """The entity, time and rows of each snapshot from ``start`` on, for jobs that take them in turn."""
+        sizes = self.sizes().where(F.col("snapshot_at") >= moment(start)) if start else self.sizes()
+        return map(tuple, sizes.orderBy("snapshot_at").collect())
 
-        def search(times: Sequence[Column]) -> Column:
-            if len(times) == 1:
-                return times[0]
-            half = len(times) // 2
-            return F.when(at <= times[half - 1], search(times[:half])).otherwise(search(times[half:]))
+    def with_live_snapshot(self, rows: DataFrame, entity: Entity, at: str) -> DataFrame:
+        """Add the ``snapshot_at`` that holds the entity's state at each row's time ``at``.
 
-        return search([moment(time) for time in (*self.times(entity), None)])
+        It is null outside the time from the oldest snapshot to the newest. The period of each
+        snapshot is listed under every day that it touches, which turns the range join into one on days.
+        """
+        days = F.explode(F.sequence(F.col("previous_at").cast("date"), F.col("snapshot_at").cast("date")))
+        periods = of_entity(self.states(), entity).select(days.alias("_day"), F.struct("previous_at", "snapshot_at"))
+        by_day = periods.toDF("_day", "period").groupBy("_day").agg(F.collect_list("period").alias("_periods"))
+        live = F.filter("_periods", lambda each: (each["previous_at"] < F.col(at)) & (F.col(at) <= each["snapshot_at"]))
+        dated = side_lookup(rows.withColumn("_day", F.col(at).cast("date")), by_day, ["_day"])
+        return dated.select(*rows.columns, F.get(live, 0)["snapshot_at"].alias("snapshot_at"))
 
     def states(self, entities: Iterable[Entity] = ()) -> DataFrame:
-        """Each entity's states: its snapshots, then the main table, whose time is null.
+        """Each entity's snapshots, and after them for each of ``entities`` its main table, whose time is null.
 
         A state has its ``state_no`` from 1, the times ``previous_at`` and ``next_at`` of its
-        neighbours, and for a snapshot its ``state_rows``. ``entities`` adds those without snapshots.
+        neighbours, and for a snapshot its ``state_rows``.
         """
-        rows = []
-        for name in sorted({*self.sizes, *(entity.name for entity in entities)}):
-            times = [*self.times(name), None]
-            for number, (before, at, after) in enumerate(zip([None, *times], times, [*times[1:], None]), start=1):
-                rows.append((name, at, number, before, after, self.sizes[name][at] if at else None))
-        return broadcast_if_small(metadata_frame(self._archive.sparkSession, rows, _STATE_SCHEMA), len(rows))
+        names = frozenset(entity.name for entity in entities)
+        if names not in self._states:
+            sizes = self.sizes()
+            mains = metadata_frame(sizes.sparkSession, [(name,) for name in names], "entity string")
+            in_order = Window.partitionBy("entity").orderBy(F.asc_nulls_last("snapshot_at"))
+            places = {"state_no": F.row_number(), "previous_at": F.lag("snapshot_at"), "next_at": F.lead("snapshot_at")}
+            states = sizes.unionByName(mains, allowMissingColumns=True)
+            self._states[names] = side_table(states.withColumns({n: c.over(in_order) for n, c in places.items()}))
+        return self._states[names]
 
     def place(self, rows: DataFrame, entities: Iterable[Entity] = ()) -> DataFrame:
-        """Rows with the columns of their state. Those from a main table have a null ``snapshot_at``."""
+        """Rows with the columns of their state. Those from the main tables of ``entities`` have no ``snapshot_at``."""
         return lookup(rows, self.states(entities), SNAPSHOT, "inner", nulls_match=True)
+
+    def _answer(self, time: Column, among: Column) -> dict[str, datetime]:
+        return dict(self.sizes().where(among).groupBy("entity").agg(time).collect())

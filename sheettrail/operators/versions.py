@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheettrail.entities import KEY, Entity
 from sheettrail.functions.changes import BY_ROW, ROW, has_uuid
-from sheettrail.functions.columns import differ, moment, quoted
+from sheettrail.functions.columns import differ, moment, no_text, quoted
 from sheettrail.functions.documents import document_cells, document_row
 from sheettrail.operators.keys import main_keys
 from sheettrail.operators.skew import per_key
@@ -25,10 +25,10 @@ from sheettrail.operators.snapshots import Timeline, take_snapshot
 _SPAN = ("first_state", "last_state", "valid_from", "valid_to")
 
 
-def key_presence_spells(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -> DataFrame:
+def key_presence_spells(timeline: Timeline, mains: Mapping[Entity, DataFrame]) -> DataFrame:
     """The unbroken stretches of states in which each uuid existed, and the states missed in between."""
-    sightings = archive.select(*ROW, "snapshot_at").union(main_keys(mains).select(*ROW, moment(None)))
-    present = Timeline(archive).place(sightings.where(has_uuid()).distinct(), mains)
+    sightings = timeline.archive.select(*ROW, "snapshot_at").union(main_keys(mains).select(*ROW, moment(None)))
+    present = timeline.place(sightings.where(has_uuid()).distinct(), mains)
     previous_end = F.lag("last_state").over(Window.partitionBy(*BY_ROW).orderBy("first_state"))
     return _merge_spans(_as_spans(present), BY_ROW).select(
         *ROW,
@@ -40,13 +40,12 @@ def key_presence_spells(archive: DataFrame, mains: Mapping[Entity, DataFrame]) -
     )
 
 
-def cell_validity(archive: DataFrame, main: DataFrame, entity: Entity) -> DataFrame:
+def cell_validity(timeline: Timeline, main: DataFrame, entity: Entity) -> DataFrame:
     """The periods in which each cell of one entity held one value.
 
     A uuid that several rows of a state share has no cells there. States with the same document
     text are merged first, so that an untouched row is taken apart once and not once per snapshot.
     """
-    timeline = Timeline(archive)
 
     def periods(documents: DataFrame) -> DataFrame:
         single = (
@@ -62,10 +61,10 @@ def cell_validity(archive: DataFrame, main: DataFrame, entity: Entity) -> DataFr
         merged = _merge_spans(cells, [KEY, "field_name"], "value")
         return merged.select(KEY, "field_name", "version", "value", "valid_from", "valid_to")
 
-    return per_key(archive.unionByName(take_snapshot(main, entity, None)).where(has_uuid()), [KEY], periods)
+    return per_key(timeline.archive.unionByName(take_snapshot(main, entity, None)).where(has_uuid()), [KEY], periods)
 
 
-def row_versions(archive: DataFrame, columns: Sequence[str], timeline: Timeline) -> DataFrame:
+def row_versions(timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     """One row per period in which a uuid's archived content, read as ``columns``, stayed the same."""
     content = document_row(column for column in columns if column != KEY)
 
@@ -73,7 +72,7 @@ def row_versions(archive: DataFrame, columns: Sequence[str], timeline: Timeline)
         contents = _agreed_content(rows, [*BY_ROW, "snapshot_at"])
         return _merge_spans(_as_spans(timeline.place(contents)), [KEY], "content")
 
-    rows = archive.where(has_uuid()).select(*BY_ROW, "snapshot_at", content.alias("content"))
+    rows = timeline.archive.where(has_uuid()).select(*BY_ROW, "snapshot_at", content.alias("content"))
     return _as_version_table(per_key(rows, [KEY], periods))
 
 
@@ -82,8 +81,10 @@ def merge_current_state(versions: DataFrame, main: DataFrame, since: datetime |
 
     A version that reaches ``since`` stays open if the row is unchanged, and is closed otherwise.
     What an earlier merge of this period did is taken back first, so merging again is harmless.
+    A column that the main table has gained is null in all earlier versions.
     """
     start = moment(since)
+    versions = versions.withColumns({column: no_text() for column in main.columns if column not in versions.columns})
     content = F.struct(*(quoted(column) for column in main.columns if column != KEY)).alias("content")
     archived = versions.where(F.isnotnull("valid_to") | differ("valid_from", start)).select(
         KEY, content, "version", "valid_from", F.coalesce("valid_to", start).alias("valid_to")
@@ -108,6 +109,13 @@ def merge_current_state(versions: DataFrame, main: DataFrame, since: datetime |
     return _as_version_table(merged)
 
 
+def versions_until(versions: DataFrame, snapshot_at: datetime) -> DataFrame:
+    """A version table as the snapshots up to a given one make it."""
+    end = moment(snapshot_at)
+    begun = versions.where(F.isnull("valid_from") | (F.col("valid_from") < end))
+    return begun.withColumns({"valid_to": F.least("valid_to", end), "is_current": F.lit(False)})
+
+
 def _agreed_content(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``content`` of each key whose rows are all identical."""
     return (

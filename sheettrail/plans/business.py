@@ -30,7 +30,7 @@ def copied_field_mismatches(spark: SparkSession, location: str) -> DataFrame:
 def changes_with_account_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Logged changes with the industry and country that their account had at the time."""
     tables = open_tables(spark, location)
-    return business.changes_with_account(tables.log, tables.archive, tables.main(ACCOUNTS))
+    return business.changes_with_account(tables.log, tables.timeline(ACCOUNTS), tables.main(ACCOUNTS))
 
 
 def center_status_transitions(spark: SparkSession, location: str) -> DataFrame:

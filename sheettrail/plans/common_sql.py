@@ -61,7 +61,7 @@ movements AS (
           ON n.entity = o.entity AND n.state_no = o.state_no + 1 AND n.uuid IS NOT DISTINCT FROM o.uuid) m
     JOIN states s USING (entity, state_no) WHERE s.snapshot_at IS NOT NULL)"""
 
-PULLS = r"""
+_PULLS = r"""
 headers AS (
     SELECT pull_id, worksheet, position, raw_header,
            regexp_replace(translate(lower(regexp_replace(coalesce(raw_header, ''),
@@ -73,7 +73,8 @@ pull_cells AS (
     QUALIFY count(value) OVER (PARTITION BY pull_id, row_no) > 0),
 data_rows AS (SELECT DISTINCT pull_id, worksheet, row_no FROM pull_cells),
 named_cells AS (
-    SELECT pull_id, row_no, name, coalesce(arg_min_null(value, position), 'nan') AS value FROM pull_cells GROUP BY ALL),
+    SELECT pull_id, row_no, name, coalesce(arg_min_null(value, position), {blank}) AS value
+    FROM pull_cells GROUP BY ALL),
 key_holders AS (
     SELECT r.*, c.value AS key_value, count(*) OVER (PARTITION BY r.pull_id, c.value) AS rows_with_key
     FROM data_rows r JOIN entities e ON e.entity = r.worksheet AND e.primary_key IS NOT NULL
@@ -104,6 +105,7 @@ loaded AS (
                given) AS cells
         FROM verdicts v JOIN named_cells c USING (pull_id) JOIN entities e ON e.entity = v.worksheet
         WHERE v.accepted GROUP BY 1, 2, 3, 4, 5, 6))"""
+PULLS, PULLS_WITH_NULL_BLANKS = _PULLS.format(blank="'nan'"), _PULLS.format(blank="NULL")
 
 # A cell's distinct changes in their order, for rows that have a real uuid.
 CHANGES = f"""

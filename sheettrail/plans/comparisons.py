@@ -10,7 +10,7 @@ from sheettrail.entities import CENTERS, TECH, Entity
 from sheettrail.jobs import repair
 from sheettrail.jobs.setup import adopt_tables
 from sheettrail.operators import archive, keys
-from sheettrail.operators.snapshots import Timeline, as_table, of_entity
+from sheettrail.operators.snapshots import as_table
 from sheettrail.plans import DEFAULT_NOW
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import open_tables
@@ -24,7 +24,7 @@ def detect_pending_changes(spark: SparkSession, location: str, now: datetime = D
 def new_rows_since_last_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """Rows that the newest snapshot lacks, including returning keys that the sync doesn't log."""
     tables = open_tables(spark, location)
-    return keys.new_and_returning_rows(tables.mains(), tables.archive)
+    return keys.new_and_returning_rows(tables.mains(), tables.timeline())
 
 
 def diff_snapshots(
@@ -34,33 +34,33 @@ def diff_snapshots(
     new_at: datetime = datetime(2025, 6, 20),
 ) -> DataFrame:
     """Changed cells, new rows and deleted rows between the snapshots that were live at two times."""
-    return archive.diff_snapshots(open_tables(spark, location).archive, old_at, new_at)
+    return archive.diff_snapshots(open_tables(spark, location).timeline(), old_at, new_at)
 
 
 def unlogged_added_fields(spark: SparkSession, location: str) -> DataFrame:
     """Values in newly added columns, which a comparison misses since it visits the old row's fields only."""
     tables = open_tables(spark, location)
-    return keys.unlogged_added_fields(tables.mains(), Timeline(tables.archive).newest_rows())
+    return keys.unlogged_added_fields(tables.mains(), tables.timeline().newest_rows())
 
 
 def diff_rows_without_key(spark: SparkSession, location: str, entity: Entity = TECH) -> DataFrame:
     """Compare a table with its newest snapshot as whole rows, so that repeated uuids cause no false changes."""
     tables = open_tables(spark, location)
-    main, newest = tables.main(entity), Timeline(of_entity(tables.archive, entity)).newest_rows()
+    main, newest = tables.main(entity), tables.timeline(entity).newest_rows()
     return keys.diff_whole_rows(as_table(newest, main.columns), main)
 
 
 def diff_by_business_key(spark: SparkSession, location: str, entity: Entity = CENTERS) -> DataFrame:
     """Compare a table with its newest snapshot on its primary key instead of uuid, ignoring the update date."""
     tables = open_tables(spark, location)
-    newest = Timeline(of_entity(tables.archive, entity)).newest_rows()
+    newest = tables.timeline(entity).newest_rows()
     return keys.diff_by_column(newest, tables.main(entity), entity.primary_key, ignore=["last_update_date"])
 
 
 def join_key_quality(spark: SparkSession, location: str) -> DataFrame:
     """Null, blank and repeated uuids per table, and how many row pairs the next comparison will meet."""
     tables = open_tables(spark, location)
-    return keys.join_key_quality(tables.mains(), Timeline(tables.archive).newest_rows())
+    return keys.join_key_quality(tables.mains(), tables.timeline().newest_rows())
 
 
 def phantom_changes(spark: SparkSession, location: str) -> DataFrame:

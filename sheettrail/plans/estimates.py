@@ -6,10 +6,12 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheettrail.jobs.setup import adopt_tables
+from sheettrail.jobs.sketches import key_sketches
 from sheettrail.operators import anomalies, estimates, prediction
-from sheettrail.operators.snapshots import Timeline
+from sheettrail.sources.ledger import LOG
 from sheettrail.sources.store import Store
-from sheettrail.sources.tables import open_tables
+from sheettrail.sources.tables import StoreTables, open_tables
 
 
 def approx_changed_keys(spark: SparkSession, location: str) -> DataFrame:
@@ -21,9 +23,15 @@ def approx_changed_keys(spark: SparkSession, location: str) -> DataFrame:
 def approx_changed_keys_in_period(
     spark: SparkSession, location: str, first_month: date = date(2025, 1, 1), last_month: date = date(2025, 3, 1)
 ) -> DataFrame:
-    """Distinct rows changed per entity in a range of months, answered by merging those months' sketches."""
-    sketches = estimates.monthly_key_sketches(open_tables(spark, location).log)
-    return estimates.changed_keys_between(_stored(sketches, "monthly_key_sketches"), first_month, last_month)
+    """Distinct rows changed per entity in a range of months, answered by merging those months' sketches.
+
+    A store that keeps sketches answers from them. Of log rows without one, only those months' are read.
+    """
+    tables = open_tables(spark, location)
+    if not isinstance(tables, StoreTables):
+        tables = StoreTables(adopt_tables(Store.scratch(spark), tables, roles=[LOG]))
+    sketches = key_sketches(tables.ledgers(), first_month, last_month)
+    return estimates.changed_keys_between(sketches, first_month, last_month)
 
 
 def approx_change_gap_quantiles(spark: SparkSession, location: str) -> DataFrame:
@@ -52,13 +60,10 @@ def predict_row_changes(
     return prediction.predict_edits(open_tables(spark, location).log, cutoff, horizon)
 
 
-def score_suspicious_changes(spark: SparkSession, location: str, top: int = 100) -> DataFrame:
-    """Each entity's edits that look most like typing errors, shifted columns or other accidents, ranked for review.
-
-    Every reason gets up to ``top`` places, so that a flood of stray spaces hides no misplaced value.
-    """
+def score_suspicious_changes(spark: SparkSession, location: str) -> DataFrame:
+    """All edits that look like typing errors, shifted columns or other accidents, ranked for review."""
     tables = open_tables(spark, location)
-    return anomalies.most_suspicious(anomalies.score_changes(tables.log, Timeline(tables.archive).newest_rows()), top)
+    return anomalies.review_list(anomalies.score_changes(tables.log, tables.archive))
 
 
 def _stored(sketches: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,6 @@ from sheettrail.entities import CENTERS, PROSPECTS, Entity
 from sheettrail.jobs import retention
 from sheettrail.jobs.setup import adopt_tables
 from sheettrail.operators import archive, versions
-from sheettrail.operators.snapshots import Timeline, of_entity
 from sheettrail.sources.store import Store
 from sheettrail.sources.tables import open_tables
 
@@ -22,7 +21,7 @@ def snapshot_catalog(spark: SparkSession, location: str) -> DataFrame:
 
 def snapshot_cells(spark: SparkSession, location: str) -> DataFrame:
     """Each entity's newest snapshot as one row per cell."""
-    return archive.snapshot_cells(Timeline(open_tables(spark, location).archive).newest_rows())
+    return archive.snapshot_cells(open_tables(spark, location).timeline().newest_rows())
 
 
 def state_as_of(
@@ -30,13 +29,13 @@ def state_as_of(
 ) -> DataFrame:
     """A table as it stood at a past time."""
     tables = open_tables(spark, location)
-    return archive.state_as_of(tables.archive, tables.main(entity), entity, at)
+    return archive.state_as_of(tables.timeline(entity), tables.main(entity), at)
 
 
 def cell_validity(spark: SparkSession, location: str, entity: Entity = CENTERS) -> DataFrame:
     """The periods during which each cell of a table held one value."""
     tables = open_tables(spark, location)
-    return versions.cell_validity(of_entity(tables.archive, entity), tables.main(entity), entity)
+    return versions.cell_validity(tables.timeline(entity), tables.main(entity), entity)
 
 
 def row_versions(spark: SparkSession, location: str, entity: Entity = PROSPECTS) -> DataFrame:
@@ -48,20 +47,20 @@ def row_versions(spark: SparkSession, location: str, entity: Entity = PROSPECTS)
 def archive_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """When fields appeared in or vanished from each entity's documents."""
     tables = open_tables(spark, location)
-    return archive.schema_drift(tables.archive, tables.mains())
+    return archive.schema_drift(tables.timeline(), tables.mains())
 
 
 def field_completeness_trend(spark: SparkSession, location: str) -> DataFrame:
     """How completely each field is filled in each snapshot, with blank, null and absent kept apart."""
-    return archive.field_completeness(open_tables(spark, location).archive)
+    return archive.field_completeness(open_tables(spark, location).timeline())
 
 
 def snapshot_churn(spark: SparkSession, location: str) -> DataFrame:
     """Keys added, removed, changed and unchanged between consecutive snapshots."""
-    return archive.snapshot_churn(open_tables(spark, location).archive)
+    return archive.snapshot_churn(open_tables(spark, location).timeline())
 
 
 def key_presence_spells(spark: SparkSession, location: str) -> DataFrame:
     """The unbroken stretches in which each uuid existed, which show those that vanished and came back."""
     tables = open_tables(spark, location)
-    return versions.key_presence_spells(tables.archive, tables.mains())
+    return versions.key_presence_spells(tables.timeline(), tables.mains())

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sheettrail.entities import ACCOUNTS, ENTITIES, PROSPECTS, SERVICES, Entity
 from sheettrail.frames import empty_frame
 from sheettrail.jobs import loads
-from sheettrail.jobs.setup import copy_tables, create_tables
+from sheettrail.jobs.preview import preview_sync
+from sheettrail.jobs.setup import adopt_tables, copy_tables, create_tables
 from sheettrail.operators import intake
 from sheettrail.plans import DEFAULT_NOW
 from sheettrail.sources.landing import read_export
@@ -47,10 +48,10 @@ def profile_pull_columns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def preview_next_sync(spark: SparkSession, location: str) -> DataFrame:
-    """A dry run: what each worksheet's next pull would change in its main table, by kind and field."""
+    """A dry run: what syncing each worksheet's next pull would log, by kind and field, and which would be refused."""
     tables = open_tables(spark, location)
     next_pulls = {entity: pulls[0] for entity in ENTITIES if (pulls := tables.pulls(entity))}
-    return intake.preview_changes(tables.mains(), next_pulls)
+    return preview_sync(adopt_tables(Store.scratch(spark), tables), next_pulls)
 
 
 def refresh_main_table(spark: SparkSession, location: str, entity: Entity = PROSPECTS) -> DataFrame:
@@ -62,12 +63,10 @@ def refresh_main_table(spark: SparkSession, location: str, entity: Entity = PROS
     return Ledger(store.begin(), entity).read(MAIN)
 
 
-def load_main_from_export(
-    spark: SparkSession, export: str, entity: Entity, file_format: str = "csv", line_separator: str | None = None
-) -> DataFrame:
+def load_main_from_export(spark: SparkSession, export: str, entity: Entity, file_format: str = "csv") -> DataFrame:
     """Load an empty main table from the files of a worksheet export, and return it; no rows if it is refused."""
     store = create_tables(Store.scratch(spark), [entity])
-    pull = read_export(spark, export, entity.name, DEFAULT_NOW, file_format, line_separator=line_separator)
+    pull = read_export(spark, export, entity.name, DEFAULT_NOW, file_format)
     loads.refresh_main(store, entity, pull)
     return Ledger(store.begin(), entity).read(MAIN)
 

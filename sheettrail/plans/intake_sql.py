@@ -1,7 +1,8 @@
 """The results of ``plans.intake`` in DuckDB SQL."""
 
 from sheettrail.entities import PROSPECTS
-from sheettrail.plans.common_sql import ENTITY_LIST, MAINS, PULLS, columns_of, differences
+from sheettrail.plans.common_sql import ENTITY_LIST, MAINS, PULLS, columns_of
+from sheettrail.plans.syncs_sql import runs
 
 _PULLS = f"WITH {ENTITY_LIST}, {MAINS}, {PULLS}"
 
@@ -37,13 +38,21 @@ SELECT pull_id, position::INT AS position, h.raw_header, count(row_no) - count(v
        coalesce(max(length(value)), 0)::INT AS max_length
 FROM headers h LEFT JOIN pull_cells USING (pull_id, position) GROUP BY ALL"""
 
-PREVIEW_NEXT_SYNC = f"""{_PULLS},
-old_rows AS (FROM mains SEMI JOIN verdicts ON worksheet = entity AND is_earliest AND accepted),
-new_rows AS (FROM loaded WHERE is_earliest),
-{differences('old_rows', 'new_rows', 'entity, uuid', 'old_rows')}
+PREVIEW_NEXT_SYNC = f"""{runs()},
+foreseen AS (
+    SELECT entity, uuid, kind, IF(kind = 'changed', field_name, NULL) AS field_name,
+           kind = 'changed' AND old_value <> 'nan' AND coalesce(new_value, 'nan') = 'nan' AS is_cleared
+    FROM run_log WHERE is_earliest
+    UNION ALL
+    SELECT entity, uuid, 'returning', NULL, false
+    FROM loaded ANTI JOIN old_rows USING (pull_id, entity, uuid) SEMI JOIN known USING (pull_id, entity, uuid)
+    WHERE is_earliest)
 SELECT entity, kind, field_name, count(*) AS change_count, count(DISTINCT uuid) AS key_count,
-       count(*) FILTER (old_value <> 'nan' AND coalesce(new_value, 'nan') = 'nan') AS cleared_count
-FROM differences GROUP BY ALL"""
+       count(*) FILTER (is_cleared) AS cleared_count, NULL AS refused_for
+FROM foreseen GROUP BY 1, 2, 3
+UNION ALL
+SELECT worksheet, 'refused', NULL, 0, 0, 0, IF(unknown_headers + colliding_headers > 0, 'header', 'primary key')
+FROM verdicts WHERE is_earliest AND NOT accepted"""
 
 REFRESH_MAIN_TABLE = f"""{_PULLS}
 SELECT {columns_of(PROSPECTS)} FROM loaded WHERE entity = 'prospects' AND is_newest

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from sheettrail.entities import ACCOUNTS, CENTERS, ENTITIES, FUNCTIONS, KEY, PROSPECTS, SERVICES, TECH, Entity
 from sheettrail.functions.columns import moment
-from sheettrail.jobs.setup import adopt_tables, create_tables
+from sheettrail.jobs.late import add_late_pulls, split_late
+from sheettrail.jobs.setup import adopt_tables, create_tables, declare_entity
 from sheettrail.jobs.sync import STEPS, SyncOptions, finished_runs, logged_rows, run_report, sync_entities, sync_pull
 from sheettrail.schemas import CHANGE_COLUMNS, log_columns
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
+from sheettrail.sources.pulls import Pull
+from sheettrail.sources.runs import COUNTS, Run
 from sheettrail.sources.store import Store
-from sheettrail.sources.tables import Tables, open_tables
+from sheettrail.sources.tables import StoreTables, Tables, open_tables
 
 
 def sync_entity(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
@@ -97,22 +100,50 @@ def sync_restart_after_stop(spark: SparkSession, location: str, entity: Entity =
 
 def sync_pull_backlog(spark: SparkSession, location: str) -> DataFrame:
     """Apply all waiting pulls in time order, and return the stored report of what each one did."""
-    tables = open_tables(spark, location)
-    store = adopt_tables(Store.scratch(spark), tables)
-    finished_runs(sync_entities(store, {entity: tables.pulls(entity) for entity in ENTITIES}))
-    with store.begin() as draft:
-        return draft.replace("run_report", run_report(store).hint("rebalance")).drop("refusal")
+    store, _ = _sync_backlog(spark, location, SyncOptions())
+    return run_report(store).select("pull_id", "worksheet", "pulled_at", "accepted", *COUNTS)
+
+
+def sync_with_deletion_guard(spark: SparkSession, location: str, max_deleted_share: float = 0.25) -> DataFrame:
+    """Apply all waiting pulls but those that would lose too many of the table's uuids; return the stored report."""
+    store, _ = _sync_backlog(spark, location, SyncOptions(max_deleted_share=max_deleted_share))
+    return run_report(store).drop("accepted", "refusal")
 
 
-def sync_logging_returning_keys(spark: SparkSession, location: str, entity: Entity = TECH) -> DataFrame:
-    """Apply an entity's waiting pulls, logging a uuid that comes back as new again; return all rows logged.
+def sync_blanks_as_nulls(spark: SparkSession, location: str) -> DataFrame:
+    """Apply all waiting pulls with blank cells stored as null, so that blank uuids match nothing; return the log."""
+    return logged_rows(spark, _sync_backlog(spark, location, SyncOptions(blank=None))[1])
+
+
+def sync_logging_returning_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Apply all waiting pulls, logging a uuid that comes back as new again; return all rows logged.
 
     The log then tells exactly when each row existed, which by default it doesn't for those that return.
     """
+    return logged_rows(spark, _sync_backlog(spark, location, SyncOptions(log_returning_keys=True))[1])
+
+
+def backfill_late_pulls(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the pulls that came in time, then fit the late ones into that history; return the log's corrections."""
     tables = open_tables(spark, location)
-    store = adopt_tables(Store.scratch(spark), tables, [entity])
-    outcomes = sync_entities(store, {entity: tables.pulls(entity)}, SyncOptions(log_returning_keys=True))
-    return logged_rows(spark, finished_runs(outcomes)).select(*log_columns(entity))
+    in_time, late = (dict(zip(ENTITIES, pulls)) for pulls in zip(*map(split_late, map(tables.pulls, ENTITIES))))
+    store = adopt_tables(Store.scratch(spark), tables, roles=[MAIN, ARCHIVE])
+    finished_runs(sync_entities(store, in_time))
+    return add_late_pulls(store, late)
+
+
+def onboard_worksheet(spark: SparkSession, location: str, entity: Entity, pulls: Sequence[Pull]) -> DataFrame:
+    """Declare a further entity to a store of the location's archive and log, sync its pulls, and return that log."""
+    store = adopt_tables(Store.scratch(spark), open_tables(spark, location), roles=[ARCHIVE, LOG])
+    declare_entity(store, entity)
+    finished_runs(sync_entities(store, {entity: pulls}))
+    return StoreTables(store).log
+
+
+def _sync_backlog(spark: SparkSession, location: str, options: SyncOptions) -> tuple[Store, list[Run]]:
+    tables = open_tables(spark, location)
+    store = adopt_tables(Store.scratch(spark), tables)
+    return store, finished_runs(sync_entities(store, {entity: tables.pulls(entity) for entity in ENTITIES}, options))
 
 
 def _sync_earliest(store: Store, tables: Tables, entities: Sequence[Entity]) -> DataFrame:

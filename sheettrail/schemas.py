@@ -21,9 +21,19 @@ def log_columns(entity: Entity) -> tuple[str, ...]:
     return (KEY, *entity.labels, *CHANGE_COLUMNS)
 
 
+def log_labels(entities: Iterable[Entity]) -> list[str]:
+    """The label columns of a unified log: the standard ones, then those that only the given entities have."""
+    return list(dict.fromkeys([*LABELS, *(label for entity in entities for label in entity.labels)]))
+
+
+def log_schema(entities: Iterable[Entity]) -> str:
+    """The schema of a unified log that can hold the given entities' rows."""
+    return f"{text_schema(['entity', KEY, *log_labels(entities), *CHANGE_COLUMNS[:-1]])}, changed_at timestamp_ntz"
+
+
 PULLS = "pull_id bigint, worksheet string, pulled_at timestamp_ntz, header array<string>"
 PULL_ROWS = "pull_id bigint, row_no bigint, cells array<string>"
 ARCHIVE = "entity string, snapshot_at timestamp_ntz, uuid string, data string"
-LOG = f"{text_schema(LOG_COLUMNS[:-1])}, changed_at timestamp_ntz"
+LOG = log_schema([])
 KEYS = "entity string, uuid string"
 EXPIRED_KEYS = f"{KEYS}, first_archived_at timestamp_ntz, last_archived_at timestamp_ntz, expired_rows bigint"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,21 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sheettrail.frames import collect_metadata
 from sheettrail.functions.documents import document_cells, document_fields
 from sheettrail.functions.text import clean_header
 from sheettrail.sources.pulls import Pull
 
 FORMATS = ("csv", "json", "parquet")
+# Spark's own limit for CSV, and more than any spreadsheet has.
+MOST_COLUMNS = 20_480
 
 # Spreadsheet CSV: quotes are doubled, a backslash is ordinary text and outer spaces count.
-_CSV = {
+CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The first record of a CSV file, and the first line break outside quotes.
+_FIRST_RECORD = re.compile(r'((?:[^"\r\n]++|"[^"]*+")*+)(\r\n|\n|\r)')
+_HEADER_CHARACTERS = 2**20
 
 
 def write_export(pull: Pull, folder: str, file_format: str = "csv") -> None:
@@ -31,7 +37,7 @@ def write_export(pull: Pull, folder: str, file_format: str = "csv") -> None:
     header = [entry or "" for entry in pull.header]
     rows = pull.rows.selectExpr(*(f"get(cells, {position})" for position in range(len(header)))).toDF(*header)
     if file_format == "csv":
-        rows.write.options(**_CSV, header=True, quoteAll=True, lineSep="\n").csv(folder)
+        rows.write.options(**CSV_DIALECT, header=True, quoteAll=True, lineSep="\n").csv(folder)
     else:
         rows.write.format(file_format).option("ignoreNullFields", False).save(folder)
 
@@ -49,8 +55,8 @@ def read_export(
     """Read the files of one export as a pull whose cells are all text.
 
     A CSV file with multi-line cells is read by one task, so a large export should come as many
-    files. If ``line_separator`` is not given it is detected, and the same break inside a cell
-    becomes a line feed. Cells that equal one of ``blank_texts``, such as ``#N/A``, count as blank.
+    files. Lines end as the header does, unless ``line_separator`` is given, and breaks inside a cell
+    are kept exactly. Cells that equal one of ``blank_texts``, such as ``#N/A``, count as blank.
     The pull's id is its time in microseconds, so that one export is never applied twice.
     """
     if file_format == "csv":
@@ -68,8 +74,21 @@ def read_export(
     return Pull(pull_id, worksheet, pulled_at, tuple(header), rows)
 
 
+def csv_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The entries of the header with which CSV files start, none if they are empty, and the line break after it."""
+    lines, wanted = spark.read.text(path, lineSep="\n").select(F.left("value", F.lit(_HEADER_CHARACTERS))), 64
+    while True:
+        start = lines.take(wanted)
+        if found := _FIRST_RECORD.match("".join(f"{line}\n" for (line,) in start)):
+            return next(csv.reader([found[1]]), []), found[2]
+        if len(start) < wanted or wanted > MOST_COLUMNS:
+            return [], "\n"
+        wanted *= 8
+
+
 def _read_csv(spark: SparkSession, folder: str, line_separator: str | None) -> tuple[list, DataFrame]:
-    options = {**_CSV, "multiLine": True, **({"lineSep": line_separator} if line_separator else {})}
+    # Left to find the separator itself, Spark would also turn it into a line feed inside cells.
+    options = {**CSV_DIALECT, "multiLine": True, "lineSep": line_separator or csv_header(spark, folder)[1]}
     first_line = spark.read.options(**options).csv(folder).head()
     if first_line is None:
         raise ValueError(f"No header line in {folder}")
@@ -88,7 +107,9 @@ def _read_json(spark: SparkSession, folder: str) -> tuple[list, DataFrame]:
     lines = spark.read.text(folder).where(F.trim("value") != "")
     fields = F.coalesce(document_fields("value"), F.raise_error("A line is not a JSON object"))
     found = lines.select(F.explode(fields).alias("name")).distinct()
-    header = sorted(row.name for row in collect_metadata(found, "member names"))
+    header = sorted(row.name for row in found.take(MOST_COLUMNS + 1))
+    if len(header) > MOST_COLUMNS:
+        raise ValueError(f"The lines in {folder} name more than {MOST_COLUMNS} columns")
     members = F.col("members")
     cells = F.array([members[name] for name in header]).cast("array<string>")
     return header, lines.select(document_cells("value").alias("members")).select(cells.alias("cells"))

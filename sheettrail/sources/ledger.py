@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail import schemas
-from sheettrail.entities import KEY, Entity
+from sheettrail.entities import ENTITIES, KEY, Entity
+from sheettrail.frames import metadata_frame
 from sheettrail.functions.changes import is_deletion, is_new
-from sheettrail.operators.snapshots import Timeline, of_entity, pick_snapshots, take_snapshot
+from sheettrail.operators.snapshots import SNAPSHOT, Timeline, of_entity, pick_snapshots, take_snapshot
 from sheettrail.sources.store import Draft, Part, Table
 
 MAIN, ARCHIVE, LOG = "main", "archive", "log"
 # The uuids that only expired snapshots held, and the distinct uuids of the archive's older parts.
 EXPIRED_KEYS, KEY_INDEX = "expired_keys", "key_index"
 
+# The note that lists the entities which were declared besides the standard ones.
+DECLARED = "declared_entities"
+
 _LOGGED_MAIN = "logged_main"
-_SHARED_SCHEMAS = {
-    ARCHIVE: schemas.ARCHIVE,
-    LOG: schemas.LOG,
-    EXPIRED_KEYS: schemas.EXPIRED_KEYS,
-    KEY_INDEX: schemas.KEYS,
-}
+_SHARED_SCHEMAS = {ARCHIVE: schemas.ARCHIVE, EXPIRED_KEYS: schemas.EXPIRED_KEYS, KEY_INDEX: schemas.KEYS}
 
 
 def role_schema(entity: Entity, role: str) -> str:
     """The schema with which one of an entity's standard tables starts."""
-    return schemas.text_schema(entity.columns) if role == MAIN else _SHARED_SCHEMAS[role]
+    own = {MAIN: schemas.text_schema(entity.columns), LOG: schemas.log_schema([entity])}
+    return (_SHARED_SCHEMAS | own)[role]
+
+
+def tracked_entities(draft: Draft) -> tuple[Entity, ...]:
+    """The standard entities, then those that were declared to the store."""
+    return (*ENTITIES, *map(Entity.from_declaration, draft.note(DECLARED) or ()))
 
 
 class Ledger:
@@ -70,17 +76,11 @@ class Ledger:
 
     def snapshot(self, snapshot_at: datetime | None) -> DataFrame:
         """One snapshot, without opening the parts that are known to hold another."""
-        wanted = (None, snapshot_at and snapshot_at.isoformat())
-        rows = self.read(ARCHIVE, (part for part in self.table(ARCHIVE).parts if part.snapshot_at in wanted))
-        return pick_snapshots(rows, {self.entity.name: snapshot_at})
-
-    def snapshot_times(self) -> list[datetime]:
-        """The archive's times, oldest first. Only parts whose time the store doesn't know are searched."""
-        parts = self.table(ARCHIVE).parts
-        times = {datetime.fromisoformat(part.snapshot_at) for part in parts if part.snapshot_at}
-        if unknown := [part for part in parts if not part.snapshot_at]:
-            times.update(Timeline(self.read(ARCHIVE, unknown)).times(self.entity.name))
-        return sorted(times)
+        return StoredTimeline([self]).rows_at({self.entity.name: snapshot_at} if snapshot_at else {})
+
+    def has_snapshot(self, snapshot_at: datetime) -> bool:
+        """Whether the store has itself archived the table at a time."""
+        return any(part.snapshot_at == snapshot_at.isoformat() for part in self.table(ARCHIVE).parts)
 
     def write_snapshot(self, snapshot_at: datetime) -> Part:
         """Write the main table as a snapshot, ready to be added to the archive.
@@ -89,7 +89,7 @@ class Ledger:
         """
         if not self.has_rows(MAIN):
             return Part("", {"rows": 0})
-        if any(part.snapshot_at == snapshot_at.isoformat() for part in self.table(ARCHIVE).parts):
+        if self.has_snapshot(snapshot_at):
             raise ValueError(f"{self.entity.name} already has a snapshot at {snapshot_at}")
         rows = take_snapshot(self.read(MAIN), self.entity, snapshot_at)
         return replace(self.draft.store.write(self.name(ARCHIVE), rows), snapshot_at=snapshot_at.isoformat())
@@ -113,32 +113,66 @@ class Ledger:
         """Whether the main table is still the one of the last ``mark_logged``."""
         return self.draft.note(self.name(_LOGGED_MAIN)) == self._main_paths()
 
-    def archived_keys(self) -> DataFrame:
-        """Every uuid that was ever archived, with repeats. No document is read."""
-        keys = self._keys_in_archive()
-        return keys.union(self.read(EXPIRED_KEYS).select(keys.columns)) if self.has_rows(EXPIRED_KEYS) else keys
-
-    def unindexed_parts(self) -> tuple[Part, ...]:
-        """The archive parts whose uuids the key index lacks: all of them, once any indexed part is gone."""
-        parts = self.table(ARCHIVE).parts
-        count, last_path = self.draft.note(self.name(KEY_INDEX)) or (0, None)
+    def uncovered_parts(self, role: str, summary: str) -> tuple[Part, ...]:
+        """The parts of a table that a ``summary`` of it lacks: all of them, once any that it covers is gone."""
+        parts = self.table(role).parts
+        count, last_path = self.draft.note(self.name(summary)) or (0, None)
         is_intact = 0 < count <= len(parts) and parts[count - 1].path == last_path
         return parts[count:] if is_intact else parts
 
+    def mark_covered(self, role: str, summary: str) -> None:
+        """Note that a ``summary`` covers all parts that the table has now."""
+        parts = self.table(role).parts
+        self.draft.set_note(self.name(summary), [len(parts), parts[-1].path])
+
+    def unindexed_parts(self) -> tuple[Part, ...]:
+        """The archive parts whose uuids the key index lacks."""
+        return self.uncovered_parts(ARCHIVE, KEY_INDEX)
+
     def index_keys(self) -> None:
         """Fold the archive's uuids into one list, so that ``archived_keys`` need not read them snapshot by snapshot."""
-        parts = self.table(ARCHIVE).parts
         if self.unindexed_parts():
-            self.replace(KEY_INDEX, self._keys_in_archive().distinct())
-            self.draft.set_note(self.name(KEY_INDEX), [len(parts), parts[-1].path])
+            self.replace(KEY_INDEX, _keys_in_archive([self]).distinct())
+            self.mark_covered(ARCHIVE, KEY_INDEX)
 
     def _main_paths(self) -> list[str]:
         return [part.path for part in self.table(MAIN).parts]
 
-    def _keys_in_archive(self) -> DataFrame:
-        unindexed = self.unindexed_parts()
-        keys = self.read(ARCHIVE, unindexed).select("entity", KEY)
-        return keys if unindexed == self.table(ARCHIVE).parts else keys.union(self.read(KEY_INDEX))
+
+class StoredTimeline(Timeline):
+    """The snapshots of some ledgers. Their times and sizes come from the manifest; only adopted parts are searched."""
+
+    def __init__(self, ledgers: Sequence[Ledger]):
+        self._ledgers, self._states = ledgers, {}
+
+    @cached_property
+    def archive(self) -> DataFrame:
+        """All snapshots, whose files are listed only when this is used."""
+        return read_together(self._ledgers, ARCHIVE)
+
+    def sizes(self) -> DataFrame:
+        known = [
+            (ledger.entity.name, datetime.fromisoformat(part.snapshot_at), part.rows)
+            for ledger in self._ledgers
+            for part in ledger.table(ARCHIVE).parts
+            if part.snapshot_at
+        ]
+        searched = Timeline(self._parts_at({})).sizes()
+        both = searched.union(metadata_frame(searched.sparkSession, known, searched.schema.toDDL()))
+        return both.groupBy(*SNAPSHOT).agg(F.sum("state_rows").alias("state_rows")) if known else searched
+
+    def rows_at(self, times: Mapping[str, datetime]) -> DataFrame:
+        return pick_snapshots(self._parts_at(times), times)
+
+    def _parts_at(self, times: Mapping[str, datetime]) -> DataFrame:
+        """The parts that may hold the snapshots at each entity's time."""
+        wanted = {name: at.isoformat() for name, at in times.items()}
+
+        def parts(ledger: Ledger) -> Iterable[Part]:
+            at = wanted.get(ledger.entity.name)
+            return (part for part in ledger.table(ARCHIVE).parts if part.snapshot_at in (None, at))
+
+        return read_together(self._ledgers, ARCHIVE, parts)
 
 
 def open_ledgers(draft: Draft, entities: Iterable[Entity]) -> list[Ledger]:
@@ -146,13 +180,26 @@ def open_ledgers(draft: Draft, entities: Iterable[Entity]) -> list[Ledger]:
     return [Ledger(draft, entity) for entity in entities]
 
 
-def read_together(ledgers: Sequence[Ledger], role: str) -> DataFrame:
-    """Several entities' archives or logs as one table. An adopted part that they share is scanned once."""
-    spark, empty = ledgers[0].draft.spark, Table(ledgers[0].table(role).schema)
+def archived_keys(ledgers: Sequence[Ledger]) -> DataFrame:
+    """Every uuid that was ever archived for some entities, with repeats. No document is read."""
+    keys = _keys_in_archive(ledgers)
+    has_expired = any(ledger.has_rows(EXPIRED_KEYS) for ledger in ledgers)
+    return keys.union(read_together(ledgers, EXPIRED_KEYS).select(keys.columns)) if has_expired else keys
+
+
+def read_together(
+    ledgers: Sequence[Ledger], role: str, parts: Callable[[Ledger], Iterable[Part]] | None = None
+) -> DataFrame:
+    """Several entities' archives or logs, or some ``parts`` of each, as one table.
+
+    An adopted part that they share is scanned once. A log has the labels of all of them.
+    """
+    schema = schemas.log_schema(each.entity for each in ledgers) if role == LOG else ledgers[0].table(role).schema
+    spark, empty = ledgers[0].draft.spark, Table(schema)
     own: list[Part] = []
     adopters: dict[str, list[Entity]] = {}
     for ledger in ledgers:
-        for part in ledger.table(role).parts:
+        for part in parts(ledger) if parts else ledger.table(role).parts:
             if part.rows is None:
                 adopters.setdefault(part.path, []).append(ledger.entity)
             else:
@@ -171,18 +218,28 @@ def append_by_entity(ledgers: Sequence[Ledger], role: str, rows: DataFrame) -> D
     parts = [Part(f"{written.path}/owner={name}", {"rows": written.counts[name]}) for name in names]
     for ledger, part in zip(ledgers, parts):
         ledger.add(role, part)
-    return Table(ledgers[0].table(role).schema).plus(*parts).read(store.spark)
+    return read_together(ledgers, role, lambda ledger: [parts[ledgers.index(ledger)]])
 
 
 def append_snapshots(ledgers: Sequence[Ledger], archive: DataFrame) -> None:
     """Add archive rows of any entities and times in a single write, each snapshot as a part of its own."""
-    timeline = Timeline(archive)
+    snapshots = list(Timeline(archive).snapshots())
     # Casting to text, unlike formatting, involves no time zone. It drops a fraction's trailing zeros.
     taken = F.translate(F.col("snapshot_at").cast("string"), " :", "_-")
     folders = archive.withColumns({"owner": F.col("entity"), "taken": taken})
     written = ledgers[0].draft.store.write(ARCHIVE, folders, partition_by=["owner", "taken"])
+
+    def part(name: str, at: datetime, rows: int) -> Part:
+        fraction = f".{at:%f}".rstrip("0").rstrip(".")
+        path = f"{written.path}/owner={name}/taken={at:%Y-%m-%d_%H-%M-%S}{fraction}"
+        return Part(path, {"rows": rows}, at.isoformat())
+
     for ledger in ledgers:
-        for at, rows in timeline.sizes.get(ledger.entity.name, {}).items():
-            fraction = f".{at:%f}".rstrip("0").rstrip(".")
-            path = f"{written.path}/owner={ledger.entity.name}/taken={at:%Y-%m-%d_%H-%M-%S}{fraction}"
-            ledger.add(ARCHIVE, Part(path, {"rows": rows}, at.isoformat()))
+        added = (part(*snapshot) for snapshot in snapshots if snapshot[0] == ledger.entity.name)
+        ledger.set_parts(ARCHIVE, (*ledger.table(ARCHIVE).parts, *added))
+
+
+def _keys_in_archive(ledgers: Sequence[Ledger]) -> DataFrame:
+    keys = read_together(ledgers, ARCHIVE, Ledger.unindexed_parts).select("entity", KEY)
+    indexed = [ledger for ledger in ledgers if ledger.unindexed_parts() != ledger.table(ARCHIVE).parts]
+    return keys.union(read_together(indexed, KEY_INDEX)) if indexed else keys

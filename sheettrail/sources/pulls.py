@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.frames import collect_metadata
 from sheettrail.functions.columns import quoted
 from sheettrail.functions.text import BLANK, clean_header, has_data
 
@@ -71,9 +70,6 @@ class Pull:
 
 
 def read_pulls(headers: DataFrame, rows: DataFrame) -> list[Pull]:
-    """The pulls that ``headers`` lists, oldest first. Their rows stay in Spark."""
-    pulls = (
-        Pull(row.pull_id, row.worksheet, row.pulled_at, tuple(row.header), rows)
-        for row in collect_metadata(headers, "waiting pulls")
-    )
+    """The pulls that ``headers`` lists, oldest first: one header per run to be started. Their rows stay in Spark."""
+    pulls = (Pull(row.pull_id, row.worksheet, row.pulled_at, tuple(row.header), rows) for row in headers.collect())
     return sorted(pulls, key=lambda pull: (pull.pulled_at, pull.pull_id))

@@ -10,9 +10,20 @@ from pyspark.sql import functions as F
 
 from sheettrail import schemas
 from sheettrail.entities import ENTITIES, Entity
-from sheettrail.operators.snapshots import of_entity
+from sheettrail.operators.snapshots import Timeline, of_entity
 from sheettrail.sources.files import FileSystem
-from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG, MAIN, Ledger, open_ledgers, read_together, role_schema
+from sheettrail.sources.ledger import (
+    ARCHIVE,
+    EXPIRED_KEYS,
+    LOG,
+    MAIN,
+    Ledger,
+    StoredTimeline,
+    open_ledgers,
+    read_together,
+    role_schema,
+    tracked_entities,
+)
 from sheettrail.sources.pulls import Pull, read_pulls
 from sheettrail.sources.store import MANIFESTS, Part, Store, Table
 
@@ -35,6 +46,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = FileSystem(spark, folder).absolute(folder)
+        self.entities = ENTITIES
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -42,14 +54,18 @@ class Tables:
     def main(self, entity: Entity) -> DataFrame:
         return self.source(entity, MAIN).read(self.spark)
 
-    def mains(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
-        return {entity: self.main(entity) for entity in entities}
+    def mains(self, entities: Iterable[Entity] | None = None) -> dict[Entity, DataFrame]:
+        return {entity: self.main(entity) for entity in entities or self.entities}
 
     @cached_property
     def archive(self) -> DataFrame:
         """All entities' snapshots."""
         return self._unified(ARCHIVE, schemas.ARCHIVE)
 
+    def timeline(self, *entities: Entity) -> Timeline:
+        """The snapshots of some entities, by default of all."""
+        return Timeline(of_entity(self.archive, *entities) if entities else self.archive)
+
     @cached_property
     def log(self) -> DataFrame:
         """All entities' log rows."""
@@ -67,10 +83,10 @@ class Tables:
         """The waiting pulls of one worksheet, oldest first."""
         return [pull for pull in self._pulls if pull.worksheet == entity.name]
 
-    def by_entity(self, entities: Iterable[Entity] = ENTITIES) -> dict[str, DataFrame]:
+    def by_entity(self, entities: Iterable[Entity] | None = None) -> dict[str, DataFrame]:
         """Each entity's main table, archive and log under their own names, with only the columns that it fills."""
         tables = {}
-        for entity in entities:
+        for entity in entities or self.entities:
             tables[entity_table_name(entity, MAIN)] = self.main(entity)
             tables[entity_table_name(entity, ARCHIVE)] = of_entity(self.archive, entity).drop("entity")
             tables[entity_table_name(entity, LOG)] = of_entity(self.log, entity).select(*schemas.log_columns(entity))
@@ -119,12 +135,20 @@ class StoreTables(Tables):
     def __init__(self, store: Store):
         super().__init__(store.spark, store.root)
         self._draft = store.begin()
+        self.entities = tracked_entities(self._draft)
+
+    def ledgers(self, *entities: Entity) -> list[Ledger]:
+        """The ledgers of some entities, by default of all."""
+        return open_ledgers(self._draft, entities or self.entities)
+
+    def timeline(self, *entities: Entity) -> Timeline:
+        return StoredTimeline(self.ledgers(*entities))
 
     def source(self, entity: Entity, role: str) -> Table:
         return Ledger(self._draft, entity).table(role)
 
     def _unified(self, role: str, schema: str) -> DataFrame:
-        return read_together(open_ledgers(self._draft, ENTITIES), role)
+        return read_together(self.ledgers(), role)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:

@@ -19,8 +19,9 @@ from sheettrail.functions.columns import moment, record, seconds_between
 from sheettrail.functions.text import is_filled
 from sheettrail.operators.business import account_name_changes
 from sheettrail.operators.skew import lookup, salted_lookup, spread_join
+from sheettrail.sources.appending import append_batch
 from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import append_batch, run_stream
+from sheettrail.streaming.runner import run_stream
 
 DELETION_ALERTS = "deletion_alerts"
 NAME_CHANGES = "name_changes"

@@ -19,10 +19,11 @@ from sheettrail.frames import metadata_frame
 from sheettrail.jobs.sync import SyncOptions, finished_runs, sync_entities
 from sheettrail.operators.intake import refusal_reason
 from sheettrail.session import concurrently
+from sheettrail.sources.appending import append_batch
 from sheettrail.sources.ledger import MAIN, Ledger
 from sheettrail.sources.pulls import Pull, read_pulls
 from sheettrail.sources.store import Draft, Store
-from sheettrail.streaming.runner import append_batch, run_stream
+from sheettrail.streaming.runner import run_stream
 
 PULL_OUTCOMES = "pull_outcomes"
 

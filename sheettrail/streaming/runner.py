@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheettrail.frames import empty_frame
 from sheettrail.operators.skew import Transform
-from sheettrail.sources.store import Draft, Store, Table
+from sheettrail.sources.appending import append_batch
+from sheettrail.sources.store import Draft, Store
 
-# When a table has this many parts, the small ones are rewritten as one.
-MOST_PARTS = 16
 BATCH_BYTES = 512 * 2**30
 
 
@@ -61,24 +60,6 @@ def run_stream(
     return query
 
 
-def append_batch(draft: Draft, name: str, rows: DataFrame, combine: Transform | None = None) -> DataFrame:
-    """Add a batch's rows to a table, and return them as written.
-
-    Left alone, a stream would add a part per batch for ever. So from time to time the recent parts
-    are rewritten as one, through ``combine``. An older part is only drawn in once the parts after it
-    have reached its size, so a row is rewritten only a few times.
-    """
-    table = draft.table(name)
-    if table and len(table.parts) >= MOST_PARTS:
-        sizes, kept = [part.rows for part in table.parts], 0
-        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        recent = Table(table.schema, table.parts[kept:]).read(draft.spark)
-        draft.set_table(name, Table(table.schema, table.parts[:kept]))
-        draft.append(name, combine(recent) if combine else recent.hint("rebalance"))
-    return draft.append(name, rows)
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table that takes upserts at the cost of the batch, not of the table.
