@@ -38,6 +38,8 @@ LAYOUTS = {
 
 def sample_folder(scale: str) -> str:
     """The sample tables of one size, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

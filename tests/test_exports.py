@@ -12,7 +12,7 @@ from sheettrail.entities import FUNCTIONS
 from sheettrail.jobs import exports
 from sheettrail.jobs.setup import adopt_tables, copy_tables
 from sheettrail.jobs.sync import sync_pull
-from sheettrail.operators.feed import feed_lines, message_heads
+from sheettrail.operators.feed import message_heads
 from sheettrail.sources.ledger import LOG
 from sheettrail.sources.tables import StoreTables, open_tables
 from sheettrail.streaming import summaries
@@ -28,20 +28,23 @@ def test_a_message_carries_its_values_and_a_second_export_replaces_the_first(spa
     assert store.begin().note(exports.FEED) == {"path": folder}
 
     (file,) = Path(urlparse(store.root).path).glob(f"{exports.FEED}/*/entity=tech/month=2025-06-01/*.json")
-    assert json.loads(file.read_text())["changes"] == [
+    lines = [json.loads(line) for line in file.read_text().splitlines()]
+    head = {"sequence_no": 1, "fields": ["area", "city"], "change_count": 2}
+    assert [line["head"] for line in lines] == [head, None, None]
+    assert [line["change"] for line in lines[1:]] == [
         {"field_name": "area", "old_value": "x", "new_value": None},
         {"field_name": "city", "old_value": None, "new_value": "Oslo"},
     ]
 
 
-def test_a_huge_message_is_spread_over_lines_without_loss(spark):
-    crowd = [edit(uuid, f"field{n % 3}", str(n), None, 1) for uuid in ("nan", None) for n in range(300)]
+def test_a_huge_message_has_the_layout_of_any_other_and_reads_back_whole(spark, store):
+    crowd = [edit(uuid, f"field{n % 3}", str(n), None, 1) for uuid in ("nan", None) for n in range(20_001)]
     log = table_of(spark, "change_log", [*crowd, *crowd[:50], edit("nan", "NEW_TECH_ROW", None, "x", 1)])
-    whole, spread = feed_lines(log), feed_lines(log, changes_per_line=20)
-    assert spread.agg(F.max(F.size("changes"))).first()[0] <= 40
-    assert bag(message_heads(spread)) == bag(message_heads(whole))
-    changes = [bag(lines.select("uuid", "sequence_no", F.inline("changes"))) for lines in (spread, whole)]
-    assert changes[0] == changes[1] and changes[0].total() == 601
+    lines = exports.read_feed(spark, exports.export_feed(store, log))
+    heads = bag(message_heads(lines), "uuid", "sequence_no", "change_count")
+    assert heads == bag([("nan", 1, 1), ("nan", 2, 20_001), (None, 1, 20_001)])
+    changes = lines.where(F.isnull("head")).select("uuid", "change.*")
+    assert bag(changes) == bag(log.select(changes.columns).distinct())
 
 
 def test_tables_per_entity_can_be_copied_back_into_a_store(spark, store, tables_of, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheettrail.entities import FUNCTIONS
 from sheettrail.functions.text import clean_header, cleaned_header
+from sheettrail.sources import landing
 from sheettrail.sources.landing import FORMATS, read_export, write_export
 from sheettrail.sources.pulls import Pull
 from tests.support import bag, day, frame
@@ -90,3 +91,17 @@ def test_a_line_that_is_no_json_object_is_an_error(spark, tmp_path):
 def test_typed_parquet_columns_are_read_as_text(spark, tmp_path):
     spark.range(7, 8).select(F.col("id").alias("UUID")).write.parquet(str(tmp_path / "export"))
     assert bag(read(spark, tmp_path / "export", "parquet").as_table(["uuid"])) == bag(["7"])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_line_breaks_inside_cells_survive_any_line_ending(spark, tmp_path, ending):
+    (tmp_path / "export.csv").write_bytes(f'"Two\nLines",B{ending}"x\r\ny","x\ny\rz"{ending}'.encode())
+    pull = read(spark, tmp_path / "export.csv", "csv")
+    assert (pull.header, pull.rows.first().cells) == (("Two\nLines", "B"), ["x\r\ny", "x\ny\rz"])
+
+
+def test_too_many_columns_are_refused_rather_than_cut_off(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MOST_COLUMNS", 2)
+    (tmp_path / "export.json").write_text('{"a": "1", "b": "2"}\n{"c": "3"}\n')
+    with pytest.raises(ValueError, match="more than 2 columns"):
+        read(spark, tmp_path / "export.json", "json")

@@ -68,9 +68,10 @@ def test_a_rollback_keeps_the_replaced_state_and_can_itself_be_rolled_back(store
     assert bag(effects, "uuid", "action") == bag([("a", "reverted"), ("b", "restored"), ("c", "removed")])
     assert stored(store, TECH, MAIN, "uuid", SOFTWARE) == bag([("a", "Good"), ("b", "Base")])
 
-    assert repair.roll_back(store, TECH, to=day(2), now=day(6)).isEmpty()
+    for now in (5, 6, 6):
+        assert repair.roll_back(store, TECH, to=day(2), now=day(now)).isEmpty()
     assert repair.roll_back(store, TECH, to=day(9), now=day(10)).isEmpty()
-    assert stored(store, TECH, ARCHIVE, "snapshot_at") == {(day(1),): 1, (day(3),): 2, (day(5),): 2}
+    assert stored(store, TECH, ARCHIVE, "snapshot_at") == {(day(1),): 1, (day(3),): 2, (day(5),): 2, (day(6),): 2}
     repair.roll_back(store, TECH, to=day(4), now=day(7))
     assert stored(store, TECH, MAIN, "uuid", SOFTWARE) == bag([("a", "Bad"), ("c", "Calc")])
 
@@ -83,7 +84,9 @@ def test_an_undo_puts_back_only_untouched_cells_and_logs_that(store, tables_of):
         edit("a", "account_type", None, "x", 2, "accounts"),
         edit("b", "account_type", "y", "z", 2, "accounts"),
     ]
-    repair.undo_run(adopt_tables(store, tables_of(accounts_main=accounts, change_log=log)), ACCOUNTS, now=day(3))
+    adopt_tables(store, tables_of(accounts_main=accounts, change_log=log))
+    for _ in range(2):
+        repair.undo_run(store, ACCOUNTS, now=day(3))
     cells = stored(store, ACCOUNTS, MAIN, "uuid", ACCOUNT, "account_type", "account_source")
     assert cells == bag([("a", "Old Co", None, None), ("b", None, "since", None)])
     assert stored(store, ACCOUNTS, ARCHIVE, "uuid", "snapshot_at") == bag([("a", day(3)), ("b", day(3))])
@@ -94,6 +97,13 @@ def test_an_undo_puts_back_only_untouched_cells_and_logs_that(store, tables_of):
     }
 
 
+def test_an_undo_archives_first_even_if_no_cell_can_be_put_back(store, tables_of):
+    log = [edit("a", "account_type", "x", "y", 2, "accounts")]
+    repair.undo_run(adopt_tables(store, tables_of(accounts_main=[{"uuid": "a"}], change_log=log)), ACCOUNTS, now=day(3))
+    assert stored(store, ACCOUNTS, ARCHIVE, "uuid", "snapshot_at") == bag([("a", day(3))])
+    assert stored(store, ACCOUNTS, LOG).total() == 1
+
+
 def test_an_undo_needs_unique_uuids(store):
     with pytest.raises(ValueError, match="need not be unique"):
         repair.undo_run(store, TECH, now=day(1))

@@ -10,7 +10,7 @@ from sheettrail.entities import FUNCTIONS, PROSPECTS, TECH
 from sheettrail.jobs import repair, retention
 from sheettrail.jobs.loads import refresh_main
 from sheettrail.jobs.setup import adopt_tables, copy_tables
-from sheettrail.jobs.sync import sync_pull
+from sheettrail.jobs.sync import SyncOptions, sync_pull
 from sheettrail.operators.snapshots import Timeline, pick_snapshots
 from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG
 from sheettrail.sources.store import Store
@@ -71,14 +71,39 @@ def test_the_compact_archive_is_smaller_and_gives_every_snapshot_back(store, tab
     archive = tables_of(**awkward_tables(seed=1)).archive
     retention.compact_archive(store, archive)
     assert store.read(retention.COMPACT_DOCUMENTS).count() < archive.count()
-    timeline = Timeline(archive)
-    checked = [(entity, at) for entity in (FUNCTIONS, TECH) for at in timeline.times(entity.name)]
+    taken = list(Timeline(archive).snapshots())
+    checked = [(entity, at) for entity in (FUNCTIONS, TECH) for name, at, _ in taken if name == entity.name]
     assert len(checked) > 4
     for entity, at in checked:
         original = pick_snapshots(archive, {entity.name: at})
         assert documents(retention.expand_snapshot(store, entity, at)) == documents(original)
 
 
+def test_compacting_again_after_an_expiry_keeps_every_old_snapshot(spark, store, tables_of):
+    adopt_tables(store, tables_of(main_history=snapshots("ab", "ac", "ad"), tech_main=[{"uuid": "e"}]))
+    retention.compact_archive(store, StoreTables(store).archive)
+    retention.expire_snapshots(store, keep=1)
+    sync_pull(store, TECH, pull_of(spark, TECH, 4, ["uuid"], "f"))
+    retention.expire_snapshots(store, keep=1)
+    entries = [bag(retention.compact_archive(store, StoreTables(store).archive)) for _ in range(2)]
+    assert entries[0] == entries[1] and entries[0].total() == 9
+    for at, uuids in enumerate(["ab", "ac", "ad", "e"], start=1):
+        assert bag(retention.expand_snapshot(store, TECH, day(at)), "uuid") == bag(uuids)
+
+
+def test_versions_outlive_an_expiry_and_an_added_column(spark, store):
+    for at, row in enumerate(["ax", "ay", "az"], start=1):
+        sync_pull(store, FUNCTIONS, pull_of(spark, FUNCTIONS, at, ["uuid", "function_name"], [row]))
+    retention.update_row_versions(store, FUNCTIONS)
+    wider = pull_of(spark, FUNCTIONS, 4, ["uuid", "function_name", "size"], ["az9"])
+    sync_pull(store, FUNCTIONS, wider, SyncOptions(unknown_columns="add"))
+    retention.expire_snapshots(store, keep=1)
+    versions = retention.update_row_versions(store, FUNCTIONS)
+    assert bag(versions, "version", "function_name", "size", "valid_from") == bag(
+        [(1, "x", None, None), (2, "y", None, day(2)), (3, "z", None, day(3)), (4, "z", "9", day(4))]
+    )
+
+
 def test_the_compact_log_lies_in_one_file_per_entity_and_month(store, tables_of):
     log = [edit(uuid, "f", None, "x", at) for at in (1, 2, 40) for uuid in "aabcdef"]
     compact = retention.compact_log(store, tables_of(change_log=log).log.repartition(4))
@@ -116,6 +141,7 @@ def test_a_purge_erases_departed_uuids_everywhere_and_nothing_else(store, tables
     adopt_tables(store, tables_of(main_history=archive, change_log=log, prospects_main=[{"uuid": "stays"}]))
     retention.update_row_versions(store, PROSPECTS)
     repair.restore_deleted(store, PROSPECTS)
+    retention.compact_archive(store, StoreTables(store).archive)
 
     assert bag(retention.purge_departed(store, PROSPECTS, day(3))) == bag([("gone", day(1), 1, 2)])
     assert stored(store, PROSPECTS, ARCHIVE, "uuid") == bag(zip(["stays", "stays", "nan", None, "recent"]))
@@ -123,6 +149,7 @@ def test_a_purge_erases_departed_uuids_everywhere_and_nothing_else(store, tables
     for role in (retention.VERSIONS, repair.RESTORED):
         assert ("gone",) not in stored(store, PROSPECTS, role, "uuid")
     assert stored(store, TECH, ARCHIVE, "uuid") == bag([["gone"]])
+    assert bag(store.read(retention.COMPACT_DOCUMENTS).where("uuid = 'gone'"), "entity") == bag([["tech"]])
     assert retention.purge_departed(store, PROSPECTS, day(3)).isEmpty()
 
 

@@ -16,6 +16,9 @@ SIZE_DEPENDENT = [
     "diff_snapshots",
     "diff_by_business_key",
     "validate_pulls",
+    "primary_key_violations",
+    "phantom_changes",
+    "preview_next_sync",
     "cell_timeline",
     "reverted_changes",
     "log_chain_breaks",

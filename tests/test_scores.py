@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from sheettrail.functions.changes import is_edit
 from sheettrail.functions.columns import moment
-from sheettrail.operators.anomalies import most_suspicious, score_changes
+from sheettrail.operators.anomalies import review_list, score_changes
 from sheettrail.operators.prediction import predict_edits
-from sheettrail.operators.snapshots import Timeline
 from sheettrail.sources.tables import Tables
-from tests.support import bag, day, edit, sample_folder, table_of
+from tests.support import bag, day, document, edit, sample_folder, table_of
 
 CUTOFF, HORIZON = datetime(2025, 3, 1), timedelta(days=30)
 
@@ -54,6 +53,10 @@ def test_planted_errors_reach_the_review_list_with_their_reason(spark, sample):
     # Deliberately corrupted values, made up for this test, and two harmless edits.
     planted = {
         "typo": ("prospect_department", "Finance", "Finacne"),
+        "nan": ("prospect_department", "Finance", "Fimance"),
+        None: ("prospect_department", "Finance", "Finanse"),
+        **{f"typo {size}": ("prospect_title", "A" + "b" * size, "Ac" + "b" * (size - 1)) for size in (19, 200, 39_999)},
+        "emptied": ("prospect_full_name", "Ana Old", "nan"),
         "space": ("prospect_department", "Finance", "Fin ance"),
         "prose": ("prospect_title", "Long " * 60_000 + "story", "Long " * 60_000 + "story\n"),
         "pasted": ("prospect_level", "Director", "Engineering"),
@@ -65,11 +68,14 @@ def test_planted_errors_reach_the_review_list_with_their_reason(spark, sample):
     rows += [edit("swap", "prospect_first_name", "Qa", "Qwertz", 40, "prospects")]
     rows += [edit("swap", "prospect_last_name", "Qwertz", "Qa", 40, "prospects")]
     log = sample.log.union(table_of(spark, "change_log", rows))
-    scored = score_changes(log, Timeline(sample.archive).newest_rows())
-    listed = most_suspicious(scored, top=50).where(F.col("changed_at") == moment(day(40)))
+    scored = score_changes(log, sample.archive)
+    flagged = review_list(scored)
+    listed = flagged.where(F.col("changed_at") == moment(day(40)))
     assert bag(listed, "uuid", "reason", "likely_field") == bag(
         [
             ("typo", "typing_error", None),
+            *((uuid, "typing_error", None) for uuid in ("nan", None, "typo 19", "typo 200", "typo 39999")),
+            ("emptied", "cleared_cell", None),
             ("space", "stray_formatting", None),
             ("prose", "stray_formatting", None),
             ("pasted", "shifted_column", "prospect_department"),
@@ -79,3 +85,14 @@ def test_planted_errors_reach_the_review_list_with_their_reason(spark, sample):
         ]
     )
     assert scored.agg(F.avg((F.col("reason") == "ordinary").cast("int"))).first()[0] > 0.7
+    assert scored.count() == log.where(is_edit()).count()
+    ranks, scores = zip(*sorted(flagged.select("rank", "score").collect()))
+    assert ranks == tuple(range(1, scored.where("reason != 'ordinary'").distinct().count() + 1))
+    assert list(scores) == sorted(scores, reverse=True)
+
+
+def test_a_value_that_only_an_old_snapshot_holds_is_usual(spark):
+    states = {1: "Retired", 2: "Active"}
+    archive = [document(at, {"uuid": f"u{n}", "status": status}) for at, status in states.items() for n in range(50)]
+    log = table_of(spark, "change_log", [edit(value, "status", "Active", value, 3) for value in ("Retired", "Unheard")])
+    assert bag(review_list(score_changes(log, table_of(spark, "main_history", archive))), "uuid") == bag([["Unheard"]])

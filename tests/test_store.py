@@ -125,10 +125,3 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         frames.shared_folder(session)
-
-
-def test_too_much_bookkeeping_is_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(frames, "METADATA_ROWS", 5)
-    assert len(frames.collect_metadata(spark.range(5), "pulls")) == 5
-    with pytest.raises(ValueError, match="More than 5 pulls"):
-        frames.collect_metadata(spark.range(6), "pulls")

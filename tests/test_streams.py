@@ -11,9 +11,10 @@ from sheettrail.entities import ACCOUNTS, FUNCTIONS, TECH
 from sheettrail.jobs.setup import adopt_tables
 from sheettrail.plans import streams_sql
 from sheettrail.plans.streams import stream_latest_cells
+from sheettrail.sources import appending
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.store import Store
-from sheettrail.streaming import alerts, pulls, runner, summaries
+from sheettrail.streaming import alerts, pulls, summaries
 from sheettrail.streaming.runner import arriving
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, bag, day, edit, stored, table_of, write_table
@@ -118,7 +119,7 @@ def test_the_current_table_is_the_newest_valid_pull(spark, store, tmp_path, per_
 
 
 def test_small_parts_are_folded_and_a_large_one_only_when_they_match_it(spark, store, monkeypatch):
-    monkeypatch.setattr(runner, "MOST_PARTS", 3)
+    monkeypatch.setattr(appending, "MOST_PARTS", 3)
     cells, sizes = summaries.latest_cells(), []
     batches = [[edit(f"u{n}", "f", None, "first", 1) for n in range(10)]]
     batches += [[edit("u0", "f", None, f"day {at}", at)] for at in (3, 4)]

@@ -13,8 +13,10 @@ from sheettrail.jobs import sync
 from sheettrail.jobs.loads import refresh_main
 from sheettrail.jobs.retention import expire_snapshots
 from sheettrail.jobs.sync import STEPS, SyncOptions, finished_runs, logged_rows, run_report, sync_entities, sync_pull
+from sheettrail.sources import appending
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.pulls import Pull
+from sheettrail.sources.runs import COUNTS, RUNS
 from sheettrail.sources.store import ConcurrentChange, Store
 from tests.support import bag, day, pull_of, stored
 
@@ -62,7 +64,7 @@ def test_a_run_archives_the_old_rows_and_logs_all_three_kinds(store, pull, logge
     )
     assert stored(store, FUNCTIONS, ARCHIVE, "uuid", "snapshot_at") == bag((uuid, day(2)) for uuid in "abc")
     assert stored(store, FUNCTIONS, LOG, "changed_at") == {(day(1),): 3, (day(2),): 4}
-    assert bag(run_report(store), *sync.COUNTS) == bag([(0, 3, 0, 3, 0), (3, 3, 2, 1, 1)])
+    assert bag(run_report(store), *COUNTS) == bag([(0, 3, 0, 3, 0), (3, 3, 2, 1, 1)])
 
 
 def test_labels_come_from_the_new_row_but_a_deletion_keeps_the_old(spark, logged):
@@ -151,10 +153,42 @@ def test_a_mass_deletion_is_held_back_until_it_is_allowed(store, pull):
     sync_pull(store, FUNCTIONS, pull(1, *([uuid, "c1", "HR"] for uuid in "abcd")))
     before, half_pasted = everything(store), pull(2, ["a", "c1", "HR"], ["b", "c1", "HR"])
     held = sync_pull(store, FUNCTIONS, half_pasted, SyncOptions(max_deleted_share=0.25))
-    assert (held.refusal, everything(store)) == ("it would delete 2 of 4 rows", before)
+    assert (held.refusal, everything(store)) == ("it would delete 2 of 4 uuids", before)
     assert sync_pull(store, FUNCTIONS, half_pasted, SyncOptions(max_deleted_share=0.5)).deleted_rows == 2
 
 
+def test_the_guard_counts_distinct_uuids_before_anything_is_written(store, pull, monkeypatch):
+    guarded = SyncOptions(blank=None, max_deleted_share=0.25)
+    sync_pull(store, FUNCTIONS, pull(1, *([uuid, "c1", "HR"] for uuid in [*"abcddd", "", "", ""])), guarded)
+    run = sync_pull(store, FUNCTIONS, pull(2, *([uuid, "c1", "HR"] for uuid in "abc")), guarded)
+    assert (run.outcome, run.main_keys, run.lost_keys, run.deleted_rows) == ("applied", 4, 1, 6)
+
+    writes, write = [], Store.write
+    monkeypatch.setattr(Store, "write", lambda self, name, *rest: writes.append(name) or write(self, name, *rest))
+    assert [sync_pull(store, FUNCTIONS, pull(3, "a"), guarded).outcome for _ in range(2)] == ["held", "held"]
+    assert writes == [f"functions/{RUNS}"]
+
+
+def test_with_returning_keys_the_markers_replay_to_the_table_also_across_an_empty_pull(pull, logged):
+    present = Counter()
+    for at, uuids in enumerate(["ab", "", "ac", "b"], start=1):
+        for uuid, marker in logged(pull(at, *uuids), columns=CHANGE[:2], log_returning_keys=True).elements():
+            present[uuid] += 1 if marker == NEW else -1
+        assert present == Counter(uuids)
+
+
+def test_run_reports_live_in_a_table_of_few_parts_that_takes_over_noted_ones(store, pull, monkeypatch):
+    monkeypatch.setattr(appending, "MOST_PARTS", 2)
+    noted = {"pull_id": 7, "worksheet": "functions", "pulled_at": day(9).isoformat(), "refusal": None}
+    with store.begin() as draft:
+        draft.set_note("functions/runs", [noted])
+    sync_entities(store, {FUNCTIONS: [pull(at, "a") for at in (1, 2, 3, 10)]})
+    expected = [(7, True), (100, False), (200, False), (300, False), (1000, True)]
+    assert bag(run_report(store), "pull_id", "accepted") == bag(expected)
+    assert len(Ledger(store.begin(), FUNCTIONS).table(RUNS).parts) <= 2
+    assert json.dumps(store.begin().base).count("pulled_at") == 1
+
+
 def test_a_held_pull_can_be_corrected_and_submitted_again(store, pull, logged):
     logged(pull(1, ["a", "c1", "HR"], ["b", "c1", "HR"]))
     assert not logged(pull(2, ["a", "c1", "IT"]), max_deleted_share=0.25)
@@ -175,7 +209,7 @@ def test_a_stopped_run_shows_nothing_and_resumes_without_repeating_a_write(spark
     assert everything(stopped) == before
     resumed, repeated = (sync_pull(Store(spark, stopped.root), FUNCTIONS, second) for _ in range(2))
     assert resumed == repeated
-    assert sorted(writes) == sorted(f"functions/{step}" for step in STEPS)
+    assert sorted(writes) == sorted(f"functions/{step}" for step in (*STEPS, RUNS))
     assert everything(stopped) == everything(undisturbed)
 
 
