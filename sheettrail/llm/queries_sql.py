@@ -2,12 +2,13 @@
 
 EXACT_TOP_SCORES = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS whole
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS whole
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT asked.vec_id AS query_id, other.vec_id,
-        coalesce(list_sum(list_transform(list_zip(asked.whole, other.whole), p -> p[1] * p[2])), 0)::BIGINT AS score
+        list_transform(list_zip(asked.whole, other.whole), lambda pair: pair[1] * pair[2]) AS products,
+        coalesce(list_sum(products), 0)::BIGINT AS score
     FROM vectors asked JOIN vectors other ON asked.vec_id <> other.vec_id
     WHERE asked.vec_id % 100 = 0
 )
