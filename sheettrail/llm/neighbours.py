@@ -83,7 +83,8 @@ class NeighbourIndex:
         filed = settle(vectors.withColumn("leaf", F.arrow_udf(leaf_of, "int")("embedding")))
         counted = dict(filed.groupBy("leaf").count().collect())
         sizes = np.array([counted.get(leaf, 0) for leaf in range(tree.value.leaves)])
-        layout = context.broadcast(_Layout(tree.value, sizes, (sizes.cumsum() - sizes) // shard_rows, -(-sizes // shard_rows)))
+        first_shards, shard_counts = (sizes.cumsum() - sizes) // shard_rows, -(-sizes // shard_rows)
+        layout = context.broadcast(_Layout(tree.value, sizes, first_shards, shard_counts))
 
         def shard_of(leaves: pa.Array, hashes: pa.Array) -> pa.Array:
             leaves, known = leaves.to_numpy(), layout.value
@@ -92,7 +93,7 @@ class NeighbourIndex:
         return cls(filed.withColumn("shard", F.arrow_udf(shard_of, "int")("leaf", F.xxhash64("vec_id"))), layout, width)
 
     def search(self, queries: DataFrame, k: int, visits: int | None) -> DataFrame:
-        """For each query, the ``k`` nearest other rows in its best leaves: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Per query, the ``k`` nearest other rows in its best leaves: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         A query visits ``visits`` leaves, and more if these hold too few rows; ``None`` visits all, which
         is exact. The score is the cosine of the original vectors, and ties go to the smaller id. A query
@@ -102,7 +103,7 @@ class NeighbourIndex:
         n_asked, query_width = count_and_width(asked)
         blocks, width = max(ceil(n_asked / QUERY_BLOCK_ROWS), 1), max(self.width, query_width)
         route = partial(_route, self.layout, self.width, k, visits or layout.tree.leaves)
-        routed = with_computed(asked, [F.col("embedding")], route, "stops array<struct<shard: int, leaves: array<int>>>")
+        routed = with_computed(asked, [asked.embedding], route, "stops array<struct<shard: int, leaves: array<int>>>")
         routed = routed.select("query_id", "embedding", block_of("query_id", blocks).alias("block"), F.inline("stops"))
         rows = self.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         shards = int((layout.first_shards + layout.shard_counts).max())

@@ -100,7 +100,7 @@ def fit_quality_rules(
 
 
 def score_quality(documents: DataFrame, model: RuleEnsemble, *, threshold: float = 0.3) -> DataFrame:
-    """Add the ``statistics`` of the whole ``text``, a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
+    """Add the whole ``text``'s ``statistics``, a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
 
     Nothing is shuffled, and every row gives one row, repeated or not, with all columns that have
     other names. Only the text decides the score; a null text is scored as an empty one.

@@ -42,11 +42,12 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         turns = parsed.select(F.col("message").alias("parent"), F.col("turn").alias("parent_turn"))
         placed = lookup(tree, turns, ["parent"]).join(_reply_order(tree, keep), "message")
         threaded = parsed.select("message", "conv_id", "turn", "role", text.alias("text")).join(placed, "message")
-        return settle(threaded.select("conv_id", "turn", "role", "text", "parent_turn", "evidence", "depth", "position"))
+        links = ("parent_turn", "evidence", "depth", "position")
+        return settle(threaded.select("conv_id", "turn", "role", "text", *links))
 
 
 def render_chats(threaded: DataFrame, *, part_messages: int = 64) -> DataFrame:
-    """Threaded messages as chats: per ``conv_id`` and ``part``, the ``messages`` in reply order and their ``chat`` text.
+    """Per ``conv_id`` and ``part``, the threaded ``messages`` in reply order and their ``chat`` text.
 
     A conversation goes on in a further part after every ``part_messages``, so no row grows without
     bound and no message is lost. A null role is shown as ``unknown``.
@@ -100,7 +101,7 @@ def _passages(parsed: DataFrame) -> DataFrame:
         parsed.select("conv_id", "message", F.inline("lines"))
         .union(sentences)
         .withColumn("body", plain)
-        .select("conv_id", "message", "level", F.xxhash64("body").alias("fingerprint"), F.length("body").alias("weight"))
+        .selectExpr("conv_id", "message", "level", "xxhash64(body) AS fingerprint", "length(body) AS weight")
     )
 
 
@@ -123,7 +124,9 @@ def _reply_tree(parsed: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``message`` with its ``parent``, always an earlier one, and the ``evidence``; nulls for the first."""
     inwards = Window.partitionBy("message").orderBy("level")
     outer = F.lag("origin").over(inwards)
-    claims = origins.select(F.coalesce(outer, "message").alias("message"), "origin", outer.isNotNull().alias("is_nested"))
+    # The author of each quote level answered the author of the next deeper one.
+    replier = F.coalesce(outer, "message")
+    claims = origins.select(replier.alias("message"), "origin", outer.isNotNull().alias("is_nested"))
     best = F.min(F.struct("is_nested", -F.col("origin"), "origin")).alias("claim")
     linked = claims.where("origin < message").groupBy("message").agg(best)
     openings = parsed.groupBy("conv_id").agg(F.min("message").alias("message"), F.lit(True).alias("opens"))
@@ -151,7 +154,8 @@ def _reply_order(tree: DataFrame, keep: Keep) -> DataFrame:
         if not progress.get["open"]:
             break
         earlier = steps.toDF("before", "further", "more_entries", "more_exits")
-        jumped = steps.join(earlier, "before").selectExpr("step", "further", "entries + more_entries", "exits + more_exits")
+        sums = ("entries + more_entries", "exits + more_exits")
+        jumped = steps.join(earlier, "before").selectExpr("step", "further", *sums)
         steps = steps.where(F.isnull("before")).union(jumped)
     return steps.where(is_exit == 0).selectExpr(
         "step div 2 AS message", "entries - exits - 1 AS depth", "entries - 1 AS position"

@@ -58,7 +58,8 @@ def top_inner_products(
         cutoffs = broadcast_if_small(_cutoffs(asked, heads, k), n_asked)
 
         entries = grid.scan(grid.to_all_blocks(asked.join(cutoffs, "query_id")), _sufficient_entries)
-        seen = keep(entries.groupBy("query_id", "vec_id").agg(F.sum("score").alias("score"), F.count("*").alias("lists")))
+        partial_sums = F.sum("score").alias("score"), F.count("*").alias("lists")
+        seen = keep(entries.groupBy("query_id", "vec_id").agg(*partial_sums))
         complete = seen.where(F.col("lists") == lists).drop("lists").union(heads.drop("rank")).distinct()
         known = keep(ranked(complete, k))
 

@@ -59,7 +59,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    lower_case = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pages.withColumns({"host": lower_case, "path": path})
     name = verdict = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW, rule.name)):
         fits = rule.fits(F.col("host"), F.col("path"))
@@ -68,7 +69,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def seed_labels(pages: DataFrame, rules: Sequence[UrlRule], words: Sequence[str] = SEED_WORDS) -> DataFrame:
-    """Weak labels where nobody has labelled: a ``url`` is ``blocked`` if a rule blocks it or its host has a seed word."""
+    """Weak labels for want of others: a ``url`` is ``blocked`` if a rule blocks it or its host has a seed word."""
     has_word = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
     blocked = F.col("verdict").eqNullSafe(BLOCK) | has_word
     return apply_rules(pages.select("url"), rules).select("url", blocked.alias("blocked"))

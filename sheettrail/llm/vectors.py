@@ -10,7 +10,7 @@ from sheettrail.llm.steps import one_per_id
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as doubles, one row per id, without null vectors or null or non-finite components."""
+    """``vec_id`` and ``embedding`` as doubles, one row per id, without nulls and non-finite components."""
     vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     # Spark orders NaN above infinity, and a null component makes the test null.
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
