@@ -25,6 +25,8 @@ def text_bytes(column: str = "text") -> Column:
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches."""
+    # Python workers are reused, and would otherwise hold on to the most that any earlier task needed.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
@@ -34,7 +36,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of some batches as plain values."""
     for batch in slices(batches):
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(_plain_values, batch.columns))
 
 
 def chunks(items: Iterable[Item], weight: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
@@ -60,7 +62,7 @@ def with_computed(rows: DataFrame, inputs: list[Column], function: Callable[...,
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(map(pa.RecordBatch.from_struct_array, batches)):
-            columns = zip(*(function(*values) for values in tuples([batch])))
+            columns = zip(*map(function, *map(_plain_values, batch.columns)))
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
@@ -89,3 +91,10 @@ def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     rows = np.zeros((len(lists), width), values.dtype)
     rows[np.arange(width) < lengths[:, None]] = values
     return rows
+
+
+def _plain_values(column: pa.Array) -> list:
+    """``to_pylist``, which for lists of integers is many times faster by way of numpy."""
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type) and not column.null_count:
+        return [values.tolist() for values in column.to_numpy(zero_copy_only=False)]
+    return column.to_pylist()

@@ -73,8 +73,8 @@ class NeighbourIndex:
         an id the greatest counts, and shorter vectors are filled up with zeros. The same holds for queries.
         """
         vectors, context = _usable(embeddings), embeddings.sparkSession.sparkContext
-        width = count_and_width(vectors)[1]
-        sample = matrix(hash_sample(vectors, ["vec_id"], sample_rows).toArrow()["embedding"], width)
+        total, width = count_and_width(vectors)
+        sample = matrix(hash_sample(vectors, ["vec_id"], sample_rows, total=total).toArrow()["embedding"], width)
         tree = context.broadcast(KMeansTree.fit(unit_rows(sample), branching, leaf_rows))
 
         def leaf_of(rows: pa.Array) -> pa.Array:

@@ -84,7 +84,7 @@ def fit_quality_rules(
     usable = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = broadcast_if_small(hash_sample(usable, usable.columns, sample_rows), sample_rows)
     examples = with_statistics(documents.select("doc_id", "text").join(chosen, "doc_id")).drop("text")
-    sample = hash_sample(examples, examples.columns, sample_rows).toArrow()
+    sample = examples.orderBy(examples.columns).limit(sample_rows).toArrow()
     features, quality = matrix(sample["statistics"], len(STATISTICS)), sample["quality"].to_numpy().astype(float)
 
     forest = fit_boosted_trees(features, quality, trees=trees, depth=3, feature_share=0.6)

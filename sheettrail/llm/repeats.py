@@ -1,46 +1,67 @@
 """Finding which of very many hashes occur more than once in a corpus.
 
-Most hashes of a text occur nowhere else. They cross the network once, packed into blocks rather
-than as a row each, and only the repeated ones come back.
+Most hashes of a text occur nowhere else. They travel to the shard of their value, packed into
+blocks rather than as a row each, and only the repeated ones travel on to the shard of their document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheettrail.llm.batches import chunks, list_array, run_starts, tuples
 from sheettrail.llm.steps import shuffle_partitions
 
-# The entries that a task sorts at a time, when it deals them out and when it searches a shard.
-DEALT_ENTRIES = 2**20
-SHARD_ENTRIES = 2**21
-BLOCK = "shard int, is_repeated boolean, doc_ids binary, counts binary, entries binary"
-SQL_TYPES = {8: "bigint", 4: "int", 2: "smallint"}
+# The entries that a task holds at a time, when it deals them out and when it searches a shard.
+DEALT_ENTRIES = 2**19
+SHARD_ENTRIES = 2**20
+# Entries are dealt to at most this many shards at once, or blocks would get tiny. More shards take more hops.
+FAN_OUT = 4096
+BLOCK = pa.schema(
+    {"shard": pa.int32(), "is_repeated": pa.bool_(), **dict.fromkeys(["id_steps", "counts", "entries"], pa.binary())}
+)
+# An odd multiplier with well-mixed bits: 2 ** 64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+SQL_TYPES = {8: "bigint", 4: "int"}
 
 
 def repeated_entries(
     documents: DataFrame, extract: Callable[..., np.ndarray], entry: np.dtype, expected: int
 ) -> DataFrame:
-    """The entries whose ``key`` occurs twice or more: ``doc_id`` and an array per field, in several rows a document.
+    """Per ``doc_id`` that has any, the entries whose ``key`` occurs twice or more, as an unordered array per field.
 
     ``documents`` has ``doc_id`` first, and ``extract`` turns the other values of a row into an array
     of type ``entry``, whose field ``key`` is a 64-bit hash. About ``expected`` entries decide the
     number of shards. A key reaches its shard at most twice from each batch; its other occurrences
-    are known to be repeats and are spread evenly, so no shard grows with a frequent key.
+    are known to be repeats and go by their document, so a frequent key swamps no shard. A retried
+    task must therefore read its rows in the same order, as it does from a file or a sort.
     """
-    shards = max(shuffle_partitions(documents), ceil(expected / SHARD_ENTRIES))
+    tasks = shuffle_partitions(documents)
+    shards = tasks * max(ceil(expected / SHARD_ENTRIES / tasks), 1)
+    hops = [min(shards, FAN_OUT)]
+    while hops[-1] < shards:
+        hops.append(min(shards, hops[-1] * FAN_OUT))
+
+    def delivered(rows: DataFrame, send: Callable) -> DataFrame:
+        blocks = rows.mapInArrow(partial(send, hops[0]), from_arrow_schema(BLOCK))
+        for coarse, fine in pairwise(hops):
+            shares = ceil(tasks / coarse)
+            shared_out = blocks.repartitionById(tasks, F.col("shard") * shares + F.spark_partition_id() % shares)
+            blocks = shared_out.sortWithinPartitions("shard").mapInArrow(partial(_forward, entry, fine), blocks.schema)
+        return blocks.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+
+    repeats = delivered(delivered(documents, partial(_deal, extract)), partial(_search, entry))
     fields = ", ".join(f"{name} array<{SQL_TYPES[entry[name].itemsize]}>" for name in entry.names)
-    return (
-        documents.mapInArrow(partial(_deal, extract, shards), BLOCK)
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_search, entry), f"doc_id bigint, {fields}")
-    )
+    return repeats.mapInArrow(partial(_gather, entry), f"doc_id bigint, {fields}")
 
 
 def _deal(extract: Callable, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,45 +70,59 @@ def _deal(extract: Callable, shards: int, batches: Iterator[pa.RecordBatch]) ->
         doc_ids, parts = zip(*chunk)
         entries = np.frombuffer(b"".join(part.tobytes() for part in parts), parts[0].dtype)
         owners = np.repeat(np.array(doc_ids, np.int64), [len(part) for part in parts])
+        by_key, is_repeated = np.argsort(entries["key"]), np.ones(len(entries), bool)
+        starts = run_starts(entries["key"][by_key])
+        # The first and the last occurrence of a key stand for it, however the sort has ordered its ties.
+        is_repeated[np.minimum.reduceat(by_key, starts)] = is_repeated[np.maximum.reduceat(by_key, starts)] = False
+        yield _pack(shards, owners, entries, is_repeated)
+
+
+def _forward(entry: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in chunks(tuples(batches), lambda block: len(block[-1]), DEALT_ENTRIES * entry.itemsize):
+        yield _pack(shards, *_unpack(entry, blocks))
+
+
+def _search(entry: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, blocks in groupby(tuples(batches), itemgetter(0)):
+        owners, entries, is_repeated = _unpack(entry, blocks)
         by_key = np.argsort(entries["key"])
-        keys = entries["key"][by_key]
-        surplus = by_key[2:][keys[2:] == keys[:-2]]
-        # Even routes lead to a key's own shard, and odd ones carry known repeats.
-        routes = entries["key"] % shards * 2
-        routes[surplus] = surplus * shards // len(entries) * 2 + 1
-        by_route = np.argsort(routes.astype(np.min_scalar_type(2 * shards)), kind="stable")
-        blocks = np.split(by_route, run_starts(routes[by_route])[1:])
-        route = routes[[block[0] for block in blocks]]
-        packed = zip(*(_pack(owners[block], entries.take(block)) for block in blocks))
-        columns = [(route // 2).astype(np.int32), route % 2 == 1, *map(pa.array, packed)]
-        yield pa.record_batch(columns, ["shard", "is_repeated", "doc_ids", "counts", "entries"])
-
-
-def _pack(owners: np.ndarray, entries: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    starts = run_starts(owners)
-    return owners[starts].tobytes(), np.diff(starts, append=len(owners)).astype(np.int32).tobytes(), entries.tobytes()
-
-
-def _search(entry: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unsure, sure = ([bytearray() for _ in range(3)] for _ in range(2))
-    for _, is_repeated, *packed in tuples(batches):
-        for buffer, part in zip(sure if is_repeated else unsure, packed):
-            buffer += part
-    yield _by_document(*_unpack(entry, *sure))
-    owners, entries = _unpack(entry, *unsure)
-    by_key = np.argsort(entries["key"])
-    keys = entries["key"][by_key]
-    twins = np.flatnonzero(keys[1:] == keys[:-1])
-    is_repeated = np.zeros(len(entries), bool)
-    is_repeated[by_key[twins]] = is_repeated[by_key[twins + 1]] = True
-    yield _by_document(owners[is_repeated], entries[is_repeated])
-
-
-def _unpack(entry: np.dtype, doc_ids: bytes, counts: bytes, entries: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(np.frombuffer(doc_ids, np.int64), np.frombuffer(counts, np.int32)), np.frombuffer(entries, entry)
-
-
-def _by_document(owners: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
-    starts = run_starts(owners)
-    fields = {name: list_array(entries[name], starts) for name in entries.dtype.names}
-    return pa.record_batch({"doc_id": owners[starts], **fields})
+        twins = np.flatnonzero(np.diff(entries["key"][by_key]) == 0)
+        is_repeated[by_key[twins]] = is_repeated[by_key[twins + 1]] = True
+        if len(repeats := np.flatnonzero(is_repeated)):
+            yield _pack(shards, owners[repeats], entries.take(repeats), is_repeated[repeats])
+
+
+def _gather(entry: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, blocks in groupby(tuples(batches), itemgetter(0)):
+        owners, entries, _ = _unpack(entry, blocks)
+        by_owner = np.argsort(owners)
+        starts = run_starts(owners[by_owner])
+        fields = {name: list_array(entries[name][by_owner], starts) for name in entry.names}
+        yield pa.record_batch({"doc_id": owners[by_owner[starts]], **fields})
+
+
+def _pack(shards: int, owners: np.ndarray, entries: np.ndarray, is_repeated: np.ndarray) -> pa.RecordBatch:
+    """Entries as one block per shard and flag. Shards are ranges of a 32-bit address, so finer ones nest in coarser."""
+    key_bits = entries["key"].astype(np.uint32)
+    addresses = np.where(is_repeated, (owners.view(np.uint64) * MIXER >> 32).view(np.int64), key_bits)
+    routes = ((addresses * shards >> 32) * 2 + is_repeated).astype(np.min_scalar_type(2 * shards))
+    by_route, rows = np.argsort(routes, kind="stable"), []
+    for block in np.split(by_route, run_starts(routes[by_route])[1:]):
+        route, doc_ids = int(routes[block[0]]), owners[block]
+        starts = run_starts(doc_ids)
+        # A run of one document's entries names it once, by the step from the id before, which compresses well.
+        steps, counts = np.diff(doc_ids[starts], prepend=0), np.diff(starts, append=len(block)).astype(np.int32)
+        rows.append((route // 2, route % 2 == 1, steps.tobytes(), counts.tobytes(), entries.take(block).tobytes()))
+    return pa.record_batch(list(zip(*rows)), BLOCK)
+
+
+def _unpack(entry: np.dtype, blocks: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The document, the entry and the flag of everything in some blocks."""
+    doc_ids, counts, entries, flags = (bytearray() for _ in range(4))
+    for _, is_repeated, steps, more_counts, more_entries in blocks:
+        doc_ids += np.frombuffer(steps, np.int64).cumsum().tobytes()
+        counts += more_counts
+        entries += more_entries
+        flags += bytes([is_repeated]) * (len(more_entries) // entry.itemsize)
+    owners = np.repeat(np.frombuffer(doc_ids, np.int64), np.frombuffer(counts, np.int32))
+    return owners, np.frombuffer(entries, entry), np.frombuffer(flags, bool)

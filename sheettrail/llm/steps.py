@@ -1,21 +1,23 @@
-"""What jobs of several steps share: tables between the steps, unique ids and row numbers. All of it is native Spark."""
+"""What jobs of several steps share: tables between the steps, unique ids and bounded samples."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate, count
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheettrail.frames import scratch_folder
 from sheettrail.operators.skew import lookup
 from sheettrail.sources.files import FileSystem
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-ROW_BITS = 33
+# While a table is written: free its shuffles as soon as it is whole, and hand rows to Python in small batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -24,12 +26,14 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to the shared folder, where they outlive any executor, and free the shuffles that made them."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "result")
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -61,19 +65,13 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, repeated, [key], "left_anti").unionByName(greatest.select("_row.*"))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, keep: Keep) -> DataFrame:
-    """Number the rows from 0 in an ``order`` without ties, by a range-partitioned sort.
+def hash_sample(
+    rows: DataFrame, keys: Sequence[str], size: int, *, seed: int = 0, total: int | None = None
+) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``keys``, and so the same however the rows are partitioned.
 
-    Only one count per partition is collected.
+    From the ``total`` of rows, counted here unless given, follows which hashes have a chance. Only those are merged.
     """
-    placed = keep(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[part]
-    return placed.withColumn(name, start + F.col(name) % 2**ROW_BITS)
-
-
-def hash_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``keys``, and so the same however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
+    share = (2 * size + 100) / max(rows.count() if total is None else total, 1)
+    return rows.where(ticket <= share * 2.0**63).orderBy(ticket, *keys).limit(size)

@@ -30,7 +30,10 @@ END = -(2**63)
 TRIPLE = ["first", "second", "third"]
 # What an unsampled suffix is compared by with a sampled one, by the latter's position modulo 3.
 MERGE_KEYS = {1: ["first", "next_rank"], 2: ["first", "second", "later_rank"]}
-RANGE_SUFFIXES = 200_000
+# The suffixes that a task should merge. Beyond MOST_RANGES, which bounds the splitters that are collected
+# and sent to the tasks, only more shuffle partitions give more ranges.
+RANGE_SUFFIXES = 100_000
+MOST_RANGES = 100_000
 SAMPLES_PER_SPLITTER = 16
 
 
@@ -57,7 +60,7 @@ def longest_matches(strings: DataFrame, depth: int, keep: Keep) -> DataFrame:
 
 def _triples(strings: DataFrame) -> DataFrame:
     places = strings.select("*", F.posexplode("symbols").alias("at", "first"))
-    later = {name: F.coalesce(F.get("symbols", F.col("at") + step), F.lit(END)) for step, name in enumerate(TRIPLE) if step}
+    later = {TRIPLE[step]: F.coalesce(F.get("symbols", F.col("at") + step), F.lit(END)) for step in (1, 2)}
     return places.withColumns(later)
 
 
@@ -94,10 +97,10 @@ def _merged(
     ranks = [_sample_rank(step).alias(name) for step, name in enumerate(["rank", "next_rank", "later_rank"])]
     suffixes = _triples(ranked).select("string", "at", "first", "second", *ranks, *carried)
     total = ranked.agg(F.sum(F.size("symbols"))).first()[0] or 0
-    ranges = max(shuffle_partitions(strings), ceil(total / RANGE_SUFFIXES))
+    ranges = max(shuffle_partitions(strings), min(ceil(total / RANGE_SUFFIXES), MOST_RANGES))
     # Suffixes of residue 1 can be compared with all others, so the splitters are drawn from them.
     drawn = suffixes.where("at % 3 = 1").select("rank", *MERGE_KEYS[1])
-    drawn = hash_sample(drawn, ["rank"], ranges * SAMPLES_PER_SPLITTER).toArrow().sort_by("rank")
+    drawn = hash_sample(drawn, ["rank"], ranges * SAMPLES_PER_SPLITTER, total=total // 3).toArrow().sort_by("rank")
     splitters = drawn.take(np.arange(SAMPLES_PER_SPLITTER, drawn.num_rows, SAMPLES_PER_SPLITTER))
     return (
         suffixes.mapInArrow(partial(_route, splitters, bool(carried)), f"{suffixes.schema.toDDL()}, range int")
