@@ -1,8 +1,8 @@
 """Removing passages that occur more than once in a corpus, found with a distributed suffix array.
 
-The array is built over phrases of some dozen bytes rather than over bytes, and without the phrases
-that occur once, which no repeat can hold. Adjacent suffixes then show every repeat to within a few
-phrases. An exact check of the strings around those ends settles the remaining bytes.
+The array is built over phrases, which start every few dozen bytes, rather than over bytes, and
+without the phrases that occur once, which no repeat can hold. Adjacent suffixes then show every
+repeat to within a phrase. An exact check of the strings around those ends settles the last bytes.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from sheettrail.operators.skew import lookup
 WINDOW = np.dtype([("key", "<i8"), ("start", "<i4")])
 SPANS = "array<struct<start: int, end: int>>"
 RUNS = "array<struct<bounds: array<int>, symbols: array<bigint>>>"
+CUTS = "array<struct<core: bigint, first: int, last: int, settled: bigint>>"
 # The phrases by which suffixes are sorted. Where so many are shorter than a repeat, the exact check decides.
 DEPTH = 12
 LEAST_MIN_BYTES = 10
@@ -65,7 +66,7 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
         runs = _runs_of_repeated_phrases(texts, phrasing, keep)
         matched = runs.join(longest_matches(runs, DEPTH, keep), "string")
         inputs = [F.col(name) for name in ("bounds", "symbols", "matched")]
-        found = f"spans {SPANS}, core array<bigint>, first array<int>, last array<int>, is_open array<boolean>"
+        found = f"spans {SPANS}, cuts {CUTS}"
         matches = keep(with_computed(matched, inputs, partial(_read_matches, phrasing), found).drop(*inputs))
         inner = matches.where("size(spans) > 0").selectExpr("doc_id", "spans", "array() AS start")
         ends = _repeats_at_ends(texts, matches, min_bytes, keep).selectExpr("doc_id", "array() AS spans", "start")
@@ -79,8 +80,7 @@ def _runs_of_repeated_phrases(texts: DataFrame, phrasing: Phrasing, keep: Keep)
     """The strings to sort: ``symbols`` of consecutive phrases that all occur twice, with their byte ``bounds``."""
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     phrases = repeated_entries(texts, phrasing.phrases, PHRASE, 3 * total // phrasing.gap)
-    gathered = phrases.groupBy("doc_id").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in PHRASE.names))
-    runs = with_computed(gathered, list(map(F.col, PHRASE.names)), partial(_runs, phrasing), f"runs {RUNS}")
+    runs = with_computed(phrases, list(map(F.col, PHRASE.names)), partial(_runs, phrasing), f"runs {RUNS}")
     # Numbered from a stored table, whose order is the same in a retried task.
     return keep(keep(runs.select("doc_id", F.inline("runs"))).withColumn("string", F.monotonically_increasing_id()))
 
@@ -103,32 +103,46 @@ def _read_matches(phrasing: Phrasing, bounds: list[int], symbols: list[int], mat
 
     A cut answers for the strings that start from ``first`` to ``last``, after the cut before it. A
     repeated string's cut shares its ``core``, the leading phrases, with the cut of the other copy.
-    The cut ``is_open`` unless all of its strings lie within a sure span.
+    If all of a cut's strings lie within a sure span, ``settled`` is a hash of the phrases that hold
+    them; otherwise it is null and the cut is open.
     """
     bounds, symbols, matched = np.array(bounds, np.int64), np.array(symbols, np.int64), np.array(matched)
     cuts, places = bounds[:-1], np.arange(len(symbols))
-    reach = bounds[places + matched]
+    reach = bounds[places + matched] + phrasing.overlap
     is_sure = reach - cuts >= phrasing.min_bytes
     starts, ends = _union(cuts[is_sure], reach[is_sure])
 
     core_ends = np.minimum(np.searchsorted(bounds, cuts + phrasing.core_bytes), places + DEPTH)
     chosen = np.flatnonzero(places + matched >= core_ends)
-    cores = [xxh3_64_intdigest(symbols[place : core_ends[place]]) >> 1 for place in chosen]
     first, last = np.append(max(cuts[0] - phrasing.gap, -1), cuts)[chosen] + 1, cuts[chosen]
     covered_to = np.append(0, ends)[np.searchsorted(starts, first, "right")]
-    is_open = covered_to < last + phrasing.min_bytes
-    return list(zip(starts.tolist(), ends.tolist())), cores, first.tolist(), last.tolist(), is_open.tolist()
+    is_settled = (covered_to >= last + phrasing.min_bytes) & (chosen > 0)
+    string_ends = np.searchsorted(bounds, last + phrasing.min_bytes - phrasing.overlap)
+
+    def hashes(begins: np.ndarray, stops: np.ndarray) -> list[int]:
+        return [xxh3_64_intdigest(symbols[begin:stop]) >> 1 for begin, stop in zip(begins.tolist(), stops.tolist())]
+
+    contents = zip(hashes(np.maximum(chosen - 1, 0), string_ends), is_settled.tolist(), (last - first).tolist())
+    settled = [content ^ width if is_known else None for content, is_known, width in contents]
+    found = zip(hashes(chosen, core_ends[chosen]), first.tolist(), last.tolist(), settled)
+    return list(zip(starts.tolist(), ends.tolist())), list(found)
 
 
 def _repeats_at_ends(texts: DataFrame, matches: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
-    """The ``start`` of the repeated strings among those of open cuts and of all cuts that share a core with one."""
-    cuts = matches.select("doc_id", F.inline(F.arrays_zip("core", "first", "last", "is_open")))
-    wanted = lookup(cuts, cuts.where("is_open").select("core").distinct(), ["core"], "left_semi")
+    """The ``start`` of the repeated strings among those of open cuts and of the cuts that share a core with one.
+
+    Settled cuts only serve as the other copy, so one of those that hold the same strings is enough.
+    """
+    cuts, place = matches.select("doc_id", F.inline("cuts")), ("doc_id", "first", "last")
+    still_open, settled = cuts.where(F.isnull("settled")), cuts.where(F.isnotnull("settled"))
+    partners = lookup(settled, still_open.select("core").distinct(), ["core"], "left_semi")
+    partners = partners.groupBy("core", "settled").agg(F.min(F.struct(*place)).alias("place"))
+    wanted = still_open.select(*place).union(partners.select("place.*"))
     strings = F.sum(F.col("last") - F.col("first") + 1).alias("strings")
     ranges = keep(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"), strings))
     total = ranges.agg(F.sum("strings")).first()[0] or 0
     checked = texts.join(ranges, "doc_id").select("doc_id", "data", "ranges.first", "ranges.last")
-    return repeated_entries(checked, partial(_windows, min_bytes), WINDOW, total)
+    return repeated_entries(checked.sortWithinPartitions("doc_id"), partial(_windows, min_bytes), WINDOW, total)
 
 
 def _windows(min_bytes: int, data: bytes, firsts: list[int], lasts: list[int]) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 A position starts a phrase if, of the next ``gap + 1`` overlapping grams, the first or the last
 has the smallest hash (the closed syncmers of Edgar, 2021). Equal passages are therefore cut
-alike wherever they stand, and of any ``gap`` positions one is a cut.
+alike wherever they stand, and of any ``gap`` positions one is a cut. As in prefix-free parsing
+(Boucher et al., 2019), a phrase overlaps the next ones by the bytes that decide where it ends.
 """
 
 from __future__ import annotations
@@ -24,26 +25,32 @@ class Phrasing:
 
     @property
     def gap(self) -> int:
-        """The length of the longest phrase, except at the end of a text."""
+        """The greatest distance between two cuts."""
         return self.min_bytes // 5
 
     @property
     def gram(self) -> int:
-        """The bytes under one hash, a power of two."""
-        return 1 << (self.min_bytes // 20).bit_length()
+        """The bytes under one hash, a power of two. Long grams keep a stammering text from being cut everywhere."""
+        return 1 << (self.min_bytes // 6).bit_length()
+
+    @property
+    def overlap(self) -> int:
+        """The bytes after a position that decide whether it is a cut."""
+        return self.gap + self.gram
 
     @property
     def core_bytes(self) -> int:
-        """The bytes that two copies of any ``min_bytes`` share as whole phrases, from the first cut in them on."""
-        return self.min_bytes - 3 * self.gap - self.gram
+        """The bytes that two copies of any ``min_bytes`` share from their first cut to a later one, overlap aside."""
+        return self.min_bytes - 2 * self.gap - self.overlap
 
     def phrases(self, data: bytes) -> np.ndarray:
-        """The phrases from the first cut to the end; none if the text is too short to hold a repeat."""
+        """The phrases from the first cut on, with their lengths less the overlap; none if no repeat fits the text."""
         if len(data) < self.min_bytes:
             return np.empty(0, PHRASE)
-        bounds = np.append(self._cuts(data), len(data))
+        overlap = self.overlap
+        bounds = np.append(self._cuts(data), len(data) - overlap)
         phrases, places = np.empty(len(bounds) - 1, PHRASE), bounds.tolist()
-        hashes = [xxh3_64_intdigest(data[start:end]) for start, end in zip(places, places[1:])]
+        hashes = [xxh3_64_intdigest(data[start : end + overlap]) for start, end in zip(places, places[1:])]
         phrases["key"] = np.array(hashes, np.uint64) >> 1
         phrases["start"], phrases["length"] = bounds[:-1], bounds[1:] - bounds[:-1]
         return phrases
