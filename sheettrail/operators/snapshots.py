@@ -127,5 +127,9 @@ class Timeline:
         """Rows with the columns of their state. Those from the main tables of ``entities`` have no ``snapshot_at``."""
         return lookup(rows, self.states(entities), SNAPSHOT, "inner", nulls_match=True)
 
+    def _sightings(self) -> DataFrame:
+        """One row or more per snapshot, whichever is cheapest."""
+        return self.archive
+
     def _answer(self, time: Column, among: Column) -> dict[str, datetime]:
-        return dict(self.sizes().where(among).groupBy("entity").agg(time).collect())
+        return dict(self._sightings().where(among).groupBy("entity").agg(time).collect())

@@ -164,6 +164,9 @@ class StoredTimeline(Timeline):
     def rows_at(self, times: Mapping[str, datetime]) -> DataFrame:
         return pick_snapshots(self._parts_at(times), times)
 
+    def _sightings(self) -> DataFrame:
+        return self.sizes()
+
     def _parts_at(self, times: Mapping[str, datetime]) -> DataFrame:
         """The parts that may hold the snapshots at each entity's time."""
         wanted = {name: at.isoformat() for name, at in times.items()}

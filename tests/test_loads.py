@@ -5,7 +5,7 @@ import pytest
 from sheettrail.entities import ACCOUNTS, ENTITIES, FUNCTIONS, TECH
 from sheettrail.jobs import loads
 from sheettrail.jobs.setup import adopt_tables, copy_tables
-from sheettrail.sources.ledger import MAIN, Ledger
+from sheettrail.sources.ledger import MAIN, Ledger, StoredTimeline
 from sheettrail.sources.tables import open_tables
 from tests.awkward import awkward_tables
 from tests.support import bag, day, document, pull_of, stored, table_of
@@ -28,7 +28,7 @@ def test_reading_a_copied_snapshot_opens_no_other(store, tables_of):
     times = (1, 1.5, 2.0000001)
     copy_tables(store, tables_of(main_history=[document(at, {"uuid": str(at)}) for at in times]))
     ledger = Ledger(store.begin(), TECH)
-    assert ledger.snapshot_times() == [day(at) for at in times]
+    assert [at for _, at, _ in StoredTimeline([ledger]).snapshots()] == [day(at) for at in times]
     for at in times:
         snapshot = ledger.snapshot(day(at))
         assert (bag(snapshot, "uuid"), len(snapshot.inputFiles())) == (bag([[str(at)]]), 1)

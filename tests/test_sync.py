@@ -186,7 +186,7 @@ def test_run_reports_live_in_a_table_of_few_parts_that_takes_over_noted_ones(sto
     expected = [(7, True), (100, False), (200, False), (300, False), (1000, True)]
     assert bag(run_report(store), "pull_id", "accepted") == bag(expected)
     assert len(Ledger(store.begin(), FUNCTIONS).table(RUNS).parts) <= 2
-    assert json.dumps(store.begin().base).count("pulled_at") == 1
+    assert json.dumps(store.begin().base["notes"]).count("pulled_at") == 1
 
 
 def test_a_held_pull_can_be_corrected_and_submitted_again(store, pull, logged):
