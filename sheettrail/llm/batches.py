@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,21 @@ Item = TypeVar("Item")
 SLICE_BYTES = 2**20
 
 
+class _WithItsCode:
+    """Unpickles as the value that it wraps. A broadcast would otherwise only name the value's classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(rows: DataFrame, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to the tasks that work on ``rows``. Each Python worker loads it once."""
+    return rows.sparkSession.sparkContext.broadcast(_WithItsCode(value))
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes; null is empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
@@ -79,11 +96,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
-def list_array(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    """The values cut into lists that begin at ``starts``."""
-    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), np.ascontiguousarray(values))
-
-
 def matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of numbers as the rows of a matrix, filled up with zeros."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

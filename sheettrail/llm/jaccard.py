@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from sheettrail.llm.batches import run_starts, text_bytes, with_computed
-from sheettrail.llm.repeats import repeated_entries
-from sheettrail.llm.steps import Keep, one_per_id, settle, workspace
+from sheettrail.llm.repeats import MIXER, repeated_entries
+from sheettrail.llm.steps import Keep, one_per_id, settle, split_by_ids, workspace
 from sheettrail.operators.identity import connected_components
-from sheettrail.operators.skew import lookup
+from sheettrail.operators.skew import lookup, spread_join
 
 SHINGLE = np.dtype([("key", "<i8")])
-# An odd multiplier with well-mixed bits: 2 ** 64 divided by the golden ratio.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
 # A place in the global order is the magnitude of an n-gram's frequency above this many bits of its hash.
 HASH_BITS = 57
 
@@ -48,19 +46,20 @@ def near_duplicate_groups(
         sets = keep(with_computed(texts, [F.col("data")], summary, "size bigint, digest binary").drop("data"))
         originals = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("original"))
         members = keep(lookup(sets, originals, ["digest"]).drop("digest"))
-        total = members.agg(F.sum("size")).first()[0] or 0
-        shared = repeated_entries(texts, lambda data: shingle_hashes(data, words).view(SHINGLE), SHINGLE, total)
+        shared = _shared_shingles(texts, words, members.agg(F.sum("size")).first()[0] or 0)
         distinct = members.where("doc_id = original").select("doc_id", "size")
         ordered = keep(_in_global_order(shared.join(distinct, "doc_id"), percent, keep))
         roots = _connect(ordered, percent, fragments, keep).toDF("original", "root")
         component = F.coalesce("root", "original", "doc_id").alias("component_id")
-        return settle(lookup(members, roots, ["original"]).select("doc_id", F.col("size").alias("n_shingles"), component))
+        grouped = lookup(members, roots, ["original"])
+        return settle(grouped.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
 def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of the documents that give their group its id, with all their columns."""
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """The rows, with all their columns, but for those whose group has another document's id."""
+    surplus = groups.where("doc_id != component_id").select("doc_id")
+    doubtful, sure = split_by_ids(documents, surplus)
+    return sure.unionByName(doubtful.join(surplus, "doc_id", "left_anti"))
 
 
 def shingle_hashes(data: bytes, words: int) -> np.ndarray:
@@ -80,6 +79,15 @@ def _size_and_digest(words: int, data: bytes) -> tuple[int, bytes]:
     return len(shingles), xxh3_128_digest(shingles)
 
 
+def _shared_shingles(texts: DataFrame, words: int, total: int) -> DataFrame:
+    """Per document, as ``keys``, those of its shingles that another has too."""
+
+    def extract(data: bytes) -> np.ndarray:
+        return shingle_hashes(data, words).view(SHINGLE)
+
+    return repeated_entries(texts, extract, SHINGLE, total, lambda found: [(found["key"],)], "keys array<bigint>")
+
+
 def _in_global_order(shared: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """Each set as the sorted ``places`` of its shingles, rare ones first.
 
@@ -89,8 +97,7 @@ def _in_global_order(shared: DataFrame, percent: int, keep: Keep) -> DataFrame:
     def enough(shingles: str) -> Column:
         return F.size(shingles).cast("long") * 100 >= percent * F.col("size")
 
-    whole = shared.groupBy("doc_id", "size").agg(F.flatten(F.collect_list("key")).alias("keys"))
-    shingles = keep(whole.where(enough("keys"))).select("doc_id", "size", F.explode("keys").alias("key"))
+    shingles = keep(shared.where(enough("keys"))).select("doc_id", "size", F.explode("keys").alias("key"))
     frequencies = shingles.groupBy("key").count().where("count > 1")
     place = F.shiftleft(F.floor(F.log2("count")), HASH_BITS) + F.shiftrightunsigned("key", 64 - HASH_BITS)
     return (
@@ -129,7 +136,7 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 
 def _postings(ordered: DataFrame, percent: int) -> DataFrame:
-    """Every ``place`` that can be the first a set shares with a partner, and the size such a partner has ``room`` for."""
+    """Every ``place`` that can be the first a set shares with a partner, and the partner size it has ``room`` for."""
     length = F.expr(f"size(places) - ({percent} * size + 99) div 100 + 1").cast("int")
     prefix = F.posexplode(F.slice("places", 1, length)).alias("skipped", "place")
     room = F.expr(f"({100 + percent}L * (shared - skipped) - {percent} * size) div {percent}")
@@ -196,7 +203,7 @@ def _chances(grouped: DataFrame) -> DataFrame:
     )
     is_open = (F.col("group") != F.col("host_group")) & (F.col("least_size") <= F.col("size"))
     return (
-        lookup(grouped, hosts, ["place"], "inner")
+        spread_join(grouped, hosts, ["place"])
         .where(is_open & _fits("least_size", "most_room"))
         .select("place", "host_group", "doc_id", "size", "room", F.col("leader.doc_id").alias("leader"))
     )
@@ -210,7 +217,7 @@ def _group_members(chances: DataFrame, grouped: DataFrame) -> DataFrame:
     hosts = _hosts(grouped).select("place", "group", "doc_id", "size", "room")
     hosts = hosts.toDF("place", "host_group", "other", "other_size", "other_room")
     return (
-        lookup(chances, hosts, ["place", "host_group"], "inner")
+        spread_join(chances, hosts, ["place", "host_group"])
         .where(_fits("other_size", "other_room") & (F.col("other_size") <= F.col("size")))
         .select("doc_id", "other")
     )

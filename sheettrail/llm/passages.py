@@ -7,7 +7,9 @@ repeat to within a phrase. An exact check of the strings around those ends settl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,13 +19,13 @@ from xxhash import xxh3_64_intdigest
 from sheettrail.llm.batches import text_bytes, with_computed
 from sheettrail.llm.phrases import PHRASE, Phrasing
 from sheettrail.llm.repeats import repeated_entries
-from sheettrail.llm.steps import Keep, one_per_id, settle, workspace
+from sheettrail.llm.steps import Keep, one_per_id, settle, split_by_ids, workspace
 from sheettrail.llm.suffix_array import longest_matches
 from sheettrail.operators.skew import lookup
 
 WINDOW = np.dtype([("key", "<i8"), ("start", "<i4")])
 SPANS = "array<struct<start: int, end: int>>"
-RUNS = "array<struct<bounds: array<int>, symbols: array<bigint>>>"
+RUN = "bounds array<int>, symbols array<bigint>"
 CUTS = "array<struct<core: bigint, first: int, last: int, settled: bigint>>"
 # The phrases by which suffixes are sorted. Where so many are shorter than a repeat, the exact check decides.
 DEPTH = 12
@@ -40,13 +42,12 @@ def remove_repeated_passages(
     text is empty. A row without an id loses nothing; rows that share one all lose the same spans.
     """
     spans = repeated_spans(documents, min_bytes=min_bytes)
-    marked = documents.drop("spans").join(spans, "doc_id", "left")
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-    # Only the texts that lose something are sent to Python.
-    touched = F.when(F.size("spans") > 0, text_bytes())
-    inputs = [touched, F.col("spans.start"), F.col("spans.end")]
+    touched, untouched = split_by_ids(documents.drop("spans", "kept"), spans)
+    nothing = F.array().cast(SPANS)
+    marked = touched.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", nothing))
+    inputs = [text_bytes(), F.col("spans.start"), F.col("spans.end")]
     cut = with_computed(marked, inputs, partial(_without, whole_characters), "kept binary")
-    return cut.withColumn("kept", F.coalesce("kept", text_bytes()))
+    return untouched.withColumns({"spans": nothing, "kept": text_bytes()}).unionByName(cut)
 
 
 def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
@@ -66,36 +67,28 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
         runs = _runs_of_repeated_phrases(texts, phrasing, keep)
         matched = runs.join(longest_matches(runs, DEPTH, keep), "string")
         inputs = [F.col(name) for name in ("bounds", "symbols", "matched")]
-        found = f"spans {SPANS}, cuts {CUTS}"
-        matches = keep(with_computed(matched, inputs, partial(_read_matches, phrasing), found).drop(*inputs))
-        inner = matches.where("size(spans) > 0").selectExpr("doc_id", "spans", "array() AS start")
-        ends = _repeats_at_ends(texts, matches, min_bytes, keep).selectExpr("doc_id", "array() AS spans", "start")
-        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "start"))
-        both = inner.union(ends).groupBy("doc_id").agg(*gathered)
-        inputs = [F.col(name) for name in ("spans.start", "spans.end", "start")]
-        return settle(with_computed(both, inputs, partial(_all_spans, min_bytes), f"spans {SPANS}").drop("start"))
+        readings = f"spans {SPANS}, cuts {CUTS}"
+        matches = keep(with_computed(matched, inputs, partial(_read_matches, phrasing), readings).drop(*inputs))
+        found = matches.select("doc_id", F.inline("spans")).union(_repeats_at_ends(texts, matches, min_bytes, keep))
+        both = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        inputs = [F.col("spans.start"), F.col("spans.end")]
+        return settle(with_computed(both, inputs, lambda *sides: (_spans(*map(np.array, sides)),), f"spans {SPANS}"))
 
 
 def _runs_of_repeated_phrases(texts: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFrame:
     """The strings to sort: ``symbols`` of consecutive phrases that all occur twice, with their byte ``bounds``."""
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    phrases = repeated_entries(texts, phrasing.phrases, PHRASE, 3 * total // phrasing.gap)
-    runs = with_computed(phrases, list(map(F.col, PHRASE.names)), partial(_runs, phrasing), f"runs {RUNS}")
+    runs = repeated_entries(texts, phrasing.phrases, PHRASE, 3 * total // phrasing.gap, partial(_runs, phrasing), RUN)
     # Numbered from a stored table, whose order is the same in a retried task.
-    return keep(keep(runs.select("doc_id", F.inline("runs"))).withColumn("string", F.monotonically_increasing_id()))
+    return keep(keep(runs).withColumn("string", F.monotonically_increasing_id()))
 
 
-def _runs(phrasing: Phrasing, keys: list[int], starts: list[int], lengths: list[int]) -> tuple[list]:
-    if sum(lengths) < phrasing.core_bytes:
-        return ([],)
-    runs = []
-    for start, length, key in sorted(zip(starts, lengths, keys)):
-        if not runs or runs[-1][0][-1] != start:
-            runs.append(([start], []))
-        bounds, symbols = runs[-1]
-        bounds.append(start + length)
-        symbols.append(key)
-    return ([(bounds, symbols) for bounds, symbols in runs if bounds[-1] - bounds[0] >= phrasing.core_bytes],)
+def _runs(phrasing: Phrasing, phrases: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    phrases = phrases.take(phrases["start"].argsort())
+    starts, ends = phrases["start"], phrases["start"] + phrases["length"]
+    for begin, stop in pairwise([0, *(np.flatnonzero(starts[1:] != ends[:-1]) + 1), len(phrases)]):
+        if ends[stop - 1] - starts[begin] >= phrasing.core_bytes:
+            yield np.append(starts[begin:stop], ends[stop - 1]), phrases["key"][begin:stop].copy()
 
 
 def _read_matches(phrasing: Phrasing, bounds: list[int], symbols: list[int], matched: list[int]) -> tuple:
@@ -125,11 +118,11 @@ def _read_matches(phrasing: Phrasing, bounds: list[int], symbols: list[int], mat
     contents = zip(hashes(np.maximum(chosen - 1, 0), string_ends), is_settled.tolist(), (last - first).tolist())
     settled = [content ^ width if is_known else None for content, is_known, width in contents]
     found = zip(hashes(chosen, core_ends[chosen]), first.tolist(), last.tolist(), settled)
-    return list(zip(starts.tolist(), ends.tolist())), list(found)
+    return _spans(starts, ends), list(found)
 
 
 def _repeats_at_ends(texts: DataFrame, matches: DataFrame, min_bytes: int, keep: Keep) -> DataFrame:
-    """The ``start`` of the repeated strings among those of open cuts and of the cuts that share a core with one.
+    """The spans of the repeated strings among those of open cuts and of the cuts that share a core with one.
 
     Settled cuts only serve as the other copy, so one of those that hold the same strings is enough.
     """
@@ -141,8 +134,14 @@ def _repeats_at_ends(texts: DataFrame, matches: DataFrame, min_bytes: int, keep:
     strings = F.sum(F.col("last") - F.col("first") + 1).alias("strings")
     ranges = keep(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"), strings))
     total = ranges.agg(F.sum("strings")).first()[0] or 0
-    checked = texts.join(ranges, "doc_id").select("doc_id", "data", "ranges.first", "ranges.last")
-    return repeated_entries(checked.sortWithinPartitions("doc_id"), partial(_windows, min_bytes), WINDOW, total)
+    concerned, _ = split_by_ids(texts, ranges)
+    checked = concerned.join(ranges, "doc_id").select("doc_id", "data", "ranges.first", "ranges.last")
+
+    def covered(strings: np.ndarray) -> list[tuple[int, int]]:
+        return _spans(strings["start"], strings["start"] + min_bytes)
+
+    in_order = checked.sortWithinPartitions("doc_id")
+    return repeated_entries(in_order, partial(_windows, min_bytes), WINDOW, total, covered, "start int, end int")
 
 
 def _windows(min_bytes: int, data: bytes, firsts: list[int], lasts: list[int]) -> np.ndarray:
@@ -156,11 +155,9 @@ def _windows(min_bytes: int, data: bytes, firsts: list[int], lasts: list[int]) -
     return windows
 
 
-def _all_spans(min_bytes: int, starts: list[int], ends: list[int], strings: list[int]) -> tuple[list]:
-    strings = np.array(strings, np.int64)
-    starts, ends = (np.array(values, np.int64) for values in (starts, ends))
-    starts, ends = _union(np.append(starts, strings), np.append(ends, strings + min_bytes))
-    return (list(zip(starts.tolist(), ends.tolist())),)
+def _spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """``_union`` as pairs."""
+    return list(zip(*(side.tolist() for side in _union(starts, ends))))
 
 
 def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +169,6 @@ def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[np.append(True, is_apart)], ends[np.append(is_apart, True)]
 
 
-def _without(whole_characters: bool, data: bytes | None, starts: list[int], ends: list[int]) -> tuple[bytes | None]:
-    if data is None:
-        return (None,)
+def _without(whole_characters: bool, data: bytes, starts: list[int], ends: list[int]) -> tuple[bytes]:
     parts = [data[begin:stop] for begin, stop in zip([0, *ends], [*starts, None])]
     return (b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts),)

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sheettrail.llm.batches import chunks, list_array, run_starts, tuples
+from sheettrail.llm.batches import chunks, run_starts, tuples
 from sheettrail.llm.steps import shuffle_partitions
 
 # The entries that a task holds at a time, when it deals them out and when it searches a shard.
@@ -31,13 +32,17 @@ BLOCK = pa.schema(
 )
 # An odd multiplier with well-mixed bits: 2 ** 64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-SQL_TYPES = {8: "bigint", 4: "int"}
 
 
 def repeated_entries(
-    documents: DataFrame, extract: Callable[..., np.ndarray], entry: np.dtype, expected: int
+    documents: DataFrame,
+    extract: Callable[..., np.ndarray],
+    entry: np.dtype,
+    expected: int,
+    report: Callable[[np.ndarray], Iterable[tuple]],
+    schema: str,
 ) -> DataFrame:
-    """Per ``doc_id`` that has any, the entries whose ``key`` occurs twice or more, as an unordered array per field.
+    """``doc_id`` with the rows of ``schema`` that ``report`` makes of a document's repeated entries, if it has any.
 
     ``documents`` has ``doc_id`` first, and ``extract`` turns the other values of a row into an array
     of type ``entry``, whose field ``key`` is a 64-bit hash. About ``expected`` entries decide the
@@ -60,8 +65,8 @@ def repeated_entries(
         return blocks.repartitionById(tasks, "shard").sortWithinPartitions("shard")
 
     repeats = delivered(delivered(documents, partial(_deal, extract)), partial(_search, entry))
-    fields = ", ".join(f"{name} array<{SQL_TYPES[entry[name].itemsize]}>" for name in entry.names)
-    return repeats.mapInArrow(partial(_gather, entry), f"doc_id bigint, {fields}")
+    struct = StructType.fromDDL(f"doc_id bigint, {schema}")
+    return repeats.mapInArrow(partial(_gather, entry, report, to_arrow_schema(struct)), struct)
 
 
 def _deal(extract: Callable, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,13 +97,16 @@ def _search(entry: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]) ->
             yield _pack(shards, owners[repeats], entries.take(repeats), is_repeated[repeats])
 
 
-def _gather(entry: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather(
+    entry: np.dtype, report: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for _, blocks in groupby(tuples(batches), itemgetter(0)):
         owners, entries, _ = _unpack(entry, blocks)
         by_owner = np.argsort(owners)
         starts = run_starts(owners[by_owner])
-        fields = {name: list_array(entries[name][by_owner], starts) for name in entry.names}
-        yield pa.record_batch({"doc_id": owners[by_owner[starts]], **fields})
+        documents = zip(owners[by_owner[starts]].tolist(), np.split(entries.take(by_owner), starts[1:]))
+        if rows := [(doc_id, *row) for doc_id, repeats in documents for row in report(repeats)]:
+            yield pa.record_batch(list(zip(*rows)), schema)
 
 
 def _pack(shards: int, owners: np.ndarray, entries: np.ndarray, is_repeated: np.ndarray) -> pa.RecordBatch:

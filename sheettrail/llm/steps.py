@@ -1,4 +1,4 @@
-"""What jobs of several steps share: tables between the steps, unique ids and bounded samples."""
+"""What jobs of several steps share: tables between the steps, unique ids, lighter joins and bounded samples."""
 
 from __future__ import annotations
 
@@ -18,6 +18,8 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# The 64-bit words of the bitmap in ``split_by_ids``. It is broadcast, and never larger than 16 bytes for each.
+BITMAP_WORDS = 2**21
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -65,6 +67,20 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     return lookup(rows, repeated, [key], "left_anti").unionByName(greatest.select("_row.*"))
 
 
+def split_by_ids(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be in ``listed``, and those whose id surely is not.
+
+    A bitmap of hashed ids tells them apart where they lie, so only the first need be shuffled for a
+    join. Beyond some hundred million listed ids the bitmap fills up, and ever more fall among the first.
+    """
+    ticket = F.xxhash64(F.col("doc_id").cast("long"))
+    word, bit = F.pmod(ticket, BITMAP_WORDS), F.shiftrightunsigned(ticket, 58).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = F.broadcast(listed.groupBy(word.alias("word")).agg(mask.alias("mask")))
+    is_marked = (word == bitmap["word"]) & (F.bit_get(bitmap["mask"], bit) == 1)
+    return documents.join(bitmap, is_marked, "left_semi"), documents.join(bitmap, is_marked, "left_anti")
+
+
 def hash_sample(
     rows: DataFrame, keys: Sequence[str], size: int, *, seed: int = 0, total: int | None = None
 ) -> DataFrame:

@@ -1,14 +1,17 @@
 """The helpers that the corpus operators share."""
 
+import pickle
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from sheettrail.llm import repeats
+from sheettrail.llm import batches, repeats
+from sheettrail.llm.phrases import Phrasing
 from sheettrail.llm.steps import STEP_SETTINGS, hash_sample, workspace
 from tests.support import bag, frame
 
@@ -32,9 +35,11 @@ def test_only_repeated_keys_come_back_over_any_number_of_hops(spark, monkeypatch
     rows = [(doc_id, [7, *random.integers(-9000, 9000, doc_id % 30).tolist()]) for doc_id in range(500)] + [(500, [])]
     counts = Counter(key for _, keys in rows for key in keys)
     documents = frame(spark, "doc_id bigint, keys array<bigint>", rows).repartition(3)
-    found = repeats.repeated_entries(documents, lambda keys: np.array(keys, "<i8").view(ENTRY), ENTRY, 10_000)
+    found = repeats.repeated_entries(
+        documents, lambda keys: np.array(keys, "<i8").view(ENTRY), ENTRY, 10_000, np.ndarray.tolist, "key bigint"
+    )
     expected = [(doc_id, key) for doc_id, keys in rows for key in keys if counts[key] > 1]
-    assert bag(found.select("doc_id", F.explode("key"))) == bag(expected)
+    assert bag(found) == bag(expected)
 
 
 def test_a_frequent_key_is_spread_over_all_shards():
@@ -47,3 +52,9 @@ def test_a_frequent_key_is_spread_over_all_shards():
 def test_a_sample_has_its_size_and_ignores_partitioning(spark):
     one, other = (bag(hash_sample(spark.range(0, 100_000, 1, parts), ["id"], 50)) for parts in (1, 7))
     assert one == other and len(one) == 50
+
+
+def test_a_shared_value_works_where_the_library_is_not_installed():
+    task = "import pickle, sys; sys.modules['sheettrail'] = None; print(pickle.load(sys.stdin.buffer).gap)"
+    sent = pickle.dumps(batches._WithItsCode(Phrasing(400)))
+    assert subprocess.check_output([sys.executable, "-c", task], input=sent).strip() == b"80"
