@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.llm.batches import matrix, run_starts, with_computed
+from sheettrail.llm.batches import matrix, run_starts, share, with_computed
 from sheettrail.llm.kmeans_tree import KMeansTree, moderated, unit_rows
 from sheettrail.llm.steps import hash_sample, settle, shuffle_partitions
 from sheettrail.llm.vectors import best_columns, block_of, count_and_width, finite_vectors, ranked
@@ -72,10 +72,10 @@ class NeighbourIndex:
         id is null or its vector is null, zero, or has a null or non-finite component. Of rows that share
         an id the greatest counts, and shorter vectors are filled up with zeros. The same holds for queries.
         """
-        vectors, context = _usable(embeddings), embeddings.sparkSession.sparkContext
+        vectors = _usable(embeddings)
         total, width = count_and_width(vectors)
         sample = matrix(hash_sample(vectors, ["vec_id"], sample_rows, total=total).toArrow()["embedding"], width)
-        tree = context.broadcast(KMeansTree.fit(unit_rows(sample), branching, leaf_rows))
+        tree = share(vectors, KMeansTree.fit(unit_rows(sample), branching, leaf_rows))
 
         def leaf_of(rows: pa.Array) -> pa.Array:
             return pa.array(tree.value.leaves_of(unit_rows(matrix(rows, width))))
@@ -84,7 +84,7 @@ class NeighbourIndex:
         counted = dict(filed.groupBy("leaf").count().collect())
         sizes = np.array([counted.get(leaf, 0) for leaf in range(tree.value.leaves)])
         first_shards, shard_counts = (sizes.cumsum() - sizes) // shard_rows, -(-sizes // shard_rows)
-        layout = context.broadcast(_Layout(tree.value, sizes, first_shards, shard_counts))
+        layout = share(vectors, _Layout(tree.value, sizes, first_shards, shard_counts))
 
         def shard_of(leaves: pa.Array, hashes: pa.Array) -> pa.Array:
             leaves, known = leaves.to_numpy(), layout.value
