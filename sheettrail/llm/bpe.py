@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail.llm.batches import text_bytes, with_computed
+from sheettrail.llm.batches import share, text_bytes, with_computed
 from sheettrail.llm.vocabulary import read_vocabulary
 
 # The pieces within which bytes are merged: contractions, words, numbers, other signs and white space.
@@ -71,7 +71,7 @@ def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     other names. A null text is empty and has no tokens, and bytes that are not UTF-8 are read as
     U+FFFD. A long text is encoded in chunks, cut only where that changes no id.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents, vocabulary)
 
     def encode(data: bytes) -> tuple[bytes, int]:
         ids = shared.value.encode(data.decode(errors="replace"))
@@ -82,9 +82,20 @@ def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 def decode_tokens(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``decoded``, the raw bytes of each row's ``token_ids``; null ids give no bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(encoded, vocabulary)
 
     def decode(ids: bytes | None) -> tuple[bytes]:
         return (shared.value.decode(np.frombuffer(ids or b"", TOKEN_ID)),)
 
     return with_computed(encoded, [F.col("token_ids")], decode, "decoded binary")
+
+
+def round_trip(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens`` within one Python worker, to verify an encoding as it is made."""
+    shared = share(documents, vocabulary)
+
+    def there_and_back(data: bytes) -> tuple[bytes, int, bytes]:
+        ids = shared.value.encode(data.decode(errors="replace"))
+        return ids.tobytes(), len(ids), shared.value.decode(ids)
+
+    return with_computed(documents, [text_bytes()], there_and_back, "token_ids binary, n_tokens bigint, decoded binary")

@@ -9,6 +9,7 @@ first ones get one more copy. The size of that sample is fixed beforehand, in wo
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,47 +26,74 @@ TILT = 0.5
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
-def plan_mix(
-    documents: DataFrame,
-    weights: Weights,
-    *,
-    budget: float = 1.0,
-    most_copies: int = 2,
-    preference: Column | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Per ``doc_id``: its ``size`` in words, ``source_size``, its source's ``target``, words ``taken`` and ``copies``.
+@dataclass(frozen=True)
+class Mix:
+    """How much of each source is wanted.
 
     ``weights`` names sources, the others weighing 0, or is a pattern that repeats over the sources in
     code point order, null last. The sources share ``budget`` times all words. A target stops at
-    ``most_copies`` times its source, and the excess is shared again. The words taken from a source
-    miss its target by at most half a document. ``preference``, from 0 to 1, makes a document likelier
-    than others of its source to get the last copy; it may use ``size`` and the documents' columns.
+    ``most_copies`` times its source, and the excess is shared again. ``preference``, from 0 to 1, makes
+    a document likelier than others of its source to get the last copy; it may use ``size`` and the
+    documents' columns. The draw depends on ``seed`` but not on partitioning.
+    """
+
+    weights: Weights
+    budget: float = 1.0
+    most_copies: int = 2
+    preference: Column | None = None
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        given = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
+        if not given or min(*given, self.budget, self.most_copies) < 0:
+            raise ValueError("There must be weights, and neither they nor budget nor most_copies may be negative")
+
 
-    The result depends on ``seed`` but not on partitioning, and ties go to the smaller id. A null text
-    has size 0, a null source is a source, and a null preference is 0. Texts are never cut. Rows without
-    an id are left out, and of rows that share one the largest counts. No rows give no rows.
+def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
+    """Per ``doc_id``: its ``size`` in words, ``source_size``, its source's ``target``, words ``taken`` and ``copies``.
+
+    The words taken from a source miss its target by at most half a document, and ties go to the smaller
+    id. A null text has size 0, a null source is a source, and a null preference is 0. Texts are never
+    cut. Rows without an id are left out, of rows that share one the largest counts, and other
+    columns are ignored. No rows give no rows.
     """
-    given = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not given or min(*given, budget, most_copies) < 0:
-        raise ValueError("There must be weights, and neither they nor budget nor most_copies may be negative")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    liking = F.lit(0.0) if preference is None else F.least(F.greatest(preference, F.lit(0.0)), F.lit(1.0))
     with workspace(documents, "mix") as keep:
-        sized = keep(documents.withColumn("size", size).select("doc_id", "size", "source", liking.alias("liking")))
-        sized = one_per_id(sized, "doc_id")
-        sources = keep(_with_targets(_weighted_sources(sized, weights, keep), budget, most_copies))
-        ranked = _ranked(lookup(sized, broadcast_if_small(sources), ["source"], "inner", nulls_match=True), seed)
-        copies = (F.col("whole") + F.col("is_drawn").cast("int")).cast("int")
-        taken = (copies * F.col("size")).alias("taken")
-        return settle(_drawn(ranked).select("doc_id", "size", "source_size", "target", taken, copies.alias("copies")))
+        sized = one_per_id(keep(_sized(documents, mix).drop("row")), "doc_id")
+        decided = _with_copies(sized, keep(_quotas(sized, mix, keep)), mix)
+        return settle(decided.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies"))
+
+
+def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
+    """Each row with an id as often as ``plan_mix`` takes it, with all its columns.
+
+    Where each source's draw ends is worked out first, so that the texts themselves are not shuffled.
+    """
+    rows = _sized(documents, mix).where(F.isnotnull("doc_id"))
+    with workspace(documents, "mix") as keep:
+        quotas = settle(_quotas(one_per_id(keep(rows.drop("row")), "doc_id"), mix, keep))
+    return _with_copies(rows, quotas, mix).select(F.inline(F.array_repeat("row", F.col("copies"))))
+
+
+def _sized(documents: DataFrame, mix: Mix) -> DataFrame:
+    """What the draw goes by, beside the whole ``row``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    liking = F.lit(0.0) if mix.preference is None else F.least(F.greatest(mix.preference, F.lit(0.0)), F.lit(1.0))
+    unused_name = "_" * max(map(len, documents.columns)) + "row"
+    sized = documents.withColumn(unused_name, F.struct("*")).withColumn("size", size)
+    return sized.select("doc_id", "size", "source", liking.alias("liking"), F.col(unused_name).alias("row"))
+
+
+def _quotas(sized: DataFrame, mix: Mix, keep: Keep) -> DataFrame:
+    """Each source with its ``target`` and the rank and id of the ``last_drawn`` document, if any."""
+    sources = keep(_with_targets(_weighted_sources(sized, mix.weights, keep), mix.budget, mix.most_copies))
+    drawn = _drawn(_ranked(sized, sources, mix.seed)).groupBy("source")
+    ends = drawn.agg(F.max(F.struct("rank", "doc_id")).alias("last_drawn"))
+    return lookup(sources, ends, ["source"], nulls_match=True)
 
 
-def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row as often as ``plan`` takes its ``doc_id``, with all its columns."""
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    taken = rows.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
+def _with_copies(sized: DataFrame, quotas: DataFrame, mix: Mix) -> DataFrame:
+    is_drawn = F.coalesce(F.struct("rank", "doc_id") <= F.col("last_drawn"), F.lit(False))
+    return _ranked(sized, quotas, mix.seed).withColumn("copies", (F.col("whole") + is_drawn.cast("int")).cast("int"))
 
 
 def _weighted_sources(sized: DataFrame, weights: Weights, keep: Keep) -> DataFrame:
@@ -96,7 +124,7 @@ def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFr
         level, full_before = max(level, (budget * total - most_copies * full_size) / open_weight), full
 
 
-def _ranked(documents: DataFrame, seed: int) -> DataFrame:
+def _ranked(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add the certain ``whole`` copies, the ``remainder`` of the target, the Pareto ``rank`` and its ``band``.
 
     Bands cut a source's order into about the square root of its documents, so none of them is large.
@@ -114,15 +142,16 @@ def _ranked(documents: DataFrame, seed: int) -> DataFrame:
     rank = F.coalesce(F.try_divide(odds(uniform), odds(inclusion)), odds(uniform))
     evened = F.col("rank") * F.when(share > 0, odds(share)).otherwise(1.0)
     remainder = F.col("target") - whole * F.col("source_size")
+    documents = lookup(sized, broadcast_if_small(sources), ["source"], "inner", nulls_match=True)
     ranked = documents.withColumns({"whole": whole, "remainder": remainder, "rank": rank})
     return ranked.withColumn("band", F.floor(F.sqrt("documents") * (1 - 1 / (1 + evened))))
 
 
 def _drawn(ranked: DataFrame) -> DataFrame:
-    """Add ``is_drawn``: whether the middle of a document lies within the remainder, in its source's order."""
+    """The documents whose middle lies within the remainder, in their source's order."""
     earlier_bands = F.sum("words").over(Window.partitionBy("source").orderBy("band")) - F.col("words")
     bands = ranked.groupBy("source", "band").agg(F.sum("size").alias("words")).withColumn("before", earlier_bands)
     in_band = F.sum("size").over(Window.partitionBy("source", "band").orderBy("rank", "doc_id"))
     middle = F.col("before") + in_band - F.col("size") / 2
     placed = lookup(ranked, bands, ["source", "band"], "inner", nulls_match=True)
-    return placed.withColumn("is_drawn", middle < F.col("remainder"))
+    return placed.withColumn("is_drawn", middle < F.col("remainder")).where("is_drawn")

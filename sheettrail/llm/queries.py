@@ -39,8 +39,8 @@ def exact_top_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded bytes."""
     vocabulary = bpe.ByteBpe(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select("doc_id", "n_tokens", *token_digests())
+    encoded = bpe.round_trip(read_table(spark, folder, "documents"), vocabulary)
+    return encoded.select("doc_id", "n_tokens", *token_digests())
 
 
 def token_file_offsets(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes each document, with its source's size and target."""
-    return mix_plan(read_table(spark, folder, "documents"))
+    return mixing.plan_mix(read_table(spark, folder, "documents"), training_mix())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +108,10 @@ def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.score_quality(documents, quality.fit_quality_rules(documents, labels.where(~is_held_out())))
 
 
-def mix_plan(documents: DataFrame) -> DataFrame:
+def training_mix() -> mixing.Mix:
     """A mix of 150% of all words, with at most two copies of a document, that prefers full documents to stubs."""
     fullness = F.col("size") / (F.col("size") + STUB_WORDS)
-    return mixing.plan_mix(documents, SOURCE_WEIGHTS, budget=1.5, most_copies=2, preference=fullness)
+    return mixing.Mix(SOURCE_WEIGHTS, budget=1.5, most_copies=2, preference=fullness)
 
 
 def token_digests() -> list[Column]:

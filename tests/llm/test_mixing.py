@@ -52,10 +52,10 @@ def test_odd_rows_and_a_hot_source_in_any_partitioning(spark):
     texts = [*ODD_TEXTS, prose(30_000, 0), *(prose(chooser.randint(1, 90), seed % 50) for seed in range(2000))]
     rows = [*((doc_id, text, chooser.choice(sources)) for doc_id, text in enumerate(texts)), (-1, None, "wordless")]
     documents = with_clashes(frame(spark, SOURCED, rows), "size", "target", "copies", "liking", "row")
-    plan = queries.mix_plan(documents)
+    plan = mixing.plan_mix(documents, queries.training_mix())
     assert_mixed(plan, rows)
-    assert bag(queries.mix_plan(documents.repartition(7))) == bag(plan)
-    mixed = mixing.apply_mix(documents, plan)
+    assert bag(mixing.plan_mix(documents.repartition(7), queries.training_mix())) == bag(plan)
+    mixed = mixing.mix_documents(documents, queries.training_mix())
     assert mixed.columns == documents.columns
     assert bag(mixed, "doc_id") == {(row.doc_id,): row.copies for row in plan.collect() if row.copies}
 
@@ -63,7 +63,7 @@ def test_odd_rows_and_a_hot_source_in_any_partitioning(spark):
 def test_preferred_documents_are_drawn_as_often_as_their_chance_says(spark):
     columns = "id AS doc_id", "'one word' AS text", "IF(id < 30000, 'a', 'b') AS source"
     documents = spark.range(40_000).selectExpr(*columns)
-    plan = mixing.plan_mix(documents, {"a": 1}, budget=0.375, preference=F.col("doc_id") % 2)
+    plan = mixing.plan_mix(documents, mixing.Mix({"a": 1}, budget=0.375, preference=F.col("doc_id") % 2))
     drawn = np.array([doc_id for (doc_id,) in plan.where("copies = 1").select("doc_id").collect()])
     assert len(drawn) == 15_000 and drawn.max() < 30_000
     assert np.mean(drawn % 2) == pytest.approx(0.5 + mixing.TILT / 8, abs=0.012)
@@ -71,8 +71,8 @@ def test_preferred_documents_are_drawn_as_often_as_their_chance_says(spark):
 
 def test_null_and_repeated_ids(spark):
     documents = frame(spark, SOURCED, [(None, "a", "s"), (1, "a b", "s"), (1, "a b", "s"), (1, "a", "s")])
-    assert bag(mixing.plan_mix(documents, [1], budget=5.0)) == bag([(1, 2, 2, 4.0, 4, 2)])
+    assert bag(mixing.plan_mix(documents, mixing.Mix([1], budget=5.0))) == bag([(1, 2, 2, 4.0, 4, 2)])
 
 
 def test_no_documents(spark):
-    assert queries.mix_plan(frame(spark, SOURCED, [])).count() == 0
+    assert mixing.plan_mix(frame(spark, SOURCED, []), queries.training_mix()).count() == 0
