@@ -16,6 +16,8 @@ from sheettrail.llm.steps import one_per_id, settle, workspace
 from sheettrail.llm.vocabulary import vocabulary_file
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Fifty short words, so that repeated passages of more than fifty words are cut even where words are short.
+PASSAGE_BYTES = 250
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts and count the characters anew. A document that loses everything goes."""
-    cut = passages.remove_repeated_passages(one_per_id(docs.select(*COLUMNS), "doc_id"), whole_characters=True)
+    docs = one_per_id(docs.select(*COLUMNS), "doc_id")
+    cut = passages.remove_repeated_passages(docs, min_bytes=PASSAGE_BYTES, whole_characters=True)
     is_touched, rest = F.size("spans") > 0, F.col("kept").cast("string")
     changed = {"text": rest, "n_chars": F.length(rest)}
     updated = cut.withColumns({name: F.when(is_touched, new).otherwise(F.col(name)) for name, new in changed.items()})
@@ -42,13 +45,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows, from none to two, as the mix takes copies of it."""
     docs = one_per_id(docs.select(*COLUMNS), "doc_id")
-    return mixing.apply_mix(docs, queries.mix_plan(docs))
+    return mixing.mix_documents(docs, queries.training_mix())
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, copies included, its ``token_ids``, with digests of them and of the bytes that they decode to."""
     vocabulary = bpe.ByteBpe(vocabulary_file(queries.BYTE_RANKS))
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs.select(*COLUMNS), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select(*COLUMNS), vocabulary)
     return decoded.select("doc_id", "n_tokens", *queries.token_digests(), "lang", "source", "token_ids")
 
 
