@@ -11,19 +11,20 @@ from __future__ import annotations
 import struct
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sheettrail.llm.batches import SLICE_BYTES, chunks, text_bytes, tuples
+from sheettrail.llm.batches import SLICE_BYTES, chunks, share, text_bytes, tuples
 from sheettrail.llm.elias_fano import EliasFano
 from sheettrail.llm.steps import one_per_id, shuffle_partitions, workspace
 from sheettrail.llm.vocabulary import read_vocabulary
@@ -34,7 +35,10 @@ MAGIC = b"TOKEF1"
 HEADER = "<6sHqII"
 HEADER_BYTES = struct.calcsize(HEADER)
 SHARDS = "part bigint, file string, first_doc_id bigint, last_doc_id bigint, n_tokens bigint, crc32 bigint"
-REMEMBERED_WORDS = 800_000
+# The text that is split into words at a time, and the words and ids that a worker remembers.
+BATCH_BYTES = 6 * 2**20
+REMEMBERED_BYTES = 64 * 2**20
+WORDS_PER_CALL = 256
 
 
 class TokenEncoder:
@@ -50,35 +54,43 @@ class TokenEncoder:
         self.id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
         self._by_word = by_word
-        self._words: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         self._tokenizer: Tokenizer | None = None
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole UTF-8 text, without the tokenizer's own special tokens, padding or truncation."""
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each whole UTF-8 text, without the tokenizer's own special tokens, padding or truncation."""
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        encode = self._encode_words if self._by_word else self._encode_whole
-        return encode(text) + self._end
+        encoded = self._encode_by_word(texts) if self._by_word else map(self._encode_whole, texts)
+        return [ids + self._end for ids in encoded]
 
     def _encode_whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, self.id_type).tobytes()
 
-    def _encode_words(self, text: bytes) -> bytes:
-        if len(self._words) > REMEMBERED_WORDS:
-            # Frequent words were met early, so the later half goes.
-            for _ in range(len(self._words) - REMEMBERED_WORDS // 2):
-                self._words.popitem()
-        words = text.split()
-        if new := list(set(words).difference(self._words)):
-            spelled = [word.decode(errors="replace") for word in new]
+    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        met = self._known.filter(pc.is_in(self._known["word"], words.dictionary))
+        new = self._encode_words(words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, met["word"]))))
+        # Frequent words were met early, so a full memory gives up its later half.
+        kept = self._known.num_rows // 2 if self._known.nbytes > REMEMBERED_BYTES else None
+        self._known = pa.concat_tables([self._known.slice(0, kept), new])
+        both = pa.concat_tables([met, new])
+        ids = both["ids"].combine_chunks().take(pc.index_in(words.dictionary, both["word"])).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        packed = []
+        for start in range(0, len(words), WORDS_PER_CALL):
+            spelled = [word.decode(errors="replace") for word in words.slice(start, WORDS_PER_CALL).to_pylist()]
             encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, self.id_type).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * self.id_type.itemsize).tolist()
-            self._words.update(zip(new, [ids[start:end] for start, end in zip(bounds, bounds[1:])]))
-        return b"".join(map(self._words.__getitem__, words))
+            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(spelled) + 1)) * self.id_type.itemsize).tolist()
+            packed += [ids[begin:end] for begin, end in zip(bounds, bounds[1:])]
+        return pa.table([words, packed], schema=self._known.schema)
 
 
 class TokenShard:
@@ -123,7 +135,7 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TokenEncoder,
     files.make_folder(f"{folder}/shards")
     texts = one_per_id(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("data")), "doc_id")
     ordered = texts.repartitionByRange(shuffle_partitions(texts), "doc_id").sortWithinPartitions("doc_id")
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(documents, encoder)
     with workspace(documents, "token-shards") as keep:
         write = partial(_write_shards, shared, files.absolute(f"{folder}/shards"), shard_tokens)
         shards = keep(ordered.mapInArrow(write, SHARDS))
@@ -158,7 +170,8 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     encoder, (storage, path), part = shared.value, _storage(folder), None
     width = encoder.id_type.itemsize
-    encoded = ((doc_id, encoder.encode(text)) for doc_id, text in tuples(batches))
+    gathered = (zip(*rows) for rows in chunks(tuples(batches), lambda row: len(row[1]) + 64, BATCH_BYTES))
+    encoded = (row for doc_ids, texts in gathered for row in zip(doc_ids, encoder.encode(texts)))
     for shard in chunks(encoded, lambda document: len(document[1]), shard_tokens * width):
         doc_ids, tokens = zip(*shard)
         part = doc_ids[0] if part is None else part
