@@ -3,6 +3,7 @@
 The tree is fitted on a bounded sample and broadcast. Every row is filed under its leaf, and
 neighbouring leaves are packed into shards of bounded size, a crowded leaf into several. A query
 travels only to the shards of the leaves that it visits, and is compared only with those leaves' rows.
+A shard travels once per block of its own visitors: never if it has none, and to many tasks if it is hot.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheettrail.llm.batches import matrix, run_starts, share, with_computed
 from sheettrail.llm.kmeans_tree import KMeansTree, moderated, unit_rows
-from sheettrail.llm.steps import hash_sample, settle, shuffle_partitions
+from sheettrail.llm.steps import Keep, hash_sample, settle, shuffle_partitions, workspace
 from sheettrail.llm.vectors import best_columns, block_of, count_and_width, finite_vectors, ranked
+from sheettrail.operators.skew import broadcast_if_small, lookup
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+STOPS = "stops array<struct<shard: int, leaves: array<int>>>"
+TILE = ("shard", "block")
 QUERY_BLOCK_ROWS = 8192
 QUERIES_AT_ONCE = 512
 WIDENING = 1.05
@@ -99,21 +104,19 @@ class NeighbourIndex:
         is exact. The score is the cosine of the original vectors, and ties go to the smaller id. A query
         with fewer than ``k`` candidates gets them all, and an empty input gives no rows.
         """
-        asked, layout, tile = _usable(queries).toDF("query_id", "embedding"), self.layout.value, ["shard", "block"]
-        n_asked, query_width = count_and_width(asked)
-        blocks, width = max(ceil(n_asked / QUERY_BLOCK_ROWS), 1), max(self.width, query_width)
-        route = partial(_route, self.layout, self.width, k, visits or layout.tree.leaves)
-        routed = with_computed(asked, [asked.embedding], route, "stops array<struct<shard: int, leaves: array<int>>>")
-        routed = routed.select("query_id", "embedding", block_of("query_id", blocks).alias("block"), F.inline("stops"))
-        rows = self.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        shards = int((layout.first_shards + layout.shard_counts).max())
-        tasks = min(max(shards * blocks, 1), shuffle_partitions(rows))
-        left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (routed, rows))
-
-        def search_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_nearest_in_shard(k, width, visitors, shard) if shard.num_rows else [], FOUND)
-
-        return ranked(left.cogroup(right).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double"), k)
+        asked = _usable(queries).toDF("query_id", "embedding")
+        route = partial(_route, self.layout, self.width, k, visits or self.layout.value.tree.leaves)
+        with workspace(queries, "search") as keep:
+            routed = keep(with_computed(asked, [asked.embedding], route, STOPS))
+            width = max(self.width, count_and_width(routed)[1])
+
+            def search_shard(visitors: pa.Table, shard: pa.Table) -> pa.Table:
+                found = _nearest_in_shard(k, width, visitors, shard) if shard.num_rows else []
+                return pa.Table.from_batches(found, FOUND)
+
+            visitors = routed.select("query_id", "embedding", F.inline("stops"))
+            left, right = (side.groupBy(*TILE) for side in _in_tiles(visitors, self.rows, keep))
+            return settle(ranked(left.cogroup(right).applyInArrow(search_shard, from_arrow_schema(FOUND)), k))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, *, trial_queries: int = 256) -> Calibration:
         """Widen the visits until at most ``trial_queries``, drawn by hash, find ``recall`` of their true neighbours.
@@ -164,6 +167,19 @@ def _route(shared: Broadcast, width: int, k: int, visits: int, embedding: list[f
     return (list(stops.items()),)
 
 
+def _in_tiles(visitors: DataFrame, rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each shard's visitors dealt into blocks, and its rows once per ``block``, both partitioned alike."""
+    blocks = keep(visitors.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_BLOCK_ROWS).cast("int").alias("blocks")))
+    shards, tiles = blocks.agg(F.count("*"), F.sum("blocks")).first()
+    blocks, tasks = broadcast_if_small(blocks, shards), min(tiles or 1, shuffle_partitions(rows))
+
+    def placed(side: DataFrame, block: Column) -> DataFrame:
+        return lookup(side, blocks, ["shard"]).withColumn("block", block).drop("blocks").repartition(tasks, *TILE)
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return placed(visitors, block_of("query_id", F.col("blocks"))), placed(rows, every_block)
+
+
 def _nearest_in_shard(k: int, width: int, visitors: pa.Table, shard: pa.Table) -> Iterator[pa.RecordBatch]:
     shard = shard.sort_by("vec_id")
     vec_ids, vectors = shard["vec_id"].to_numpy(), moderated(matrix(shard["embedding"], width))

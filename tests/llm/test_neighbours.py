@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from sheettrail.llm import queries
+from sheettrail.llm import neighbours, queries
 from sheettrail.llm.kmeans_tree import KMeansTree, unit_rows
 from sheettrail.llm.neighbours import NeighbourIndex, nearest_neighbours
+from sheettrail.llm.steps import settle
 from tests.llm.support import embeddings_of, sample_rows, with_clashes
 from tests.support import bag, sample_folder
 
@@ -60,6 +61,24 @@ def test_a_crowded_leaf_is_split_and_ties_go_to_smaller_ids(spark):
     assert index.search(embeddings.where("vec_id < 40"), 60, 1).count() == 40 * 60
 
 
+def test_a_shard_is_repeated_only_for_its_own_visitors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 100)
+    visitors = spark.range(1050).selectExpr("id AS query_id", "IF(id < 1000, 0, 1) AS shard")
+    rows = spark.range(3).selectExpr("id AS vec_id", "int(id) AS shard")
+    dealt, repeated = neighbours._in_tiles(visitors, rows, settle)
+    assert bag(repeated, "shard") == {(0,): 10, (1,): 1}
+    tiles = bag(dealt, *neighbours.TILE)
+    assert tiles.keys() == bag(repeated, *neighbours.TILE).keys() and max(tiles.values()) < 150
+
+
+def test_many_blocks_of_visitors_find_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 7)
+    rows = list(enumerate(clustered(400).tolist()))
+    embeddings = embeddings_of(spark, rows)
+    found = NeighbourIndex.build(embeddings, shard_rows=100).search(embeddings.where("vec_id < 40"), 5, None)
+    assert bag(found) == bag(brute_force(rows, range(40), 5))
+
+
 def test_a_visit_starts_at_the_own_leaf_and_reaches_all():
     vectors = unit_rows(clustered(500))
     tree = KMeansTree.fit(vectors, 4, 10)
