@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word n-grams by vertical partitioning, reduced to groups of near duplicates.
+"""An exact Jaccard self-join of word n-grams by vertical partitioning, as links or as groups of near duplicates.
 
 After Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics"
 (2017): all n-grams get one order, pivots cut that order into fragments, the overlap of two
@@ -10,6 +10,7 @@ Detection" (2008), which lose no link.
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,18 @@ SHINGLE = np.dtype([("key", "<i8")])
 HASH_BITS = 57
 
 
+class Joined(NamedTuple):
+    """A self-join in which the smallest id of each set of shingles stands for all copies of that set.
+
+    ``members`` has per ``doc_id`` its ``n_shingles``, that ``original``, and as ``n_links`` the number of
+    documents that it links with, copies included. ``links`` has each linked pair of originals once,
+    ``doc_id`` before ``other``, with their ``overlap`` in shingles and their ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_groups(
     documents: DataFrame, *, words: int = 5, percent: int = 75, fragments: int = 8
 ) -> DataFrame:
@@ -38,23 +51,31 @@ def near_duplicate_groups(
     shingles and no links. Rows without an id are left out, rows that share one count once, with the
     greatest text, and other columns are ignored. Texts may have any length; no rows give no rows.
     """
-    if not 0 < percent <= 100 or min(words, fragments) < 1:
-        raise ValueError("percent must be from 1 to 100, and words and fragments positive")
-    texts = one_per_id(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("data")), "doc_id")
     with workspace(documents, "jaccard") as keep:
-        summary = partial(_size_and_digest, words)
-        sets = keep(with_computed(texts, [F.col("data")], summary, "size bigint, digest binary").drop("data"))
-        originals = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("original"))
-        members = keep(lookup(sets, originals, ["digest"]).drop("digest"))
-        shared = _shared_shingles(texts, words, members.agg(F.sum("size")).first()[0] or 0)
-        distinct = members.where("doc_id = original").select("doc_id", "size")
-        ordered = keep(_in_global_order(shared.join(distinct, "doc_id"), percent, keep))
-        roots = _connect(ordered, percent, fragments, keep).toDF("original", "root")
+        members, segments, postings = _indexed(documents, words, percent, fragments, keep)
+        roots = _connect(segments, postings, percent, keep).toDF("original", "root")
         component = F.coalesce("root", "original", "doc_id").alias("component_id")
         grouped = lookup(members, roots, ["original"])
         return settle(grouped.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
+def jaccard_join(documents: DataFrame, *, words: int = 5, percent: int = 75, fragments: int = 8) -> Joined:
+    """Every link with its similarity, by the rules of ``near_duplicate_groups``, also for odd rows.
+
+    A text without shingles is its own original. Exact copies cost one row each, but a crowd of
+    different near copies has quadratically many links; ``near_duplicate_groups`` does without them.
+    """
+    with workspace(documents, "jaccard") as keep:
+        members, segments, postings = _indexed(documents, words, percent, fragments, keep)
+        hosts = _hosts(postings).toDF("place", "other", "other_size", "other_room")
+        is_smaller = F.struct("other_size", "other") < F.struct("size", "doc_id")
+        met = spread_join(postings, hosts, ["place"]).where(is_smaller & _fits("other_size", "other_room"))
+        linked = _overlaps(met.select("doc_id", "other").distinct(), segments, percent)
+        ends = "least(doc_id, other) AS doc_id", "greatest(doc_id, other) AS other"
+        links = settle(linked.selectExpr(*ends, "overlap", "overlap / (size + other_size - overlap) AS jaccard"))
+        return Joined(settle(_with_link_counts(members, links)), links)
+
+
 def keep_one_per_group(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows, with all their columns, but for those whose group has another document's id."""
     surplus = groups.where("doc_id != component_id").select("doc_id")
@@ -74,6 +95,33 @@ def shingle_hashes(data: bytes, words: int) -> np.ndarray:
     return shingles[run_starts(shingles)]
 
 
+def _indexed(
+    documents: DataFrame, words: int, percent: int, fragments: int, keep: Keep
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``size`` and ``original``, and the segments and postings of the originals that may have links."""
+    if not 0 < percent <= 100 or min(words, fragments) < 1:
+        raise ValueError("percent must be from 1 to 100, and words and fragments positive")
+    texts = one_per_id(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("data")), "doc_id")
+    summary = partial(_size_and_digest, words)
+    sets = keep(with_computed(texts, [F.col("data")], summary, "size bigint, digest binary").drop("data"))
+    originals = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("original"))
+    members = keep(lookup(sets, originals, ["digest"]).drop("digest"))
+    shared = _shared_shingles(texts, words, members.agg(F.sum("size")).first()[0] or 0)
+    distinct = members.where("doc_id = original").select("doc_id", "size")
+    ordered = keep(_in_global_order(shared.join(distinct, "doc_id"), percent, keep))
+    return members, keep(_segments(ordered, fragments)), _postings(ordered, percent)
+
+
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """A document links with the other copies of its own set and with all copies of the sets linked to that."""
+    members = members.selectExpr("doc_id", "size AS n_shingles", "coalesce(original, doc_id) AS original")
+    copies = members.groupBy("original").count()
+    both_ways = links.select("doc_id", "other").union(links.select("other", "doc_id")).toDF("original", "other")
+    partners = lookup(both_ways, copies.toDF("other", "count"), ["other"], "inner").drop("other")
+    counts = copies.union(partners).groupBy("original").agg((F.sum("count") - 1).alias("n_links"))
+    return lookup(members, counts, ["original"], "inner")
+
+
 def _size_and_digest(words: int, data: bytes) -> tuple[int, bytes]:
     shingles = shingle_hashes(data, words)
     return len(shingles), xxh3_128_digest(shingles)
@@ -122,8 +170,8 @@ def _segments(ordered: DataFrame, fragments: int) -> DataFrame:
     return ordered.select("doc_id", "size", cut).where(F.size("segment") > 0)
 
 
-def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``doc_id`` and ``other`` whose partial overlaps add up to a link."""
+def _overlaps(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``doc_id`` and ``other`` whose partial overlaps add up to a link, with that sum and their sizes."""
     others = segments.toDF("other", "other_size", "fragment", "other_segment")
     both = lookup(lookup(pairs, segments, ["doc_id"], "inner"), others, ["other", "fragment"], "inner")
     overlap = F.col("overlap")
@@ -131,10 +179,13 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         both.groupBy("doc_id", "other", "size", "other_size")
         .agg(F.sum(F.size(F.array_intersect("segment", "other_segment"))).alias("overlap"))
         .where(100 * overlap >= percent * (F.col("size") + F.col("other_size") - overlap))
-        .select("doc_id", "other")
     )
 
 
+def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    return _overlaps(pairs, segments, percent).select("doc_id", "other")
+
+
 def _postings(ordered: DataFrame, percent: int) -> DataFrame:
     """Every ``place`` that can be the first a set shares with a partner, and the partner size it has ``room`` for."""
     length = F.expr(f"size(places) - ({percent} * size + 99) div 100 + 1").cast("int")
@@ -144,14 +195,13 @@ def _postings(ordered: DataFrame, percent: int) -> DataFrame:
     return postings.select("place", "doc_id", "size", room.alias("room"))
 
 
-def _connect(ordered: DataFrame, percent: int, fragments: int, keep: Keep) -> DataFrame:
+def _connect(segments: DataFrame, postings: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """The ``root`` of every linked ``node`` but the smallest of its group.
 
     Sets that are connected already need no comparison, so pairs are tried in three widening
     passes. The first two tie a crowd of near copies together with about one pair per member. The
     last tries every pair that the bounds allow between different groups, which makes the result exact.
     """
-    segments, postings = keep(_segments(ordered, fragments)), _postings(ordered, percent)
     tried = keep(_likeliest_partners(postings))
     roots = connected_components(_links(tried, segments, percent).toDF("a", "b"))
     for partners in (_group_leaders, _group_members):

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,18 +11,27 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, prose, sample_
 from tests.support import bag, frame, sample_folder
 
 
-def all_pairs(texts: dict, words: int = 5, percent: int = 75):
+def shingle_sets(texts: dict, words: int) -> dict:
     def shingles(text):
         found = (text or "").encode().lower().split()
         return {tuple(found[at : at + words]) for at in range(max(len(found) - words + 1, 1))} if found else set()
 
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    groups = {doc_id: {doc_id} for doc_id in texts}
-    for one, other in combinations(texts, 2):
+    return {doc_id: shingles(text) for doc_id, text in texts.items()}
+
+
+def links_of(sets: dict, percent: int):
+    for one, other in combinations(sorted(sets), 2):
         common = len(sets[one] & sets[other])
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
-            joined = groups[one] | groups[other]
-            groups.update(dict.fromkeys(joined, joined))
+        union = len(sets[one]) + len(sets[other]) - common
+        if common and 100 * common >= percent * union:
+            yield one, other, common, common / union
+
+
+def all_pairs(texts: dict, words: int = 5, percent: int = 75):
+    sets, groups = shingle_sets(texts, words), {doc_id: {doc_id} for doc_id in texts}
+    for one, other, *_ in links_of(sets, percent):
+        joined = groups[one] | groups[other]
+        groups.update(dict.fromkeys(joined, joined))
     return bag((doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in texts)
 
 
@@ -65,6 +75,22 @@ def test_crowds_of_copies_and_shared_passages_are_not_paired_up(spark, monkeypat
     assert sum(compared) < 2 * len(texts)
 
 
+@pytest.mark.parametrize("words, percent", [(1, 60), (5, 75)])
+def test_the_join_returns_every_link_between_different_sets(spark, words, percent):
+    chooser, original = random.Random(words), prose(120, 5)
+    texts = [" ".join(chooser.sample("abcdefghijklmno", chooser.randint(3, 10))) for _ in range(150)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, *(edited(original, seed % 5, seed % 30) for seed in range(60))]
+    sets = shingle_sets(dict(enumerate(texts)), words)
+    links = list(links_of(sets, percent))
+    first = {one: next(other for other in sets if sets[other] == sets[one]) if sets[one] else one for one in sets}
+    degrees = Counter(doc_id for link in links for doc_id in link[:2])
+
+    documents = with_clashes(documents_of(spark, texts), "other", "overlap", "original")
+    joined = jaccard.jaccard_join(documents, words=words, percent=percent)
+    assert bag(joined.links) == bag(link for link in links if all(first[end] == end for end in link[:2]))
+    assert bag(joined.members) == bag((one, len(sets[one]), first[one], degrees[one]) for one in sets)
+
+
 def test_null_and_repeated_ids(spark):
     rows = frame(spark, DOCUMENTS, [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A"), (2, "a b")])
     assert bag(jaccard.near_duplicate_groups(rows)) == bag([(1, 1, 1), (2, 1, 1)])
@@ -72,3 +98,4 @@ def test_null_and_repeated_ids(spark):
 
 def test_no_documents(spark):
     assert jaccard.near_duplicate_groups(documents_of(spark, [])).count() == 0
+    assert all(part.isEmpty() for part in jaccard.jaccard_join(documents_of(spark, [])))
