@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheettrail.frames import empty_frame
 from sheettrail.operators.skew import Transform
 from sheettrail.sources.appending import append_batch
-from sheettrail.sources.store import Draft, Store
+from sheettrail.sources.store import Draft, Store, Table
 
 BATCH_BYTES = 512 * 2**30
+# The most recent rows whose keys are broadcast, as a 64-bit hash each, when a merged table is read.
+RECENT_ROWS = 2**21
 
 
 def arriving(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -64,12 +67,14 @@ def run_stream(
 class MergedTable:
     """A keyed table that takes upserts at the cost of the batch, not of the table.
 
-    ``summarize`` turns input rows into table rows. ``combine`` folds table rows that belong together
-    and must give the same result in any order and grouping, which is why late rows do no harm.
-    A batch's summary is stored as a part of its own and folded in when the table is read.
+    ``summarize`` turns input rows into table rows. ``combine`` folds table rows that belong together,
+    which always share their ``keys``. It must give the same result in any order and grouping, which
+    is why late rows do no harm. A batch's summary is stored as a part of its own and folded in when
+    the table is read.
     """
 
     name: str
+    keys: Sequence[str]
     source_schema: str
     summarize: Transform
     combine: Transform
@@ -83,9 +88,21 @@ class MergedTable:
         return run_stream(source, store, self.name, self.upsert, every=every)
 
     def read(self, store: Store) -> DataFrame:
-        """The table, with all batches so far folded in."""
+        """The table, with all batches so far folded in.
+
+        Each part is folded already, so only keys that occur outside the largest one need a shuffle.
+        If there are too many of those to broadcast, all rows are folded.
+        """
         table = store.begin().table(self.name)
         if table is None:
             return self.summarize(empty_frame(store.spark, self.source_schema))
-        rows = table.read(store.spark)
-        return self.combine(rows) if len(table.parts) > 1 else rows
+        if len(table.parts) <= 1:
+            return table.read(store.spark)
+        *others, largest = sorted(table.parts, key=lambda part: part.rows)
+        if sum(part.rows for part in others) > RECENT_ROWS:
+            return self.combine(table.read(store.spark))
+        bulk, recent = (Table(table.schema).plus(*parts).read(store.spark) for parts in ([largest], others))
+        key = F.xxhash64(*self.keys)
+        recent_keys = F.broadcast(recent.select(key.alias("recent_key")))
+        settled, touched = (bulk.join(recent_keys, key == F.col("recent_key"), how) for how in ("anti", "semi"))
+        return self.combine(touched.union(recent)).unionByName(settled)

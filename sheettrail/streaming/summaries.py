@@ -21,10 +21,11 @@ from sheettrail.streaming.runner import MergedTable
 
 def daily_counts() -> MergedTable:
     """The number of log rows per day, entity and kind, with how many of them lack a real uuid."""
+    keys = ("day", "entity", "kind")
 
     def combine(counts: DataFrame) -> DataFrame:
         folds = {"change_count": F.sum, "blank_key_count": F.sum, "last_changed_at": F.max}
-        return counts.groupBy("day", "entity", "kind").agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        return counts.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
     def summarize(log: DataFrame) -> DataFrame:
         return log.groupBy(day().alias("day"), "entity", kind().alias("kind")).agg(
@@ -33,7 +34,7 @@ def daily_counts() -> MergedTable:
             F.max("changed_at").alias("last_changed_at"),
         )
 
-    return MergedTable("daily_counts", schemas.LOG, summarize, combine)
+    return MergedTable("daily_counts", keys, schemas.LOG, summarize, combine)
 
 
 def latest_cells() -> MergedTable:
@@ -48,7 +49,7 @@ def latest_cells() -> MergedTable:
         edits = log.where(has_uuid() & is_edit()).withColumn("change_count", F.lit(1))
         return combine(edits.withColumnsRenamed({"new_value": "value", "changed_at": "last_changed_at"}))
 
-    return MergedTable("latest_cells", schemas.LOG, summarize, combine)
+    return MergedTable("latest_cells", BY_CELL, schemas.LOG, summarize, combine)
 
 
 def key_registry() -> MergedTable:
@@ -62,7 +63,7 @@ def key_registry() -> MergedTable:
         keys = archive.where(has_uuid()).groupBy(*BY_ROW)
         return keys.agg(F.collect_set("snapshot_at").alias("snapshots"), F.count("*").alias("row_count"))
 
-    return MergedTable("key_registry", schemas.ARCHIVE, summarize, combine)
+    return MergedTable("key_registry", BY_ROW, schemas.ARCHIVE, summarize, combine)
 
 
 def registered_keys(store: Store) -> DataFrame:
@@ -104,4 +105,4 @@ def edit_sessions(gap: timedelta) -> MergedTable:
         )
         return combine(runs.withColumn("ended_at", F.col("started_at")))
 
-    return MergedTable(f"edit_sessions_{int(gap.total_seconds())}s", schemas.LOG, summarize, combine)
+    return MergedTable(f"edit_sessions_{int(gap.total_seconds())}s", BY_ROW, schemas.LOG, summarize, combine)

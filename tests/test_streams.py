@@ -1,6 +1,7 @@
 """Streams end with the result of their SQL statement, however rows arrive and wherever a batch crashes."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -14,7 +15,7 @@ from sheettrail.plans.streams import stream_latest_cells
 from sheettrail.sources import appending
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.store import Store
-from sheettrail.streaming import alerts, pulls, summaries
+from sheettrail.streaming import alerts, pulls, runner, summaries
 from sheettrail.streaming.runner import arriving
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, bag, day, edit, stored, table_of, write_table
@@ -132,6 +133,20 @@ def test_small_parts_are_folded_and_a_large_one_only_when_they_match_it(spark, s
     assert bag(cells.read(store).where("uuid = 'u0'"), "value", "change_count") == bag([("day 4", 4)])
 
 
+@pytest.mark.parametrize("recent_rows, folded_rows", [(2, 3), (1, 52)])
+def test_a_read_folds_only_the_keys_of_recent_batches(spark, store, monkeypatch, recent_rows, folded_rows):
+    monkeypatch.setattr(runner, "RECENT_ROWS", recent_rows)
+    cells, folded = summaries.latest_cells(), []
+    first = [edit(f"u{n}", "f", None, "first", 1) for n in range(50)]
+    second = [edit(uuid, "f", None, "second", 2) for uuid in ("u0", "new")]
+    for batch in (first, second):
+        with store.begin() as draft:
+            cells.upsert(table_of(spark, "change_log", batch), draft)
+    watched = replace(cells, combine=lambda rows: folded.append(rows.count()) or cells.combine(rows))
+    assert bag(watched.read(store)) == bag(cells.summarize(table_of(spark, "change_log", first + second)))
+    assert folded == [folded_rows]
+
+
 def test_a_plan_with_a_store_of_its_own_takes_in_only_new_files(spark, store, tmp_path):
     for number in (1, 2):
         write_table(tmp_path / "change_log.parquet" / f"{number}.parquet", "change_log", [edit("a", "f", "x", "y", 1)])
