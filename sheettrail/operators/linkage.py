@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sheettrail.entities import KEY
 from sheettrail.frames import materialize, materialize_counting
 from sheettrail.functions.changes import has_identity, is_deletion, is_new
-from sheettrail.functions.columns import all_of, moment, no_text, record, seconds_between
+from sheettrail.functions.columns import all_of, any_of, moment, no_text, record
 from sheettrail.functions.text import is_placeholder, letters_and_numbers
 from sheettrail.operators.skew import lookup
 from sheettrail.operators.snapshots import as_table
@@ -47,9 +47,10 @@ TRAITS = (
     ("first_name", "account", "center", "title"),
     ("last_name", "account", "center", "title"),
 )
-# Details that more people share than this identify nobody. Their block is split by each further detail.
+# These earn points only where the whole name earns none.
+NAME_PARTS = ("first_name", "last_name")
+# A block with more arrivals than this is tallied rather than paired. That changes the work, never the result.
 CROWD = 32
-FURTHER_DETAILS = ("name", "account", "center", "title", "city", "period")
 NEAR_NAME_POINTS = 4.0
 # Shorter names are too often one letter away from another person's.
 NEAR_NAME_LENGTH = 6
@@ -58,6 +59,9 @@ OTHER_PROFILE_POINTS = -6.0
 MATCH_POINTS = 7.0
 
 _SIDES = ("old", "new")
+_BITS = {name: 1 << position for position, name in enumerate(DETAILS)}
+# So many ``copies`` came at one time and earn at least these ``points``; ``new_uuid`` is the smallest of them.
+_FIT = ("old_uuid", "last_seen", "first_seen", "points", "new_uuid", "copies")
 _STILL_THERE = datetime(9999, 1, 1)
 _TICK = timedelta(microseconds=1)
 
@@ -67,25 +71,36 @@ def reentered_prospects(
 ) -> DataFrame:
     """Pairs of a deleted uuid and the later uuid of the same person, each uuid in at most one pair per side.
 
-    A deleted row's last known details are compared with later rows' first known ones. All pairs
-    that share a trait are scored before any is chosen. Agreement, a name that is one letter off and
-    a prompt return add points; a different profile address takes points away, and so do rivals that
-    appeared at the same time and fit at least as well. A trait that a crowd shares is narrowed by
-    further details until few are left, so the work stays linear even if a third of all share a name.
+    A deleted row's last known details are compared with later rows' first known ones. Agreement, a
+    name that is one letter off and a prompt return add points; a different profile address takes
+    points away, and so do rivals that appeared at the same time and fit at least as well. The result
+    is that of scoring all pairs. Copies are folded and crowds are tallied, by hashes of their details,
+    per time of arrival, so the work stays linear even if a third of all share a name.
     """
     people = materialize(_people(_sightings(archive, log, main)))
     departed = people.where(F.col("last_seen") < moment(_STILL_THERE))
-    before = departed.select(KEY, "latest", "last_seen").toDF("old_uuid", "old", "last_seen")
-    after = people.select(KEY, "earliest", "first_seen").toDF("new_uuid", "new", "first_seen")
-    newest_run = departed.agg(F.max("last_seen")).first()[0]
-    before = before.withColumn("old", F.col("old").withField("at", F.col("last_seen")))
+    before = materialize(_folded(departed, "latest", "last_seen", "old").drop("copies"))
+    after = materialize(_folded(people, "earliest", "first_seen", "new"))
+    newest_run = before.agg(F.max("last_seen")).first()[0]
+    reentered_at = F.nullif("first_seen", moment(_STILL_THERE))
     # A row that is only in the main table came with the newest run.
-    arrived_at = F.coalesce(F.nullif("first_seen", moment(_STILL_THERE)), moment(newest_run))
-    after = after.withColumn("new", F.col("new").withField("at", arrived_at))
-    pairs = lookup(_candidates(before, after, promptly).join(before, "old_uuid"), after, ["new_uuid"], "inner")
-    matches = _scored(pairs.where("first_seen >= last_seen"), promptly).where(F.col("score") >= MATCH_POINTS)
-    successors = _best_per(matches, "old_uuid", F.asc_nulls_last("reentered_at"), F.asc("new_uuid"))
-    return _best_per(successors, "new_uuid", F.desc("last_seen_at"), F.asc("old_uuid"))
+    is_prompt = F.coalesce(reentered_at, moment(newest_run)) - F.col("last_seen") <= F.lit(promptly)
+    members = _in_blocks(before, after)
+    fits = _paired(members.where("NOT is_crowded"), before, after).union(_tallied(members.where("is_crowded")))
+    fits = fits.withColumn("points", F.col("points") + _total([(is_prompt, PROMPT_POINTS)]))
+    matches = _scored(fits.where(F.col("points") >= MATCH_POINTS)).where(F.col("score") >= MATCH_POINTS)
+    successors = _best_per(matches, "old_uuid", F.asc("first_seen"), F.asc("new_uuid"))
+    links = _best_per(successors, "new_uuid", F.desc("last_seen"), F.asc("old_uuid"))
+    return _compared(links.select("old_uuid", "new_uuid", "score"), before, after).select(
+        "old_uuid",
+        "new_uuid",
+        F.col("last_seen").alias("last_seen_at"),
+        reentered_at.alias("reentered_at"),
+        F.col("old.shown").alias("old_name"),
+        F.col("new.shown").alias("new_name"),
+        "agreeing",
+        "score",
+    )
 
 
 def _sightings(archive: DataFrame, log: DataFrame, main: DataFrame) -> DataFrame:
@@ -136,23 +151,36 @@ def _people(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(before: DataFrame, after: DataFrame, promptly: timedelta) -> DataFrame:
-    """The pairs of a departed and another uuid that share a block in which no crowd of others stands."""
-    departures = _in_trait_blocks(_respelled(before, after), "old", promptly)
-    members = departures.union(_in_trait_blocks(after, "new", promptly))
-    is_arrival, found = F.col("side") == "new", []
+def _folded(people: DataFrame, details: str, seen: str, side: str) -> DataFrame:
+    """Of the uuids with equal details and time the smallest, which wins their ties, and the number of ``copies``."""
+    first = F.min(record(uuid=KEY, shown=f"{details}.shown")).alias("first")
+    alike = people.groupBy(F.col(details).dropFields("shown").alias(side), seen)
+    return alike.agg(first, F.count("*").alias("copies")).select(
+        F.col("first.uuid").alias(f"{side}_uuid"),
+        F.col(side).withField("shown", F.col("first.shown")).alias(side),
+        seen,
+        "copies",
+    )
+
+
+def _in_blocks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The members of all blocks in which an arrival follows a departure. One that ``is_crowded`` is also split.
+
+    So a pair either shares a block of few, or the very details that earn its points make a crowded one.
+    """
+    departures = _in_trait_blocks(_respelled(before, after).withColumn("copies", F.lit(1)), "old", "last_seen")
+    members = departures.union(_in_trait_blocks(after.withColumn("is_respelled", F.lit(False)), "new", "first_seen"))
+    is_arrival, seen, found = F.col("side") == "new", F.col("seen"), []
+    is_followed = F.max(F.when(is_arrival, seen)) >= F.min(F.when(~is_arrival, seen))
+    is_crowded = F.count_if(is_arrival) > CROWD
     while True:
-        sizes = members.groupBy("block").agg(F.count_if(is_arrival).alias("arrivals"), F.count("*").alias("members"))
-        shared = sizes.where(F.col("arrivals").between(1, F.col("members") - 1))
-        blocks = shared.select("block", (F.col("arrivals") > CROWD).alias("is_crowded"))
+        blocks = members.groupBy("block").agg(is_followed.alias("is_followed"), is_crowded.alias("is_crowded"))
+        blocks = blocks.where("is_followed").drop("is_followed")
         members, crowded = materialize_counting(lookup(members, blocks, ["block"], "inner"), F.col("is_crowded"))
-        few = members.where(~F.col("is_crowded"))
-        old = few.where(~is_arrival).select("block", F.col(KEY).alias("old_uuid"))
-        new = few.where(is_arrival).select("block", F.col(KEY).alias("new_uuid"))
-        found.append(old.join(new, "block").drop("block"))
+        found.append(members)
         if not crowded:
-            return reduce(DataFrame.union, found).distinct()
-        members = _in_narrower_blocks(members.where("is_crowded"))
+            return reduce(DataFrame.union, found)
+        members = _in_narrower_blocks(members.where("is_crowded").drop("is_crowded"))
 
 
 def _respelled(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -167,67 +195,117 @@ def _respelled(before: DataFrame, after: DataFrame) -> DataFrame:
     near = old_names.join(new_names, "variant").where("old_name != new_name").drop("variant").distinct()
     renamed = lookup(before.withColumn("old_name", F.col("old.name")), near, ["old_name"], "inner")
     renamed = renamed.withColumn("old", F.col("old").withField("name", F.col("new_name")))
-    return before.union(materialize(renamed.select(before.columns)))
+    renamed = materialize(renamed.select(before.columns)).withColumn("is_respelled", F.lit(True))
+    return before.withColumn("is_respelled", F.lit(False)).union(renamed)
 
 
-def _in_trait_blocks(people: DataFrame, side: str, promptly: timedelta) -> DataFrame:
+def _in_trait_blocks(people: DataFrame, side: str, seen: str) -> DataFrame:
     """Each uuid in the ``block`` of every trait that is known of it, with hashes of its ``further`` details.
 
-    Time is cut into periods as long as ``promptly``. A prompt return falls into the departure's period or the next.
+    ``shared`` has a bit per detail of the block. A combination of details belongs to the first trait in it.
     """
+    values = {name: F.col(f"{side}.{name}") for name in DETAILS}
+    hashes = {name: F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)) for name, value in values.items()}
+
+    def block(position: int, trait: tuple[str, ...]) -> Column:
+        taken = {*trait, *(NAME_PARTS if "name" in trait else ())}
+        taken |= {name for name in DETAILS for earlier in TRAITS[:position] if set(earlier) <= {*trait, name}}
+        further = F.array(*(record(bit=F.lit(_BITS[name]), value=name) for name in DETAILS if name not in taken))
+        placed = record(block=F.xxhash64(*trait), shared=F.lit(sum(map(_BITS.get, trait))), further=further)
+        return F.when(all_of(map(F.isnotnull, trait)), placed)
+
+    return people.withColumns(hashes).select(
+        F.lit(side).alias("side"),
+        F.col(f"{side}_uuid").alias(KEY),
+        F.col(seen).alias("seen"),
+        F.isnotnull("profile").alias("has_profile"),
+        "name",
+        "is_respelled",
+        "copies",
+        F.inline(F.array_compact(F.array(*(block(*numbered) for numbered in enumerate(TRAITS))))),
+    )
 
-    def hashed(name: str, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.xxhash64(F.lit(name), value))
 
-    details = {name: [hashed(name, F.col(f"{side}.{name}"))] for name in DETAILS}
-    period = F.floor(seconds_between(moment(datetime(1970, 1, 1)), f"{side}.at") / max(promptly.total_seconds(), 1))
-    details["period"] = [hashed("period", period + step) for step in ((0, 1) if side == "old" else (0,))]
+def _in_narrower_blocks(members: DataFrame) -> DataFrame:
+    """Each member under every further detail. Only later details stay open, so each combination arises once."""
+    details = members.select("*", F.posexplode("further").alias("position", "detail"))
+    narrower = {
+        "block": F.xxhash64("block", "detail.value"),
+        "shared": F.col("shared") + F.col("detail.bit"),
+        "further": F.slice("further", F.col("position") + 2, F.size("further")),
+    }
+    narrowed = details.where(F.isnotnull("detail.value")).withColumns(narrower).select(members.columns)
+    return narrowed.where(~(_shares("name") & any_of(map(_shares, NAME_PARTS))))
 
-    def block(trait: tuple[str, ...]) -> Column:
-        values = [details[name][0] for name in trait]
-        others = (name for name in FURTHER_DETAILS if name not in trait)
-        further = F.array(*(F.array_compact(F.array(*details[name])) for name in others))
-        return F.when(all_of(map(F.isnotnull, values)), record(block=F.xxhash64(*values), further=further))
 
-    blocks = F.inline(F.array_compact(F.array(*map(block, TRAITS))))
-    return people.select(F.lit(side).alias("side"), F.col(f"{side}_uuid").alias(KEY), blocks)
+def _shares(detail: str) -> Column:
+    return F.col("shared").bitwiseAND(_BITS[detail]) != 0
 
 
-def _in_narrower_blocks(members: DataFrame) -> DataFrame:
-    """Each member under every further detail. Only later details stay open, so each combination arises once."""
-    details = members.select("*", F.posexplode("further").alias("position", "values"))
-    later = F.slice("further", F.col("position") + 2, F.size("further")).alias("further")
-    narrowed = details.withColumn("value", F.explode("values"))
-    return narrowed.select("side", KEY, F.xxhash64("block", "value").alias("block"), later)
+def _paired(members: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The fit of each departure with each later arrival in its blocks."""
+    old = members.where((F.col("side") == "old") & (_shares("name") | ~F.col("is_respelled")))
+    old = old.select("block", "shared", F.col(KEY).alias("old_uuid"), F.col("seen").alias("last_seen"))
+    new = members.where("side = 'new'").select("block", F.col(KEY).alias("new_uuid"), F.col("seen").alias("first_seen"))
+    pairs = lookup(old, new, ["block"], "inner").where("first_seen >= last_seen").groupBy("old_uuid", "new_uuid")
+    pairs = pairs.agg(F.bool_and(any_of(map(_shares, NAME_PARTS))).alias("is_by_parts"))
+    # Namesakes who met only by the parts of their name stand in a crowded block of the whole name, and count there.
+    return _compared(pairs, before, after).where("NOT (is_by_parts AND is_namesake)").select(*_FIT)
 
 
-def _scored(pairs: DataFrame, promptly: timedelta) -> DataFrame:
+def _tallied(members: DataFrame) -> DataFrame:
+    """The fit of each departure with all who came at one later time, for the details of each of its blocks.
+
+    Some of them may agree in more and so deserve more points, but then the block is not that time's best fit.
+    """
+    is_respelled, by_both_parts = F.col("is_respelled"), all_of(map(_shares, NAME_PARTS))
+    old = members.where("side = 'old'").drop("copies").withColumnsRenamed({KEY: "old_uuid", "seen": "last_seen"})
+    new = members.where("side = 'new'").withColumnsRenamed({"seen": "first_seen", "has_profile": "have_profiles"})
+    is_near = _shares("name") & is_respelled
+    points = [(_shares(name), detail.points) for name, detail in DETAILS.items()]
+    points += [(is_near, NEAR_NAME_POINTS - DETAILS["name"].points)]
+    points += [(F.col("has_profile") & F.col("have_profiles") & ~_shares("profile"), OTHER_PROFILE_POINTS)]
+
+    def fits(departures: DataFrame, arrivals: DataFrame, *keys: str) -> DataFrame:
+        tallies = arrivals.groupBy(*keys, "first_seen", "have_profiles")
+        tallies = tallies.agg(F.min(KEY).alias("new_uuid"), F.sum("copies").alias("copies"))
+        later = lookup(departures, tallies, keys, "inner").where("first_seen >= last_seen")
+        return later.withColumn("points", _total(points)).select(*_FIT)
+
+    counted = fits(old.where(is_near | ~is_respelled), new, "block")
+    # A near name earns no more than both parts do, so whoever has all three would be a rival twice.
+    twice = fits(old.where(by_both_parts & is_respelled), new.where(by_both_parts), "block", "name")
+    return counted.union(twice.withColumn("copies", -F.col("copies")))
+
+
+def _compared(pairs: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pairs of uuids with both rows, the details ``agreeing`` between them, and the ``points`` for those."""
+    pairs = lookup(pairs.join(before, "old_uuid"), after, ["new_uuid"], "inner")
     old, new = F.col("old"), F.col("new")
     agrees = {name: F.coalesce(old[name] == new[name], F.lit(False)) for name in DETAILS}
     are_long = (F.length(old["name"]) >= NEAR_NAME_LENGTH) & (F.length(new["name"]) >= NEAR_NAME_LENGTH)
     is_near = F.arrays_overlap(spelling_variants("old.name"), spelling_variants("new.name"))
     pairs = pairs.withColumn("is_near", F.when(are_long & ~agrees["name"], is_near).otherwise(False))
     agrees["near_name"] = F.col("is_near")
-    for part in ("first_name", "last_name"):
-        agrees[part] &= ~(agrees["name"] | agrees["near_name"])
-    reentered_at = F.nullif("first_seen", moment(_STILL_THERE))
+    is_namesake = agrees["name"] | agrees["near_name"]
+    for part in NAME_PARTS:
+        agrees[part] &= ~is_namesake
     points = [(agrees[name], detail.points) for name, detail in DETAILS.items()]
     points += [(agrees["near_name"], NEAR_NAME_POINTS), (old["profile"] != new["profile"], OTHER_PROFILE_POINTS)]
-    points += [(new["at"] - old["at"] <= F.lit(promptly), PROMPT_POINTS)]
-    pairs = pairs.withColumn("points", sum(F.when(applies, amount).otherwise(0.0) for applies, amount in points))
-    # A departed uuid has at most a crowd of candidates in each of its blocks, which bounds this window.
-    rivals = F.count("*").over(Window.partitionBy("old_uuid", "first_seen").orderBy(F.desc("points")))
-    score = F.col("points") - F.log2(rivals)
-    return pairs.select(
-        "old_uuid",
-        "new_uuid",
-        F.col("last_seen").alias("last_seen_at"),
-        reentered_at.alias("reentered_at"),
-        old["shown"].alias("old_name"),
-        new["shown"].alias("new_name"),
-        F.concat_ws(",", *(F.when(test, name) for name, test in agrees.items())).alias("agreeing"),
-        F.bround(score, 2).alias("score"),
-    )
+    agreeing = F.concat_ws(",", *(F.when(test, name) for name, test in agrees.items()))
+    return pairs.withColumns({"is_namesake": is_namesake, "agreeing": agreeing, "points": _total(points)})
+
+
+def _total(points: list[tuple[Column, float]]) -> Column:
+    return sum(F.when(applies, amount).otherwise(0.0) for applies, amount in points)
+
+
+def _scored(fits: DataFrame) -> DataFrame:
+    """The best fit per departure and time of arrival, with its ``score``. Others have fewer points and more rivals."""
+    keys = ("old_uuid", "last_seen", "first_seen")
+    equals = fits.groupBy(*keys, "points").agg(F.min("new_uuid").alias("new_uuid"), F.sum("copies").alias("rivals"))
+    best = equals.groupBy(*keys).agg(F.max(F.struct("points", "new_uuid", "rivals")).alias("best"))
+    return best.select(*keys, "best.new_uuid", F.bround(F.col("best.points") - F.log2("best.rivals"), 2).alias("score"))
 
 
 def _best_per(pairs: DataFrame, key: str, *ties: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, pairwise
+from math import log2
 
 import pytest
 
@@ -151,3 +152,81 @@ def test_a_name_that_many_share_links_only_those_with_more_in_common(spark):
         return [person(f"{side}{n}", "Jo Smith", email=f"{n}@acme.example" if n < 40 else "nan") for n in range(3_000)]
 
     assert links(spark, crowd("old"), crowd("new")) == {f"old{number}": f"new{number}" for number in range(40)}
+
+
+# Made-up details in which copies of a prospect agree.
+KNOWN = {"profile": "example.org/in/ana", "email": "ana@acme.example", "title": "Buyer", "city": "Oslo"}
+
+
+def scores(spark, snapshots, current):
+    """The scored links between rows that were each archived on one day and rows that are still there."""
+    archive = table_of(spark, "main_history", [document(number, row, "prospects") for number, row in snapshots])
+    found = reentered_prospects(archive, table_of(spark, "change_log", []), table_of(spark, "prospects_main", current))
+    return {(row.old_uuid, row.new_uuid): row.score for row in found.collect()}
+
+
+@pytest.mark.parametrize("copies", [32, 33, 4_000])
+def test_a_prospect_entered_again_many_times_is_linked_to_the_first_copy(spark, copies):
+    after = [person(f"new{number}", "Ana Old", **KNOWN) for number in range(copies)]
+    found = scores(spark, [(10, person("old", "Ana Old", **KNOWN))], after)
+    assert found == {("old", "new0"): round(24.5 - log2(copies), 2)}
+
+
+def test_older_copies_hide_no_later_arrival(spark):
+    older = [person(f"older{number}", "Ana Old", **KNOWN) for number in range(40)]
+    snapshots = [*enumerate(older, start=-40), (10, person("old", "Ana Old", **KNOWN))]
+    assert scores(spark, snapshots, [*older, person("new", "Ana Old", **KNOWN)]) == {("old", "new"): 24.5}
+
+
+def points_between(old, new):
+    def variants(name):
+        return {name[:at] + name[at + 1 :] for at in range(len(name) + 1)}
+
+    old, new = ({name: row[detail.column] for name, detail in linkage.DETAILS.items()} for row in (old, new))
+    agreeing = {name for name in old if old[name] and old[name] == new[name]}
+    is_near = "name" not in agreeing and bool(variants(old["name"]) & variants(new["name"]))
+    if is_near or "name" in agreeing:
+        agreeing -= {"first_name", "last_name"}
+    is_other = bool(old["profile"] and new["profile"]) and "profile" not in agreeing
+    points = sum(linkage.DETAILS[name].points for name in agreeing)
+    return points + is_near * linkage.NEAR_NAME_POINTS + is_other * linkage.OTHER_PROFILE_POINTS
+
+
+def scores_of_all_pairs(snapshots, current):
+    newest = max(number for number, _ in snapshots)
+    arrivals, claims = [*snapshots, *((newest + 1, row) for row in current)], {}
+    for left, old in snapshots:
+        fits = [
+            (came, points_between(old, new) + linkage.PROMPT_POINTS * (min(came, newest) - left <= 14), new["uuid"])
+            for came, new in arrivals
+            if came > left
+        ]
+        ranked = sorted(
+            (round(log2(sum(at == came and rival >= points for at, rival, _ in fits)) - points, 2), came, uuid)
+            for came, points, uuid in fits
+            if points >= linkage.MATCH_POINTS
+        )
+        if ranked and -ranked[0][0] >= linkage.MATCH_POINTS:
+            claims.setdefault(ranked[0][2], []).append((ranked[0][0], -left, old["uuid"]))
+    return {(min(rivals)[2], uuid): -min(rivals)[0] for uuid, rivals in claims.items()}
+
+
+@pytest.mark.parametrize("crowd", [0, 2, 5, linkage.CROWD])
+def test_links_are_those_of_scoring_all_pairs_whatever_counts_as_a_crowd(spark, monkeypatch, crowd):
+    monkeypatch.setattr(linkage, "CROWD", crowd)
+    chooser, snapshots, current = random.Random(1), [], []
+    # Made-up groups of people whose details come from very few values, with equal, near and other names.
+    for group in range(60):
+        stem = "".join(chooser.choices("abcdefghij", k=8))
+        values = {name: [f"{stem}x", *chooser.choices([f"{stem}x", f"{stem}y", None], k=2)] for name in linkage.DETAILS}
+        values["name"] = [f"{stem}{ending}" for ending in (*"abcdefgh", "xxx", "yyy", "zzz", "vvv", "www")]
+        values |= {name: [None] for name in ("profile", "email") if chooser.random() < 0.7}
+        for number in range(chooser.choice([6, 12, 20, 60])):
+            row = {detail.column: chooser.choice(values[name]) for name, detail in linkage.DETAILS.items()}
+            row["uuid"] = f"{group}-{number}"
+            if seen := chooser.choice([-30, 1, 10, 30, None, None]):
+                snapshots.append((seen, row))
+            else:
+                current.append(row)
+    expected = scores_of_all_pairs(snapshots, current)
+    assert len(expected) > 200 and scores(spark, snapshots, current) == expected
