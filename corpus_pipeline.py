@@ -16,8 +16,9 @@ from sheettrail.llm.steps import one_per_id, settle, workspace
 from sheettrail.llm.vocabulary import vocabulary_file
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Fifty short words, so that repeated passages of more than fifty words are cut even where words are short.
+# A repeated passage is cut if it reaches either length, so more than fifty words go however short they are.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts and count the characters anew. A document that loses everything goes."""
     docs = one_per_id(docs.select(*COLUMNS), "doc_id")
-    cut = passages.remove_repeated_passages(docs, min_bytes=PASSAGE_BYTES, whole_characters=True)
+    cut = passages.remove_repeated_passages(
+        docs, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS, whole_characters=True
+    )
     is_touched, rest = F.size("spans") > 0, F.col("kept").cast("string")
     changed = {"text": rest, "n_chars": F.length(rest)}
     updated = cut.withColumns({name: F.when(is_touched, new).otherwise(F.col(name)) for name, new in changed.items()})

@@ -33,7 +33,7 @@ LEAST_MIN_BYTES = 10
 
 
 def remove_repeated_passages(
-    documents: DataFrame, *, min_bytes: int = 400, whole_characters: bool = False
+    documents: DataFrame, *, min_bytes: int = 400, min_words: int | None = None, whole_characters: bool = False
 ) -> DataFrame:
     """Add ``spans`` as in ``repeated_spans``, possibly none, and the UTF-8 bytes that are ``kept`` without them.
 
@@ -41,7 +41,7 @@ def remove_repeated_passages(
     is valid text. Every row stays, and its columns too unless they have one of these two names. A null
     text is empty. A row without an id loses nothing; rows that share one all lose the same spans.
     """
-    spans = repeated_spans(documents, min_bytes=min_bytes)
+    spans = repeated_spans(documents, min_bytes=min_bytes, min_words=min_words)
     touched, untouched = split_by_ids(documents.drop("spans", "kept"), spans)
     nothing = F.array().cast(SPANS)
     marked = touched.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", nothing))
@@ -50,7 +50,7 @@ def remove_repeated_passages(
     return untouched.withColumns({"spans": nothing, "kept": text_bytes()}).unionByName(cut)
 
 
-def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
+def repeated_spans(documents: DataFrame, *, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """Per ``doc_id`` that has any, the maximal ``spans`` of bytes covered by a repeated string of ``min_bytes``.
 
     A string is repeated if it also starts anywhere else, in the same document too, and all of its
@@ -58,9 +58,14 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
     Spans are ordered and exclude their ``end``. Null, empty and short texts have none, and long ones
     are searched whole. Rows without an id are left out, rows that share one count once, with the
     greatest text, and other columns are ignored. No rows give no rows.
+
+    With ``min_words``, so many whole words that stand elsewhere too, with the same white space between
+    them, are marked however few bytes they have. Words end at ASCII white space.
     """
     if min_bytes < LEAST_MIN_BYTES:
         raise ValueError(f"min_bytes must be at least {LEAST_MIN_BYTES}")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     phrasing = Phrasing(min_bytes)
     texts = one_per_id(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("data")), "doc_id")
     with workspace(documents, "passages") as keep:
@@ -70,6 +75,8 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400) -> DataFrame:
         readings = f"spans {SPANS}, cuts {CUTS}"
         matches = keep(with_computed(matched, inputs, partial(_read_matches, phrasing), readings).drop(*inputs))
         found = matches.select("doc_id", F.inline("spans")).union(_repeats_at_ends(texts, matches, min_bytes, keep))
+        if min_words:
+            found = found.union(_repeats_of_short_words(texts, min_words, min_bytes, keep))
         both = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         inputs = [F.col("spans.start"), F.col("spans.end")]
         return settle(with_computed(both, inputs, lambda *sides: (_spans(*map(np.array, sides)),), f"spans {SPANS}"))
@@ -155,6 +162,39 @@ def _windows(min_bytes: int, data: bytes, firsts: list[int], lasts: list[int]) -
     return windows
 
 
+def _repeats_of_short_words(texts: DataFrame, words: int, min_bytes: int, keep: Keep) -> DataFrame:
+    """The spans of the repeated strings of so many ``words`` that are too short for the search by bytes."""
+
+    def counted(data: bytes) -> tuple[int]:
+        return (len(_short_strings(words, min_bytes, data)[0]),)
+
+    def hashed(data: bytes) -> np.ndarray:
+        starts, ends = _short_strings(words, min_bytes, data)
+        strings = np.empty(len(starts), PHRASE)
+        hashes = [xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        strings["key"] = np.array(hashes, np.uint64).view(np.int64)
+        strings["start"], strings["length"] = starts, ends - starts
+        return strings
+
+    def covered(strings: np.ndarray) -> list[tuple[int, int]]:
+        return _spans(strings["start"], strings["start"] + strings["length"])
+
+    concerned = keep(with_computed(texts, [F.col("data")], counted, "strings int").where("strings > 0"))
+    total = concerned.agg(F.sum("strings")).first()[0] or 0
+    return repeated_entries(concerned.drop("strings"), hashed, PHRASE, total, covered, "start int, end int")
+
+
+def _short_strings(words: int, min_bytes: int, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all strings of so many ``words`` that have fewer than ``min_bytes``."""
+    codes = np.frombuffer(b" " + data + b" ", np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    ends = edges[2 * words - 1 :: 2]
+    starts = edges[: 2 * len(ends) : 2]
+    is_short = ends - starts < min_bytes
+    return starts[is_short], ends[is_short]
+
+
 def _spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """``_union`` as pairs."""
     return list(zip(*(side.tolist() for side in _union(starts, ends))))

@@ -1,6 +1,7 @@
 """What each stage of the corpus pipeline does to its input."""
 
 import hashlib
+from string import ascii_letters
 
 import pytest
 
@@ -62,6 +63,24 @@ def test_repeated_passages_are_cut_and_other_texts_left_alone(stages):
     assert changed == {doc_id: (text, len(text)) for doc_id, text in rests.items()}
 
 
+def test_more_than_fifty_repeated_words_are_cut_however_short_they_are(spark):
+    # Made-up texts, each with what is left of it. The 51 letters take 101 bytes, the least that 51 words can.
+    letters, fifty = " ".join(ascii_letters[:51]), " ".join(map(str, range(50)))
+    lines = "\r\n".join(f"é\t{letter}" for letter in ascii_letters[:30])
+    rests = {
+        f"one {letters} two": "one  two",
+        f"{letters}\nthree": "\nthree",
+        f"水 {lines}": "水 ",
+        f"four {lines} five": "four  five",
+        f"six {'or ' * 60}seven": "six  seven",
+        f"eight {fifty} nine": f"eight {fifty} nine",
+        f"ten {fifty} twelve": f"ten {fifty} twelve",
+    }
+    rows = [(doc_id, text, None, "a", len(text)) for doc_id, text in enumerate([*rests, letters])]
+    cut = corpus_pipeline.cut_repeated_passages(spark, frame(spark, DOCUMENTS, rows), "")
+    assert bag(cut, "text", "n_chars") == bag([(rest, len(rest)) for rest in rests.values()])
+
+
 def test_the_mix_repeats_whole_documents(stages):
     mixed = bag(stages[4])
     assert mixed.keys() <= bag(stages[3]).keys() and max(mixed.values()) == 2
