@@ -31,19 +31,22 @@ FEED_SCHEMA = (
     "change struct<field_name string, old_value string, new_value string>, entity string, month date"
 )
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
-def export_feed(store: Store, log: DataFrame) -> str:
+def export_feed(store: Store, log: DataFrame, compression: str = "none") -> str:
     """Write the log's messages as JSON lines by entity and month, and return their folder.
 
     The store's note ``change_feed`` names the one current export, and only once it is complete.
-    Exporting again replaces it.
+    Exporting again replaces it. Every line repeats the names of its members, so a large feed is best
+    written with the ``compression`` "gzip"; ``read_feed`` reads either form.
     """
     folder = store.new_folder(FEED)
     # Within a file, a head stands before its changes.
     order = ["entity", "month", *MESSAGE, "change.field_name"]
     lines = feed_lines(log).hint("rebalance", "entity", "month").sortWithinPartitions(order)
-    lines.write.options(**_JSON, ignoreNullFields=False).partitionBy("entity", "month").json(folder)
+    writer = lines.write.options(**_JSON, **_FAST_GZIP, ignoreNullFields=False, compression=compression)
+    writer.partitionBy("entity", "month").json(folder)
     with store.begin() as draft:
         replaced = draft.note(FEED)
         draft.set_note(FEED, {"path": folder})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheettrail.functions.changes import BY_ROW, ROW, is_deletion, is_new, month
 from sheettrail.functions.columns import record
 from sheettrail.operators.diff import DIFFERENCE
+from sheettrail.operators.folding import fold_repeats
 
 # The order in which one run's messages for a uuid are to be applied.
 OPERATIONS = ["insert", "update", "delete"]
@@ -22,7 +23,8 @@ def feed_lines(log: DataFrame) -> DataFrame:
     any number of changes; they are never gathered, and the layout is the same for one or a million.
     """
     operation = F.when(is_new(), "insert").when(is_deletion(), "delete").otherwise("update")
-    changes = log.withColumn("operation", operation).select(*MESSAGE, *DIFFERENCE).distinct()
+    # A message's changes stay side by side, so they are counted before the next shuffle and compress well in it.
+    changes = fold_repeats(log.withColumn("operation", operation).select(*MESSAGE, *DIFFERENCE), MESSAGE)
     step = F.array_position(F.lit(OPERATIONS), F.col("operation"))
     head = record(
         sequence_no=F.row_number().over(Window.partitionBy(*BY_ROW).orderBy("changed_at", step)),

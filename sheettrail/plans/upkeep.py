@@ -89,9 +89,9 @@ def compact_change_log(spark: SparkSession, location: str) -> DataFrame:
     return retention.compact_log(Store.scratch(spark), open_tables(spark, location).log)
 
 
-def export_change_feed(spark: SparkSession, location: str) -> DataFrame:
+def export_change_feed(spark: SparkSession, location: str, compression: str = "gzip") -> DataFrame:
     """Export the log as insert, update and delete messages in JSON lines, and return them as read back."""
-    folder = exports.export_feed(Store.scratch(spark), open_tables(spark, location).log)
+    folder = exports.export_feed(Store.scratch(spark), open_tables(spark, location).log, compression)
     return message_heads(exports.read_feed(spark, folder))
 
 

@@ -1,5 +1,6 @@
 """The message feed, the tables per entity, and the log's delivery to streams."""
 
+import gzip
 import json
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,13 +13,14 @@ from sheettrail.entities import FUNCTIONS
 from sheettrail.jobs import exports
 from sheettrail.jobs.setup import adopt_tables, copy_tables
 from sheettrail.jobs.sync import sync_pull
-from sheettrail.operators.feed import message_heads
+from sheettrail.operators.feed import feed_lines, message_heads
+from sheettrail.plans.upkeep import export_change_feed
 from sheettrail.sources.ledger import LOG
 from sheettrail.sources.tables import StoreTables, open_tables
 from sheettrail.streaming import summaries
 from sheettrail.streaming.runner import arriving
 from tests.awkward import awkward_tables
-from tests.support import bag, edit, pull_of, table_of
+from tests.support import bag, edit, final_plan, pull_of, table_of
 
 
 def test_a_message_carries_its_values_and_a_second_export_replaces_the_first(spark, store):
@@ -47,6 +49,24 @@ def test_a_huge_message_has_the_layout_of_any_other_and_reads_back_whole(spark,
     assert bag(changes) == bag(log.select(changes.columns).distinct())
 
 
+def test_the_packed_feed_has_every_line_of_the_plain_one_in_a_fraction_of_its_bytes(spark, store, tables_of):
+    tables = tables_of(change_log=[edit(f"row{n % 300}", f"field{n % 7}", None, str(n), 1) for n in range(900)])
+    plain = exports.read_feed(spark, exports.export_feed(store, tables.log))
+    messages = export_change_feed(spark, tables.folder)
+    assert bag(messages) == bag(message_heads(plain))
+
+    text, packed = (Path(urlparse(file).path).read_bytes() for file in (*plain.inputFiles(), *messages.inputFiles()))
+    assert len(packed) < len(text) / 5
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(text.splitlines())
+
+
+def test_the_feed_gathers_no_changes_in_the_tasks_that_read_the_log(tables_of):
+    steps = final_plan(feed_lines(tables_of(change_log=[edit("a", "city", None, "Oslo", 1)]).log))
+    *before_scans, _ = steps.split("FileScan")
+    assert before_scans
+    assert not [part for part in before_scans if "Aggregate" in part.rpartition("Exchange")[2]]
+
+
 def test_tables_per_entity_can_be_copied_back_into_a_store(spark, store, tables_of, tmp_path):
     tables = tables_of(**awkward_tables(seed=2))
     assert exports.export_entity_tables(tables, str(tmp_path / "dump")).count() == 18
