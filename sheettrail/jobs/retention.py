@@ -14,6 +14,7 @@ from sheettrail.functions.changes import BY_ROW, ROW, month
 from sheettrail.functions.columns import all_of, any_of, moment
 from sheettrail.jobs.repair import RESTORED
 from sheettrail.operators.archive import departed_keys, key_movements, keys_only_before
+from sheettrail.operators.folding import fold_repeats
 from sheettrail.operators.skew import salted_lookup
 from sheettrail.operators.snapshots import SNAPSHOT, Timeline, as_table, of_entity, time_by_entity
 from sheettrail.operators.versions import merge_current_state, row_versions, versions_until
@@ -118,12 +119,12 @@ def rewind_derived_tables(draft: Draft, starts: Mapping[Ledger, datetime]) -> No
 def compact_log(store: Store, log: DataFrame) -> DataFrame:
     """Store a log by entity and month, with exact repeats folded into ``copies``, and return it as written.
 
-    The rebalance gives each month files of an even size, splitting those months that are too large.
+    Each task folds and writes an even range of the log, so a month has one file for each range that it reaches into.
     """
     folders = ["entity", "month"]
-    folded = log.groupBy(*schemas.LOG_COLUMNS).agg(month().alias("month"), F.count("*").alias("copies"))
+    folded = fold_repeats(log.select(*schemas.LOG_COLUMNS, month().alias("month")), [*folders, "changed_at"])
     with store.begin() as draft:
-        return draft.replace(COMPACT_LOG, folded.hint("rebalance", *folders), folders).select(folded.columns)
+        return draft.replace(COMPACT_LOG, folded, folders).select(folded.columns)
 
 
 def expire_snapshots(store: Store, keep: int, entities: Sequence[Entity] = ENTITIES) -> DataFrame:

@@ -11,6 +11,7 @@ from sheettrail.jobs import repair, retention
 from sheettrail.jobs.loads import refresh_main
 from sheettrail.jobs.setup import adopt_tables, copy_tables
 from sheettrail.jobs.sync import SyncOptions, sync_pull
+from sheettrail.operators import folding
 from sheettrail.operators.snapshots import Timeline, pick_snapshots
 from sheettrail.sources.ledger import ARCHIVE, EXPIRED_KEYS, LOG
 from sheettrail.sources.store import Store
@@ -112,6 +113,15 @@ def test_the_compact_log_lies_in_one_file_per_entity_and_month(store, tables_of)
     assert bag(compact, "copies") == {(2,): 3, (1,): 15}
 
 
+@pytest.mark.parametrize("changes", [1_000, 5_000])
+def test_a_growing_month_is_compacted_in_pieces_that_do_not_grow(store, tables_of, monkeypatch, changes):
+    monkeypatch.setattr(folding, "TASK_BYTES", 100_000)
+    log = [edit("nan", "f", None, str(n), 1) for n in range(changes)]
+    compact = retention.compact_log(store, tables_of(change_log=log + log[::10]).log)
+    assert bag(compact, "copies") == {(2,): changes // 10, (1,): changes - changes // 10}
+    assert max(bag(compact.selectExpr("input_file_name()")).values()) < 800
+
+
 @pytest.mark.parametrize("start_from", [adopt_tables, copy_tables])
 def test_expired_uuids_are_remembered_over_several_expiries(spark, store, tables_of, start_from):
     tables = tables_of(main_history=snapshots("ab", "ac", "ad") + snapshots("b", entity="functions"))
