@@ -75,16 +75,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all repeats of 400 bytes or more, and report per document what went and a digest of what is left."""
+def repeated_passages(spark: SparkSession, folder: str, *, with_text: bool = False) -> DataFrame:
+    """Remove all repeats of 400 bytes or more, and report per document what went and a digest of what is left.
+
+    ``with_text`` adds what is left as ``text``. A cut may split a character; bytes that then form none
+    show there as U+FFFD, while the counts and the digest go by the bytes themselves.
+    """
     n_bytes = F.length(text_bytes()).cast("long")
-    return passages.remove_repeated_passages(read_table(spark, folder, "documents")).select(
+    report = passages.remove_repeated_passages(read_table(spark, folder, "documents")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
+    return report if with_text else report.drop("text")
 
 
 def chats(spark: SparkSession, folder: str) -> DataFrame:
