@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sheettrail.llm.batches import text_bytes, with_computed
-from sheettrail.llm.phrases import PHRASE, Phrasing
+from sheettrail.llm.batches import run_starts, text_bytes, with_computed
+from sheettrail.llm.phrases import BYTE_HASHES, PHRASE, Phrasing
 from sheettrail.llm.repeats import repeated_entries
 from sheettrail.llm.steps import Keep, one_per_id, settle, split_by_ids, workspace
 from sheettrail.llm.suffix_array import longest_matches
 from sheettrail.operators.skew import lookup
 
 WINDOW = np.dtype([("key", "<i8"), ("start", "<i4")])
+ANCHOR = np.dtype([("key", "<i8")])
 SPANS = "array<struct<start: int, end: int>>"
 RUN = "bounds array<int>, symbols array<bigint>"
 CUTS = "array<struct<core: bigint, first: int, last: int, settled: bigint>>"
@@ -33,21 +34,36 @@ LEAST_MIN_BYTES = 10
 
 
 def remove_repeated_passages(
-    documents: DataFrame, *, min_bytes: int = 400, min_words: int | None = None, whole_characters: bool = False
+    documents: DataFrame,
+    *,
+    min_bytes: int = 400,
+    min_words: int | None = None,
+    strict_words: int | None = None,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Add ``spans`` as in ``repeated_spans``, possibly none, and the UTF-8 bytes that are ``kept`` without them.
 
     A span may end inside a character; ``whole_characters`` then drops the rest of it, so that ``kept``
     is valid text. Every row stays, and its columns too unless they have one of these two names. A null
     text is empty. A row without an id loses nothing; rows that share one all lose the same spans.
+
+    ``strict_words`` adds a second result beside the first, from the same suffix array: ``strict_spans``
+    and ``strict_kept``, in which repeats of so many words go too, however few bytes they have.
     """
-    spans = repeated_spans(documents, min_bytes=min_bytes, min_words=min_words)
-    touched, untouched = split_by_ids(documents.drop("spans", "kept"), spans)
-    nothing = F.array().cast(SPANS)
-    marked = touched.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", nothing))
-    inputs = [text_bytes(), F.col("spans.start"), F.col("spans.end")]
-    cut = with_computed(marked, inputs, partial(_without, whole_characters), "kept binary")
-    return untouched.withColumns({"spans": nothing, "kept": text_bytes()}).unionByName(cut)
+    if strict_words is not None and strict_words < 1:
+        raise ValueError("strict_words must be at least 1")
+    spans, results = repeated_spans(documents, min_bytes=min_bytes, min_words=min_words), {"spans": "kept"}
+    if strict_words:
+        spans = _with_strict_spans(spans, _texts(documents), strict_words, min_bytes)
+        results["strict_spans"] = "strict_kept"
+    touched, untouched = split_by_ids(documents.drop(*results, *results.values()), spans)
+    cut, nothing = touched.join(spans, "doc_id", "left"), F.array().cast(SPANS)
+    for marks, kept in results.items():
+        marked = cut.withColumn(marks, F.coalesce(marks, nothing))
+        inputs = [text_bytes(), F.col(f"{marks}.start"), F.col(f"{marks}.end")]
+        cut = with_computed(marked, inputs, partial(_without, whole_characters), f"{kept} binary")
+        untouched = untouched.withColumns({marks: nothing, kept: text_bytes()})
+    return untouched.unionByName(cut)
 
 
 def repeated_spans(documents: DataFrame, *, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
@@ -66,8 +82,7 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400, min_words: int
         raise ValueError(f"min_bytes must be at least {LEAST_MIN_BYTES}")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1")
-    phrasing = Phrasing(min_bytes)
-    texts = one_per_id(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("data")), "doc_id")
+    phrasing, texts = Phrasing(min_bytes), _texts(documents)
     with workspace(documents, "passages") as keep:
         runs = _runs_of_repeated_phrases(texts, phrasing, keep)
         matched = runs.join(longest_matches(runs, DEPTH, keep), "string")
@@ -77,9 +92,18 @@ def repeated_spans(documents: DataFrame, *, min_bytes: int = 400, min_words: int
         found = matches.select("doc_id", F.inline("spans")).union(_repeats_at_ends(texts, matches, min_bytes, keep))
         if min_words:
             found = found.union(_repeats_of_short_words(texts, min_words, min_bytes, keep))
-        both = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        inputs = [F.col("spans.start"), F.col("spans.end")]
-        return settle(with_computed(both, inputs, lambda *sides: (_spans(*map(np.array, sides)),), f"spans {SPANS}"))
+        return settle(_per_document(found))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return one_per_id(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("data")), "doc_id")
+
+
+def _per_document(found: DataFrame) -> DataFrame:
+    """Rows of ``start`` and ``end`` as the maximal ``spans`` of each ``doc_id``."""
+    listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    inputs = [F.col("spans.start"), F.col("spans.end")]
+    return with_computed(listed, inputs, lambda *sides: (_spans(*map(np.array, sides)),), f"spans {SPANS}")
 
 
 def _runs_of_repeated_phrases(texts: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFrame:
@@ -162,6 +186,44 @@ def _windows(min_bytes: int, data: bytes, firsts: list[int], lasts: list[int]) -
     return windows
 
 
+def _with_strict_spans(spans: DataFrame, texts: DataFrame, words: int, min_bytes: int) -> DataFrame:
+    """Add ``strict_spans``, which also cover the repeats of so many ``words``. With only those, ``spans`` is null."""
+    with workspace(texts, "passages") as keep:
+        short = _repeats_of_short_words(_with_repeated_anchor(texts, words, min_bytes, keep), words, min_bytes, keep)
+        strict = _per_document(spans.select("doc_id", F.inline("spans")).union(short))
+        return settle(strict.withColumnRenamed("spans", "strict_spans").join(spans, "doc_id", "left"))
+
+
+def _with_repeated_anchor(texts: DataFrame, words: int, min_bytes: int, keep: Keep) -> DataFrame:
+    """The texts that may hold a short repeat of so many ``words``, so that the others need no hash for every word."""
+    total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
+    anchors = partial(_anchors, words, min_bytes)
+    sharing = repeated_entries(texts, anchors, ANCHOR, total // words, lambda found: [(len(found),)], "anchors int")
+    concerned, _ = split_by_ids(texts, keep(sharing))
+    return concerned
+
+
+def _anchors(words: int, min_bytes: int, data: bytes) -> np.ndarray:
+    """The hash of one part of each short string of so many ``words``, by winnowing (Schleimer et al., 2003).
+
+    Parts are ranked by their own bytes, so copies of a string choose the same one, as most neighbours do.
+    """
+    parts = words // 3 + 1
+    starts, ends = _short_strings(words - parts + 1, min_bytes, data)
+    if len(starts) < parts:
+        return np.empty(0, ANCHOR)
+    codes = np.frombuffer(data, np.uint8)
+    ranks = (BYTE_HASHES.take(codes.take(starts)) + (ends - starts)) * BYTE_HASHES.take(codes.take(ends - 1))
+    # The low half holds a part's place, which breaks ties and tells which part a minimum came from.
+    least, covered = ranks << 32 | np.arange(len(ranks)), 1
+    while covered < parts:
+        step = min(covered, parts - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    chosen = least.take(run_starts(least)) & 0xFFFFFFFF
+    hashes = [xxh3_64_intdigest(data[start:end]) for start, end in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+    return np.array(hashes, np.uint64).view(ANCHOR)
+
+
 def _repeats_of_short_words(texts: DataFrame, words: int, min_bytes: int, keep: Keep) -> DataFrame:
     """The spans of the repeated strings of so many ``words`` that are too short for the search by bytes."""
 

@@ -75,20 +75,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def repeated_passages(spark: SparkSession, folder: str, *, with_text: bool = False) -> DataFrame:
+def repeated_passages(
+    spark: SparkSession, folder: str, *, with_text: bool = False, strict_words: int | None = None
+) -> DataFrame:
     """Remove all repeats of 400 bytes or more, and report per document what went and a digest of what is left.
 
     ``with_text`` adds what is left as ``text``. A cut may split a character; bytes that then form none
     show there as U+FFFD, while the counts and the digest go by the bytes themselves.
+
+    With ``strict_words``, ``text`` also loses repeats of so many words that have under 400 bytes. The
+    counts and the digest still describe the removal by bytes alone, so ``text`` can be shorter than they say.
     """
-    n_bytes = F.length(text_bytes()).cast("long")
-    report = passages.remove_repeated_passages(read_table(spark, folder, "documents")).select(
+    documents, n_bytes = read_table(spark, folder, "documents"), F.length(text_bytes()).cast("long")
+    report = passages.remove_repeated_passages(documents, strict_words=strict_words).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        F.make_valid_utf8(F.col("strict_kept" if strict_words else "kept").cast("string")).alias("text"),
     )
     return report if with_text else report.drop("text")
 

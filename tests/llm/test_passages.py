@@ -84,6 +84,30 @@ def test_copies_of_a_string_share_their_core(before, after, seed, length):
     assert core(before + string + after, len(before)) == core(string, 0)
 
 
+def test_the_strict_result_also_loses_short_repeats_of_many_words(spark):
+    chooser, source, length, words = random.Random(7), prose(3_000, 8).split(), 100, 9
+    starts = [chooser.randrange(len(source)) for _ in range(180)]
+    pieces = [" ".join(source[start : start + chooser.randint(1, 3 * words)]) for start in starts]
+    texts = [*ODD_TEXTS, "a " * words, "b " * (words + 1), *map("\n".join, zip(pieces[::2], pieces[1::2]))]
+    encoded = [(text or "").encode() for text in texts]
+
+    def strings(data):
+        places = [match.span() for match in re.finditer(rb"\S+", data)]
+        return [(start, end) for (start, _), (_, end) in zip(places, places[words - 1 :])]
+
+    counts = Counter(data[start:end] for data in encoded for start, end in strings(data))
+    documents = with_clashes(documents_of(spark, texts), "strict_spans", "strict_kept")
+    found = by_id(passages.remove_repeated_passages(documents, min_bytes=length, strict_words=words))
+    for doc_id, (data, (spans, kept)) in enumerate(zip(encoded, by_counting(texts, length))):
+        row, marks = found[doc_id], bytearray(len(data))
+        for start, end in [*spans, *(span for span in strings(data) if counts[data[slice(*span)]] > 1)]:
+            marks[start:end] = b"x" * (end - start)
+        assert (list(map(tuple, row.spans)), row.kept) == (spans, kept)
+        assert list(map(tuple, row.strict_spans)) == [match.span() for match in re.finditer(b"x+", marks)]
+        assert row.strict_kept == bytes(byte for byte, mark in zip(data, marks) if not mark)
+    assert any(row.strict_spans and not row.spans for row in found.values())
+
+
 def test_null_and_repeated_ids_and_whole_characters(spark):
     shared = "0123456789abcdef"
     rows = [(None, shared), (1, f"{shared}é"), (1, f"{shared}é"), (2, f"{shared}è!"), (3, "only here, though twice")]
@@ -95,3 +119,7 @@ def test_null_and_repeated_ids_and_whole_characters(spark):
 
 def test_no_documents(spark):
     assert passages.remove_repeated_passages(documents_of(spark, [])).count() == 0
+
+
+def test_no_documents_give_no_strict_result(spark):
+    assert passages.remove_repeated_passages(documents_of(spark, []), strict_words=51).count() == 0
