@@ -17,7 +17,16 @@ from sheettrail.functions.text import BLANK
 from sheettrail.operators.diff import detect_changes, snapshot_state, table_state
 from sheettrail.operators.intake import count_lost_keys, refusal_reason
 from sheettrail.session import concurrently
-from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, StoredTimeline, archived_keys, open_ledgers
+from sheettrail.sources.ledger import (
+    ARCHIVE,
+    LOG,
+    MAIN,
+    Ledger,
+    StoredTimeline,
+    archived_keys,
+    index_adopted_archive,
+    open_ledgers,
+)
 from sheettrail.sources.pulls import Pull
 from sheettrail.sources.runs import APPLIED, COUNTS, HELD, REFUSED, Run, find_runs, newest_run, read_runs, record_runs
 from sheettrail.sources.store import ConcurrentChange, Draft, Part, Store, Table
@@ -97,6 +106,7 @@ def sync_entities(
     """Apply each entity's pulls in time order, all entities side by side.
 
     A refusal doesn't stop anything. An error stops only its own entity, whose later pulls wait.
+    If an entity has several pulls, an adopted archive is indexed first, so that no run has to search it.
     """
 
     def catch_up(entity: Entity) -> Outcome:
@@ -109,6 +119,8 @@ def sync_entities(
             outcome.error = error
         return outcome
 
+    if not options.log_returning_keys and any(len(waiting) > 1 for waiting in pulls.values()):
+        _prepare_backlog(store, [entity for entity in pulls if pulls[entity]])
     return concurrently(store.spark, catch_up, pulls)
 
 
@@ -244,6 +256,15 @@ class _Attempt:
         return self._ledger.name(f"unfinished/{step}")
 
 
+def _prepare_backlog(store: Store, entities: Sequence[Entity]) -> None:
+    """Index the entities' adopted archive. The runs can do without, so a failure here stops none of them."""
+    try:
+        with store.begin() as draft:
+            index_adopted_archive(open_ledgers(draft, entities))
+    except Exception:
+        logger.exception("The adopted archive could not be indexed, so each run reads it")
+
+
 def _basis(ledger: Ledger) -> list[str]:
     """What a run's writes are made from: the main table, and the archive up to its last part."""
     return [part.path for part in (*ledger.table(MAIN).parts, *ledger.table(ARCHIVE).parts[-1:])]

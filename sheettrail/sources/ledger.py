@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheettrail import schemas
@@ -24,7 +24,7 @@ EXPIRED_KEYS, KEY_INDEX = "expired_keys", "key_index"
 # The note that lists the entities which were declared besides the standard ones.
 DECLARED = "declared_entities"
 
-_LOGGED_MAIN = "logged_main"
+_LOGGED_MAIN, _NEWEST_ADOPTED = "logged_main", "newest_adopted"
 _SHARED_SCHEMAS = {ARCHIVE: schemas.ARCHIVE, EXPIRED_KEYS: schemas.EXPIRED_KEYS, KEY_INDEX: schemas.KEYS}
 
 
@@ -82,6 +82,15 @@ class Ledger:
         """Whether the store has itself archived the table at a time."""
         return any(part.snapshot_at == snapshot_at.isoformat() for part in self.table(ARCHIVE).parts)
 
+    def newest_in(self, part: Part) -> datetime | None:
+        """The time of the entity's newest snapshot in an archive part, if the manifest tells it."""
+        noted = part.snapshot_at or (self.draft.note(self.name(_NEWEST_ADOPTED)) or {}).get(part.path)
+        return datetime.fromisoformat(noted) if noted else None
+
+    def parts_from(self, start: datetime | None) -> list[Part]:
+        """The archive's parts, without those that are known to end before ``start``."""
+        return [part for part in self.table(ARCHIVE).parts if not start or (self.newest_in(part) or start) >= start]
+
     def write_snapshot(self, snapshot_at: datetime) -> Part:
         """Write the main table as a snapshot, ready to be added to the archive.
 
@@ -120,15 +129,19 @@ class Ledger:
         is_intact = 0 < count <= len(parts) and parts[count - 1].path == last_path
         return parts[count:] if is_intact else parts
 
-    def mark_covered(self, role: str, summary: str) -> None:
-        """Note that a ``summary`` covers all parts that the table has now."""
-        parts = self.table(role).parts
+    def mark_covered(self, role: str, summary: str, count: int | None = None) -> None:
+        """Note that a ``summary`` covers all parts that the table has now, or the first ``count`` of them."""
+        parts = self.table(role).parts[:count]
         self.draft.set_note(self.name(summary), [len(parts), parts[-1].path])
 
     def unindexed_parts(self) -> tuple[Part, ...]:
         """The archive parts whose uuids the key index lacks."""
         return self.uncovered_parts(ARCHIVE, KEY_INDEX)
 
+    def index_lacks_adopted_part(self) -> bool:
+        """Whether ``archived_keys`` has to read an adopted archive, with all of its entities and snapshots."""
+        return any(part.rows is None for part in self.unindexed_parts())
+
     def index_keys(self) -> None:
         """Fold the archive's uuids into one list, so that ``archived_keys`` need not read them snapshot by snapshot."""
         if self.unindexed_parts():
@@ -164,16 +177,21 @@ class StoredTimeline(Timeline):
     def rows_at(self, times: Mapping[str, datetime]) -> DataFrame:
         return pick_snapshots(self._parts_at(times), times)
 
+    def newest(self, until: datetime | None = None) -> dict[str, datetime]:
+        ends = {each.entity.name: list(map(each.newest_in, each.table(ARCHIVE).parts)) for each in self._ledgers}
+        if until or any(None in times for times in ends.values()):
+            return super().newest(until)
+        return {name: max(times) for name, times in ends.items() if times}
+
     def _sightings(self) -> DataFrame:
         return self.sizes()
 
     def _parts_at(self, times: Mapping[str, datetime]) -> DataFrame:
         """The parts that may hold the snapshots at each entity's time."""
-        wanted = {name: at.isoformat() for name, at in times.items()}
 
         def parts(ledger: Ledger) -> Iterable[Part]:
-            at = wanted.get(ledger.entity.name)
-            return (part for part in ledger.table(ARCHIVE).parts if part.snapshot_at in (None, at))
+            at = times.get(ledger.entity.name)
+            return (part for part in ledger.parts_from(at) if part.snapshot_at in (None, at and at.isoformat()))
 
         return read_together(self._ledgers, ARCHIVE, parts)
 
@@ -190,6 +208,29 @@ def archived_keys(ledgers: Sequence[Ledger]) -> DataFrame:
     return keys.union(read_together(ledgers, EXPIRED_KEYS).select(keys.columns)) if has_expired else keys
 
 
+def index_adopted_archive(ledgers: Sequence[Ledger]) -> None:
+    """Start the key indexes that lack an adopted archive, with one pass over it for all the entities.
+
+    The same pass finds each one's newest snapshot there, so that a search for a later one need not open it.
+    """
+    ledgers = [ledger for ledger in ledgers if ledger.index_lacks_adopted_part()]
+    if not ledgers:
+        return
+    # Only an empty archive adopts a part, so that is always its first.
+    adopted = {ledger.entity.name: ledger.table(ARCHIVE).parts[0] for ledger in ledgers}
+    rows = read_together(ledgers, ARCHIVE, lambda ledger: [adopted[ledger.entity.name]])
+    keys = rows.groupBy("entity", KEY).agg(F.max("snapshot_at").alias("last_at"))
+    ends = (F.max(F.when(F.col("entity") == name, F.col("last_at"))).cast("string").alias(name) for name in adopted)
+    newest = Observation()
+    for ledger in ledgers:
+        ledger.set_parts(KEY_INDEX, ())
+    append_by_entity(ledgers, KEY_INDEX, keys.observe(newest, *ends).drop("last_at"))
+    for ledger, (name, part) in zip(ledgers, adopted.items()):
+        ledger.mark_covered(ARCHIVE, KEY_INDEX, count=1)
+        if at := newest.get[name]:
+            ledger.draft.set_note(ledger.name(_NEWEST_ADOPTED), {part.path: datetime.fromisoformat(at).isoformat()})
+
+
 def read_together(
     ledgers: Sequence[Ledger], role: str, parts: Callable[[Ledger], Iterable[Part]] | None = None
 ) -> DataFrame:
@@ -243,6 +284,11 @@ def append_snapshots(ledgers: Sequence[Ledger], archive: DataFrame) -> None:
 
 
 def _keys_in_archive(ledgers: Sequence[Ledger]) -> DataFrame:
-    keys = read_together(ledgers, ARCHIVE, Ledger.unindexed_parts).select("entity", KEY)
-    indexed = [ledger for ledger in ledgers if ledger.unindexed_parts() != ledger.table(ARCHIVE).parts]
-    return keys.union(read_together(indexed, KEY_INDEX)) if indexed else keys
+    """The key index and the snapshots that it lacks. They have its two columns too, so one scan reads both."""
+
+    def parts(ledger: Ledger) -> Iterable[Part]:
+        unindexed = ledger.unindexed_parts()
+        is_indexed = unindexed != ledger.table(ARCHIVE).parts
+        return (*ledger.table(KEY_INDEX).parts, *unindexed) if is_indexed else unindexed
+
+    return read_together(ledgers, KEY_INDEX, parts)
