backfill_late_pulls: redo runs from what the store holds

Symptom: Fitting in a late pull worked out again what the store already had: it scanned the adopted archive to list the later snapshots and copied the unchanged main table. Where taking runs back voided the key index, every redone run also read the whole archive.
Evidence: On 0.07 GB of tables, listing one snapshot took three stages and 438,153 rows, and the copy of the main table one stage and 21,428 rows.
Fix: The later snapshots come from the manifest unless the adopted files can hold one, the last redone run keeps the main table's stored part, and a voided key index is rebuilt once for all redone runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 689 s, shuffle 1.90 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.78 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2255 -> 2164 s, shuffle 11.74 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 28.13 -> 12.32 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 215 -> 216 MB; with hot keys, at 1 GB of input CPU 713 -> 738 s, shuffle 1.87 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 1.77 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -9,11 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheettrail import schemas
 from sheettrail.entities import KEY, Entity
 from sheettrail.functions.columns import moment
 from sheettrail.jobs.retention import rewind_derived_tables
-from sheettrail.jobs.sync import SyncOptions, changes_to, counted, logged_rows
+from sheettrail.jobs.sync import SyncOptions, changes_to, counted, index_lags, logged_rows
 from sheettrail.operators.diff import DIFFERENCE
 from sheettrail.operators.intake import refusal_reason
 from sheettrail.operators.keys import diff_whole_rows
@@ -22,7 +21,7 @@ from sheettrail.session import concurrently
 from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger, StoredTimeline, open_ledgers
 from sheettrail.sources.pulls import Pull
 from sheettrail.sources.runs import REFUSED, Run, find_runs, record_runs
-from sheettrail.sources.store import Store, Table
+from sheettrail.sources.store import Part, Store
 
 CORRECTIONS = "late_pull_corrections"
 
@@ -102,24 +101,32 @@ def _obstacle(ledger: Ledger, start: datetime, applied: Sequence[Run]) -> str |
     return None
 
 
-def _take_back(ledger: Ledger, runs: Sequence[Run]) -> dict[Run, DataFrame]:
-    """Put the tables back to before the newest runs, and return the content that each of them had loaded."""
+def _take_back(ledger: Ledger, runs: Sequence[Run]) -> dict[Run, DataFrame | Part]:
+    """Put the tables back to before the newest runs, and return the content that each of them had loaded.
+
+    The last one's is the part that the main table has now, which need not be written again.
+    """
     if not runs:
         return {}
-    main = ledger.read(MAIN)
+    main, parts = ledger.read(MAIN), ledger.table(MAIN).parts
+    last = parts[0] if len(parts) == 1 and parts[0].rows else main
     first, *contents = (as_table(ledger.snapshot(run.pulled_at), main.columns) for run in runs)
     times, paths = {run.pulled_at.isoformat() for run in runs}, {run.log_path for run in runs}
     ledger.set_parts(ARCHIVE, (part for part in ledger.table(ARCHIVE).parts if part.snapshot_at not in times))
     ledger.set_parts(LOG, (part for part in ledger.table(LOG).parts if part.path not in paths))
     ledger.set_parts(MAIN, [ledger.draft.store.write(ledger.name(MAIN), first)])
-    return dict(zip(runs, [*contents, main]))
+    return dict(zip(runs, [*contents, last]))
 
 
-def _apply(ledger: Ledger, run: Run, content: DataFrame, options: SyncOptions) -> Run:
+def _apply(ledger: Ledger, run: Run, content: DataFrame | Part, options: SyncOptions) -> Run:
     """Do one run within the draft."""
     store = ledger.draft.store
-    snapshot, main = ledger.write_snapshot(run.pulled_at), store.write(ledger.name(MAIN), content)
-    loaded = Table(schemas.text_schema(content.columns)).plus(main).read(store.spark)
+    # Taking back an indexed snapshot voids the key index, without which every run would read the whole archive.
+    if not options.log_returning_keys and (index_lags(ledger) or ledger.index_lacks_adopted_part()):
+        ledger.index_keys()
+    snapshot = ledger.write_snapshot(run.pulled_at)
+    main = content if isinstance(content, Part) else store.write(ledger.name(MAIN), content)
+    loaded = ledger.read(MAIN, [main])
     log = ledger.write_log(changes_to(ledger, loaded, run.pulled_at, options, from_main=bool(snapshot.rows)))
     superseded = [part.path for part in ledger.table(MAIN).parts]
     ledger.add(ARCHIVE, snapshot)

@@ -164,6 +164,11 @@ def changes_to(ledger: Ledger, loaded: DataFrame, at: datetime, options: SyncOpt
     return changes.where(~stays_blank) if options.blank is None else changes
 
 
+def index_lags(ledger: Ledger) -> bool:
+    """Whether the key index lacks more snapshots than a run should read."""
+    return len(ledger.unindexed_parts()) > UNINDEXED_SNAPSHOTS
+
+
 def counted(run: Run, snapshot: Part, main: Part, log: Part) -> Run:
     """The run with the counts that were taken during its three writes."""
     new_rows, deleted_rows = log.counts["new_rows"], log.counts["deleted_rows"]
@@ -243,7 +248,7 @@ class _Attempt:
         """The run's log rows. The key index is brought up to date first, if it lags far behind."""
         with self._store.begin() as draft:
             ledger = Ledger(draft, self._entity)
-            if not self._options.log_returning_keys and len(ledger.unindexed_parts()) > UNINDEXED_SNAPSHOTS:
+            if not self._options.log_returning_keys and index_lags(ledger):
                 ledger.index_keys()
         loaded, from_main = self._new_main().read(self._store.spark), bool(self._parts[ARCHIVE].rows)
         return changes_to(ledger, loaded, self._pull.pulled_at, self._options, from_main=from_main)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
@@ -183,6 +184,15 @@ class StoredTimeline(Timeline):
             return super().newest(until)
         return {name: max(times) for name, times in ends.items() if times}
 
+    def snapshots(self, start: datetime | None = None) -> Iterator[tuple[str, datetime, int]]:
+        parts = [(ledger.entity.name, part) for ledger in self._ledgers for part in ledger.parts_from(start)]
+        if not all(part.snapshot_at for _, part in parts):
+            return super().snapshots(start)
+        sizes = Counter()
+        for name, part in parts:
+            sizes[datetime.fromisoformat(part.snapshot_at), name] += part.rows
+        return ((name, at, rows) for (at, name), rows in sorted(sizes.items()))
+
     def _sightings(self) -> DataFrame:
         return self.sizes()
 

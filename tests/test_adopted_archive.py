@@ -1,4 +1,4 @@
-"""An archive that is read in place is searched once for a backlog, not once for every run."""
+"""An archive that is read in place is searched once for a backlog or for late pulls, not once for every run."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pytest
 
 from sheettrail.entities import FUNCTIONS, SERVICES, TECH
+from sheettrail.jobs.late import add_late_pulls
 from sheettrail.jobs.setup import adopt_tables
 from sheettrail.jobs.sync import finished_runs, run_report, sync_entities, sync_pull
-from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN
+from sheettrail.sources.ledger import ARCHIVE, LOG, MAIN, Ledger
 from sheettrail.sources.runs import COUNTS
 from sheettrail.sources.store import Store, Table
 from tests.support import bag, document, pull_of, stored
@@ -82,3 +83,41 @@ def test_an_unreadable_archive_stops_only_the_entities_that_adopted_it(store, ta
     failed, synced = sync_entities(store, {entity: backlog(entity, ["ax"], ["ay"]) for entity in (FUNCTIONS, SERVICES)})
     assert failed.error and not failed.runs
     assert not synced.error and [run.accepted for run in synced.runs] == [True, True]
+
+
+@pytest.mark.parametrize("index_is_taken_back", [False, True])
+def test_late_pulls_reuse_what_the_store_holds(spark, store, tmp_path, tables_of, backlog, opened, index_is_taken_back):
+    history = archived(FUNCTIONS, 1, "g", "g", None, "")
+    tables = tables_of(main_history=history, functions_main=[{"uuid": uuid} for uuid in ("a", "a", None)])
+    pulls = backlog(FUNCTIONS, ["ax", "ax", "nx", None], ["ay", ["", "x"]], [], ["az", "gx", "nx", "nx", ["", "y"]])
+    in_order = adopt_tables(Store(spark, str(tmp_path / "in order")), tables)
+    finished_runs(sync_entities(in_order, {FUNCTIONS: pulls}))
+    finished_runs(sync_entities(adopt_tables(store, tables), {FUNCTIONS: pulls[1::2]}))
+    if index_is_taken_back:
+        with store.begin() as draft:
+            Ledger(draft, FUNCTIONS).index_keys()
+    main = Ledger(store.begin(), FUNCTIONS).table(MAIN)
+
+    opened.clear()
+    add_late_pulls(store, {FUNCTIONS: pulls[::2]})
+    assert opened.count(tables.path("main_history")) == (1 if index_is_taken_back else 0)
+    assert Ledger(store.begin(), FUNCTIONS).table(MAIN) == main
+    assert everything(store, [FUNCTIONS]) == everything(in_order, [FUNCTIONS])
+
+
+def test_a_late_pull_leaves_an_emptied_table_empty(store, tables_of, backlog):
+    first, late, last = backlog(FUNCTIONS, ["ax"], ["ax", "bx"], [])
+    adopt_tables(store, tables_of(main_history=archived(FUNCTIONS, 1, "a")))
+    finished_runs(sync_entities(store, {FUNCTIONS: [first, last]}))
+    corrections = bag(add_late_pulls(store, {FUNCTIONS: [late]}), "uuid", "field_name", "rows_before", "rows_after")
+    assert corrections == bag([("b", FUNCTIONS.new_marker, 0, 1), ("b", FUNCTIONS.deleted_marker, 0, 1)])
+    assert not stored(store, FUNCTIONS, MAIN)
+
+
+@pytest.mark.parametrize("newest", [11, 11.5], ids=["at its time", "after it"])
+def test_a_late_pull_is_refused_if_the_adopted_archive_has_a_snapshot_since(store, tables_of, backlog, newest):
+    first, late, last = backlog(FUNCTIONS, ["ax"], ["ay"], ["az"])
+    adopt_tables(store, tables_of(main_history=archived(FUNCTIONS, newest, "a")))
+    finished_runs(sync_entities(store, {FUNCTIONS: [first, last]}))
+    assert add_late_pulls(store, {FUNCTIONS: [late]}).isEmpty()
+    assert "not made by the sync" in dict(run_report(store).select("pull_id", "refusal").collect())[late.pull_id]
