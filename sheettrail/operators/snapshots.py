@@ -92,7 +92,7 @@ class Timeline:
     def snapshots(self, start: datetime | None = None) -> Iterator[tuple[str, datetime, int]]:
         """The entity, time and rows of each snapshot from ``start`` on, for jobs that take them in turn."""
         sizes = self.sizes().where(F.col("snapshot_at") >= moment(start)) if start else self.sizes()
-        return map(tuple, sizes.orderBy("snapshot_at").collect())
+        return map(tuple, sorted(sizes.collect(), key=lambda size: size.snapshot_at or datetime.min))
 
     def with_live_snapshot(self, rows: DataFrame, entity: Entity, at: str) -> DataFrame:
         """Add the ``snapshot_at`` that holds the entity's state at each row's time ``at``.

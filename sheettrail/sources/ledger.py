@@ -276,12 +276,16 @@ def append_by_entity(ledgers: Sequence[Ledger], role: str, rows: DataFrame) -> D
 
 
 def append_snapshots(ledgers: Sequence[Ledger], archive: DataFrame) -> None:
-    """Add archive rows of any entities and times in a single write, each snapshot as a part of its own."""
-    snapshots = list(Timeline(archive).snapshots())
+    """Add archive rows of any entities and times in a single write, each snapshot as a part of its own.
+
+    The snapshots are counted in the written files, so that the rows are parsed or computed only once.
+    """
+    store = ledgers[0].draft.store
     # Casting to text, unlike formatting, involves no time zone. It drops a fraction's trailing zeros.
     taken = F.translate(F.col("snapshot_at").cast("string"), " :", "_-")
     folders = archive.withColumns({"owner": F.col("entity"), "taken": taken})
-    written = ledgers[0].draft.store.write(ARCHIVE, folders, partition_by=["owner", "taken"])
+    written = store.write(ARCHIVE, folders, partition_by=["owner", "taken"])
+    snapshots = list(Timeline(Table(schemas.ARCHIVE).plus(written).read(store.spark)).snapshots())
 
     def part(name: str, at: datetime, rows: int) -> Part:
         fraction = f".{at:%f}".rstrip("0").rstrip(".")

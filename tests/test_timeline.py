@@ -6,16 +6,16 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from sheettrail.entities import TECH
+from sheettrail.entities import FUNCTIONS, SERVICES, TECH
 from sheettrail.functions.columns import moment
 from sheettrail.jobs import repair, retention
 from sheettrail.jobs.setup import adopt_tables, copy_tables
 from sheettrail.jobs.sketches import update_key_sketches
 from sheettrail.jobs.sync import sync_pull
 from sheettrail.plans import comparisons, estimates, history
-from sheettrail.sources.ledger import ARCHIVE, LOG, Ledger
+from sheettrail.sources.ledger import ARCHIVE, LOG, Ledger, append_snapshots, open_ledgers
 from sheettrail.sources.tables import Tables
-from tests.support import bag, day, document, edit, pull_of, stored, write_table
+from tests.support import bag, day, document, edit, pull_of, stored, table_of, write_table
 
 
 def make_unreadable(parts):
@@ -53,6 +53,29 @@ def test_reading_some_snapshots_of_a_store_opens_no_other(spark, store, tables_o
     assert bag(repair.log_pending_changes(store, day(4)), "uuid", "field_name") == bag([("c", TECH.deleted_marker)])
 
 
+def test_appended_snapshots_are_read_once_and_keep_odd_rows(spark, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    tech = [(3, "a"), (3, "a"), (3, None), (1.000001, ""), (2, "nan"), (2, None)]
+    rows = [*(document(at, {"uuid": uuid}) for at, uuid in tech), document(2, {}, "functions")]
+    archive = table_of(spark, "main_history", rows)
+    with store.begin() as draft:
+        ledgers = open_ledgers(draft, [TECH, FUNCTIONS, SERVICES])
+        append_snapshots(ledgers, archive.mapInArrow(counting, archive.schema))
+        append_snapshots(ledgers, table_of(spark, "main_history", []))
+
+    sizes = [[(part.snapshot_at, part.rows) for part in ledger.table(ARCHIVE).parts] for ledger in ledgers]
+    first, second, third = (day(at).isoformat() for at in (1.000001, 2, 3))
+    assert sizes == [[(first, 1), (second, 2), (third, 3)], [(second, 1)], []]
+    assert stored(store, TECH, ARCHIVE, "snapshot_at", "uuid") == bag((day(at), uuid) for at, uuid in tech)
+    assert rows_read.value == len(rows)
+
+
 def test_a_sketch_query_reads_only_log_rows_that_have_no_sketch(spark, store, tables_of):
     def answer():
         return bag(estimates.approx_changed_keys_in_period(spark, store.root, date(2025, 6, 1), date(2025, 7, 1)))
